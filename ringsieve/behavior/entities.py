@@ -1,0 +1,42 @@
+"""The addresses, accounts, passenger cards and passenger mobiles behind orders."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.functions.expressions import named, stacked
+from ringsieve.functions.text import cleaned, valid_ip
+from ringsieve.operators.joins import lookup, union_all
+
+ENTITY = ["entity_type", "entity_value"]
+
+
+def passenger_entities(tickets: DataFrame) -> DataFrame:
+    """The distinct clean cards and mobiles of each ``order_key``."""
+    cells = tickets.select("order_key", stacked("entity_type", "text", card="p_card_num", mobile="p_mobile"))
+    return cells.select("order_key", "entity_type", cleaned("text").alias("entity_value")).dropna().distinct()
+
+
+def _own_entities(orders: DataFrame, *carried: str) -> DataFrame:
+    clean = orders.select(*carried, valid_ip().alias("ip"), cleaned("user_id").alias("user_id"))
+    return clean.select(*carried, stacked(*ENTITY, ip="ip", user="user_id")).where("entity_value IS NOT NULL")
+
+
+def device_entities(orders: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Distinct ``device_id``, ``entity_type`` and ``entity_value``. Repeated order rows do no harm."""
+    trips = orders.select("device_id", "order_key").distinct()
+    passengers = lookup(trips, passenger_entities(tickets), "order_key", "inner").drop("order_key")
+    return union_all(_own_entities(orders, "device_id"), passengers).distinct()
+
+
+def entity_reach(orders: DataFrame, tickets: DataFrame, sketch_bits: int = 13) -> DataFrame:
+    """Per entity, its first and last load date and a HyperLogLog estimate of its number of devices.
+
+    Small sketches are sparse and all but exact, and a hub is reduced to a few kilobytes per task.
+    """
+    trips = orders.select("device_id", "dt", "order_key")
+    passengers = lookup(trips, passenger_entities(tickets), "order_key", "inner").drop("order_key")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("device_id", sketch_bits)).alias("device_estimate")
+    uses = union_all(_own_entities(orders, "device_id", "dt"), passengers)
+    return uses.groupBy(*ENTITY).agg(*named(first_date="min(dt)", last_date="max(dt)"), estimate)

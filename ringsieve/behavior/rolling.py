@@ -1,0 +1,94 @@
+"""Activity over the trailing 7, 30 and 90 days."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from ringsieve.functions.expressions import flag, money, money_total, named, ratio
+from ringsieve.functions.orders import AT_NIGHT, CANCELLED, PAID, REFUNDED, TIMED
+from ringsieve.functions.text import cleaned, valid_ip
+from ringsieve.operators.joins import join_all, union_all
+from ringsieve.session import materialize
+
+WINDOW_DAYS = (7, 30, 90)
+DETAIL_DAYS = 30
+CANCEL_ABUSE_ORDERS = 5
+
+_DAILY_TOTALS = {
+    "orders": "count(*)",
+    "paid": f"sum(if({PAID}, order_amount, NULL))",
+    "refunded": f"count_if({REFUNDED})",
+    "cancelled": f"count_if({CANCELLED})",
+}
+
+
+def rolling_user_features(orders: DataFrame) -> DataFrame:
+    """One row per account and day on which it orders, describing that day and the days before it.
+
+    Orders are summed per day before any window, so the busiest account has one row per calendar day.
+    """
+
+    def trailing(total: str, days: int = DETAIL_DAYS) -> str:
+        return f"sum({total}) OVER (PARTITION BY user_id ORDER BY day RANGE {days - 1} PRECEDING)"
+
+    dated = materialize(
+        orders.where(TIMED)
+        .select(
+            cleaned("user_id").alias("user_id"),
+            valid_ip().alias("ip"),
+            *named(day="unix_date(date(create_time))"),
+            "pay_ok",
+            "status",
+            "order_amount",
+        )
+        .where("user_id IS NOT NULL")
+    )
+    daily = dated.groupBy("user_id", "day").agg(*named(**_DAILY_TOTALS))
+    windows = union_all(daily, _address_changes(dated)).select(
+        "user_id",
+        "orders",
+        *named(
+            order_date="date_from_unix_date(day)",
+            **{f"order_cnt_{days}d": trailing("orders", days) for days in WINDOW_DAYS},
+            pay_ok_amount_30d=money(f"coalesce({trailing('paid')}, 0)"),
+            refund_rate_30d=ratio(trailing("refunded"), trailing("orders")),
+            cancel_rate_30d=ratio(trailing("cancelled"), trailing("orders")),
+            distinct_ip_cnt_30d="coalesce(sum(change) OVER (PARTITION BY user_id ORDER BY day), 0)",
+        ),
+    )
+    abuser = flag(f"order_cnt_30d >= {CANCEL_ABUSE_ORDERS} AND cancel_rate_30d >= 0.5")
+    return windows.where("orders IS NOT NULL").drop("orders").selectExpr("*", f"{abuser} AS is_cancel_abuser")
+
+
+def _address_changes(dated: DataFrame) -> DataFrame:
+    """By how much an account's number of recent addresses changes on a day.
+
+    A use counts from its day until the address is used again or leaves the window. These spans never
+    overlap, so their running sum is the exact distinct count.
+    """
+    next_use = "lead(day) OVER (PARTITION BY user_id, ip ORDER BY day)"
+    uses = dated.where("ip IS NOT NULL").select("user_id", "ip", "day").distinct()
+    spans = uses.selectExpr("user_id", "day AS start", f"least({next_use}, day + {DETAIL_DAYS}) AS stop")
+    changes = spans.selectExpr("user_id", "stack(2, start, 1, stop, -1) AS (day, change)")
+    return changes.groupBy("user_id", "day").agg(*named(change="sum(change)"))
+
+
+def with_recent_activity(devices: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """Add each device's activity over the days loaded before ``as_of``; counts are 0 and rates null without any."""
+    aged = orders.select("*", valid_ip().alias("address"), *named(age=f"datediff(DATE'{as_of}', dt)")).where("age >= 1")
+    recent = f"age <= {DETAIL_DAYS}"
+    counts = {f"order_cnt_{days}d": f"count_if(age <= {days})" for days in WINDOW_DAYS}
+    activity = aged.groupBy("device_id").agg(
+        *named(
+            **counts,
+            pay_ok_amount_30d=money_total(f"if({recent} AND {PAID}, order_amount, NULL)"),
+            refund_rate_30d=ratio(f"count_if({recent} AND {REFUNDED})", f"count_if({recent})"),
+            cancel_rate_30d=ratio(f"count_if({recent} AND {CANCELLED})", f"count_if({recent})"),
+            distinct_ip_cnt_30d=f"count(DISTINCT if({recent}, address, NULL))",
+            night_order_cnt_30d=f"count_if({recent} AND {AT_NIGHT})",
+        )
+    )
+    zero_without_orders = [*counts, "pay_ok_amount_30d", "distinct_ip_cnt_30d", "night_order_cnt_30d"]
+    return join_all("device_id", devices, activity).fillna(0, zero_without_orders)

@@ -1,0 +1,127 @@
+"""Pairs of devices that repeatedly order from one address at nearly the same time.
+
+Time is cut into slots as long as the tolerance, so matching orders lie in the same or in adjacent slots.
+A *visit* sums up one device's orders from one address in one slot. On a busy gateway almost all devices
+that meet do so only once, and listing those meetings would be quadratic. So candidates are found first,
+by keys that need two meetings, and only their orders are counted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ringsieve.functions.expressions import named
+from ringsieve.functions.text import valid_ip
+from ringsieve.functions.times import epoch_micros
+from ringsieve.operators.joins import TILE_ROWS, lookup, tiled_join, union_all
+from ringsieve.session import materialize
+
+TOLERANCE_SEC = 3600
+MIN_MATCHES = 2
+
+_VISIT = ["device_id", "ip", "slot"]
+
+
+def synchronized_pairs(orders: DataFrame, tolerance_sec: int = TOLERANCE_SEC) -> DataFrame:
+    """The pairs in which each device has at least two orders within the tolerance of an order of the other.
+
+    ``sync_ratio`` is the matched share of all orders of the two devices. Orders need a creation time.
+    """
+    reach = tolerance_sec * 1_000_000
+    moments = materialize(
+        orders.select("device_id", valid_ip().alias("ip"), *named(moment=epoch_micros("create_time"))).selectExpr(
+            "*", f"(moment - pmod(moment, {reach})) DIV {reach} AS slot"
+        )
+    )
+    addressed = moments.where("ip IS NOT NULL")
+    seats = _seats_in_company(addressed)
+    visits = seats.drop("cell", "crowd").distinct()
+    matched = _count_matches(_meetings(_candidates(seats), visits, reach), addressed)
+
+    order_counts = moments.groupBy("device_id").agg(*named(order_cnt="count(*)"))
+    sides = lookup(matched.where(f"matched >= {MIN_MATCHES}"), order_counts, "device_id", "inner")
+    pairs = sides.groupBy(*named(device_a="least(device_id, partner)", device_b="greatest(device_id, partner)")).agg(
+        *named(
+            matched_a="max(if(device_id < partner, matched, NULL))",
+            matched_b="max(if(device_id > partner, matched, NULL))",
+            sync_ratio="sum(matched) / sum(order_cnt)",
+        )
+    )
+    return pairs.dropna()
+
+
+def _seats_in_company(moments: DataFrame) -> DataFrame:
+    """Seat each visit in the two overlapping cells that span its slot, and keep cells with several devices."""
+    visits = moments.groupBy(*_VISIT).agg(*named(orders="count(*)", first="min(moment)", last="max(moment)"))
+    seats = visits.selectExpr("*", "explode(array(xxhash64(ip, slot), xxhash64(ip, slot + 1))) AS cell")
+    cells = seats.groupBy("cell").agg(*named(crowd="count(*)", mixed="min(device_id) < max(device_id)"))
+    return materialize(lookup(seats, cells.where("mixed").drop("mixed"), "cell", "inner"))
+
+
+def _candidates(seats: DataFrame) -> DataFrame:
+    """Pairs that may meet twice, as ``device_id`` (the one with fewer seats) and ``partner``.
+
+    A device either lists everyone in its cells, or, where that is more work, offers each two of its
+    seats as a key. Two devices of the second kind meet twice only if they offer the same key.
+    """
+    workloads = seats.groupBy("device_id").agg(
+        *named(seat_cnt="count(*)", by_keys=f"count(*) <= {TILE_ROWS} AND pow(count(*), 2) / 2 < sum(crowd)")
+    )
+    planned = materialize(
+        lookup(seats, workloads, "device_id", "inner").selectExpr(
+            "struct(seat_cnt, device_id) AS one", "cell", "struct(ip, slot) AS visit", "orders", "by_keys"
+        )
+    )
+    listed = tiled_join(
+        planned.where("NOT by_keys").select("cell", "one"), planned.selectExpr("cell", "one AS other"), ["cell"]
+    )
+    keyed = planned.where("by_keys")
+    keys = materialize(
+        keyed.join(keyed.selectExpr("one", "cell AS second_cell", "visit AS second_visit"), "one")
+        .where("cell <= second_cell AND (visit != second_visit OR orders > 1)")
+        .selectExpr("xxhash64(cell, second_cell) AS cell", "one")
+        .distinct()
+    )
+    offered = tiled_join(keys, keys.withColumnRenamed("one", "other"), ["cell"])
+    return (
+        union_all(listed.where("one != other"), offered.where("one < other"))
+        .selectExpr("least(one, other).device_id AS device_id", "greatest(one, other).device_id AS partner")
+        .distinct()
+    )
+
+
+def _meetings(candidates: DataFrame, visits: DataFrame, reach: int) -> DataFrame:
+    """For both sides of every two nearby visits of a pair, the span of time that the partner's visit matches."""
+    own = lookup(candidates, visits, "device_id", "inner").selectExpr(
+        "*", "explode(array(slot - 1, slot, slot + 1)) AS partner_slot"
+    )
+    theirs = visits.selectExpr(
+        "device_id AS partner", "ip", *(f"{name} AS partner_{name}" for name in ("slot", "orders", "first", "last"))
+    )
+    return lookup(own, theirs, ["partner", "ip", "partner_slot"], "inner").selectExpr(
+        "ip",
+        f"""stack(2,
+            device_id, partner, slot, orders, partner_first - {reach}, partner_last + {reach},
+            partner, device_id, partner_slot, partner_orders, first - {reach}, last + {reach}
+        ) AS (device_id, partner, slot, orders, since, until)""",
+    )
+
+
+def _count_matches(meetings: DataFrame, moments: DataFrame) -> DataFrame:
+    """Count each visit's orders inside the spans by sorting the ends of the spans in among them.
+
+    The partner's visits cover a start of the slot, an end of it or all of it. Where such spans
+    overlap they cover the whole visit, so their counts add up to at most its orders.
+    """
+    ends = meetings.selectExpr(*_VISIT, "partner", "orders", "stack(2, since - 1, -1, until, 1) AS (moment, sign)")
+    timeline = union_all(ends, moments.selectExpr(*_VISIT, "moment", "1 AS is_order"))
+    so_far = F.count("is_order").over(Window.partitionBy(*_VISIT).orderBy("moment"))
+    return (
+        timeline.withColumn("so_far", so_far)
+        .where("partner IS NOT NULL")
+        .groupBy(*_VISIT, "partner")
+        .agg(*named(matched="least(sum(sign * so_far), max(orders))"))
+        .groupBy("device_id", "partner")
+        .agg(*named(matched="sum(matched)"))
+    )

@@ -1,0 +1,130 @@
+"""When devices order, and how quickly their orders move from one step to the next."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.functions.expressions import named, ratio, stacked
+from ringsieve.functions.orders import DELAYS, ON_WEEKEND, TIMED
+from ringsieve.functions.times import epoch_micros
+from ringsieve.operators.aggregates import exact_quantile
+from ringsieve.operators.joins import join_all
+from ringsieve.operators.ordering import consecutive_values
+from ringsieve.session import materialize
+
+PREFIX = "detail_"
+FAST_REFUND_SEC = 600
+PERCENTILES = (5, 25, 50, 75, 95, 99)
+
+# The hours, both included, behind each share of the day.
+_DAY_PARTS = {"night_order": (0, 6), "morning": (7, 11), "afternoon": (12, 17), "evening": (18, 23)}
+_SORT_BLOCK_MICROS = 600_000_000
+
+
+def forward_delay(name: str) -> str:
+    """One of the order's :data:`DELAYS`, or null where its two times are out of order."""
+    return f"if({DELAYS[name]} >= 0, {DELAYS[name]}, NULL)"
+
+
+def device_medians(rows: DataFrame, prefix: str, /, **values: str) -> DataFrame:
+    """Per device, the exact median of each SQL expression. Devices without any value have no row."""
+    cells = rows.selectExpr("device_id", f"posexplode(array({', '.join(values.values())})) AS (slot, value)")
+    medians = exact_quantile(cells, ["device_id", "slot"], "value", 0.5, "median")
+    columns = {name: f"max(if(slot = {slot}, median, NULL))" for slot, name in enumerate(values)}
+    return medians.groupBy("device_id").agg(*named(prefix, **columns))
+
+
+def order_rhythm(orders: DataFrame) -> DataFrame:
+    """Per device: how its orders spread over the day and week, and the gaps between them.
+
+    Orders without a creation time count only in the denominators; simultaneous orders make no gap.
+    """
+    gaps = materialize(_gaps(orders))
+    spacing = gaps.groupBy("device_id").agg(
+        *named(
+            PREFIX + "order_interval_",
+            mean_sec="avg(gap)",
+            std_sec="stddev_samp(gap)",
+            min_sec="min(gap)",
+        )
+    )
+    medians = exact_quantile(gaps, ["device_id"], "gap", 0.5, "detail_order_interval_median_sec")
+    variation = ratio("detail_order_interval_std_sec", "detail_order_interval_mean_sec")
+    return join_all("device_id", _hours(orders), spacing, medians).selectExpr(
+        "*", f"{variation} AS detail_order_interval_cv"
+    )
+
+
+def _hours(orders: DataFrame) -> DataFrame:
+    hourly = orders.groupBy("device_id", *named(hour="hour(create_time)")).agg(
+        *named(n="count(*)", timed="count(create_time)", on_weekend=f"count_if({ON_WEEKEND})")
+    )
+    shares = {
+        f"{part}_ratio": f"sum(if(hour BETWEEN {first} AND {last}, n, 0)) / sum(n)"
+        for part, (first, last) in _DAY_PARTS.items()
+    }
+    return hourly.groupBy("device_id").agg(
+        *named(
+            PREFIX,
+            order_cnt="sum(n)",
+            **shares,
+            weekend_order_ratio="sum(on_weekend) / sum(n)",
+            active_hours="count(hour)",
+            hour_entropy="if(count(hour) > 1, ln(sum(timed)) - sum(timed * ln(timed)) / sum(timed), 0D)",
+        )
+    )
+
+
+def _gaps(orders: DataFrame) -> DataFrame:
+    moments = orders.where(TIMED).selectExpr("device_id", f"{epoch_micros('create_time')} AS moment").distinct()
+    steps = consecutive_values(moments, ["device_id"], ["moment"], "moment", F.expr(f"moment DIV {_SORT_BLOCK_MICROS}"))
+    return steps.selectExpr("device_id", "(later - earlier) / 1e6 AS gap")
+
+
+def lifecycle_intervals(orders: DataFrame, fast_refund_sec: int = FAST_REFUND_SEC) -> DataFrame:
+    """Per device: how soon it pays, gets its tickets and asks for a refund.
+
+    A refund requested before the payment is dropped; the other delays keep their sign.
+    """
+    delays = orders.select("device_id", *named(**DELAYS | {"pay_refund": forward_delay("pay_refund")}))
+    fast = f"count_if(pay_refund <= {fast_refund_sec})"
+    totals = delays.groupBy("device_id").agg(
+        *named(
+            PREFIX,
+            create_pay_min_sec="min(create_pay)",
+            pay_refund_cnt="count(pay_refund)",
+            pay_refund_min_sec="min(pay_refund)",
+            fast_refund_cnt=fast,
+            fast_refund_ratio=ratio(fast, "count(pay_refund)"),
+        )
+    )
+    medians = device_medians(delays, PREFIX, **{f"{name}_median_sec": name for name in DELAYS})
+    return join_all("device_id", totals, medians).select(
+        "device_id",
+        "detail_create_pay_median_sec",
+        "detail_create_pay_min_sec",
+        "detail_pay_ticket_median_sec",
+        "detail_pay_refund_cnt",
+        "detail_pay_refund_median_sec",
+        "detail_pay_refund_min_sec",
+        "detail_fast_refund_cnt",
+        "detail_fast_refund_ratio",
+    )
+
+
+def delay_percentiles(orders: DataFrame, percents: Sequence[int] = PERCENTILES, accuracy: int = 2000) -> DataFrame:
+    """Percentiles of each delay per load month and overall, from mergeable summaries.
+
+    Every value is a delay that occurred, at most ``1 / accuracy`` of the rows away from its rank.
+    """
+    delays = orders.select("dt", stacked("delay_name", "delay", **DELAYS)).where("delay >= 0")
+    grouped = delays.selectExpr("*", "explode(array(left(string(dt), 7), 'all')) AS load_month")
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    summaries = grouped.groupBy("delay_name", "load_month").agg(
+        *named(delay_cnt="count(*)", values=f"approx_percentile(delay, array({shares}), {accuracy})")
+    )
+    rows = f"inline(arrays_zip(array({', '.join(map(str, percents))}), values)) AS (pct, delay_sec)"
+    return summaries.selectExpr("*", rows).select("delay_name", "load_month", "pct", "delay_cnt", "delay_sec")

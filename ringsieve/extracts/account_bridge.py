@@ -1,0 +1,48 @@
+"""The bridge table that records which device used which account, kept up to date load by load."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.extracts.bookings import device_rows, distinct_orders
+from ringsieve.functions.expressions import named
+from ringsieve.functions.text import cleaned
+from ringsieve.operators.joins import union_all
+from ringsieve.periods import ALL_DATES, Period
+from ringsieve.sources.store import KeyedTable
+
+BRIDGE_KEYS = ["device_id", "user_id"]
+
+
+def pending_loads(raw_orders: DataFrame, bridge: KeyedTable) -> list[Period]:
+    """The load dates not merged yet, as one period per calendar month, oldest first."""
+    merged_until = bridge.last_load()
+    unmerged = Period(date.fromordinal(merged_until + 1)) if merged_until > 0 else ALL_DATES
+    months = raw_orders.where(unmerged.contains("dt")).groupBy(F.trunc("dt", "month")).agg(F.min("dt"), F.max("dt"))
+    return [Period(first_day, last_day) for _, first_day, last_day in sorted(months.collect())]
+
+
+def merge_load(raw_orders: DataFrame, bridge: KeyedTable, load: Period) -> bool:
+    """Add the orders of ``load`` to the pairs they touch. False if that load had been merged before."""
+    rows = device_rows(raw_orders.where(load.contains("dt"))).withColumn("user_id", cleaned("user_id"))
+    pairs = distinct_orders(rows.where("user_id IS NOT NULL")).select(
+        *BRIDGE_KEYS,
+        *named(
+            order_cnt="1L", first_seen_time="create_time", last_seen_time="create_time", last_load_date="dt", new="true"
+        ),
+    )
+    if bridge.exists():
+        pairs = union_all(pairs, bridge.read())
+    merged = pairs.groupBy(*BRIDGE_KEYS).agg(
+        *named(
+            order_cnt="sum(order_cnt)",
+            first_seen_time="min(first_seen_time)",
+            last_seen_time="max(last_seen_time)",
+            last_load_date="max(last_load_date)",
+            new="bool_or(new)",
+        )
+    )
+    return bridge.upsert(merged.where("new").drop("new"), load.last_day.toordinal())

@@ -1,0 +1,147 @@
+"""The raw tables of one period, reduced to the grain at which they join to orders."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.functions.expressions import money, money_total, named
+from ringsieve.functions.orders import HAS_DEVICE, TIMED
+from ringsieve.operators.joins import join_all, lookup
+from ringsieve.periods import ALL_DATES, Period
+from ringsieve.vocabulary import (
+    COMPENSATION_PAID,
+    LEDGER_CHARGE,
+    LEDGER_REFUND,
+    SETTLEMENT_PAID_TYPES,
+    SETTLEMENT_REFUND_TYPES,
+)
+
+_WALLET_ID = r'thirdUid":"([^"]*)"'
+
+
+def with_order_keys(raw_orders: DataFrame) -> DataFrame:
+    """Add ``device_id``, ``order_amount`` and the ``order_key`` under which tickets and claims are filed."""
+    return raw_orders.selectExpr(
+        "*", "uid AS device_id", "total_price AS order_amount", "if(dom_inter = 1, main_order_no, order_no) AS order_key"
+    )
+
+
+def device_rows(raw_orders: DataFrame) -> DataFrame:
+    """The order rows that name a device, repeats included. Works on streams too."""
+    return with_order_keys(raw_orders.where(HAS_DEVICE))
+
+
+def distinct_orders(rows: DataFrame) -> DataFrame:
+    """One row per order. Rows with the same number are copies, so unused columns are never read."""
+    return rows.dropDuplicates(["order_no"])
+
+
+def attach(orders: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
+    """Left-join per-key ``tables`` to orders; they meet each other first, so orders are shuffled once."""
+    return lookup(orders, join_all(key, *tables, how="full"), key, spread_by="order_no")
+
+
+class Bookings:
+    """Orders with their tickets, payments, claims and settlements, each limited to ``period``.
+
+    ``tables`` maps table names to DataFrames; a table is touched only when something asks for it.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], period: Period = ALL_DATES) -> None:
+        self.tables = tables
+        self.period = period
+
+    def open_ended(self) -> Bookings:
+        """The same tables from the period's first day on, to catch rows that were loaded late."""
+        return Bookings(self.tables, self.period.open_ended())
+
+    @cached_property
+    def order_rows(self) -> DataFrame:
+        """Order rows with a device, repeats included: enough wherever only distinct values matter."""
+        return device_rows(self._dated("raw_orders"))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """One row per order with a device."""
+        return distinct_orders(self.order_rows)
+
+    @cached_property
+    def timed_rows(self) -> DataFrame:
+        """The :attr:`order_rows` that have a creation time."""
+        return self.order_rows.where(TIMED)
+
+    @cached_property
+    def timed_orders(self) -> DataFrame:
+        """One row per order with a device and a creation time."""
+        return distinct_orders(self.timed_rows)
+
+    @cached_property
+    def tickets(self) -> DataFrame:
+        """Ticket rows under their ``order_key``."""
+        keyed = self._dated("tickets").selectExpr("*", "if(o_dom_inter = 1, o_main_order_no, o_order_no) AS order_key")
+        return keyed.where("order_key IS NOT NULL")
+
+    @cached_property
+    def passengers(self) -> DataFrame:
+        """The distinct name, card and mobile triples of each ``order_key``."""
+        return self.tickets.select("order_key", "p_passenger_name", "p_card_num", "p_mobile").distinct()
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """``ledger_charge`` and ``ledger_refund`` per ``user_order_no`` that has any ledger row."""
+        operations = self._dated("payments", "d").where("orderid IS NOT NULL")
+        return operations.groupBy(*named(user_order_no="orderid")).agg(
+            *named(
+                ledger_charge=money_total(f"if(opertype = '{LEDGER_CHARGE}', amt, NULL)"),
+                ledger_refund=money_total(f"if(opertype = '{LEDGER_REFUND}', amt, NULL)"),
+            )
+        )
+
+    @cached_property
+    def pay_tools(self) -> DataFrame:
+        """Each ``pay_tool_id`` of a ``user_order_no``: a masked bank card, else the gateway's wallet id."""
+        attempts = self._dated("payment_accounts").selectExpr(
+            "orderid AS user_order_no",
+            f"coalesce(cardnumf6l4join, nullif(regexp_extract(pay_json, '{_WALLET_ID}', 1), '')) AS pay_tool_id",
+        )
+        return attempts.where("user_order_no IS NOT NULL AND pay_tool_id IS NOT NULL").distinct()
+
+    @cached_property
+    def compensations(self) -> DataFrame:
+        """The ``compensation`` paid per ``order_key``, from the newest snapshot of the claims.
+
+        Claims of one and the same amount are a single claim booked repeatedly and count once.
+        """
+        claims = self.tables["compensations"]
+        newest = claims.agg(F.max("dt")).scalar()
+        paid = claims.where(F.col("dt") == newest).where(self.period.contains("create_time"))
+        amount = "if(min(total_amount) < max(total_amount), sum(total_amount), max(total_amount))"
+        return (
+            paid.where(f"compensation_status = '{COMPENSATION_PAID}' AND order_no IS NOT NULL")
+            .groupBy(*named(order_key="order_no"))
+            .agg(*named(compensation=money(amount)))
+        )
+
+    @cached_property
+    def settlements(self) -> DataFrame:
+        """``settlement_income`` and ``settlement_refund`` per ``order_key`` that has any entry."""
+        entries = self._dated("settlements").where("order_no IS NOT NULL")
+        return entries.groupBy(*named(order_key="order_no")).agg(
+            *named(
+                settlement_income=money_total(f"if(check_type IN {SETTLEMENT_PAID_TYPES}, income, NULL)"),
+                settlement_refund=money_total(f"if(check_type IN {SETTLEMENT_REFUND_TYPES}, expense, NULL)"),
+            )
+        )
+
+    def with_refunds(self, orders: DataFrame) -> DataFrame:
+        """Add each order's ``compensation`` and ``refund_amount``: the ledger's, even 0, else the settlements'."""
+        settled = attach(orders, "order_key", self.settlements, self.compensations)
+        booked = attach(settled, "user_order_no", self.ledger)
+        return booked.selectExpr("*", "coalesce(ledger_refund, settlement_refund) AS refund_amount")
+
+    def _dated(self, table: str, date_column: str = "dt") -> DataFrame:
+        return self.tables[table].where(self.period.contains(date_column))

@@ -1,0 +1,117 @@
+"""Device files of the other business lines, and what they show together with the flight profile."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.extracts.profile import IDENTITY_LISTS, PREFIX
+from ringsieve.functions import parsing
+from ringsieve.functions.expressions import any_of, money_total, named, ratio
+from ringsieve.functions.text import cleaned, cleaned_elements
+from ringsieve.operators.aggregates import first_per_key
+from ringsieve.operators.joins import lookup, union_all
+from ringsieve.operators.ordering import top_rows
+
+# A device is busy in a line when it has more orders than this.
+ORDER_FLOORS = {"flight": 5, "hotel": 3, "ticket": 3, "travel": 2}
+
+_FILE_NAME = rf"(?s)\A({parsing.DATE_PREFIX})_(.+)\.csv\z"
+_COUNTS = (
+    "total_order_cnt",
+    "refund_order_cnt",
+    "night_order_cnt",
+    "scalper_cnt",
+    "intercept_cnt",
+    "distinct_user_id_cnt",
+    "distinct_pay_tool_cnt",
+    "distinct_traveler_cnt",
+    "min_refund_pay_interval_sec",
+)
+_AMOUNTS = ("pay_ok_order_amount", "refund_amount", "comp_total_amount")
+_PARSERS = {
+    **dict.fromkeys(_COUNTS, parsing.parse_whole_number),
+    **dict.fromkeys(_AMOUNTS, parsing.parse_amount),
+    "last_order_time": parsing.parse_timestamp,
+    "user_ids": parsing.parse_string_list,
+    "pay_tools": parsing.parse_string_list,
+}
+_RISK_SIGNALS = (
+    "refund_order_cnt >= 1",
+    "comp_total_amount > 0",
+    "min_refund_pay_interval_sec <= 3600",
+    "distinct_user_id_cnt >= 2",
+    "distinct_pay_tool_cnt >= 3",
+    "distinct_traveler_cnt >= 5",
+    "scalper_cnt >= 1",
+    "intercept_cnt >= 1",
+    "night_order_cnt >= 0.3 * total_order_cnt",
+)
+
+
+def ingest_line_files(cells: DataFrame, skip_snapshots: int = 0) -> DataFrame:
+    """One typed row per line and device from each line's latest file, or the one ``skip_snapshots`` before it.
+
+    Files are called ``<date>_<line>.csv``; others are ignored. Of a repeated device the first row
+    counts, and ``row_cnt`` tells how many there were.
+    """
+    dated = cells.withColumns(
+        {
+            "snapshot_date": parsing.parse_prefix_date(F.regexp_extract("file_name", _FILE_NAME, 1)),
+            "biz_line": F.regexp_extract("file_name", _FILE_NAME, 2),
+            "device_id": cleaned("device_id"),
+        }
+    ).where("snapshot_date IS NOT NULL")
+    snapshot = ["biz_line", "snapshot_date"]
+    newest = top_rows(dated.select(*snapshot).distinct(), ["biz_line"], [F.desc("snapshot_date")], skip_snapshots + 1)
+    chosen = lookup(dated, newest.where(f"rank > {skip_snapshots}"), snapshot, "left_semi")
+    keys = ["biz_line", "device_id", "snapshot_date"]
+    first_rows = first_per_key(chosen.where("device_id IS NOT NULL"), keys, "row_id", count="row_cnt")
+    clean = first_rows.withColumns({name: cleaned(name) for name in _PARSERS})
+    return clean.select(*keys, *(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()), "row_cnt")
+
+
+def line_profiles(flight_profile: DataFrame, other_lines: DataFrame) -> DataFrame:
+    """The unscreened flight profile and the ingested files as one table with a row per line and device."""
+    flight_names = {name: PREFIX + name for name in _COUNTS + _AMOUNTS}
+    flight_names["distinct_traveler_cnt"] = "flight_uid_distinct_card_num_cnt"
+    flight = flight_profile.select(
+        "device_id",
+        *named(biz_line="'flight'", **flight_names),
+        cleaned_elements(IDENTITY_LISTS["user"]).alias("user_ids"),
+        cleaned_elements(IDENTITY_LISTS["pay"]).alias("pay_tools"),
+    )
+    delivered = other_lines.where(F.col("biz_line").isin(*(ORDER_FLOORS.keys() - {"flight"})))
+    return union_all(flight, delivered.select(*flight.columns))
+
+
+def screen_across_lines(profiles: DataFrame) -> DataFrame:
+    """The devices that are risky in one line or busy in several, with the names of those lines."""
+    floors = " ".join(f"WHEN '{line}' THEN {floor}" for line, floor in ORDER_FLOORS.items())
+    busy = profiles.where(f"total_order_cnt > CASE biz_line {floors} END")
+    lines = named(
+        busy_lines="sort_array(collect_list(biz_line))",
+        risky_lines=f"sort_array(collect_list(if({any_of(_RISK_SIGNALS)}, biz_line, NULL)))",
+    )
+    return busy.groupBy("device_id").agg(*lines).where("size(risky_lines) >= 1 OR size(busy_lines) >= 2")
+
+
+def cross_line_totals(profiles: DataFrame) -> DataFrame:
+    """Totals of the devices that order in several lines, and the identities they reuse between lines."""
+    totals = named(
+        bizline_cnt="int(count(*))",
+        all_total_order_cnt="sum(total_order_cnt)",
+        all_refund_order_cnt="coalesce(sum(refund_order_cnt), 0)",
+        all_pay_ok_amount=money_total("pay_ok_order_amount"),
+        all_comp_amount=money_total("comp_total_amount"),
+        all_refund_rate=ratio("coalesce(sum(refund_order_cnt), 0)", "sum(total_order_cnt)"),
+        comp_line_cnt="int(count_if(comp_total_amount > 0))",
+    )
+    overlaps = {"cross_user_id_overlap": "user_ids", "cross_pay_tool_overlap": "pay_tools"}
+    once_per_line = {name: f"sort_array(flatten(collect_list(array_distinct({name}))))" for name in overlaps.values()}
+    repeated = {
+        overlap: f"bigint(size(array_distinct(filter({name}, (value, place) -> value = get({name}, place - 1)))))"
+        for overlap, name in overlaps.items()
+    }
+    devices = profiles.where("total_order_cnt > 0").groupBy("device_id").agg(*totals, *named(**once_per_line))
+    return devices.where("bizline_cnt >= 2").select("*", *named(**repeated)).drop(*once_per_line)

@@ -1,0 +1,64 @@
+"""The order detail: one row per order with its lifecycle, money, pay tool and passengers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ringsieve.extracts.bookings import Bookings, attach, distinct_orders
+from ringsieve.functions.expressions import named
+from ringsieve.operators.joins import lookup
+from ringsieve.sources.schemas import ORDER_DETAIL_SCHEMA
+
+# Each list of the detail and the ticket column that it gathers.
+TICKET_LISTS = {
+    "card_nums": "p_card_num",
+    "mobiles": "p_mobile",
+    "flight_nums": "s_flight_num",
+    "dep_dates": "s_dep_date",
+    "dep_times": "s_dep_time",
+    "cabins": "s_cabin",
+    "passenger_genders": "p_gender",
+    "passenger_birthdays": "p_birthday",
+}
+
+# Headers under which earlier exports carried a column.
+OLDER_NAMES = {"total_amount": "compensation_amount"}
+
+
+def order_detail(bookings: Bookings, period_name: str, devices: DataFrame | None = None) -> DataFrame:
+    """The detail of the period's orders, or only of those of the distinct ``devices``.
+
+    Payments trail their order, so they are read from the period's first day without an end.
+    ``total_amount`` is the compensation paid, whenever it was claimed.
+    """
+    orders, tickets = bookings.orders, bookings.tickets
+    if devices is not None:
+        rows = lookup(bookings.order_rows, devices.select("device_id"), "device_id", "left_semi")
+        orders = distinct_orders(rows)
+        tickets = lookup(tickets, rows.select("order_key").distinct(), "order_key", "left_semi")
+    lists = {name: f"sort_array(collect_set({column}))" for name, column in TICKET_LISTS.items()}
+    passengers = tickets.groupBy("order_key").agg(
+        *named(**lists, ip_country="max(o_ip_country)", ip_province="max(o_ip_province)")
+    )
+    payments = bookings.open_ended()
+    first_tools = payments.pay_tools.groupBy("user_order_no").agg(*named(pay_tool_id="min(pay_tool_id)"))
+    compensations = Bookings(bookings.tables).compensations
+
+    paid = attach(orders.drop("ip_country", "ip_province"), "user_order_no", payments.ledger, first_tools)
+    joined = attach(paid, "order_key", bookings.settlements, compensations, passengers)
+    derived = named(
+        period_name=f"'{period_name}'",
+        refund_amount="coalesce(ledger_refund, settlement_refund)",
+        pay_amount="coalesce(order_amount, ledger_charge)",
+        total_amount="compensation",
+    )
+    return joined.select("*", *derived).select(*ORDER_DETAIL_SCHEMA.names)
+
+
+def detail_tickets(detail: DataFrame) -> DataFrame:
+    """Ticket-like rows from one period of stored detail, so that jobs on orders and tickets can run on it.
+
+    Every value of every list appears under its ``order_key``; which values shared a ticket is lost.
+    """
+    columns = ", ".join(TICKET_LISTS.values())
+    return detail.selectExpr("order_key", f"inline(arrays_zip({', '.join(TICKET_LISTS)})) AS ({columns})")

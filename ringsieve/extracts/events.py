@@ -1,0 +1,47 @@
+"""The event log: what happened to each order and when, with the people and pay tools behind it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ringsieve.extracts.bookings import Bookings, attach
+from ringsieve.functions.expressions import stacked
+from ringsieve.functions.orders import CANCELLED, PAID, TICKETED
+
+# The time of each event; only `create` is logged without one.
+_EVENT_TIMES = {
+    "create": "create_time",
+    "pay": f"if({PAID}, pay_time, NULL)",
+    "ticket": f"if({TICKETED}, ticket_time, NULL)",
+    "refund_apply": "refund_apply_time",
+    "refund_done": "refund_complete_time",
+    "cancel": f"if({CANCELLED}, last_updated, NULL)",
+}
+
+
+def order_events(orders: DataFrame, bookings: Bookings) -> DataFrame:
+    """One row per event, passenger and pay tool of ``orders``. Only ``refund_done`` carries money paid back."""
+    priced = attach(attach(orders, "order_key", bookings.compensations), "user_order_no", bookings.ledger)
+    peopled = attach(attach(priced, "user_order_no", bookings.pay_tools), "order_key", bookings.passengers)
+    events = peopled.select("*", stacked("event_type", "event_time", **_EVENT_TIMES))
+    return events.where("event_type = 'create' OR event_time IS NOT NULL").selectExpr(
+        "dt",
+        "device_id",
+        "order_no",
+        "order_key",
+        "user_id",
+        "event_type",
+        "event_time",
+        "ip",
+        "ip_country",
+        "ip_province",
+        "ip_city",
+        "dep_city",
+        "arr_city",
+        "pay_tool_id",
+        "p_card_num",
+        "p_mobile",
+        "order_amount",
+        "if(event_type = 'refund_done', ledger_refund, NULL) AS refund_amount",
+        "if(event_type = 'refund_done', compensation, NULL) AS compensation_amount",
+    )

@@ -1,0 +1,34 @@
+"""Where the four records of a refund disagree: order status, request, payment ledger and settlements."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ringsieve.extracts.bookings import Bookings, attach
+from ringsieve.functions.expressions import money_total, named
+from ringsieve.functions.orders import REFUND_REQUESTED, REFUNDED
+
+
+def reconcile_refunds(orders: DataFrame, bookings: Bookings) -> DataFrame:
+    """Orders and money per load month and combination of what each source says."""
+
+    def state(refund: str) -> str:
+        return f"CASE WHEN {refund} IS NULL THEN 'absent' WHEN {refund} = 0 THEN 'no_refund' ELSE 'refund' END"
+
+    joined = attach(attach(orders, "order_key", bookings.settlements), "user_order_no", bookings.ledger)
+    verdicts = named(
+        load_month="trunc(dt, 'month')",
+        has_request=REFUND_REQUESTED,
+        has_refund_status=f"coalesce({REFUNDED}, false)",
+        ledger_state=state("ledger_refund"),
+        settlement_state=state("settlement_refund"),
+    )
+    return joined.groupBy(*verdicts).agg(
+        *named(
+            order_cnt="count(*)",
+            ledger_charge=money_total("ledger_charge"),
+            ledger_refund=money_total("abs(ledger_refund)"),
+            settlement_income=money_total("settlement_income"),
+            settlement_refund=money_total("abs(settlement_refund)"),
+        )
+    )

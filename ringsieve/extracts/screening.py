@@ -1,0 +1,55 @@
+"""Screens that keep only the devices worth a closer look. A comparison with a missing value fails."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ringsieve.functions.expressions import any_of, count_holding, named
+from ringsieve.functions.orders import PAID, SCALPED
+from ringsieve.operators.joins import lookup
+
+ORDER_FLOOR = 5
+
+_CORE_SIGNALS = (
+    "flight_comp_total_amount > 0",
+    "flight_min_refund_pay_interval_sec <= 3600",
+    "flight_distinct_user_id_cnt >= 2",
+    "flight_uid_distinct_card_num_cnt >= 5",
+    "flight_scalper_cnt >= 1",
+)
+
+
+def _side_signals(min_intercepts: int, min_orders_for_cancels: int) -> tuple[str, ...]:
+    return (
+        f"flight_intercept_cnt >= {min_intercepts}",
+        "flight_distinct_pay_tool_cnt >= 3",
+        "10 * flight_night_order_cnt >= 3 * flight_total_order_cnt",
+        "2 * flight_refund_order_cnt > flight_total_order_cnt",
+        f"2 * flight_cancel_order_cnt > flight_total_order_cnt AND flight_total_order_cnt >= {min_orders_for_cancels}",
+    )
+
+
+def screen_loosely(profile: DataFrame, order_floor: int = ORDER_FLOOR) -> DataFrame:
+    """The profile rows of devices above the order floor that show any of ten risk signals."""
+    signals = _CORE_SIGNALS + _side_signals(min_intercepts=1, min_orders_for_cancels=0)
+    return profile.where(f"flight_total_order_cnt > {order_floor} AND {any_of(signals)}")
+
+
+def screen_tightly(profile: DataFrame, order_floor: int = ORDER_FLOOR) -> DataFrame:
+    """The devices above the order floor with one core signal or any two signals, and their signal counts."""
+    signals = _CORE_SIGNALS + _side_signals(min_intercepts=2, min_orders_for_cancels=10)
+    counts = named(core_signal_cnt=count_holding(_CORE_SIGNALS), signal_cnt=count_holding(signals))
+    busy = profile.where(f"flight_total_order_cnt > {order_floor}")
+    return busy.select("device_id", *counts).where("core_signal_cnt >= 1 OR signal_cnt >= 2")
+
+
+def screen_orders(orders: DataFrame, order_floor: int = ORDER_FLOOR) -> DataFrame:
+    """The orders of busy devices that stand out on order columns alone, before any table is joined."""
+    signals = (
+        f"2 * count_if({PAID}) > count(*)",
+        "min(user_id) < max(user_id)",
+        "count(DISTINCT ip) >= 5",
+        f"count_if({SCALPED}) > 0",
+    )
+    verdicts = orders.groupBy("device_id").agg(*named(kept=f"count(*) > {order_floor} AND {any_of(signals)}"))
+    return lookup(orders, verdicts.where("kept"), "device_id", "left_semi")

@@ -1,0 +1,55 @@
+"""Shorthands for declaring many named SQL expressions at once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(prefix: str = "", /, **expressions: str) -> list[Column]:
+    """One column per keyword: its SQL expression, called ``prefix`` plus the keyword."""
+    return [F.expr(f"{sql} AS {prefix}{name}") for name, sql in expressions.items()]
+
+
+def money(amount: str) -> str:
+    """An amount in the warehouse's money type."""
+    return f"CAST({amount} AS DECIMAL(18, 2))"
+
+
+def money_total(amount: str) -> str:
+    """The exact sum of an amount, 0 when there is nothing to add."""
+    return money(f"coalesce(sum({amount}), 0)")
+
+
+def ratio(numerator: str, denominator: str) -> str:
+    """A floating-point quotient that is null, never NaN, when the denominator is 0."""
+    return f"try_divide(double({numerator}), double({denominator}))"
+
+
+def flag(condition: str) -> str:
+    """1 when the condition holds; 0 when it fails or is unknown."""
+    return f"if({condition}, 1, 0)"
+
+
+def count_holding(conditions: Iterable[str]) -> str:
+    """How many of the conditions hold in a row."""
+    return f"({' + '.join(map(flag, conditions))})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether at least one of the conditions holds."""
+    return f"({' OR '.join(f'({condition})' for condition in conditions)})"
+
+
+def names_holding(conditions: Mapping[str, str]) -> str:
+    """The array of the names whose condition holds, in the order given."""
+    names = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in conditions.items())
+    return f"filter(array({names}), name -> name IS NOT NULL)"
+
+
+def stacked(name_column: str, value_column: str, /, **values: str) -> Column:
+    """One output row per keyword, holding the keyword and the value of its SQL expression."""
+    rows = ", ".join(f"'{name}', {sql}" for name, sql in values.items())
+    return F.expr(f"stack({len(values)}, {rows}) AS ({name_column}, {value_column})")

@@ -1,0 +1,36 @@
+"""What an order's columns mean, as SQL expressions shared by batch and streaming jobs."""
+
+from ringsieve.functions.times import seconds_between, whole_seconds_between
+from ringsieve.vocabulary import (
+    CANCELLED_STATUSES,
+    MISSING_DEVICE_IDS,
+    REBOOKED_STATUSES,
+    REFUNDED_STATUSES,
+    SCALPER_MARK,
+)
+
+HAS_DEVICE = f"uid IS NOT NULL AND uid NOT IN {MISSING_DEVICE_IDS}"
+TIMED = "create_time IS NOT NULL"
+
+PAID = "pay_ok = 1"
+TICKETED = "is_ticket_success = 1"
+CANCELLED = f"status IN {CANCELLED_STATUSES}"
+REFUNDED = f"status IN {REFUNDED_STATUSES}"
+REBOOKED = f"status IN {REBOOKED_STATUSES}"
+REFUND_REQUESTED = "refund_apply_time IS NOT NULL"
+SCALPED = f"is_scalper = '{SCALPER_MARK}'"
+AT_NIGHT = "hour(create_time) < 7"
+ON_WEEKEND = "dayofweek(create_time) IN (1, 7)"
+
+# Seconds from one step of an order's life to the next.
+DELAYS = {
+    "create_pay": seconds_between("create_time", "pay_time"),
+    "pay_ticket": seconds_between("pay_time", "ticket_time"),
+    "pay_refund": seconds_between("pay_time", "refund_apply_time"),
+}
+REFUND_INTERVAL = whole_seconds_between("pay_time", "refund_apply_time")
+
+
+def price_band(width: int = 50) -> str:
+    """The order's price level: its amount in steps of ``width``, halves going to the even step."""
+    return f"bigint(bround(order_amount / {width}))"

@@ -1,0 +1,52 @@
+"""Typed values from the text cells of hand-delivered files. Whatever is unreadable becomes null."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ringsieve.functions.text import cleaned_elements, trimmed
+
+_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
+_QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+_QUOTED_LIST = rf"(?s)\A\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?\]\z"
+
+# A date as it starts the name of a delivered file: YY.MM.DD or YYYY-MM-DD.
+DATE_PREFIX = r"[0-9]{2}\.[0-9]{2}\.[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def parse_whole_number(text: Column) -> Column:
+    """A bigint; ``6.0`` is 6, while ``6.5``, ``1e3`` and an overflow are null."""
+    return F.regexp_extract(text, r"\A(-?[0-9]+)(?:\.0+)?\z", 1).try_cast("bigint")
+
+
+def parse_amount(text: Column) -> Column:
+    """Money, rounded half up. Only the third decimal decides that, so later ones are left unread."""
+    digits = F.regexp_extract(text, r"\A-?[0-9]+(?:\.[0-9]{1,3})?", 0)
+    return F.when(text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), digits.try_cast("decimal(18,2)"))
+
+
+def parse_timestamp(text: Column) -> Column:
+    """A real ``YYYY-MM-DD HH:MM:SS`` with an optional fraction."""
+    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+
+
+def parse_prefix_date(text: Column) -> Column:
+    """The date of a :data:`DATE_PREFIX`, two-digit years being 20YY; null for an impossible one."""
+    return F.regexp_replace(text, r"\A([0-9]{2})\.([0-9]{2})\.", "20$1-$2-").try_cast("date")
+
+
+def parse_string_list(text: Column, lenient: bool = True) -> Column:
+    """The cleaned elements of list text such as ``["a", 'b']``, or null when there are none.
+
+    When ``lenient``, text that is no well-formed list (``[a,b]``, a bare value, a list that was cut
+    off) is split at commas; otherwise it gives null.
+    """
+    elements = F.when(
+        text.rlike(_QUOTED_LIST),
+        F.from_json(text, "array<string>", {"allowUnquotedControlChars": "true"}),
+    )
+    if lenient:
+        pieces = F.split(F.btrim(text, F.lit("[]")), ",")
+        elements = F.coalesce(elements, F.transform(pieces, lambda piece: trimmed(piece, also="\"'")))
+    return F.nullif(cleaned_elements(elements), F.array().cast("array<string>"))

@@ -1,0 +1,38 @@
+"""Cleaning of identifiers that arrive padded or as placeholders."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ringsieve.vocabulary import PLACEHOLDERS
+
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = "".join(
+    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
+
+_PLACEHOLDER_PATTERN = rf"(?i)\A(?:{'|'.join(PLACEHOLDERS)})\z"
+_LONGEST_PLACEHOLDER = max(map(len, PLACEHOLDERS))
+_LONGEST_JUNK_ADDRESS = 3
+
+
+def trimmed(text: Column | str, also: str = "") -> Column:
+    """Text without the white space, and any characters of ``also``, around it."""
+    return F.btrim(text, F.lit(WHITE_SPACE + also))
+
+
+def cleaned(text: Column | str) -> Column:
+    """Trimmed text, or null when what remains is a placeholder such as ``N/A``."""
+    value = trimmed(text)
+    return F.when((F.octet_length(value) > _LONGEST_PLACEHOLDER) | ~value.rlike(_PLACEHOLDER_PATTERN), value)
+
+
+def cleaned_elements(array: Column | str) -> Column:
+    """An array with its elements cleaned and the missing ones dropped; order and repeats stay."""
+    return F.filter(F.transform(array, lambda element: cleaned(element)), lambda element: element.isNotNull())
+
+
+def valid_ip(ip: Column | str = "ip") -> Column:
+    """The cleaned address, or null when it is too short to be one (``-``, ``0``)."""
+    return F.when(F.length(trimmed(ip)) > _LONGEST_JUNK_ADDRESS, cleaned(ip))

@@ -1,0 +1,18 @@
+"""Arithmetic on zone-less timestamps that does not depend on the session's time zone."""
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def seconds_between(start: str, end: str) -> str:
+    """``end - start`` in seconds, fractions included."""
+    return f"double(CAST({end} - {start} AS DECIMAL(18, 6)))"
+
+
+def whole_seconds_between(start: str, end: str) -> str:
+    """``end - start`` in whole seconds, cut toward zero."""
+    return f"bigint({end} - {start})"
+
+
+def epoch_micros(time: str) -> str:
+    """Microseconds on the local clock since 1970."""
+    return f"bigint(CAST({time} - {_EPOCH} AS DECIMAL(18, 6)) * 1000000)"

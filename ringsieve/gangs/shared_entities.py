@@ -1,0 +1,31 @@
+"""Gangs of devices that have several rare addresses, accounts, cards or mobiles in common."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ringsieve.behavior.entities import ENTITY
+from ringsieve.functions.expressions import named
+from ringsieve.operators.components import components_of_size
+from ringsieve.operators.ordering import smallest_values
+
+
+def shared_entity_pairs(entities: DataFrame, max_devices: int = 20, min_shared: int = 2) -> DataFrame:
+    """The device pairs with at least ``min_shared`` entities in common.
+
+    An entity of more than ``max_devices`` devices is public infrastructure, not evidence, and does not
+    count. One device beyond that limit is all that is fetched to tell.
+    """
+    users = smallest_values(entities, ENTITY, "device_id", max_devices + 1, "devices")
+    pairs = (
+        users.where(f"size(devices) BETWEEN 2 AND {max_devices}")
+        .selectExpr("devices", "posexplode(devices) AS (place, device_a)")
+        .selectExpr("device_a", "explode(slice(devices, place + 2, size(devices))) AS device_b")
+    )
+    return pairs.groupBy("device_a", "device_b").agg(*named(shared_cnt="count(*)")).where(f"shared_cnt >= {min_shared}")
+
+
+def shared_entity_gangs(pairs: DataFrame, min_devices: int = 3) -> DataFrame:
+    """Every device that ``pairs`` chain to a gang, with the gang's smallest device and its size."""
+    links = pairs.selectExpr("device_a AS src", "device_b AS dst")
+    return components_of_size(links, min_devices).toDF("device_id", "prev_gang", "gang_size")

@@ -1,0 +1,49 @@
+"""K-means with the number of clusters chosen by silhouette."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.operators.sampling import stable_layout
+from ringsieve.session import concurrently, small_frame
+
+
+def cluster_rows(
+    rows: DataFrame, key: str, vectors: str, cluster_counts: Sequence[int] = range(4, 9), seed: int = 42
+) -> DataFrame:
+    """``key``, ``cluster`` (from 0, largest first) and ``center_distance`` to the mean of the cluster's members.
+
+    With no more distinct vectors than the largest of ``cluster_counts``, all rows form one cluster.
+    """
+    spark = rows.sparkSession
+    points = stable_layout(rows.select(key, vectors), key).withColumn("features", array_to_vector(vectors))
+
+    def attempt(k: int) -> tuple[float, DataFrame]:
+        assigned = KMeans(k=k, maxIter=100, seed=seed).fit(points).transform(points)
+        return ClusteringEvaluator(distanceMeasure="squaredEuclidean").evaluate(assigned), assigned
+
+    if points.select(vectors).distinct().count() <= max(cluster_counts):
+        assigned = points.withColumn("prediction", F.lit(0))
+    else:
+        attempts = concurrently(spark, {k: lambda k=k: attempt(k) for k in cluster_counts})
+        _, assigned = max(attempts.values(), key=lambda result: result[0])
+
+    clusters = assigned.groupBy("prediction").agg(-F.count("*"), F.min(key), Summarizer.mean(F.col("features")))
+    ranked = sorted(clusters.collect(), key=lambda cluster: cluster[1:3])
+    centres = small_frame(
+        spark,
+        [(label, number, np.asarray(mean).tolist()) for number, (label, _, _, mean) in enumerate(ranked)],
+        "prediction int, cluster int, centre array<double>",
+    )
+    squares = f"zip_with({vectors}, centre, (value, mean) -> (value - mean) * (value - mean))"
+    return assigned.join(F.broadcast(centres), "prediction").selectExpr(
+        key, "cluster", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS center_distance"
+    )

@@ -1,0 +1,59 @@
+"""Saved MLlib tree models read as tables of nodes, and the paths from their roots to their leaves."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+
+@dataclass(frozen=True)
+class Test:
+    """One step toward a leaf: ``feature <= threshold`` or its opposite, and the share of training weight passing it."""
+
+    feature: int
+    threshold: float
+    at_most: bool
+    share: float
+
+
+@dataclass(frozen=True)
+class Leaf:
+    """A leaf with the tests on the way to it."""
+
+    tree: int
+    prediction: float
+    tests: tuple[Test, ...]
+
+
+def read_nodes(spark: SparkSession, model_path: str) -> DataFrame:
+    """One row per node of a saved decision tree classifier or boosted model. Leaves have ``feature`` -1."""
+    stored = spark.read.parquet(f"{model_path}/data")
+    is_boosted = "nodeData" in stored.columns
+    nodes = stored.selectExpr("treeID AS tree", "nodeData.*") if is_boosted else stored.selectExpr("0 AS tree", "*")
+    return nodes.selectExpr(
+        "tree",
+        "id",
+        "leftChild AS left",
+        "rightChild AS right",
+        "split.featureIndex AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "prediction",
+        "gain",
+        f"{'impurityStats[0]' if is_boosted else 'double(rawCount)'} AS weight",
+    )
+
+
+def read_leaves(spark: SparkSession, model_path: str) -> list[Leaf]:
+    """All leaves of a saved model, tree by tree and from left to right. Their number is bounded by its depth."""
+    nodes = {(node.tree, node.id): node for node in read_nodes(spark, model_path).collect()}
+
+    def below(node: Row, tests: tuple[Test, ...]) -> Iterator[Leaf]:
+        if node.feature < 0:
+            yield Leaf(node.tree, node.prediction, tests)
+            return
+        for child, at_most in ((nodes[node.tree, node.left], True), (nodes[node.tree, node.right], False)):
+            yield from below(child, (*tests, Test(node.feature, node.threshold, at_most, child.weight / node.weight)))
+
+    return [leaf for (_, node_id), root in sorted(nodes.items()) if node_id == 0 for leaf in below(root, ())]

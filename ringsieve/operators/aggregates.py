@@ -1,0 +1,52 @@
+"""Exact aggregates that would otherwise need a whole group in one place."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.functions.expressions import named, stacked
+from ringsieve.operators.ordering import magnitude_block, running_totals
+
+
+def distinct_counts(rows: DataFrame, key: str, prefix: str = "", /, **values: str) -> DataFrame:
+    """Per key, the number of distinct non-null values of each SQL expression.
+
+    All expressions share one narrow shuffle on ``(key, expression, value)``, which spreads a hot key.
+    """
+    cells = ", ".join(f"string({sql})" for sql in values.values())
+    distinct = rows.selectExpr(key, f"posexplode(array({cells})) AS (slot, value)").distinct()
+    counts = {name: f"count(if(slot = {slot}, value, NULL))" for slot, name in enumerate(values)}
+    return distinct.groupBy(key).agg(*named(prefix, **counts))
+
+
+def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, share: float, name: str) -> DataFrame:
+    """The linearly interpolated quantile of each group's non-null values; groups without any have no row.
+
+    Spark's ``percentile`` gathers a group's values in one task. This counts equal values, ranks them
+    block by block and reads off the two values around the wanted position.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    ranked = running_totals(counts, keys, [value], ["n"], magnitude_block(value))
+    around = ranked.selectExpr("*", f"(n_total - 1) * {float(share)}D AS place").where(
+        "n_running > floor(place) AND n_running - n <= ceil(place)"
+    )
+    interpolated = f"min({value}) + (max({value}) - min({value})) * max(place - floor(place))"
+    return around.groupBy(*keys).agg(*named(**{name: interpolated}))
+
+
+def summarize_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per numeric column: its exact median, mean, maximum and number of non-null values."""
+    cells = rows.select(stacked("feature", "value", **{name: f"double({name})" for name in columns}))
+    totals = cells.groupBy("feature").agg(*named(mean="avg(value)", maximum="max(value)", non_null_cnt="count(value)"))
+    medians = exact_quantile(cells, ["feature"], "value", 0.5, "median")
+    return totals.join(medians, "feature", "left").select("feature", "median", "mean", "maximum", "non_null_cnt")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: str | None = None) -> DataFrame:
+    """The row with the smallest ``order`` value of each key and, as ``count``, how many rows the key had."""
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    kept = rows.groupBy(*keys).agg(F.min_by(others, order).alias("_first"), F.count("*").alias("_rows"))
+    return kept.select(*keys, "_first.*", *([F.col("_rows").alias(count)] if count else []))

@@ -1,0 +1,57 @@
+"""MinHash signatures and banding, to shortlist similar sets without comparing them (Broder, 1997)."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from ringsieve.functions.expressions import named
+from ringsieve.operators.joins import lookup
+from ringsieve.session import materialize
+
+
+@dataclass(frozen=True)
+class Banding:
+    """Owners that agree on all ``rows`` values of one of ``bands`` bands fall into the same bucket.
+
+    A bucket with more than ``max_bucket`` owners is *crowded* and gives no candidates.
+    """
+
+    bands: int = 32
+    rows: int = 4
+    max_bucket: int = 199
+    seed: int = 42
+
+    def buckets(self, elements: DataFrame) -> DataFrame:
+        """``owner``, ``band``, ``minima`` and ``bucket_size`` from ``(owner, kind, element)`` rows.
+
+        Signatures are plain ``min`` aggregates, so even a huge set is reduced where its rows lie.
+        """
+        hashed = elements.selectExpr("owner", f"xxhash64({self.seed}L, kind, element) AS token").selectExpr(
+            "*", f"explode(sequence(0, {self.bands - 1})) AS band"
+        )
+        minima = ", ".join(f"min(xxhash64(band * {self.rows} + {row}, token))" for row in range(self.rows))
+        signed = materialize(hashed.groupBy("owner", "band").agg(*named(minima=f"array({minima})")))
+        sizes = signed.groupBy("band", "minima").agg(*named(bucket_size="count(*)"))
+        return materialize(lookup(signed, sizes, ["band", "minima"], "inner"))
+
+    def candidates(self, buckets: DataFrame) -> DataFrame:
+        """The distinct pairs ``owner_a < owner_b`` that share a bucket which is not crowded."""
+        usable = buckets.where(f"bucket_size BETWEEN 2 AND {self.max_bucket}")
+        left, right = (usable.selectExpr("band", "minima", f"owner AS owner_{side}") for side in "ab")
+        return left.join(right, ["band", "minima"]).where("owner_a < owner_b").select("owner_a", "owner_b").distinct()
+
+    def crowded_owners(self, buckets: DataFrame) -> DataFrame:
+        """The owners that lie in a crowded bucket."""
+        return buckets.where(f"bucket_size > {self.max_bucket}").select("owner").distinct()
+
+    def estimate(self, pairs: DataFrame, buckets: DataFrame) -> DataFrame:
+        """Add ``estimated_jaccard``, the share of signature values on which the two owners agree."""
+        signature = "flatten(sort_array(collect_list(struct(band, minima))).minima)"
+        signatures = buckets.groupBy("owner").agg(*named(signature=signature))
+        for side in "ab":
+            own = signatures.selectExpr(f"owner AS owner_{side}", f"signature AS signature_{side}")
+            pairs = lookup(pairs, own, f"owner_{side}", "inner")
+        agreeing = "size(filter(signature_a, (value, place) -> value = signature_b[place]))"
+        return pairs.selectExpr("owner_a", "owner_b", f"{agreeing} / {self.bands * self.rows} AS estimated_jaccard")

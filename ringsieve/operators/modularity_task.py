@@ -1,0 +1,105 @@
+"""The part of :mod:`ringsieve.operators.modularity` that runs inside a task, on one component of bounded size."""
+
+from __future__ import annotations
+
+import random
+from collections import defaultdict, deque
+
+import pyarrow as pa
+
+Links = list[dict[int, float]]
+
+# On small components the visiting order matters most and costs least, so several orders are tried.
+_SMALL_COMPONENT_EDGES = 5_000
+_ORDERS_TRIED = 4
+_MIN_GAIN = 1e-9
+
+
+def split_component(edges: pa.Table, penalty: float, seed: int) -> pa.Table:
+    """``node`` and ``leader`` from ``src``, ``dst``, ``weight`` and the strengths of both ends."""
+    rows = sorted(zip(*(edges[name].to_pylist() for name in ("src", "dst", "weight", "src_strength", "dst_strength"))))
+    names = sorted({row[0] for row in rows} | {row[1] for row in rows})
+    number = {name: index for index, name in enumerate(names)}
+    links: Links = [{} for _ in names]
+    strength = [0.0] * len(names)
+    for src, dst, weight, src_strength, dst_strength in rows:
+        a, b = number[src], number[dst]
+        links[a][b] = links[b][a] = weight
+        strength[a], strength[b] = src_strength, dst_strength
+
+    shuffler = random.Random(seed)
+    tries = _ORDERS_TRIED if len(rows) <= _SMALL_COMPONENT_EDGES else 1
+    _, homes = max(_optimise(links, strength, penalty, shuffler) for _ in range(tries))
+    leaders: dict[int, str] = {}
+    return pa.table({"node": names, "leader": [leaders.setdefault(home, name) for name, home in zip(names, homes)]})
+
+
+def _optimise(links: Links, strength: list[float], penalty: float, shuffler: random.Random) -> tuple[float, list[int]]:
+    """Pass through all levels again and again, until a pass adds less than 1e-5 to the modularity."""
+    worth, homes = float("-inf"), list(range(len(links)))
+    while True:
+        homes = _improve(links, strength, homes, penalty, shuffler)
+        between, totals = _contract(links, strength, homes)
+        before, worth = worth, -sum(sum(row.values()) for row in between) - penalty * sum(t * t for t in totals)
+        if (worth - before) * penalty < 1e-5:
+            return worth, homes
+
+
+def _improve(links: Links, strength: list[float], homes: list[int], penalty: float, shuffler: random.Random) -> list[int]:
+    homes = _connected_pieces(links, _move_nodes(links, strength, list(homes), penalty, shuffler))
+    count = max(homes) + 1
+    if count == len(links):
+        return homes
+    merged = _improve(*_contract(links, strength, homes), list(range(count)), penalty, shuffler)
+    return [merged[home] for home in homes]
+
+
+def _move_nodes(
+    links: Links, strength: list[float], homes: list[int], penalty: float, shuffler: random.Random
+) -> list[int]:
+    totals = [0.0] * len(links)
+    for node, home in enumerate(homes):
+        totals[home] += strength[node]
+    queue = deque(shuffler.sample(range(len(links)), len(links)))
+    waiting = set(queue)
+    while queue:
+        node = queue.popleft()
+        waiting.remove(node)
+        home, price = homes[node], penalty * strength[node]
+        totals[home] -= strength[node]
+        pull = {home: _MIN_GAIN}
+        for other, weight in links[node].items():
+            pull[homes[other]] = pull.get(homes[other], 0.0) + weight
+        homes[node] = best = max(pull, key=lambda option: pull[option] - price * totals[option])
+        totals[best] += strength[node]
+        if best != home:
+            stirred = [other for other in links[node] if homes[other] != best and other not in waiting]
+            queue.extend(stirred)
+            waiting.update(stirred)
+    return homes
+
+
+def _connected_pieces(links: Links, homes: list[int]) -> list[int]:
+    """Number the connected pieces of the communities from 0."""
+    pieces, count = [-1] * len(links), 0
+    for start in range(len(links)):
+        if pieces[start] < 0:
+            pieces[start], reached = count, [start]
+            for node in reached:
+                for other in links[node]:
+                    if pieces[other] < 0 and homes[other] == homes[start]:
+                        pieces[other] = count
+                        reached.append(other)
+            count += 1
+    return pieces
+
+
+def _contract(links: Links, strength: list[float], homes: list[int]) -> tuple[Links, list[float]]:
+    between: Links = [defaultdict(float) for _ in range(max(homes) + 1)]
+    totals = [0.0] * len(between)
+    for node, home in enumerate(homes):
+        totals[home] += strength[node]
+        for other, weight in links[node].items():
+            if homes[other] != home:
+                between[home][homes[other]] += weight
+    return between, totals

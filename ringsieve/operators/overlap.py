@@ -1,0 +1,85 @@
+"""How many other members share a group with each member, without listing the pairs inside crowded groups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.functions.expressions import named
+from ringsieve.operators.joins import lookup, tiled_join, union_all
+from ringsieve.operators.ordering import top_rows
+from ringsieve.session import materialize
+
+HEAD_SIZE = 6
+SKETCH_BITS = 13
+
+
+def count_neighbors(links: DataFrame, member: str, group: str, head_size: int = HEAD_SIZE) -> DataFrame:
+    """Exact ``neighbor_cnt`` of every member that has a neighbour.
+
+    A member's *head* is its ``head_size`` largest groups. Members whose heads meet are counted by
+    inclusion and exclusion over the subsets of the head, at a cost that does not depend on group size.
+    The few neighbours that this misses are reached through a member's remaining, smaller groups, and
+    only those are listed.
+    """
+    memberships = links.selectExpr(f"{member} AS member", f"{group} AS grp").where("grp IS NOT NULL").distinct()
+    sizes = memberships.groupBy("grp").agg(*named(size="count(*)")).where("size > 1")
+    shared = materialize(lookup(memberships, sizes, "grp", "inner"))
+    largest = top_rows(shared, ["member"], [F.desc("size"), "grp"], head_size)
+    heads = materialize(largest.groupBy("member").agg(*named(head="sort_array(collect_list(grp))")))
+    counts = union_all(_neighbors_by_head(heads), _neighbors_beyond_head(shared.drop("size"), heads))
+    return counts.groupBy(*named(**{member: "member"})).agg(*named(neighbor_cnt="sum(n)"))
+
+
+def _neighbors_by_head(heads: DataFrame) -> DataFrame:
+    subsets = (
+        heads.groupBy("head")
+        .agg(*named(members="count(*)"))
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(head)) - 1)) AS mask")
+        .selectExpr("head", "members", "filter(head, (grp, place) -> bit_get(mask, place) = 1) AS subset")
+    )
+    holders = subsets.groupBy("subset").agg(*named(holders="sum(members)"))
+    reach = (
+        lookup(subsets, holders, "subset", "inner")
+        .groupBy("head")
+        .agg(*named(n="sum(if(size(subset) % 2 = 1, holders, -holders)) - 1"))
+    )
+    return lookup(heads, reach, "head", "inner").select("member", "n")
+
+
+def _neighbors_beyond_head(shared: DataFrame, heads: DataFrame) -> DataFrame:
+    seats = materialize(lookup(shared, heads, "member", "inner"))
+    tails = seats.where("NOT array_contains(head, grp)")
+    others = seats.selectExpr("grp", "member AS other", "head AS other_head")
+    # Members with equal heads miss the same neighbours, so a farm of look-alikes is compared once.
+    missed = tiled_join(tails.select("grp", "head").distinct(), others, ["grp"]).where(
+        "NOT arrays_overlap(head, other_head)"
+    )
+    pairs = lookup(missed, tails, ["grp", "head"], "inner")
+    both_ways = pairs.selectExpr("stack(2, member, other, other, member) AS (member, other)").distinct()
+    return both_ways.groupBy("member").agg(*named(n="count(*)"))
+
+
+def estimate_neighbors(links: DataFrame, member: str, group: str, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Every member's exact ``group_cnt`` and its ``neighbor_estimate``, at a cost linear in the links.
+
+    A member with one shared group takes that group's exact size. Only members of several shared groups
+    unite HyperLogLog sketches, and the estimate is held between the bounds that the sizes give.
+    """
+    memberships = links.select(member, group).distinct()
+    sizes = memberships.where(f"{group} IS NOT NULL").groupBy(group).agg(*named(others="count(*) - 1"))
+    sized = materialize(lookup(memberships, sizes.where("others > 0"), group, spread_by=member))
+    bounds = sized.groupBy(member).agg(
+        *named(group_cnt=f"count({group})", fewest="coalesce(max(others), 0)", most="coalesce(sum(others), 0)")
+    )
+    shared = sized.where("others > 0")
+    sketches = shared.groupBy(group).agg(F.hll_sketch_agg(member, sketch_bits).alias("sketch"))
+    uncertain = lookup(shared, bounds.where("fewest < most"), member, "left_semi")
+    united = (
+        lookup(uncertain, sketches.hint("merge"), group, "inner")
+        .groupBy(member)
+        .agg(*named(reached="hll_sketch_estimate(hll_union_agg(sketch)) - 1"))
+    )
+    return bounds.join(united, member, "left").selectExpr(
+        member, "group_cnt", "least(greatest(reached, fewest), most) AS neighbor_estimate"
+    )

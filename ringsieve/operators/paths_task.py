@@ -1,0 +1,70 @@
+"""The part of :mod:`ringsieve.operators.paths` that runs inside a task, on one component of bounded size."""
+
+from __future__ import annotations
+
+import heapq
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+
+Path = tuple[str, ...]
+Neighbors = dict[str, list[str]]
+
+_ANSWER = pa.schema(
+    [("source", pa.string()), ("target", pa.string()), ("path_no", pa.int32()), ("path", pa.list_(pa.string()))]
+)
+
+
+def answer_questions(questions: pa.Table, edges: pa.Table, max_paths: int, max_hops: int) -> pa.Table:
+    """The best paths for each ``(source, target)`` over the ``(src, dst)`` edges."""
+    neighbors: Neighbors = defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
+        neighbors[src].append(dst)
+        neighbors[dst].append(src)
+    answers = [
+        {"source": source, "target": target, "path_no": path_no, "path": path}
+        for source, target in zip(questions["source"].to_pylist(), questions["target"].to_pylist())
+        for path_no, path in enumerate(islice(_paths_in_order(neighbors, source, target, max_hops), max_paths), 1)
+    ]
+    return pa.Table.from_pylist(answers, _ANSWER)
+
+
+def _paths_in_order(neighbors: Neighbors, source: str, target: str, max_hops: int) -> Iterator[Path]:
+    found: list[tuple[int, Path, Path, Path]] = []
+    searches: list[tuple[Path, Path]] = [((source,), ())]
+    while True:
+        for root, barred in searches:
+            if path := _search(neighbors, root, barred, target, max_hops):
+                heapq.heappush(found, (len(path), path, root, barred))
+        if not found:
+            return
+        _, path, root, barred = heapq.heappop(found)
+        yield path
+        searches = [
+            (path[:kept], (*(barred if kept == len(root) else ()), path[kept])) for kept in range(len(root), len(path))
+        ]
+
+
+def _search(neighbors: Neighbors, root: Path, barred: Path, target: str, max_hops: int) -> Path | None:
+    """The best path to ``target`` that begins with ``root`` and does not go on to a ``barred`` node."""
+    fork = root[-1]
+    closed_steps = {(fork, node) for node in barred} | {(node, fork) for node in barred}
+    frontiers = [{fork: root}, {target: (target,)}]
+    visited = [set(root), {*root[:-1], target}]
+    for _ in range(max_hops + 1 - len(root)):
+        costs = [sum(len(neighbors[node]) for node in frontier) for frontier in frontiers]
+        end = costs.index(min(costs))
+        reached: dict[str, Path] = {}
+        for node, path in sorted(frontiers[end].items(), key=lambda item: item[1]):
+            for other in neighbors[node]:
+                if other not in visited[end] and (node, other) not in closed_steps:
+                    visited[end].add(other)
+                    reached[other] = (other, *path) if end else (*path, other)
+        frontiers[end] = reached
+        heads, tails = frontiers
+        meetings = heads.keys() & tails.keys()
+        if meetings or not reached:
+            return min((heads[node] + tails[node][1:] for node in meetings), default=None)
+    return None

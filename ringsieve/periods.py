@@ -1,0 +1,48 @@
+"""Date windows that select the rows of a run."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_AS_OF = date(2026, 8, 27)
+PERIOD_DAYS = 90
+CURRENT = "cur"
+PREVIOUS = "prev"
+
+
+@dataclass(frozen=True)
+class Period:
+    """The whole days from ``first_day`` to ``last_day``; ``None`` leaves that side open."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+
+    def __post_init__(self) -> None:
+        if self.first_day and self.last_day and self.first_day > self.last_day:
+            raise ValueError(f"period starts on {self.first_day}, after its last day {self.last_day}")
+
+    @classmethod
+    def before(cls, as_of: date, start_offset: int, end_offset: int | None = None) -> Period:
+        """From ``start_offset`` days before ``as_of`` up to, not including, ``end_offset`` days before it."""
+        last_day = None if end_offset is None else as_of - timedelta(days=end_offset + 1)
+        return cls(as_of - timedelta(days=start_offset), last_day)
+
+    def open_ended(self) -> Period:
+        """The same start without an end, for tables whose rows trail their order."""
+        return Period(self.first_day)
+
+    def contains(self, column: str) -> Column:
+        """Test a date or timestamp column against literals, which reach the scan and prune partitions."""
+        limits = ["true"]
+        if self.first_day:
+            limits.append(f"{column} >= DATE'{self.first_day}'")
+        if self.last_day:
+            limits.append(f"{column} < DATE'{self.last_day + timedelta(days=1)}'")
+        return F.expr(" AND ".join(limits))
+
+
+ALL_DATES = Period()

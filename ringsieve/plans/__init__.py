@@ -1,0 +1,4 @@
+"""The jobs: each is a function of ``(spark, data_dir, settings)`` that reads the warehouse and returns a DataFrame.
+
+The ``.sql`` file beside a job states the same result in plain SQL; the tests hold the job to it.
+"""

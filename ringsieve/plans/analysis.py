@@ -1,0 +1,164 @@
+"""What the jobs share: their settings, and the products that several of them build on."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import cached_property, partial
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ringsieve.behavior.arbitrage import TAG_INPUTS, cabin_arbitrage_devices, device_tags, flight_cabin_bookings
+from ringsieve.behavior.sequence import sequence_features
+from ringsieve.extracts.bookings import Bookings
+from ringsieve.extracts.profile import PROFILE_COLUMNS, device_profile
+from ringsieve.extracts.screening import screen_loosely
+from ringsieve.gangs.fingerprints import Habits
+from ringsieve.gangs.identity import device_communities, identity_components, identity_edges
+from ringsieve.periods import CURRENT, DEFAULT_AS_OF, PERIOD_DAYS, PREVIOUS, Period
+from ringsieve.scoring.sizes import ModelSizes
+from ringsieve.session import concurrently, materialize
+from ringsieve.sources.store import Store
+from ringsieve.sources.warehouse import Warehouse
+
+log = logging.getLogger("ringsieve")
+
+Product = TypeVar("Product")
+
+_LOGGED_ROWS = 100
+
+
+@dataclass(frozen=True)
+class Settings:
+    """The parameters of a run.
+
+    The current period starts ``days`` days before ``as_of``, and the previous period is the ``days`` days
+    before that. Without an ``output_dir``, outputs go to a new folder under ``spark.checkpoint.dir``.
+    """
+
+    as_of: date = DEFAULT_AS_OF
+    days: int = PERIOD_DAYS
+    output_dir: str | None = None
+    seed: int = 42
+    sizes: ModelSizes = ModelSizes()
+
+    def snapshot_date(self, period_name: str) -> date:
+        """The date under which a period's outputs are stored: the day after its last."""
+        return self.as_of - timedelta(days=self.days if period_name == PREVIOUS else 0)
+
+
+DEFAULTS = Settings()
+
+
+class Analysis:
+    """One job's view of the warehouse and the output folder.
+
+    Each product is built on first use and kept for this job only. A run that has stored a product
+    assigns the stored table to the attribute, and everything downstream then reads that.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
+        self.spark = spark
+        self.settings = settings
+        self.tables = Warehouse(spark, data_dir)
+        self.store = Store(spark, settings.output_dir)
+        self.history = Bookings(self.tables)
+        self.current = Bookings(self.tables, Period.before(settings.as_of, settings.days))
+        self.previous = Bookings(self.tables, Period.before(settings.as_of, 2 * settings.days, settings.days))
+        self.periods = {PREVIOUS: self.previous, CURRENT: self.current}
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        """The screened profile of the current period. It is lazy, so a job pays only for the columns it uses."""
+        return screen_loosely(device_profile(self.current))
+
+    @cached_property
+    def previous_profile(self) -> DataFrame:
+        """The screened profile of the previous period."""
+        return screen_loosely(device_profile(self.previous))
+
+    def pin_profile(self) -> DataFrame:
+        """Materialize the profile, for a job that reads it more than once."""
+        self.profile = materialize(self.profile)
+        return self.profile
+
+    def use_stored_profile(self) -> DataFrame:
+        """Take the profile from its latest snapshot up to the as-of date, exporting one if there is none."""
+        name, as_of = "device_profile_export", self.settings.as_of
+        if any(day <= as_of for day in self.store.snapshot_dates(name)):
+            self.profile = self.store.latest(name, as_of).read_columns(PROFILE_COLUMNS)
+        else:
+            self.profile = self.save(name, self.profile)
+        return self.profile
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        """The identity graph of the profiled devices."""
+        return materialize(identity_edges(self.profile))
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """The nodes of the identity graph with their components."""
+        return materialize(identity_components(self.edges))
+
+    @cached_property
+    def communities(self) -> DataFrame:
+        """``device_id`` and ``community`` of the devices in an identity community."""
+        return device_communities(self.nodes)
+
+    @cached_property
+    def sequence(self) -> DataFrame:
+        """The order-sequence features over all dates."""
+        return sequence_features(self.history.with_refunds(self.history.orders), self.history.tickets)
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        """The arbitrage and automation signals and tags over all dates."""
+        orders, communities = self.together(
+            lambda: materialize(self.history.with_refunds(self.history.timed_orders).select(*TAG_INPUTS)),
+            lambda: self.communities,
+        )
+        return device_tags(orders, communities)
+
+    @cached_property
+    def habits(self) -> Habits:
+        """The booking habits of the current period."""
+        return Habits.of(self.current.timed_orders, self.current.tickets)
+
+    @cached_property
+    def cabin_arbitrage(self) -> DataFrame:
+        """The devices that keep booking mostly refunded flight and cabin combinations."""
+        return cabin_arbitrage_devices(flight_cabin_bookings(self.history.timed_orders, self.history.tickets))
+
+    def requests(self, kind: str) -> DataFrame:
+        """The investigators' requests of one kind: ``path``, ``node`` or ``device``."""
+        return self.tables["lookup_requests"].where(f"request_kind = '{kind}'")
+
+    def together(self, *builders: Callable[[], Product]) -> list[Product]:
+        """Build products that do not depend on each other side by side."""
+        return list(concurrently(self.spark, dict(enumerate(builders))).values())
+
+    def save(self, name: str, rows: DataFrame, period_name: str = CURRENT) -> DataFrame:
+        """Store ``rows`` under the period's date, replacing only that date, and return them as read back."""
+        table = self.store.snapshot(name, self.settings.snapshot_date(period_name))
+        stored = table.write(rows)
+        log.info("stored %s at %s", name, table.path)
+        return stored
+
+    def stored(self, name: str, period_name: str = CURRENT) -> DataFrame:
+        """What :meth:`save` stored, in this job or an earlier one."""
+        return self.store.snapshot(name, self.settings.snapshot_date(period_name)).read()
+
+    def report(self, reports: Mapping[str, DataFrame]) -> None:
+        """Store small tables that are meant for people, and log their rows."""
+        saved = concurrently(self.spark, {name: partial(self.save, name, rows) for name, rows in reports.items()})
+        if log.isEnabledFor(logging.INFO):
+            for name, rows in saved.items():
+                log.info("%s:\n%s", name, rows.limit(_LOGGED_ROWS).toPandas().to_string(index=False))
+
+    def model_folder(self, name: str) -> str:
+        """An unused folder for a fitted model, under the as-of date."""
+        return self.store.snapshot(f"models/{name}", self.settings.as_of).next_folder()

@@ -1,0 +1 @@
+"""Jobs that describe how devices and accounts behave."""

@@ -1,0 +1,139 @@
+"""Order-sequence features, arbitrage signals, synchrony, rolling activity and sketches. All cover all dates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ringsieve.behavior import addresses, arbitrage, entities, rolling, sequence, synchrony, timing
+from ringsieve.extracts.bookings import distinct_orders, with_order_keys
+from ringsieve.functions.expressions import named
+from ringsieve.operators.aggregates import summarize_columns
+from ringsieve.operators.sampling import draw_sample
+from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings
+from ringsieve.session import materialize
+
+STORED_DECIMALS = 4
+
+
+def order_rhythm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Describe when each device orders and how evenly; scripts keep hours and gaps that people do not."""
+    return timing.order_rhythm(Analysis(spark, data_dir, settings).history.orders)
+
+
+def lifecycle_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how quickly each device pays, gets its tickets and asks for refunds."""
+    return timing.lifecycle_intervals(Analysis(spark, data_dir, settings).history.orders)
+
+
+def ip_sharing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how many addresses each device uses and how widely these are shared."""
+    return addresses.ip_sharing(Analysis(spark, data_dir, settings).history.orders)
+
+
+def ip_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count exactly the other devices that share an address with each device, crowded gateways included."""
+    return addresses.ip_neighbors(Analysis(spark, data_dir, settings).history.order_rows)
+
+
+def passenger_amount_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Summarize each device's passengers, order amounts, refunds and compensation."""
+    history = Analysis(spark, data_dir, settings).history
+    return sequence.passenger_amount_stats(history.with_refunds(history.orders), history.tickets)
+
+
+def sequence_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build the 41 order-sequence features per device. The stored table is rounded; the returned one is not."""
+    run = Analysis(spark, data_dir, settings)
+    store_sequence_features(run)
+    return run.sequence
+
+
+def store_sequence_features(run: Analysis) -> DataFrame:
+    """Write the rounded features, and report the median, mean, maximum and coverage of each."""
+    run.sequence = features = materialize(run.sequence)
+    rounded = {name: F.bround(name, STORED_DECIMALS) for name, kind in features.dtypes if kind == "double"}
+    stored, _ = run.together(
+        lambda: run.save("sequence_features", features.withColumns(rounded)),
+        lambda: run.report({"sequence_feature_summary": summarize_columns(features, features.columns[1:])}),
+    )
+    return stored
+
+
+def refund_arbitrage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count each device's full and fast refunds, the marks of holding seats at no risk."""
+    history = Analysis(spark, data_dir, settings).history
+    return arbitrage.refund_arbitrage(history.with_refunds(history.timed_orders))
+
+
+def amount_band_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the orders in which several devices of one community book the same route at the same price level."""
+    run = Analysis(spark, data_dir, settings)
+    return arbitrage.amount_band_clusters(run.history.timed_orders, run.communities)
+
+
+def automation_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Spot scripted devices by instant payments, uniform delays and actions on the dot of the clock."""
+    return arbitrage.automation_signals(Analysis(spark, data_dir, settings).history.timed_orders)
+
+
+def arbitrage_device_tags(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, communities: DataFrame | None = None
+) -> DataFrame:
+    """Store each device's arbitrage, price-level and automation signals with the tags that they earn.
+
+    ``communities``, any table of ``device_id`` and ``community``, replaces the identity components.
+    """
+    run = Analysis(spark, data_dir, settings)
+    if communities is not None:
+        run.communities = communities
+    return run.save("arbitrage_device_tags", run.tags)
+
+
+def flight_cabin_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the flight and cabin combinations that several devices book and mostly refund."""
+    history = Analysis(spark, data_dir, settings).history
+    return arbitrage.flight_cabin_clusters(arbitrage.flight_cabin_bookings(history.timed_orders, history.tickets))
+
+
+def cabin_arbitrage_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the devices that repeatedly book such combinations, most hits first."""
+    return store_cabin_arbitrage(Analysis(spark, data_dir, settings))
+
+
+def store_cabin_arbitrage(run: Analysis) -> DataFrame:
+    """Write the cabin arbitrage devices and return them as read back."""
+    return run.save("cabin_arbitrage_devices", run.cabin_arbitrage.orderBy(F.desc("fca_cluster_hits"), "device_id"))
+
+
+def synchronized_device_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the pairs of devices that repeatedly order from the same address within an hour of each other."""
+    return synchrony.synchronized_pairs(Analysis(spark, data_dir, settings).history.timed_orders)
+
+
+def rolling_user_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give every account its trailing 7, 30 and 90-day activity for each day on which it orders."""
+    raw_orders = Analysis(spark, data_dir, settings).tables["raw_orders"]
+    return rolling.rolling_user_features(distinct_orders(with_order_keys(raw_orders)))
+
+
+def device_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, size: int = 20_000) -> DataFrame:
+    """Draw a repeatable uniform sample of exactly ``size`` devices, for trial runs and manual checks."""
+    devices = Analysis(spark, data_dir, settings).history.orders.groupBy("device_id").agg(*named(order_cnt="count(*)"))
+    return draw_sample(devices, "device_id", size, settings.seed)
+
+
+def approx_entity_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate how many devices use each address, account, card and mobile, to spot hubs before building graphs."""
+    history = Analysis(spark, data_dir, settings).history
+    return entities.entity_reach(history.order_rows, history.tickets)
+
+
+def approx_ip_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate each device's number of address neighbours at a cost linear in the orders."""
+    return addresses.estimated_ip_neighbors(Analysis(spark, data_dir, settings).history.order_rows)
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate percentiles of payment, ticketing and refund delays, to set and watch the rule thresholds."""
+    return timing.delay_percentiles(Analysis(spark, data_dir, settings).history.orders)

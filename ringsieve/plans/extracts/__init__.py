@@ -1,0 +1 @@
+"""Jobs that extract profiles, order detail and events from the warehouse."""

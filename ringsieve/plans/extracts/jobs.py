@@ -1,0 +1,161 @@
+"""Profile, detail and event exports, files from other business lines, and the device-account bridge."""
+
+from __future__ import annotations
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ringsieve.extracts import account_bridge, business_lines, profile
+from ringsieve.extracts.bookings import Bookings, distinct_orders, with_order_keys
+from ringsieve.extracts.detail import OLDER_NAMES, order_detail
+from ringsieve.extracts.events import order_events
+from ringsieve.extracts.reconciliation import reconcile_refunds
+from ringsieve.extracts.screening import screen_orders, screen_tightly
+from ringsieve.functions.expressions import named
+from ringsieve.investigation.devices import devices_with_community
+from ringsieve.operators.joins import union_all
+from ringsieve.periods import CURRENT, PREVIOUS, Period
+from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings, log
+from ringsieve.session import materialize
+from ringsieve.sources import csv_files
+from ringsieve.sources.schemas import ORDER_DETAIL_SCHEMA
+
+
+def device_order_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count orders, sum money and time refunds per device over the current period."""
+    return profile.order_metrics(Analysis(spark, data_dir, settings).current)
+
+
+def device_booking_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sum price components and count behaviour marks per device over the current period."""
+    return profile.booking_metrics(Analysis(spark, data_dir, settings).current)
+
+
+def device_identity_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count and list the accounts, pay tools and passengers behind each device over the current period."""
+    return profile.identity_metrics(Analysis(spark, data_dir, settings).current)
+
+
+def device_profile_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the profile of every busy device with a risk signal: the table on which scoring and graphs build."""
+    run = Analysis(spark, data_dir, settings)
+    return run.save("device_profile_export", run.profile)
+
+
+def prescreen_tight(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Narrow the profiled devices to those with one core risk signal or any two signals."""
+    return screen_tightly(Analysis(spark, data_dir, settings).profile)
+
+
+def order_event_export(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Store the lifecycle events of conspicuous devices by load date, for timeline analysis.
+
+    The dates default to the current period. A rerun replaces just the days from ``first_day`` to ``last_day``.
+    """
+    run = Analysis(spark, data_dir, settings)
+    bookings = Bookings(run.tables, Period(first_day or run.current.period.first_day, last_day))
+    events = order_events(screen_orders(bookings.orders), bookings.open_ended())
+    return run.store.daily("order_event_export").write(events, bookings.period)
+
+
+def order_detail_export(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    previous_start_offset: int | None = None,
+    device_list: DataFrame | None = None,
+) -> DataFrame:
+    """Store one row per order, with money, pay tool and passengers, as one snapshot per period.
+
+    The current period starts ``settings.days`` days before the as-of date, the previous one
+    ``previous_start_offset`` days before it (twice as many by default). A ``device_list`` of ``device_id``
+    and ``community_id`` limits the export to its devices that have a community.
+    """
+    run = Analysis(spark, data_dir, settings)
+    if previous_start_offset is not None:
+        run.periods[PREVIOUS] = Bookings(run.tables, Period.before(settings.as_of, previous_start_offset, settings.days))
+    return store_order_detail(run, None if device_list is None else devices_with_community(device_list))
+
+
+def store_order_detail(run: Analysis, devices: DataFrame | None = None) -> DataFrame:
+    """Write the detail of both periods and return it as read back."""
+
+    def store_period(name: str) -> DataFrame:
+        return run.save("order_detail_export", order_detail(run.periods[name], name, devices), name)
+
+    return union_all(*run.together(*(partial(store_period, name) for name in run.periods)))
+
+
+def detail_csv_handoff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Deliver both periods' order detail as dated CSV folders, and load the latest back as its reader would."""
+    run = Analysis(spark, data_dir, settings)
+    delivery = run.store.table("detail_csv_handoff").next_folder()
+
+    def deliver(name: str) -> None:
+        folder = csv_files.dated_name(settings.snapshot_date(name), "detail")
+        csv_files.write_csv(order_detail(run.periods[name], name), f"{delivery}/{folder}")
+
+    run.together(partial(deliver, PREVIOUS), partial(deliver, CURRENT))
+    return csv_files.read_csv(spark, csv_files.latest_path(spark, delivery, "detail"), ORDER_DETAIL_SCHEMA, OLDER_NAMES)
+
+
+def export_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, skip_snapshots: int = 0) -> DataFrame:
+    """Turn the latest device file of each other business line into a typed table with one row per device.
+
+    ``skip_snapshots=1`` takes each line's file before its latest instead.
+    """
+    run = Analysis(spark, data_dir, settings)
+    devices = materialize(business_lines.ingest_line_files(run.tables["line_exports"], skip_snapshots))
+    counts = named(device_cnt="count(*)", repeats_dropped="sum(row_cnt - 1)")
+    files = sorted(devices.groupBy("biz_line", "snapshot_date").agg(*counts).collect())
+    for line, day, device_cnt, repeats in files:
+        log.info("%s file of %s: %d devices, %d repeated rows dropped", line, day, device_cnt, repeats)
+    if len({file.snapshot_date for file in files}) > 1:
+        log.warning("the lines' files differ in date: %s", ", ".join(f"{line} {day}" for line, day, *_ in files))
+    return run.save("export_ingest", devices.drop("row_cnt"))
+
+
+def _line_profiles(run: Analysis) -> DataFrame:
+    other_lines = business_lines.ingest_line_files(run.tables["line_exports"])
+    return business_lines.line_profiles(profile.device_profile(run.current), other_lines)
+
+
+def prescreen_cross_line(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the devices that are risky in any business line or busy in several, and store their rows of each line."""
+    run = Analysis(spark, data_dir, settings)
+    profiles = materialize(_line_profiles(run))
+    kept = business_lines.screen_across_lines(profiles)
+    run.save("screened_line_profiles", profiles.join(kept, "device_id", "left_semi"))
+    return kept
+
+
+def cross_line_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total the activity of devices that use several business lines, and count the identities they reuse."""
+    return business_lines.cross_line_totals(_line_profiles(Analysis(spark, data_dir, settings)))
+
+
+def refund_source_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show month by month where status, requests, ledger and settlements disagree about refunds."""
+    run = Analysis(spark, data_dir, settings)
+    return reconcile_refunds(distinct_orders(with_order_keys(run.tables["raw_orders"])), run.history)
+
+
+def device_account_bridge_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge the orders not merged yet, month by month, into the table of which device used which account."""
+    run = Analysis(spark, data_dir, settings)
+    raw_orders = run.tables["raw_orders"]
+    bridge = run.store.keyed("device_account_bridge", account_bridge.BRIDGE_KEYS)
+    for load in account_bridge.pending_loads(raw_orders, bridge):
+        account_bridge.merge_load(raw_orders, bridge, load)
+        log.info("merged the orders loaded from %s to %s", load.first_day, load.last_day)
+    return bridge.read()

@@ -1,0 +1 @@
+"""Jobs that find gangs and follow them from period to period."""

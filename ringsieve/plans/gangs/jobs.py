@@ -1,0 +1,203 @@
+"""Gangs by identity, route and habit, their tags, and their evolution."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ringsieve.behavior.entities import device_entities
+from ringsieve.gangs import evolution, fingerprints, identity, routes, shared_entities, tags
+from ringsieve.gangs.evolution import PeriodGangs
+from ringsieve.operators.joins import union_all
+from ringsieve.operators.minhash import Banding
+from ringsieve.periods import CURRENT, PREVIOUS
+from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings
+from ringsieve.session import materialize
+
+
+def identity_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Link each profiled device to its accounts, pay tools, passenger cards and passenger mobiles."""
+    return identity.identity_edges(Analysis(spark, data_dir, settings).profile)
+
+
+def identity_components(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Group the devices and identities linked by any chain, which gives repeatable communities to investigate."""
+    return identity.identity_components(Analysis(spark, data_dir, settings).edges).drop("component")
+
+
+def identity_gang_detection(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, scope: str = "all", tiers: DataFrame | None = None
+) -> DataFrame:
+    """Find gangs as modularity communities of the identity graph; store the edges, members and gang list.
+
+    ``scope`` is ``all``, ``medium_high`` or ``high``. The last two take ``risk_level`` from ``tiers`` or,
+    by default, from the latest stored scores.
+    """
+    run = Analysis(spark, data_dir, settings)
+    if tiers is None and identity.SCOPES.get(scope):
+        tiers = run.store.latest("device_risk_scoring", settings.as_of).read()
+    return store_identity_gangs(run, scope, tiers)
+
+
+def store_identity_gangs(run: Analysis, scope: str = "all", tiers: DataFrame | None = None) -> DataFrame:
+    """Write the edges, the node membership and the gang list, and return the membership."""
+    edges = run.save("identity_edges", identity.identity_edges(identity.in_scope(run.profile, scope, tiers)))
+    membership = run.save("identity_gang_detection", identity.detect_gangs(edges, seed=run.settings.seed))
+    run.save("identity_gang_list", identity.summarize_gangs(membership, tiers))
+    return membership
+
+
+def community_tag_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge the detectors' tags into the stored community tag table, keeping the analysts' and adding none twice."""
+    return upsert_community_tags(Analysis(spark, data_dir, settings))
+
+
+def upsert_community_tags(run: Analysis) -> DataFrame:
+    """Start the tag table from the analysts' notes if there is none, merge the run in, and read it back."""
+    found = tags.detected_tags(run.tags, run.communities)
+    noted = tags.analyst_tags(run.tables["case_tags"], run.communities)
+    table = run.store.table("community_tags")
+    stored = tags.merge_tags(table.read(), noted) if table.exists() else table.write(noted)
+    return table.write(tags.merge_tags(stored, found))
+
+
+def route_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Link devices to the routes they book often, leaving out the trunk routes that everyone flies."""
+    return routes.route_edges(Analysis(spark, data_dir, settings).history.orders)
+
+
+def route_graph_fusion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find communities of devices that work the same routes, and confirm them by identities and arbitrage tags."""
+    return store_route_communities(Analysis(spark, data_dir, settings))
+
+
+def store_route_communities(run: Analysis) -> DataFrame:
+    """Write all route communities, and those of high confidence, largest first; return the former."""
+    nodes, device_tags = run.together(
+        lambda: materialize(routes.route_communities(routes.route_edges(run.history.orders), run.settings.seed)),
+        lambda: run.tags,
+    )
+    stored = run.save("route_graph_fusion", routes.confirm_route_communities(nodes, run.communities, device_tags))
+    run.save("route_gangs", stored.where("is_high_confidence = 1").orderBy(F.desc("device_cnt"), "route_community"))
+    return stored
+
+
+def route_gang_flows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show where each route gang flies: orders, money, refunds and devices per city pair."""
+    history = Analysis(spark, data_dir, settings).history
+    return routes.route_flows(routes.route_gang_members(routes.route_edges(history.orders)), history.timed_orders)
+
+
+def route_gang_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the members of each route gang with their activity and their identity community."""
+    run = Analysis(spark, data_dir, settings)
+    members, communities = run.together(
+        lambda: routes.route_gang_members(routes.route_edges(run.history.orders)), lambda: run.communities
+    )
+    return routes.route_gang_devices(members, run.history.timed_orders, communities)
+
+
+def device_fingerprints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Describe each device's habits per period as sets of routes, route sequences, price levels and flights."""
+    run = Analysis(spark, data_dir, settings)
+
+    def describe(name: str) -> DataFrame:
+        habits = fingerprints.Habits.of(run.periods[name].timed_orders, run.periods[name].tickets)
+        return habits.as_arrays().selectExpr(f"'{name}' AS period_name", "*")
+
+    return union_all(*run.together(*(partial(describe, name) for name in run.periods)))
+
+
+def fingerprint_similar_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find every pair of busy devices whose booking habits are alike."""
+    return fingerprints.similar_devices(Analysis(spark, data_dir, settings).habits)
+
+
+def fingerprint_candidate_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Shortlist pairs of devices with similar habits from short signatures."""
+    return fingerprints.candidate_devices(Analysis(spark, data_dir, settings).habits, Banding(seed=settings.seed))
+
+
+def fingerprint_gangs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Group devices by habits alone, and flag the groups that span several identity communities."""
+    return store_fingerprint_gangs(Analysis(spark, data_dir, settings))
+
+
+def store_fingerprint_gangs(run: Analysis) -> DataFrame:
+    """Write the habit gangs, cross-community ones first and then by size, and return them as read back."""
+    members, communities = run.together(
+        lambda: fingerprints.habit_gangs(run.habits, Banding(seed=run.settings.seed)), lambda: run.communities
+    )
+    gangs = fingerprints.describe_habit_gangs(members, run.habits, communities)
+    return run.save("fingerprint_gangs", gangs.orderBy(F.desc("is_cross_community"), F.desc("device_cnt"), "fp_gang"))
+
+
+def shared_entity_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the pairs of devices that shared several addresses, accounts, cards or mobiles in the previous period."""
+    previous = Analysis(spark, data_dir, settings).previous
+    return shared_entities.shared_entity_pairs(device_entities(previous.timed_rows, previous.tickets))
+
+
+def shared_entity_gangs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build the previous period's gangs as the connected groups of those pairs."""
+    return shared_entities.shared_entity_gangs(shared_entity_pairs(spark, data_dir, settings))
+
+
+def _gangs_of_both_periods(run: Analysis) -> list[PeriodGangs]:
+    return run.together(
+        lambda: PeriodGangs.by_shared_entities(run.previous.timed_rows, run.previous.tickets),
+        lambda: PeriodGangs.by_communities(run.communities, run.current.timed_rows, run.current.tickets),
+    )
+
+
+def gang_transitions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, transition: str | None = None
+) -> DataFrame:
+    """Match the previous period's gangs with today's, to see who continued, changed skin or changed trade.
+
+    All transitions are stored; ``transition`` narrows the returned rows to one class.
+    """
+    if transition not in (None, *evolution.TRANSITIONS):
+        raise ValueError(f"transition must be one of {', '.join(evolution.TRANSITIONS)}, not {transition!r}")
+    run = Analysis(spark, data_dir, settings)
+    stored = store_transitions(run, *_gangs_of_both_periods(run))
+    return stored.where(F.col("transition") == transition) if transition else stored
+
+
+def store_transitions(run: Analysis, previous: PeriodGangs, current: PeriodGangs) -> DataFrame:
+    """Write the earlier gangs' members and the transitions, closest first, and report device survival."""
+    closest_first = [F.desc("fp_similarity"), F.desc("entity_jaccard"), "prev_gang", "cur_gang"]
+    stored, *_ = run.together(
+        lambda: run.save("gang_transitions", evolution.gang_transitions(previous, current).orderBy(*closest_first)),
+        lambda: run.save("previous_gang_members", previous.members, PREVIOUS),
+        lambda: run.report({"device_survival": evolution.device_survival(previous.rows, current.rows)}),
+    )
+    return stored
+
+
+def transition_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare the devices on the two sides of every gang transition."""
+    run = Analysis(spark, data_dir, settings)
+    profiles = {CURRENT: run.pin_profile(), PREVIOUS: run.previous_profile}
+    previous, current = _gangs_of_both_periods(run)
+    transitions = materialize(evolution.gang_transitions(previous, current))
+    return evolution.transition_members(transitions, {PREVIOUS: previous.members, CURRENT: current.members}, profiles)
+
+
+def escaped_gangs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the previous period's gangs whose devices vanished, and whether their identities are still in use."""
+    run = Analysis(spark, data_dir, settings)
+    return store_escapes(run, PeriodGangs.by_shared_entities(run.previous.timed_rows, run.previous.tickets))
+
+
+def store_escapes(run: Analysis, previous: PeriodGangs) -> DataFrame:
+    """Write the escape table, which keeps its columns when it is empty, and return it as read back."""
+    return run.save("escaped_gangs", evolution.escaped_gangs(previous, run.current.timed_rows, run.current.tickets))
+
+
+def device_survival(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how many devices return from one period to the next: the base rate for judging a gang's escape."""
+    run = Analysis(spark, data_dir, settings)
+    return evolution.device_survival(run.previous.timed_rows, run.current.timed_rows)

@@ -1,0 +1 @@
+"""Jobs that answer investigators and check a run."""

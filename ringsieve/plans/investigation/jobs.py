@@ -1,0 +1,185 @@
+"""Path, node and device lookups, community views, the watchlist, badges, the dashboard and quality checks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ringsieve.behavior.rolling import WINDOW_DAYS
+from ringsieve.extracts.bookings import Bookings
+from ringsieve.extracts.detail import order_detail
+from ringsieve.gangs import fingerprints, tags
+from ringsieve.gangs.identity import identity_components
+from ringsieve.investigation import communities, devices, lookups, quality, watchlist
+from ringsieve.operators.joins import lookup, union_all
+from ringsieve.periods import Period
+from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings, log
+from ringsieve.scoring.rules import assess
+from ringsieve.session import materialize, small_frame
+
+CHECKED_OUTPUTS = ("device_profile_export", "identity_components", "community_orders")
+
+
+def shortest_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Answer all requests for the shortest chain that links two devices or identities."""
+    run = Analysis(spark, data_dir, settings)
+    return lookups.shortest_paths(run.requests("path"), run.edges, run.nodes)
+
+
+def simple_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List up to five different chains per request; several independent links are rarely chance."""
+    run = Analysis(spark, data_dir, settings)
+    return lookups.simple_paths(run.requests("path"), run.edges, run.nodes)
+
+
+def node_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Look typed values up in the identity graph and return their community, degree and neighbours."""
+    run = Analysis(spark, data_dir, settings)
+    return lookups.node_neighbors(run.requests("node"), run.edges, run.nodes)
+
+
+def device_identity_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Return the community and the identities behind each requested device."""
+    run = Analysis(spark, data_dir, settings)
+    profile = run.pin_profile()
+    return lookups.device_identities(run.requests("device"), run.edges, run.communities, profile)
+
+
+def device_order_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Return the requested page of each requested device's order history, in either period."""
+    run = Analysis(spark, data_dir, settings)
+    pages = lookups.requested_pages(run.requests("device"))
+    asked = pages.select("device_id").distinct()
+    detail = union_all(*(order_detail(bookings, name, asked) for name, bookings in run.periods.items()))
+    return lookups.order_pages(pages, detail)
+
+
+def gang_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the identity communities by size with their make-up and members, and report the graph's totals."""
+    run = Analysis(spark, data_dir, settings)
+    run.report({"identity_graph_totals": communities.graph_totals(run.nodes)})
+    return communities.gang_list(run.nodes)
+
+
+def identity_graph_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the graph's nodes, components and gangs; a jump in the largest gang betrays a new filler value."""
+    return communities.graph_totals(identity_components(Analysis(spark, data_dir, settings).edges))
+
+
+def gang_subgraphs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Extract the best-connected core of every community, ready for drawing."""
+    run = Analysis(spark, data_dir, settings)
+    return communities.gang_subgraphs(run.edges, run.nodes)
+
+
+def community_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, by: str = "comp") -> DataFrame:
+    """Total each community's orders, money and rule hits, to take on the costliest first.
+
+    ``by`` ranks them by ``comp``, ``refund``, ``order``, ``device``, ``scalper`` or ``intercept``.
+    """
+    run = Analysis(spark, data_dir, settings)
+    return communities.rank_communities(communities.community_totals(assess(run.pin_profile()), run.communities), by)
+
+
+def community_behavior_analysis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Label each community by its kinds of abuse and show the evidence next to its tags."""
+    run = Analysis(spark, data_dir, settings)
+    assessed = assess(run.pin_profile())
+    found = tags.detected_tags(run.tags, run.communities)
+    merged = tags.merge_tags(tags.analyst_tags(run.tables["case_tags"], run.communities), found)
+    return communities.behavior_analysis(communities.community_totals(assessed, run.communities), merged)
+
+
+def community_top_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List each community's leading devices by pay tools, compensation, refunds and orders."""
+    run = Analysis(spark, data_dir, settings)
+    return communities.top_devices(assess(run.pin_profile()), run.communities)
+
+
+def activity_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Lay out day by day the orders of each community's busiest devices, to reveal joint action."""
+    run = Analysis(spark, data_dir, settings)
+    return communities.activity_matrix(run.history.timed_orders, run.communities)
+
+
+def watchlist_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the orders placed from listed internal addresses, by exact entry or wildcard."""
+    return _watchlist_matches(Analysis(spark, data_dir, settings))
+
+
+def _watchlist_matches(run: Analysis) -> DataFrame:
+    # Few orders match, so repeats are dropped after the match rather than before it.
+    return watchlist.watchlist_matches(run.history.timed_rows, run.tables["ip_watchlist"]).distinct()
+
+
+def watchlist_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total the orders from listed addresses overall, per community and per device."""
+    run = Analysis(spark, data_dir, settings)
+    return watchlist.watchlist_rollup(*run.together(lambda: materialize(_watchlist_matches(run)), lambda: run.communities))
+
+
+def device_badges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Gather the findings of all detectors into one list of badges per device.
+
+    The outside script detector is optional: without a ``machine_flags`` table its badge is skipped.
+    """
+    run = Analysis(spark, data_dir, settings)
+
+    def profile_and_tags() -> tuple[DataFrame, DataFrame]:
+        return run.pin_profile(), run.tags
+
+    (profile, tagged), habit_gangs, cabins = run.together(
+        profile_and_tags, lambda: fingerprints.habit_gangs(run.habits), lambda: run.cabin_arbitrage
+    )
+    machine_flags = run.tables["machine_flags"] if "machine_flags" in run.tables else None
+    crossing = fingerprints.cross_community_devices(habit_gangs, run.communities)
+    return devices.device_badges(profile, tagged, machine_flags, crossing, cabins)
+
+
+def risk_dashboard_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the dashboard's table: each profiled device's broken rules beside its recent activity."""
+    run = Analysis(spark, data_dir, settings)
+    orders = Bookings(run.tables, Period.before(settings.as_of, max(WINDOW_DAYS), 0)).orders
+    return run.save("risk_dashboard_view", devices.dashboard_view(run.profile, orders, settings.as_of))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reconcile the stored profile, graph and orders of the as-of date before their results are published.
+
+    Outputs that are missing are reported and then produced. A failed check is logged for a person to
+    confirm; it does not stop the job.
+    """
+    run = Analysis(spark, data_dir, settings)
+    missing = report_missing_outputs(run, CHECKED_OUTPUTS)
+
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return run.save(name, build()) if name in missing else run.stored(name)
+
+    run.profile = stored("device_profile_export", lambda: run.profile)
+    run.nodes = stored("identity_components", lambda: identity_components(run.edges))
+    orders = run.current.orders.select("order_no", "device_id", "status", "refund_apply_time")
+    return store_quality_report(run, stored("community_orders", lambda: community_orders(run, orders)))
+
+
+def community_orders(run: Analysis, orders: DataFrame) -> DataFrame:
+    """The orders of the devices that have a community."""
+    return lookup(orders, run.communities, "device_id", "left_semi")
+
+
+def report_missing_outputs(run: Analysis, expected: Sequence[str]) -> list[str]:
+    """Record which of the expected outputs are stored under the as-of date, and return those that are not."""
+    present = {name: run.store.snapshot(name, run.settings.as_of).exists() for name in expected}
+    run.report({"expected_outputs": small_frame(run.spark, present.items(), "output string, present boolean")})
+    missing = [name for name in expected if not present[name]]
+    if missing:
+        log.warning("outputs missing for %s: %s", run.settings.as_of, ", ".join(missing))
+    return missing
+
+
+def store_quality_report(run: Analysis, detail: DataFrame) -> DataFrame:
+    """Check the profile and graph of ``run`` against ``detail``, write the report and log what failed."""
+    report = run.save("data_quality_report", quality.quality_report(run.profile, run.nodes, detail, run.tables["case_tags"]))
+    for check in report.where("result = 'FAIL'").collect():
+        log.warning("check %s failed (%d of %d) and needs confirming", check.check_name, check.observed, check.total)
+    return report

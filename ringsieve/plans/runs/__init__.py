@@ -1,0 +1 @@
+"""Whole runs, which chain jobs through their stored outputs and resume after a stop."""

@@ -1,0 +1,129 @@
+"""The two runs that a team schedules: the current period, and the evolution since the previous one."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ringsieve.extracts.detail import detail_tickets, order_detail
+from ringsieve.functions.orders import TIMED
+from ringsieve.gangs.evolution import PeriodGangs
+from ringsieve.gangs.fingerprints import Habits
+from ringsieve.gangs.identity import device_communities, identity_components
+from ringsieve.investigation.devices import merged_report, risky_devices
+from ringsieve.periods import PREVIOUS
+from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings, log
+from ringsieve.plans.behavior.jobs import store_cabin_arbitrage, store_sequence_features
+from ringsieve.plans.extracts.jobs import store_order_detail
+from ringsieve.plans.gangs import jobs as gangs
+from ringsieve.plans.investigation.jobs import community_orders, report_missing_outputs, store_quality_report
+from ringsieve.plans.runs.journal import Journal
+from ringsieve.plans.scoring.jobs import store_previous_tiers
+from ringsieve.plans.scoring.steps import store_scores
+from ringsieve.session import small_frame
+
+_BOOKING_TABLES = ("raw_orders", "tickets", "payments", "payment_accounts", "compensations", "settlements")
+
+
+def current_period_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    confirmed: Sequence[str] = (),
+    restart: bool = False,
+) -> DataFrame:
+    """Run a period from the raw tables to checked, dated outputs, and return one row per stage.
+
+    Started again on the same output folder, it skips the finished stages, unless told to ``restart``.
+    The outputs are published, in the table ``published_outputs``, only once every failed quality check
+    is among the ``confirmed`` names.
+    """
+    run = Analysis(spark, data_dir, settings)
+    run.tables.validate([*_BOOKING_TABLES, "case_tags"])
+    journal = Journal(run, "current_period_run", restart)
+
+    journal.stage("device_profile_export", lambda: run.save("device_profile_export", run.profile))
+    run.use_stored_profile()
+    journal.stage("device_risk_scoring", lambda: store_scores(run))
+    journal.stage("identity_gang_detection", lambda: _store_graph(run))
+    run.nodes = run.stored("identity_components")
+    journal.stage("merged_device_report", lambda: _store_merged_report(run))
+
+    journal.stage("order_detail_export", lambda: store_order_detail(run))
+    detail = run.stored("order_detail_export")
+    journal.stage("sequence_features", lambda: store_sequence_features(run))
+    journal.stage("arbitrage_device_tags", lambda: run.save("arbitrage_device_tags", run.tags))
+    run.tags = run.stored("arbitrage_device_tags")
+    journal.stage("community_tag_upsert", lambda: run.save("community_tag_upsert", gangs.upsert_community_tags(run)))
+    journal.stage("route_graph_fusion", lambda: gangs.store_route_communities(run))
+    journal.stage("fingerprint_gangs", lambda: _store_fingerprint_gangs(run, detail))
+    journal.stage("cabin_arbitrage_devices", lambda: store_cabin_arbitrage(run))
+    journal.stage("data_quality_report", lambda: store_quality_report(run, community_orders(run, detail)))
+
+    _publish(run, journal.names(), confirmed)
+    return journal.entries()
+
+
+def _store_graph(run: Analysis) -> DataFrame:
+    membership, _ = run.together(
+        lambda: gangs.store_identity_gangs(run, tiers=run.stored("device_risk_scoring")),
+        lambda: run.save("identity_components", identity_components(run.edges)),
+    )
+    return membership
+
+
+def _store_merged_report(run: Analysis) -> DataFrame:
+    merged = merged_report(run.profile, run.stored("identity_gang_detection"), run.stored("device_risk_scoring"))
+    stored = run.save("merged_device_report", merged)
+    run.save("risky_device_list", risky_devices(stored))
+    return stored
+
+
+def _store_fingerprint_gangs(run: Analysis, detail: DataFrame) -> DataFrame:
+    run.habits = Habits.of(detail.where(TIMED), detail_tickets(detail))
+    return gangs.store_fingerprint_gangs(run)
+
+
+def _publish(run: Analysis, outputs: Sequence[str], confirmed: Sequence[str]) -> None:
+    """Tell readers which folder holds each output, unless one is missing or a failed check is unconfirmed."""
+    failed = {row.check_name for row in run.stored("data_quality_report").where("result = 'FAIL'").collect()}
+    obstacles = [*report_missing_outputs(run, outputs), *sorted(failed - set(confirmed))]
+    if obstacles:
+        log.warning("the outputs of %s are held back because of: %s", run.settings.as_of, ", ".join(obstacles))
+        return
+    folders = [(name, run.store.snapshot(name, run.settings.as_of).current_folder()) for name in outputs]
+    run.save("published_outputs", small_frame(run.spark, folders, "output string, folder string"))
+
+
+def period_evolution_run(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, restart: bool = False
+) -> DataFrame:
+    """Follow the previous period's risky devices into the current gangs, and return one row per stage.
+
+    It tiers the previous period, exports the orders of its medium and high devices, finds their gangs,
+    and writes transitions and escapes. The current gangs are those that :func:`current_period_run` stored
+    in the output folder; if there are none, they are detected first. It resumes like that run.
+    """
+    run = Analysis(spark, data_dir, settings)
+    run.tables.validate(_BOOKING_TABLES)
+    journal = Journal(run, "period_evolution_run", restart)
+
+    def previous_gangs() -> PeriodGangs:
+        journal.stage("previous_period_tiers", lambda: store_previous_tiers(run))
+        listed = order_detail(run.previous, PREVIOUS, run.stored("risky_device_list", PREVIOUS))
+        journal.stage("risky_device_orders", lambda: run.save("risky_device_orders", listed, PREVIOUS))
+        detail = run.stored("risky_device_orders", PREVIOUS)
+        return PeriodGangs.by_shared_entities(detail.where(TIMED), detail_tickets(detail))
+
+    def current_gangs() -> PeriodGangs:
+        stored = run.store.snapshot("identity_gang_detection", settings.as_of)
+        membership = stored.read() if stored.exists() else gangs.store_identity_gangs(run)
+        communities = device_communities(membership, "community_id")
+        return PeriodGangs.by_communities(communities, run.current.timed_rows, run.current.tickets)
+
+    previous, current = run.together(previous_gangs, current_gangs)
+    journal.stage("gang_transitions", lambda: gangs.store_transitions(run, previous, current))
+    journal.stage("escaped_gangs", lambda: gangs.store_escapes(run, previous))
+    return journal.entries()

@@ -1,0 +1 @@
+"""Jobs that score devices, and that evaluate and explain the models."""

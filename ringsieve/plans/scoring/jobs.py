@@ -1,0 +1,198 @@
+"""Rules, labels, the six voters, risk tiers, and the evaluation and explanation of the models."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ringsieve.gangs.identity import HIGH_RISK_GANG_NODES, device_communities
+from ringsieve.investigation.devices import risky_devices
+from ringsieve.models import metrics
+from ringsieve.operators.joins import union_all
+from ringsieve.periods import CURRENT, PREVIOUS
+from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings
+from ringsieve.plans.scoring.steps import Scoring, sequence_study, store_scores
+from ringsieve.scoring import anomaly, explanations, rules, supervised, tiers
+from ringsieve.scoring import sequence_study as study
+from ringsieve.scoring.features import feature_matrix
+from ringsieve.session import materialize
+
+RANKED_SCORES = ("rule_hit_cnt", "soft_label", "refund_rate", "comp_amount_rate")
+
+
+def device_ratio_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Derive the corrected refund count and fifteen rates, which make busy and quiet devices comparable."""
+    return rules.with_rates(Analysis(spark, data_dir, settings).profile).select("device_id", *rules.RATE_COLUMNS)
+
+
+def device_rule_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which of the seven risk rules each profiled device breaks."""
+    return rules.with_rule_flags(Analysis(spark, data_dir, settings).profile).select("device_id", *rules.RULE_COLUMNS)
+
+
+def device_training_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Label the profiled devices by strong rules, for want of confirmed fraud cases to learn from."""
+    return rules.assess(Analysis(spark, data_dir, settings).profile).select("device_id", *rules.LABEL_COLUMNS)
+
+
+def model_feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show, cell by cell, the 54 filled and standardized features that the voters see."""
+    scoring = Scoring(Analysis(spark, data_dir, settings))
+    return feature_matrix(scoring.standardized, scoring.features)
+
+
+def stratified_label_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split the labelled devices into training and test sets, and give the weight that balances the classes."""
+    return supervised.label_split(rules.assess(Analysis(spark, data_dir, settings).profile), settings.seed)
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how well four simple scores rank the labelled devices: the bar that a model has to clear."""
+    labelled = rules.assess(Analysis(spark, data_dir, settings).profile).where("pseudo_label >= 0")
+    return metrics.ranking_metrics(labelled, "pseudo_label = 1", RANKED_SCORES)
+
+
+def classification_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Report precision, recall and F1 of each risk rule against the pseudo-labels."""
+    assessed = rules.assess(Analysis(spark, data_dir, settings).profile)
+    return metrics.classification_report(assessed, "pseudo_label", list(rules.RULES))
+
+
+def isolation_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score every profiled device by how easily random splits isolate it, and flag the worst tenth."""
+    return Scoring(Analysis(spark, data_dir, settings)).isolation_votes()
+
+
+def one_class_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Learn a boundary around the ordinary devices and flag those outside it."""
+    return Scoring(Analysis(spark, data_dir, settings)).one_class_votes()
+
+
+def local_outlier_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score every profiled device by how much sparser its surroundings are than those of its neighbours."""
+    return Scoring(Analysis(spark, data_dir, settings)).local_outlier_votes()
+
+
+def risk_type_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sort the anomalous devices into a few risk types, so that each type can get its own treatment."""
+    scoring = Scoring(Analysis(spark, data_dir, settings))
+    devices, votes = scoring.run.together(lambda: scoring.standardized, scoring.isolation_votes)
+    return anomaly.risk_types(devices, votes, settings.seed)
+
+
+def supervised_voter_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train and save three tree classifiers on the pseudo-labels, report on them, and score all devices."""
+    run = Analysis(spark, data_dir, settings)
+    votes = Scoring(run).supervised_votes()
+    run.report(supervised.holdout_reports(votes))
+    return votes
+
+
+def saved_model_rescoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Save the classifiers, then score both periods from the saved files alone, so that the scores compare."""
+    run = Analysis(spark, data_dir, settings)
+    scoring = Scoring(run)
+    (_, folder), previous = run.together(scoring.fit_voters, lambda: materialize(rules.assess(run.previous_profile)))
+    voters = supervised.Voters.load(spark, folder)
+    columns = ["device_id", "pseudo_label", *(f"{name}_prob" for name in voters.models)]
+    stored = [
+        run.save("saved_model_rescoring", voters.score(devices).selectExpr(f"'{name}' AS period_name", *columns), name)
+        for name, devices in ((CURRENT, scoring.devices), (PREVIOUS, previous))
+    ]
+    return union_all(*stored)
+
+
+def device_risk_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Put every device of the latest profile snapshot in one of four risk tiers, by seven rules and six votes."""
+    run = Analysis(spark, data_dir, settings)
+    run.use_stored_profile()
+    return store_scores(run)
+
+
+def previous_period_tiers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tier the previous period's devices with the light scorer, and store its medium and high risk list."""
+    return store_previous_tiers(Analysis(spark, data_dir, settings))
+
+
+def store_previous_tiers(run: Analysis) -> DataFrame:
+    """Write the previous period's scores and risky devices under its date, and return the scores."""
+    light = tiers.light_tiers(run.previous_profile, run.settings.sizes.light_isolation_trees, run.settings.seed)
+    stored = run.save("previous_period_tiers", light, PREVIOUS)
+    run.save("risky_device_list", risky_devices(stored), PREVIOUS)
+    return stored
+
+
+def model_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how far the six models agree; voters that always agree are one voter counted twice."""
+    run = Analysis(spark, data_dir, settings)
+    return run.save("model_agreement", metrics.vote_agreement(Scoring(run).scores(), tiers.VOTES))
+
+
+def shapley_global_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the features by their mean absolute contribution to the boosted classifier's log-odds."""
+    run = Analysis(spark, data_dir, settings)
+    scoring = Scoring(run)
+    importance = explanations.global_importance(scoring.devices, *scoring.fit_voters(["boost"]))
+    return run.save("shapley_global_importance", importance)
+
+
+def shapley_top_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, top: int = 10) -> DataFrame:
+    """Explain, feature by feature, the ``top`` devices that the boosted classifier finds most risky."""
+    run = Analysis(spark, data_dir, settings)
+    scoring = Scoring(run)
+    explained = explanations.explain_top_devices(scoring.devices, *scoring.fit_voters(["boost"]), top)
+    return run.save("shapley_top_devices", explained)
+
+
+def surrogate_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Summarize the six models' majority vote as a few rules that an analyst can read and apply."""
+    run = Analysis(spark, data_dir, settings)
+    scoring = Scoring(run)
+    leaves = explanations.surrogate_rules(
+        scoring.devices, scoring.scores(), scoring.features, run.model_folder("surrogate_tree"), seed=settings.seed
+    )
+    explanations.rules_as_text(leaves).write.text(run.store.snapshot("surrogate_rules_text", settings.as_of).next_folder())
+    return run.save("surrogate_rules", leaves)
+
+
+def leaky_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the features that would give the rule-based labels away to a model."""
+    return sequence_study(Analysis(spark, data_dir, settings)).leakage
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure whether the sequence features improve four models once the leaking features are removed."""
+    run = Analysis(spark, data_dir, settings)
+    experiment = sequence_study(run)
+    comparison = materialize(experiment.ablation())
+    run.report({"removed_features": experiment.leakage.where("is_leaky"), "feature_ablation": comparison})
+    return comparison
+
+
+def sequence_model_tiers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tier and score the devices again, with soft-label models that also see the sequence features."""
+    return sequence_study(Analysis(spark, data_dir, settings)).tiers()
+
+
+def sequence_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the features of the soft-label boosted regressor, to see how much the sequence features matter."""
+    run = Analysis(spark, data_dir, settings)
+    return run.save("sequence_feature_importance", sequence_study(run).importance(run.model_folder("soft_label_boost")))
+
+
+def tier_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which devices would change tier if the sequence models replaced the six-model vote."""
+    run = Analysis(spark, data_dir, settings)
+    run.pin_profile()
+    old, new = run.together(lambda: Scoring(run).scores(), lambda: sequence_study(run).tiers())
+    stored = run.save("tier_migration", tiers.tier_migration(old, new))
+    run.report(tiers.migration_reports(stored))
+    return stored
+
+
+def marker_enrichment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge the fused score by how strongly its top devices are enriched in hard business markers."""
+    run = Analysis(spark, data_dir, settings)
+    profile = run.pin_profile()
+    scored, nodes = run.together(lambda: sequence_study(run).tiers(), lambda: run.nodes)
+    gang_members = device_communities(nodes.where(f"component_size >= {HIGH_RISK_GANG_NODES}"))
+    return run.save("marker_enrichment", study.marker_enrichment(scored, profile, gang_members))

@@ -1,0 +1,100 @@
+"""The fitting and scoring steps that the scoring jobs combine."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from ringsieve.models.common import ModelError
+from ringsieve.models.isolation import IsolationForest
+from ringsieve.models.one_class import OneClassBoundary
+from ringsieve.operators.sampling import stable_layout
+from ringsieve.plans.analysis import Analysis
+from ringsieve.scoring import anomaly, supervised, tiers
+from ringsieve.scoring.features import VOTER_FEATURES, FeatureList, with_z_scores
+from ringsieve.scoring.rules import assess
+from ringsieve.scoring.sequence_study import SequenceStudy
+from ringsieve.scoring.supervised import VOTERS, Voters
+from ringsieve.session import materialize
+
+
+class Scoring:
+    """The six voters on the profile of ``run``. Every model is saved under the as-of date when it is fitted."""
+
+    def __init__(self, run: Analysis) -> None:
+        self.run, self.seed, self.sizes = run, run.settings.seed, run.settings.sizes
+        assessed = assess(run.profile).select("device_id", "rule_hit_cnt", "pseudo_label", *VOTER_FEATURES)
+        laid_out = stable_layout(assessed, "device_id")
+        self.features = FeatureList.fit(laid_out, VOTER_FEATURES)
+        self.devices = self.features.with_vector(laid_out)
+
+    @cached_property
+    def standardized(self) -> DataFrame:
+        """The devices with their z-scores."""
+        return materialize(with_z_scores(self.devices))
+
+    @cached_property
+    def split(self) -> DataFrame:
+        """The labelled devices, split into training and test sets."""
+        return supervised.label_split(self.devices, self.seed)
+
+    def isolation_votes(self) -> DataFrame:
+        """Fit and save the isolation forest, and let it vote."""
+        forest = IsolationForest.fit(self.devices, "device_id", "filled", self.sizes.isolation_trees, seed=self.seed)
+        _, votes = self.run.together(
+            lambda: self.run.save("models/isolation_forest", forest.to_frame(self.run.spark)),
+            lambda: anomaly.isolation_votes(self.devices, forest),
+        )
+        return votes
+
+    def one_class_votes(self) -> DataFrame:
+        """Fit and save the one-class boundary, and let it vote."""
+        boundary = OneClassBoundary.fit(self.standardized, "device_id", "z_scores", seed=self.seed)
+        self.run.save("models/one_class_boundary", boundary.to_frame(self.run.spark))
+        return anomaly.one_class_votes(self.standardized, boundary)
+
+    def local_outlier_votes(self) -> DataFrame:
+        """The votes of the local outlier factor."""
+        return anomaly.local_outlier_votes(self.standardized, self.seed)
+
+    def fit_voters(self, names: Sequence[str] = VOTERS) -> tuple[Voters, str]:
+        """Fit and save the named classifiers; also returns the folder that holds them."""
+        voters = Voters.fit(self.devices, self.split, self.features, self.sizes, self.seed, names)
+        folder = self.run.model_folder("_".join(names))
+        voters.save(self.run.spark, folder)
+        return voters, folder
+
+    def supervised_votes(self) -> DataFrame:
+        """Fit and save the three classifiers, and let them vote."""
+        voters, _ = self.fit_voters()
+        return materialize(supervised.supervised_votes(self.devices, self.split, voters))
+
+    def scores(self) -> DataFrame:
+        """The score table of all six voters, which are fitted side by side. Any failure stops the job."""
+
+        def distance_votes() -> list[DataFrame]:
+            # The neighbour model has no parameters: it is the standardized devices themselves.
+            self.run.save("models/standardized_devices", self.standardized.select("device_id", "filled", "z_scores"))
+            return [materialize(self.one_class_votes()), materialize(self.local_outlier_votes())]
+
+        classifiers, isolation, by_distance = self.run.together(self.supervised_votes, self.isolation_votes, distance_votes)
+        scores = materialize(tiers.combine_votes(self.devices, [isolation, *by_distance, classifiers]))
+        scored, profiled = scores.count(), self.devices.count()
+        if scored != profiled:
+            raise ModelError(f"{scored} devices were scored, but {profiled} are profiled")
+        return scores
+
+
+def store_scores(run: Analysis) -> DataFrame:
+    """Score the profile of ``run``; write the scores, worst first, and report how they are distributed."""
+    stored = run.save("device_risk_scoring", tiers.worst_first(Scoring(run).scores()))
+    run.report({"score_distribution": tiers.score_distribution(stored)})
+    return stored
+
+
+def sequence_study(run: Analysis) -> SequenceStudy:
+    """The study of the sequence features on the profile of ``run``."""
+    assessed, sequence = run.together(lambda: materialize(assess(run.profile)), lambda: run.sequence)
+    return SequenceStudy(assessed, sequence, run.settings.sizes, run.settings.seed)

@@ -1,0 +1,38 @@
+"""The plain-SQL statements of the jobs' results, for DuckDB over the warehouse tables and the default settings.
+
+A statement may read the result of another by its name. Its ``-- uses:`` line lists those, and they are
+put in front of it as common table expressions.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+
+
+def statement_names() -> list[str]:
+    """The results that have a statement: most jobs, and some steps that several statements share."""
+    return list(_texts())
+
+
+def statement(name: str) -> str:
+    """One self-contained query for the result called ``name``."""
+    steps: dict[str, str] = {}
+
+    def add(step: str) -> None:
+        if step not in steps:
+            for line in _USES.findall(_texts()[step]):
+                for used in line.split(", "):
+                    add(used)
+            steps[step] = f"{step} AS MATERIALIZED (\n{_texts()[step]})"
+
+    add(name)
+    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"

@@ -1,0 +1 @@
+"""Jobs that work off the files that have arrived and return the stored state."""

@@ -1,0 +1,62 @@
+"""Each job runs one stream until it has caught up with the arrived files, then returns what is stored.
+
+With the same ``output_dir``, the next call resumes and reads only files that have arrived since.
+``files_per_batch`` bounds the size of a batch when a long backlog is worked off.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ringsieve.investigation.watchlist import daily_entry_totals
+from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings
+from ringsieve.streaming import orders, refunds
+
+FILES_PER_BATCH = 10_000
+
+
+def stream_order_landing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Land arriving orders exactly once by load date, quarantine those without a device, and sum up each date."""
+    run = Analysis(spark, data_dir, settings)
+    orders.land_orders(run.tables.stream("raw_orders", files_per_batch), run.store).awaitTermination()
+    return orders.landing_summary(orders.landed_orders(run.store))
+
+
+def stream_device_rules(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Keep every device's order-based risk rules up to date between two scoring runs."""
+    run = Analysis(spark, data_dir, settings)
+    orders.track_device_rules(run.tables.stream("raw_orders", files_per_batch), run.store).awaitTermination()
+    return orders.device_rule_table(run.store).read()
+
+
+def stream_watchlist_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Raise an alert for each arriving order from a listed address, and total the alerts per entry and day."""
+    run = Analysis(spark, data_dir, settings)
+    arriving = run.tables.stream("raw_orders", files_per_batch)
+    orders.raise_watchlist_alerts(arriving, run.tables["ip_watchlist"], run.store).awaitTermination()
+    return run.store.table("watchlist_daily_totals").write(daily_entry_totals(orders.raised_alerts(run.store)))
+
+
+def stream_shared_ip_bursts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Watch the arriving orders for addresses that several devices use on the same day."""
+    run = Analysis(spark, data_dir, settings)
+    orders.track_ip_bursts(run.tables.stream("raw_orders", files_per_batch), run.store).awaitTermination()
+    return orders.ip_burst_table(run.store).read()
+
+
+def stream_refund_ledger_match(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Match arriving refund requests with the arriving ledger, to find refunds that were never booked."""
+    run = Analysis(spark, data_dir, settings)
+    sides = (run.tables.stream(name, files_per_batch) for name in ("raw_orders", "payments"))
+    refunds.match_refunds(*sides, run.store).awaitTermination()
+    return refunds.refund_match_table(run.store).read().drop("user_order_no", "request_date")

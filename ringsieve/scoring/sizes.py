@@ -1,0 +1,22 @@
+"""How large the models are."""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class ModelSizes:
+    """Numbers of trees. The defaults are those of a production run."""
+
+    isolation_trees: int = 200
+    light_isolation_trees: int = 100
+    boosted_classifier_trees: int = 300
+    forest_classifier_trees: int = 200
+    boosted_regressor_trees: int = 200
+    forest_regressor_trees: int = 100
+
+
+# MLlib grows trees level by level, so "about 31 leaves" is a depth of five.
+BOOSTED_DEPTHS = {"boost": 6, "leaf": 5}
+
+# MLlib has no other regulariser for boosting: without a floor it goes on splitting residuals under 0.01.
+MIN_SPLIT_GAIN = 1e-4

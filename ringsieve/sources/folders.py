@@ -1,0 +1,40 @@
+"""Read-only questions to the file system behind a path, whichever one Spark is configured for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+# Writer option that makes Spark leave the marker even where the cluster has turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file or nothing."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the Spark job that wrote ``folder`` committed."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))

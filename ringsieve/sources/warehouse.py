@@ -1,0 +1,60 @@
+"""The input tables: one Parquet file or folder per table, called ``<table>.parquet``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from ringsieve.sources import folders
+from ringsieve.sources.schemas import INPUT_SCHEMAS, SchemaError, require_columns
+
+
+class Warehouse(Mapping[str, DataFrame]):
+    """Maps table names to DataFrames in their declared schema. A table is opened on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def __contains__(self, name: object) -> bool:
+        return name in INPUT_SCHEMAS and folders.exists(self.spark, self._path(name))
+
+    def __iter__(self) -> Iterator[str]:
+        return (name for name in INPUT_SCHEMAS if name in self)
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
+    def validate(self, names: Iterable[str]) -> None:
+        """Open the named tables now, so that a bad input stops a run before it writes anything."""
+        self._opened.update({name: self[name] for name in names})
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of arriving files."""
+        self.validate([name])
+        path = self._path(name)
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # The file source takes folders and patterns, so a lone file is named by a pattern of one choice.
+        return reader.parquet(path if folders.is_folder(self.spark, path) else f"{self.folder}/{{{name}.parquet}}")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _open(self, name: str) -> DataFrame:
+        schema = INPUT_SCHEMAS[name]
+        stored = self.spark.read.parquet(self._path(name))
+        require_columns(name, stored.columns, schema.names)
+        try:
+            return stored.to(schema)
+        except AnalysisException as error:
+            raise SchemaError(f"{name} has a column of the wrong type: {error.getMessage()}") from error

@@ -1,0 +1,42 @@
+"""Starting streams so that they survive a stop, and upserting their batches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from ringsieve.sources.store import KeyedTable, Store
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start(writer: DataStreamWriter, store: Store, name: str, every: str | None = None) -> StreamingQuery:
+    """Start a query whose progress is kept beside its output.
+
+    It takes a batch ``every`` interval (``"1 minute"``), or works off what has arrived and stops. Without
+    a watermark its state grows with the orders, so it goes to RocksDB unless the session chose a store.
+    """
+    settings = store.spark.conf
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    configured = writer.option("checkpointLocation", store.path(f"stream_progress/{name}")).trigger(**trigger)
+    if settings.get(_STATE_STORE_SETTING, None):
+        return configured.start()
+    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        return configured.start()
+    finally:
+        settings.unset(_STATE_STORE_SETTING)
+
+
+def upsert_into(table: KeyedTable) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that stores the changed rows of each batch exactly once."""
+
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        if not table.upsert(changes, batch_id):
+            # The rows of a replayed batch are stored already, but it must still run to commit its state.
+            changes.write.format("noop").mode("append").save()
+
+    return upsert

@@ -1,0 +1,153 @@
+"""Streams over the arriving order rows: landing, live rules, watchlist alerts and shared addresses."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
+
+from ringsieve.extracts.bookings import device_rows, distinct_orders
+from ringsieve.functions import orders as order
+from ringsieve.functions.expressions import flag, money_total, named
+from ringsieve.functions.text import valid_ip
+from ringsieve.investigation.watchlist import watchlist_matches
+from ringsieve.operators.joins import union_all
+from ringsieve.scoring.rules import RULES
+from ringsieve.sources.schemas import INPUT_SCHEMAS
+from ringsieve.sources.store import KeyedTable, Store
+from ringsieve.streaming.control import start, upsert_into
+
+BURST_DEVICES = 3
+
+_LANDING = "order_landing"
+_ALERTS = "watchlist_alerts"
+_ALERT_SCHEMA = """order_no string, device_id string, ip string, match_kind string, entry_no bigint, entry_name string,
+    create_time timestamp_ntz, order_amount decimal(18,2), has_refund boolean"""
+
+# The rules that need no table but the orders.
+_ORDER_RULES = (
+    "is_short_refund_strong",
+    "is_short_refund_weak",
+    "is_machine_refund",
+    "is_night_heavy",
+    "is_multi_account",
+)
+
+
+def land_orders(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Store each distinct order once, under ``zone=landed`` or, without a device, ``zone=quarantine``, by ``dt``.
+
+    Both zones are one file sink, so a batch commits to both or to neither.
+    """
+    zoned = distinct_orders(rows).selectExpr("*", f"if({order.HAS_DEVICE}, 'landed', 'quarantine') AS zone")
+    writer = zoned.writeStream.format("parquet").partitionBy("zone", "dt").option("path", store.path(_LANDING))
+    return start(writer, store, _LANDING, every)
+
+
+def landed_orders(store: Store) -> DataFrame:
+    """What :func:`land_orders` has committed, with its ``zone``."""
+    schema = StructType([*INPUT_SCHEMAS["raw_orders"], StructField("zone", StringType())])
+    return store.spark.read.schema(schema).parquet(store.path(_LANDING))
+
+
+def landing_summary(stored: DataFrame) -> DataFrame:
+    """Per load date: the orders in each zone, and the late ones and the money among those landed."""
+    landed = "zone = 'landed'"
+    return stored.groupBy("dt").agg(
+        *named(
+            landed_cnt=f"count_if({landed})",
+            quarantined_cnt=f"count_if(NOT {landed})",
+            late_cnt=f"count_if({landed} AND date(create_time) < dt)",
+            landed_amount=money_total(f"if({landed}, total_price, NULL)"),
+        )
+    )
+
+
+def device_rule_table(store: Store) -> KeyedTable:
+    """The table that :func:`track_device_rules` maintains."""
+    return store.keyed("live_device_rules", ["device_id"])
+
+
+def track_device_rules(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep each device's order counts and order-based rules up to date.
+
+    A device's state is a few numbers however many orders it has: whether it used several accounts
+    follows from the smallest and the greatest.
+    """
+    totals = (
+        distinct_orders(device_rows(rows))
+        .groupBy("device_id")
+        .agg(
+            *named(
+                "flight_",
+                total_order_cnt="count(*)",
+                refund_order_cnt=f"count_if({order.REFUNDED})",
+                night_order_cnt=f"count_if({order.AT_NIGHT})",
+                min_refund_pay_interval_sec=f"min({order.REFUND_INTERVAL})",
+                distinct_user_id_cnt="if(min(user_id) < max(user_id), 2, 1)",
+            )
+        )
+    )
+    rules = totals.select(
+        "device_id",
+        *named(
+            order_cnt="flight_total_order_cnt",
+            refund_order_cnt="flight_refund_order_cnt",
+            night_order_cnt="flight_night_order_cnt",
+            min_refund_sec="flight_min_refund_pay_interval_sec",
+            **{name: flag(RULES[name]) for name in _ORDER_RULES},
+        ),
+    )
+    writer = rules.writeStream.outputMode("update").foreachBatch(upsert_into(device_rule_table(store)))
+    return start(writer, store, "live_device_rules", every)
+
+
+def raise_watchlist_alerts(rows: DataFrame, watchlist: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Append one alert per timed order from a listed address. Only matching orders are remembered as seen."""
+    alerts = distinct_orders(watchlist_matches(device_rows(rows).where(order.TIMED), watchlist))
+    return start(alerts.writeStream.format("parquet").option("path", store.path(_ALERTS)), store, _ALERTS, every)
+
+
+def raised_alerts(store: Store) -> DataFrame:
+    """What :func:`raise_watchlist_alerts` has committed."""
+    return store.spark.read.schema(_ALERT_SCHEMA).parquet(store.path(_ALERTS))
+
+
+def ip_burst_table(store: Store) -> KeyedTable:
+    """The table that :func:`track_ip_bursts` maintains."""
+    return store.keyed("shared_ip_bursts", ["ip", "order_date"])
+
+
+def track_ip_bursts(
+    rows: DataFrame, store: Store, every: str | None = None, min_devices: int = BURST_DEVICES
+) -> StreamingQuery:
+    """Keep the days on which at least ``min_devices`` devices ordered from one address.
+
+    Devices are counted exactly without keeping their set in one state row: a second de-duplication lets
+    each device through once per address and day. Counts only rise, so a stored burst never has to go.
+    """
+    day = ["ip", "order_date"]
+    uses = (
+        device_rows(rows)
+        .where(order.TIMED)
+        .select("order_no", "device_id", "create_time", "refund_apply_time", valid_ip().alias("ip"))
+        .where("ip IS NOT NULL")
+        .selectExpr("*", "date(create_time) AS order_date")
+    )
+    first_sightings = uses.select(*day, "device_id").dropDuplicates()
+    days = (
+        union_all(distinct_orders(uses.drop("device_id")), first_sightings)
+        .groupBy(*day)
+        .agg(
+            *named(
+                device_cnt="count(device_id)",
+                order_cnt="count(order_no)",
+                refund_cnt="count(refund_apply_time)",
+                first_time="min(create_time)",
+                last_time="max(create_time)",
+            )
+        )
+    )
+    bursts = days.where(f"device_cnt >= {min_devices}")
+    writer = bursts.writeStream.outputMode("update").foreachBatch(upsert_into(ip_burst_table(store)))
+    return start(writer, store, "shared_ip_bursts", every)

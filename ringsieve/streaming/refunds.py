@@ -1,0 +1,79 @@
+"""Refund requests matched with the payment ledger as both arrive, to find refunds that were never booked.
+
+An outer join of two streams needs watermarks, drops what comes after them and holds back unmatched rows
+until they pass. So the two sides are kept in stored tables instead, and each batch matches anew just the
+requests that it touches.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from ringsieve.extracts.bookings import device_rows, distinct_orders
+from ringsieve.functions.expressions import money, named
+from ringsieve.functions.orders import REFUND_REQUESTED
+from ringsieve.operators.joins import lookup, union_all
+from ringsieve.periods import Period
+from ringsieve.session import materialize
+from ringsieve.sources.store import KeyedTable, Store
+from ringsieve.streaming.control import start
+from ringsieve.vocabulary import LEDGER_REFUND
+
+BOOKING_DAYS = 14
+
+_REQUEST = ["order_no", "device_id", "refund_apply_time", "user_order_no", "request_date"]
+
+
+def refund_match_table(store: Store) -> KeyedTable:
+    """The requests and their matches. The date is part of the key so that a filter on it skips files."""
+    return store.keyed("refund_matches", ["order_no", "request_date"])
+
+
+def match_refunds(
+    order_rows: DataFrame, payments: DataFrame, store: Store, every: str | None = None, booking_days: int = BOOKING_DAYS
+) -> StreamingQuery:
+    """Keep, for every refund request, the ledger refunds booked on its day or up to ``booking_days`` later."""
+    requests = device_rows(order_rows).where(REFUND_REQUESTED).selectExpr("*", "date(refund_apply_time) AS request_date")
+    refunds = payments.where(f"opertype = '{LEDGER_REFUND}' AND orderid IS NOT NULL")
+    arrivals = union_all(requests.select(*_REQUEST), refunds.selectExpr("orderid AS user_order_no", "d", "amt"))
+    absorb = partial(_absorb, folder=store.folder, booking_days=booking_days)
+    return start(arrivals.writeStream.foreachBatch(absorb), store, "refund_matches", every)
+
+
+def _absorb(batch: DataFrame, batch_id: int, folder: str, booking_days: int) -> None:
+    store = Store(batch.sparkSession, folder)
+    ledger, matches = store.keyed("ledger_refunds", ["user_order_no", "d", "batch_id"]), refund_match_table(store)
+    arrivals = materialize(batch)
+    first_day, last_day = arrivals.selectExpr("min(coalesce(d, request_date))", "max(coalesce(d, request_date))").first()
+    if first_day is None and matches.exists():
+        return
+    reach = timedelta(days=booking_days)
+    nearby = Period(first_day and first_day - reach, last_day and last_day + reach)
+
+    booked = arrivals.where("order_no IS NULL")
+    daily = booked.groupBy("user_order_no", "d").agg(*named(batch_id=f"{batch_id}L", rows="count(*)", amount="sum(amt)"))
+    ledger.upsert(daily, batch_id)
+
+    touched = arrivals.where("order_no IS NOT NULL").select(*_REQUEST)
+    if matches.exists():
+        waiting = matches.read().where(nearby.contains("request_date")).select(*_REQUEST)
+        paid = booked.select("user_order_no").distinct()
+        touched = union_all(touched, lookup(waiting, paid, "user_order_no", "left_semi"))
+    in_time = f"datediff(d, request_date) BETWEEN 0 AND {booking_days}"
+    candidates = ledger.read().where(nearby.contains("d"))
+    matched = (
+        lookup(distinct_orders(touched), candidates, "user_order_no", spread_by="order_no")
+        .groupBy(*_REQUEST)
+        .agg(
+            *named(
+                ledger_row_cnt=f"sum(if({in_time}, rows, 0))",
+                refund_amount=money(f"sum(if({in_time}, amount, NULL))"),
+                first_refund_date=f"min(if({in_time}, d, NULL))",
+            )
+        )
+    )
+    matches.upsert(matched, batch_id)

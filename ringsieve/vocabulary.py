@@ -1,0 +1,51 @@
+"""Codes and literals of the booking warehouse."""
+
+# Values of `uid` that stand for "no device".
+MISSING_DEVICE_IDS = ("", " ", "null", "NULL")
+
+# Texts that stand for a missing value, in any letter case.
+PLACEHOLDERS = ("", "null", "nan", "none", "n/a", "na")
+
+# Order status codes.
+CANCELLED_STATUSES = (12, 90, 91)
+REFUNDED_STATUSES = (39, 95, 93, 31, 30)
+REBOOKED_STATUSES = (40, 42)
+
+# `is_scalper` of an order that the site attributes to a ticket scalper ("yes").
+SCALPER_MARK = "是"
+
+# Operation types of the payment ledger.
+LEDGER_CHARGE = "扣款"
+LEDGER_REFUND = "退款"
+
+# Settlement entry types that book money received, and money paid back.
+SETTLEMENT_PAID_TYPES = ("出票", "支付", "出保", "废票-出票", "退款-支付")
+SETTLEMENT_REFUND_TYPES = (
+    "退票",
+    "二退",
+    "退差",
+    "改后退",
+    "退佣金",
+    "废票-退票",
+    "退保",
+    "线下退保",
+    "结算退款",
+    "退款",
+    "退款-退款",
+)
+
+# Status of a compensation claim that was paid out.
+COMPENSATION_PAID = "pay_success"
+
+# Analysts' tags: "burst refunds", and the note for "no tag applies".
+BURST_REFUND_TAG = "短时批量退款"
+NO_TAG = "未命中"
+
+# Header cell that is repeated inside the hand-kept address sheet.
+WATCHLIST_HEADER = "ip1"
+
+# Kinds of identity that link devices, in the order in which a bare value is looked up.
+IDENTITY_TYPES = ("user", "pay", "card", "mobile")
+
+# Risk tiers, worst first.
+TIERS = ("high", "medium", "suspected", "normal")
