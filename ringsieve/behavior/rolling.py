@@ -27,6 +27,7 @@ _DAILY_TOTALS = {
 def rolling_user_features(orders: DataFrame) -> DataFrame:
     """One row per account and day on which it orders, describing that day and the days before it.
 
+    An account abuses cancellation when it cancelled at least five, and at least half, of 30 days' orders.
     Orders are summed per day before any window, so the busiest account has one row per calendar day.
     """
 
@@ -56,10 +57,11 @@ def rolling_user_features(orders: DataFrame) -> DataFrame:
             refund_rate_30d=ratio(trailing("refunded"), trailing("orders")),
             cancel_rate_30d=ratio(trailing("cancelled"), trailing("orders")),
             distinct_ip_cnt_30d="coalesce(sum(change) OVER (PARTITION BY user_id ORDER BY day), 0)",
+            cancelled=trailing("cancelled"),
         ),
     )
-    abuser = flag(f"order_cnt_30d >= {CANCEL_ABUSE_ORDERS} AND cancel_rate_30d >= 0.5")
-    return windows.where("orders IS NOT NULL").drop("orders").selectExpr("*", f"{abuser} AS is_cancel_abuser")
+    abuser = named(is_cancel_abuser=flag(f"cancelled >= {CANCEL_ABUSE_ORDERS} AND cancel_rate_30d >= 0.5"))
+    return windows.where("orders IS NOT NULL").select("*", *abuser).drop("orders", "cancelled")
 
 
 def _address_changes(dated: DataFrame) -> DataFrame:

@@ -1,0 +1,3 @@
+-- The orders that name a device.
+-- uses: all_orders
+SELECT * FROM all_orders WHERE has_device
