@@ -37,7 +37,10 @@ def device_rows(raw_orders: DataFrame) -> DataFrame:
 
 def distinct_orders(rows: DataFrame) -> DataFrame:
     """One row per order. Rows with the same number are copies, so unused columns are never read."""
-    return rows.dropDuplicates(["order_no"])
+    if rows.isStreaming:
+        return rows.dropDuplicates(["order_no"])
+    # Spelt as an aggregate, because Spark does not reuse the shuffles that follow a dropDuplicates.
+    return rows.groupBy("order_no").agg(*named(**{name: f"first({name})" for name in rows.columns if name != "order_no"}))
 
 
 def attach(orders: DataFrame, key: str, *tables: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from ringsieve.operators.ordering import top_rows
 
 PREFIX = "flight_"
 LIST_LIMIT = 100
+PROFILE_TABLES = ("raw_orders", "tickets", "payments", "payment_accounts", "compensations")
 
 # The profile column that lists each kind of identity.
 IDENTITY_LISTS = {

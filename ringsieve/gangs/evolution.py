@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ringsieve.behavior.entities import ENTITY, device_entities
 from ringsieve.extracts.bookings import distinct_orders
@@ -12,7 +14,7 @@ from ringsieve.functions.expressions import money, named, ratio
 from ringsieve.gangs.fingerprints import HABIT_WEIGHTS, Habits
 from ringsieve.gangs.shared_entities import shared_entity_gangs, shared_entity_pairs
 from ringsieve.operators.joins import join_all, lookup, union_all
-from ringsieve.operators.similarity import WeightedSets
+from ringsieve.operators.similarity import PAIR, WeightedSets
 from ringsieve.periods import CURRENT, PREVIOUS
 from ringsieve.session import concurrently, materialize
 
@@ -20,8 +22,6 @@ TRANSITIONS = ("continued", "reskinned", "pivoted", "weak")
 MIN_ENTITY_JACCARD = 0.02
 MIN_SURVIVAL = 0.05
 
-_PAIR = ["owner_a", "owner_b"]
-
 
 def _rounded(score: str) -> str:
     # The inner step removes floating-point noise, so that an exact half goes up.
@@ -62,68 +62,84 @@ def gang_transitions(previous: PeriodGangs, current: PeriodGangs) -> DataFrame:
     With the same identities and habits a gang has *continued*; with the same habits only it is
     *reskinned*; with the same identities only it has *pivoted*; otherwise the link is *weak*.
     """
+    spark = previous.members.sparkSession
     # A leading digit keeps the two periods' gangs apart and puts the earlier one first in every pair.
     sides = {"0": previous, "1": current}
-    owners = {
-        mark: side.members.selectExpr(f"concat('{mark}', gang) AS owner", "device_id") for mark, side in sides.items()
-    }
-    actions = {mark: lambda mark=mark: _gang_sets(owners[mark], sides[mark]) for mark in sides}
-    elements = union_all(*concurrently(previous.members.sparkSession, actions).values())
-    entities = WeightedSets(elements.where("kind = 'entity'"), {"entity": 1.0})
-    habits = WeightedSets(elements.where("kind != 'entity'"), HABIT_WEIGHTS)
-
-    sizes = {
-        mark: owners[mark].groupBy(*named(**{owner: "owner"})).agg(*named(**{size: "count(*)"}))
-        for mark, owner, size in (("0", "owner_a", "prev_devs"), ("1", "owner_b", "cur_devs"))
-    }
-    survivors = materialize(
-        owners["0"].toDF("owner_a", "device_id")
-        .join(owners["1"].toDF("owner_b", "device_id"), "device_id")
-        .groupBy(*_PAIR)
-        .agg(*named(dev_survive="count(*)"))
+
+    def entity_overlaps() -> tuple[WeightedSets, DataFrame]:
+        entities = WeightedSets(_united(spark, sides, _entities), {"entity": 1.0})
+        alike = entities.similar_pairs(MIN_ENTITY_JACCARD, left="owner < '1'", right="owner >= '1'")
+        return entities, alike
+
+    built = concurrently(
+        spark,
+        {
+            "entities": entity_overlaps,
+            "habits": lambda: WeightedSets(_united(spark, sides, _habits), HABIT_WEIGHTS),
+            "survivors": lambda: materialize(_survivors(previous.members, current.members)),
+        },
     )
-    by_devices = lookup(survivors, sizes["0"], "owner_a").where(f"dev_survive / prev_devs >= {MIN_SURVIVAL}D")
-    by_entities = entities.hopeful_pairs(MIN_ENTITY_JACCARD, left="owner < '1'", right="owner >= '1'")
-    pairs = materialize(union_all(by_devices.select(*_PAIR), by_entities.select(*_PAIR)).distinct())
-
-    measures = {
-        "entity_jaccard": lambda: materialize(entities.measure(pairs).selectExpr(*_PAIR, "similarity AS entity_jaccard")),
-        "fp_similarity": lambda: materialize(habits.measure(pairs).selectExpr(*_PAIR, "similarity AS fp_similarity")),
-    }
-    measured = join_all(_PAIR, pairs, survivors, *concurrently(pairs.sparkSession, measures).values()).fillna(0)
+    (entities, alike), habits, survivors = built.values()
+    staying = survivors.where(f"dev_survive / prev_devs >= {MIN_SURVIVAL}D")
+    pairs = materialize(union_all(staying.select(*PAIR), alike.select(*PAIR)).distinct())
+    measures = concurrently(
+        spark, {"entity_jaccard": partial(entities.measure, pairs), "fp_similarity": partial(habits.measure, pairs)}
+    )
+    scores = [measured.selectExpr(*PAIR, f"similarity AS {name}") for name, measured in measures.items()]
+    scored = join_all(PAIR, pairs, survivors.drop("prev_devs"), *scores).fillna(0)
+    named_pairs = scored.selectExpr("*", "substr(owner_a, 2) AS prev_gang", "substr(owner_b, 2) AS cur_gang")
+    sized = lookup(named_pairs, _gang_sizes(previous.members, PREVIOUS), "prev_gang")
     return (
-        lookup(lookup(measured, sizes["0"], "owner_a"), sizes["1"], "owner_b")
+        lookup(sized, _gang_sizes(current.members, CURRENT), "cur_gang")
         .selectExpr(
-            "substr(owner_a, 2) AS prev_gang",
-            "substr(owner_b, 2) AS cur_gang",
+            "prev_gang",
+            "cur_gang",
             "prev_devs",
             "cur_devs",
             "dev_survive",
             "dev_survive / prev_devs AS dev_survive_ratio",
-            "entity_jaccard",
-            "fp_similarity",
+            *measures,
         )
-        .where(f"entity_jaccard >= {MIN_ENTITY_JACCARD}D OR dev_survive_ratio >= {MIN_SURVIVAL}D")
         .selectExpr("*", f"{_TRANSITION} AS transition")
     )
 
 
-def _gang_sets(owners: DataFrame, side: PeriodGangs) -> DataFrame:
-    """The united entities and habits of each gang. A device with one order offers its route for lack of a pair."""
-    orders = materialize(
-        distinct_orders(lookup(side.rows, owners, "device_id", "left_semi")).select(
-            "device_id", "order_no", "order_key", "create_time", "dep_city", "arr_city", "order_amount", "ip", "user_id"
-        )
+def _gang_sizes(members: DataFrame, period_name: str) -> DataFrame:
+    return members.groupBy("gang").count().toDF(f"{period_name}_gang", f"{period_name}_devs")
+
+
+def _survivors(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The pairs of gangs with devices in common, their number and the size of the earlier gang."""
+    both = previous.withColumnRenamed("gang", "prev_gang").join(current, "device_id")
+    counted = both.groupBy("prev_gang", "gang").agg(*named(dev_survive="count(*)"))
+    return lookup(counted, _gang_sizes(previous, PREVIOUS), "prev_gang").selectExpr(
+        "concat('0', prev_gang) AS owner_a", "concat('1', gang) AS owner_b", "dev_survive", "prev_devs"
     )
-    habits = Habits.of(orders, side.tickets)
+
+
+def _united(
+    spark: SparkSession, sides: dict[str, PeriodGangs], elements_of: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The sets of the gangs of both periods, each the union of its devices' sets."""
+
+    def unite(mark: str, side: PeriodGangs) -> DataFrame:
+        elements = elements_of(lookup(side.rows, side.members, "device_id", "left_semi"), side.tickets)
+        owned = lookup(elements, side.members, "device_id", "inner")
+        return materialize(owned.selectExpr(f"concat('{mark}', gang) AS owner", "kind", "element").distinct())
+
+    return union_all(*concurrently(spark, {mark: partial(unite, mark, side) for mark, side in sides.items()}).values())
+
+
+def _entities(rows: DataFrame, tickets: DataFrame) -> DataFrame:
+    element = "concat(entity_type, ':', entity_value)"
+    return device_entities(rows, tickets).select("device_id", *named(kind="'entity'", element=element))
+
+
+def _habits(rows: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Route pairs, price levels and flights. A device with one order offers its route for lack of a pair."""
+    habits = Habits.of(distinct_orders(rows), tickets)
     telling = lookup(habits.elements, habits.order_counts, "device_id").where("kind != 'route' OR order_cnt = 1")
-    elements = union_all(
-        telling.selectExpr("device_id", "if(kind = 'route_pair', 'route', kind) AS kind", "element"),
-        device_entities(orders, side.tickets).select(
-            "device_id", *named(kind="'entity'", element="concat(entity_type, ':', entity_value)")
-        ),
-    )
-    return materialize(lookup(elements, owners, "device_id", "inner").select("owner", "kind", "element").distinct())
+    return telling.selectExpr("device_id", "if(kind = 'route_pair', 'route', kind) AS kind", "element")
 
 
 def escaped_gangs(previous: PeriodGangs, current_orders: DataFrame, current_tickets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ringsieve.functions.expressions import named
 from ringsieve.operators.joins import lookup
-from ringsieve.session import materialize
+from ringsieve.session import materialize, spool
 
 TASK_EDGES = 1_000_000
 MAX_CONTRACTIONS = 200
@@ -40,15 +40,15 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     while remaining.count() > task_edges:
         if len(contractions) == MAX_CONTRACTIONS:
             raise ConvergenceError(f"components not found within {MAX_CONTRACTIONS} contractions")
-        leaders = materialize(_elect_leaders(remaining, seed=len(contractions)))
-        remaining = materialize(relabel_edges(remaining, leaders).distinct())
+        leaders = spool(_elect_leaders(remaining, seed=len(contractions)))
+        remaining = spool(relabel_edges(remaining, leaders).distinct())
         contractions.append(leaders)
 
     labels = remaining.repartition(1).mapInArrow(_spanning_stars, _EDGE_SCHEMA).toDF("node", "leader")
     if not contractions:
         return materialize(labels.toDF("node", "component"))
     for leaders in reversed(contractions):
-        labels = materialize(follow_leaders(leaders, labels))
+        labels = spool(follow_leaders(leaders, labels))
     smallest = labels.groupBy("leader").agg(*named(component="min(node)"))
     return materialize(lookup(labels, smallest, "leader", "inner").select("node", "component"))
 

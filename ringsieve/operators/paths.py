@@ -19,7 +19,7 @@ from ringsieve.functions.expressions import named
 from ringsieve.operators.components import both_directions
 from ringsieve.operators.joins import lookup, union_all
 from ringsieve.operators.paths_task import answer_questions
-from ringsieve.session import materialize
+from ringsieve.session import materialize, spool
 
 TASK_EDGES = 1_000_000
 QUESTIONS_PER_TASK = 256
@@ -89,8 +89,8 @@ def _search_in_tasks(
 def _search_by_joins(graph: DataFrame, questions: DataFrame, max_paths: int, max_hops: int) -> list[DataFrame]:
     """A *search* asks for the best path that begins with ``root`` and does not go on to a ``barred`` node."""
     arcs = both_directions(graph)
-    degrees = materialize(arcs.groupBy(*named(node="src")).agg(*named(degree="count(*)")))
-    arcs = materialize(
+    degrees = spool(arcs.groupBy(*named(node="src")).agg(*named(degree="count(*)")))
+    arcs = spool(
         lookup(arcs, degrees.selectExpr("node AS dst", "degree AS next_degree"), "dst", "inner").selectExpr(
             "src AS node", "dst AS next", "next_degree"
         )
@@ -98,8 +98,8 @@ def _search_by_joins(graph: DataFrame, questions: DataFrame, max_paths: int, max
     searches = questions.selectExpr("source", "target", "array(source) AS root", "CAST(array() AS ARRAY<STRING>) AS barred")
     answers, runners_up = [], []
     for path_no in range(1, max_paths + 1):
-        found = materialize(union_all(*_run_searches(arcs, degrees, searches, max_hops), *runners_up))
-        winners = materialize(
+        found = spool(union_all(*_run_searches(arcs, degrees, searches, max_hops), *runners_up))
+        winners = spool(
             found.groupBy("source", "target")
             .agg(*named(best="min(struct(size(path) AS nodes, path, root, barred))"))
             .select("source", "target", "best.path", "best.root", "best.barred")
@@ -122,15 +122,15 @@ def _run_searches(arcs: DataFrame, degrees: DataFrame, searches: DataFrame, max_
     behind it (``age`` 1). In an undirected graph a step cannot lead further back than that.
     """
     ends = "stack(2, true, element_at(root, -1), root, false, target, array(target)) AS (forward, node, path)"
-    layers = materialize(lookup(searches.selectExpr(*_SEARCH, ends, "0 AS age"), degrees, "node", "inner"))
+    layers = spool(lookup(searches.selectExpr(*_SEARCH, ends, "0 AS age"), degrees, "node", "inner"))
     found = []
     for hops in range(max_hops + 1):
-        status = materialize(_inspect_frontiers(layers))
+        status = spool(_inspect_frontiers(layers))
         found.append(status.where("path IS NOT NULL").select(*_SEARCH, "path"))
         going_on = status.where(f"path IS NULL AND go_forward IS NOT NULL AND size(root) + {hops} <= {max_hops}")
         if going_on.isEmpty():
             break
-        layers = materialize(_advance(lookup(layers, going_on.drop("path"), _SEARCH, "inner"), arcs))
+        layers = spool(_advance(lookup(layers, going_on.drop("path"), _SEARCH, "inner"), arcs))
     return found
 
 

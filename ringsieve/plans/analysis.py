@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringsieve.behavior.arbitrage import TAG_INPUTS, cabin_arbitrage_devices, device_tags, flight_cabin_bookings
 from ringsieve.behavior.sequence import sequence_features
 from ringsieve.extracts.bookings import Bookings
-from ringsieve.extracts.profile import PROFILE_COLUMNS, device_profile
+from ringsieve.extracts.profile import PROFILE_COLUMNS, PROFILE_TABLES, device_profile
 from ringsieve.extracts.screening import screen_loosely
 from ringsieve.gangs.fingerprints import Habits
 from ringsieve.gangs.identity import device_communities, identity_components, identity_edges
@@ -73,11 +73,13 @@ class Analysis:
     @cached_property
     def profile(self) -> DataFrame:
         """The screened profile of the current period. It is lazy, so a job pays only for the columns it uses."""
+        self.tables.validate(PROFILE_TABLES)
         return screen_loosely(device_profile(self.current))
 
     @cached_property
     def previous_profile(self) -> DataFrame:
         """The screened profile of the previous period."""
+        self.tables.validate(PROFILE_TABLES)
         return screen_loosely(device_profile(self.previous))
 
     def pin_profile(self) -> DataFrame:

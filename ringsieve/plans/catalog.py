@@ -1,0 +1,23 @@
+"""All jobs by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from ringsieve.plans.behavior import jobs as behavior
+from ringsieve.plans.extracts import jobs as extracts
+from ringsieve.plans.gangs import jobs as gangs
+from ringsieve.plans.investigation import jobs as investigation
+from ringsieve.plans.runs import jobs as runs
+from ringsieve.plans.scoring import jobs as scoring
+from ringsieve.plans.streams import jobs as streams
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in (runs, extracts, behavior, scoring, gangs, investigation, streams)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+}

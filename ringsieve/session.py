@@ -27,6 +27,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs have many stages, so generated code is worth keeping and plans are worth building quickly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -63,6 +67,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spool(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose true size the planner can see.
+
+    Loops use this for what they carry from step to step. A checkpoint inherits the planner's estimate of
+    its size, and these estimates multiply with every join until computing them takes longer than the job.
+    """
+    folder = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of rows, such as model parameters, as a one-partition table that needs no Python worker."""
     declared = StructType.fromDDL(schema)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ringsieve.session import concurrently
 from ringsieve.sources import folders
 from ringsieve.sources.schemas import INPUT_SCHEMAS, SchemaError, require_columns
 
@@ -35,7 +37,8 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def validate(self, names: Iterable[str]) -> None:
         """Open the named tables now, so that a bad input stops a run before it writes anything."""
-        self._opened.update({name: self[name] for name in names})
+        unopened = {name: partial(self._open, name) for name in names if name not in self._opened}
+        self._opened.update(concurrently(self.spark, unopened))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of arriving files."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,10 +40,13 @@ _ORDER_RULES = (
 def land_orders(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Store each distinct order once, under ``zone=landed`` or, without a device, ``zone=quarantine``, by ``dt``.
 
-    Both zones are one file sink, so a batch commits to both or to neither.
+    Both zones are one file sink, so a batch commits to both or to neither. A date is written by an eighth
+    of the tasks: a day's load is still spread out, and a backlog does not leave a file per task and date.
     """
+    writers_per_date = math.ceil(int(store.spark.conf.get("spark.sql.shuffle.partitions")) / 8)
     zoned = distinct_orders(rows).selectExpr("*", f"if({order.HAS_DEVICE}, 'landed', 'quarantine') AS zone")
-    writer = zoned.writeStream.format("parquet").partitionBy("zone", "dt").option("path", store.path(_LANDING))
+    grouped = zoned.repartition("zone", "dt", F.expr(f"pmod(xxhash64(order_no), {writers_per_date})"))
+    writer = grouped.writeStream.format("parquet").partitionBy("zone", "dt").option("path", store.path(_LANDING))
     return start(writer, store, _LANDING, every)
 
 
