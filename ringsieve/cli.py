@@ -28,10 +28,11 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, documented by the job's docstring."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder with one <table>.parquet per warehouse table")
-    shared.add_argument("--output", required=True, help="folder for stored outputs, models and stream progress")
+    shared.add_argument("--output", required=True, dest="output_dir", help="folder for outputs, models and progress")
     shared.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day after the period's last")
     shared.add_argument("--days", type=int, default=PERIOD_DAYS, help="length of a period")
     shared.add_argument("--seed", type=int, default=DEFAULTS.seed)
+    shared.add_argument("--from-stored", action="store_true", help="build on the outputs of a finished run")
     shared.add_argument("--save", action="store_true", help="also store the returned rows, under results/<job>")
     shared.add_argument("--show", type=int, default=20, help="how many of the returned rows to print")
 
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, save, show = (options.pop(key) for key in ("job", "input", "save", "show"))
-    settings = Settings(options.pop("as_of"), options.pop("days"), options.pop("output"), options.pop("seed"))
+    settings = Settings(**{key: options.pop(key) for key in ("as_of", "days", "output_dir", "seed", "from_stored")})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringsieve").setLevel(logging.INFO)
 

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from ringsieve.extracts.bookings import device_rows, distinct_orders
 from ringsieve.functions.expressions import named
 from ringsieve.functions.text import cleaned
-from ringsieve.operators.joins import union_all
 from ringsieve.periods import ALL_DATES, Period
 from ringsieve.sources.store import KeyedTable
 
 BRIDGE_KEYS = ["device_id", "user_id"]
 
+# Each column's value for one load, and how that combines with the stored value.
+_COLUMNS = {
+    "order_cnt": ("count(*)", "order_cnt + coalesce(stored.order_cnt, 0)"),
+    "first_seen_time": ("min(create_time)", "least(first_seen_time, stored.first_seen_time)"),
+    "last_seen_time": ("max(create_time)", "greatest(last_seen_time, stored.last_seen_time)"),
+    "last_load_date": ("max(dt)", "last_load_date"),
+}
+
 
 def pending_loads(raw_orders: DataFrame, bridge: KeyedTable) -> list[Period]:
     """The load dates not merged yet, as one period per calendar month, oldest first."""
@@ -28,21 +35,10 @@ def pending_loads(raw_orders: DataFrame, bridge: KeyedTable) -> list[Period]:
 def merge_load(raw_orders: DataFrame, bridge: KeyedTable, load: Period) -> bool:
     """Add the orders of ``load`` to the pairs they touch. False if that load had been merged before."""
     rows = device_rows(raw_orders.where(load.contains("dt"))).withColumn("user_id", cleaned("user_id"))
-    pairs = distinct_orders(rows.where("user_id IS NOT NULL")).select(
-        *BRIDGE_KEYS,
-        *named(
-            order_cnt="1L", first_seen_time="create_time", last_seen_time="create_time", last_load_date="dt", new="true"
-        ),
-    )
+    orders = distinct_orders(rows.where("user_id IS NOT NULL"))
+    pairs = orders.groupBy(*BRIDGE_KEYS).agg(*named(**{name: total for name, (total, _) in _COLUMNS.items()}))
     if bridge.exists():
-        pairs = union_all(pairs, bridge.read())
-    merged = pairs.groupBy(*BRIDGE_KEYS).agg(
-        *named(
-            order_cnt="sum(order_cnt)",
-            first_seen_time="min(first_seen_time)",
-            last_seen_time="max(last_seen_time)",
-            last_load_date="max(last_load_date)",
-            new="bool_or(new)",
-        )
-    )
-    return bridge.upsert(merged.where("new").drop("new"), load.last_day.toordinal())
+        stored = bridge.read().selectExpr(*BRIDGE_KEYS, f"struct({', '.join(_COLUMNS)}) AS stored")
+        merged = named(**{name: merge for name, (_, merge) in _COLUMNS.items()})
+        pairs = pairs.join(stored, BRIDGE_KEYS, "left").select(*BRIDGE_KEYS, *merged)
+    return bridge.upsert(pairs, load.last_day.toordinal())

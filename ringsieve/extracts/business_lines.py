@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringsieve.extracts.profile import IDENTITY_LISTS, PREFIX
+from ringsieve.extracts.profile import IDENTITY_LISTS
 from ringsieve.functions import parsing
 from ringsieve.functions.expressions import any_of, money_total, named, ratio
 from ringsieve.functions.text import cleaned, cleaned_elements
 from ringsieve.operators.aggregates import first_per_key
 from ringsieve.operators.joins import lookup, union_all
 from ringsieve.operators.ordering import top_rows
+from ringsieve.sources.schemas import PROFILE_PREFIX
 
 # A device is busy in a line when it has more orders than this.
 ORDER_FLOORS = {"flight": 5, "hotel": 3, "ticket": 3, "travel": 2}
@@ -73,7 +74,7 @@ def ingest_line_files(cells: DataFrame, skip_snapshots: int = 0) -> DataFrame:
 
 def line_profiles(flight_profile: DataFrame, other_lines: DataFrame) -> DataFrame:
     """The unscreened flight profile and the ingested files as one table with a row per line and device."""
-    flight_names = {name: PREFIX + name for name in _COUNTS + _AMOUNTS}
+    flight_names = {name: PROFILE_PREFIX + name for name in _COUNTS + _AMOUNTS}
     flight_names["distinct_traveler_cnt"] = "flight_uid_distinct_card_num_cnt"
     flight = flight_profile.select(
         "device_id",

@@ -15,8 +15,8 @@ from ringsieve.functions.expressions import money, money_total, named, stacked
 from ringsieve.operators.aggregates import distinct_counts
 from ringsieve.operators.joins import join_all, lookup, union_all
 from ringsieve.operators.ordering import top_rows
+from ringsieve.sources.schemas import IDENTITY_METRICS, PROFILE_PREFIX, PROFILE_SCHEMA
 
-PREFIX = "flight_"
 LIST_LIMIT = 100
 PROFILE_TABLES = ("raw_orders", "tickets", "payments", "payment_accounts", "compensations")
 
@@ -91,23 +91,6 @@ _IDENTITY_COUNTS = {
     "uid_distinct_passenger_mobile_cnt": "count_if(kind = 'mobile')",
 }
 
-ORDER_COLUMNS = [PREFIX + name for name in _ORDER_TOTALS | _ORDER_DISTINCT]
-BOOKING_COLUMNS = [PREFIX + name for name in _BOOKING_TOTALS | _BOOKING_DISTINCT]
-IDENTITY_COLUMNS = [
-    "flight_distinct_user_id_cnt",
-    "flight_distinct_username_cnt",
-    "flight_distinct_mobile_cnt",
-    "flight_distinct_email_cnt",
-    "flight_distinct_pay_tool_cnt",
-    "flight_distinct_ip_cnt",
-    "flight_uid_card_num_cnt",
-    "flight_uid_distinct_card_num_cnt",
-    "flight_uid_passenger_mobile_cnt",
-    "flight_uid_distinct_passenger_mobile_cnt",
-    *IDENTITY_LISTS.values(),
-]
-PROFILE_COLUMNS = ["device_id", *ORDER_COLUMNS, *BOOKING_COLUMNS, *IDENTITY_COLUMNS]
-
 
 def order_metrics(bookings: Bookings) -> DataFrame:
     """Per device: orders by outcome, money paid, refunded and compensated, and how soon refunds follow payment."""
@@ -123,8 +106,12 @@ def booking_metrics(bookings: Bookings) -> DataFrame:
 def identity_metrics(bookings: Bookings, list_limit: int = LIST_LIMIT) -> DataFrame:
     """Per device: how many accounts, contacts, pay tools and passengers it used, and which."""
     orders = attach(bookings.orders, "order_key", _passenger_counts(bookings))
-    parts = _totals(orders, _PASSENGER_TOTALS), _distinct(bookings, _CONTACT_DISTINCT), _identities(bookings, list_limit)
-    return join_all("device_id", *parts).select("device_id", *IDENTITY_COLUMNS)
+    return join_all(
+        "device_id",
+        _totals(orders, _PASSENGER_TOTALS),
+        _identities(bookings, list_limit),
+        _distinct(bookings, _CONTACT_DISTINCT),
+    ).select("device_id", *IDENTITY_METRICS.names)
 
 
 def device_profile(bookings: Bookings, list_limit: int = LIST_LIMIT) -> DataFrame:
@@ -136,15 +123,15 @@ def device_profile(bookings: Bookings, list_limit: int = LIST_LIMIT) -> DataFram
         _totals(orders, _ORDER_TOTALS | _BOOKING_TOTALS | _PASSENGER_TOTALS),
         _identities(bookings, list_limit),
         _distinct(bookings, _ORDER_DISTINCT | _BOOKING_DISTINCT | _CONTACT_DISTINCT),
-    ).select(*PROFILE_COLUMNS)
+    ).select(*PROFILE_SCHEMA.names)
 
 
 def _totals(orders: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-    return orders.groupBy("device_id").agg(*named(PREFIX, **aggregates))
+    return orders.groupBy("device_id").agg(*named(PROFILE_PREFIX, **aggregates))
 
 
 def _distinct(bookings: Bookings, values: dict[str, str]) -> DataFrame:
-    return distinct_counts(bookings.order_rows, "device_id", PREFIX, **values)
+    return distinct_counts(bookings.order_rows, "device_id", PROFILE_PREFIX, **values)
 
 
 def _passenger_counts(bookings: Bookings) -> DataFrame:
@@ -169,7 +156,7 @@ def _identity_values(bookings: Bookings) -> DataFrame:
 def _identities(bookings: Bookings, list_limit: int) -> DataFrame:
     """Exact identity counts, and lists that are null rather than shortened above ``list_limit`` values."""
     values = _identity_values(bookings)
-    counts = values.groupBy("device_id").agg(*named(PREFIX, **_IDENTITY_COUNTS))
+    counts = values.groupBy("device_id").agg(*named(PROFILE_PREFIX, **_IDENTITY_COUNTS))
     lists = {
         name: f"if(count_if(kind = '{kind}') > {list_limit}, NULL,"
         f" sort_array(collect_list(if(kind = '{kind}', value, NULL))))"

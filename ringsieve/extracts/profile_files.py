@@ -1,0 +1,31 @@
+"""Profiles that arrive as CSV, from a team that can export from the warehouse but not run Spark on it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringsieve.functions import parsing
+from ringsieve.functions.text import cleaned
+from ringsieve.operators.aggregates import first_per_key
+from ringsieve.sources.schemas import DOUBLE, LONG, MONEY, PROFILE_SCHEMA, TEXTS, require_columns
+
+_PARSERS = {
+    LONG: parsing.parse_whole_number,
+    MONEY: parsing.parse_amount,
+    DOUBLE: parsing.parse_real_number,
+    TEXTS: parsing.parse_string_list,
+}
+
+
+def profile_from_cells(cells: DataFrame) -> DataFrame:
+    """A typed profile from the text cells of a file, which may have passed through a spreadsheet.
+
+    Placeholders and unreadable numbers become null, ``6.0`` is 6, and lists lose their placeholders and
+    are null when none of their elements remains. Of a repeated device the first row counts.
+    """
+    require_columns("the profile file", cells.columns, PROFILE_SCHEMA.names)
+    clean = cells.select(F.monotonically_increasing_id().alias("line"), *(cleaned(name).alias(name) for name in PROFILE_SCHEMA.names))
+    devices = first_per_key(clean.where("device_id IS NOT NULL"), ["device_id"], "line")
+    metrics = [_PARSERS[field.dataType](F.col(field.name)).alias(field.name) for field in PROFILE_SCHEMA[1:]]
+    return devices.select("device_id", *metrics)

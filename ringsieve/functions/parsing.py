@@ -26,6 +26,12 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), digits.try_cast("decimal(18,2)"))
 
 
+def parse_real_number(text: Column) -> Column:
+    """A finite double, in plain or scientific notation."""
+    number = text.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def parse_timestamp(text: Column) -> Column:
     """A real ``YYYY-MM-DD HH:MM:SS`` with an optional fraction."""
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))

@@ -13,6 +13,7 @@ from ringsieve.operators.joins import lookup, union_all
 from ringsieve.operators.modularity import modularity_communities
 from ringsieve.operators.ordering import number_rows
 from ringsieve.session import materialize
+from ringsieve.vocabulary import TIERS
 
 MIN_COMMUNITY_NODES = 3
 HIGH_RISK_GANG_NODES = 10
@@ -123,14 +124,11 @@ def detect_gangs(edges: DataFrame, resolution: float = 1.0, seed: int = 42) -> D
 
 
 def summarize_gangs(membership: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
-    """Per numbered community, its nodes by type and, given ``tiers``, its high-tier devices and their share."""
-    members = membership.where("community_id IS NOT NULL")
-    if tiers is None:
-        return members.groupBy("community_id").agg(*named(**NODE_COUNTS))
-    device_tiers = tiers.selectExpr("'device' AS node_type", "device_id AS node", "risk_level")
-    high = "count_if(risk_level = 'high')"
-    return (
-        members.join(device_tiers, ["node_type", "node"], "left")
-        .groupBy("community_id")
-        .agg(*named(**NODE_COUNTS, risk_device_cnt=high, risk_device_rate=f"{high} / {NODE_COUNTS['device_cnt']}"))
-    )
+    """Per numbered community, its nodes by type and, given ``tiers``, its devices per tier and the high-tier share."""
+    members, totals = membership.where("community_id IS NOT NULL"), dict(NODE_COUNTS)
+    if tiers is not None:
+        device_tiers = tiers.selectExpr("'device' AS node_type", "device_id AS node", "risk_level")
+        members = members.join(device_tiers, ["node_type", "node"], "left")
+        totals |= {f"{tier}_device_cnt": f"count_if(risk_level = '{tier}')" for tier in TIERS}
+        totals["risk_device_rate"] = f"{totals['high_device_cnt']} / {totals['device_cnt']}"
+    return members.groupBy("community_id").agg(*named(**totals))

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ringsieve.behavior.arbitrage import TAG_INPUTS, cabin_arbitrage_devices, device_tags, flight_cabin_bookings
 from ringsieve.behavior.sequence import sequence_features
 from ringsieve.extracts.bookings import Bookings
-from ringsieve.extracts.profile import PROFILE_COLUMNS, PROFILE_TABLES, device_profile
+from ringsieve.extracts.profile import PROFILE_TABLES, device_profile
 from ringsieve.extracts.screening import screen_loosely
 from ringsieve.gangs.fingerprints import Habits
 from ringsieve.gangs.identity import device_communities, identity_components, identity_edges
 from ringsieve.periods import CURRENT, DEFAULT_AS_OF, PERIOD_DAYS, PREVIOUS, Period
 from ringsieve.scoring.sizes import ModelSizes
 from ringsieve.session import concurrently, materialize
+from ringsieve.sources.schemas import PROFILE_SCHEMA
 from ringsieve.sources.store import Store
 from ringsieve.sources.warehouse import Warehouse
 
@@ -37,6 +38,8 @@ class Settings:
 
     The current period starts ``days`` days before ``as_of``, and the previous period is the ``days`` days
     before that. Without an ``output_dir``, outputs go to a new folder under ``spark.checkpoint.dir``.
+    With ``from_stored``, a job builds on the profile, graph, tags and scores that an earlier run stored
+    for the as-of date, and does not derive them from the warehouse again.
     """
 
     as_of: date = DEFAULT_AS_OF
@@ -44,6 +47,7 @@ class Settings:
     output_dir: str | None = None
     seed: int = 42
     sizes: ModelSizes = ModelSizes()
+    from_stored: bool = False
 
     def snapshot_date(self, period_name: str) -> date:
         """The date under which a period's outputs are stored: the day after its last."""
@@ -73,14 +77,16 @@ class Analysis:
     @cached_property
     def profile(self) -> DataFrame:
         """The screened profile of the current period. It is lazy, so a job pays only for the columns it uses."""
-        self.tables.validate(PROFILE_TABLES)
-        return screen_loosely(device_profile(self.current))
+        return self.product("device_profile_export", lambda: self._screened_profile(self.current))
 
     @cached_property
     def previous_profile(self) -> DataFrame:
         """The screened profile of the previous period."""
+        return self._screened_profile(self.previous)
+
+    def _screened_profile(self, bookings: Bookings) -> DataFrame:
         self.tables.validate(PROFILE_TABLES)
-        return screen_loosely(device_profile(self.previous))
+        return screen_loosely(device_profile(bookings))
 
     def pin_profile(self) -> DataFrame:
         """Materialize the profile, for a job that reads it more than once."""
@@ -91,7 +97,7 @@ class Analysis:
         """Take the profile from its latest snapshot up to the as-of date, exporting one if there is none."""
         name, as_of = "device_profile_export", self.settings.as_of
         if any(day <= as_of for day in self.store.snapshot_dates(name)):
-            self.profile = self.store.latest(name, as_of).read_columns(PROFILE_COLUMNS)
+            self.profile = self.store.latest(name, as_of).read_as(PROFILE_SCHEMA)
         else:
             self.profile = self.save(name, self.profile)
         return self.profile
@@ -99,12 +105,12 @@ class Analysis:
     @cached_property
     def edges(self) -> DataFrame:
         """The identity graph of the profiled devices."""
-        return materialize(identity_edges(self.profile))
+        return self.product("identity_edges", lambda: materialize(identity_edges(self.profile)))
 
     @cached_property
     def nodes(self) -> DataFrame:
         """The nodes of the identity graph with their components."""
-        return materialize(identity_components(self.edges))
+        return self.product("identity_components", lambda: materialize(identity_components(self.edges)))
 
     @cached_property
     def communities(self) -> DataFrame:
@@ -119,11 +125,12 @@ class Analysis:
     @cached_property
     def tags(self) -> DataFrame:
         """The arbitrage and automation signals and tags over all dates."""
-        orders, communities = self.together(
-            lambda: materialize(self.history.with_refunds(self.history.timed_orders).select(*TAG_INPUTS)),
-            lambda: self.communities,
-        )
-        return device_tags(orders, communities)
+
+        def priced_orders() -> DataFrame:
+            return materialize(self.history.with_refunds(self.history.timed_orders).select(*TAG_INPUTS))
+
+        inputs = partial(self.together, priced_orders, lambda: self.communities)
+        return self.product("arbitrage_device_tags", lambda: device_tags(*inputs()))
 
     @cached_property
     def habits(self) -> Habits:
@@ -133,7 +140,12 @@ class Analysis:
     @cached_property
     def cabin_arbitrage(self) -> DataFrame:
         """The devices that keep booking mostly refunded flight and cabin combinations."""
-        return cabin_arbitrage_devices(flight_cabin_bookings(self.history.timed_orders, self.history.tickets))
+        bookings = partial(flight_cabin_bookings, self.history.timed_orders, self.history.tickets)
+        return self.product("cabin_arbitrage_devices", lambda: cabin_arbitrage_devices(bookings()))
+
+    def product(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """What ``build`` derives or, under ``from_stored``, the stored output called ``name``."""
+        return self.stored(name) if self.settings.from_stored else build()
 
     def requests(self, kind: str) -> DataFrame:
         """The investigators' requests of one kind: ``path``, ``node`` or ``device``."""

@@ -11,6 +11,7 @@ from ringsieve.extracts import account_bridge, business_lines, profile
 from ringsieve.extracts.bookings import Bookings, distinct_orders, with_order_keys
 from ringsieve.extracts.detail import OLDER_NAMES, order_detail
 from ringsieve.extracts.events import order_events
+from ringsieve.extracts.profile_files import profile_from_cells
 from ringsieve.extracts.reconciliation import reconcile_refunds
 from ringsieve.extracts.screening import screen_orders, screen_tightly
 from ringsieve.functions.expressions import named
@@ -44,6 +45,15 @@ def device_profile_export(spark: SparkSession, data_dir: str, settings: Settings
     return run.save("device_profile_export", run.profile)
 
 
+def profile_csv_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store a profile that was delivered as CSV, cleaned and typed, as the snapshot that scoring reads.
+
+    Here ``data_dir`` is not the warehouse but the folder of the ``<date>_base.csv`` deliveries; the latest counts.
+    """
+    cells = csv_files.read_cells(spark, csv_files.latest_path(spark, data_dir, "base"))
+    return Analysis(spark, data_dir, settings).save("device_profile_export", profile_from_cells(cells))
+
+
 def prescreen_tight(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Narrow the profiled devices to those with one core risk signal or any two signals."""
     return screen_tightly(Analysis(spark, data_dir, settings).profile)

@@ -43,7 +43,8 @@ def identity_gang_detection(
 
 def store_identity_gangs(run: Analysis, scope: str = "all", tiers: DataFrame | None = None) -> DataFrame:
     """Write the edges, the node membership and the gang list, and return the membership."""
-    edges = run.save("identity_edges", identity.identity_edges(identity.in_scope(run.profile, scope, tiers)))
+    scoped = identity.identity_edges(identity.in_scope(run.profile, scope, tiers))
+    edges = run.save("identity_edges" if scope == "all" else f"identity_edges_{scope}", scoped)
     membership = run.save("identity_gang_detection", identity.detect_gangs(edges, seed=run.settings.seed))
     run.save("identity_gang_list", identity.summarize_gangs(membership, tiers))
     return membership

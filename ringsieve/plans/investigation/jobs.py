@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings, log
 from ringsieve.scoring.rules import assess
 from ringsieve.session import materialize, small_frame
 
-CHECKED_OUTPUTS = ("device_profile_export", "identity_components", "community_orders")
+CHECKED_OUTPUTS = ("device_profile_export", "identity_components", "order_detail_export")
 
 
 def shortest_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -147,24 +147,21 @@ def risk_dashboard_view(spark: SparkSession, data_dir: str, settings: Settings =
 def data_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the stored profile, graph and orders of the as-of date before their results are published.
 
-    Outputs that are missing are reported and then produced. A failed check is logged for a person to
-    confirm; it does not stop the job.
+    Outputs that are missing are reported, and what the checks need of them is stored first. A failed check
+    is logged for a person to confirm; it does not stop the job.
     """
     run = Analysis(spark, data_dir, settings)
     missing = report_missing_outputs(run, CHECKED_OUTPUTS)
-
-    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return run.save(name, build()) if name in missing else run.stored(name)
-
-    run.profile = stored("device_profile_export", lambda: run.profile)
-    run.nodes = stored("identity_components", lambda: identity_components(run.edges))
-    orders = run.current.orders.select("order_no", "device_id", "status", "refund_apply_time")
-    return store_quality_report(run, stored("community_orders", lambda: community_orders(run, orders)))
-
-
-def community_orders(run: Analysis, orders: DataFrame) -> DataFrame:
-    """The orders of the devices that have a community."""
-    return lookup(orders, run.communities, "device_id", "left_semi")
+    if "device_profile_export" in missing:
+        run.save("device_profile_export", run.profile)
+    run.profile = run.stored("device_profile_export")
+    if "identity_components" in missing:
+        run.save("identity_components", identity_components(run.edges))
+    run.nodes = run.stored("identity_components")
+    if "order_detail_export" in missing:
+        orders = run.current.orders.select("order_no", "device_id", "status", "refund_apply_time")
+        return store_quality_report(run, run.save("checked_orders", orders))
+    return store_quality_report(run, run.stored("order_detail_export"))
 
 
 def report_missing_outputs(run: Analysis, expected: Sequence[str]) -> list[str]:
@@ -177,9 +174,11 @@ def report_missing_outputs(run: Analysis, expected: Sequence[str]) -> list[str]:
     return missing
 
 
-def store_quality_report(run: Analysis, detail: DataFrame) -> DataFrame:
-    """Check the profile and graph of ``run`` against ``detail``, write the report and log what failed."""
-    report = run.save("data_quality_report", quality.quality_report(run.profile, run.nodes, detail, run.tables["case_tags"]))
+def store_quality_report(run: Analysis, orders: DataFrame) -> DataFrame:
+    """Check the profile and graph of ``run`` against the current ``orders``, write the report and log what failed."""
+    detail = lookup(orders, run.communities, "device_id", "left_semi")
+    checks = quality.quality_report(run.profile, run.nodes, detail, run.tables["case_tags"])
+    report = run.save("data_quality_report", checks)
     for check in report.where("result = 'FAIL'").collect():
         log.warning("check %s failed (%d of %d) and needs confirming", check.check_name, check.observed, check.total)
     return report

@@ -17,7 +17,7 @@ from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings, log
 from ringsieve.plans.behavior.jobs import store_cabin_arbitrage, store_sequence_features
 from ringsieve.plans.extracts.jobs import store_order_detail
 from ringsieve.plans.gangs import jobs as gangs
-from ringsieve.plans.investigation.jobs import community_orders, report_missing_outputs, store_quality_report
+from ringsieve.plans.investigation.jobs import report_missing_outputs, store_quality_report
 from ringsieve.plans.runs.journal import Journal
 from ringsieve.plans.scoring.jobs import store_previous_tiers
 from ringsieve.plans.scoring.steps import store_scores
@@ -60,7 +60,7 @@ def current_period_run(
     journal.stage("route_graph_fusion", lambda: gangs.store_route_communities(run))
     journal.stage("fingerprint_gangs", lambda: _store_fingerprint_gangs(run, detail))
     journal.stage("cabin_arbitrage_devices", lambda: store_cabin_arbitrage(run))
-    journal.stage("data_quality_report", lambda: store_quality_report(run, community_orders(run, detail)))
+    journal.stage("data_quality_report", lambda: store_quality_report(run, detail))
 
     _publish(run, journal.names(), confirmed)
     return journal.entries()

@@ -10,7 +10,7 @@ from ringsieve.models import metrics
 from ringsieve.operators.joins import union_all
 from ringsieve.periods import CURRENT, PREVIOUS
 from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings
-from ringsieve.plans.scoring.steps import Scoring, sequence_study, store_scores
+from ringsieve.plans.scoring.steps import Scoring, scores_of, sequence_study, store_scores
 from ringsieve.scoring import anomaly, explanations, rules, supervised, tiers
 from ringsieve.scoring import sequence_study as study
 from ringsieve.scoring.features import feature_matrix
@@ -124,7 +124,7 @@ def store_previous_tiers(run: Analysis) -> DataFrame:
 def model_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how far the six models agree; voters that always agree are one voter counted twice."""
     run = Analysis(spark, data_dir, settings)
-    return run.save("model_agreement", metrics.vote_agreement(Scoring(run).scores(), tiers.VOTES))
+    return run.save("model_agreement", metrics.vote_agreement(scores_of(run), tiers.VOTES))
 
 
 def shapley_global_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -147,10 +147,10 @@ def surrogate_rules(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Summarize the six models' majority vote as a few rules that an analyst can read and apply."""
     run = Analysis(spark, data_dir, settings)
     scoring = Scoring(run)
-    leaves = explanations.surrogate_rules(
-        scoring.devices, scoring.scores(), scoring.features, run.model_folder("surrogate_tree"), seed=settings.seed
-    )
-    explanations.rules_as_text(leaves).write.text(run.store.snapshot("surrogate_rules_text", settings.as_of).next_folder())
+    scores, tree_path = run.product("device_risk_scoring", scoring.scores), run.model_folder("surrogate_tree")
+    leaves = explanations.surrogate_rules(scoring.devices, scores, scoring.features, tree_path, seed=settings.seed)
+    text_folder = run.store.snapshot("surrogate_rules_text", settings.as_of).next_folder()
+    explanations.rules_as_text(leaves).write.text(text_folder)
     return run.save("surrogate_rules", leaves)
 
 
@@ -183,7 +183,7 @@ def tier_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Show which devices would change tier if the sequence models replaced the six-model vote."""
     run = Analysis(spark, data_dir, settings)
     run.pin_profile()
-    old, new = run.together(lambda: Scoring(run).scores(), lambda: sequence_study(run).tiers())
+    old, new = run.together(lambda: scores_of(run), lambda: sequence_study(run).tiers())
     stored = run.save("tier_migration", tiers.tier_migration(old, new))
     run.report(tiers.migration_reports(stored))
     return stored

@@ -87,6 +87,11 @@ class Scoring:
         return scores
 
 
+def scores_of(run: Analysis) -> DataFrame:
+    """The six-model score table for the profile of ``run``."""
+    return run.product("device_risk_scoring", lambda: Scoring(run).scores())
+
+
 def store_scores(run: Analysis) -> DataFrame:
     """Score the profile of ``run``; write the scores, worst first, and report how they are distributed."""
     stored = run.save("device_risk_scoring", tiers.worst_first(Scoring(run).scores()))

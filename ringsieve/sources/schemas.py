@@ -1,9 +1,11 @@
-"""Declared schemas of the input tables and of the order detail."""
+"""Declared schemas of the input tables, the device profile and the order detail."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -27,6 +29,8 @@ MONEY = DecimalType(18, 2)
 DATE = DateType()
 TIME = TimestampNTZType()
 
+PROFILE_PREFIX = "flight_"
+
 
 class SchemaError(ValueError):
     """An input does not have the columns that a job needs."""
@@ -39,8 +43,17 @@ def require_columns(source: str, present: Iterable[str], required: Iterable[str]
         raise SchemaError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
-def _schema(*groups: tuple[DataType, str]) -> StructType:
-    return StructType([StructField(name, data_type) for data_type, names in groups for name in names.split()])
+def conform(source: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns of ``rows`` in their declared types; a missing or unconvertible one is an error."""
+    require_columns(source, rows.columns, schema.names)
+    try:
+        return rows.to(schema)
+    except AnalysisException as error:
+        raise SchemaError(f"{source} has a column of the wrong type: {error.getMessage()}") from error
+
+
+def _schema(*groups: tuple[DataType, str], prefix: str = "") -> StructType:
+    return StructType([StructField(prefix + name, data_type) for data_type, names in groups for name in names.split()])
 
 
 INPUT_SCHEMAS = {
@@ -86,6 +99,31 @@ INPUT_SCHEMAS = {
     "case_tags": _schema((TEXT, "device_id risk_tags")),
 }
 
+ORDER_METRICS = _schema(
+    (LONG, "total_order_cnt pay_ok_order_cnt ticket_success_order_cnt cancel_order_cnt refund_order_cnt gq_order_cnt"),
+    (MONEY, "pay_ok_order_amount max_order_amount pr_total_pay refund_amount comp_total_amount"),
+    (LONG, "min_refund_pay_interval_sec max_refund_pay_interval_sec"),
+    (DOUBLE, "avg_refund_pay_interval_sec"),
+    (LONG, "cardinality_refund_pay_time_diff"),
+    prefix=PROFILE_PREFIX,
+)
+BOOKING_METRICS = _schema(
+    (DOUBLE, "avg_discount min_discount pre_day_avg flight_size_avg"),
+    (MONEY, "add_price_sum pricedepth_sum voucher_sum express_price_sum service_fee_sum exp_cut_sum"),
+    (MONEY, "adult_price_sum adult_tax_sum"),
+    (LONG, "bottom_price_order_cnt voucher_order_cnt scalper_cnt gp_cnt dxpd_cnt new_cnt fenxiao_cnt intercept_cnt"),
+    (LONG, "combine_order_cnt night_order_cnt weekend_order_cnt distinct_dep_city_cnt distinct_arr_city_cnt"),
+    prefix=PROFILE_PREFIX,
+)
+IDENTITY_METRICS = _schema(
+    (LONG, "distinct_user_id_cnt distinct_username_cnt distinct_mobile_cnt distinct_email_cnt distinct_pay_tool_cnt"),
+    (LONG, "distinct_ip_cnt uid_card_num_cnt uid_distinct_card_num_cnt"),
+    (LONG, "uid_passenger_mobile_cnt uid_distinct_passenger_mobile_cnt"),
+    (TEXTS, "distinct_user_id pay_tool_detail uid_card_info passenger_mobile_info"),
+    prefix=PROFILE_PREFIX,
+)
+PROFILE_SCHEMA = StructType([StructField("device_id", TEXT), *ORDER_METRICS, *BOOKING_METRICS, *IDENTITY_METRICS])
+
 ORDER_DETAIL_SCHEMA = _schema(
     (TEXT, "order_no period_name device_id order_key user_order_no user_id"),
     (TIME, "create_time pay_time ticket_time refund_apply_time refund_complete_time last_updated"),

@@ -14,12 +14,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringsieve.operators.joins import union_all
 from ringsieve.periods import ALL_DATES, Period
 from ringsieve.session import scratch_folder
 from ringsieve.sources import folders
-from ringsieve.sources.schemas import require_columns
+from ringsieve.sources.schemas import conform
 
 _OPEN_END = "open"
 
@@ -47,11 +48,9 @@ class Table:
         """The rows of the last finished write."""
         return self.spark.read.parquet(self.current_folder())
 
-    def read_columns(self, columns: Sequence[str]) -> DataFrame:
-        """The given columns of :meth:`read`, failing if the stored table lacks any."""
-        stored = self.read()
-        require_columns(self.path, stored.columns, columns)
-        return stored.select(*columns)
+    def read_as(self, schema: StructType) -> DataFrame:
+        """The rows of :meth:`read` in a declared schema, failing if they do not fit it."""
+        return conform(self.path, self.read(), schema)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return the rows as read back from it."""

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ringsieve.session import concurrently
 from ringsieve.sources import folders
-from ringsieve.sources.schemas import INPUT_SCHEMAS, SchemaError, require_columns
+from ringsieve.sources.schemas import INPUT_SCHEMAS, conform
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -54,10 +53,4 @@ class Warehouse(Mapping[str, DataFrame]):
         return f"{self.folder}/{name}.parquet"
 
     def _open(self, name: str) -> DataFrame:
-        schema = INPUT_SCHEMAS[name]
-        stored = self.spark.read.parquet(self._path(name))
-        require_columns(name, stored.columns, schema.names)
-        try:
-            return stored.to(schema)
-        except AnalysisException as error:
-            raise SchemaError(f"{name} has a column of the wrong type: {error.getMessage()}") from error
+        return conform(name, self.spark.read.parquet(self._path(name)), INPUT_SCHEMAS[name])

@@ -1,5 +1,6 @@
 """Hand-computed cases for the profile, the order detail, the event log, line files and the account bridge."""
 
+import csv
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -13,6 +14,8 @@ from ringsieve.extracts.profile import device_profile
 from ringsieve.functions import parsing, text
 from ringsieve.periods import Period
 from ringsieve.plans.extracts import jobs
+from ringsieve.plans.gangs.jobs import identity_gang_detection
+from ringsieve.sources.schemas import PROFILE_SCHEMA
 from ringsieve.sources.store import Store
 from ringsieve.sources.warehouse import Warehouse
 from tests.support import DAY, NOON, as_table, deliver, frame, keyed, order, records, ticket, write_warehouse
@@ -139,6 +142,28 @@ def test_the_window_follows_the_settings_and_each_date_keeps_its_snapshot(spark,
     assert Store(spark, settings.output_dir).snapshot_dates("device_profile_export") == [short.as_of, settings.as_of]
 
 
+def test_a_delivered_profile_is_cleaned_typed_and_usable_without_a_warehouse(spark, tmp_path, settings):
+    rows = [
+        {"device_id": " 007", "flight_total_order_cnt": "6.0", "flight_uid_card_info": "['x', 'null', ' y']"},
+        {"device_id": "007", "flight_total_order_cnt": "9"},
+        {"device_id": "b", "flight_avg_discount": "inf", "flight_min_discount": "5e-1", "flight_uid_card_info": "[]"},
+        {"device_id": "N/A"},
+    ]
+    with open(tmp_path / "26.08.27_base.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.DictWriter(file, [*PROFILE_SCHEMA.names, "extra"])
+        writer.writeheader()
+        writer.writerows(rows)
+
+    profile = records(jobs.profile_csv_import(spark, str(tmp_path), settings).orderBy("device_id"))
+    gangs = identity_gang_detection(spark, str(tmp_path), replace(settings, from_stored=True))
+
+    assert [{name: value for name, value in row.items() if value is not None} for row in profile] == [
+        {"device_id": "007", "flight_total_order_cnt": 6, "flight_uid_card_info": ["x", "y"]},
+        {"device_id": "b", "flight_min_discount": 0.5},
+    ]
+    assert gangs.where("community_id = 0").count() == 3
+
+
 def test_the_detail_catches_late_payments_and_honours_a_device_list(spark, warehouse, settings):
     old = order("listed", order_no="old", dt=date(2026, 5, 28))
     folder = warehouse(
