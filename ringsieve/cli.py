@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from ringsieve.investigation.devices import with_tiers
 from ringsieve.periods import PERIOD_DAYS
 from ringsieve.plans.analysis import DEFAULTS, Settings
 from ringsieve.plans.catalog import JOBS
@@ -33,6 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--days", type=int, default=PERIOD_DAYS, help="length of a period")
     shared.add_argument("--seed", type=int, default=DEFAULTS.seed)
     shared.add_argument("--from-stored", action="store_true", help="build on the outputs of a finished run")
+    shared.add_argument("--with-tiers", action="store_true", help="add each returned device's stored risk tier")
     shared.add_argument("--save", action="store_true", help="also store the returned rows, under results/<job>")
     shared.add_argument("--show", type=int, default=20, help="how many of the returned rows to print")
 
@@ -51,14 +53,17 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir, save, show = (options.pop(key) for key in ("job", "input", "save", "show"))
+    name, data_dir, tiers, save, show = (options.pop(key) for key in ("job", "input", "with_tiers", "save", "show"))
     settings = Settings(**{key: options.pop(key) for key in ("as_of", "days", "output_dir", "seed", "from_stored")})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringsieve").setLevel(logging.INFO)
 
     spark = build_session(f"ringsieve {name}")
     rows = JOBS[name](spark, data_dir, settings, **options)
+    store = Store(spark, settings.output_dir)
+    if tiers:
+        rows = with_tiers(rows, store.latest("device_risk_scoring", settings.as_of).read())
     if save:
-        rows = Store(spark, settings.output_dir).snapshot(f"results/{name}", settings.as_of).write(rows)
+        rows = store.snapshot(f"results/{name}", settings.as_of).write(rows)
     if show:
         rows.show(show, truncate=40)

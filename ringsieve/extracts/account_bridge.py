@@ -32,11 +32,16 @@ def pending_loads(raw_orders: DataFrame, bridge: KeyedTable) -> list[Period]:
     return [Period(first_day, last_day) for _, first_day, last_day in sorted(months.collect())]
 
 
+def device_accounts(raw_orders: DataFrame) -> DataFrame:
+    """One row per device and clean account, with the number of their orders and when they were seen."""
+    rows = device_rows(raw_orders).withColumn("user_id", cleaned("user_id")).where("user_id IS NOT NULL")
+    totals = {name: total for name, (total, _) in _COLUMNS.items()}
+    return distinct_orders(rows).groupBy(*BRIDGE_KEYS).agg(*named(**totals))
+
+
 def merge_load(raw_orders: DataFrame, bridge: KeyedTable, load: Period) -> bool:
     """Add the orders of ``load`` to the pairs they touch. False if that load had been merged before."""
-    rows = device_rows(raw_orders.where(load.contains("dt"))).withColumn("user_id", cleaned("user_id"))
-    orders = distinct_orders(rows.where("user_id IS NOT NULL"))
-    pairs = orders.groupBy(*BRIDGE_KEYS).agg(*named(**{name: total for name, (total, _) in _COLUMNS.items()}))
+    pairs = device_accounts(raw_orders.where(load.contains("dt")))
     if bridge.exists():
         stored = bridge.read().selectExpr(*BRIDGE_KEYS, f"struct({', '.join(_COLUMNS)}) AS stored")
         merged = named(**{name: merge for name, (_, merge) in _COLUMNS.items()})

@@ -25,9 +25,8 @@ _WALLET_ID = r'thirdUid":"([^"]*)"'
 
 def with_order_keys(raw_orders: DataFrame) -> DataFrame:
     """Add ``device_id``, ``order_amount`` and the ``order_key`` under which tickets and claims are filed."""
-    return raw_orders.selectExpr(
-        "*", "uid AS device_id", "total_price AS order_amount", "if(dom_inter = 1, main_order_no, order_no) AS order_key"
-    )
+    order_key = "if(dom_inter = 1, main_order_no, order_no)"
+    return raw_orders.select("*", *named(device_id="uid", order_amount="total_price", order_key=order_key))
 
 
 def device_rows(raw_orders: DataFrame) -> DataFrame:
@@ -40,7 +39,8 @@ def distinct_orders(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows.dropDuplicates(["order_no"])
     # Spelt as an aggregate, because Spark does not reuse the shuffles that follow a dropDuplicates.
-    return rows.groupBy("order_no").agg(*named(**{name: f"first({name})" for name in rows.columns if name != "order_no"}))
+    any_copy = {name: f"first({name})" for name in rows.columns if name != "order_no"}
+    return rows.groupBy("order_no").agg(*named(**any_copy))
 
 
 def attach(orders: DataFrame, key: str, *tables: DataFrame) -> DataFrame:

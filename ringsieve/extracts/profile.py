@@ -94,7 +94,7 @@ _IDENTITY_COUNTS = {
 
 def order_metrics(bookings: Bookings) -> DataFrame:
     """Per device: orders by outcome, money paid, refunded and compensated, and how soon refunds follow payment."""
-    orders = attach(attach(bookings.orders, "order_key", bookings.compensations), "user_order_no", bookings.ledger)
+    orders = _priced_orders(bookings)
     return join_all("device_id", _totals(orders, _ORDER_TOTALS), _distinct(bookings, _ORDER_DISTINCT))
 
 
@@ -115,9 +115,11 @@ def identity_metrics(bookings: Bookings, list_limit: int = LIST_LIMIT) -> DataFr
 
 
 def device_profile(bookings: Bookings, list_limit: int = LIST_LIMIT) -> DataFrame:
-    """Order, booking and identity metrics of every device with an order in the period, unscreened."""
-    booked = attach(bookings.orders, "order_key", bookings.compensations, _passenger_counts(bookings))
-    orders = attach(booked, "user_order_no", bookings.ledger)
+    """Order, booking and identity metrics of every device with an order in the period, unscreened.
+
+    Each part is a left join on unique keys, which Spark drops from the plan when none of its columns is used.
+    """
+    orders = attach(_priced_orders(bookings), "order_key", _passenger_counts(bookings))
     return join_all(
         "device_id",
         _totals(orders, _ORDER_TOTALS | _BOOKING_TOTALS | _PASSENGER_TOTALS),
@@ -126,6 +128,10 @@ def device_profile(bookings: Bookings, list_limit: int = LIST_LIMIT) -> DataFram
     ).select(*PROFILE_SCHEMA.names)
 
 
+def _priced_orders(bookings: Bookings) -> DataFrame:
+    return attach(attach(bookings.orders, "order_key", bookings.compensations), "user_order_no", bookings.ledger)
+
+
 def _totals(orders: DataFrame, aggregates: dict[str, str]) -> DataFrame:
     return orders.groupBy("device_id").agg(*named(PROFILE_PREFIX, **aggregates))
 

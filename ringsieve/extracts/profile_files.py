@@ -25,7 +25,8 @@ def profile_from_cells(cells: DataFrame) -> DataFrame:
     are null when none of their elements remains. Of a repeated device the first row counts.
     """
     require_columns("the profile file", cells.columns, PROFILE_SCHEMA.names)
-    clean = cells.select(F.monotonically_increasing_id().alias("line"), *(cleaned(name).alias(name) for name in PROFILE_SCHEMA.names))
-    devices = first_per_key(clean.where("device_id IS NOT NULL"), ["device_id"], "line")
+    clean = cells.select(*(cleaned(name).alias(name) for name in PROFILE_SCHEMA.names))
+    numbered = clean.withColumn("line", F.monotonically_increasing_id())
+    devices = first_per_key(numbered.where("device_id IS NOT NULL"), ["device_id"], "line")
     metrics = [_PARSERS[field.dataType](F.col(field.name)).alias(field.name) for field in PROFILE_SCHEMA[1:]]
     return devices.select("device_id", *metrics)

@@ -49,7 +49,9 @@ class PeriodGangs:
         return cls(materialize(gangs.selectExpr("prev_gang AS gang", "device_id")), rows, tickets)
 
     @classmethod
-    def by_communities(cls, communities: DataFrame, rows: DataFrame, tickets: DataFrame, min_devices: int = 3) -> PeriodGangs:
+    def by_communities(
+        cls, communities: DataFrame, rows: DataFrame, tickets: DataFrame, min_devices: int = 3
+    ) -> PeriodGangs:
         """Take the communities with at least ``min_devices`` devices as the gangs."""
         large = communities.groupBy("community").count().where(f"count >= {min_devices}")
         members = lookup(communities, large, "community", "left_semi")
@@ -168,7 +170,8 @@ def escaped_gangs(previous: PeriodGangs, current_orders: DataFrame, current_tick
 def device_survival(previous_orders: DataFrame, current_orders: DataFrame) -> DataFrame:
     """One row: the devices of each period, those of both, and their share of the previous period's."""
     seen = union_all(
-        previous_orders.selectExpr("device_id", "true AS earlier"), current_orders.selectExpr("device_id", "true AS later")
+        previous_orders.selectExpr("device_id", "true AS earlier"),
+        current_orders.selectExpr("device_id", "true AS later"),
     )
     both = "count_if(earlier AND later)"
     return (

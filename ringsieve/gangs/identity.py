@@ -49,7 +49,8 @@ def identity_edges(profile: DataFrame) -> DataFrame:
     values = lists.selectExpr("*", "explode(spellings) AS spelling").withColumn("entity_value", cleaned("spelling"))
     return (
         values.where("entity_value IS NOT NULL")
-        .groupBy("device_id", *named(entity_node="concat(entity_type, '::', entity_value)"), "entity_type", "entity_value")
+        .select("*", *named(entity_node="concat(entity_type, '::', entity_value)"))
+        .groupBy("device_id", "entity_node", "entity_type", "entity_value")
         .agg(*named(weight="count(*)"))
     )
 

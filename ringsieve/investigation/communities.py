@@ -97,11 +97,8 @@ def gang_subgraphs(edges: DataFrame, nodes: DataFrame, max_nodes: int = 200) ->
     arcs = both_directions(as_graph(edges)).toDF("node", "neighbor")
     toward = lookup(arcs, members.selectExpr("node AS neighbor", "community"), "neighbor", "inner")
     degrees = toward.groupBy("node", "community").agg(*named(degree="count(*)"))
-    kept = materialize(
-        top_rows(
-            members.join(degrees, ["node", "community"]), ["community"], [F.desc("degree"), "node"], max_nodes, "node_rank"
-        )
-    )
+    ranked = members.join(degrees, ["node", "community"])
+    kept = materialize(top_rows(ranked, ["community"], [F.desc("degree"), "node"], max_nodes, "node_rank"))
     to_kept = lookup(arcs, kept.selectExpr("node AS neighbor", "community"), "neighbor", "inner")
     links = to_kept.groupBy("node", "community").agg(*named(linked="sort_array(collect_list(neighbor))"))
     return kept.join(links, ["node", "community"], "left").selectExpr(
@@ -180,7 +177,9 @@ def top_devices(assessed: DataFrame, communities: DataFrame, limit: int = 50) ->
         "device_rank",
     )
     sizes = communities.groupBy("community").agg(*named(device_cnt="count(*)"))
-    return leaders.join(sizes, "community").select("community", "sort_key", "device_rank", "device_id", "device_cnt", *shown)
+    return leaders.join(sizes, "community").select(
+        "community", "sort_key", "device_rank", "device_id", "device_cnt", *shown
+    )
 
 
 def activity_matrix(orders: DataFrame, communities: DataFrame, max_devices: int = 150) -> DataFrame:

@@ -112,7 +112,9 @@ def device_identities(requests: DataFrame, edges: DataFrame, communities: DataFr
 def requested_pages(requests: DataFrame) -> DataFrame:
     """``request_id``, ``device_id``, ``period_name`` and ``page_no``, defaulting to the current period's first page."""
     period = f"if(period_name = '{PREVIOUS}', '{PREVIOUS}', '{CURRENT}')"
-    return requests.select("request_id", *named(device_id="value_a", period_name=period, page_no="greatest(page_no, 1)"))
+    return requests.select(
+        "request_id", *named(device_id="value_a", period_name=period, page_no="greatest(page_no, 1)")
+    )
 
 
 def order_pages(pages: DataFrame, detail: DataFrame, page_size: int = 50, list_size: int = 5) -> DataFrame:

@@ -26,9 +26,8 @@ def watchlist_matches(orders: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     is_wildcard = "listed RLIKE '[xX]'"
     exact = entries.where(f"NOT {is_wildcard}").groupBy(*named(ip="listed")).agg(*named(exact="min(entry)"))
-    wildcards = (
-        entries.where(is_wildcard).groupBy(*named(network="substring_index(listed, '.', 2)")).agg(*named(wild="min(entry)"))
-    )
+    networks = entries.where(is_wildcard).groupBy(*named(network="substring_index(listed, '.', 2)"))
+    wildcards = networks.agg(*named(wild="min(entry)"))
     addressed = (
         orders.withColumn("ip", cleaned("ip"))
         .where("ip IS NOT NULL")
@@ -51,7 +50,8 @@ def watchlist_matches(orders: DataFrame, watchlist: DataFrame) -> DataFrame:
 def watchlist_rollup(matches: DataFrame, communities: DataFrame, names_listed: int = 3) -> DataFrame:
     """Totals of the matches overall, per community and per device, each with its first entry names."""
     group = ["level_name", "group_id"]
-    levels = stacked(*group, total="'all'", community=f"coalesce(string(community), '{NO_COMMUNITY}')", device="device_id")
+    community = f"coalesce(string(community), '{NO_COMMUNITY}')"
+    levels = stacked(*group, total="'all'", community=community, device="device_id")
     rows = materialize(lookup(matches, communities, "device_id")).select("*", levels)
     totals = rows.groupBy(*group).agg(
         *named(
@@ -64,8 +64,8 @@ def watchlist_rollup(matches: DataFrame, communities: DataFrame, names_listed: i
             last_time="max(create_time)",
         )
     )
-    names = smallest_values(rows.select(*group, "entry_name").distinct(), group, "entry_name", names_listed, "entry_names")
-    return join_all(group, totals, names)
+    names = rows.select(*group, "entry_name").distinct()
+    return join_all(group, totals, smallest_values(names, group, "entry_name", names_listed, "entry_names"))
 
 
 def daily_entry_totals(matches: DataFrame) -> DataFrame:

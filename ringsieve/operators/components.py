@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         remaining = spool(relabel_edges(remaining, leaders).distinct())
         contractions.append(leaders)
 
-    labels = remaining.repartition(1).mapInArrow(_spanning_stars, _EDGE_SCHEMA).toDF("node", "leader")
+    labels = remaining.coalesce(1).mapInArrow(_spanning_stars, _EDGE_SCHEMA).toDF("node", "leader")
     if not contractions:
         return materialize(labels.toDF("node", "component"))
     for leaders in reversed(contractions):

@@ -45,7 +45,9 @@ def _optimise(links: Links, strength: list[float], penalty: float, shuffler: ran
             return worth, homes
 
 
-def _improve(links: Links, strength: list[float], homes: list[int], penalty: float, shuffler: random.Random) -> list[int]:
+def _improve(
+    links: Links, strength: list[float], homes: list[int], penalty: float, shuffler: random.Random
+) -> list[int]:
     homes = _connected_pieces(links, _move_nodes(links, strength, list(homes), penalty, shuffler))
     count = max(homes) + 1
     if count == len(links):

@@ -57,7 +57,8 @@ def best_paths(
 
 def _usable_edges(edges: DataFrame, questions: DataFrame) -> DataFrame:
     """Drop components that nobody asks about, and dead ends at which no question starts or stops."""
-    relevant = lookup(edges.select("component", "src", "dst"), questions.select("component").distinct(), "component", "left_semi")
+    asked_about = questions.select("component").distinct()
+    relevant = lookup(edges.select("component", "src", "dst"), asked_about, "component", "left_semi")
     passable = (
         union_all(relevant.select("src", "dst"), questions.selectExpr("source AS src", "target AS dst"))
         .selectExpr("explode(array(src, dst)) AS node")
@@ -95,7 +96,9 @@ def _search_by_joins(graph: DataFrame, questions: DataFrame, max_paths: int, max
             "src AS node", "dst AS next", "next_degree"
         )
     )
-    searches = questions.selectExpr("source", "target", "array(source) AS root", "CAST(array() AS ARRAY<STRING>) AS barred")
+    searches = questions.selectExpr(
+        "source", "target", "array(source) AS root", "CAST(array() AS ARRAY<STRING>) AS barred"
+    )
     answers, runners_up = [], []
     for path_no in range(1, max_paths + 1):
         found = spool(union_all(*_run_searches(arcs, degrees, searches, max_hops), *runners_up))

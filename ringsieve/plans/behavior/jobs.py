@@ -117,7 +117,9 @@ def rolling_user_features(spark: SparkSession, data_dir: str, settings: Settings
     return rolling.rolling_user_features(distinct_orders(with_order_keys(raw_orders)))
 
 
-def device_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, size: int = 20_000) -> DataFrame:
+def device_sample(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, size: int = 20_000
+) -> DataFrame:
     """Draw a repeatable uniform sample of exactly ``size`` devices, for trial runs and manual checks."""
     devices = Analysis(spark, data_dir, settings).history.orders.groupBy("device_id").agg(*named(order_cnt="count(*)"))
     return draw_sample(devices, "device_id", size, settings.seed)

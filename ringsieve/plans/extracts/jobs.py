@@ -93,7 +93,8 @@ def order_detail_export(
     """
     run = Analysis(spark, data_dir, settings)
     if previous_start_offset is not None:
-        run.periods[PREVIOUS] = Bookings(run.tables, Period.before(settings.as_of, previous_start_offset, settings.days))
+        earlier = Period.before(settings.as_of, previous_start_offset, settings.days)
+        run.periods[PREVIOUS] = Bookings(run.tables, earlier)
     return store_order_detail(run, None if device_list is None else devices_with_community(device_list))
 
 
@@ -119,7 +120,9 @@ def detail_csv_handoff(spark: SparkSession, data_dir: str, settings: Settings =
     return csv_files.read_csv(spark, csv_files.latest_path(spark, delivery, "detail"), ORDER_DETAIL_SCHEMA, OLDER_NAMES)
 
 
-def export_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, skip_snapshots: int = 0) -> DataFrame:
+def export_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, skip_snapshots: int = 0
+) -> DataFrame:
     """Turn the latest device file of each other business line into a typed table with one row per device.
 
     ``skip_snapshots=1`` takes each line's file before its latest instead.
@@ -168,4 +171,4 @@ def device_account_bridge_upsert(spark: SparkSession, data_dir: str, settings: S
     for load in account_bridge.pending_loads(raw_orders, bridge):
         account_bridge.merge_load(raw_orders, bridge, load)
         log.info("merged the orders loaded from %s to %s", load.first_day, load.last_day)
-    return bridge.read()
+    return bridge.read() if bridge.exists() else account_bridge.device_accounts(raw_orders)

@@ -28,7 +28,12 @@ def identity_components(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def identity_gang_detection(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, scope: str = "all", tiers: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    scope: str = "all",
+    tiers: DataFrame | None = None,
 ) -> DataFrame:
     """Find gangs as modularity communities of the identity graph; store the edges, members and gang list.
 

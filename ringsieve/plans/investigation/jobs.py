@@ -10,11 +10,12 @@ from ringsieve.behavior.rolling import WINDOW_DAYS
 from ringsieve.extracts.bookings import Bookings
 from ringsieve.extracts.detail import order_detail
 from ringsieve.gangs import fingerprints, tags
-from ringsieve.gangs.identity import identity_components
+from ringsieve.gangs.identity import detect_gangs, identity_components
 from ringsieve.investigation import communities, devices, lookups, quality, watchlist
 from ringsieve.operators.joins import lookup, union_all
 from ringsieve.periods import Period
 from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings, log
+from ringsieve.plans.scoring.steps import scores_of
 from ringsieve.scoring.rules import assess
 from ringsieve.session import materialize, small_frame
 
@@ -55,11 +56,24 @@ def device_order_pages(spark: SparkSession, data_dir: str, settings: Settings =
     return lookups.order_pages(pages, detail)
 
 
-def gang_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank the identity communities by size with their make-up and members, and report the graph's totals."""
+def gang_list(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    page: int | None = None,
+    high_risk_only: bool = False,
+) -> DataFrame:
+    """Rank the identity communities by size with their make-up and members, and report the graph's totals.
+
+    All gangs are returned, unless a ``page`` of twenty or only the high-risk ones are asked for.
+    """
     run = Analysis(spark, data_dir, settings)
-    run.report({"identity_graph_totals": communities.graph_totals(run.nodes)})
-    return communities.gang_list(run.nodes)
+    totals = {"identity_graph_totals": communities.graph_totals(run.nodes)}
+    gangs, _ = run.together(lambda: communities.gang_list(run.nodes), lambda: run.report(totals))
+    if high_risk_only:
+        gangs = gangs.where("is_high_risk_gang = 1")
+    return gangs if page is None else gangs.where(gangs.page_no == page)
 
 
 def identity_graph_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +87,9 @@ def gang_subgraphs(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return communities.gang_subgraphs(run.edges, run.nodes)
 
 
-def community_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, by: str = "comp") -> DataFrame:
+def community_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, by: str = "comp"
+) -> DataFrame:
     """Total each community's orders, money and rule hits, to take on the costliest first.
 
     ``by`` ranks them by ``comp``, ``refund``, ``order``, ``device``, ``scalper`` or ``intercept``.
@@ -116,7 +132,8 @@ def _watchlist_matches(run: Analysis) -> DataFrame:
 def watchlist_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the orders from listed addresses overall, per community and per device."""
     run = Analysis(spark, data_dir, settings)
-    return watchlist.watchlist_rollup(*run.together(lambda: materialize(_watchlist_matches(run)), lambda: run.communities))
+    matches, placed = run.together(lambda: materialize(_watchlist_matches(run)), lambda: run.communities)
+    return watchlist.watchlist_rollup(matches, placed)
 
 
 def device_badges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -137,6 +154,24 @@ def device_badges(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return devices.device_badges(profile, tagged, machine_flags, crossing, cabins)
 
 
+def merged_device_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the one table that analysts work from: each device's profile with its gang, scores and tier."""
+    run = Analysis(spark, data_dir, settings)
+    run.pin_profile()
+    membership, scores = run.together(
+        lambda: run.product("identity_gang_detection", lambda: detect_gangs(run.edges, seed=settings.seed)),
+        lambda: scores_of(run),
+    )
+    return store_merged_report(run, membership, scores)
+
+
+def store_merged_report(run: Analysis, membership: DataFrame, scores: DataFrame) -> DataFrame:
+    """Write the merged report and its list of medium and high risk devices, and return the report."""
+    stored = run.save("merged_device_report", devices.merged_report(run.profile, membership, scores))
+    run.save("risky_device_list", devices.risky_devices(stored))
+    return stored
+
+
 def risk_dashboard_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the dashboard's table: each profiled device's broken rules beside its recent activity."""
     run = Analysis(spark, data_dir, settings)

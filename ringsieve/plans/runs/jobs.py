@@ -11,13 +11,12 @@ from ringsieve.functions.orders import TIMED
 from ringsieve.gangs.evolution import PeriodGangs
 from ringsieve.gangs.fingerprints import Habits
 from ringsieve.gangs.identity import device_communities, identity_components
-from ringsieve.investigation.devices import merged_report, risky_devices
 from ringsieve.periods import PREVIOUS
 from ringsieve.plans.analysis import DEFAULTS, Analysis, Settings, log
 from ringsieve.plans.behavior.jobs import store_cabin_arbitrage, store_sequence_features
 from ringsieve.plans.extracts.jobs import store_order_detail
 from ringsieve.plans.gangs import jobs as gangs
-from ringsieve.plans.investigation.jobs import report_missing_outputs, store_quality_report
+from ringsieve.plans.investigation.jobs import report_missing_outputs, store_merged_report, store_quality_report
 from ringsieve.plans.runs.journal import Journal
 from ringsieve.plans.scoring.jobs import store_previous_tiers
 from ringsieve.plans.scoring.steps import store_scores
@@ -47,9 +46,10 @@ def current_period_run(
     journal.stage("device_profile_export", lambda: run.save("device_profile_export", run.profile))
     run.use_stored_profile()
     journal.stage("device_risk_scoring", lambda: store_scores(run))
-    journal.stage("identity_gang_detection", lambda: _store_graph(run))
-    run.nodes = run.stored("identity_components")
-    journal.stage("merged_device_report", lambda: _store_merged_report(run))
+    scores = run.stored("device_risk_scoring")
+    journal.stage("identity_gang_detection", lambda: _store_graph(run, scores))
+    membership, run.nodes = run.stored("identity_gang_detection"), run.stored("identity_components")
+    journal.stage("merged_device_report", lambda: store_merged_report(run, membership, scores))
 
     journal.stage("order_detail_export", lambda: store_order_detail(run))
     detail = run.stored("order_detail_export")
@@ -66,21 +66,12 @@ def current_period_run(
     return journal.entries()
 
 
-def _store_graph(run: Analysis) -> DataFrame:
-    membership, _ = run.together(
-        lambda: gangs.store_identity_gangs(run, tiers=run.stored("device_risk_scoring")),
-        lambda: run.save("identity_components", identity_components(run.edges)),
-    )
+def _store_graph(run: Analysis, scores: DataFrame) -> DataFrame:
+    membership = gangs.store_identity_gangs(run, tiers=scores)
+    run.save("identity_components", identity_components(run.stored("identity_edges")))
     return membership
 
 
-def _store_merged_report(run: Analysis) -> DataFrame:
-    merged = merged_report(run.profile, run.stored("identity_gang_detection"), run.stored("device_risk_scoring"))
-    stored = run.save("merged_device_report", merged)
-    run.save("risky_device_list", risky_devices(stored))
-    return stored
-
-
 def _store_fingerprint_gangs(run: Analysis, detail: DataFrame) -> DataFrame:
     run.habits = Habits.of(detail.where(TIMED), detail_tickets(detail))
     return gangs.store_fingerprint_gangs(run)

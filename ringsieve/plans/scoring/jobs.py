@@ -135,7 +135,9 @@ def shapley_global_importance(spark: SparkSession, data_dir: str, settings: Sett
     return run.save("shapley_global_importance", importance)
 
 
-def shapley_top_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, top: int = 10) -> DataFrame:
+def shapley_top_devices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, top: int = 10
+) -> DataFrame:
     """Explain, feature by feature, the ``top`` devices that the boosted classifier finds most risky."""
     run = Analysis(spark, data_dir, settings)
     scoring = Scoring(run)
@@ -190,7 +192,7 @@ def tier_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def marker_enrichment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge the fused score by how strongly its top devices are enriched in hard business markers."""
+    """Rate the fused score by how strongly its top devices are enriched in hard business markers."""
     run = Analysis(spark, data_dir, settings)
     profile = run.pin_profile()
     scored, nodes = run.together(lambda: sequence_study(run).tiers(), lambda: run.nodes)

@@ -79,7 +79,9 @@ class Scoring:
             self.run.save("models/standardized_devices", self.standardized.select("device_id", "filled", "z_scores"))
             return [materialize(self.one_class_votes()), materialize(self.local_outlier_votes())]
 
-        classifiers, isolation, by_distance = self.run.together(self.supervised_votes, self.isolation_votes, distance_votes)
+        classifiers, isolation, by_distance = self.run.together(
+            self.supervised_votes, self.isolation_votes, distance_votes
+        )
         scores = materialize(tiers.combine_votes(self.devices, [isolation, *by_distance, classifiers]))
         scored, profiled = scores.count(), self.devices.count()
         if scored != profiled:

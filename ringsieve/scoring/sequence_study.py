@@ -64,7 +64,9 @@ _FEATURE_GROUP = f"if(feature IN {BASE_FEATURES}, 'base', 'sequence') AS feature
 class SequenceStudy:
     """The experiments on ``assessed`` profile rows joined to their ``sequence`` features."""
 
-    def __init__(self, assessed: DataFrame, sequence: DataFrame, sizes: ModelSizes = ModelSizes(), seed: int = 42) -> None:
+    def __init__(
+        self, assessed: DataFrame, sequence: DataFrame, sizes: ModelSizes = ModelSizes(), seed: int = 42
+    ) -> None:
         self.spark, self.sizes, self.seed = assessed.sparkSession, sizes, seed
         self.sequence_features = sequence.drop("device_id").columns
         # The corrected refund rate draws on a label input, so the study uses the plain one.
@@ -83,7 +85,8 @@ class SequenceStudy:
     @cached_property
     def leakage(self) -> DataFrame:
         """Per feature, its strongest correlation with an input of the label, and whether that makes it a leak."""
-        correlations = strongest_correlations(self.devices, [*BASE_FEATURES, *self.sequence_features], SOFT_LABEL_INPUTS)
+        features = [*BASE_FEATURES, *self.sequence_features]
+        correlations = strongest_correlations(self.devices, features, SOFT_LABEL_INPUTS)
         leaks = f"feature IN {SOFT_LABEL_INPUTS} OR coalesce(max_abs_corr > {LEAK_CORRELATION}D, false)"
         return materialize(correlations.selectExpr("feature", _FEATURE_GROUP, "max_abs_corr", f"{leaks} AS is_leaky"))
 
@@ -203,7 +206,10 @@ class SequenceStudy:
         scored, scores = self._as_model_input(devices), []
         for (name, features), model in concurrently(self.spark, fits).items():
             column = f"{name}_{features}"
-            scored = model.transform(scored) if isinstance(model, Model) else scored.withColumn(column, model.score(features))
+            if isinstance(model, Model):
+                scored = model.transform(scored)
+            else:
+                scored = scored.withColumn(column, model.score(features))
             scores.append(f"least(greatest({column}, 0), 1) AS {column}")
         return materialize(scored.selectExpr(*devices.drop(*self.feature_sets).columns, *scores))
 
@@ -225,5 +231,6 @@ def marker_enrichment(
         .selectExpr("*", f"stack({len(per_milles)}, {tops}) AS (top_per_mille, top_cnt)")
         .groupBy("marker", "top_per_mille", "top_cnt")
         .agg(*named(base_rate="count_if(marked) / count(*)", top_marked_cnt="count_if(marked AND place <= top_cnt)"))
-        .select("*", *named(top_rate="top_marked_cnt / top_cnt", enrichment=ratio("top_marked_cnt / top_cnt", "base_rate")))
+        .select("*", *named(top_rate="top_marked_cnt / top_cnt"))
+        .select("*", *named(enrichment=ratio("top_rate", "base_rate")))
     )

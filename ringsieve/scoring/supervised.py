@@ -104,7 +104,8 @@ class Voters:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save to a new folder. The feature list goes last, and its commit marks the whole folder as complete."""
-        concurrently(spark, {name: partial(model.save, model_path(folder, name)) for name, model in self.models.items()})
+        saves = {name: partial(model.save, model_path(folder, name)) for name, model in self.models.items()}
+        concurrently(spark, saves)
         self.features.to_frame(spark).write.mode("append").options(**folders.MARK_SUCCESS).parquet(folder)
 
     def score(self, devices: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,8 +97,10 @@ class DailyTable(Table):
             folder = f"{self.path}/{name}"
             has_rows = any(entry.startswith(f"{self.date_column}=") for entry in folders.list_names(self.spark, folder))
             if has_rows and period not in replaced:
-                still_current = [~later.contains(self.date_column) for later in replaced]
-                parts.append(reduce(lambda rows, kept: rows.where(kept), still_current, self.spark.read.parquet(folder)))
+                rows = self.spark.read.parquet(folder)
+                for later in replaced:
+                    rows = rows.where(~later.contains(self.date_column))
+                parts.append(rows)
             replaced.append(period)
         if not parts:
             raise MissingOutputError(f"no day has rows at {self.path}")

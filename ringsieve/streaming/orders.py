@@ -108,7 +108,9 @@ def track_device_rules(rows: DataFrame, store: Store, every: str | None = None)
     return start(writer, store, "live_device_rules", every)
 
 
-def raise_watchlist_alerts(rows: DataFrame, watchlist: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def raise_watchlist_alerts(
+    rows: DataFrame, watchlist: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append one alert per timed order from a listed address. Only matching orders are remembered as seen."""
     alerts = distinct_orders(watchlist_matches(device_rows(rows).where(order.TIMED), watchlist))
     return start(alerts.writeStream.format("parquet").option("path", store.path(_ALERTS)), store, _ALERTS, every)

@@ -37,7 +37,8 @@ def match_refunds(
     order_rows: DataFrame, payments: DataFrame, store: Store, every: str | None = None, booking_days: int = BOOKING_DAYS
 ) -> StreamingQuery:
     """Keep, for every refund request, the ledger refunds booked on its day or up to ``booking_days`` later."""
-    requests = device_rows(order_rows).where(REFUND_REQUESTED).selectExpr("*", "date(refund_apply_time) AS request_date")
+    dated = device_rows(order_rows).selectExpr("*", "date(refund_apply_time) AS request_date")
+    requests = dated.where(REFUND_REQUESTED)
     refunds = payments.where(f"opertype = '{LEDGER_REFUND}' AND orderid IS NOT NULL")
     arrivals = union_all(requests.select(*_REQUEST), refunds.selectExpr("orderid AS user_order_no", "d", "amt"))
     absorb = partial(_absorb, folder=store.folder, booking_days=booking_days)
@@ -45,17 +46,21 @@ def match_refunds(
 
 
 def _absorb(batch: DataFrame, batch_id: int, folder: str, booking_days: int) -> None:
+    """Store a batch's ledger rows, then match its requests and the stored ones that those rows concern."""
     store = Store(batch.sparkSession, folder)
     ledger, matches = store.keyed("ledger_refunds", ["user_order_no", "d", "batch_id"]), refund_match_table(store)
     arrivals = materialize(batch)
-    first_day, last_day = arrivals.selectExpr("min(coalesce(d, request_date))", "max(coalesce(d, request_date))").first()
+    days = arrivals.selectExpr("coalesce(d, request_date) AS day")
+    first_day, last_day = days.selectExpr("min(day)", "max(day)").first()
     if first_day is None and matches.exists():
         return
     reach = timedelta(days=booking_days)
     nearby = Period(first_day and first_day - reach, last_day and last_day + reach)
 
     booked = arrivals.where("order_no IS NULL")
-    daily = booked.groupBy("user_order_no", "d").agg(*named(batch_id=f"{batch_id}L", rows="count(*)", amount="sum(amt)"))
+    daily = booked.groupBy("user_order_no", "d").agg(
+        *named(batch_id=f"{batch_id}L", rows="count(*)", amount="sum(amt)")
+    )
     ledger.upsert(daily, batch_id)
 
     touched = arrivals.where("order_no IS NOT NULL").select(*_REQUEST)

@@ -30,7 +30,14 @@ _numbers = itertools.count()
 def order(uid="device", **columns):
     """An order row of the current period; its key and payment number default to its order number."""
     number = columns.get("order_no", f"{next(_numbers):012d}")
-    return {"order_no": number, "user_order_no": number, "dt": DAY, "uid": uid, "dom_inter": 2, "create_time": NOON} | columns
+    return {
+        "order_no": number,
+        "user_order_no": number,
+        "dt": DAY,
+        "uid": uid,
+        "dom_inter": 2,
+        "create_time": NOON,
+    } | columns
 
 
 def ticket(of, **columns):

@@ -22,7 +22,13 @@ from tests.support import DAY, NOON, as_table, deliver, frame, keyed, order, rec
 
 
 def claim(number, amount, status="pay_success", snapshot=DAY):
-    return {"order_no": number, "dt": snapshot, "compensation_status": status, "create_time": NOON, "total_amount": amount}
+    return {
+        "order_no": number,
+        "dt": snapshot,
+        "compensation_status": status,
+        "create_time": NOON,
+        "total_amount": amount,
+    }
 
 
 def payment(number, amount, operation="扣款", day=DAY):
@@ -109,7 +115,12 @@ def test_clock_boundaries_and_missing_values(profile):
         ),
         (
             parsing.parse_timestamp,
-            {"2026-07-01 12:00:00.0": NOON, "2026-02-30 00:00:00": None, "2026-07-01": None, "2026-07-01 24:00:00": None},
+            {
+                "2026-07-01 12:00:00.0": NOON,
+                "2026-02-30 00:00:00": None,
+                "2026-07-01": None,
+                "2026-07-01 24:00:00": None,
+            },
         ),
         (parsing.parse_prefix_date, {"26.07.01": DAY, "2026-07-01": DAY, "26.02.30": None, "": None}),
         (
@@ -172,7 +183,9 @@ def test_the_detail_catches_late_payments_and_honours_a_device_list(spark, wareh
         payments=[payment("old", 80)],
         settlements=[{"order_no": "new", "dt": DAY, "check_type": "退票", "expense": 7}],
     )
-    listed = frame(spark, [("listed", 3), ("listed", 4), ("loner", -1), ("unknown", None)], "device_id string, community_id long")
+    listed = frame(
+        spark, [("listed", 3), ("listed", 4), ("loner", -1), ("unknown", None)], "device_id string, community_id long"
+    )
 
     detail = keyed(jobs.order_detail_export(spark, folder, settings, device_list=listed), "order_no")
 

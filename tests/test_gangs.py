@@ -4,12 +4,12 @@ from collections import Counter
 
 import pytest
 
-from ringsieve.investigation.devices import device_badges, merged_report, risky_devices
+from ringsieve.investigation.devices import device_badges, merged_report, risky_devices, with_tiers
 from ringsieve.plans.gangs import jobs
 from ringsieve.plans.investigation import jobs as investigation
 from ringsieve.sources.store import Store
 from tests.graphs import all_simple_paths, assert_connected, greedy_modularity, modularity
-from tests.support import as_table, by_sql, deliver, frame, groups_of, keyed, order, partition_of, records, ticket
+from tests.support import as_table, by_sql, deliver, frame, groups_of, keyed, order, partition_of, ticket
 
 
 def with_connected_rest(edges, communities):
@@ -22,7 +22,9 @@ def with_connected_rest(edges, communities):
 def ring_tables(cards_by_device):
     """Tables in which each device passes the screen and holds the given passenger cards."""
     orders = {device: [order(device, is_scalper="是") for _ in range(6)] for device in cards_by_device}
-    tickets = [ticket(orders[device][0], p_card_num=card) for device, cards in cards_by_device.items() for card in cards]
+    tickets = [
+        ticket(orders[device][0], p_card_num=card) for device, cards in cards_by_device.items() for card in cards
+    ]
     return {"raw_orders": [row for rows in orders.values() for row in rows], "tickets": tickets}
 
 
@@ -76,7 +78,10 @@ def test_route_communities_are_confirmed_by_identities_and_tags(spark, rough_dir
 
 
 def test_habit_gangs_invent_no_link_and_miss_few_strong_ones(spark, rough_dir, settings):
-    pairs = {(row["device_a"], row["device_b"]): row["element_jaccard"] for row in by_sql(rough_dir, "fingerprint_similar_pairs")}
+    pairs = {
+        (row["device_a"], row["device_b"]): row["element_jaccard"]
+        for row in by_sql(rough_dir, "fingerprint_similar_pairs")
+    }
     homes = {row["device_id"]: row["community"] for row in by_sql(rough_dir, "device_communities")}
     strong = [pair for pair, overlap in pairs.items() if overlap >= 0.6]
 
@@ -111,7 +116,12 @@ def test_paths_resolve_typed_values_and_explain_every_outcome(spark, warehouse):
     cards = {"a": "12h", "b": "23h", "c": "34h", "d": "41", "far": "xy", "tiny": "z"}
     asked = [("a", "c"), (" 4　", "card::2"), ("a", "a"), ("a", "far"), ("a", "tiny"), ("a", None), ("a", "c")]
     requests = [
-        {"request_id": number, "request_kind": "path", "value_a": a, "value_b": b} for number, (a, b) in enumerate(asked)
+        {
+            "request_id": number,
+            "request_kind": "path",
+            "value_a": a,
+            "value_b": b,
+        } for number, (a, b) in enumerate(asked)
     ]
     folder = warehouse(**ring_tables(cards), lookup_requests=requests)
     edges = [(device, f"card::{card}") for device, held in cards.items() for card in held]
@@ -152,3 +162,4 @@ def test_the_merged_report_keeps_devices_without_gang_or_score(spark):
 
     assert sorted(report.collect()) == [("a", 0, 9, "high", 3), ("b", -1, 7, "unscored", 0)]
     assert risky_devices(report).collect() == [("a", 0, "high")]
+    assert sorted(with_tiers(profile, scores).collect()) == [("a", 9, "high"), ("b", 7, "unscored")]

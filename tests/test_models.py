@@ -33,7 +33,9 @@ def cloud():
     """Ten far outliers, then 400 ordinary points, then 60 copies of one of them; the last feature is constant."""
     generator = np.random.default_rng(0)
     ordinary = generator.normal(size=(400, 5))
-    matrix = np.vstack([generator.normal(size=(10, 5)) * 3 + generator.choice([-9, 9], (10, 5)), ordinary, [ordinary[0]] * 60])
+    matrix = np.vstack(
+        [generator.normal(size=(10, 5)) * 3 + generator.choice([-9, 9], (10, 5)), ordinary, [ordinary[0]] * 60]
+    )
     return np.hstack([matrix, np.ones((len(matrix), 1))])
 
 
@@ -102,7 +104,9 @@ def test_outlier_factors_stay_close_when_only_nearby_cells_are_searched(spark):
     generator = np.random.default_rng(2)
     centres = generator.normal(size=(6, 20)) * 2
     matrix = centres[generator.integers(6, size=4000)] + generator.standard_t(5, size=(4000, 20))
-    scores = column(local_outlier_factor(points_frame(spark, matrix), "id", "vector", k=20, exact_rows=800), "lof_score")
+    scores = column(
+        local_outlier_factor(points_frame(spark, matrix), "id", "vector", k=20, exact_rows=800), "lof_score"
+    )
     assert (np.abs(scores / brute_force_lof(matrix, 20) - 1) <= 0.1).mean() >= 0.9
 
 
@@ -134,7 +138,9 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, tmp_path):
     parts = column(rows, explainer.contributions("vector"))
     margins = [raw[1] for raw in column(model.transform(rows), "rawPrediction")]
 
-    assert parts[:8] == pytest.approx(np.array([[shapley(point, feature) for feature in range(5)] for point in matrix[:8]]))
+    assert parts[:8] == pytest.approx(
+        np.array([[shapley(point, feature) for feature in range(5)] for point in matrix[:8]])
+    )
     assert parts.sum(axis=1) + explainer.base_value == pytest.approx(margins)
     assert (parts[:, 4] == 0).all()
 
@@ -158,7 +164,10 @@ def test_few_distinct_vectors_form_one_cluster(spark):
 
 def test_ranking_metrics_count_ties_half_and_do_not_interpolate(spark):
     rows = frame(spark, [(1, 0.9), (0, 0.9), (1, 0.5), (0, 0.1), (1, None), (0, 0.0)], "label int, score double")
-    result = keyed(metrics.ranking_metrics(rows.selectExpr("*", "score * 7 AS scaled"), "label = 1", ["score", "scaled"]), "score_name")
+    result = keyed(
+        metrics.ranking_metrics(rows.selectExpr("*", "score * 7 AS scaled"), "label = 1", ["score", "scaled"]),
+        "score_name",
+    )
 
     for row in result.values():
         assert row["roc_auc"] == pytest.approx((2.5 + 2 + 0.5) / 9)
@@ -171,7 +180,9 @@ def test_a_predictor_that_never_fires_scores_zero_not_null(spark):
     rows = frame(spark, [(1, 0), (0, 0), (0, 0), (0, 0), (-1, 1)], "label int, silent int")
     report = keyed(metrics.classification_report(rows, "label", ["silent"]), "row_name")
 
-    assert [report["risky"][name] for name in ("support", "precision_score", "recall_score", "f1_score")] == [1, 0, 0, 0]
+    assert [
+        report["risky"][name] for name in ("support", "precision_score", "recall_score", "f1_score")
+    ] == [1, 0, 0, 0]
     assert report["macro"]["recall_score"] == 0.5
     assert report["weighted"]["recall_score"] == report["normal"]["accuracy"] == 0.75
 
@@ -188,6 +199,8 @@ def test_agreement_is_the_correlation_of_the_votes(spark):
 
 
 def test_a_correlation_needs_enough_complete_rows_and_some_spread(spark):
-    rows = spark.range(101).selectExpr("id AS target", "-2 * id AS mirror", "nullif(id, 5) AS gappy", "0.1D AS constant")
+    rows = spark.range(101).selectExpr(
+        "id AS target", "-2 * id AS mirror", "nullif(id, 5) AS gappy", "0.1D AS constant"
+    )
     found = dict(metrics.strongest_correlations(rows, ["mirror", "gappy", "constant"], ["target"]).collect())
     assert found == {"mirror": pytest.approx(1), "gappy": None, "constant": None}

@@ -40,7 +40,9 @@ def test_a_stopped_run_resumes_is_held_back_and_feeds_the_evolution(spark, sampl
     assert store.latest("published_outputs").read().count() == 12
 
     monkeypatch.setattr(jobs.gangs, "store_identity_gangs", stop)
-    evolution = {row.stage: row.row_cnt for row in jobs.period_evolution_run(spark, sample_dir, quick_settings).collect()}
+    evolution = {
+        row.stage: row.row_cnt for row in jobs.period_evolution_run(spark, sample_dir, quick_settings).collect()
+    }
     assert list(evolution) == ["previous_period_tiers", "risky_device_orders", "gang_transitions", "escaped_gangs"]
     assert all(evolution.values())
 

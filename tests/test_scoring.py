@@ -61,7 +61,9 @@ def test_tiers_follow_from_votes_and_rules(production, sample_dir):
 
 def test_the_anomaly_voters_flag_a_tenth_far_from_the_centre(production, features):
     scores = records(production.stored("device_risk_scoring"))
-    lengths = np.array([math.hypot(*(cell["z_score"] for cell in features[row["device_id"]].values())) for row in scores])
+    lengths = np.array(
+        [math.hypot(*(cell["z_score"] for cell in features[row["device_id"]].values())) for row in scores]
+    )
     isolation = np.array([row["iforest_score"] for row in scores])
 
     assert [row["iforest_anomaly"] for row in scores] == list(isolation > np.quantile(isolation, 0.9))
@@ -74,11 +76,17 @@ def test_the_anomaly_voters_flag_a_tenth_far_from_the_centre(production, feature
 def test_the_classifiers_rank_held_out_devices_well(spark, production, sample_dir):
     split = jobs.stratified_label_split(spark, sample_dir)
     sizes = Counter((row.split_name, row.pseudo_label) for row in split.collect())
-    held_out = production.stored("device_risk_scoring").join(split.where("split_name = 'test'"), "device_id", "left_semi")
+    held_out = production.stored("device_risk_scoring").join(
+        split.where("split_name = 'test'"), "device_id", "left_semi"
+    )
 
-    assert all(sizes["test", label] == int(0.2 * (sizes["test", label] + sizes["train", label]) + 0.5) for label in (0, 1))
+    assert all(
+        sizes["test", label] == int(0.2 * (sizes["test", label] + sizes["train", label]) + 0.5) for label in (0, 1)
+    )
     assert split.first().positive_weight == sizes["train", 0] / sizes["train", 1]
-    assert min(row.average_precision for row in ranking_metrics(held_out, "pseudo_label = 1", PROBABILITIES).collect()) >= 0.9
+    assert min(
+        row.average_precision for row in ranking_metrics(held_out, "pseudo_label = 1", PROBABILITIES).collect()
+    ) >= 0.9
 
 
 def test_saved_classifiers_score_alike_and_carry_over_to_another_period(spark, production):
@@ -87,7 +95,9 @@ def test_saved_classifiers_score_alike_and_carry_over_to_another_period(spark, p
     earlier = voters.score(assess(production.previous_profile)).where("pseudo_label >= 0")
 
     assert keyed(rescored) == keyed(production.stored("device_risk_scoring").select(*rescored.columns))
-    assert min(row.average_precision for row in ranking_metrics(earlier, "pseudo_label = 1", PROBABILITIES).collect()) >= 0.85
+    assert min(
+        row.average_precision for row in ranking_metrics(earlier, "pseudo_label = 1", PROBABILITIES).collect()
+    ) >= 0.85
 
 
 def test_separate_jobs_fit_the_same_classifiers(spark, sample_dir, quick_settings, features):
@@ -104,7 +114,9 @@ def test_separate_jobs_fit_the_same_classifiers(spark, sample_dir, quick_setting
         log_odds = rows[0]["base_value"] + sum(row["contribution"] for row in rows)
         assert [row["device_id"] for row in rows] == [device] * 54
         assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(votes[device]["boost_prob"], abs=1e-9)
-        assert all(row["filled_value"] == pytest.approx(features[device][row["feature"]]["filled_value"]) for row in rows)
+        assert all(
+            row["filled_value"] == pytest.approx(features[device][row["feature"]]["filled_value"]) for row in rows
+        )
 
 
 def test_only_features_with_splits_contribute(spark, sample_dir, quick_settings, features):
@@ -121,7 +133,9 @@ def test_every_device_meets_exactly_one_surrogate_rule(spark, sample_dir, quick_
     def meets(cells, rule):
         return all((cells[name]["filled_value"] <= limit) == (op == "<=") for name, op, limit in rule.conditions)
 
-    assert [sum(meets(cells, rule) for cells in features.values()) for rule in rules] == [rule.device_cnt for rule in rules]
+    assert [
+        sum(meets(cells, rule) for cells in features.values()) for rule in rules
+    ] == [rule.device_cnt for rule in rules]
     assert sum(rule.device_cnt for rule in rules) == len(features)
     assert all(rule.device_cnt >= 50 and len(rule.conditions) <= 4 for rule in rules)
     text = Store(spark, quick_settings.output_dir).latest("surrogate_rules_text").current_folder()
@@ -139,7 +153,9 @@ def test_the_previous_period_is_tiered_under_its_own_date(spark, rough_dir, sett
     tiers = keyed(jobs.previous_period_tiers(spark, rough_dir, settings))
     listed = Store(spark, settings.output_dir).snapshot("risky_device_list", date(2026, 5, 29)).read()
 
-    assert tiers.keys() == keyed(by_sql(rough_dir, "screened_profiles", "FROM result WHERE period_name = 'prev'")).keys()
+    assert tiers.keys() == keyed(
+        by_sql(rough_dir, "screened_profiles", "FROM result WHERE period_name = 'prev'")
+    ).keys()
     for row in tiers.values():
         assert row["vote_anomaly_cnt"] == (row["iforest_score"] > 0.5) + row["is_scalper"]
         assert row["risk_level"] == tier(row["vote_anomaly_cnt"], row["rule_hit_cnt"], for_high=2, for_medium=1)
@@ -152,7 +168,9 @@ def test_only_flagged_devices_get_a_risk_type(spark, sample_dir, features):
 
     assert len(rows) == len(features)
     assert all((row.risk_type is None) == (row.center_distance is None) == (not row.iforest_anomaly) for row in rows)
-    assert 4 <= len(sizes) <= 8 and [sizes[number] for number in range(len(sizes))] == sorted(sizes.values(), reverse=True)
+    assert 4 <= len(sizes) <= 8 and [
+        sizes[number] for number in range(len(sizes))
+    ] == sorted(sizes.values(), reverse=True)
 
 
 def test_the_sequence_study_sees_no_leaking_feature(spark, sample_dir, quick_settings, tmp_path):

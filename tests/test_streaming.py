@@ -44,7 +44,9 @@ def test_a_restarted_stream_takes_up_only_the_new_files(spark, arrive, settings,
     assert_same_rows(records(stream(spark, folder, settings, files_per_batch=1)), by_sql(folder, stream.__name__))
 
 
-@pytest.mark.parametrize("stream", [jobs.stream_device_rules, jobs.stream_refund_ledger_match], ids=["rules", "refunds"])
+@pytest.mark.parametrize(
+    "stream", [jobs.stream_device_rules, jobs.stream_refund_ledger_match], ids=["rules", "refunds"]
+)
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, arrive, settings, monkeypatch, stream):
     upsert = KeyedTable.upsert
 

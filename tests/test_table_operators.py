@@ -56,7 +56,9 @@ def test_lookup_keeps_facts_with_a_null_key_unmatched(spark):
 
 def test_tiled_join_gives_every_match_once(skewed):
     left, right = skewed.where("place < 90").selectExpr("key", "place AS a"), skewed.selectExpr("key", "weight AS b")
-    assert Counter(tiled_join(left, right, ["key"], tile_rows=16).collect()) == Counter(left.join(right, "key").collect())
+    assert Counter(
+        tiled_join(left, right, ["key"], tile_rows=16).collect()
+    ) == Counter(left.join(right, "key").collect())
 
 
 @pytest.mark.parametrize("block", [None, "place DIV 25"])
@@ -111,13 +113,18 @@ def test_exact_quantile_interpolates_like_numpy(spark, share):
 
 
 def test_distinct_counts_skip_nulls(spark):
-    rows = frame(spark, [("a", "x", 1), ("a", "x", 2), ("a", None, 2), ("b", None, None)], "key string, s string, n int")
+    rows = frame(
+        spark, [("a", "x", 1), ("a", "x", 2), ("a", None, 2), ("b", None, None)], "key string, s string, n int"
+    )
     assert sorted(distinct_counts(rows, "key", texts="s", numbers="n").collect()) == [("a", 1, 2), ("b", 0, 0)]
 
 
 def test_summary_keeps_a_column_without_values(spark):
     rows = frame(spark, [(1, None), (2, None), (9, None), (None, None)], "some int, none double")
-    assert sorted(summarize_columns(rows, rows.columns).collect()) == [("none", None, None, None, 0), ("some", 2, 4, 9, 3)]
+    assert sorted(summarize_columns(rows, rows.columns).collect()) == [
+        ("none", None, None, None, 0),
+        ("some", 2, 4, 9, 3),
+    ]
 
 
 def test_first_per_key_keeps_the_nulls_of_the_first_row(spark):
