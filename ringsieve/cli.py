@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 
 from ringsieve.investigation.devices import with_tiers
@@ -30,9 +31,10 @@ def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder with one <table>.parquet per warehouse table")
     shared.add_argument("--output", required=True, dest="output_dir", help="folder for outputs, models and progress")
-    shared.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day after the period's last")
+    shared.add_argument("--as-of", required=True, type=date.fromisoformat, help="the date of the run")
     shared.add_argument("--days", type=int, default=PERIOD_DAYS, help="length of a period")
     shared.add_argument("--seed", type=int, default=DEFAULTS.seed)
+    shared.add_argument("--backfill", action="store_true", help="end the current period before the as-of date")
     shared.add_argument("--from-stored", action="store_true", help="build on the outputs of a finished run")
     shared.add_argument("--with-tiers", action="store_true", help="add each returned device's stored risk tier")
     shared.add_argument("--save", action="store_true", help="also store the returned rows, under results/<job>")
@@ -54,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, tiers, save, show = (options.pop(key) for key in ("job", "input", "with_tiers", "save", "show"))
-    settings = Settings(**{key: options.pop(key) for key in ("as_of", "days", "output_dir", "seed", "from_stored")})
+    settings = Settings(**{field.name: options.pop(field.name) for field in fields(Settings) if field.name in options})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringsieve").setLevel(logging.INFO)
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ringsieve.behavior.entities import ENTITY, device_entities
 from ringsieve.extracts.bookings import distinct_orders
@@ -16,12 +16,15 @@ from ringsieve.gangs.shared_entities import shared_entity_gangs, shared_entity_p
 from ringsieve.operators.joins import join_all, lookup, union_all
 from ringsieve.operators.similarity import PAIR, WeightedSets
 from ringsieve.periods import CURRENT, PREVIOUS
-from ringsieve.session import concurrently, materialize
+from ringsieve.session import materialize, together
 
 TRANSITIONS = ("continued", "reskinned", "pivoted", "weak")
 MIN_ENTITY_JACCARD = 0.02
 MIN_SURVIVAL = 0.05
 
+# A leading digit keeps the two periods' gangs apart and puts the earlier one first in every pair.
+_EARLIER, _LATER = "0", "1"
+
 
 def _rounded(score: str) -> str:
     # The inner step removes floating-point noise, so that an exact half goes up.
@@ -65,32 +68,26 @@ def gang_transitions(previous: PeriodGangs, current: PeriodGangs) -> DataFrame:
     *reskinned*; with the same identities only it has *pivoted*; otherwise the link is *weak*.
     """
     spark = previous.members.sparkSession
-    # A leading digit keeps the two periods' gangs apart and puts the earlier one first in every pair.
-    sides = {"0": previous, "1": current}
-
-    def entity_overlaps() -> tuple[WeightedSets, DataFrame]:
-        entities = WeightedSets(_united(spark, sides, _entities), {"entity": 1.0})
-        alike = entities.similar_pairs(MIN_ENTITY_JACCARD, left="owner < '1'", right="owner >= '1'")
-        return entities, alike
-
-    built = concurrently(
+    entities, habits, survivors = together(
         spark,
-        {
-            "entities": entity_overlaps,
-            "habits": lambda: WeightedSets(_united(spark, sides, _habits), HABIT_WEIGHTS),
-            "survivors": lambda: materialize(_survivors(previous.members, current.members)),
-        },
+        lambda: WeightedSets(_united(previous, current, _entities), {"entity": 1.0}),
+        lambda: WeightedSets(_united(previous, current, _habits), HABIT_WEIGHTS),
+        lambda: materialize(_survivors(previous.members, current.members)),
     )
-    (entities, alike), habits, survivors = built.values()
-    staying = survivors.where(f"dev_survive / prev_devs >= {MIN_SURVIVAL}D")
-    pairs = materialize(union_all(staying.select(*PAIR), alike.select(*PAIR)).distinct())
-    measures = concurrently(
-        spark, {"entity_jaccard": partial(entities.measure, pairs), "fp_similarity": partial(habits.measure, pairs)}
+    overlapping = together(
+        spark,
+        lambda: entities.similar_pairs(MIN_ENTITY_JACCARD, f"owner < '{_LATER}'", f"owner >= '{_LATER}'"),
+        lambda: entities.measure(survivors.where(f"dev_survive / prev_devs >= {MIN_SURVIVAL}D").select(*PAIR)),
     )
-    scores = [measured.selectExpr(*PAIR, f"similarity AS {name}") for name, measured in measures.items()]
-    scored = join_all(PAIR, pairs, survivors.drop("prev_devs"), *scores).fillna(0)
-    named_pairs = scored.selectExpr("*", "substr(owner_a, 2) AS prev_gang", "substr(owner_b, 2) AS cur_gang")
-    sized = lookup(named_pairs, _gang_sizes(previous.members, PREVIOUS), "prev_gang")
+    pairs = materialize(union_all(*overlapping).selectExpr(*PAIR, "similarity AS entity_jaccard").distinct())
+    scored = join_all(PAIR, pairs, habits.measure(pairs), survivors).selectExpr(
+        "substr(owner_a, 2) AS prev_gang",
+        "substr(owner_b, 2) AS cur_gang",
+        "coalesce(dev_survive, 0) AS dev_survive",
+        "entity_jaccard",
+        "similarity AS fp_similarity",
+    )
+    sized = lookup(scored, _gang_sizes(previous.members, PREVIOUS), "prev_gang")
     return (
         lookup(sized, _gang_sizes(current.members, CURRENT), "cur_gang")
         .selectExpr(
@@ -100,7 +97,8 @@ def gang_transitions(previous: PeriodGangs, current: PeriodGangs) -> DataFrame:
             "cur_devs",
             "dev_survive",
             "dev_survive / prev_devs AS dev_survive_ratio",
-            *measures,
+            "entity_jaccard",
+            "fp_similarity",
         )
         .selectExpr("*", f"{_TRANSITION} AS transition")
     )
@@ -114,13 +112,12 @@ def _survivors(previous: DataFrame, current: DataFrame) -> DataFrame:
     """The pairs of gangs with devices in common, their number and the size of the earlier gang."""
     both = previous.withColumnRenamed("gang", "prev_gang").join(current, "device_id")
     counted = both.groupBy("prev_gang", "gang").agg(*named(dev_survive="count(*)"))
-    return lookup(counted, _gang_sizes(previous, PREVIOUS), "prev_gang").selectExpr(
-        "concat('0', prev_gang) AS owner_a", "concat('1', gang) AS owner_b", "dev_survive", "prev_devs"
-    )
+    owners = named(owner_a=f"concat('{_EARLIER}', prev_gang)", owner_b=f"concat('{_LATER}', gang)")
+    return lookup(counted, _gang_sizes(previous, PREVIOUS), "prev_gang").select(*owners, "dev_survive", "prev_devs")
 
 
 def _united(
-    spark: SparkSession, sides: dict[str, PeriodGangs], elements_of: Callable[[DataFrame, DataFrame], DataFrame]
+    previous: PeriodGangs, current: PeriodGangs, elements_of: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     """The sets of the gangs of both periods, each the union of its devices' sets."""
 
@@ -129,7 +126,8 @@ def _united(
         owned = lookup(elements, side.members, "device_id", "inner")
         return materialize(owned.selectExpr(f"concat('{mark}', gang) AS owner", "kind", "element").distinct())
 
-    return union_all(*concurrently(spark, {mark: partial(unite, mark, side) for mark, side in sides.items()}).values())
+    spark = previous.members.sparkSession
+    return union_all(*together(spark, partial(unite, _EARLIER, previous), partial(unite, _LATER, current)))
 
 
 def _entities(rows: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -149,8 +147,8 @@ def escaped_gangs(previous: PeriodGangs, current_orders: DataFrame, current_tick
     present = current_orders.selectExpr("device_id", "true AS present").distinct()
     members = materialize(join_all("device_id", previous.members, present))
     last_orders = lookup(previous.rows, members.where("present IS NULL"), "device_id", "left_semi")
-    in_use = device_entities(current_orders, current_tickets).select(*reversed(ENTITY)).distinct()
-    alive = lookup(device_entities(last_orders, previous.tickets), in_use, in_use.columns, "left_semi")
+    in_use = device_entities(current_orders, current_tickets).select(*ENTITY).distinct()
+    alive = lookup(device_entities(last_orders, previous.tickets), in_use, ENTITY, "left_semi")
     gone = "count_if(present IS NULL)"
     return (
         join_all("device_id", members, alive.selectExpr("device_id", "true AS alive").distinct())

@@ -11,8 +11,6 @@ is one join.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from ringsieve.functions.expressions import named
@@ -82,9 +80,8 @@ def _search_in_tasks(
     copies = lookup(graph, shares, "component", "inner").selectExpr(
         "component", "explode(sequence(0L, shares - 1)) AS share", "src", "dst"
     )
-    answer = partial(answer_questions, max_paths=max_paths, max_hops=max_hops)
-    together = dealt.groupBy("asked_in", "asked_share").cogroup(copies.groupBy("component", "share"))
-    return together.applyInArrow(lambda asked, edges: answer(asked, edges), _ANSWER_SCHEMA)
+    paired = dealt.groupBy("asked_in", "asked_share").cogroup(copies.groupBy("component", "share"))
+    return paired.applyInArrow(lambda asked, edges: answer_questions(asked, edges, max_paths, max_hops), _ANSWER_SCHEMA)
 
 
 def _search_by_joins(graph: DataFrame, questions: DataFrame, max_paths: int, max_hops: int) -> list[DataFrame]:

@@ -20,7 +20,7 @@ from ringsieve.gangs.fingerprints import Habits
 from ringsieve.gangs.identity import device_communities, identity_components, identity_edges
 from ringsieve.periods import CURRENT, DEFAULT_AS_OF, PERIOD_DAYS, PREVIOUS, Period
 from ringsieve.scoring.sizes import ModelSizes
-from ringsieve.session import concurrently, materialize
+from ringsieve.session import concurrently, materialize, together
 from ringsieve.sources.schemas import PROFILE_SCHEMA
 from ringsieve.sources.store import Store
 from ringsieve.sources.warehouse import Warehouse
@@ -36,10 +36,14 @@ _LOGGED_ROWS = 100
 class Settings:
     """The parameters of a run.
 
-    The current period starts ``days`` days before ``as_of``, and the previous period is the ``days`` days
-    before that. Without an ``output_dir``, outputs go to a new folder under ``spark.checkpoint.dir``.
-    With ``from_stored``, a job builds on the profile, graph, tags and scores that an earlier run stored
-    for the as-of date, and does not derive them from the warehouse again.
+    Attributes:
+        as_of: The date of the run, under which its outputs are stored.
+        days: The current period starts this many days before ``as_of``; the previous one is as long.
+        output_dir: Where outputs go; by default a new folder under ``spark.checkpoint.dir``.
+        seed: Seeds every draw and fit.
+        sizes: The numbers of trees of the models.
+        from_stored: Build on the profile, graph, tags and scores stored for ``as_of`` by an earlier run.
+        backfill: End the current period before ``as_of``. Otherwise it takes in all that was loaded since.
     """
 
     as_of: date = DEFAULT_AS_OF
@@ -48,6 +52,13 @@ class Settings:
     seed: int = 42
     sizes: ModelSizes = ModelSizes()
     from_stored: bool = False
+    backfill: bool = False
+
+    def period(self, period_name: str) -> Period:
+        """The load dates of the current or the previous period."""
+        if period_name == PREVIOUS:
+            return Period.before(self.as_of, 2 * self.days, self.days)
+        return Period.before(self.as_of, self.days, 0 if self.backfill else None)
 
     def snapshot_date(self, period_name: str) -> date:
         """The date under which a period's outputs are stored: the day after its last."""
@@ -70,8 +81,8 @@ class Analysis:
         self.tables = Warehouse(spark, data_dir)
         self.store = Store(spark, settings.output_dir)
         self.history = Bookings(self.tables)
-        self.current = Bookings(self.tables, Period.before(settings.as_of, settings.days))
-        self.previous = Bookings(self.tables, Period.before(settings.as_of, 2 * settings.days, settings.days))
+        self.current = Bookings(self.tables, settings.period(CURRENT))
+        self.previous = Bookings(self.tables, settings.period(PREVIOUS))
         self.periods = {PREVIOUS: self.previous, CURRENT: self.current}
 
     @cached_property
@@ -129,8 +140,10 @@ class Analysis:
         def priced_orders() -> DataFrame:
             return materialize(self.history.with_refunds(self.history.timed_orders).select(*TAG_INPUTS))
 
-        inputs = partial(self.together, priced_orders, lambda: self.communities)
-        return self.product("arbitrage_device_tags", lambda: device_tags(*inputs()))
+        def build() -> DataFrame:
+            return device_tags(*self.together(priced_orders, lambda: self.communities))
+
+        return self.product("arbitrage_device_tags", build)
 
     @cached_property
     def habits(self) -> Habits:
@@ -140,8 +153,11 @@ class Analysis:
     @cached_property
     def cabin_arbitrage(self) -> DataFrame:
         """The devices that keep booking mostly refunded flight and cabin combinations."""
-        bookings = partial(flight_cabin_bookings, self.history.timed_orders, self.history.tickets)
-        return self.product("cabin_arbitrage_devices", lambda: cabin_arbitrage_devices(bookings()))
+
+        def build() -> DataFrame:
+            return cabin_arbitrage_devices(flight_cabin_bookings(self.history.timed_orders, self.history.tickets))
+
+        return self.product("cabin_arbitrage_devices", build)
 
     def product(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """What ``build`` derives or, under ``from_stored``, the stored output called ``name``."""
@@ -153,7 +169,7 @@ class Analysis:
 
     def together(self, *builders: Callable[[], Product]) -> list[Product]:
         """Build products that do not depend on each other side by side."""
-        return list(concurrently(self.spark, dict(enumerate(builders))).values())
+        return together(self.spark, *builders)
 
     def save(self, name: str, rows: DataFrame, period_name: str = CURRENT) -> DataFrame:
         """Store ``rows`` under the period's date, replacing only that date, and return them as read back."""

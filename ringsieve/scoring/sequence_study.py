@@ -22,7 +22,7 @@ from ringsieve.operators.sampling import stable_layout, stratified_holdout
 from ringsieve.scoring.explanations import rank_features
 from ringsieve.scoring.features import MEDIAN, FeatureList
 from ringsieve.scoring.rules import HAS_SCALPER_ORDER, SOFT_LABEL_INPUTS, SOFT_POSITIVE
-from ringsieve.scoring.sizes import BOOSTED_DEPTHS, MIN_SPLIT_GAIN, ModelSizes
+from ringsieve.scoring.sizes import BOOSTED_DEPTHS, MIN_REGRESSOR_GAIN, ModelSizes
 from ringsieve.scoring.tiers import risk_level
 from ringsieve.session import concurrently, materialize
 
@@ -190,7 +190,8 @@ class SequenceStudy:
             maxIter=self.sizes.boosted_regressor_trees,
             maxDepth=BOOSTED_DEPTHS[name],
             stepSize=LEARNING_RATE,
-            minInfoGain=MIN_SPLIT_GAIN,
+            minInfoGain=MIN_REGRESSOR_GAIN,
+            minInstancesPerNode=5,
             **shared,
         )
 

@@ -18,5 +18,7 @@ class ModelSizes:
 # MLlib grows trees level by level, so "about 31 leaves" is a depth of five.
 BOOSTED_DEPTHS = {"boost": 6, "leaf": 5}
 
-# MLlib has no other regulariser for boosting: without a floor it goes on splitting residuals under 0.01.
-MIN_SPLIT_GAIN = 1e-4
+# MLlib's boosting has no weight penalty. Without a floor on a split's gain it keeps splitting residual noise,
+# at a Spark job per tree level and with no benefit on held-out devices.
+MIN_CLASSIFIER_GAIN = 1e-4
+MIN_REGRESSOR_GAIN = 1e-5

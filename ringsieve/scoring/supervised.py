@@ -22,7 +22,7 @@ from ringsieve.models.metrics import classification_report, ranking_metrics
 from ringsieve.operators.joins import join_all
 from ringsieve.operators.sampling import stable_layout, stratified_holdout
 from ringsieve.scoring.features import FeatureList
-from ringsieve.scoring.sizes import BOOSTED_DEPTHS, MIN_SPLIT_GAIN, ModelSizes
+from ringsieve.scoring.sizes import BOOSTED_DEPTHS, MIN_CLASSIFIER_GAIN, ModelSizes
 from ringsieve.session import concurrently, materialize
 from ringsieve.sources import folders
 
@@ -51,7 +51,7 @@ def _estimator(name: str, sizes: ModelSizes, seed: int) -> Estimator:
         stepSize=0.05,
         subsamplingRate=0.8,
         featureSubsetStrategy="0.8",
-        minInfoGain=MIN_SPLIT_GAIN,
+        minInfoGain=MIN_CLASSIFIER_GAIN,
         **shared,
     )
 

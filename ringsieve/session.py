@@ -92,3 +92,8 @@ def concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
         return {key: future.result() for key, future in futures.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """:func:`concurrently` for unnamed actions; the results come in their order."""
+    return list(concurrently(spark, dict(enumerate(actions))).values())

@@ -146,7 +146,7 @@ def test_cells_are_cleaned_and_parsed(spark, function, cases):
 
 def test_the_window_follows_the_settings_and_each_date_keeps_its_snapshot(spark, warehouse, settings):
     folder = warehouse(raw_orders=[order(dt=DAY + timedelta(days=day), is_scalper="是") for day in range(10)])
-    short = replace(settings, as_of=DAY + timedelta(days=10), days=7)
+    short = replace(settings, as_of=DAY + timedelta(days=8), days=7, backfill=True)
 
     assert jobs.device_profile_export(spark, folder, settings).first().flight_total_order_cnt == 10
     assert jobs.device_profile_export(spark, folder, short).first().flight_total_order_cnt == 7
