@@ -25,7 +25,7 @@ def _own_entities(orders: DataFrame, *carried: str) -> DataFrame:
 
 def device_entities(orders: DataFrame, tickets: DataFrame) -> DataFrame:
     """Distinct ``device_id``, ``entity_type`` and ``entity_value``. Repeated order rows do no harm."""
-    trips = orders.select("device_id", "order_key").distinct()
+    trips = orders.select("device_id", "order_key")
     passengers = lookup(trips, passenger_entities(tickets), "order_key", "inner").drop("order_key")
     return union_all(_own_entities(orders, "device_id"), passengers).distinct()
 

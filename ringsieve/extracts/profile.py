@@ -147,11 +147,9 @@ def _passenger_counts(bookings: Bookings) -> DataFrame:
 def _identity_values(bookings: Bookings) -> DataFrame:
     """Distinct ``(device_id, kind, value)``. A missing account, card or mobile is kept as a null value."""
     rows = bookings.order_rows
-    trips = rows.select("device_id", "order_key").distinct()
-    travellers = lookup(trips, bookings.passengers, "order_key", spread_by="device_id")
-    payments = rows.select("device_id", "user_order_no").distinct()
+    travellers = lookup(rows.select("device_id", "order_key"), bookings.passengers, "order_key", spread_by="device_id")
     booked_tools = lookup(bookings.pay_tools, bookings.ledger, "user_order_no", "left_semi")
-    tools = lookup(payments, booked_tools, "user_order_no", "inner")
+    tools = lookup(rows.select("device_id", "user_order_no"), booked_tools, "user_order_no", "inner")
     return union_all(
         rows.selectExpr("device_id", "'user' AS kind", "user_id AS value"),
         tools.selectExpr("device_id", "'pay' AS kind", "pay_tool_id AS value"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,23 @@ from ringsieve.plans.scoring.jobs import store_previous_tiers
 from ringsieve.plans.scoring.steps import store_scores
 from ringsieve.session import small_frame
 
+# Each stage is named after its main output.
+PERIOD_STAGES = (
+    "device_profile_export",
+    "device_risk_scoring",
+    "identity_gang_detection",
+    "merged_device_report",
+    "order_detail_export",
+    "sequence_features",
+    "arbitrage_device_tags",
+    "community_tag_upsert",
+    "route_graph_fusion",
+    "fingerprint_gangs",
+    "cabin_arbitrage_devices",
+    "data_quality_report",
+)
+EVOLUTION_STAGES = ("previous_period_tiers", "risky_device_orders", "gang_transitions", "escaped_gangs")
+
 _BOOKING_TABLES = ("raw_orders", "tickets", "payments", "payment_accounts", "compensations", "settlements")
 
 
@@ -39,52 +57,58 @@ def current_period_run(
     The outputs are published, in the table ``published_outputs``, only once every failed quality check
     is among the ``confirmed`` names.
     """
-    run = Analysis(spark, data_dir, settings)
+    run = Analysis(spark, data_dir, replace(settings, from_stored=False))
     run.tables.validate([*_BOOKING_TABLES, "case_tags"])
-    journal = Journal(run, "current_period_run", restart)
+    journal = Journal(run, "current_period_run", PERIOD_STAGES, restart)
 
     journal.stage("device_profile_export", lambda: run.save("device_profile_export", run.profile))
     run.use_stored_profile()
+    # Boosting leaves most of a cluster idle, so the stages that need no scores do not wait for it.
+    run.together(lambda: _rank_devices(run, journal), lambda: _analyse_orders(run, journal))
+    journal.stage("data_quality_report", lambda: store_quality_report(run, run.stored("order_detail_export")))
+
+    _publish(run, confirmed)
+    return journal.entries()
+
+
+def _rank_devices(run: Analysis, journal: Journal) -> None:
     journal.stage("device_risk_scoring", lambda: store_scores(run))
     scores = run.stored("device_risk_scoring")
-    journal.stage("identity_gang_detection", lambda: _store_graph(run, scores))
-    membership, run.nodes = run.stored("identity_gang_detection"), run.stored("identity_components")
+    journal.stage("identity_gang_detection", lambda: gangs.store_identity_gangs(run, tiers=scores))
+    membership = run.stored("identity_gang_detection")
     journal.stage("merged_device_report", lambda: store_merged_report(run, membership, scores))
 
+
+def _analyse_orders(run: Analysis, journal: Journal) -> None:
     journal.stage("order_detail_export", lambda: store_order_detail(run))
-    detail = run.stored("order_detail_export")
     journal.stage("sequence_features", lambda: store_sequence_features(run))
-    journal.stage("arbitrage_device_tags", lambda: run.save("arbitrage_device_tags", run.tags))
-    run.tags = run.stored("arbitrage_device_tags")
+    journal.stage("arbitrage_device_tags", lambda: _store_tags(run))
+    run.nodes, run.tags = run.stored("identity_components"), run.stored("arbitrage_device_tags")
     journal.stage("community_tag_upsert", lambda: run.save("community_tag_upsert", gangs.upsert_community_tags(run)))
     journal.stage("route_graph_fusion", lambda: gangs.store_route_communities(run))
-    journal.stage("fingerprint_gangs", lambda: _store_fingerprint_gangs(run, detail))
+    journal.stage("fingerprint_gangs", lambda: _store_fingerprint_gangs(run))
     journal.stage("cabin_arbitrage_devices", lambda: store_cabin_arbitrage(run))
-    journal.stage("data_quality_report", lambda: store_quality_report(run, detail))
 
-    _publish(run, journal.names(), confirmed)
-    return journal.entries()
 
+def _store_tags(run: Analysis) -> DataFrame:
+    run.nodes = run.save("identity_components", identity_components(run.edges))
+    return run.save("arbitrage_device_tags", run.tags)
 
-def _store_graph(run: Analysis, scores: DataFrame) -> DataFrame:
-    membership = gangs.store_identity_gangs(run, tiers=scores)
-    run.save("identity_components", identity_components(run.stored("identity_edges")))
-    return membership
 
-
-def _store_fingerprint_gangs(run: Analysis, detail: DataFrame) -> DataFrame:
+def _store_fingerprint_gangs(run: Analysis) -> DataFrame:
+    detail = run.stored("order_detail_export")
     run.habits = Habits.of(detail.where(TIMED), detail_tickets(detail))
     return gangs.store_fingerprint_gangs(run)
 
 
-def _publish(run: Analysis, outputs: Sequence[str], confirmed: Sequence[str]) -> None:
+def _publish(run: Analysis, confirmed: Sequence[str]) -> None:
     """Tell readers which folder holds each output, unless one is missing or a failed check is unconfirmed."""
     failed = {row.check_name for row in run.stored("data_quality_report").where("result = 'FAIL'").collect()}
-    obstacles = [*report_missing_outputs(run, outputs), *sorted(failed - set(confirmed))]
+    obstacles = [*report_missing_outputs(run, PERIOD_STAGES), *sorted(failed - set(confirmed))]
     if obstacles:
         log.warning("the outputs of %s are held back because of: %s", run.settings.as_of, ", ".join(obstacles))
         return
-    folders = [(name, run.store.snapshot(name, run.settings.as_of).current_folder()) for name in outputs]
+    folders = [(name, run.store.snapshot(name, run.settings.as_of).current_folder()) for name in PERIOD_STAGES]
     run.save("published_outputs", small_frame(run.spark, folders, "output string, folder string"))
 
 
@@ -99,7 +123,7 @@ def period_evolution_run(
     """
     run = Analysis(spark, data_dir, settings)
     run.tables.validate(_BOOKING_TABLES)
-    journal = Journal(run, "period_evolution_run", restart)
+    journal = Journal(run, "period_evolution_run", EVOLUTION_STAGES, restart)
 
     def previous_gangs() -> PeriodGangs:
         journal.stage("previous_period_tiers", lambda: store_previous_tiers(run))

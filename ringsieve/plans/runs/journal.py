@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -13,26 +14,29 @@ _SCHEMA = "stage string, stage_no int, snapshot_date date, row_cnt bigint"
 
 
 class Journal:
-    """The stages that the run called ``name`` has finished for its as-of date. ``restart`` forgets them."""
+    """Which of its ``stages`` the run called ``name`` has finished for its as-of date. ``restart`` forgets them."""
 
-    def __init__(self, run: Analysis, name: str, restart: bool = False) -> None:
-        self._run = run
+    def __init__(self, run: Analysis, name: str, stages: Sequence[str], restart: bool = False) -> None:
+        self._run, self._stages, self._lock = run, stages, Lock()
         self._table = run.store.snapshot(name, run.settings.as_of)
         resumed = self._table.read().collect() if self._table.exists() and not restart else []
-        self._entries = {row.stage: tuple(row) for row in resumed}
+        self._row_counts = {row.stage: row.row_cnt for row in resumed}
 
     def stage(self, name: str, produce: Callable[[], DataFrame]) -> None:
         """Unless the stage has finished before, let ``produce`` store its outputs, and then record it."""
-        if name in self._entries:
+        if name in self._row_counts:
             log.info("stage %s had finished and is skipped", name)
             return
-        self._entries[name] = (name, len(self._entries) + 1, self._run.settings.as_of, produce().count())
-        self._table.write(self.entries())
-
-    def names(self) -> list[str]:
-        """The finished stages, each of which is named after its main output."""
-        return list(self._entries)
+        row_cnt = produce().count()
+        with self._lock:
+            self._row_counts[name] = row_cnt
+            self._table.write(self.entries())
 
     def entries(self) -> DataFrame:
         """One row per finished stage, with the number of rows read back from its output."""
-        return small_frame(self._run.spark, self._entries.values(), _SCHEMA)
+        rows = [
+            (name, number, self._run.settings.as_of, self._row_counts[name])
+            for number, name in enumerate(self._stages, 1)
+            if name in self._row_counts
+        ]
+        return small_frame(self._run.spark, rows, _SCHEMA)
