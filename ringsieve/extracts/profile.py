@@ -30,6 +30,9 @@ IDENTITY_LISTS = {
 
 _DISCOUNT = "nanvl(m_discount, NULL)"
 
+# Summed as decimals, where they fit, the mean does not depend on row order, and neither do the models that use it.
+_EXACT_MEAN_DISCOUNT = f"double(avg(try_cast({_DISCOUNT} AS DECIMAL(28, 18))))"
+
 _ORDER_TOTALS = {
     "total_order_cnt": "count(*)",
     "pay_ok_order_cnt": f"count_if({order.PAID})",
@@ -49,8 +52,7 @@ _ORDER_TOTALS = {
 _ORDER_DISTINCT = {"cardinality_refund_pay_time_diff": f"coalesce(string({order.REFUND_INTERVAL}), 'no refund')"}
 
 _BOOKING_TOTALS = {
-    # Summed as decimals, the mean does not depend on row order, and neither do the models fitted to it.
-    "avg_discount": f"double(avg(try_cast({_DISCOUNT} AS DECIMAL(28, 18))))",
+    "avg_discount": f"if(max(abs({_DISCOUNT})) < 1e9, {_EXACT_MEAN_DISCOUNT}, avg({_DISCOUNT}))",
     "min_discount": f"min({_DISCOUNT})",
     "pre_day_avg": "avg(pre_day)",
     "flight_size_avg": "avg(flight_size)",

@@ -41,7 +41,7 @@ class Period:
         if self.first_day:
             limits.append(f"{column} >= DATE'{self.first_day}'")
         if self.last_day:
-            limits.append(f"{column} < DATE'{self.last_day + timedelta(days=1)}'")
+            limits.append(f"{column} < date_add(DATE'{self.last_day}', 1)")
         return F.expr(" AND ".join(limits))
 
 

@@ -7,17 +7,16 @@ requests that it touches.
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringsieve.extracts.bookings import device_rows, distinct_orders
 from ringsieve.functions.expressions import money, named
 from ringsieve.functions.orders import REFUND_REQUESTED
 from ringsieve.operators.joins import lookup, union_all
-from ringsieve.periods import Period
 from ringsieve.session import materialize
 from ringsieve.sources.store import KeyedTable, Store
 from ringsieve.streaming.control import start
@@ -50,12 +49,15 @@ def _absorb(batch: DataFrame, batch_id: int, folder: str, booking_days: int) ->
     store = Store(batch.sparkSession, folder)
     ledger, matches = store.keyed("ledger_refunds", ["user_order_no", "d", "batch_id"]), refund_match_table(store)
     arrivals = materialize(batch)
-    days = arrivals.selectExpr("coalesce(d, request_date) AS day")
+    days = arrivals.selectExpr("unix_date(coalesce(d, request_date)) AS day")
     first_day, last_day = days.selectExpr("min(day)", "max(day)").first()
     if first_day is None and matches.exists():
         return
-    reach = timedelta(days=booking_days)
-    nearby = Period(first_day and first_day - reach, last_day and last_day + reach)
+    # Only stored rows dated near the batch can match it, and files of other dates are skipped.
+    nearby = [
+        F.date_from_unix_date(F.lit(first_day) - booking_days),
+        F.date_from_unix_date(F.lit(last_day) + booking_days),
+    ]
 
     booked = arrivals.where("order_no IS NULL")
     daily = booked.groupBy("user_order_no", "d").agg(
@@ -65,11 +67,11 @@ def _absorb(batch: DataFrame, batch_id: int, folder: str, booking_days: int) ->
 
     touched = arrivals.where("order_no IS NOT NULL").select(*_REQUEST)
     if matches.exists():
-        waiting = matches.read().where(nearby.contains("request_date")).select(*_REQUEST)
+        waiting = matches.read().where(F.col("request_date").between(*nearby)).select(*_REQUEST)
         paid = booked.select("user_order_no").distinct()
         touched = union_all(touched, lookup(waiting, paid, "user_order_no", "left_semi"))
     in_time = f"datediff(d, request_date) BETWEEN 0 AND {booking_days}"
-    candidates = ledger.read().where(nearby.contains("d"))
+    candidates = ledger.read().where(F.col("d").between(*nearby))
     matched = (
         lookup(distinct_orders(touched), candidates, "user_order_no", spread_by="order_no")
         .groupBy(*_REQUEST)

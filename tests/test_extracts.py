@@ -54,6 +54,7 @@ def profile(spark, tmp_path_factory):
             order("clock", create_time=None, pay_time=NOON, refund_apply_time=NOON + timedelta(seconds=600.9)),
             *(order(missing) for missing in (None, "", " ", "null", "NULL")),
             order("Null"),
+            *(order("absurd", m_discount=discount) for discount in (1e12, 0.0)),
         ],
         "tickets": [ticket(family, p_card_num=card, s_flight_num=flight) for card in "ab" for flight in "xy"],
         "payments": [payment("F", 60), payment("F", 60), payment("F", -5, "退款")],
@@ -100,6 +101,7 @@ def test_clock_boundaries_and_missing_values(profile):
     assert (clock["night_order_cnt"], clock["weekend_order_cnt"], clock["avg_discount"]) == (1, 1, 0.5)
     assert (clock["min_refund_pay_interval_sec"], clock["max_refund_pay_interval_sec"]) == (-1, 600)
     assert clock["cardinality_refund_pay_time_diff"] == 3
+    assert profile["absurd"]["avg_discount"] == 5e11
     assert profile.keys() & {None, "", " ", "null", "NULL", "Null"} == {"Null"}
 
 

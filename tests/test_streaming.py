@@ -1,5 +1,6 @@
 """Streams give the batch result however their files arrive, and whenever they are stopped."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ringsieve.plans.streams import jobs
 from ringsieve.sources.store import KeyedTable
-from tests.support import as_table, assert_same_rows, by_sql, configured, deliver, order, records
+from tests.support import DAY, NOON, as_table, assert_same_rows, by_sql, configured, deliver, order, records
 
 STREAMS = [
     jobs.stream_order_landing,
@@ -63,6 +64,18 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, arrive,
     assert_same_rows(records(stream(spark, folder, settings)), by_sql(folder, stream.__name__))
 
 
+def test_a_refund_is_matched_for_two_weeks_and_placeholder_dates_do_no_harm(spark, warehouse, settings):
+    asked = {"usual": NOON, "never": datetime.max, "always": datetime.min}
+    requests = [order(order_no=name, refund_apply_time=time) for name, time in asked.items()]
+    ledger = [
+        {"orderid": "usual", "d": DAY + timedelta(days=lag), "opertype": "退款", "amt": -1} for lag in (-1, 0, 14, 15)
+    ]
+
+    matches = jobs.stream_refund_ledger_match(spark, warehouse(raw_orders=requests, payments=ledger), settings)
+
+    assert dict(matches.select("order_no", "ledger_row_cnt").collect()) == {"usual": 2, "never": 0, "always": 0}
+
+
 def test_landed_orders_are_unchanged_and_laid_out_by_date(spark, warehouse, settings):
     rows = [order("a", intercept_result=" padded "), order("NULL")]
     jobs.stream_order_landing(spark, warehouse(raw_orders=rows * 2), settings)
