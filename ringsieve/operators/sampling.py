@@ -31,12 +31,13 @@ def stratified_holdout(rows: DataFrame, key: str, label: str, percent: int, seed
     return ranked.selectExpr(*rows.columns, f"_rank <= (_size * {percent} + 50) DIV 100 AS held_out")
 
 
-def stable_layout(rows: DataFrame, key: str) -> DataFrame:
+def stable_layout(rows: DataFrame, key: str, spread: int = 1) -> DataFrame:
     """Materialize rows in partitions and an order that follow from their keys alone.
 
     MLlib seeds its draws per partition, so only such a layout makes a fit repeatable. The number of
     partitions grows with the square root of the rows: iterative fits pay per task on every pass.
+    ``spread`` multiplies it for rows that are read only a few times.
     """
     computed = materialize(rows)
-    partitions = max(1, math.ceil(math.sqrt(computed.count()) / 64))
+    partitions = max(1, math.ceil(spread * math.sqrt(computed.count()) / 64))
     return materialize(computed.repartition(partitions, key).sortWithinPartitions(key))

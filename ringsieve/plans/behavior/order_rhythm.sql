@@ -17,7 +17,8 @@ SELECT device_id,
     count(*) FILTER (hour(create_time) >= 18) / count(*) AS detail_evening_ratio,
     count(*) FILTER (isodow(create_time) >= 6) / count(*) AS detail_weekend_order_ratio,
     count(DISTINCT hour(create_time)) AS detail_active_hours,
-    (SELECT coalesce(sum(share * ln(1 / share)), 0) FROM hours h WHERE h.device_id = s.device_id) AS detail_hour_entropy,
+    (SELECT coalesce(sum(share * ln(1 / share)), 0) FROM hours h WHERE h.device_id = s.device_id)
+        AS detail_hour_entropy,
     avg(gap) AS detail_order_interval_mean_sec,
     stddev_samp(gap) AS detail_order_interval_std_sec,
     min(gap) AS detail_order_interval_min_sec,

@@ -3,14 +3,16 @@ WITH dated AS (
     SELECT * EXCLUDE (file_name),
         regexp_extract(file_name, '^(\d\d\.\d\d\.\d\d|\d{4}-\d\d-\d\d)_(.+)\.csv$', ['day', 'line']) AS name,
         name['line'] AS biz_line,
-        try_cast(if(length(name['day']) = 8, '20' || replace(name['day'], '.', '-'), name['day']) AS DATE) AS snapshot_date
+        try_cast(if(length(name['day']) = 8, '20' || replace(name['day'], '.', '-'), name['day']) AS DATE)
+            AS snapshot_date
     FROM line_exports
     QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY biz_line)
 ), cells AS (
     SELECT row_id, biz_line, snapshot_date, header,
         regexp_replace(cell, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS trimmed,
         CASE WHEN lower(trimmed) NOT IN ('', 'null', 'nan', 'none', 'n/a', 'na') THEN trimmed END AS text,
-        CASE WHEN regexp_full_match(text, '-?\d+(\.0+)?') THEN try_cast(split_part(text, '.', 1) AS BIGINT) END AS whole,
+        CASE WHEN regexp_full_match(text, '-?\d+(\.0+)?') THEN try_cast(split_part(text, '.', 1) AS BIGINT) END
+            AS whole,
         CASE WHEN regexp_full_match(text, '-?\d+(\.\d+)?') THEN try_cast(text AS DECIMAL(18, 2)) END AS amount,
         CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?')
             THEN try_cast(text AS TIMESTAMP)

@@ -53,7 +53,8 @@ WITH periods (period_name, first_day, end_day) AS (
         min(refund_interval) AS flight_min_refund_pay_interval_sec,
         max(refund_interval) AS flight_max_refund_pay_interval_sec,
         avg(refund_interval) AS flight_avg_refund_pay_interval_sec,
-        count(DISTINCT refund_interval) + max((refund_interval IS NULL)::INT) AS flight_cardinality_refund_pay_time_diff,
+        count(DISTINCT refund_interval) + max((refund_interval IS NULL)::INT)
+            AS flight_cardinality_refund_pay_time_diff,
         avg(m_discount) FILTER (NOT isnan(m_discount)) AS flight_avg_discount,
         min(m_discount) FILTER (NOT isnan(m_discount)) AS flight_min_discount,
         avg(pre_day) AS flight_pre_day_avg,

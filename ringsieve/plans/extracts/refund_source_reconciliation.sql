@@ -3,7 +3,8 @@
 SELECT date_trunc('month', dt)::DATE AS load_month,
     refund_apply_time IS NOT NULL AS has_request,
     refunded AS has_refund_status,
-    CASE WHEN o.ledger_refund <> 0 THEN 'refund' WHEN o.ledger_refund = 0 THEN 'no_refund' ELSE 'absent' END AS ledger_state,
+    CASE WHEN o.ledger_refund <> 0 THEN 'refund' WHEN o.ledger_refund = 0 THEN 'no_refund' ELSE 'absent' END
+        AS ledger_state,
     CASE WHEN o.settlement_refund <> 0 THEN 'refund' WHEN o.settlement_refund = 0 THEN 'no_refund' ELSE 'absent'
     END AS settlement_state,
     count(*) AS order_cnt,

@@ -3,7 +3,8 @@
 WITH trips AS (
     SELECT period_name, device_id, order_no, order_key, band,
         coalesce(dep_city, '?') || '>' || coalesce(arr_city, '?') AS route,
-        lag(route) OVER (PARTITION BY period_name, device_id ORDER BY create_time, order_no) || '|' || route AS route_pair
+        lag(route) OVER (PARTITION BY period_name, device_id ORDER BY create_time, order_no) || '|' || route
+            AS route_pair
     FROM timed_orders
     WHERE period_name IS NOT NULL
 )

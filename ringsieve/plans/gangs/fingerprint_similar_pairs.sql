@@ -10,7 +10,8 @@ WITH elements AS (
         WHERE period_name = 'cur' AND order_cnt > 5
     )
 ), common AS (
-    SELECT a.device_id AS device_a, b.device_id AS device_b, count(*) AS n, count(*) FILTER (element[1] = 'r') AS routes,
+    SELECT a.device_id AS device_a, b.device_id AS device_b, count(*) AS n,
+        count(*) FILTER (element[1] = 'r') AS routes,
         count(*) FILTER (element[1] = 'b') AS bands, count(*) FILTER (element[1] = 'f') AS flights
     FROM elements a JOIN elements b USING (element)
     WHERE a.device_id <= b.device_id

@@ -1,7 +1,8 @@
 -- The connected components of the identity graph.
 -- uses: identity_edges
 WITH RECURSIVE links AS (
-    SELECT DISTINCT a.device_id AS one, b.device_id AS other FROM identity_edges a JOIN identity_edges b USING (entity_node)
+    SELECT DISTINCT a.device_id AS one, b.device_id AS other
+    FROM identity_edges a JOIN identity_edges b USING (entity_node)
 ), reach (device_id, root) AS (
     SELECT one, one FROM links
     UNION

@@ -11,7 +11,8 @@ WITH devices AS (
     FROM devices
 )
 SELECT community, sort_key,
-    row_number() OVER (PARTITION BY community, sort_key ORDER BY sorted_by DESC NULLS LAST, device_id)::INT AS device_rank,
+    row_number() OVER (PARTITION BY community, sort_key ORDER BY sorted_by DESC NULLS LAST, device_id)::INT
+        AS device_rank,
     device_id, device_cnt, pay_tool_cnt, comp_amount, refund_amount, order_cnt, rule_hit_cnt
 FROM sortable
 QUALIFY device_rank <= 50

@@ -3,7 +3,8 @@
 SELECT device_id,
     CASE
         WHEN (refund_rate >= 0.5 AND refund_cnt_fixed >= 5) OR (compensation >= 500 AND users >= 2) OR scalper = 1
-            OR is_machine_refund = 1 OR (users >= 8 AND flight_total_order_cnt >= 20) OR flight_intercept_cnt >= 3 THEN 1
+            OR is_machine_refund = 1 OR (users >= 8 AND flight_total_order_cnt >= 20)
+            OR flight_intercept_cnt >= 3 THEN 1
         WHEN users = 1 AND flight_distinct_pay_tool_cnt <= 2 AND flight_uid_distinct_card_num_cnt <= 2
             AND refund_cnt_fixed = 0 AND compensation = 0 AND scalper = 0 AND flight_intercept_cnt = 0 THEN 0
         ELSE -1

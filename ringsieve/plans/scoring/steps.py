@@ -26,7 +26,7 @@ class Scoring:
     def __init__(self, run: Analysis) -> None:
         self.run, self.seed, self.sizes = run, run.settings.seed, run.settings.sizes
         assessed = assess(run.profile).select("device_id", "rule_hit_cnt", "pseudo_label", *VOTER_FEATURES)
-        laid_out = stable_layout(assessed, "device_id")
+        laid_out = stable_layout(assessed, "device_id", spread=4)
         self.features = FeatureList.fit(laid_out, VOTER_FEATURES)
         self.devices = self.features.with_vector(laid_out)
 

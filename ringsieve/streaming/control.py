@@ -9,8 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ringsieve.sources.store import KeyedTable, Store
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None = None) -> StreamingQuery:
@@ -22,13 +25,15 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None =
     settings = store.spark.conf
     trigger = {"processingTime": every} if every else {"availableNow": True}
     configured = writer.option("checkpointLocation", store.path(f"stream_progress/{name}")).trigger(**trigger)
-    if settings.get(_STATE_STORE_SETTING, None):
-        return configured.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    # A query copies the session's settings when it starts, so the defaults are needed only for that moment.
+    unchosen = [key for key in _STATE_DEFAULTS if settings.get(key, None) is None]
+    for key in unchosen:
+        settings.set(key, _STATE_DEFAULTS[key])
     try:
         return configured.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for key in unchosen:
+            settings.unset(key)
 
 
 def upsert_into(table: KeyedTable) -> Callable[[DataFrame, int], None]:

@@ -152,6 +152,16 @@ def partition_of(labels):
     return set(map(frozenset, members.values()))
 
 
+def brute_force_lof(matrix, k):
+    """Local outlier factors from the whole distance matrix; ties go to the earlier row."""
+    distances = np.sqrt([((matrix - row) ** 2).sum(axis=1) for row in matrix])
+    np.fill_diagonal(distances, np.inf)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, : min(k, len(matrix) - 1)]
+    apart = np.take_along_axis(distances, nearest, axis=1)
+    density = 1 / (np.maximum(apart, apart[:, -1][nearest]).mean(axis=1) + 1e-10)
+    return density[nearest].mean(axis=1) / density
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

@@ -16,7 +16,7 @@ from ringsieve.models.neighbors import local_outlier_factor
 from ringsieve.models.one_class import OneClassBoundary
 from ringsieve.models.shapley import TreeExplainer
 from ringsieve.models.trees import read_leaves, read_nodes
-from tests.support import frame, keyed, partition_of
+from tests.support import brute_force_lof, frame, keyed, partition_of
 
 
 def points_frame(spark, matrix, partitions=3):
@@ -39,15 +39,6 @@ def cloud():
     return np.hstack([matrix, np.ones((len(matrix), 1))])
 
 
-def brute_force_lof(matrix, k):
-    distances = np.sqrt([((matrix - row) ** 2).sum(axis=1) for row in matrix])
-    np.fill_diagonal(distances, np.inf)
-    nearest = np.argsort(distances, axis=1, kind="stable")[:, : min(k, len(matrix) - 1)]
-    apart = np.take_along_axis(distances, nearest, axis=1)
-    density = 1 / (np.maximum(apart, apart[:, -1][nearest]).mean(axis=1) + 1e-10)
-    return density[nearest].mean(axis=1) / density
-
-
 def test_isolation_ranks_outliers_first_whatever_the_layout(spark, cloud):
     rows = points_frame(spark, cloud)
     forest = IsolationForest.fit(rows, "id", "vector")
