@@ -99,10 +99,10 @@ def remove_repeated_lines(
             rows.select("doc_id", "text", F.struct(rows.drop("text").columns).alias("row")), removed, broadcast_lines
         )
         .select(
-            "row.*",
             text.alias("text"),
             F.coalesce(F.array_size(all_lines), F.lit(0)).alias("n_lines"),
             F.coalesce(F.array_size("marked"), F.lit(0)).alias("n_removed"),
+            "row.*",
         )
         .select(*rows.columns, "n_lines", "n_removed")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ringsieve.session import spool
 
 REJECT_SCORE = 0.3
-STEM_LENGTHS = range(3, 11)
+STEM_LENGTHS = range(2, 13)
 # The likelihood-ratio statistic that a feature unrelated to the label exceeds once in a thousand times.
 MIN_ASSOCIATION = 10.83
 
@@ -66,9 +66,9 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def text_features(text: str | None) -> set[str]:
-    """The lower-cased words of a whole text, marked by a closing ``$``, and their leading stems."""
+    """The lower-cased words of a whole text, marked by a closing ``$``, and the stems that they continue."""
     words = set(_WORD.findall((text or "").lower()))
-    stems = {word[:length] for word in words for length in STEM_LENGTHS if length <= len(word)}
+    stems = {word[:length] for word in words for length in STEM_LENGTHS if length < len(word)}
     return stems.union(word + "$" for word in words)
 
 
