@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from ringsieve.session import spool
 
 REJECT_SCORE = 0.3
-STEM_LENGTHS = range(2, 13)
+SHORTEST_STEM = 3
+LONGEST_STEM = 12
 # The likelihood-ratio statistic that a feature unrelated to the label exceeds once in a thousand times.
 MIN_ASSOCIATION = 10.83
+# A slight L2 penalty shares the weight among insults that mostly occur together, so that each counts alone too.
+RIDGE = 0.01
 
 # Terms that can stand in for each other. The first of each row names no group and anchors the others.
 IDENTITY_TERMS = (
@@ -66,10 +70,10 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def text_features(text: str | None) -> set[str]:
-    """The lower-cased words of a whole text, marked by a closing ``$``, and the stems that they continue."""
+    """A whole text's lower-cased words (``word$``), their stems (``wor``), and stems of several words (``wor+``)."""
     words = set(_WORD.findall((text or "").lower()))
-    stems = {word[:length] for word in words for length in STEM_LENGTHS if length < len(word)}
-    return stems.union(word + "$" for word in words)
+    stems = Counter([word[:length] for word in words for length in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1))])
+    return {*stems, *[stem + "+" for stem, count in stems.items() if count > 1], *[word + "$" for word in words]}
 
 
 @dataclass(frozen=True)
@@ -99,7 +103,7 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     pairing_weight: float = 2.0,
-    sparsity: float = 0.5,
+    sparsity: float = 20.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_training_rows: int = 20_000,
     max_features: int = 2048,
@@ -108,7 +112,8 @@ def train_toxicity_model(
 
     At most ``max_training_rows`` labelled documents are used, drawn by a hash of their id. Spark extracts their
     features and counterfactuals and picks the ``max_features`` most telling features; the driver receives only
-    which examples have them. ``pairing_weight`` scales the counterfactual penalty and ``sparsity`` the L1 penalty.
+    which examples have them. ``pairing_weight`` scales the counterfactual penalty. A feature's L1 penalty is
+    ``sparsity`` over its association with the label, so chance finds get little weight and sure signs much (Zou, 2006).
 
     Labels with a null id or value are ignored, and a document with conflicting labels is toxic. Of rows that
     share an id, the greatest text is used. Without any labelled document, every text scores next to 0.
@@ -141,7 +146,8 @@ def train_toxicity_model(
     occurrences = examples.mapInArrow(list_features, "doc_id long, toxic int, features array<string>").select(
         "doc_id", "toxic", F.explode("features").alias("feature")
     )
-    vocabulary = _telling_features(occurrences, len(toxic), int(toxic.sum()), max_features)
+    associations = _telling_features(occurrences, len(toxic), int(toxic.sum()), max_features)
+    vocabulary, penalties = list(associations), [sparsity / association for association in associations.values()]
     postings = (
         occurrences.where(F.col("feature").isin(vocabulary))
         .groupBy("feature")
@@ -153,7 +159,8 @@ def train_toxicity_model(
         for feature, ids in zip(postings["feature"].to_pylist(), postings["doc_ids"])
     }
     pairing = pairing_weight * _pairing_matrix(examples, vocabulary, identity_terms)
-    intercept, weights = _coordinate_descent([rows_with[name] for name in vocabulary], toxic, pairing, sparsity)
+    pairing[np.diag_indices(len(vocabulary))] += RIDGE
+    intercept, weights = _coordinate_descent([rows_with[name] for name in vocabulary], toxic, pairing, penalties)
     return ToxicityModel(intercept, {name: weight for name, weight in zip(vocabulary, weights) if weight})
 
 
@@ -171,8 +178,8 @@ def counterfactuals(sentence: str, identity_terms: Sequence[Sequence[str]] = IDE
     ]
 
 
-def _telling_features(occurrences: DataFrame, examples: int, toxic_examples: int, limit: int) -> list[str]:
-    """The features that are significantly more frequent in toxic examples by a G-test, strongest first."""
+def _telling_features(occurrences: DataFrame, examples: int, toxic_examples: int, limit: int) -> dict[str, float]:
+    """The features that are significantly more frequent in toxic examples, strongest first, with their G statistic."""
     counts = occurrences.groupBy("feature").agg(F.count("*").alias("rows"), F.sum("toxic").alias("toxic_rows"))
     rows, toxic_rows = F.col("rows"), F.col("toxic_rows")
     base_rate = toxic_examples / examples
@@ -184,11 +191,13 @@ def _telling_features(occurrences: DataFrame, examples: int, toxic_examples: int
     ]
     association = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
     strongest = (
-        counts.where((toxic_rows > rows * base_rate) & (association >= MIN_ASSOCIATION))
-        .orderBy(association.desc(), F.length("feature").desc(), "feature")
+        counts.where(toxic_rows > rows * base_rate)
+        .select("feature", association.alias("association"))
+        .where(F.col("association") >= MIN_ASSOCIATION)
+        .orderBy(F.desc("association"), F.length("feature").desc(), "feature")
         .limit(limit)
     )
-    return [row.feature for row in strongest.collect()]
+    return dict(strongest.collect())
 
 
 def _pairing_matrix(examples: DataFrame, vocabulary: list[str], identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
@@ -224,9 +233,9 @@ def _pairing_matrix(examples: DataFrame, vocabulary: list[str], identity_terms:
 
 
 def _coordinate_descent(
-    rows_with: list[np.ndarray], toxic: np.ndarray, pairing: np.ndarray, sparsity: float, sweeps: int = 200
+    rows_with: list[np.ndarray], toxic: np.ndarray, pairing: np.ndarray, penalties: list[float], sweeps: int = 200
 ) -> tuple[float, list[float]]:
-    """Minimise log loss + ``sparsity * |w|`` + ``w @ pairing @ w`` over weights ``w >= 0`` by damped Newton steps.
+    """Minimise log loss + ``penalties @ w`` + ``w @ pairing @ w`` over weights ``w >= 0`` by damped Newton steps.
 
     No weight is negative, so harmless words around an insult cannot outweigh it.
     """
@@ -242,7 +251,7 @@ def _coordinate_descent(
         previous = weights.copy()
         for feature, rows in enumerate(rows_with):
             slope, curvature = slope_and_curvature(rows)
-            slope += sparsity + 2 * pairing[feature] @ weights
+            slope += penalties[feature] + 2 * pairing[feature] @ weights
             curvature += 2 * pairing[feature, feature]
             step = max(min(-slope / curvature, 1.0), -1.0, -weights[feature])
             weights[feature] += step
