@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
-from ringsieve.investigation.devices import with_tiers
-from ringsieve.periods import PERIOD_DAYS
-from ringsieve.plans.analysis import DEFAULTS, Settings
-from ringsieve.plans.catalog import JOBS
+from ringsieve.catalog import JOBS
+from ringsieve.investigation.devices import with_stored_tiers
 from ringsieve.session import build_session
+from ringsieve.settings import DEFAULTS, Settings
 from ringsieve.sources.store import Store
 
 # How a job's own keyword parameters become options, by their annotation. Others exist in Python only.
@@ -23,6 +22,7 @@ _OPTION_KINDS = {
     "date": {"type": date.fromisoformat},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
 }
 
 
@@ -32,8 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--input", required=True, help="folder with one <table>.parquet per warehouse table")
     shared.add_argument("--output", required=True, dest="output_dir", help="folder for outputs, models and progress")
     shared.add_argument("--as-of", required=True, type=date.fromisoformat, help="the date of the run")
-    shared.add_argument("--days", type=int, default=PERIOD_DAYS, help="length of a period")
+    shared.add_argument("--days", type=int, default=DEFAULTS.days, help="length of a period")
     shared.add_argument("--seed", type=int, default=DEFAULTS.seed)
+    shared.add_argument("--training-partitions", type=int, help="the tasks in which models are fitted")
     shared.add_argument("--backfill", action="store_true", help="end the current period before the as-of date")
     shared.add_argument("--from-stored", action="store_true", help="build on the outputs of a finished run")
     shared.add_argument("--with-tiers", action="store_true", help="add each returned device's stored risk tier")
@@ -43,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ringsieve", description="Find risky devices and fraud rings in bookings.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
             kind = _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None"))
@@ -62,10 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"ringsieve {name}")
     rows = JOBS[name](spark, data_dir, settings, **options)
-    store = Store(spark, settings.output_dir)
     if tiers:
-        rows = with_tiers(rows, store.latest("device_risk_scoring", settings.as_of).read())
+        rows = with_stored_tiers(rows, settings)
     if save:
-        rows = store.snapshot(f"results/{name}", settings.as_of).write(rows)
+        rows = Store(spark, settings.output_dir).snapshot(f"results/{name}", settings.as_of).write(rows)
     if show:
         rows.show(show, truncate=40)

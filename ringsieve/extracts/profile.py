@@ -1,22 +1,34 @@
-"""The device profile: one row per device with 54 metrics over a period.
+"""The device profile: one row per device with 54 metrics over a period, and the screens that narrow it down.
 
 Sums and counts are taken at order grain, so passengers and pay tools never multiply an order. Distinct
 values are counted from narrow ``(device, kind, value)`` rows, so a device with a large share of all
-orders is spread over the cluster like any other.
+orders is spread over the cluster like any other. In the screens, a comparison with a missing value fails.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from ringsieve.extracts.bookings import Bookings, attach
-from ringsieve.functions import orders as order
-from ringsieve.functions.expressions import money, money_total, named, stacked
-from ringsieve.operators.aggregates import distinct_counts
-from ringsieve.operators.joins import join_all, lookup, union_all
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ringsieve.columns import (
+    CANCELLED_STATUSES,
+    FIRST_HOUR_OF_DAY,
+    REBOOKED_STATUSES,
+    REFUNDED_STATUSES,
+    SCALPER_MARK,
+    WEEKEND_DAYS,
+)
+from ringsieve.operators.joins import lookup
 from ringsieve.operators.ordering import top_rows
-from ringsieve.sources.schemas import IDENTITY_METRICS, PROFILE_PREFIX, PROFILE_SCHEMA
+from ringsieve.session import spool
+from ringsieve.settings import ALL_DATES, CURRENT, DEFAULTS, Period, Settings
+from ringsieve.sources.bookings import ledger_totals, order_rows, paid_compensations, pay_tools, ticket_rows
+from ringsieve.sources.schemas import IDENTITY_METRICS, INPUT_SCHEMAS, MONEY, PROFILE_SCHEMA, conform
+from ringsieve.sources.store import Store
 
+ORDER_FLOOR = 5
 LIST_LIMIT = 100
 PROFILE_TABLES = ("raw_orders", "tickets", "payments", "payment_accounts", "compensations")
 
@@ -28,146 +40,274 @@ IDENTITY_LISTS = {
     "mobile": "flight_passenger_mobile_info",
 }
 
-_DISCOUNT = "nanvl(m_discount, NULL)"
-
-# Summed as decimals, where they fit, the mean does not depend on row order, and neither do the models that use it.
-_EXACT_MEAN_DISCOUNT = f"double(avg(try_cast({_DISCOUNT} AS DECIMAL(28, 18))))"
-
-_ORDER_TOTALS = {
-    "total_order_cnt": "count(*)",
-    "pay_ok_order_cnt": f"count_if({order.PAID})",
-    "ticket_success_order_cnt": f"count_if({order.TICKETED})",
-    "cancel_order_cnt": f"count_if({order.CANCELLED})",
-    "refund_order_cnt": f"count_if({order.REFUNDED})",
-    "gq_order_cnt": f"count_if({order.REBOOKED})",
-    "pay_ok_order_amount": money_total(f"if({order.PAID}, order_amount, NULL)"),
-    "max_order_amount": "max(order_amount)",
-    "pr_total_pay": money("sum(ledger_charge)"),
-    "refund_amount": money_total("ledger_refund"),
-    "comp_total_amount": money("sum(compensation)"),
-    "min_refund_pay_interval_sec": f"min({order.REFUND_INTERVAL})",
-    "max_refund_pay_interval_sec": f"max({order.REFUND_INTERVAL})",
-    "avg_refund_pay_interval_sec": f"avg({order.REFUND_INTERVAL})",
-}
-_ORDER_DISTINCT = {"cardinality_refund_pay_time_diff": f"coalesce(string({order.REFUND_INTERVAL}), 'no refund')"}
-
-_BOOKING_TOTALS = {
-    "avg_discount": f"if(max(abs({_DISCOUNT})) < 1e9, {_EXACT_MEAN_DISCOUNT}, avg({_DISCOUNT}))",
-    "min_discount": f"min({_DISCOUNT})",
-    "pre_day_avg": "avg(pre_day)",
-    "flight_size_avg": "avg(flight_size)",
-    "add_price_sum": money("sum(add_price_amount)"),
-    "pricedepth_sum": money("sum(pricedepth_amount)"),
-    "voucher_sum": money("sum(voucher_amount)"),
-    "express_price_sum": money("sum(express_price)"),
-    "service_fee_sum": money("sum(service_fee_amount)"),
-    "exp_cut_sum": money("sum(exp_cut)"),
-    "adult_price_sum": money("sum(adult_price)"),
-    "adult_tax_sum": money("sum(adult_tax)"),
-    "bottom_price_order_cnt": "count_if(order_amount <= bottom_price)",
-    "voucher_order_cnt": "count_if(voucher_amount > 0)",
-    "scalper_cnt": f"count_if({order.SCALPED})",
-    "gp_cnt": "count_if(is_gp = 1)",
-    "dxpd_cnt": "count_if(is_dxpd = 1)",
-    "new_cnt": "count_if(is_new = 1)",
-    "fenxiao_cnt": "count_if(is_fenxiao = 1)",
-    "intercept_cnt": "count_if(intercept_result != '')",
-    "combine_order_cnt": "count_if(combine_order_type != '')",
-    "night_order_cnt": f"count_if({order.AT_NIGHT})",
-    "weekend_order_cnt": f"count_if({order.ON_WEEKEND})",
-}
-_BOOKING_DISTINCT = {"distinct_dep_city_cnt": "dep_city", "distinct_arr_city_cnt": "arr_city"}
-
-# An order without tickets counts as having one unknown passenger.
-_PASSENGER_TOTALS = dict.fromkeys(["uid_card_num_cnt", "uid_passenger_mobile_cnt"], "sum(coalesce(passenger_cnt, 1))")
-_CONTACT_DISTINCT = {
-    "distinct_username_cnt": "username",
-    "distinct_mobile_cnt": "contact_mob",
-    "distinct_email_cnt": "contact_email",
-    "distinct_ip_cnt": "ip",
+# Metrics by the order column that they sum, count as a 0/1 mark, or count the distinct values of.
+_PRICE_SUMS = {
+    "flight_add_price_sum": "add_price_amount",
+    "flight_pricedepth_sum": "pricedepth_amount",
+    "flight_voucher_sum": "voucher_amount",
+    "flight_express_price_sum": "express_price",
+    "flight_service_fee_sum": "service_fee_amount",
+    "flight_exp_cut_sum": "exp_cut",
+    "flight_adult_price_sum": "adult_price",
+    "flight_adult_tax_sum": "adult_tax",
 }
-_IDENTITY_COUNTS = {
-    "distinct_user_id_cnt": "count_if(kind = 'user' AND value IS NOT NULL)",
-    "distinct_pay_tool_cnt": "count_if(kind = 'pay')",
-    "uid_distinct_card_num_cnt": "count_if(kind = 'card' AND value IS NOT NULL)",
-    "uid_distinct_passenger_mobile_cnt": "count_if(kind = 'mobile')",
+_MARK_COUNTS = {f"flight_{mark}_cnt": f"is_{mark}" for mark in ("gp", "dxpd", "new", "fenxiao")}
+_CITY_COUNTS = {"flight_distinct_dep_city_cnt": "dep_city", "flight_distinct_arr_city_cnt": "arr_city"}
+_CONTACT_COUNTS = {
+    "flight_distinct_username_cnt": "username",
+    "flight_distinct_mobile_cnt": "contact_mob",
+    "flight_distinct_email_cnt": "contact_email",
+    "flight_distinct_ip_cnt": "ip",
 }
-
-
-def order_metrics(bookings: Bookings) -> DataFrame:
-    """Per device: orders by outcome, money paid, refunded and compensated, and how soon refunds follow payment."""
-    orders = _priced_orders(bookings)
-    return join_all("device_id", _totals(orders, _ORDER_TOTALS), _distinct(bookings, _ORDER_DISTINCT))
-
-
-def booking_metrics(bookings: Bookings) -> DataFrame:
-    """Per device: price components, sales channels, risk marks, time of booking and cities."""
-    return join_all("device_id", _totals(bookings.orders, _BOOKING_TOTALS), _distinct(bookings, _BOOKING_DISTINCT))
-
-
-def identity_metrics(bookings: Bookings, list_limit: int = LIST_LIMIT) -> DataFrame:
-    """Per device: how many accounts, contacts, pay tools and passengers it used, and which."""
-    orders = attach(bookings.orders, "order_key", _passenger_counts(bookings))
-    return join_all(
-        "device_id",
-        _totals(orders, _PASSENGER_TOTALS),
-        _identities(bookings, list_limit),
-        _distinct(bookings, _CONTACT_DISTINCT),
-    ).select("device_id", *IDENTITY_METRICS.names)
-
-
-def device_profile(bookings: Bookings, list_limit: int = LIST_LIMIT) -> DataFrame:
-    """Order, booking and identity metrics of every device with an order in the period, unscreened.
-
-    Each part is a left join on unique keys, which Spark drops from the plan when none of its columns is used.
+_INTERVAL_COUNT = {"flight_cardinality_refund_pay_time_diff": "interval_or_none"}
+
+_KEYS = ["order_no", "device_id", "order_key", "user_order_no", "order_amount"]
+_OUTCOME_COLUMNS = ["pay_ok", "is_ticket_success", "status", "refund_interval", "interval_or_none"]
+_BOOKING_COLUMNS = [
+    *_PRICE_SUMS.values(),
+    *_MARK_COUNTS.values(),
+    *_CITY_COUNTS.values(),
+    "discount",
+    "pre_day",
+    "flight_size",
+    "bottom_price",
+    "is_scalper",
+    "is_intercepted",
+    "is_combined",
+    "create_time",
+]
+_IDENTITY_COLUMNS = ["user_id", *_CONTACT_COUNTS.values()]
+_PASSENGER = ["order_key", "p_passenger_name", "p_card_num", "p_mobile"]
+
+
+def device_order_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count orders, sum money and time refunds per device over the current period."""
+    period = settings.period(CURRENT)
+    rows = _described_rows(spark.read.parquet(f"{data_dir}/raw_orders.parquet"), period)
+    ledger = ledger_totals(spark.read.parquet(f"{data_dir}/payments.parquet"), period)
+    claims = paid_compensations(spark.read.parquet(f"{data_dir}/compensations.parquet"), period)
+
+    orders = rows.select(*_KEYS, *_OUTCOME_COLUMNS).distinct()
+    orders = lookup(orders, claims, "order_key", spread_by="order_no")
+    orders = lookup(orders, ledger, "user_order_no", spread_by="order_no")
+    return orders.groupBy("device_id").agg(*_outcome_totals()).join(_distinct_counts(rows, _INTERVAL_COUNT), "device_id")
+
+
+def device_booking_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sum price components and count behaviour marks per device over the current period."""
+    rows = _described_rows(spark.read.parquet(f"{data_dir}/raw_orders.parquet"), settings.period(CURRENT))
+    orders = rows.select(*_KEYS, *_BOOKING_COLUMNS).distinct()
+    return orders.groupBy("device_id").agg(*_booking_totals()).join(_distinct_counts(rows, _CITY_COUNTS), "device_id")
+
+
+def device_identity_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count and list the accounts, pay tools and passengers behind each device over the current period."""
+    period = settings.period(CURRENT)
+    rows = _described_rows(spark.read.parquet(f"{data_dir}/raw_orders.parquet"), period)
+    tickets = ticket_rows(spark.read.parquet(f"{data_dir}/tickets.parquet"), period)
+    ledger = ledger_totals(spark.read.parquet(f"{data_dir}/payments.parquet"), period)
+    tools = pay_tools(spark.read.parquet(f"{data_dir}/payment_accounts.parquet"), period)
+
+    party_sizes = tickets.select(_PASSENGER).distinct().groupBy("order_key").agg(F.count("*").alias("passenger_cnt"))
+    return (
+        lookup(rows.select(_KEYS).distinct(), party_sizes, "order_key", spread_by="order_no")
+        .groupBy("device_id")
+        .agg(*_passenger_totals())
+        .join(_identity_counts_and_lists(identity_values(rows, tickets, tools, ledger)), "device_id")
+        .join(_distinct_counts(rows, _CONTACT_COUNTS), "device_id")
+        .select("device_id", *IDENTITY_METRICS.names)
+    )
+
+
+def device_profile_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the profile of every busy device with a risk signal: the table on which scoring and graphs build."""
+    profile = screen_loosely(device_profile(spark, data_dir, settings.period(CURRENT), ORDER_FLOOR))
+    return Store(spark, settings.output_dir).snapshot("device_profile_export", settings.as_of).write(profile)
+
+
+def prescreen_tight(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Narrow the profiled devices to those with one core risk signal or any two signals."""
+    return screen_tightly(screened_profile(spark, data_dir, settings))
+
+
+def screened_profile(spark: SparkSession, data_dir: str, settings: Settings, period_name: str = CURRENT) -> DataFrame:
+    """The profiled devices for other jobs: derived from the raw tables, or under ``from_stored`` as exported."""
+    if settings.from_stored and period_name == CURRENT:
+        return Store(spark, settings.output_dir).snapshot("device_profile_export", settings.as_of).read()
+    return screen_loosely(device_profile(spark, data_dir, settings.period(period_name), ORDER_FLOOR))
+
+
+def device_profile(spark: SparkSession, data_dir: str, period: Period = ALL_DATES, order_floor: int = 0) -> DataFrame:
+    """All metrics of the devices with more than ``order_floor`` orders in the period. A missing column is an error.
+
+    The orders are scanned twice: one column to find the busy devices, and then those devices' rows.
+    Everything else is derived from these, so quiet devices never reach a join or a list.
     """
-    orders = attach(_priced_orders(bookings), "order_key", _passenger_counts(bookings))
-    return join_all(
-        "device_id",
-        _totals(orders, _ORDER_TOTALS | _BOOKING_TOTALS | _PASSENGER_TOTALS),
-        _identities(bookings, list_limit),
-        _distinct(bookings, _ORDER_DISTINCT | _BOOKING_DISTINCT | _CONTACT_DISTINCT),
-    ).select(*PROFILE_SCHEMA.names)
-
-
-def _priced_orders(bookings: Bookings) -> DataFrame:
-    return attach(attach(bookings.orders, "order_key", bookings.compensations), "user_order_no", bookings.ledger)
-
-
-def _totals(orders: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-    return orders.groupBy("device_id").agg(*named(PROFILE_PREFIX, **aggregates))
-
-
-def _distinct(bookings: Bookings, values: dict[str, str]) -> DataFrame:
-    return distinct_counts(bookings.order_rows, "device_id", PROFILE_PREFIX, **values)
-
-
-def _passenger_counts(bookings: Bookings) -> DataFrame:
-    return bookings.passengers.groupBy("order_key").agg(*named(passenger_cnt="count(*)"))
-
-
-def _identity_values(bookings: Bookings) -> DataFrame:
-    """Distinct ``(device_id, kind, value)``. A missing account, card or mobile is kept as a null value."""
-    rows = bookings.order_rows
-    travellers = lookup(rows.select("device_id", "order_key"), bookings.passengers, "order_key", spread_by="device_id")
-    booked_tools = lookup(bookings.pay_tools, bookings.ledger, "user_order_no", "left_semi")
-    tools = lookup(rows.select("device_id", "user_order_no"), booked_tools, "user_order_no", "inner")
-    return union_all(
-        rows.selectExpr("device_id", "'user' AS kind", "user_id AS value"),
-        tools.selectExpr("device_id", "'pay' AS kind", "pay_tool_id AS value"),
-        travellers.select("device_id", stacked("kind", "value", card="p_card_num", mobile="p_mobile")),
-    ).distinct()
-
+    raw_orders, tickets, payments, payment_accounts, compensations = (
+        conform(name, spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUT_SCHEMAS[name]) for name in PROFILE_TABLES
+    )
+    tickets, ledger = ticket_rows(tickets, period), ledger_totals(payments, period)
+
+    rows = _described_rows(raw_orders, period).select(*_KEYS, *_OUTCOME_COLUMNS, *_BOOKING_COLUMNS, *_IDENTITY_COLUMNS)
+    if order_floor:
+        # Counting rows, copies included, can only let too many devices through; the exact test follows below.
+        busy = rows.groupBy("device_id").count().where(F.col("count") > order_floor)
+        rows = lookup(rows, busy, "device_id", "left_semi")
+    orders = spool(rows.distinct())
+
+    party_sizes = tickets.select(_PASSENGER).distinct().groupBy("order_key").agg(F.count("*").alias("passenger_cnt"))
+    by_key = party_sizes.join(paid_compensations(compensations, period), "order_key", "full")
+    priced = lookup(lookup(orders, by_key, "order_key", spread_by="order_no"), ledger, "user_order_no", "left", "order_no")
+    identities = _identity_counts_and_lists(identity_values(orders, tickets, pay_tools(payment_accounts, period), ledger))
+    # Left joins on unique keys drop out of the plan when a job uses none of their columns.
+    return (
+        priced.groupBy("device_id")
+        .agg(*_outcome_totals(), *_booking_totals(), *_passenger_totals())
+        .where(F.col("flight_total_order_cnt") > order_floor)
+        .join(identities, "device_id", "left")
+        .join(_distinct_counts(orders, _INTERVAL_COUNT | _CITY_COUNTS | _CONTACT_COUNTS), "device_id", "left")
+        .select(PROFILE_SCHEMA.names)
+    )
+
+
+def screen_loosely(profile: DataFrame) -> DataFrame:
+    """The profile rows of devices above the order floor that show any of ten risk signals."""
+    signals = _core_signal_count() + _side_signal_count(min_intercepts=1, min_orders_for_cancels=0)
+    return profile.where((F.col("flight_total_order_cnt") > ORDER_FLOOR) & (signals >= 1))
+
+
+def screen_tightly(profile: DataFrame) -> DataFrame:
+    """The devices above the order floor with one core signal or any two signals, and their signal counts."""
+    core, side = _core_signal_count(), _side_signal_count(min_intercepts=2, min_orders_for_cancels=10)
+    return (
+        profile.where(F.col("flight_total_order_cnt") > ORDER_FLOOR)
+        .select("device_id", core.alias("core_signal_cnt"), (core + side).alias("signal_cnt"))
+        .where((F.col("core_signal_cnt") >= 1) | (F.col("signal_cnt") >= 2))
+    )
+
+
+def identity_values(orders: DataFrame, tickets: DataFrame, tools: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Distinct ``(device_id, kind, value)``, verbatim. A missing account, card or mobile is kept as a null value.
+
+    Pay tools count only for orders that have a ledger row.
+    """
+    passengers = tickets.select(_PASSENGER).distinct().withColumnsRenamed({"p_card_num": "card", "p_mobile": "mobile"})
+    travellers = lookup(orders.select("device_id", "order_key"), passengers, "order_key", spread_by="device_id")
+    booked_tools = lookup(tools, ledger, "user_order_no", "left_semi")
+    payers = lookup(orders.select("device_id", "user_order_no"), booked_tools, "user_order_no", "inner")
+    return (
+        travellers.unpivot("device_id", ["card", "mobile"], "kind", "value")
+        .union(orders.select("device_id", F.lit("user"), "user_id"))
+        .union(payers.select("device_id", F.lit("pay"), "pay_tool_id"))
+        .distinct()
+    )
+
+
+def _described_rows(raw_orders: DataFrame, period: Period) -> DataFrame:
+    """The period's order rows with the values that the metrics derive from a single order."""
+    whole_seconds = (F.col("refund_apply_time") - F.col("pay_time")).cast("long")
+    return order_rows(raw_orders, period).withColumns(
+        {
+            "refund_interval": whole_seconds,
+            "interval_or_none": F.coalesce(whole_seconds.cast("string"), F.lit("none")),
+            "discount": F.when(~F.isnan("m_discount"), F.col("m_discount")),
+            "is_intercepted": F.col("intercept_result") != "",
+            "is_combined": F.col("combine_order_type") != "",
+        }
+    )
+
+
+def _outcome_totals() -> list[Column]:
+    is_paid, status = F.col("pay_ok") == 1, F.col("status")
+    paid_amount = F.coalesce(F.sum(F.when(is_paid, F.col("order_amount"))), F.lit(0))
+    return [
+        F.count("*").alias("flight_total_order_cnt"),
+        F.count_if(is_paid).alias("flight_pay_ok_order_cnt"),
+        F.count_if(F.col("is_ticket_success") == 1).alias("flight_ticket_success_order_cnt"),
+        F.count_if(status.isin(CANCELLED_STATUSES)).alias("flight_cancel_order_cnt"),
+        F.count_if(status.isin(REFUNDED_STATUSES)).alias("flight_refund_order_cnt"),
+        F.count_if(status.isin(REBOOKED_STATUSES)).alias("flight_gq_order_cnt"),
+        paid_amount.cast(MONEY).alias("flight_pay_ok_order_amount"),
+        F.max("order_amount").alias("flight_max_order_amount"),
+        F.sum("ledger_charge").cast(MONEY).alias("flight_pr_total_pay"),
+        F.coalesce(F.sum("ledger_refund"), F.lit(0)).cast(MONEY).alias("flight_refund_amount"),
+        F.sum("compensation").cast(MONEY).alias("flight_comp_total_amount"),
+        F.min("refund_interval").alias("flight_min_refund_pay_interval_sec"),
+        F.max("refund_interval").alias("flight_max_refund_pay_interval_sec"),
+        F.avg("refund_interval").alias("flight_avg_refund_pay_interval_sec"),
+    ]
+
+
+def _booking_totals() -> list[Column]:
+    # Summed as decimals, where they fit, the mean does not depend on row order, and neither do the models that use it.
+    exact_mean = F.avg(F.col("discount").try_cast("decimal(28,18)")).cast("double")
+    return [
+        F.when(F.max(F.abs("discount")) < 1e9, exact_mean).otherwise(F.avg("discount")).alias("flight_avg_discount"),
+        F.min("discount").alias("flight_min_discount"),
+        F.avg("pre_day").alias("flight_pre_day_avg"),
+        F.avg("flight_size").alias("flight_flight_size_avg"),
+        *(F.sum(column).cast(MONEY).alias(name) for name, column in _PRICE_SUMS.items()),
+        F.count_if(F.col("order_amount") <= F.col("bottom_price")).alias("flight_bottom_price_order_cnt"),
+        F.count_if(F.col("voucher_amount") > 0).alias("flight_voucher_order_cnt"),
+        F.count_if(F.col("is_scalper") == SCALPER_MARK).alias("flight_scalper_cnt"),
+        *(F.count_if(F.col(column) == 1).alias(name) for name, column in _MARK_COUNTS.items()),
+        F.count_if("is_intercepted").alias("flight_intercept_cnt"),
+        F.count_if("is_combined").alias("flight_combine_order_cnt"),
+        F.count_if(F.hour("create_time") < FIRST_HOUR_OF_DAY).alias("flight_night_order_cnt"),
+        F.count_if(F.dayofweek("create_time").isin(WEEKEND_DAYS)).alias("flight_weekend_order_cnt"),
+    ]
+
+
+def _passenger_totals() -> list[Column]:
+    """An order without tickets counts as having one unknown passenger."""
+    passengers = F.sum(F.coalesce("passenger_cnt", F.lit(1)))
+    return [passengers.alias("flight_uid_card_num_cnt"), passengers.alias("flight_uid_passenger_mobile_cnt")]
+
+
+def _distinct_counts(orders: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+    """Per device, the number of distinct non-null values of several columns, through one narrow shuffle."""
+    cells = F.posexplode(F.array(*counts.values())).alias("slot", "value")
+    totals = [F.count(F.when(F.col("slot") == slot, F.col("value"))).alias(name) for slot, name in enumerate(counts)]
+    return orders.select("device_id", cells).distinct().groupBy("device_id").agg(*totals)
+
+
+def _identity_counts_and_lists(values: DataFrame) -> DataFrame:
+    """Exact identity counts, and lists that are null rather than shortened above :data:`LIST_LIMIT` values."""
+    kind, is_known = F.col("kind"), F.col("value").isNotNull()
+    counts = values.groupBy("device_id").agg(
+        F.count_if((kind == "user") & is_known).alias("flight_distinct_user_id_cnt"),
+        F.count_if(kind == "pay").alias("flight_distinct_pay_tool_cnt"),
+        F.count_if((kind == "card") & is_known).alias("flight_uid_distinct_card_num_cnt"),
+        F.count_if(kind == "mobile").alias("flight_uid_distinct_passenger_mobile_cnt"),
+    )
+
+    def listed(name: str) -> Column:
+        ordered = F.sort_array(F.collect_list(F.when(kind == name, F.col("value"))))
+        return F.when(F.count_if(kind == name) <= LIST_LIMIT, ordered).alias(IDENTITY_LISTS[name])
 
-def _identities(bookings: Bookings, list_limit: int) -> DataFrame:
-    """Exact identity counts, and lists that are null rather than shortened above ``list_limit`` values."""
-    values = _identity_values(bookings)
-    counts = values.groupBy("device_id").agg(*named(PROFILE_PREFIX, **_IDENTITY_COUNTS))
-    lists = {
-        name: f"if(count_if(kind = '{kind}') > {list_limit}, NULL,"
-        f" sort_array(collect_list(if(kind = '{kind}', value, NULL))))"
-        for kind, name in IDENTITY_LISTS.items()
-    }
     # One value beyond the limit is enough to tell that a list is too long.
-    leading = top_rows(values, ["device_id", "kind"], ["value"], list_limit + 1)
-    return join_all("device_id", counts, leading.groupBy("device_id").agg(*named(**lists)))
+    leading = top_rows(values, ["device_id", "kind"], ["value"], LIST_LIMIT + 1)
+    return counts.join(leading.groupBy("device_id").agg(*map(listed, IDENTITY_LISTS)), "device_id", "left")
+
+
+def _core_signal_count() -> Column:
+    signals = [
+        F.col("flight_comp_total_amount") > 0,
+        F.col("flight_min_refund_pay_interval_sec") <= 3600,
+        F.col("flight_distinct_user_id_cnt") >= 2,
+        F.col("flight_uid_distinct_card_num_cnt") >= 5,
+        F.col("flight_scalper_cnt") >= 1,
+    ]
+    return sum(F.when(signal, 1).otherwise(0) for signal in signals)
+
+
+def _side_signal_count(min_intercepts: int, min_orders_for_cancels: int) -> Column:
+    orders = F.col("flight_total_order_cnt")
+    signals = [
+        F.col("flight_intercept_cnt") >= min_intercepts,
+        F.col("flight_distinct_pay_tool_cnt") >= 3,
+        10 * F.col("flight_night_order_cnt") >= 3 * orders,
+        2 * F.col("flight_refund_order_cnt") > orders,
+        (2 * F.col("flight_cancel_order_cnt") > orders) & (orders >= min_orders_for_cancels),
+    ]
+    return sum(F.when(signal, 1).otherwise(0) for signal in signals)

@@ -1,24 +1,34 @@
-"""What became of the previous period's gangs."""
+"""The previous period's gangs, found by the rare entities that they shared, and what has become of them.
+
+An *entity* is an address, account, passenger card or passenger mobile. Only orders with a creation time count.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringsieve.behavior.entities import ENTITY, device_entities
-from ringsieve.extracts.bookings import distinct_orders
-from ringsieve.functions.expressions import money, named, ratio
+from ringsieve.extracts.profile import screened_profile
 from ringsieve.gangs.fingerprints import HABIT_WEIGHTS, Habits
-from ringsieve.gangs.shared_entities import shared_entity_gangs, shared_entity_pairs
-from ringsieve.operators.joins import join_all, lookup, union_all
+from ringsieve.gangs.identity import identity_graph
+from ringsieve.operators.components import components_of_size
+from ringsieve.operators.joins import lookup
+from ringsieve.operators.ordering import smallest_values
 from ringsieve.operators.similarity import PAIR, WeightedSets
-from ringsieve.periods import CURRENT, PREVIOUS
 from ringsieve.session import materialize, together
+from ringsieve.settings import CURRENT, DEFAULTS, PREVIOUS, Period, Settings
+from ringsieve.sources.bookings import ENTITY, order_entities, order_rows, ticket_rows
+from ringsieve.sources.schemas import MONEY
+from ringsieve.sources.store import Store
 
 TRANSITIONS = ("continued", "reskinned", "pivoted", "weak")
+MAX_ENTITY_DEVICES = 20
+MIN_SHARED_ENTITIES = 2
+MIN_GANG_DEVICES = 3
 MIN_ENTITY_JACCARD = 0.02
 MIN_SURVIVAL = 0.05
 
@@ -26,17 +36,6 @@ MIN_SURVIVAL = 0.05
 _EARLIER, _LATER = "0", "1"
 
 
-def _rounded(score: str) -> str:
-    # The inner step removes floating-point noise, so that an exact half goes up.
-    return f"round(round({score}, 9), 3)"
-
-
-_SAME_IDENTITY = f"({_rounded('entity_jaccard')} >= 0.15D OR {_rounded('dev_survive_ratio')} >= 0.3D)"
-_SAME_HABITS = f"{_rounded('fp_similarity')} >= 0.25D"
-_TRANSITION = f"""CASE WHEN {_SAME_IDENTITY} AND {_SAME_HABITS} THEN 'continued'
-    WHEN {_SAME_HABITS} THEN 'reskinned' WHEN {_SAME_IDENTITY} THEN 'pivoted' ELSE 'weak' END"""
-
-
 @dataclass(frozen=True)
 class PeriodGangs:
     """A period's gangs, as ``gang`` and ``device_id``, with its timed order rows (repeats allowed) and tickets."""
@@ -48,75 +47,173 @@ class PeriodGangs:
     @classmethod
     def by_shared_entities(cls, rows: DataFrame, tickets: DataFrame) -> PeriodGangs:
         """Find the gangs in the orders themselves, for a period that has no identity graph."""
-        gangs = shared_entity_gangs(shared_entity_pairs(device_entities(rows, tickets)))
-        return cls(materialize(gangs.selectExpr("prev_gang AS gang", "device_id")), rows, tickets)
+        gangs = _chain_pairs(_pair_devices(rows, tickets))
+        return cls(materialize(gangs.select(F.col("prev_gang").alias("gang"), "device_id")), rows, tickets)
 
     @classmethod
-    def by_communities(
-        cls, communities: DataFrame, rows: DataFrame, tickets: DataFrame, min_devices: int = 3
-    ) -> PeriodGangs:
-        """Take the communities with at least ``min_devices`` devices as the gangs."""
-        large = communities.groupBy("community").count().where(f"count >= {min_devices}")
+    def by_communities(cls, communities: DataFrame, rows: DataFrame, tickets: DataFrame) -> PeriodGangs:
+        """Take the communities with at least three devices as the gangs."""
+        large = communities.groupBy("community").count().where(F.col("count") >= MIN_GANG_DEVICES)
         members = lookup(communities, large, "community", "left_semi")
-        return cls(materialize(members.selectExpr("string(community) AS gang", "device_id")), rows, tickets)
+        return cls(materialize(members.select(F.col("community").cast("string").alias("gang"), "device_id")), rows, tickets)
+
 
+def timed_bookings(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
+    """A period's order rows that have a creation time, and its tickets."""
+    rows = order_rows(spark.read.parquet(f"{data_dir}/raw_orders.parquet"), period)
+    tickets = ticket_rows(spark.read.parquet(f"{data_dir}/tickets.parquet"), period)
+    return rows.where(F.col("create_time").isNotNull()), tickets
 
-def gang_transitions(previous: PeriodGangs, current: PeriodGangs) -> DataFrame:
-    """The pairs of an earlier and a later gang that overlap in entities or devices, and how they relate.
 
-    With the same identities and habits a gang has *continued*; with the same habits only it is
-    *reskinned*; with the same identities only it has *pivoted*; otherwise the link is *weak*.
+def shared_entity_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the pairs of devices that shared several addresses, accounts, cards or mobiles in the previous period.
+
+    An entity of more than 20 devices is public infrastructure, not evidence, and does not count.
     """
-    spark = previous.members.sparkSession
-    entities, habits, survivors = together(
+    return _pair_devices(*timed_bookings(spark, data_dir, settings.period(PREVIOUS)))
+
+
+def _pair_devices(rows: DataFrame, tickets: DataFrame) -> DataFrame:
+    entities = order_entities(rows, tickets, "device_id").distinct()
+    # One device beyond the limit is all that is fetched to tell that an entity has too many.
+    return (
+        smallest_values(entities, ENTITY, "device_id", MAX_ENTITY_DEVICES + 1, "devices")
+        .where(F.size("devices").between(2, MAX_ENTITY_DEVICES))
+        .select("devices", F.posexplode("devices").alias("place", "device_a"))
+        .select("device_a", F.explode(F.slice("devices", F.col("place") + 2, F.size("devices"))).alias("device_b"))
+        .groupBy("device_a", "device_b")
+        .agg(F.count("*").alias("shared_cnt"))
+        .where(F.col("shared_cnt") >= MIN_SHARED_ENTITIES)
+    )
+
+
+def shared_entity_gangs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build the previous period's gangs as the connected groups of those pairs, named by their smallest device."""
+    return _chain_pairs(shared_entity_pairs(spark, data_dir, settings))
+
+
+def _chain_pairs(pairs: DataFrame) -> DataFrame:
+    links = pairs.select("device_a", "device_b").toDF("src", "dst")
+    return components_of_size(links, MIN_GANG_DEVICES).toDF("device_id", "prev_gang", "gang_size")
+
+
+def gang_transitions(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    transition: str | None = None,
+    gangs: tuple[PeriodGangs, PeriodGangs] | None = None,
+) -> DataFrame:
+    """Match the previous period's gangs with today's, to see who continued, changed skin or changed trade.
+
+    All transitions are stored, closest first, with the earlier gangs' members and the devices' survival rate.
+    ``transition`` narrows the returned rows to one class. ``gangs`` replaces those of both periods.
+    """
+    if transition not in (None, *TRANSITIONS):
+        raise ValueError(f"transition must be one of {', '.join(TRANSITIONS)}, not {transition!r}")
+    previous, current = gangs or _gangs_of_both_periods(spark, data_dir, settings)
+    store = Store(spark, settings.output_dir)
+
+    def store_transitions() -> DataFrame:
+        closest_first = F.desc("fp_similarity"), F.desc("entity_jaccard"), "prev_gang", "cur_gang"
+        return store.snapshot("gang_transitions", settings.as_of).write(match_gangs(previous, current).sort(*closest_first))
+
+    stored, *_ = together(
         spark,
-        lambda: WeightedSets(_united(previous, current, _entities), {"entity": 1.0}),
-        lambda: WeightedSets(_united(previous, current, _habits), HABIT_WEIGHTS),
-        lambda: materialize(_survivors(previous.members, current.members)),
+        store_transitions,
+        lambda: store.snapshot("previous_gang_members", settings.snapshot_date(PREVIOUS)).write(previous.members),
+        lambda: store.report(settings.as_of, {"device_survival": _survival(previous.rows, current.rows)}),
+    )
+    return stored.where(F.col("transition") == transition) if transition else stored
+
+
+def _gangs_of_both_periods(
+    spark: SparkSession, data_dir: str, settings: Settings, profile: DataFrame | None = None
+) -> list[PeriodGangs]:
+    earlier, later = (timed_bookings(spark, data_dir, settings.period(name)) for name in (PREVIOUS, CURRENT))
+    return together(
+        spark,
+        lambda: PeriodGangs.by_shared_entities(*earlier),
+        lambda: PeriodGangs.by_communities(identity_graph(spark, data_dir, settings, profile).communities, *later),
+    )
+
+
+def match_gangs(previous: PeriodGangs, current: PeriodGangs) -> DataFrame:
+    """The pairs of an earlier and a later gang that overlap in entities or devices, and how they relate."""
+    spark = previous.members.sparkSession
+    earlier_sizes = previous.members.groupBy("gang").count().toDF("prev_gang", "prev_devs")
+    later_sizes = current.members.groupBy("gang").count().toDF("cur_gang", "cur_devs")
+    in_both = previous.members.toDF("prev_gang", "device_id").join(current.members.toDF("cur_gang", "device_id"), "device_id")
+    survivors = in_both.groupBy("prev_gang", "cur_gang").agg(F.count("*").alias("dev_survive"))
+    survival = F.col("dev_survive") / F.col("prev_devs")
+    by_devices = (
+        lookup(survivors, earlier_sizes, "prev_gang")
+        .where(survival >= MIN_SURVIVAL)
+        .select(F.concat(F.lit(_EARLIER), "prev_gang"), F.concat(F.lit(_LATER), "cur_gang"))
+        .toDF(*PAIR)
     )
-    overlapping = together(
+
+    entities = WeightedSets(_unite_members(previous, current, _entity_elements), {"entity": 1.0})
+    sharing, surviving = together(
         spark,
-        lambda: entities.similar_pairs(MIN_ENTITY_JACCARD, f"owner < '{_LATER}'", f"owner >= '{_LATER}'"),
-        lambda: entities.measure(survivors.where(f"dev_survive / prev_devs >= {MIN_SURVIVAL}D").select(*PAIR)),
+        lambda: entities.similar_pairs(MIN_ENTITY_JACCARD, is_left=F.col("owner") < _LATER),
+        lambda: entities.measure(materialize(by_devices)),
+    )
+    pairs = materialize(
+        sharing.unionByName(surviving)
+        .select(*PAIR, F.col("similarity").alias("entity_jaccard"))
+        .withColumns({"prev_gang": F.substr("owner_a", F.lit(2)), "cur_gang": F.substr("owner_b", F.lit(2))})
+        .distinct()
     )
-    pairs = materialize(union_all(*overlapping).selectExpr(*PAIR, "similarity AS entity_jaccard").distinct())
-    scored = join_all(PAIR, pairs, habits.measure(pairs), survivors).selectExpr(
-        "substr(owner_a, 2) AS prev_gang",
-        "substr(owner_b, 2) AS cur_gang",
-        "coalesce(dev_survive, 0) AS dev_survive",
-        "entity_jaccard",
-        "similarity AS fp_similarity",
+
+    def matched(side: PeriodGangs, name: str) -> PeriodGangs:
+        names = pairs.select(F.col(name).alias("gang")).distinct()
+        return replace(side, members=lookup(side.members, names, "gang", "left_semi"))
+
+    habits = _unite_members(matched(previous, "prev_gang"), matched(current, "cur_gang"), _habit_elements)
+    scored = (
+        pairs.join(WeightedSets(habits, HABIT_WEIGHTS).measure(pairs.select(PAIR)), PAIR)
+        .join(survivors, ["prev_gang", "cur_gang"], "left")
+        .fillna(0, "dev_survive")
     )
-    sized = lookup(scored, _gang_sizes(previous.members, PREVIOUS), "prev_gang")
     return (
-        lookup(sized, _gang_sizes(current.members, CURRENT), "cur_gang")
-        .selectExpr(
+        lookup(lookup(scored, earlier_sizes, "prev_gang"), later_sizes, "cur_gang")
+        .select(
             "prev_gang",
             "cur_gang",
             "prev_devs",
             "cur_devs",
             "dev_survive",
-            "dev_survive / prev_devs AS dev_survive_ratio",
+            survival.alias("dev_survive_ratio"),
             "entity_jaccard",
-            "fp_similarity",
+            F.col("similarity").alias("fp_similarity"),
         )
-        .selectExpr("*", f"{_TRANSITION} AS transition")
+        .withColumn("transition", transition_class())
     )
 
 
-def _gang_sizes(members: DataFrame, period_name: str) -> DataFrame:
-    return members.groupBy("gang").count().toDF(f"{period_name}_gang", f"{period_name}_devs")
+def transition_class() -> Column:
+    """With the same identities and habits a gang has *continued*; with the same habits only it is *reskinned*.
 
+    With the same identities only it has *pivoted*; otherwise the link is *weak*.
+    """
+
+    def reaches(score: str, threshold: float) -> Column:
+        # The inner rounding removes floating-point noise, so that an exact half goes up.
+        return F.round(F.round(score, 9), 3) >= threshold
 
-def _survivors(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """The pairs of gangs with devices in common, their number and the size of the earlier gang."""
-    both = previous.withColumnRenamed("gang", "prev_gang").join(current, "device_id")
-    counted = both.groupBy("prev_gang", "gang").agg(*named(dev_survive="count(*)"))
-    owners = named(owner_a=f"concat('{_EARLIER}', prev_gang)", owner_b=f"concat('{_LATER}', gang)")
-    return lookup(counted, _gang_sizes(previous, PREVIOUS), "prev_gang").select(*owners, "dev_survive", "prev_devs")
+    same_identities = reaches("entity_jaccard", 0.15) | reaches("dev_survive_ratio", 0.3)
+    same_habits = reaches("fp_similarity", 0.25)
+    return (
+        F.when(same_identities & same_habits, "continued")
+        .when(same_habits, "reskinned")
+        .when(same_identities, "pivoted")
+        .otherwise("weak")
+    )
 
 
-def _united(
+def _unite_members(
     previous: PeriodGangs, current: PeriodGangs, elements_of: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     """The sets of the gangs of both periods, each the union of its devices' sets."""
@@ -124,95 +221,105 @@ def _united(
     def unite(mark: str, side: PeriodGangs) -> DataFrame:
         elements = elements_of(lookup(side.rows, side.members, "device_id", "left_semi"), side.tickets)
         owned = lookup(elements, side.members, "device_id", "inner")
-        return materialize(owned.selectExpr(f"concat('{mark}', gang) AS owner", "kind", "element").distinct())
+        return materialize(owned.select(F.concat(F.lit(mark), "gang").alias("owner"), "kind", "element").distinct())
 
     spark = previous.members.sparkSession
-    return union_all(*together(spark, partial(unite, _EARLIER, previous), partial(unite, _LATER, current)))
+    earlier, later = together(spark, partial(unite, _EARLIER, previous), partial(unite, _LATER, current))
+    return earlier.unionByName(later)
 
 
-def _entities(rows: DataFrame, tickets: DataFrame) -> DataFrame:
-    element = "concat(entity_type, ':', entity_value)"
-    return device_entities(rows, tickets).select("device_id", *named(kind="'entity'", element=element))
+def _entity_elements(rows: DataFrame, tickets: DataFrame) -> DataFrame:
+    entities = order_entities(rows, tickets, "device_id")
+    return entities.select("device_id", F.lit("entity").alias("kind"), F.concat_ws(":", *ENTITY).alias("element"))
 
 
-def _habits(rows: DataFrame, tickets: DataFrame) -> DataFrame:
+def _habit_elements(rows: DataFrame, tickets: DataFrame) -> DataFrame:
     """Route pairs, price levels and flights. A device with one order offers its route for lack of a pair."""
-    habits = Habits.of(distinct_orders(rows), tickets)
-    telling = lookup(habits.elements, habits.order_counts, "device_id").where("kind != 'route' OR order_cnt = 1")
-    return telling.selectExpr("device_id", "if(kind = 'route_pair', 'route', kind) AS kind", "element")
-
-
-def escaped_gangs(previous: PeriodGangs, current_orders: DataFrame, current_tickets: DataFrame) -> DataFrame:
-    """The earlier gangs that lost devices, and whether an entity of a lost device is still in use."""
-    present = current_orders.selectExpr("device_id", "true AS present").distinct()
-    members = materialize(join_all("device_id", previous.members, present))
-    last_orders = lookup(previous.rows, members.where("present IS NULL"), "device_id", "left_semi")
-    in_use = device_entities(current_orders, current_tickets).select(*ENTITY).distinct()
-    alive = lookup(device_entities(last_orders, previous.tickets), in_use, ENTITY, "left_semi")
-    gone = "count_if(present IS NULL)"
+    habits = Habits.of(rows, tickets)
     return (
-        join_all("device_id", members, alive.selectExpr("device_id", "true AS alive").distinct())
-        .groupBy(*named(prev_gang="gang"))
-        .agg(
-            *named(
-                gang_size="count(*)",
-                escaped_devs=gone,
-                escape_ratio=f"{gone} / count(*)",
-                entities_still_alive="count(alive) > 0",
-            )
-        )
-        .where("escaped_devs > 0")
+        lookup(habits.elements, habits.order_counts, "device_id")
+        .where((F.col("kind") != "route") | (F.col("order_cnt") == 1))
+        .replace("route_pair", "route", "kind")
     )
 
 
-def device_survival(previous_orders: DataFrame, current_orders: DataFrame) -> DataFrame:
-    """One row: the devices of each period, those of both, and their share of the previous period's."""
-    seen = union_all(
-        previous_orders.selectExpr("device_id", "true AS earlier"),
-        current_orders.selectExpr("device_id", "true AS later"),
-    )
-    both = "count_if(earlier AND later)"
-    return (
-        seen.groupBy("device_id")
-        .agg(*named(earlier="max(earlier)", later="max(later)"))
+def transition_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare the devices on the two sides of every gang transition, by their totals in that side's profile.
+
+    A device outside that profile has totals of 0.
+    """
+    profiles = {
+        PREVIOUS: screened_profile(spark, data_dir, settings, PREVIOUS),
+        CURRENT: materialize(screened_profile(spark, data_dir, settings)),
+    }
+    previous, current = _gangs_of_both_periods(spark, data_dir, settings, profiles[CURRENT])
+    members = {PREVIOUS: previous.members, CURRENT: current.members}
+    transitions = materialize(match_gangs(previous, current).select("prev_gang", "cur_gang"))
+
+    def describe(side: str, other: str) -> DataFrame:
+        devices = (
+            members[side]
+            .withColumnRenamed("gang", f"{side}_gang")
+            .join(members[other].withColumnRenamed("gang", "other_gang"), "device_id", "left")
+            .join(profiles[side], "device_id", "left")
+        )
+        return lookup(devices, transitions, f"{side}_gang", "inner").select(
+            "prev_gang",
+            "cur_gang",
+            F.lit(side).alias("side"),
+            "device_id",
+            F.col("other_gang").eqNullSafe(F.col(f"{other}_gang")).alias("on_both_sides"),
+            F.coalesce("flight_total_order_cnt", F.lit(0)).alias("order_cnt"),
+            F.coalesce("flight_refund_order_cnt", F.lit(0)).alias("refund_cnt"),
+            F.coalesce("flight_comp_total_amount", F.lit(0)).cast(MONEY).alias("comp_amount"),
+        )
+
+    return describe(PREVIOUS, CURRENT).unionByName(describe(CURRENT, PREVIOUS))
+
+
+def escaped_gangs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, previous: PeriodGangs | None = None
+) -> DataFrame:
+    """Store the previous period's gangs whose devices vanished, and whether their identities are still in use."""
+    previous = previous or PeriodGangs.by_shared_entities(*timed_bookings(spark, data_dir, settings.period(PREVIOUS)))
+    rows, tickets = timed_bookings(spark, data_dir, settings.period(CURRENT))
+
+    present = rows.select("device_id", F.lit(True).alias("is_present")).distinct()
+    members = materialize(previous.members.join(present, "device_id", "left"))
+    is_gone = F.col("is_present").isNull()
+    last_orders = lookup(previous.rows, members.where(is_gone), "device_id", "left_semi")
+    in_use = order_entities(rows, tickets, "device_id").select(ENTITY).distinct()
+    alive = lookup(order_entities(last_orders, previous.tickets, "device_id"), in_use, ENTITY, "left_semi")
+    escapes = (
+        members.join(alive.select("device_id", F.lit(True).alias("is_alive")).distinct(), "device_id", "left")
+        .groupBy(F.col("gang").alias("prev_gang"))
         .agg(
-            *named(
-                prev_device_cnt="count(earlier)",
-                cur_device_cnt="count(later)",
-                both_device_cnt=both,
-                survival_rate=ratio(both, "count(earlier)"),
-            )
+            F.count("*").alias("gang_size"),
+            F.count_if(is_gone).alias("escaped_devs"),
+            (F.count_if(is_gone) / F.count("*")).alias("escape_ratio"),
+            (F.count("is_alive") > 0).alias("entities_still_alive"),
         )
+        .where(F.col("escaped_devs") > 0)
     )
+    return Store(spark, settings.output_dir).snapshot("escaped_gangs", settings.as_of).write(escapes)
 
 
-def transition_members(
-    transitions: DataFrame, members: dict[str, DataFrame], profiles: dict[str, DataFrame]
-) -> DataFrame:
-    """The devices on both sides of every transition, with their totals in that side's profile (0 outside it).
+def device_survival(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how many devices return from one period to the next: the base rate for judging a gang's escape."""
+    (earlier, _), (later, _) = (timed_bookings(spark, data_dir, settings.period(name)) for name in (PREVIOUS, CURRENT))
+    return _survival(earlier, later)
 
-    ``members`` and ``profiles`` are keyed by period name.
-    """
-    sides = []
-    for side, other in ((PREVIOUS, CURRENT), (CURRENT, PREVIOUS)):
-        devices = join_all(
-            "device_id",
-            members[side].withColumnRenamed("gang", f"{side}_gang"),
-            members[other].withColumnRenamed("gang", "other_gang"),
-            profiles[side],
-        )
-        sides.append(
-            lookup(devices, transitions.select("prev_gang", "cur_gang"), f"{side}_gang", "inner").select(
-                "prev_gang",
-                "cur_gang",
-                *named(
-                    side=f"'{side}'",
-                    device_id="device_id",
-                    on_both_sides=f"other_gang <=> {other}_gang",
-                    order_cnt="coalesce(flight_total_order_cnt, 0)",
-                    refund_cnt="coalesce(flight_refund_order_cnt, 0)",
-                    comp_amount=money("coalesce(flight_comp_total_amount, 0)"),
-                ),
-            )
+
+def _survival(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    return (
+        earlier.select("device_id", F.lit(True).alias("is_earlier"))
+        .union(later.select("device_id", F.lit(False)))
+        .groupBy("device_id")
+        .agg(F.bool_or("is_earlier").alias("before"), F.bool_or(~F.col("is_earlier")).alias("after"))
+        .agg(
+            F.count_if("before").alias("prev_device_cnt"),
+            F.count_if("after").alias("cur_device_cnt"),
+            F.count_if(F.col("before") & F.col("after")).alias("both_device_cnt"),
         )
-    return union_all(*sides)
+        .withColumn("survival_rate", F.try_divide("both_device_cnt", "prev_device_cnt"))
+    )

@@ -1,135 +1,190 @@
-"""The identity graph, which links devices to their accounts, pay tools, passenger cards and mobiles."""
+"""The identity graph, which links devices to their accounts, pay tools, passenger cards and mobiles.
+
+Its connected components are the repeatable *communities*. Its modularity communities are the *gangs*,
+which, unlike components, do not fuse two rings that a single filler mobile happens to link.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringsieve.extracts.profile import IDENTITY_LISTS
-from ringsieve.functions.expressions import flag, named, stacked
-from ringsieve.functions.text import cleaned
+from ringsieve.columns import TIERS, cleaned
+from ringsieve.extracts.profile import IDENTITY_LISTS, screened_profile
 from ringsieve.operators.components import connected_components
-from ringsieve.operators.joins import lookup, union_all
+from ringsieve.operators.joins import lookup
 from ringsieve.operators.modularity import modularity_communities
 from ringsieve.operators.ordering import number_rows
 from ringsieve.session import materialize
-from ringsieve.vocabulary import TIERS
+from ringsieve.settings import DEFAULTS, Settings
+from ringsieve.sources.store import Store
 
 MIN_COMMUNITY_NODES = 3
 HIGH_RISK_GANG_NODES = 10
 
 # The tiers whose devices enter the graph under each scope; "all" needs no tiers.
-SCOPES = {"high": ("high",), "medium_high": ("high", "medium"), "all": None}
+SCOPES = {"high": ["high"], "medium_high": ["high", "medium"], "all": None}
+
+# The column that counts the nodes of each type.
+NODE_COUNTS = {"device": "device_cnt", "user": "user_cnt", "pay": "pay_cnt", "card": "card_cnt", "mobile": "mob_cnt"}
+
+
+@dataclass(frozen=True)
+class IdentityGraph:
+    """The rows of :func:`identity_edges`, and those of :func:`identity_components` with their ``component``."""
+
+    edges: DataFrame
+    nodes: DataFrame
+
+    @property
+    def communities(self) -> DataFrame:
+        """``device_id`` and ``community`` of the devices that have one."""
+        devices = self.nodes.where((F.col("node_type") == "device") & F.col("community").isNotNull())
+        return devices.select(F.col("node").alias("device_id"), "community")
+
+
+def identity_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Link each profiled device to its accounts, pay tools, passenger cards and passenger mobiles."""
+    return link_identities(screened_profile(spark, data_dir, settings))
 
-NODE_COUNTS = {
-    "community_size": "count(*)",
-    "device_cnt": "count_if(node_type = 'device')",
-    "user_cnt": "count_if(node_type = 'user')",
-    "pay_cnt": "count_if(node_type = 'pay')",
-    "card_cnt": "count_if(node_type = 'card')",
-    "mob_cnt": "count_if(node_type = 'mobile')",
-    "is_high_risk_gang": flag(f"count(*) >= {HIGH_RISK_GANG_NODES}"),
-}
 
+def identity_components(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Group the devices and identities linked by any chain into repeatable communities, and store the graph."""
+    store = Store(spark, settings.output_dir)
+    edges = store.snapshot("identity_edges", settings.as_of).write(identity_edges(spark, data_dir, settings))
+    return store.snapshot("identity_components", settings.as_of).write(find_components(edges)).drop("component")
 
-def in_scope(profile: DataFrame, scope: str, tiers: DataFrame | None = None) -> DataFrame:
-    """The profile rows of the devices whose ``risk_level`` in ``tiers`` falls under ``scope``."""
+
+def identity_gang_detection(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    scope: str = "all",
+    tiers: DataFrame | None = None,
+) -> DataFrame:
+    """Find gangs as modularity communities of the identity graph; store the edges, members and gang list.
+
+    ``scope`` is ``all``, ``medium_high`` or ``high``. The last two take ``risk_level`` from ``tiers`` or, by default,
+    from the latest stored scores, and store their outputs under names that end in the scope. Given tiers, the
+    gang list counts each gang's devices per tier.
+    """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {', '.join(SCOPES)}, not {scope!r}")
-    if SCOPES[scope] is None:
-        return profile
-    if tiers is None:
-        raise ValueError(f"scope {scope!r} needs the devices' risk tiers")
-    return profile.join(tiers.where(F.col("risk_level").isin(*SCOPES[scope])), "device_id", "left_semi")
+    store, suffix = Store(spark, settings.output_dir), "" if scope == "all" else f"_{scope}"
+    profile = screened_profile(spark, data_dir, settings)
+    if SCOPES[scope]:
+        tiers = store.latest("device_risk_scoring", settings.as_of).read() if tiers is None else tiers
+        profile = profile.join(tiers.where(F.col("risk_level").isin(SCOPES[scope])), "device_id", "left_semi")
+
+    edges = store.snapshot(f"identity_edges{suffix}", settings.as_of).write(link_identities(profile))
+    membership = detect_gangs(edges, seed=settings.seed)
+    membership = store.snapshot(f"identity_gang_detection{suffix}", settings.as_of).write(membership)
+
+    members, totals = membership.where(F.col("community_id").isNotNull()), make_up()
+    if tiers is not None:
+        devices = tiers.select(F.lit("device").alias("node_type"), F.col("device_id").alias("node"), "risk_level")
+        members = members.join(devices, ["node_type", "node"], "left")
+        high_share = F.count_if(F.col("risk_level") == "high") / F.count_if(F.col("node_type") == "device")
+        totals += [F.count_if(F.col("risk_level") == tier).alias(f"{tier}_device_cnt") for tier in TIERS]
+        totals.append(high_share.alias("risk_device_rate"))
+    store.snapshot(f"identity_gang_list{suffix}", settings.as_of).write(members.groupBy("community_id").agg(*totals))
+    return membership
+
+
+def identity_graph(
+    spark: SparkSession, data_dir: str, settings: Settings, profile: DataFrame | None = None
+) -> IdentityGraph:
+    """The graph for other jobs: derived, from ``profile`` if they have it, or under ``from_stored`` as stored."""
+    if settings.from_stored:
+        store = Store(spark, settings.output_dir)
+        edges, nodes = (store.snapshot(name, settings.as_of) for name in ("identity_edges", "identity_components"))
+        return IdentityGraph(edges.read(), nodes.read())
+    edges = materialize(link_identities(screened_profile(spark, data_dir, settings) if profile is None else profile))
+    return IdentityGraph(edges, materialize(find_components(edges)))
+
 
+def gang_membership(spark: SparkSession, settings: Settings, edges: DataFrame) -> DataFrame:
+    """The gangs for other jobs: detected in ``edges``, or under ``from_stored`` as stored, with their numbers."""
+    if settings.from_stored:
+        return Store(spark, settings.output_dir).snapshot("identity_gang_detection", settings.as_of).read()
+    return materialize(detect_gangs(edges, seed=settings.seed))
 
-def identity_edges(profile: DataFrame) -> DataFrame:
+
+def gang_devices(membership: DataFrame) -> DataFrame:
+    """``device_id`` and ``community_id`` of the devices that are in a gang."""
+    devices = membership.where((F.col("node_type") == "device") & F.col("community_id").isNotNull())
+    return devices.select(F.col("node").alias("device_id"), "community_id")
+
+
+def link_identities(profile: DataFrame) -> DataFrame:
     """One edge per device and clean identity; ``weight`` counts the spellings that clean to it."""
-    lists = profile.select("device_id", stacked("entity_type", "spellings", **IDENTITY_LISTS))
-    values = lists.selectExpr("*", "explode(spellings) AS spelling").withColumn("entity_value", cleaned("spelling"))
     return (
-        values.where("entity_value IS NOT NULL")
-        .select("*", *named(entity_node="concat(entity_type, '::', entity_value)"))
+        profile.select("device_id", *(F.col(column).alias(kind) for kind, column in IDENTITY_LISTS.items()))
+        .unpivot("device_id", list(IDENTITY_LISTS), "entity_type", "spellings")
+        .withColumn("spelling", F.explode("spellings"))
+        .withColumn("entity_value", cleaned("spelling"))
+        .where(F.col("entity_value").isNotNull())
+        .withColumn("entity_node", F.concat_ws("::", "entity_type", "entity_value"))
         .groupBy("device_id", "entity_node", "entity_type", "entity_value")
-        .agg(*named(weight="count(*)"))
+        .agg(F.count("*").alias("weight"))
     )
 
 
-def as_graph(edges: DataFrame) -> DataFrame:
-    """Identity edges under the names that the graph operators use."""
-    return edges.selectExpr("device_id AS src", "entity_node AS dst")
-
-
-def identity_components(edges: DataFrame) -> DataFrame:
+def find_components(edges: DataFrame) -> DataFrame:
     """Every node with its ``component`` (the smallest device in it) and ``component_size``.
 
     ``community`` is the component once it has three nodes, else null. Each identity is represented by
     the first of its devices, so only links between devices enter the search, one per edge at most.
     """
     identities = materialize(
-        edges.groupBy("entity_type", "entity_node").agg(*named(anchor="min(device_id)", shared="count(*) > 1"))
+        edges.groupBy("entity_type", "entity_node").agg(
+            F.min("device_id").alias("anchor"), (F.count("*") > 1).alias("is_shared")
+        )
     )
-    anchored = lookup(edges, identities.where("shared").select("entity_node", "anchor"), "entity_node", "inner")
-    linked = connected_components(anchored.where("device_id != anchor").selectExpr("device_id AS src", "anchor AS dst"))
-    nodes = union_all(
-        edges.selectExpr("'device' AS node_type", "device_id AS node", "device_id AS anchor").distinct(),
-        identities.selectExpr("entity_type AS node_type", "entity_node AS node", "anchor"),
+    links = (
+        lookup(edges, identities.where(F.col("is_shared")).select("entity_node", "anchor"), "entity_node", "inner")
+        .where(F.col("device_id") != F.col("anchor"))
+        .select(F.col("device_id").alias("src"), F.col("anchor").alias("dst"))
     )
-    placed = lookup(nodes, linked.withColumnRenamed("node", "anchor"), "anchor").selectExpr(
-        "node_type", "node", "coalesce(component, anchor) AS component"
-    )
-    sizes = placed.groupBy("component").agg(*named(component_size="count(*)"))
-    return lookup(placed, sizes, "component").selectExpr(
-        "node_type",
-        "node",
-        f"if(component_size >= {MIN_COMMUNITY_NODES}, component, NULL) AS community",
-        "component_size",
-        "component",
+    nodes = (
+        edges.select(F.lit("device"), "device_id", "device_id")
+        .toDF("node_type", "node", "anchor")
+        .distinct()
+        .union(identities.select("entity_type", "entity_node", "anchor"))
     )
-
-
-def device_communities(nodes: DataFrame, community: str = "community") -> DataFrame:
-    """``device_id`` and ``community`` of the device nodes that have one."""
-    devices = nodes.where(f"node_type = 'device' AND {community} IS NOT NULL")
-    return devices.selectExpr("node AS device_id", f"{community} AS community")
+    placed = lookup(nodes, connected_components(links).toDF("anchor", "component"), "anchor")
+    placed = placed.withColumn("component", F.coalesce("component", "anchor"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("component_size"))
+    community = F.when(F.col("component_size") >= MIN_COMMUNITY_NODES, F.col("component")).alias("community")
+    return lookup(placed, sizes, "component").select("node_type", "node", community, "component_size", "component")
 
 
 def detect_gangs(edges: DataFrame, resolution: float = 1.0, seed: int = 42) -> DataFrame:
-    """Every node with its modularity community, numbered from 0 by size and then by smallest device.
-
-    Unlike components, these do not fuse two rings that a single filler mobile happens to link.
-    Communities under three nodes get no number.
-    """
-    graph = edges.selectExpr("concat('device::', device_id) AS src", "entity_node AS dst", "weight")
-    nodes = (
-        modularity_communities(graph, resolution, seed)
-        .selectExpr("*", "substring_index(node, '::', 1) AS node_type")
-        .selectExpr("node_type", r"regexp_replace(node, '\\Adevice::', '') AS node", "community")
-    )
-    sizes = nodes.groupBy("community").agg(
-        *named(community_size="count(*)", first_device="min(if(node_type = 'device', node, NULL))")
+    """Every node with its gang, numbered from 0 by size and then by smallest device; under three nodes there is none."""
+    graph = edges.select(F.concat(F.lit("device::"), "device_id"), "entity_node", "weight").toDF("src", "dst", "weight")
+    nodes = modularity_communities(graph, resolution, seed).select(
+        F.substring_index("node", "::", 1).alias("node_type"),
+        F.regexp_replace("node", r"\Adevice::", "").alias("node"),
+        "community",
     )
-    numbered = number_rows(
-        sizes.where(f"community_size >= {MIN_COMMUNITY_NODES}"),
-        [F.desc("community_size"), "first_device"],
-        "community_id",
-        start=0,
+    first_device = F.min(F.when(F.col("node_type") == "device", F.col("node")))
+    gangs = (
+        nodes.groupBy("community")
+        .agg(F.count("*").alias("community_size"), first_device.alias("first_device"))
+        .where(F.col("community_size") >= MIN_COMMUNITY_NODES)
     )
-    return lookup(nodes, numbered, "community").select(
-        "node_type",
-        "node",
-        "community_id",
-        "community_size",
-        *named(is_high_risk_gang=flag(f"community_size >= {HIGH_RISK_GANG_NODES}")),
-    )
-
-
-def summarize_gangs(membership: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
-    """Per numbered community, its nodes by type and, given ``tiers``, its devices per tier and the high-tier share."""
-    members, totals = membership.where("community_id IS NOT NULL"), dict(NODE_COUNTS)
-    if tiers is not None:
-        device_tiers = tiers.selectExpr("'device' AS node_type", "device_id AS node", "risk_level")
-        members = members.join(device_tiers, ["node_type", "node"], "left")
-        totals |= {f"{tier}_device_cnt": f"count_if(risk_level = '{tier}')" for tier in TIERS}
-        totals["risk_device_rate"] = f"{totals['high_device_cnt']} / {totals['device_cnt']}"
-    return members.groupBy("community_id").agg(*named(**totals))
+    numbered = number_rows(gangs, [F.desc("community_size"), "first_device"], "community_id", start=0)
+    is_high_risk = F.when(F.col("community_size") >= HIGH_RISK_GANG_NODES, 1).otherwise(0).alias("is_high_risk_gang")
+    return lookup(nodes, numbered, "community").select("node_type", "node", "community_id", "community_size", is_high_risk)
+
+
+def make_up() -> list[Column]:
+    """Aggregates over the nodes of a community: its size, its nodes by type, and whether it is of high risk."""
+    return [
+        F.count("*").alias("community_size"),
+        *(F.count_if(F.col("node_type") == kind).alias(name) for kind, name in NODE_COUNTS.items()),
+        (F.count("*") >= HIGH_RISK_GANG_NODES).cast("int").alias("is_high_risk_gang"),
+    ]

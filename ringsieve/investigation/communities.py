@@ -1,18 +1,33 @@
-"""Views of the identity communities: ranking, make-up, totals, kind of abuse and leading devices."""
+"""Views of the identity communities: ranking, make-up, totals, kind of abuse, leading devices and daily activity.
+
+The functions beneath the jobs take any grouping of devices, so the case files use them for the detected gangs too.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringsieve.functions.expressions import money_total, named, names_holding, ratio, stacked
-from ringsieve.functions.text import valid_ip
-from ringsieve.gangs.identity import NODE_COUNTS, as_graph
+from ringsieve.behavior.arbitrage import tagged_devices
+from ringsieve.columns import valid_ip
+from ringsieve.extracts.profile import screened_profile
+from ringsieve.gangs.identity import HIGH_RISK_GANG_NODES, identity_graph, make_up
+from ringsieve.gangs.tags import analyst_tags, community_tags
 from ringsieve.operators.components import both_directions
-from ringsieve.operators.joins import join_all, lookup
+from ringsieve.operators.joins import lookup
 from ringsieve.operators.ordering import number_rows, smallest_values, top_rows
-from ringsieve.scoring.rules import RULE_COLUMNS
+from ringsieve.scoring.rules import RULES, assess
 from ringsieve.session import materialize
+from ringsieve.settings import DEFAULTS, Settings
+from ringsieve.sources.bookings import order_rows
+from ringsieve.sources.schemas import MONEY
+from ringsieve.sources.store import Store
+
+PAGE_GANGS = 20
+LISTED_NODES = 500
+DRAWN_NODES = 200
+TOP_DEVICES = 50
+CHARTED_DEVICES = 150
 
 _SUMMED_COUNTS = (
     "flight_total_order_cnt",
@@ -52,151 +67,239 @@ COMMUNITY_RANKINGS = {
 DEVICE_RANKINGS = {"pay_tool": "pay_tool_cnt", "comp": "comp_amount", "refund": "refund_amount", "order": "order_cnt"}
 
 
-def _above(value: str, limit: float) -> str:
-    return f"round({value}, 9) > {limit}D"
+def gang_list(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    page: int | None = None,
+    high_risk_only: bool = False,
+) -> DataFrame:
+    """Rank the identity communities by size with their make-up and first members, and report the graph's totals.
 
+    All gangs are returned, unless a ``page`` of twenty or only the high-risk ones are asked for.
+    """
+    nodes = identity_graph(spark, data_dir, settings).nodes
+    Store(spark, settings.output_dir).report(settings.as_of, {"identity_graph_totals": _graph_totals(nodes)})
 
-BEHAVIOR_LABELS = {
-    "identity_pool": f"({_above('users_per_device', 3)} OR {_above('cards_per_device', 10)})"
-    f" AND {_above('multi_account_share', 0.3)}",
-    "scalping": _above("scalper_share", 0.5),
-    "compensation_fraud": f"{_above('mean_comp_amount_rate', 0.3)}"
-    f" OR ({_above('mean_comp_amount_rate', 0.1)} AND {_above('mean_refund_rate', 0.3)})",
-    "voucher_abuse": _above("voucher_share", 0.05),
-}
+    members = nodes.where(F.col("community").isNotNull())
+    sizes = members.groupBy("community").agg(*make_up())
+    gangs = (
+        number_rows(sizes, [F.desc("community_size"), "community"], "community_id", start=0)
+        .withColumn("page_no", F.floor(F.col("community_id") / PAGE_GANGS) + 1)
+        .join(smallest_values(members, ["community"], "node", LISTED_NODES, "nodes"), "community")
+        .select("community", "community_id", "page_no", *sizes.columns[1:], "nodes")
+    )
+    if high_risk_only:
+        gangs = gangs.where(F.col("is_high_risk_gang") == 1)
+    return gangs if page is None else gangs.where(F.col("page_no") == page)
 
 
-def gang_list(nodes: DataFrame, page_size: int = 20, listed_nodes: int = 500) -> DataFrame:
-    """The communities from the largest down, numbered and paged, with their make-up and first nodes."""
-    members = nodes.where("community IS NOT NULL")
-    sizes = members.groupBy("community").agg(*named(**NODE_COUNTS))
-    ranked = number_rows(sizes, [F.desc("community_size"), "community"], "community_id", start=0)
-    listed = join_all("community", ranked, smallest_values(members, ["community"], "node", listed_nodes, "nodes"))
-    return listed.selectExpr(
-        "community", "community_id", f"community_id DIV {page_size} + 1 AS page_no", *NODE_COUNTS, "nodes"
-    )
+def identity_graph_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the graph's nodes, components and gangs; a jump in the largest gang betrays a new filler value."""
+    return _graph_totals(identity_graph(spark, data_dir, settings).nodes)
 
 
-def graph_totals(nodes: DataFrame) -> DataFrame:
-    """One row: the graph's nodes, components, gangs and high-risk gangs, and the size of the largest gang."""
-    components = nodes.groupBy("component", "community").agg(*named(**NODE_COUNTS))
-    return components.agg(
-        *named(
-            node_cnt="coalesce(sum(community_size), 0)",
-            component_cnt="count(*)",
-            gang_cnt="count(community)",
-            high_risk_gang_cnt="count_if(is_high_risk_gang = 1)",
-            largest_gang_size="coalesce(max(if(community IS NULL, NULL, community_size)), 0)",
+def _graph_totals(nodes: DataFrame) -> DataFrame:
+    size = F.col("component_size")
+    return (
+        nodes.select("component", "community", size)
+        .distinct()
+        .agg(
+            F.sum(size).alias("node_cnt"),
+            F.count("*").alias("component_cnt"),
+            F.count("community").alias("gang_cnt"),
+            F.count_if(size >= HIGH_RISK_GANG_NODES).alias("high_risk_gang_cnt"),
+            F.max(F.when(F.col("community").isNotNull(), size)).alias("largest_gang_size"),
         )
+        .fillna(0)
     )
 
 
-def gang_subgraphs(edges: DataFrame, nodes: DataFrame, max_nodes: int = 200) -> DataFrame:
-    """The ``max_nodes`` best-connected nodes of every community, each with its neighbours among them."""
-    members = nodes.where("community IS NOT NULL")
-    arcs = both_directions(as_graph(edges)).toDF("node", "neighbor")
-    toward = lookup(arcs, members.selectExpr("node AS neighbor", "community"), "neighbor", "inner")
-    degrees = toward.groupBy("node", "community").agg(*named(degree="count(*)"))
-    ranked = members.join(degrees, ["node", "community"])
-    kept = materialize(top_rows(ranked, ["community"], [F.desc("degree"), "node"], max_nodes, "node_rank"))
-    to_kept = lookup(arcs, kept.selectExpr("node AS neighbor", "community"), "neighbor", "inner")
-    links = to_kept.groupBy("node", "community").agg(*named(linked="sort_array(collect_list(neighbor))"))
-    return kept.join(links, ["node", "community"], "left").selectExpr(
-        "community",
-        "node_rank",
-        "node",
-        "node_type",
-        "degree",
-        "component_size AS total_nodes",
-        "coalesce(linked, array()) AS linked_nodes",
-    )
+def gang_subgraphs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Extract the best-connected core of every community, ready for drawing."""
+    graph = identity_graph(spark, data_dir, settings)
+    return subgraphs(graph.edges, graph.nodes.withColumnRenamed("component_size", "total_nodes"))
 
 
-def community_totals(assessed: DataFrame, communities: DataFrame) -> DataFrame:
-    """Per community: the sums of its devices' counts, money and rule hits, and the plain means of their rates."""
-    totals = named(
-        device_cnt="count(*)",
-        **{name: f"sum({name})" for name in _SUMMED_COUNTS},
-        **{name: money_total(name) for name in _SUMMED_AMOUNTS},
-        **{name: f"sum({name})" for name in RULE_COLUMNS},
-        mean_refund_rate="coalesce(avg(refund_rate), 0)",
-        mean_comp_amount_rate="coalesce(avg(comp_amount_rate), 0)",
-        mean_refund_interval_sec="coalesce(avg(flight_avg_refund_pay_interval_sec), 0)",
+def subgraphs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The 200 nodes of every ``community`` that have most neighbours in it, each with its neighbours among them."""
+    members = nodes.where(F.col("community").isNotNull())
+    arcs = both_directions(edges.select("device_id", "entity_node").toDF("src", "dst")).toDF("node", "neighbor")
+    inside = ["node", "community"]
+
+    def toward(targets: DataFrame) -> DataFrame:
+        return lookup(arcs, targets.select(F.col("node").alias("neighbor"), "community"), "neighbor", "inner")
+
+    degrees = toward(members).groupBy(inside).agg(F.count("*").alias("degree"))
+    order = [F.desc("degree"), "node"]
+    kept = materialize(top_rows(members.join(degrees, inside), ["community"], order, DRAWN_NODES, "node_rank"))
+    links = toward(kept).groupBy(inside).agg(F.sort_array(F.collect_list("neighbor")).alias("linked"))
+    linked = F.coalesce("linked", F.array()).alias("linked_nodes")
+    return kept.join(links, inside, "left").select(
+        "community", "node_rank", "node", "node_type", "degree", "total_nodes", linked
     )
-    return assessed.join(communities, "device_id").groupBy("community").agg(*totals)
 
 
-def rank_communities(totals: DataFrame, by: str = "comp") -> DataFrame:
-    """Add ``<by>_rank``, which numbers the communities from 1 by one of the :data:`COMMUNITY_RANKINGS`."""
+def community_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, by: str = "comp"
+) -> DataFrame:
+    """Total each community's orders, money and rule hits, to take on the costliest first.
+
+    ``by`` ranks them, as ``<by>_rank``, by ``comp``, ``refund``, ``order``, ``device``, ``scalper`` or ``intercept``.
+    """
     if by not in COMMUNITY_RANKINGS:
         raise ValueError(f"communities are ranked by one of {', '.join(COMMUNITY_RANKINGS)}, not {by!r}")
+    profile = materialize(screened_profile(spark, data_dir, settings))
+    totals = community_totals(profile, identity_graph(spark, data_dir, settings, profile).communities)
     ranked = number_rows(totals, [F.desc(COMMUNITY_RANKINGS[by]), "community"], f"{by}_rank")
-    return ranked.select("community", f"{by}_rank", *totals.drop("community").columns)
+    return ranked.select("community", f"{by}_rank", *totals.columns[1:])
+
+
+def community_totals(profile: DataFrame, communities: DataFrame) -> DataFrame:
+    """Per community: the sums of its devices' counts, money and rule hits, and the plain means of their rates."""
+    return (
+        assess(profile)
+        .join(communities, "device_id")
+        .groupBy("community")
+        .agg(
+            F.count("*").alias("device_cnt"),
+            *(F.sum(name).alias(name) for name in _SUMMED_COUNTS),
+            *(F.sum(name).cast(MONEY).alias(name) for name in _SUMMED_AMOUNTS),
+            *(F.sum(name).alias(name) for name in [*RULES, "rule_hit_cnt"]),
+            F.avg("refund_rate").alias("mean_refund_rate"),
+            F.avg("comp_amount_rate").alias("mean_comp_amount_rate"),
+            F.avg("flight_avg_refund_pay_interval_sec").alias("mean_refund_interval_sec"),
+        )
+        .fillna(0)
+    )
 
 
-def behavior_analysis(totals: DataFrame, tags: DataFrame) -> DataFrame:
-    """Per community: every kind of abuse that its totals point to, the evidence, and its tags.
+def community_behavior_analysis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Label each community by its kinds of abuse and show the evidence next to its tags.
 
     Refund orders without any refunded money mean that the amount is missing, so it is null there.
     """
+    case_tags = spark.read.parquet(f"{data_dir}/case_tags.parquet")
+    profile = materialize(screened_profile(spark, data_dir, settings))
+    communities = identity_graph(spark, data_dir, settings, profile).communities
+    device_tags = tagged_devices(spark, data_dir, settings, communities)
+
+    tags = community_tags(communities, device_tags, analyst_tags(case_tags, communities))
+    is_known = (F.col("flight_refund_amount") != 0) | (F.col("flight_refund_order_cnt") == 0)
+    return (
+        with_abuse_labels(community_totals(profile, communities))
+        .join(tags, "community")
+        .select(
+            "community",
+            "labels",
+            "users_per_device",
+            "cards_per_device",
+            "multi_account_share",
+            "scalper_share",
+            "voucher_share",
+            "mean_refund_rate",
+            "mean_comp_amount_rate",
+            F.when(is_known, F.col("flight_refund_amount")).alias("refund_amount"),
+            "risk_tags",
+        )
+    )
+
+
+def with_abuse_labels(totals: DataFrame) -> DataFrame:
+    """Add to the :func:`community_totals` five ratios, and the ``labels`` of all kinds of abuse that they point to."""
+
+    def exceeds(name: str, limit: float) -> Column:
+        return F.round(name, 9) > limit
+
+    paid = F.greatest("flight_pay_ok_order_amount", F.lit(0)).cast("double")
     evidence = {
-        "users_per_device": ratio("flight_distinct_user_id_cnt", "device_cnt"),
-        "cards_per_device": ratio("flight_uid_distinct_card_num_cnt", "device_cnt"),
-        "multi_account_share": ratio("is_multi_account", "device_cnt"),
-        "scalper_share": ratio("flight_scalper_cnt", "flight_total_order_cnt"),
-        "voucher_share": ratio("flight_voucher_sum", "greatest(flight_pay_ok_order_amount, 0)"),
+        "users_per_device": F.col("flight_distinct_user_id_cnt") / F.col("device_cnt"),
+        "cards_per_device": F.col("flight_uid_distinct_card_num_cnt") / F.col("device_cnt"),
+        "multi_account_share": F.col("is_multi_account") / F.col("device_cnt"),
+        "scalper_share": F.try_divide("flight_scalper_cnt", "flight_total_order_cnt"),
+        "voucher_share": F.try_divide("flight_voucher_sum", paid),
     }
-    labelled = totals.select("*", *named(**evidence)).select("*", *named(found=names_holding(BEHAVIOR_LABELS)))
-    return join_all("community", labelled, tags.select("community", "risk_tags")).selectExpr(
-        "community",
-        "if(size(found) > 0, found, array('unclassified')) AS labels",
-        *evidence,
-        "mean_refund_rate",
-        "mean_comp_amount_rate",
-        "if(flight_refund_amount = 0 AND flight_refund_order_cnt > 0, NULL, flight_refund_amount) AS refund_amount",
-        "coalesce(risk_tags, array()) AS risk_tags",
+    has_many_identities = exceeds("users_per_device", 3) | exceeds("cards_per_device", 10)
+    claims_and_refunds = exceeds("mean_comp_amount_rate", 0.1) & exceeds("mean_refund_rate", 0.3)
+    labels = F.array(
+        F.when(has_many_identities & exceeds("multi_account_share", 0.3), "identity_pool"),
+        F.when(exceeds("scalper_share", 0.5), "scalping"),
+        F.when(exceeds("mean_comp_amount_rate", 0.3) | claims_and_refunds, "compensation_fraud"),
+        F.when(exceeds("voucher_share", 0.05), "voucher_abuse"),
+    )
+    return (
+        totals.withColumns(evidence)
+        .withColumn("labels", F.array_compact(labels))
+        .withColumn("labels", F.when(F.size("labels") > 0, F.col("labels")).otherwise(F.lit(["unclassified"])))
     )
 
 
-def top_devices(assessed: DataFrame, communities: DataFrame, limit: int = 50) -> DataFrame:
-    """Each community's first ``limit`` devices under every one of the :data:`DEVICE_RANKINGS`."""
-    shown = {
-        "pay_tool_cnt": "flight_distinct_pay_tool_cnt",
-        "comp_amount": "flight_comp_total_amount",
-        "refund_amount": "flight_refund_amount",
-        "order_cnt": "flight_total_order_cnt",
-        "rule_hit_cnt": "rule_hit_cnt",
-    }
-    devices = assessed.select("device_id", *named(**shown)).join(communities, "device_id")
-    values = {key: f"CAST({name} AS DECIMAL(22, 2))" for key, name in DEVICE_RANKINGS.items()}
-    leaders = top_rows(
-        devices.select("*", stacked("sort_key", "value", **values)),
-        ["community", "sort_key"],
-        [F.desc_nulls_last("value"), "device_id"],
-        limit,
-        "device_rank",
+def community_top_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List each community's 50 leading devices by pay tools, by compensation, by refunds and by orders."""
+    profile = materialize(screened_profile(spark, data_dir, settings))
+    communities = identity_graph(spark, data_dir, settings, profile).communities
+
+    shown = assess(profile).select(
+        "device_id",
+        F.col("flight_distinct_pay_tool_cnt").alias("pay_tool_cnt"),
+        F.col("flight_comp_total_amount").alias("comp_amount"),
+        F.col("flight_refund_amount").alias("refund_amount"),
+        F.col("flight_total_order_cnt").alias("order_cnt"),
+        "rule_hit_cnt",
+    )
+    contenders = (
+        shown.join(communities, "device_id")
+        .withColumns({key: F.col(name).cast("decimal(22,2)") for key, name in DEVICE_RANKINGS.items()})
+        .unpivot([*shown.columns, "community"], list(DEVICE_RANKINGS), "sort_key", "value")
     )
-    sizes = communities.groupBy("community").agg(*named(device_cnt="count(*)"))
-    return leaders.join(sizes, "community").select(
-        "community", "sort_key", "device_rank", "device_id", "device_cnt", *shown
+    order = [F.desc_nulls_last("value"), "device_id"]
+    return (
+        top_rows(contenders, ["community", "sort_key"], order, TOP_DEVICES, "device_rank")
+        .join(communities.groupBy("community").agg(F.count("*").alias("device_cnt")), "community")
+        .select("community", "sort_key", "device_rank", "device_id", "device_cnt", *shown.columns[1:])
     )
 
 
-def activity_matrix(orders: DataFrame, communities: DataFrame, max_devices: int = 150) -> DataFrame:
-    """Day by day, the timed orders of each community's busiest devices, with each device's usual address."""
+def activity_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Lay out day by day the orders of each community's busiest devices, to reveal joint action."""
+    raw_orders = spark.read.parquet(f"{data_dir}/raw_orders.parquet")
+    return chart_activity(*device_activity(raw_orders, identity_graph(spark, data_dir, settings).communities))
+
+
+def device_activity(raw_orders: DataFrame, communities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The timed orders of the devices of ``communities``: per device and date, and per device with its usual address."""
+    rows = order_rows(raw_orders).where(F.col("create_time").isNotNull())
+    orders = rows.select(
+        "order_no",
+        "device_id",
+        F.col("create_time").cast("date").alias("order_date"),
+        valid_ip("ip").alias("ip"),
+        F.col("refund_apply_time").isNotNull().alias("has_refund"),
+    )
     cells = materialize(
         lookup(orders, communities, "device_id", "inner")
-        .groupBy("community", "device_id", *named(order_date="date(create_time)"), valid_ip().alias("ip"))
-        .agg(*named(n="count(*)", refunds="count(refund_apply_time)"))
+        .distinct()
+        .groupBy("community", "device_id", "order_date", "ip")
+        .agg(F.count("*").alias("n"), F.bool_or("has_refund").alias("has_refund"))
+    )
+    days = cells.groupBy("community", "device_id", "order_date").agg(
+        F.sum("n").alias("order_cnt"), F.bool_or("has_refund").alias("has_refund")
     )
+    most_used_first = F.struct(F.col("ip").isNull(), -F.col("n"), "ip")
     devices = (
         cells.groupBy("community", "device_id", "ip")
-        .agg(*named(n="sum(n)"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("community", "device_id")
-        .agg(*named(orders="sum(n)", main_ip="min_by(ip, struct(ip IS NULL, -n, ip))"))
+        .agg(F.sum("n").alias("orders"), F.min_by("ip", most_used_first).alias("main_ip"))
     )
-    busiest = top_rows(devices, ["community"], [F.desc("orders"), "device_id"], max_devices, "device_rank")
-    days = cells.groupBy("device_id", "order_date").agg(*named(order_cnt="sum(n)", has_refund="sum(refunds) > 0"))
-    return days.join(busiest, "device_id").select(
+    return days, devices
+
+
+def chart_activity(days: DataFrame, devices: DataFrame) -> DataFrame:
+    """From the :func:`device_activity`, the days of each community's 150 busiest devices."""
+    members = devices.where(F.col("community").isNotNull())
+    busiest = top_rows(members, ["community"], [F.desc("orders"), "device_id"], CHARTED_DEVICES, "device_rank")
+    return busiest.join(days.drop("community"), "device_id").select(
         "community", "device_id", "device_rank", "order_date", "order_cnt", "has_refund", "main_ip"
     )

@@ -1,144 +1,182 @@
-"""Questions about particular devices and identities. Each function answers a table of requests."""
+"""Investigators' questions about particular devices and identities. Each job answers all requests of one kind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringsieve.functions.expressions import named, stacked
-from ringsieve.functions.orders import TIMED
-from ringsieve.functions.text import trimmed
-from ringsieve.gangs.identity import as_graph
+from ringsieve.columns import WHITE_SPACE
+from ringsieve.extracts.orders import order_detail
+from ringsieve.extracts.profile import screened_profile
+from ringsieve.gangs.identity import IdentityGraph, identity_graph
 from ringsieve.operators.components import both_directions
-from ringsieve.operators.joins import join_all, lookup
+from ringsieve.operators.joins import lookup
 from ringsieve.operators.ordering import rank_within, smallest_values
 from ringsieve.operators.paths import best_paths
-from ringsieve.periods import CURRENT, PREVIOUS
 from ringsieve.session import materialize
-from ringsieve.vocabulary import IDENTITY_TYPES
+from ringsieve.settings import CURRENT, DEFAULTS, PREVIOUS, Settings
 
-_IDENTITY_COLUMNS = {"user": "user_ids", "pay": "pay_tools", "card": "cards", "mobile": "mobiles"}
+LISTED_NEIGHBORS = 50
+PAGE_ORDERS = 50
+LISTED_PASSENGERS = 5
 
+# The kinds of identity, in the order in which a bare value is looked up, and the column that lists each.
+IDENTITY_COLUMNS = {"user": "user_ids", "pay": "pay_tools", "card": "cards", "mobile": "mobiles"}
 
-def resolve_values(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per request, the rows of ``nodes`` that ``value_a`` and ``value_b`` name, as structs ``a`` and ``b``.
-
-    A trimmed value names the node of exactly that name, else the first identity type that has it.
-    """
-    prefixes = ", ".join(["''", *(f"'{kind}::'" for kind in IDENTITY_TYPES)])
-    guesses = (
-        requests.select("request_id", stacked("side", "value", a="value_a", b="value_b"))
-        .select("request_id", "side", trimmed("value").alias("value"))
-        .selectExpr("*", f"posexplode(array({prefixes})) AS (preference, prefix)")
-        .selectExpr("request_id", "side", "preference", "concat(prefix, value) AS node")
-    )
-    known = nodes.selectExpr("node", "struct(*) AS found")
-    best = {side: f"min_by(found, if(side = '{side}' AND found IS NOT NULL, preference, NULL))" for side in "ab"}
-    return lookup(guesses, known, "node", spread_by="string(request_id)").groupBy("request_id").agg(*named(**best))
 
+def shortest_paths(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, max_hops: int = 21
+) -> DataFrame:
+    """Answer all requests for the shortest chain that links two devices or identities, or say why there is none."""
+    requests = spark.read.parquet(f"{data_dir}/lookup_requests.parquet").where(F.col("request_kind") == "path")
+    graph = identity_graph(spark, data_dir, settings)
 
-def _with_paths(requests: DataFrame, edges: DataFrame, nodes: DataFrame, max_paths: int, max_hops: int) -> DataFrame:
-    """The resolved requests, each with its paths. Requests with the same ends are searched once."""
-    resolved = materialize(resolve_values(requests, nodes).selectExpr("*", "a.node AS source", "b.node AS target"))
-    questions = resolved.where("a.component = b.component").select("a.component", "source", "target")
-    homes = nodes.where("node_type = 'device'").selectExpr("node AS src", "component")
-    paths = best_paths(as_graph(edges).join(homes, "src"), questions, max_paths, max_hops)
-    return lookup(resolved, paths, ["source", "target"], spread_by="string(request_id)")
-
-
-def shortest_paths(requests: DataFrame, edges: DataFrame, nodes: DataFrame, max_hops: int = 21) -> DataFrame:
-    """Per request, the shortest chain of shared identities between its two values, or why there is none."""
-    outcome = """CASE WHEN source IS NULL OR target IS NULL THEN 'unknown_node'
-        WHEN source = target THEN 'same_node'
-        WHEN a.community != b.community THEN 'different_community'
-        WHEN path IS NOT NULL THEN 'found' ELSE 'not_found' END"""
     # Devices and identities alternate along a path, and an identity's name begins with its type.
-    node_type = "if((place % 2 = 0) = (a.node_type = 'device'), 'device', substring_index(node, '::', 1))"
-    return _with_paths(requests, edges, nodes, 1, max_hops).select(
+    def node_type(node: Column, place: Column) -> Column:
+        is_device = (place % 2 == 0) == (F.col("a.node_type") == "device")
+        return F.when(is_device, "device").otherwise(F.substring_index(node, "::", 1))
+
+    outcome = (
+        F.when(F.col("source").isNull() | F.col("target").isNull(), "unknown_node")
+        .when(F.col("source") == F.col("target"), "same_node")
+        .when(F.col("a.community") != F.col("b.community"), "different_community")
+        .when(F.col("path").isNotNull(), "found")
+        .otherwise("not_found")
+    )
+    return _with_paths(requests, graph, 1, max_hops).select(
         "request_id",
-        *named(
-            node_a="source",
-            node_b="target",
-            outcome=outcome,
-            hop_cnt="array_size(path) - 1",
-            path_nodes="path",
-            node_types=f"transform(path, (node, place) -> {node_type})",
-        ),
+        F.col("source").alias("node_a"),
+        F.col("target").alias("node_b"),
+        outcome.alias("outcome"),
+        (F.array_size("path") - 1).alias("hop_cnt"),
+        F.col("path").alias("path_nodes"),
+        F.transform("path", node_type).alias("node_types"),
     )
 
 
 def simple_paths(
-    requests: DataFrame, edges: DataFrame, nodes: DataFrame, max_paths: int = 5, max_hops: int = 16
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, max_paths: int = 5, max_hops: int = 16
 ) -> DataFrame:
-    """Per request, its ``max_paths`` shortest chains that visit no node twice."""
-    found = _with_paths(requests, edges, nodes, max_paths, max_hops).where("path IS NOT NULL")
-    return found.selectExpr("request_id", "path_no", "size(path) - 1 AS hop_cnt", "path AS path_nodes")
+    """List up to five chains per request that visit no node twice; several independent links are rarely chance."""
+    requests = spark.read.parquet(f"{data_dir}/lookup_requests.parquet").where(F.col("request_kind") == "path")
+    return (
+        _with_paths(requests, identity_graph(spark, data_dir, settings), max_paths, max_hops)
+        .where(F.col("path").isNotNull())
+        .select("request_id", "path_no", (F.size("path") - 1).alias("hop_cnt"), F.col("path").alias("path_nodes"))
+    )
+
+
+def _with_paths(requests: DataFrame, graph: IdentityGraph, max_paths: int, max_hops: int) -> DataFrame:
+    """The resolved requests, each with its paths. Requests with the same ends are searched once."""
+    resolved = _resolve_values(requests, graph.nodes).withColumns({"source": F.col("a.node"), "target": F.col("b.node")})
+    questions = resolved.where(F.col("a.component") == F.col("b.component")).select("a.component", "source", "target")
+    homes = graph.nodes.where(F.col("node_type") == "device").select(F.col("node").alias("src"), "component")
+    edges = graph.edges.select("device_id", "entity_node").toDF("src", "dst").join(homes, "src")
+    return lookup(resolved, best_paths(edges, questions, max_paths, max_hops), ["source", "target"], "left", "request_id")
+
 
+def _resolve_values(requests: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per request, the rows of ``nodes`` that ``value_a`` and ``value_b`` name, as structs ``a`` and ``b``.
+
+    A trimmed value names the node of exactly that name, else the first identity type that has it.
+    """
+    prefixes = F.lit(["", *(f"{kind}::" for kind in IDENTITY_COLUMNS)])
+    guesses = (
+        requests.unpivot("request_id", ["value_a", "value_b"], "side", "value")
+        .select("*", F.posexplode(prefixes).alias("preference", "prefix"))
+        .withColumn("node", F.concat("prefix", F.btrim("value", F.lit(WHITE_SPACE))))
+    )
+
+    def best_guess(side: str) -> Column:
+        applies = (F.col("side") == f"value_{side}") & F.col("found").isNotNull()
+        return F.min_by("found", F.when(applies, F.col("preference"))).alias(side)
 
-def node_neighbors(requests: DataFrame, edges: DataFrame, nodes: DataFrame, limit: int = 50) -> DataFrame:
-    """Per request, the node that ``value_a`` names, its community, its degree and its first neighbours."""
-    resolved = materialize(resolve_values(requests, nodes).select("request_id", "a.node", "a.node_type", "a.community"))
-    arcs = both_directions(as_graph(edges)).toDF("node", "neighbor")
+    tried = lookup(guesses, nodes.select("node", F.struct("*").alias("found")), "node", spread_by="request_id")
+    return materialize(tried.groupBy("request_id").agg(best_guess("a"), best_guess("b")))
+
+
+def node_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Look typed values up in the identity graph and return their community, degree and first neighbours."""
+    requests = spark.read.parquet(f"{data_dir}/lookup_requests.parquet").where(F.col("request_kind") == "node")
+    graph = identity_graph(spark, data_dir, settings)
+
+    resolved = _resolve_values(requests, graph.nodes).select("request_id", "a.node", "a.node_type", "a.community")
+    arcs = both_directions(graph.edges.select("device_id", "entity_node").toDF("src", "dst")).toDF("node", "neighbor")
     around = lookup(arcs, resolved.select("node").distinct(), "node", "left_semi")
-    surroundings = join_all(
-        "node",
-        around.groupBy("node").agg(*named(degree="count(*)")),
-        smallest_values(around, ["node"], "neighbor", limit, "neighbors"),
+    surroundings = (
+        around.groupBy("node")
+        .agg(F.count("*").alias("degree"))
+        .join(smallest_values(around, ["node"], "neighbor", LISTED_NEIGHBORS, "neighbors"), "node")
     )
-    return lookup(resolved, surroundings, "node", spread_by="string(request_id)").selectExpr(
-        "request_id", "node IS NOT NULL AS is_found", "node", "node_type", "community", "degree", "neighbors"
+    return lookup(resolved, surroundings, "node", spread_by="request_id").select(
+        "request_id", F.col("node").isNotNull().alias("is_found"), "node", "node_type", "community", "degree", "neighbors"
     )
 
 
-def device_identities(requests: DataFrame, edges: DataFrame, communities: DataFrame, profile: DataFrame) -> DataFrame:
-    """Per request for a device that has a community: that community and the identities behind the device."""
-    asked = requests.selectExpr("request_id", "value_a AS device_id")
-    lists = {
-        name: f"sort_array(collect_list(if(entity_type = '{kind}', entity_value, NULL)))"
-        for kind, name in _IDENTITY_COLUMNS.items()
-    }
-    identities = edges.join(asked.select("device_id").distinct(), "device_id").groupBy("device_id").agg(*named(**lists))
+def device_identity_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Return the community and the identities behind each requested device that has a community."""
+    requests = spark.read.parquet(f"{data_dir}/lookup_requests.parquet").where(F.col("request_kind") == "device")
+    profile = materialize(screened_profile(spark, data_dir, settings))
+    graph = identity_graph(spark, data_dir, settings, profile)
+
+    asked = requests.select("request_id", F.col("value_a").alias("device_id"))
+    lists = [
+        F.sort_array(F.collect_list(F.when(F.col("entity_type") == kind, F.col("entity_value")))).alias(name)
+        for kind, name in IDENTITY_COLUMNS.items()
+    ]
+    identities = graph.edges.join(asked.select("device_id").distinct(), "device_id").groupBy("device_id").agg(*lists)
     counts = profile.select(
         "device_id",
-        *named(
-            user_cnt="flight_distinct_user_id_cnt",
-            pay_tool_cnt="flight_distinct_pay_tool_cnt",
-            card_cnt="flight_uid_distinct_card_num_cnt",
-        ),
+        F.col("flight_distinct_user_id_cnt").alias("user_cnt"),
+        F.col("flight_distinct_pay_tool_cnt").alias("pay_tool_cnt"),
+        F.col("flight_uid_distinct_card_num_cnt").alias("card_cnt"),
     )
-    devices = join_all("device_id", communities, identities, counts, how="inner")
+    devices = graph.communities.join(identities, "device_id").join(counts, "device_id")
     return lookup(asked, devices, "device_id", "inner").select("request_id", *devices.columns)
 
 
-def requested_pages(requests: DataFrame) -> DataFrame:
-    """``request_id``, ``device_id``, ``period_name`` and ``page_no``, defaulting to the current period's first page."""
-    period = f"if(period_name = '{PREVIOUS}', '{PREVIOUS}', '{CURRENT}')"
-    return requests.select(
-        "request_id", *named(device_id="value_a", period_name=period, page_no="greatest(page_no, 1)")
+def device_order_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Return the requested page of each requested device's order history, oldest first, in either period.
+
+    A request defaults to the current period's first page.
+    """
+    requests = spark.read.parquet(f"{data_dir}/lookup_requests.parquet").where(F.col("request_kind") == "device")
+    pages = requests.select(
+        "request_id",
+        F.col("value_a").alias("device_id"),
+        F.when(F.col("period_name") == PREVIOUS, PREVIOUS).otherwise(CURRENT).alias("period_name"),
+        F.greatest("page_no", F.lit(1)).alias("page_no"),
     )
 
+    def history_in(period_name: str) -> DataFrame:
+        asked = pages.where(F.col("period_name") == period_name).select("device_id").distinct()
+        return order_detail(spark, data_dir, settings.period(period_name), period_name, asked)
 
-def order_pages(pages: DataFrame, detail: DataFrame, page_size: int = 50, list_size: int = 5) -> DataFrame:
-    """The orders on each of the :func:`requested_pages`, oldest first, with the size of the whole history."""
     history = ["device_id", "period_name"]
-    wanted = lookup(detail.where(TIMED), pages.select(*history).distinct(), history, "left_semi").selectExpr(
-        *history,
-        "order_no",
-        "create_time",
-        "pay_time",
-        "refund_apply_time",
-        "status",
-        "order_amount",
-        "refund_amount",
-        "total_amount",
-        "ip",
-        "dep_city",
-        "arr_city",
-        "user_id",
-        "pay_tool_id",
-        f"slice(card_nums, 1, {list_size}) AS card_nums",
-        f"slice(mobiles, 1, {list_size}) AS mobiles",
+    orders = (
+        history_in(PREVIOUS)
+        .unionByName(history_in(CURRENT))
+        .where(F.col("create_time").isNotNull())
+        .select(
+            *history,
+            "order_no",
+            "create_time",
+            "pay_time",
+            "refund_apply_time",
+            "status",
+            "order_amount",
+            "refund_amount",
+            "total_amount",
+            "ip",
+            "dep_city",
+            "arr_city",
+            "user_id",
+            "pay_tool_id",
+            F.slice("card_nums", 1, LISTED_PASSENGERS).alias("card_nums"),
+            F.slice("mobiles", 1, LISTED_PASSENGERS).alias("mobiles"),
+        )
     )
-    ranked = rank_within(wanted, history, ["create_time", "order_no"], "order_rank", "total_orders")
-    paged = ranked.selectExpr("*", f"int((order_rank - 1) DIV {page_size}) + 1 AS page_no")
+    ranked = rank_within(orders, history, ["create_time", "order_no"], "order_rank", "total_orders")
+    paged = ranked.withColumn("page_no", F.ceil(F.col("order_rank") / PAGE_ORDERS).cast("int"))
     shown = lookup(pages, paged, [*history, "page_no"], "inner")
-    return shown.select("request_id", "order_rank", "total_orders", *wanted.columns).drop("period_name")
+    return shown.select("request_id", "order_rank", "total_orders", *orders.columns).drop("period_name")

@@ -2,74 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringsieve.functions.expressions import money_total, named, stacked
-from ringsieve.functions.orders import REFUND_REQUESTED
-from ringsieve.functions.text import cleaned, trimmed
-from ringsieve.operators.joins import join_all, lookup
+from ringsieve.columns import WHITE_SPACE, cleaned
+from ringsieve.gangs.identity import identity_graph
+from ringsieve.operators.joins import lookup
 from ringsieve.operators.ordering import smallest_values
 from ringsieve.session import materialize
-from ringsieve.vocabulary import WATCHLIST_HEADER
+from ringsieve.settings import DEFAULTS, Settings
+from ringsieve.sources.bookings import order_rows
+from ringsieve.sources.schemas import MONEY
 
+# Header cell that is repeated inside the sheet.
+WATCHLIST_HEADER = "ip1"
 NO_COMMUNITY = "-1"
+LISTED_NAMES = 3
 
 
-def watchlist_matches(orders: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The rows of ``orders``, a table or a stream, whose address is listed.
+def watchlist_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the orders placed from listed internal addresses, by exact entry or wildcard."""
+    raw_orders = spark.read.parquet(f"{data_dir}/raw_orders.parquet")
+    watchlist = spark.read.parquet(f"{data_dir}/ip_watchlist.parquet")
+    # Few orders match, so repeats are dropped after the match rather than before it.
+    return match_addresses(raw_orders, watchlist).distinct()
+
+
+def match_addresses(raw_orders: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The timed order rows, of a table or a stream, whose address is listed.
 
     An entry with an ``x`` is a wildcard on its first two fields. An exact entry beats a wildcard, and an
     earlier entry a later one. Both kinds are matched by equi-joins, on the address and on its network.
     """
-    entries = watchlist.select(trimmed("ip").alias("listed"), *named(entry="struct(entry_no, entry_name)")).where(
-        rf"listed != '' AND NOT listed RLIKE '(?i)\\A{WATCHLIST_HEADER}\\z'"
-    )
-    is_wildcard = "listed RLIKE '[xX]'"
-    exact = entries.where(f"NOT {is_wildcard}").groupBy(*named(ip="listed")).agg(*named(exact="min(entry)"))
-    networks = entries.where(is_wildcard).groupBy(*named(network="substring_index(listed, '.', 2)"))
-    wildcards = networks.agg(*named(wild="min(entry)"))
-    addressed = (
-        orders.withColumn("ip", cleaned("ip"))
-        .where("ip IS NOT NULL")
-        .selectExpr("*", "nullif(substring_index(ip, '.', 2), ip) AS network")
+    entries = watchlist.withColumn("ip", F.btrim("ip", F.lit(WHITE_SPACE)))
+    entries = entries.where(~F.col("ip").rlike(rf"(?i)\A(?:{WATCHLIST_HEADER})?\z"))
+    is_wildcard, network = F.col("ip").rlike("[xX]"), F.substring_index("ip", ".", 2)
+    first_entry = F.min(F.struct("entry_no", "entry_name"))
+    exact = entries.where(~is_wildcard).groupBy("ip").agg(first_entry.alias("exact"))
+    wildcards = entries.where(is_wildcard).groupBy(network.alias("network")).agg(first_entry.alias("wildcard"))
+
+    orders = (
+        order_rows(raw_orders)
+        .withColumn("ip", cleaned("ip"))
+        .where(F.col("create_time").isNotNull() & F.col("ip").isNotNull())
+        .withColumn("network", F.nullif(network, "ip"))
     )
-    matched = lookup(lookup(addressed, exact, "ip"), wildcards, "network", spread_by="order_no")
-    return matched.where("coalesce(exact, wild) IS NOT NULL").selectExpr(
-        "order_no",
-        "device_id",
-        "ip",
-        "if(exact IS NULL, 'wildcard', 'exact') AS match_kind",
-        "coalesce(exact, wild).entry_no AS entry_no",
-        "coalesce(exact, wild).entry_name AS entry_name",
-        "create_time",
-        "order_amount",
-        f"{REFUND_REQUESTED} AS has_refund",
+    return (
+        lookup(lookup(orders, exact, "ip"), wildcards, "network", spread_by="order_no")
+        .withColumn("entry", F.coalesce("exact", "wildcard"))
+        .where(F.col("entry").isNotNull())
+        .select(
+            "order_no",
+            "device_id",
+            "ip",
+            F.when(F.col("exact").isNull(), "wildcard").otherwise("exact").alias("match_kind"),
+            "entry.*",
+            "create_time",
+            "order_amount",
+            F.col("refund_apply_time").isNotNull().alias("has_refund"),
+        )
     )
 
 
-def watchlist_rollup(matches: DataFrame, communities: DataFrame, names_listed: int = 3) -> DataFrame:
-    """Totals of the matches overall, per community and per device, each with its first entry names."""
+def watchlist_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total the orders from listed addresses overall, per community and per device, with their first entry names."""
+    communities = identity_graph(spark, data_dir, settings).communities
+    matches = materialize(lookup(watchlist_matches(spark, data_dir), communities, "device_id"))
+
     group = ["level_name", "group_id"]
-    community = f"coalesce(string(community), '{NO_COMMUNITY}')"
-    levels = stacked(*group, total="'all'", community=community, device="device_id")
-    rows = materialize(lookup(matches, communities, "device_id")).select("*", levels)
-    totals = rows.groupBy(*group).agg(
-        *named(
-            order_cnt="count(*)",
-            device_cnt="count(DISTINCT device_id)",
-            ip_cnt="count(DISTINCT ip)",
-            refund_cnt="count_if(has_refund)",
-            amount=money_total("order_amount"),
-            first_time="min(create_time)",
-            last_time="max(create_time)",
-        )
+    rows = (
+        matches.fillna(NO_COMMUNITY, "community")
+        .withColumns({"total": F.lit("all"), "device": F.col("device_id")})
+        .unpivot(matches.drop("community").columns, ["total", "community", "device"], *group)
     )
-    names = rows.select(*group, "entry_name").distinct()
-    return join_all(group, totals, smallest_values(names, group, "entry_name", names_listed, "entry_names"))
-
-
-def daily_entry_totals(matches: DataFrame) -> DataFrame:
-    """Orders, devices and money per list entry and day of creation."""
-    return matches.groupBy("entry_no", *named(order_date="date(create_time)"), "entry_name").agg(
-        *named(order_cnt="count(*)", device_cnt="count(DISTINCT device_id)", amount=money_total("order_amount"))
+    names = smallest_values(rows.select(*group, "entry_name").distinct(), group, "entry_name", LISTED_NAMES, "entry_names")
+    return (
+        rows.groupBy(group)
+        .agg(
+            F.count("*").alias("order_cnt"),
+            F.count_distinct("device_id").alias("device_cnt"),
+            F.count_distinct("ip").alias("ip_cnt"),
+            F.count_if("has_refund").alias("refund_cnt"),
+            F.coalesce(F.sum("order_amount"), F.lit(0)).cast(MONEY).alias("amount"),
+            F.min("create_time").alias("first_time"),
+            F.max("create_time").alias("last_time"),
+        )
+        .join(names, group)
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringsieve.operators.aggregates import exact_quantile
+from ringsieve.operators.ordering import exact_quantile
 
 
 class ModelError(RuntimeError):

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringsieve.models.common import ModelError, apply_to_vectors, as_lists, as_matrix
 
@@ -37,10 +38,12 @@ class IsolationForest:
         size = min(sample_size, total)
         # A tree takes the rows with its lowest lots; a generous cut-off keeps the others out of the shuffle.
         cutoff = (size + 10 * math.sqrt(size) + 20) / total
+        lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "tree", "key"), 11) / 2.0**53
         entrants = (
-            rows.selectExpr(f"{key} AS key", f"{vectors} AS vector", f"explode(sequence(0, {trees - 1})) AS tree")
-            .selectExpr("tree", "vector", f"shiftrightunsigned(xxhash64({seed}L, tree, key), 11) / pow(2, 53) AS lot")
-            .where(f"lot < {cutoff!r}D")
+            rows.select(F.col(key).alias("key"), F.col(vectors).alias("vector"))
+            .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+            .select("tree", "vector", lot.alias("lot"))
+            .where(F.col("lot") < cutoff)
         )
 
         def grow(drawn: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Exact Shapley values of a sum of trees (Lundberg et al., 2020), computed on the executors.
+"""The leaves of saved MLlib tree models, and their exact Shapley values (Lundberg et al., 2020) on the executors.
 
 An absent feature follows both branches of a split in proportion to their training weight. Each leaf is
 then a game of its own among the features on its path: its value times, per feature, either whether the
@@ -8,17 +8,71 @@ value of such a product is the integral of a polynomial, which a few Gauss point
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ringsieve.models.common import apply_to_vectors
-from ringsieve.models.trees import Leaf
 
 _CELLS_AT_ONCE = 500_000
 
 
+@dataclass(frozen=True)
+class Test:
+    """One step toward a leaf: ``feature <= threshold`` or its opposite, and the share of training weight passing it."""
+
+    feature: int
+    threshold: float
+    at_most: bool
+    share: float
+
+
+@dataclass(frozen=True)
+class Leaf:
+    """A leaf with the tests on the way to it."""
+
+    tree: int
+    prediction: float
+    tests: tuple[Test, ...]
+
+
+def read_nodes(spark: SparkSession, model_path: str) -> DataFrame:
+    """One row per node of a saved decision tree classifier or boosted model. Leaves have ``feature`` -1."""
+    stored = spark.read.parquet(f"{model_path}/data")
+    if "nodeData" in stored.columns:
+        nodes = stored.select("treeID", "nodeData.*").withColumn("weight", F.col("impurityStats")[0])
+    else:
+        nodes = stored.withColumns({"treeID": F.lit(0), "weight": F.col("rawCount").cast("double")})
+    return nodes.select(
+        F.col("treeID").alias("tree"),
+        "id",
+        F.col("leftChild").alias("left"),
+        F.col("rightChild").alias("right"),
+        F.col("split.featureIndex").alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        "prediction",
+        "gain",
+        "weight",
+    )
+
+
+def read_leaves(spark: SparkSession, model_path: str) -> list[Leaf]:
+    """All leaves of a saved model, tree by tree and from left to right. Their number is bounded by its depth."""
+    nodes = {(node.tree, node.id): node for node in read_nodes(spark, model_path).collect()}
+
+    def below(node: Row, tests: tuple[Test, ...]) -> Iterator[Leaf]:
+        if node.feature < 0:
+            yield Leaf(node.tree, node.prediction, tests)
+            return
+        for child, at_most in ((nodes[node.tree, node.left], True), (nodes[node.tree, node.right], False)):
+            yield from below(child, (*tests, Test(node.feature, node.threshold, at_most, child.weight / node.weight)))
+
+    return [leaf for (_, node_id), root in sorted(nodes.items()) if node_id == 0 for leaf in below(root, ())]
+
+
 class TreeExplainer:
     """Explains ``sum(tree_weights[t] * tree t)`` over ``dimensions`` features."""
 

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ringsieve.functions.expressions import named
 from ringsieve.operators.joins import lookup
-from ringsieve.session import materialize, spool
+from ringsieve.session import StepTables, materialize
 
 TASK_EDGES = 1_000_000
 MAX_CONTRACTIONS = 200
@@ -24,8 +24,9 @@ class ConvergenceError(RuntimeError):
 
 
 def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
-    """Each ``(src, dst)`` edge once from either end."""
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *carried)
+    """Each ``(src, dst)`` edge once from either end, in one pass over the edges."""
+    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), backward)), *carried)
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -36,53 +37,50 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     is not slowed by long chains or hubs. The last ``task_edges`` edges or fewer are merged in one task.
     """
     remaining = materialize(edges.select("src", "dst").mapInArrow(_spanning_stars, _EDGE_SCHEMA))
-    contractions = []
-    while remaining.count() > task_edges:
-        if len(contractions) == MAX_CONTRACTIONS:
-            raise ConvergenceError(f"components not found within {MAX_CONTRACTIONS} contractions")
-        leaders = spool(_elect_leaders(remaining, seed=len(contractions)))
-        remaining = spool(relabel_edges(remaining, leaders).distinct())
-        contractions.append(leaders)
-
-    labels = remaining.coalesce(1).mapInArrow(_spanning_stars, _EDGE_SCHEMA).toDF("node", "leader")
-    if not contractions:
-        return materialize(labels.toDF("node", "component"))
-    for leaders in reversed(contractions):
-        labels = spool(follow_leaders(leaders, labels))
-    smallest = labels.groupBy("leader").agg(*named(component="min(node)"))
-    return materialize(lookup(labels, smallest, "leader", "inner").select("node", "component"))
+    with StepTables(edges.sparkSession) as steps:
+        contractions = []
+        while remaining.count() > task_edges:
+            if len(contractions) == MAX_CONTRACTIONS:
+                raise ConvergenceError(f"components not found within {MAX_CONTRACTIONS} contractions")
+            leaders = steps.write(_elect_leaders(remaining, seed=len(contractions)))
+            remaining = steps.write(relabel_edges(remaining, leaders).distinct(), replacing=remaining)
+            contractions.append(leaders)
+
+        labels = remaining.coalesce(1).mapInArrow(_spanning_stars, _EDGE_SCHEMA).toDF("node", "leader")
+        if not contractions:
+            return materialize(labels.toDF("node", "component"))
+        for leaders in reversed(contractions):
+            labels = steps.write(follow_leaders(leaders, labels), replacing=labels)
+        smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
+        return materialize(lookup(labels, smallest, "leader", "inner").select("node", "component"))
 
 
 def components_of_size(edges: DataFrame, min_size: int) -> DataFrame:
     """``node``, ``component`` and ``size`` for the components with at least ``min_size`` nodes."""
     members = connected_components(edges)
-    sizes = members.groupBy("component").agg(*named(size="count(*)")).where(f"size >= {min_size}")
+    sizes = members.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     return lookup(members, sizes, "component", "inner").select("node", "component", "size")
 
 
 def relabel_edges(edges: DataFrame, leaders: DataFrame, *carried: str) -> DataFrame:
     """The edges between the leaders of their ends, as ``src < dst``. ``leaders`` has ``node`` and ``leader``."""
     for end in ("src", "dst"):
-        edges = lookup(edges, leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), end, "inner")
-    return edges.where("src_leader != dst_leader").selectExpr(
-        "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst", *carried
-    )
+        edges = lookup(edges, leaders.select("node", "leader").toDF(end, f"{end}_leader"), end, "inner")
+    ends = F.col("src_leader"), F.col("dst_leader")
+    return edges.where(ends[0] != ends[1]).select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"), *carried)
 
 
 def follow_leaders(leaders: DataFrame, superiors: DataFrame) -> DataFrame:
     """Replace every node's leader by that leader's own leader, where it has one."""
-    above = superiors.selectExpr("node AS leader", "leader AS superior")
-    return lookup(leaders, above, "leader").selectExpr("node", "coalesce(superior, leader) AS leader")
+    above = superiors.select("node", "leader").toDF("leader", "superior")
+    return lookup(leaders, above, "leader").select("node", F.coalesce("superior", "leader").alias("leader"))
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours draws the lowest hash."""
-
-    def ballot(end: str) -> str:
-        return f"named_struct('lot', xxhash64({seed}, {end}), 'node', {end})"
-
-    winner = f"min(least({ballot('src')}, {ballot('dst')})).node"
-    return both_directions(edges).groupBy(*named(node="src")).agg(*named(leader=winner))
+    ballots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("src", "dst")]
+    by_node = both_directions(edges).groupBy(F.col("src").alias("node"))
+    return by_node.agg(F.min(F.least(*ballots))["node"].alias("leader"))
 
 
 def _spanning_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringsieve.session import spool
+
 TILE_ROWS = 1024
 
 
@@ -24,49 +25,43 @@ def lookup(
     Facts with a null key match nothing; the ``spread_by`` column scatters them over all partitions.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_text = f"string({keys[0]})"
-    fact_text = f"coalesce({key_text}, {spread_by})" if spread_by else key_text
-    left = facts.selectExpr("*", f"hash({fact_text}) AS _route")
-    right = table.selectExpr("*", f"hash({key_text}) AS _route")
+    key_text = F.col(keys[0]).cast("string")
+    fact_text = F.coalesce(key_text, F.col(spread_by).cast("string")) if spread_by else key_text
+    left, right = facts.withColumn("_route", F.hash(fact_text)), table.withColumn("_route", F.hash(key_text))
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def join_all(on: str | Sequence[str], *tables: DataFrame, how: str = "left") -> DataFrame:
-    """Put tables with one row per key side by side."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return reduce(lambda left, right: left.join(right, keys, how), tables)
-
-
-def union_all(*tables: DataFrame) -> DataFrame:
-    """Stack tables by column name; a column that one of them lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
-
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Inner join for keys that repeat on both sides, with the work of a crowded key cut into tiles.
+def tiled_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner", tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner or left join on a key that repeats on both sides, with the work of a crowded key cut into tiles.
 
     Such a key is small in bytes and large in matches, so adaptive execution does not see it coming.
     Each side is hashed into strips of about ``tile_rows`` rows, and every pair of strips meets under
     its own join key. Both inputs are read twice and should be materialized.
     """
-    keys = list(on)
-    sides = union_all(left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left"))
-    grid = (
-        sides.groupBy(*keys)
+    sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
+    crowded = spool(
+        sides.groupBy(on)
         .agg(
-            F.expr(f"int(ceil(count_if(_is_left) / {tile_rows})) AS _left_strips"),
-            F.expr(f"int(ceil(count_if(NOT _is_left) / {tile_rows})) AS _right_strips"),
+            F.ceil(F.count_if("is_left") / tile_rows).alias("_left_strips"),
+            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_strips"),
         )
-        .where("_left_strips > 0 AND _right_strips > 0")
+        .where(F.col("_left_strips") * F.col("_right_strips") > 1)
     )
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, grid, keys, "inner").selectExpr(
-            *rows.columns,
-            f"int(pmod(xxhash64({', '.join(rows.columns)}), _{own}_strips)) AS _{own}_strip",
-            f"explode(sequence(0, _{other}_strips - 1)) AS _{other}_strip",
+        lot = F.xxhash64(*rows.columns)
+        return (
+            lookup(rows.withColumn("_lot", lot), crowded, on, spread_by="_lot")
+            .fillna(1, ["_left_strips", "_right_strips"])
+            .withColumn(f"_{own}_strip", F.when(F.col(on).isNull(), lot).otherwise(F.pmod(lot, f"_{own}_strips")))
+            .withColumn(f"_{other}_strip", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_strips") - 1)))
+            .drop("_lot", f"_{own}_strips")
         )
 
     strips = ["_left_strip", "_right_strip"]
     # The copies are invisible to the planner's size estimate, so neither side may be broadcast.
-    return tiles(left, "left", "right").join(tiles(right, "right", "left").hint("merge"), keys + strips).drop(*strips)
+    right_tiles = tiles(right, "right", "left").hint("merge")
+    joined = tiles(left, "left", "right").join(right_tiles, [on, *strips], how)
+    # A row that found one of several strips empty has its matches in the others.
+    is_matched = F.col("_left_strips").isNotNull()
+    return joined.where(is_matched | (F.col("_right_strips") == 1)).drop(*strips, "_left_strips", "_right_strips")

@@ -1,4 +1,4 @@
-"""Ranks, running totals and neighbours in sort order, without ever sorting a whole group in one task.
+"""Ranks, quantiles, running totals and neighbours in sort order, without ever sorting a whole group in one task.
 
 A window partitioned by a key sends all rows of that key to one task. These operators cut each group
 into *blocks* that follow the sort order, work inside the blocks, and stitch the blocks together from
@@ -20,11 +20,6 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _TOP_ROW_SALTS = 256
 
 
-def magnitude_block(value: str) -> Column:
-    """Blocks for a number: narrow slices of a logarithmic scale, rising with the value."""
-    return F.expr(f"if({value} < 0, -1, 1) * coalesce(floor(log1p(abs({value})) * 4096), 0)")
-
-
 def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None) -> DataFrame:
     if block is not None:
         return rows.withColumn("_block", block)
@@ -69,6 +64,24 @@ def rank_within(
     return counted.drop("_row").withColumnsRenamed({"_row_running": rank, "_row_total": total})
 
 
+def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, share: float, name: str) -> DataFrame:
+    """The linearly interpolated quantile of each group's non-null values; groups without any have no row.
+
+    Spark's ``percentile`` gathers a group's values in one task. This counts equal values, ranks them in narrow
+    slices of a logarithmic scale, and reads off the two values around the wanted position.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    magnitude = F.coalesce(F.floor(F.log1p(F.abs(value)) * 4096), F.lit(0))
+    block = F.when(F.col(value) < 0, -magnitude).otherwise(magnitude)
+    place = (F.col("n_total") - 1) * float(share)
+    return (
+        running_totals(counts, keys, [value], ["n"], block)
+        .where((F.col("n_running") > F.floor(place)) & (F.col("n_running") - F.col("n") <= F.ceil(place)))
+        .groupBy(*keys)
+        .agg((F.min(value) + (F.max(value) - F.min(value)) * F.max(place - F.floor(place))).alias(name))
+    )
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number a whole table without gaps, by a distributed sort and one offset per partition."""
     placed = materialize(
@@ -80,8 +93,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     for part, first_place, size in sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("*")).collect()):
         shifts[part] = number - first_place
         number += size
-    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
-    return placed.withColumn(name, F.expr(f"_place + array({by_part})[_part]")).drop("_part", "_place")
+    by_part = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])
+    return placed.withColumn(name, F.col("_place") + F.get(by_part, F.col("_part"))).drop("_part", "_place")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str = "rank") -> DataFrame:
@@ -93,7 +106,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, ran
 
     def first_rows(frame: DataFrame, *partition: Column | str) -> DataFrame:
         numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
-        return numbered.where(f"{rank} <= {limit}")
+        return numbered.where(F.col(rank) <= limit)
 
     if limit > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         rows = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_ROW_SALTS)))
@@ -122,9 +135,9 @@ def consecutive_values(
         F.lead(value).over(inside).isNull().alias("_ends_block"),
     )
     across_blocks = (
-        linked.where("earlier IS NULL OR _ends_block")
+        linked.where(F.col("earlier").isNull() | F.col("_ends_block"))
         .withColumn("_before", F.lag("later").over(Window.partitionBy(*keys).orderBy(*order)))
-        .where("earlier IS NULL")
+        .where(F.col("earlier").isNull())
         .select(*keys, F.col("_before").alias("earlier"), "later")
     )
-    return linked.select(*keys, "earlier", "later").unionByName(across_blocks).where("earlier IS NOT NULL")
+    return linked.select(*keys, "earlier", "later").unionByName(across_blocks).where(F.col("earlier").isNotNull())

@@ -4,170 +4,141 @@ Each path comes from a breadth-first search that grows from both ends and always
 one, so two ends that meet at a hub never fan out of it. Further paths come from searches that leave
 an earlier path at each of its nodes (Yen, 1971; Lawler, 1972).
 
-A path never leaves its component. Questions about a component of at most ``task_edges`` edges are
-shuffled to its edges and answered inside tasks. For larger components every hop of all open searches
-is one join.
+One hop of all open searches is one join with the edges, so the graph is never copied per question.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
 
-from ringsieve.functions.expressions import named
-from ringsieve.operators.components import both_directions
-from ringsieve.operators.joins import lookup, union_all
-from ringsieve.operators.paths_task import answer_questions
-from ringsieve.session import materialize, spool
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-TASK_EDGES = 1_000_000
-QUESTIONS_PER_TASK = 256
+from ringsieve.operators.components import both_directions
+from ringsieve.operators.joins import lookup
+from ringsieve.session import StepTables, materialize
 
-_ANSWER_SCHEMA = "source string, target string, path_no int, path array<string>"
+# A search asks for the best path of a question that begins with `root` and does not go on to a `barred` node.
 _SEARCH = ["source", "target", "root", "barred"]
 
 
-def best_paths(
-    edges: DataFrame, questions: DataFrame, max_paths: int, max_hops: int, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def best_paths(edges: DataFrame, questions: DataFrame, max_paths: int, max_hops: int) -> DataFrame:
     """``source``, ``target``, ``path_no`` and ``path`` for up to ``max_paths`` paths of at most ``max_hops`` edges.
 
     ``edges`` has distinct ``src``, ``dst`` and ``component``; ``questions`` has ``source``, ``target``
     and the ``component`` that holds both.
     """
-    asked = materialize(questions.select("component", "source", "target").distinct())
-    open_questions = asked.where("source != target")
-    graph = materialize(_usable_edges(edges, open_questions))
-    workloads = materialize(
-        graph.groupBy("component")
-        .agg(*named(edge_cnt="count(*)"))
-        .join(open_questions.groupBy("component").agg(*named(question_cnt="count(*)")), "component")
-    )
-    answers = [
-        asked.where("source = target").selectExpr("source", "target", "1 AS path_no", "array(source) AS path"),
-        _search_in_tasks(graph, open_questions, workloads.where(f"edge_cnt <= {task_edges}"), max_paths, max_hops),
-    ]
-    large = workloads.where(f"edge_cnt > {task_edges}")
-    if not large.isEmpty():
-        inputs = (lookup(rows, large, "component", "left_semi") for rows in (graph, open_questions))
-        answers += _search_by_joins(*inputs, max_paths, max_hops)
-    return union_all(*answers)
+    with StepTables(edges.sparkSession) as steps:
+        asked = steps.write(questions.select("component", "source", "target").distinct())
+        is_trivial = F.col("source") == F.col("target")
+        graph = steps.write(_usable_edges(edges, asked.where(~is_trivial)))
+        degrees = steps.write(both_directions(graph).groupBy("src").count().toDF("node", "degree"))
+        arcs = lookup(both_directions(graph).toDF("node", "next"), degrees.toDF("next", "next_degree"), "next", "inner")
+        arcs = steps.write(arcs, replacing=graph)
+
+        nothing = F.array().cast("array<string>")
+        answers = asked.where(is_trivial).select("source", "target", F.lit(1), F.array("source"))
+        searches = asked.where(~is_trivial).select("source", "target", F.array("source"), nothing).toDF(*_SEARCH)
+        runners_up = []
+        for path_no in range(1, max_paths + 1):
+            found = _run_searches(steps, arcs, degrees, searches, max_hops)
+            candidates = steps.write(reduce(DataFrame.unionByName, found + runners_up))
+            winners = steps.write(
+                candidates.groupBy("source", "target")
+                .agg(F.min(F.struct(F.size("path"), "path", "root", "barred")).alias("best"))
+                .select("source", "target", "best.path", "best.root", "best.barred")
+            )
+            answers = answers.union(winners.select("source", "target", F.lit(path_no), "path"))
+            runners_up = [candidates.join(winners, ["source", "target", "path"], "left_anti")]
+
+            kept = F.col("kept")
+            still_barred = F.when(kept == F.size("root"), F.col("barred")).otherwise(nothing)
+            searches = (
+                winners.withColumn("kept", F.explode(F.sequence(F.size("root"), F.size("path") - 1)))
+                .select("source", "target", F.slice("path", 1, kept), F.array_append(still_barred, F.get("path", kept)))
+                .toDF(*_SEARCH)
+            )
+        return materialize(answers.toDF("source", "target", "path_no", "path"))
 
 
 def _usable_edges(edges: DataFrame, questions: DataFrame) -> DataFrame:
     """Drop components that nobody asks about, and dead ends at which no question starts or stops."""
     asked_about = questions.select("component").distinct()
-    relevant = lookup(edges.select("component", "src", "dst"), asked_about, "component", "left_semi")
+    relevant = lookup(edges, asked_about, "component", "left_semi").select("src", "dst")
     passable = (
-        union_all(relevant.select("src", "dst"), questions.selectExpr("source AS src", "target AS dst"))
-        .selectExpr("explode(array(src, dst)) AS node")
+        relevant.union(questions.select("source", "target"))
+        .select(F.explode(F.array("src", "dst")).alias("node"))
         .groupBy("node")
         .count()
-        .where("count > 1")
+        .where(F.col("count") > 1)
     )
     for end in ("src", "dst"):
-        relevant = lookup(relevant, passable.selectExpr(f"node AS {end}"), end, "left_semi")
+        relevant = lookup(relevant, passable.select(F.col("node").alias(end)), end, "left_semi")
     return relevant
 
 
-def _search_in_tasks(
-    graph: DataFrame, questions: DataFrame, workloads: DataFrame, max_paths: int, max_hops: int
-) -> DataFrame:
-    """A component with many questions is copied to several tasks, which share them."""
-    shares = workloads.selectExpr("component", f"ceil(question_cnt / {QUESTIONS_PER_TASK}) AS shares")
-    dealt = lookup(questions, shares, "component", "inner").selectExpr(
-        "component AS asked_in", "pmod(xxhash64(source, target), shares) AS asked_share", "source", "target"
-    )
-    copies = lookup(graph, shares, "component", "inner").selectExpr(
-        "component", "explode(sequence(0L, shares - 1)) AS share", "src", "dst"
-    )
-    paired = dealt.groupBy("asked_in", "asked_share").cogroup(copies.groupBy("component", "share"))
-    return paired.applyInArrow(lambda asked, edges: answer_questions(asked, edges, max_paths, max_hops), _ANSWER_SCHEMA)
-
-
-def _search_by_joins(graph: DataFrame, questions: DataFrame, max_paths: int, max_hops: int) -> list[DataFrame]:
-    """A *search* asks for the best path that begins with ``root`` and does not go on to a ``barred`` node."""
-    arcs = both_directions(graph)
-    degrees = spool(arcs.groupBy(*named(node="src")).agg(*named(degree="count(*)")))
-    arcs = spool(
-        lookup(arcs, degrees.selectExpr("node AS dst", "degree AS next_degree"), "dst", "inner").selectExpr(
-            "src AS node", "dst AS next", "next_degree"
-        )
-    )
-    searches = questions.selectExpr(
-        "source", "target", "array(source) AS root", "CAST(array() AS ARRAY<STRING>) AS barred"
-    )
-    answers, runners_up = [], []
-    for path_no in range(1, max_paths + 1):
-        found = spool(union_all(*_run_searches(arcs, degrees, searches, max_hops), *runners_up))
-        winners = spool(
-            found.groupBy("source", "target")
-            .agg(*named(best="min(struct(size(path) AS nodes, path, root, barred))"))
-            .select("source", "target", "best.path", "best.root", "best.barred")
-        )
-        answers.append(winners.selectExpr("source", "target", f"{path_no} AS path_no", "path"))
-        runners_up = [found.join(winners, ["source", "target", "path"], "left_anti")]
-        searches = winners.selectExpr("*", "explode(sequence(size(root), size(path) - 1)) AS kept").selectExpr(
-            "source",
-            "target",
-            "slice(path, 1, kept) AS root",
-            "array_append(if(kept = size(root), barred, array()), path[kept]) AS barred",
-        )
-    return answers
-
-
-def _run_searches(arcs: DataFrame, degrees: DataFrame, searches: DataFrame, max_hops: int) -> list[DataFrame]:
-    """The best path of every search that has one.
+def _run_searches(
+    steps: StepTables, arcs: DataFrame, degrees: DataFrame, searches: DataFrame, max_hops: int
+) -> list[DataFrame]:
+    """The best path of every search that has one, in one table per number of hops.
 
     Each end keeps its frontier (``age`` 0), with the smallest path to every node on it, and the layer
     behind it (``age`` 1). In an undirected graph a step cannot lead further back than that.
     """
-    ends = "stack(2, true, element_at(root, -1), root, false, target, array(target)) AS (forward, node, path)"
-    layers = spool(lookup(searches.selectExpr(*_SEARCH, ends, "0 AS age"), degrees, "node", "inner"))
+
+    def end(forward: bool, node: Column, path: Column) -> Column:
+        return F.struct(F.lit(forward).alias("forward"), node.alias("node"), path.alias("path"), F.lit(0).alias("age"))
+
+    ends = F.array(end(True, F.element_at("root", -1), F.col("root")), end(False, F.col("target"), F.array("target")))
+    layers = steps.write(lookup(searches.select(*_SEARCH, F.inline(ends)), degrees, "node", "inner"))
     found = []
     for hops in range(max_hops + 1):
-        status = spool(_inspect_frontiers(layers))
-        found.append(status.where("path IS NOT NULL").select(*_SEARCH, "path"))
-        going_on = status.where(f"path IS NULL AND go_forward IS NOT NULL AND size(root) + {hops} <= {max_hops}")
+        status = steps.write(_inspect_frontiers(layers))
+        found.append(status.where(F.col("path").isNotNull()).select(*_SEARCH, "path"))
+        can_go_on = F.col("go_forward").isNotNull() & (F.size("root") + hops <= max_hops)
+        going_on = status.where(F.col("path").isNull() & can_go_on).drop("path")
         if going_on.isEmpty():
             break
-        layers = spool(_advance(lookup(layers, going_on.drop("path"), _SEARCH, "inner"), arcs))
+        layers = steps.write(_advance(lookup(layers, going_on, _SEARCH, "inner"), arcs), replacing=layers)
+    steps.release(layers)
     return found
 
 
 def _inspect_frontiers(layers: DataFrame) -> DataFrame:
     """Per search: the best path through a node on both frontiers, and which end is cheaper to extend."""
-    by_node = (
-        layers.where("age = 0")
+    forward, head, tail, degree = F.col("forward"), F.col("head"), F.col("tail"), F.col("degree")
+    return (
+        layers.where(F.col("age") == 0)
         .groupBy(*_SEARCH, "node", "degree")
-        .agg(*named(head="min(if(forward, path, NULL))", tail="min(if(forward, NULL, path))"))
-    )
-    return by_node.groupBy(*_SEARCH).agg(
-        *named(
-            path="min(concat(head, slice(tail, 2, greatest(size(tail), 0))))",
-            go_forward="sum(if(head IS NULL, NULL, degree)) <= sum(if(tail IS NULL, NULL, degree))",
+        .agg(F.min(F.when(forward, F.col("path"))).alias("head"), F.min(F.when(~forward, F.col("path"))).alias("tail"))
+        .groupBy(*_SEARCH)
+        .agg(
+            F.min(F.concat(head, F.slice(tail, 2, F.array_size(tail)))).alias("path"),
+            (F.sum(F.when(head.isNotNull(), degree)) <= F.sum(F.when(tail.isNotNull(), degree))).alias("go_forward"),
         )
     )
 
 
 def _advance(layers: DataFrame, arcs: DataFrame) -> DataFrame:
-    fork = "element_at(root, -1)"
-    allowed = (
-        f"(next = {fork} OR NOT array_contains(root, next))"
-        f" AND NOT (node = {fork} AND array_contains(barred, next))"
-        f" AND NOT (next = {fork} AND array_contains(barred, node))"
+    """Extend the chosen end of every search by one hop."""
+    node, step, fork = F.col("node"), F.col("next"), F.element_at("root", -1)
+    is_extended = F.col("forward") == F.col("go_forward")
+    is_closed = (
+        ((step != fork) & F.array_contains("root", step))
+        | ((node == fork) & F.array_contains("barred", step))
+        | ((step == fork) & F.array_contains("barred", node))
     )
+    longer = F.when(F.col("forward"), F.array_append("path", step)).otherwise(F.array_prepend("path", step))
     stepped = (
-        lookup(layers.where("forward = go_forward AND age = 0"), arcs, "node", "inner")
-        .where(allowed)
-        .selectExpr(
-            *_SEARCH,
-            "forward",
-            "next AS node",
-            "next_degree AS degree",
-            "if(forward, array_append(path, next), array_prepend(path, next)) AS path",
-            "0 AS age",
-        )
+        lookup(layers.where(is_extended & (F.col("age") == 0)), arcs, "node", "inner")
+        .where(~is_closed)
+        .withColumns({"node": step, "degree": F.col("next_degree"), "path": longer})
+        .select(layers.columns)
+    )
+    return (
+        layers.withColumn("age", F.col("age") + is_extended.cast("int"))
+        .unionByName(stepped)
+        .groupBy(*_SEARCH, "forward", "node", "degree")
+        .agg(F.min("path").alias("path"), F.max("age").alias("age"))
+        .where(F.col("age") < 2)
     )
-    aged = layers.selectExpr(*_SEARCH, "forward", "node", "degree", "path", "age + int(forward = go_forward) AS age")
-    merged = union_all(stepped, aged).groupBy(*_SEARCH, "forward", "node", "degree")
-    return merged.agg(*named(path="min(path)", age="max(age)")).where("age < 2")

@@ -1,43 +1,34 @@
-"""Seeded draws that depend on the keys alone, never on row order or partitioning."""
+"""Seeded splits and layouts that depend on the keys alone, never on row order or partitioning."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringsieve.operators.ordering import number_rows, rank_within
+from ringsieve.operators.ordering import rank_within
 from ringsieve.session import materialize
 
+ROWS_PER_TRAINING_TASK = 20_000
+MIN_TRAINING_TASKS = 4
 _BLOCK_BITS = 12
 
 
-def lot(key: str, seed: int, purpose: str) -> Column:
-    """A row's place in a random order, as a 64-bit hash. Each ``purpose`` has an order of its own."""
-    return F.expr(f"xxhash64({seed}L, '{purpose}', {key})")
-
-
-def draw_sample(rows: DataFrame, key: str, size: int, seed: int, number: str = "draw_no") -> DataFrame:
-    """Exactly ``size`` rows (all, if fewer), numbered so that every prefix is itself a uniform sample."""
-    drawn = rows.withColumn("_lot", lot(key, seed, "sample")).orderBy("_lot", key).limit(size)
-    return number_rows(drawn, ["_lot", key], number).drop("_lot")
-
-
 def stratified_holdout(rows: DataFrame, key: str, label: str, percent: int, seed: int) -> DataFrame:
     """Add ``held_out``, true for exactly ``percent`` percent of each class, rounded half up."""
-    lots = rows.withColumn("_lot", lot(key, seed, "holdout"))
+    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed).cast("long"), F.lit("holdout"), key))
     ranked = rank_within(lots, [label], ["_lot", key], "_rank", "_size", F.shiftright("_lot", 64 - _BLOCK_BITS))
-    return ranked.selectExpr(*rows.columns, f"_rank <= (_size * {percent} + 50) DIV 100 AS held_out")
+    return ranked.select(*rows.columns, (100 * F.col("_rank") <= F.col("_size") * percent + 50).alias("held_out"))
 
 
-def stable_layout(rows: DataFrame, key: str, spread: int = 1) -> DataFrame:
+def stable_layout(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Materialize rows in partitions and an order that follow from their keys alone.
 
-    MLlib seeds its draws per partition, so only such a layout makes a fit repeatable. The number of
-    partitions grows with the square root of the rows: iterative fits pay per task on every pass.
-    ``spread`` multiplies it for rows that are read only a few times.
+    MLlib seeds its draws per partition, so only such a layout makes a fit repeatable. Unless it is given,
+    the number of partitions grows in proportion to the rows.
     """
-    computed = materialize(rows)
-    partitions = max(1, math.ceil(spread * math.sqrt(computed.count()) / 64))
-    return materialize(computed.repartition(partitions, key).sortWithinPartitions(key))
+    if partitions is None:
+        rows = materialize(rows)
+        partitions = max(math.ceil(rows.count() / ROWS_PER_TRAINING_TASK), MIN_TRAINING_TASKS)
+    return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

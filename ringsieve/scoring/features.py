@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringsieve.functions.expressions import named, stacked
-from ringsieve.operators.aggregates import exact_quantile
-from ringsieve.scoring.rules import RATES, RULES
-from ringsieve.session import small_frame
+from ringsieve.extracts.profile import screened_profile
+from ringsieve.operators.ordering import exact_quantile
+from ringsieve.operators.sampling import stable_layout
+from ringsieve.scoring.rules import RATES, RULES, assess
+from ringsieve.session import materialize, small_frame
+from ringsieve.settings import DEFAULTS, Settings
 
 # Fill policy: use the feature's exact median, or 0 if it has no value at all.
 MEDIAN = None
@@ -55,6 +58,36 @@ VOTER_FEATURES = {
 }
 
 
+def model_feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show, cell by cell, the 54 features that the voters see: whether each was missing, its filling and z-score."""
+    devices, features = model_inputs(screened_profile(spark, data_dir, settings), settings)
+    missing = F.array(*(F.col(name).isNull() for name in features.names))
+    cells = F.inline(F.arrays_zip(F.lit(features.names), missing, "filled", "z_scores"))
+    return standardize(devices).select("device_id", cells.alias("feature", "was_missing", "filled_value", "z_score"))
+
+
+def model_inputs(profile: DataFrame, settings: Settings) -> tuple[DataFrame, FeatureList]:
+    """The profiled devices with their label, rule hits, features and ``filled`` vector, and the list that filled it."""
+    assessed = assess(profile).select("device_id", "rule_hit_cnt", "pseudo_label", *VOTER_FEATURES)
+    devices = stable_layout(assessed, "device_id", settings.training_partitions)
+    features = FeatureList.fit(devices, VOTER_FEATURES)
+    return devices.withColumn("filled", features.vector()), features
+
+
+def standardize(devices: DataFrame) -> DataFrame:
+    """Add ``z_scores``: ``filled`` less its mean, over its population deviation. A constant feature gives 0."""
+    moments = (
+        devices.select(F.posexplode("filled").alias("slot", "value"))
+        .groupBy("slot")
+        .agg(F.avg("value"), F.when(F.min("value") < F.max("value"), F.stddev_pop("value")))
+    )
+    scores = [
+        (F.col("filled")[slot] - mean) / deviation if deviation else F.lit(0.0)
+        for slot, mean, deviation in sorted(moments.collect())
+    ]
+    return materialize(devices.withColumn("z_scores", F.array(*scores).cast("array<double>")))
+
+
 @dataclass(frozen=True)
 class FeatureList:
     """Feature names in vector order, each with the number that fills its gaps."""
@@ -64,10 +97,10 @@ class FeatureList:
     @classmethod
     def fit(cls, devices: DataFrame, policies: Mapping[str, float | None]) -> FeatureList:
         """Turn every :data:`MEDIAN` policy into the median over ``devices``."""
-        wanted = {name: f"double({name})" for name, fill in policies.items() if fill is MEDIAN}
+        wanted = devices.select(*(F.col(name).cast("double") for name, fill in policies.items() if fill is MEDIAN))
         medians = {}
-        if wanted:
-            cells = devices.select(stacked("feature", "value", **wanted))
+        if wanted.columns:
+            cells = wanted.unpivot([], wanted.columns, "feature", "value")
             medians = dict(exact_quantile(cells, ["feature"], "value", 0.5, "median").collect())
         return cls({name: medians.get(name, 0.0) if fill is MEDIAN else fill for name, fill in policies.items()})
 
@@ -86,29 +119,6 @@ class FeatureList:
         """The features in vector order."""
         return list(self.fills)
 
-    def with_vector(self, devices: DataFrame, column: str = "filled") -> DataFrame:
-        """Add the array of the filled feature values."""
-        values = ", ".join(f"coalesce(double({name}), {fill!r}D)" for name, fill in self.fills.items())
-        return devices.selectExpr("*", f"array({values}) AS {column}")
-
-
-def with_z_scores(devices: DataFrame) -> DataFrame:
-    """Add ``z_scores``: ``filled`` less its mean, over its population deviation. A constant feature gives 0."""
-    moments = (
-        devices.selectExpr("posexplode(filled) AS (slot, value)")
-        .groupBy("slot")
-        .agg(*named(mean="avg(value)", deviation="if(min(value) < max(value), stddev_pop(value), 0)"))
-    )
-    scores = [
-        f"(filled[{slot}] - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        for slot, mean, deviation in sorted(moments.collect())
-    ]
-    return devices.selectExpr("*", f"CAST(array({', '.join(scores)}) AS ARRAY<DOUBLE>) AS z_scores")
-
-
-def feature_matrix(devices: DataFrame, features: FeatureList) -> DataFrame:
-    """One row per device and feature: whether the value was missing, what filled it, and its z-score."""
-    names = ", ".join(f"'{name}'" for name in features.names)
-    missing = ", ".join(f"{name} IS NULL" for name in features.names)
-    cells = f"inline(arrays_zip(array({names}), array({missing}), filled, z_scores))"
-    return devices.selectExpr("device_id", f"{cells} AS (feature, was_missing, filled_value, z_score)")
+    def vector(self) -> Column:
+        """The array of the filled feature values."""
+        return F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(fill)) for name, fill in self.fills.items()))

@@ -2,105 +2,144 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from ringsieve.functions.expressions import any_of, count_holding, flag, named, ratio
-
-# A refund request proves a refund even when no order status says so.
-_REFUND_CNT_FIXED = f"greatest(flight_refund_order_cnt, {flag('flight_min_refund_pay_interval_sec IS NOT NULL')})"
-
-_PER_ORDER = {
-    "refund_rate": _REFUND_CNT_FIXED,
-    "cancel_rate": "flight_cancel_order_cnt",
-    "gq_rate": "flight_gq_order_cnt",
-    "ticket_success_rate": "flight_ticket_success_order_cnt",
-    "voucher_order_rate": "flight_voucher_order_cnt",
-    "scalper_rate": "flight_scalper_cnt",
-    "intercept_rate": "flight_intercept_cnt",
-    "user_per_order": "flight_distinct_user_id_cnt",
-    "pay_tool_per_order": "flight_distinct_pay_tool_cnt",
-    "ip_per_order": "flight_distinct_ip_cnt",
-    "passenger_per_order": "flight_uid_distinct_card_num_cnt",
-    "mobile_per_order": "flight_uid_distinct_passenger_mobile_cnt",
-}
-RATES = {
-    **{name: ratio(count, "flight_total_order_cnt") for name, count in _PER_ORDER.items()},
-    "refund_amount_rate": ratio("flight_refund_amount", "flight_pay_ok_order_amount"),
-    "comp_amount_rate": ratio("flight_comp_total_amount", "flight_pay_ok_order_amount"),
-    "avg_order_amount": ratio("flight_pay_ok_order_amount", "flight_pay_ok_order_cnt"),
-}
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-RULES = {
-    "is_short_refund_strong": "flight_min_refund_pay_interval_sec <= 600",
-    "is_short_refund_weak": "flight_min_refund_pay_interval_sec > 600 AND flight_min_refund_pay_interval_sec <= 3600",
-    "is_machine_refund": "flight_refund_order_cnt >= 3 AND 2 * flight_refund_order_cnt > flight_total_order_cnt",
-    "is_night_heavy": "2 * flight_night_order_cnt >= flight_total_order_cnt",
-    "is_multi_account": "flight_distinct_user_id_cnt >= 2",
-    "is_multi_pay_tool": "flight_distinct_pay_tool_cnt >= 3",
-    "is_multi_passenger": "flight_uid_distinct_card_num_cnt >= 5",
-}
-HAS_SCALPER_ORDER = "flight_scalper_cnt >= 1"
-
-_SURELY_RISKY = (
-    "refund_rate >= 0.5 AND refund_cnt_fixed >= 5",
-    "flight_comp_total_amount >= 500 AND flight_distinct_user_id_cnt >= 2",
-    HAS_SCALPER_ORDER,
-    "is_machine_refund = 1",
-    "flight_distinct_user_id_cnt >= 8 AND flight_total_order_cnt >= 20",
-    "flight_intercept_cnt >= 3",
-)
-_SURELY_NORMAL = (
-    "flight_distinct_user_id_cnt = 1 AND flight_distinct_pay_tool_cnt <= 2 AND flight_uid_distinct_card_num_cnt <= 2"
-    " AND refund_cnt_fixed = 0 AND coalesce(flight_comp_total_amount, 0) = 0"
-    " AND flight_scalper_cnt = 0 AND flight_intercept_cnt = 0"
-)
-
-# Evidence for the soft label in hundredths, so that its sums and its boundary are exact.
-_SOFT_POINTS = {
-    RULES["is_short_refund_strong"]: 25,
-    RULES["is_multi_passenger"]: 20,
-    RULES["is_multi_account"]: 20,
-    RULES["is_multi_pay_tool"]: 15,
-    HAS_SCALPER_ORDER: 20,
-}
-SOFT_POSITIVE = "soft_label >= 0.6D"
+from ringsieve.extracts.profile import screened_profile
+from ringsieve.models import metrics
+from ringsieve.settings import DEFAULTS, Settings
 
+# Each rate's numerator and denominator.
+RATES = {
+    "refund_rate": ("refund_cnt_fixed", "flight_total_order_cnt"),
+    "cancel_rate": ("flight_cancel_order_cnt", "flight_total_order_cnt"),
+    "gq_rate": ("flight_gq_order_cnt", "flight_total_order_cnt"),
+    "ticket_success_rate": ("flight_ticket_success_order_cnt", "flight_total_order_cnt"),
+    "voucher_order_rate": ("flight_voucher_order_cnt", "flight_total_order_cnt"),
+    "scalper_rate": ("flight_scalper_cnt", "flight_total_order_cnt"),
+    "intercept_rate": ("flight_intercept_cnt", "flight_total_order_cnt"),
+    "user_per_order": ("flight_distinct_user_id_cnt", "flight_total_order_cnt"),
+    "pay_tool_per_order": ("flight_distinct_pay_tool_cnt", "flight_total_order_cnt"),
+    "ip_per_order": ("flight_distinct_ip_cnt", "flight_total_order_cnt"),
+    "passenger_per_order": ("flight_uid_distinct_card_num_cnt", "flight_total_order_cnt"),
+    "mobile_per_order": ("flight_uid_distinct_passenger_mobile_cnt", "flight_total_order_cnt"),
+    "refund_amount_rate": ("flight_refund_amount", "flight_pay_ok_order_amount"),
+    "comp_amount_rate": ("flight_comp_total_amount", "flight_pay_ok_order_amount"),
+    "avg_order_amount": ("flight_pay_ok_order_amount", "flight_pay_ok_order_cnt"),
+}
+RULES = [
+    "is_short_refund_strong",
+    "is_short_refund_weak",
+    "is_machine_refund",
+    "is_night_heavy",
+    "is_multi_account",
+    "is_multi_pay_tool",
+    "is_multi_passenger",
+]
+
+SOFT_POSITIVE = 0.6
 # The profile columns from which the soft label is computed.
-SOFT_LABEL_INPUTS = (
+SOFT_LABEL_INPUTS = [
     "flight_min_refund_pay_interval_sec",
     "flight_uid_distinct_card_num_cnt",
     "flight_distinct_user_id_cnt",
     "flight_distinct_pay_tool_cnt",
     "flight_scalper_cnt",
-)
+]
+
 
-RATE_COLUMNS = ["refund_cnt_fixed", *RATES]
-RULE_COLUMNS = [*RULES, "rule_hit_cnt"]
-LABEL_COLUMNS = ["pseudo_label", "soft_label", "soft_rule_cnt", "trainable"]
+def device_ratio_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Derive the corrected refund count and fifteen rates, which make busy and quiet devices comparable."""
+    return assess(screened_profile(spark, data_dir, settings)).select("device_id", "refund_cnt_fixed", *RATES)
 
 
-def with_rates(profile: DataFrame) -> DataFrame:
-    """Add the corrected refund count and fifteen rates. A rate without a denominator is null."""
-    return profile.select("*", *named(refund_cnt_fixed=_REFUND_CNT_FIXED, **RATES))
+def device_rule_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which of the seven risk rules each profiled device breaks."""
+    return assess(screened_profile(spark, data_dir, settings)).select("device_id", *RULES, "rule_hit_cnt")
 
 
-def with_rule_flags(profile: DataFrame) -> DataFrame:
-    """Add a 0/1 column per risk rule, and ``rule_hit_cnt``."""
-    flags = {name: flag(rule) for name, rule in RULES.items()}
-    return profile.select("*", *named(**flags, rule_hit_cnt=count_holding(RULES.values())))
+def device_training_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Label the profiled devices by strong rules, for want of confirmed fraud cases to learn from."""
+    assessed = assess(screened_profile(spark, data_dir, settings))
+    return assessed.select("device_id", "pseudo_label", "soft_label", "soft_rule_cnt", "trainable")
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how well four simple scores rank the labelled devices: the bar that a model has to clear."""
+    labelled = assess(screened_profile(spark, data_dir, settings)).where(F.col("pseudo_label") >= 0)
+    scores = ["rule_hit_cnt", "soft_label", "refund_rate", "comp_amount_rate"]
+    return metrics.ranking_metrics(labelled, F.col("pseudo_label") == 1, scores)
+
+
+def classification_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Report precision, recall and F1 of each risk rule against the pseudo-labels."""
+    return metrics.classification_report(assess(screened_profile(spark, data_dir, settings)), "pseudo_label", RULES)
+
+
+def rule_flags() -> dict[str, Column]:
+    """Each of the :data:`RULES` over the profile's columns: 1 if it is broken, 0 if not or unknown."""
+    orders, refunds = F.col("flight_total_order_cnt"), F.col("flight_refund_order_cnt")
+    fastest_refund = F.col("flight_min_refund_pay_interval_sec")
+    rules = {
+        "is_short_refund_strong": fastest_refund <= 600,
+        "is_short_refund_weak": (fastest_refund > 600) & (fastest_refund <= 3600),
+        "is_machine_refund": (refunds >= 3) & (2 * refunds > orders),
+        "is_night_heavy": 2 * F.col("flight_night_order_cnt") >= orders,
+        "is_multi_account": F.col("flight_distinct_user_id_cnt") >= 2,
+        "is_multi_pay_tool": F.col("flight_distinct_pay_tool_cnt") >= 3,
+        "is_multi_passenger": F.col("flight_uid_distinct_card_num_cnt") >= 5,
+    }
+    return {name: F.when(rule, 1).otherwise(0) for name, rule in rules.items()}
 
 
 def assess(profile: DataFrame) -> DataFrame:
     """Add rates, rule flags and the two kinds of training label that stand in for confirmed fraud cases.
 
-    ``pseudo_label`` is 1 or 0 where strong rules leave little doubt, else -1. ``soft_label`` weighs five
-    pieces of evidence; a device is ``trainable`` when it has none of them or clearly enough.
+    A rate without a denominator is null. ``pseudo_label`` is 1 or 0 where strong rules leave little doubt, else -1.
+    ``soft_label`` weighs five pieces of evidence; a device is ``trainable`` when it has none of them or clearly enough.
     """
-    points = " + ".join(f"if({evidence}, {weight}, 0)" for evidence, weight in _SOFT_POINTS.items())
-    labels = named(
-        pseudo_label=f"CASE WHEN {any_of(_SURELY_RISKY)} THEN 1 WHEN {_SURELY_NORMAL} THEN 0 ELSE -1 END",
-        soft_label=f"({points}) / 100D",
-        soft_rule_cnt=count_holding(_SOFT_POINTS),
+    # A refund request proves a refund even when no order status says so.
+    has_request = F.col("flight_min_refund_pay_interval_sec").isNotNull().cast("int")
+    refunds, accounts = F.col("refund_cnt_fixed"), F.col("flight_distinct_user_id_cnt")
+    compensation, intercepts = F.coalesce("flight_comp_total_amount", F.lit(0)), F.col("flight_intercept_cnt")
+    has_scalper_order = F.col("flight_scalper_cnt") >= 1
+
+    surely_risky = (
+        ((F.col("refund_rate") >= 0.5) & (refunds >= 5))
+        | ((compensation >= 500) & (accounts >= 2))
+        | has_scalper_order
+        | (F.col("is_machine_refund") == 1)
+        | ((accounts >= 8) & (F.col("flight_total_order_cnt") >= 20))
+        | (intercepts >= 3)
+    )
+    surely_normal = (
+        (accounts == 1)
+        & (F.col("flight_distinct_pay_tool_cnt") <= 2)
+        & (F.col("flight_uid_distinct_card_num_cnt") <= 2)
+        & (refunds == 0)
+        & (compensation == 0)
+        & ~has_scalper_order
+        & (intercepts == 0)
+    )
+    # Evidence in hundredths, so that the sums of the soft label and its boundary are exact.
+    evidence = [
+        (25, F.col("is_short_refund_strong")),
+        (20, F.col("is_multi_passenger")),
+        (20, F.col("is_multi_account")),
+        (15, F.col("is_multi_pay_tool")),
+        (20, F.when(has_scalper_order, 1).otherwise(0)),
+    ]
+    return (
+        profile.withColumn("refund_cnt_fixed", F.greatest("flight_refund_order_cnt", has_request))
+        .withColumns({name: F.try_divide(F.col(top).cast("double"), bottom) for name, (top, bottom) in RATES.items()})
+        .withColumns(rule_flags())
+        .withColumns(
+            {
+                "rule_hit_cnt": sum(map(F.col, RULES)),
+                "pseudo_label": F.when(surely_risky, 1).when(surely_normal, 0).otherwise(-1),
+                "soft_label": sum(points * flag for points, flag in evidence) / 100,
+                "soft_rule_cnt": sum(flag for _, flag in evidence),
+            }
+        )
+        .withColumn("trainable", (F.col("soft_label") == 0) | (F.col("soft_label") >= SOFT_POSITIVE))
     )
-    labelled = with_rule_flags(with_rates(profile)).select("*", *labels)
-    return labelled.selectExpr("*", f"soft_label = 0 OR {SOFT_POSITIVE} AS trainable")

@@ -3,35 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringsieve.functions.expressions import count_holding, named, ratio, stacked
+from ringsieve.behavior.sequence import all_features
+from ringsieve.columns import TIERS
+from ringsieve.extracts.profile import screened_profile
+from ringsieve.gangs.identity import HIGH_RISK_GANG_NODES, identity_graph
 from ringsieve.models.common import ModelError, score_quantile
 from ringsieve.models.isolation import IsolationForest
 from ringsieve.models.metrics import ranking_metrics, strongest_correlations
-from ringsieve.models.trees import read_nodes
-from ringsieve.operators.joins import join_all, union_all
+from ringsieve.models.shapley import read_nodes
+from ringsieve.operators.joins import lookup
 from ringsieve.operators.ordering import number_rows
 from ringsieve.operators.sampling import stable_layout, stratified_holdout
-from ringsieve.scoring.explanations import rank_features
 from ringsieve.scoring.features import MEDIAN, FeatureList
-from ringsieve.scoring.rules import HAS_SCALPER_ORDER, SOFT_LABEL_INPUTS, SOFT_POSITIVE
-from ringsieve.scoring.sizes import BOOSTED_DEPTHS, MIN_REGRESSOR_GAIN, ModelSizes
-from ringsieve.scoring.tiers import risk_level
-from ringsieve.session import concurrently, materialize
+from ringsieve.scoring.rules import SOFT_LABEL_INPUTS, SOFT_POSITIVE, assess
+from ringsieve.scoring.supervised import BOOSTED_DEPTHS
+from ringsieve.scoring.tiers import risk_level, scored_devices
+from ringsieve.session import concurrently, materialize, together
+from ringsieve.settings import DEFAULTS, Settings
+from ringsieve.sources.store import Store
 
 REGRESSORS = ("boost", "leaf", "forest")
 LEAK_CORRELATION = 0.7
 HOLDOUT_PERCENT = 30
 LEARNING_RATE = 0.1
+TOP_FEATURES = 20
+TOP_PER_MILLES = [1, 10]
 
-BASE_FEATURES = (
+BASE_FEATURES = [
     "refund_rate",
     "comp_amount_rate",
     "flight_total_order_cnt",
@@ -56,182 +63,257 @@ BASE_FEATURES = (
     "flight_distinct_pay_tool_cnt",
     "flight_uid_distinct_card_num_cnt",
     "flight_scalper_cnt",
-)
-
-_FEATURE_GROUP = f"if(feature IN {BASE_FEATURES}, 'base', 'sequence') AS feature_group"
-
-
-class SequenceStudy:
-    """The experiments on ``assessed`` profile rows joined to their ``sequence`` features."""
-
-    def __init__(
-        self, assessed: DataFrame, sequence: DataFrame, sizes: ModelSizes = ModelSizes(), seed: int = 42
-    ) -> None:
-        self.spark, self.sizes, self.seed = assessed.sparkSession, sizes, seed
-        self.sequence_features = sequence.drop("device_id").columns
-        # The corrected refund rate draws on a label input, so the study uses the plain one.
-        base = assessed.withColumn("refund_rate", F.expr(ratio("flight_refund_order_cnt", "flight_total_order_cnt")))
-        self.devices = materialize(
-            join_all("device_id", base, sequence).selectExpr(
-                "device_id",
-                "soft_label",
-                "soft_rule_cnt",
-                "trainable",
-                *dict.fromkeys(BASE_FEATURES + SOFT_LABEL_INPUTS),
-                *(f"coalesce(double({name}), 0) AS {name}" for name in self.sequence_features),
-            )
-        )
+]
 
-    @cached_property
-    def leakage(self) -> DataFrame:
-        """Per feature, its strongest correlation with an input of the label, and whether that makes it a leak."""
-        features = [*BASE_FEATURES, *self.sequence_features]
-        correlations = strongest_correlations(self.devices, features, SOFT_LABEL_INPUTS)
-        leaks = f"feature IN {SOFT_LABEL_INPUTS} OR coalesce(max_abs_corr > {LEAK_CORRELATION}D, false)"
-        return materialize(correlations.selectExpr("feature", _FEATURE_GROUP, "max_abs_corr", f"{leaks} AS is_leaky"))
-
-    @cached_property
-    def feature_sets(self) -> dict[str, FeatureList]:
-        """The features that do not leak: ``base`` from the profile alone, ``sequence`` from both tables."""
-        kept = sorted(name for (name,) in self.leakage.where("NOT is_leaky").select("feature").collect())
-        fills = FeatureList.fit(self.devices, dict.fromkeys(kept, MEDIAN)).fills
-        return {
-            "base": FeatureList({name: fill for name, fill in fills.items() if name in BASE_FEATURES}),
-            "sequence": FeatureList(fills),
-        }
-
-    def ablation(self) -> DataFrame:
-        """ROC AUC and average precision of four models on each feature set.
-
-        The regressors are judged on held-out devices; the isolation forest sees no labels and is judged
-        on all trainable ones.
-        """
-        labels = self._vectors.where("trainable").selectExpr("device_id", f"{SOFT_POSITIVE} AS positive")
-        split = stratified_holdout(labels, "device_id", "positive", HOLDOUT_PERCENT, self.seed)
-        trainable = materialize(self._vectors.join(split, "device_id"))
-        scored = self._with_scores(trainable, trainable.where("NOT held_out"), list(self.feature_sets))
-        judged = [
-            ranking_metrics(rows, "positive", [f"{model}_{name}" for model in models for name in self.feature_sets])
-            for rows, models in ((scored.where("held_out"), REGRESSORS), (scored, ["isolation"]))
-        ]
-        sizes = ", ".join(f"'{name}', {len(features.names)}L" for name, features in self.feature_sets.items())
-        return union_all(*judged).selectExpr(
-            "substring_index(score_name, '_', 1) AS model",
-            "substring_index(score_name, '_', -1) AS feature_set",
-            f"map({sizes})[substring_index(score_name, '_', -1)] AS feature_cnt",
-            "positive_cnt + negative_cnt AS eval_cnt",
-            "positive_cnt AS eval_positive_cnt",
-            "roc_auc",
-            "average_precision",
-        )
 
-    def tiers(self) -> DataFrame:
-        """Every device's four scores on the full feature set, their votes, its tier and a fused ``final_score``."""
-        scores = [f"{name}_score" for name in REGRESSORS]
-        scored = self._with_scores(self._vectors, self._vectors.where("trainable"), ["sequence"]).selectExpr(
+@dataclass(frozen=True)
+class Study:
+    """What the experiments start from: which features leak, the two sets of those that do not, and their vectors.
+
+    The set ``base`` draws on the profile alone, and ``sequence`` on the sequence features too.
+    ``vectors`` has each device's labels and one array column per set.
+    """
+
+    leakage: DataFrame
+    feature_sets: dict[str, FeatureList]
+    vectors: DataFrame
+
+
+def leaky_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the features that would give the rule-based labels away, by their correlation with the label's inputs."""
+    return _leakage(_study_devices(spark, data_dir, screened_profile(spark, data_dir, settings)))
+
+
+def _study_devices(spark: SparkSession, data_dir: str, profile: DataFrame) -> DataFrame:
+    assessed, sequence = together(spark, lambda: materialize(assess(profile)), lambda: all_features(spark, data_dir))
+    # The corrected refund rate draws on a label input, so the study uses the plain one.
+    return materialize(
+        assessed.withColumn("refund_rate", F.try_divide("flight_refund_order_cnt", "flight_total_order_cnt"))
+        .join(sequence, "device_id", "left")
+        .select(
             "device_id",
             "soft_label",
             "soft_rule_cnt",
-            *(f"{name}_sequence AS {name}_score" for name in REGRESSORS),
-            "isolation_sequence AS iso_score",
-        )
-        lowest, highest = scored.selectExpr("min(iso_score)", "max(iso_score)").first()
-        votes = [*(f"{score} > 0.5" for score in scores), f"iso_score > {score_quantile(scored, 'iso_score', 0.95)!r}D"]
-        return scored.select("*", *named(seq_vote=count_holding(votes))).select(
-            "*",
-            *named(
-                seq_risk_level=risk_level("seq_vote", "soft_rule_cnt", votes_for_high=3),
-                final_score=f"(boost_score + (iso_score - {lowest!r}D) / {highest - lowest + 1e-12!r}D) / 2",
-            ),
+            "trainable",
+            *dict.fromkeys(BASE_FEATURES + SOFT_LABEL_INPUTS),
+            *(F.coalesce(F.col(name).cast("double"), F.lit(0)).alias(name) for name in sequence.columns[1:]),
         )
+    )
 
-    def importance(self, model_path: str, top: int = 20) -> DataFrame:
-        """The features ranked by their share of the squared error that the boosted regressor's splits remove."""
-        training = self._training(self._vectors.where("trainable"))
-        self._regressor("boost", "sequence").fit(training).save(model_path)
-        # The first tree fits the label in full. Later ones fit twice the residual and are applied in part.
-        applied = f"if(tree = 0, 1, {LEARNING_RATE * (1 - LEARNING_RATE)!r}D)"
-        splits = read_nodes(self.spark, model_path).where("feature >= 0").groupBy(*named(slot="feature"))
-        reductions = materialize(splits.agg(*named(reduction=f"sum(gain * weight * {applied})")))
-        total = reductions.agg(F.sum("reduction")).first()[0] or 1.0
-        shares = join_all("slot", self.feature_sets["sequence"].to_frame(self.spark), reductions).selectExpr(
-            "feature", _FEATURE_GROUP, f"coalesce(reduction, 0) / {total!r}D AS importance"
-        )
-        return rank_features(shares, "importance").selectExpr("*", f"importance_rank <= {top} AS in_top_{top}")
-
-    @cached_property
-    def _vectors(self) -> DataFrame:
-        """One vector column per feature set, in single precision, which hides the order of floating-point sums."""
-        devices = self.devices
-        for name, features in self.feature_sets.items():
-            devices = features.with_vector(devices, name)
-        vectors = (f"CAST(CAST({name} AS ARRAY<FLOAT>) AS ARRAY<DOUBLE>) AS {name}" for name in self.feature_sets)
-        return materialize(devices.selectExpr("device_id", "soft_label", "soft_rule_cnt", "trainable", *vectors))
-
-    def _as_model_input(self, devices: DataFrame) -> DataFrame:
-        return devices.withColumns({f"{name}_input": array_to_vector(name) for name in self.feature_sets})
-
-    def _training(self, devices: DataFrame) -> DataFrame:
-        training = stable_layout(devices, "device_id")
-        if training.isEmpty():
-            raise ModelError("the regressors need at least one trainable device")
-        return self._as_model_input(training)
-
-    def _regressor(self, name: str, feature_set: str) -> Estimator:
-        shared = {
-            "featuresCol": f"{feature_set}_input",
-            "labelCol": "soft_label",
-            "predictionCol": f"{name}_{feature_set}",
-            "seed": self.seed,
-        }
-        if name == "forest":
-            return RandomForestRegressor(numTrees=self.sizes.forest_regressor_trees, maxDepth=8, **shared)
-        return GBTRegressor(
-            maxIter=self.sizes.boosted_regressor_trees,
-            maxDepth=BOOSTED_DEPTHS[name],
-            stepSize=LEARNING_RATE,
-            minInfoGain=MIN_REGRESSOR_GAIN,
-            minInstancesPerNode=5,
-            **shared,
+
+def _leakage(devices: DataFrame) -> DataFrame:
+    features = BASE_FEATURES + [name for name in devices.columns if name.startswith("detail_")]
+    is_correlated = F.coalesce(F.col("max_abs_corr") > LEAK_CORRELATION, F.lit(False))
+    return strongest_correlations(devices, features, SOFT_LABEL_INPUTS).select(
+        "feature",
+        F.when(F.col("feature").isin(BASE_FEATURES), "base").otherwise("sequence").alias("feature_group"),
+        "max_abs_corr",
+        (F.col("feature").isin(SOFT_LABEL_INPUTS) | is_correlated).alias("is_leaky"),
+    )
+
+
+def _prepare(spark: SparkSession, data_dir: str, profile: DataFrame) -> Study:
+    devices = _study_devices(spark, data_dir, profile)
+    leakage = materialize(_leakage(devices))
+    kept = sorted(row.feature for row in leakage.where(~F.col("is_leaky")).collect())
+    fills = FeatureList.fit(devices, dict.fromkeys(kept, MEDIAN)).fills
+    sets = {
+        "base": FeatureList({name: fill for name, fill in fills.items() if name in BASE_FEATURES}),
+        "sequence": FeatureList(fills),
+    }
+    # Single precision hides the order of the floating-point sums behind the features.
+    vectors = [features.vector().cast("array<float>").cast("array<double>").alias(n) for n, features in sets.items()]
+    return Study(leakage, sets, materialize(devices.select("device_id", "soft_label", "soft_rule_cnt", "trainable", *vectors)))
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure whether the sequence features improve four models once the leaking features are removed.
+
+    The regressors are judged on held-out devices; the isolation forest sees no labels and is judged
+    on all trainable ones.
+    """
+    study = _prepare(spark, data_dir, screened_profile(spark, data_dir, settings))
+
+    is_positive = F.col("soft_label") >= SOFT_POSITIVE
+    classes = study.vectors.where(F.col("trainable")).select("device_id", is_positive.alias("positive"))
+    split = stratified_holdout(classes, "device_id", "positive", HOLDOUT_PERCENT, settings.seed)
+    trainable = materialize(study.vectors.join(split, "device_id"))
+    scored = _fit_and_score(study, trainable, trainable.where(~F.col("held_out")), list(study.feature_sets), settings)
+
+    def judge(rows: DataFrame, models: Sequence[str]) -> DataFrame:
+        return ranking_metrics(rows, is_positive, [f"{model}_{name}" for model in models for name in study.feature_sets])
+
+    base_cnt, sequence_cnt = (len(features.names) for features in study.feature_sets.values())
+    feature_set = F.substring_index("score_name", "_", -1)
+    comparison = materialize(
+        judge(scored.where(F.col("held_out")), REGRESSORS)
+        .unionByName(judge(scored, ["isolation"]))
+        .select(
+            F.substring_index("score_name", "_", 1).alias("model"),
+            feature_set.alias("feature_set"),
+            F.when(feature_set == "base", base_cnt).otherwise(sequence_cnt).cast("long").alias("feature_cnt"),
+            (F.col("positive_cnt") + F.col("negative_cnt")).alias("eval_cnt"),
+            F.col("positive_cnt").alias("eval_positive_cnt"),
+            "roc_auc",
+            "average_precision",
         )
+    )
 
-    def _with_scores(self, devices: DataFrame, examples: DataFrame, feature_sets: Sequence[str]) -> DataFrame:
-        """Fit all models side by side and add a ``<model>_<feature set>`` column for each, within 0 and 1."""
-        training = self._training(examples)
-        fits = {}
-        for features in feature_sets:
-            fits |= {(name, features): partial(self._regressor(name, features).fit, training) for name in REGRESSORS}
-            fits["isolation", features] = partial(
-                IsolationForest.fit, self._vectors, "device_id", features, self.sizes.isolation_trees, seed=self.seed
-            )
-        scored, scores = self._as_model_input(devices), []
-        for (name, features), model in concurrently(self.spark, fits).items():
-            column = f"{name}_{features}"
-            if isinstance(model, Model):
-                scored = model.transform(scored)
-            else:
-                scored = scored.withColumn(column, model.score(features))
-            scores.append(f"least(greatest({column}, 0), 1) AS {column}")
-        return materialize(scored.selectExpr(*devices.drop(*self.feature_sets).columns, *scores))
-
-
-def marker_enrichment(
-    tiers: DataFrame, profile: DataFrame, gang_members: DataFrame, per_milles: Sequence[int] = (1, 10)
-) -> DataFrame:
-    """How much more often the top devices by ``final_score`` carry a hard business marker than all devices do.
+    reports = {"removed_features": study.leakage.where(F.col("is_leaky")), "feature_ablation": comparison}
+    Store(spark, settings.output_dir).report(settings.as_of, reports)
+    return comparison
+
+
+def sequence_model_tiers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tier and score the devices again, with soft-label models that also see the sequence features."""
+    return _tiers(_prepare(spark, data_dir, screened_profile(spark, data_dir, settings)), settings)
+
+
+def _tiers(study: Study, settings: Settings) -> DataFrame:
+    """Every device's four scores on the full feature set, their votes, its tier and a fused ``final_score``."""
+    scored = _fit_and_score(study, study.vectors, study.vectors.where(F.col("trainable")), ["sequence"], settings).select(
+        "device_id",
+        "soft_label",
+        "soft_rule_cnt",
+        *(F.col(f"{name}_sequence").alias(f"{name}_score") for name in REGRESSORS),
+        F.col("isolation_sequence").alias("iso_score"),
+    )
+    lowest, highest = scored.agg(F.min("iso_score"), F.max("iso_score")).first()
+    votes = [F.col(f"{name}_score") > 0.5 for name in REGRESSORS]
+    votes.append(F.col("iso_score") > score_quantile(scored, "iso_score", 0.95))
+    return (
+        scored.withColumn("seq_vote", sum(vote.cast("int") for vote in votes))
+        .withColumn("seq_risk_level", risk_level(F.col("seq_vote"), F.col("soft_rule_cnt"), high=3, medium=2))
+        .withColumn("final_score", (F.col("boost_score") + (F.col("iso_score") - lowest) / (highest - lowest + 1e-12)) / 2)
+    )
+
+
+def sequence_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the features by their share of the squared error that the soft-label boosted regressor removes."""
+    study = _prepare(spark, data_dir, screened_profile(spark, data_dir, settings))
+    store = Store(spark, settings.output_dir)
+    model_path = store.snapshot("models/soft_label_boost", settings.as_of).next_folder()
+    training = _training_rows(study.vectors.where(F.col("trainable")), ["sequence"], settings)
+    _regressor("boost", "sequence", settings).fit(training).save(model_path)
+
+    # The first tree fits the label in full. Later ones fit twice the residual and are applied in part.
+    applied = F.when(F.col("tree") == 0, 1.0).otherwise(LEARNING_RATE * (1 - LEARNING_RATE))
+    reductions = materialize(
+        read_nodes(spark, model_path)
+        .where(F.col("feature") >= 0)
+        .groupBy(F.col("feature").alias("slot"))
+        .agg(F.sum(F.col("gain") * F.col("weight") * applied).alias("reduction"))
+    )
+    total = reductions.agg(F.sum("reduction")).first()[0] or 1.0
+    shares = (
+        study.feature_sets["sequence"]
+        .to_frame(spark)
+        .join(study.leakage, "feature")
+        .join(reductions, "slot", "left")
+        .select("feature", "feature_group", (F.coalesce("reduction", F.lit(0)) / total).alias("importance"))
+    )
+    rank = F.col("importance_rank")
+    ranked = number_rows(shares, [F.desc("importance"), "feature"], "importance_rank").withColumns(
+        {"importance_rank": rank.cast("int"), f"in_top_{TOP_FEATURES}": rank <= TOP_FEATURES}
+    )
+    return store.snapshot("sequence_feature_importance", settings.as_of).write(ranked)
+
+
+def tier_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which devices would change tier if the sequence models replaced the six-model vote."""
+    profile = materialize(screened_profile(spark, data_dir, settings))
+    voted, sequenced = together(
+        spark, lambda: scored_devices(profile, settings), lambda: _tiers(_prepare(spark, data_dir, profile), settings)
+    )
+
+    old, new = F.col("old_risk_level"), F.col("seq_risk_level")
+    compared = materialize(
+        voted.select("device_id", "rule_hit_cnt", "vote_anomaly_cnt", F.col("risk_level").alias("old_risk_level"))
+        .join(sequenced.select("device_id", "soft_rule_cnt", "seq_vote", "seq_risk_level"), "device_id")
+        .withColumn("changed", old != new)
+    )
+    cells = compared.groupBy(old, new).agg(F.count("*").alias("cell_device_cnt"))
+    migration = lookup(compared, cells, ["old_risk_level", "seq_risk_level"]).select(*compared.columns, "cell_device_cnt")
+
+    store = Store(spark, settings.output_dir)
+    stored = store.snapshot("tier_migration", settings.as_of).write(migration)
+    matrix = stored.groupBy(old).agg(*(F.count_if(new == tier).alias(f"to_{tier}") for tier in TIERS))
+    raised = F.count_if((old == "medium") & (new == "high"))
+    totals = stored.agg(F.count_if("changed").alias("changed_cnt"), raised.alias("medium_to_high_cnt"))
+    store.report(settings.as_of, {"tier_migration_matrix": matrix, "tier_migration_totals": totals})
+    return stored
+
+
+def marker_enrichment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rate the fused score by how strongly its top devices are enriched in hard business markers.
 
     The scalper marker is also an input of the label, so only the other two are independent evidence.
     """
-    markers = {"intercepted": "flight_intercept_cnt >= 1", "scalper": HAS_SCALPER_ORDER, "gang_member": "in_gang"}
+    profile = materialize(screened_profile(spark, data_dir, settings))
+    scored, graph = together(
+        spark,
+        lambda: _tiers(_prepare(spark, data_dir, profile), settings),
+        lambda: identity_graph(spark, data_dir, settings, profile),
+    )
+    in_gangs = graph.nodes.where((F.col("node_type") == "device") & (F.col("component_size") >= HIGH_RISK_GANG_NODES))
+    enriched = enrichment(scored, profile, in_gangs.select(F.col("node").alias("device_id")))
+    return Store(spark, settings.output_dir).snapshot("marker_enrichment", settings.as_of).write(enriched)
+
+
+def enrichment(tiers: DataFrame, profile: DataFrame, gang_members: DataFrame) -> DataFrame:
+    """How much more often the top devices by ``final_score`` carry each marker than all devices do."""
     ranked = number_rows(tiers.select("device_id", "final_score"), [F.desc("final_score"), "device_id"], "place")
-    devices = ranked.count()
-    tops = ", ".join(f"{per_mille}, {max(devices * per_mille // 1000, 1)}L" for per_mille in per_milles)
-    marked = join_all("device_id", ranked, profile, gang_members.selectExpr("device_id", "true AS in_gang"))
+    top_cnt = F.greatest(F.floor(F.col("top_per_mille").cast("long") * ranked.count() / 1000), F.lit(1))
     return (
-        marked.select("place", stacked("marker", "marked", **markers))
-        .selectExpr("*", f"stack({len(per_milles)}, {tops}) AS (top_per_mille, top_cnt)")
+        ranked.join(profile, "device_id", "left")
+        .join(gang_members.select("device_id", F.lit(True).alias("gang_member")), "device_id", "left")
+        .withColumns({"intercepted": F.col("flight_intercept_cnt") >= 1, "scalper": F.col("flight_scalper_cnt") >= 1})
+        .unpivot("place", ["intercepted", "scalper", "gang_member"], "marker", "marked")
+        .withColumn("top_per_mille", F.explode(F.lit(TOP_PER_MILLES)))
+        .withColumn("top_cnt", top_cnt)
         .groupBy("marker", "top_per_mille", "top_cnt")
-        .agg(*named(base_rate="count_if(marked) / count(*)", top_marked_cnt="count_if(marked AND place <= top_cnt)"))
-        .select("*", *named(top_rate="top_marked_cnt / top_cnt"))
-        .select("*", *named(enrichment=ratio("top_rate", "base_rate")))
+        .agg(
+            (F.count_if("marked") / F.count("*")).alias("base_rate"),
+            F.count_if(F.col("marked") & (F.col("place") <= F.col("top_cnt"))).alias("top_marked_cnt"),
+        )
+        .withColumn("top_rate", F.col("top_marked_cnt") / F.col("top_cnt"))
+        .withColumn("enrichment", F.try_divide("top_rate", "base_rate"))
     )
+
+
+def _training_rows(devices: DataFrame, feature_sets: Sequence[str], settings: Settings) -> DataFrame:
+    training = stable_layout(devices, "device_id", settings.training_partitions)
+    if training.isEmpty():
+        raise ModelError("the regressors need at least one trainable device")
+    return training.withColumns({f"{name}_input": array_to_vector(name) for name in feature_sets})
+
+
+def _regressor(name: str, feature_set: str, settings: Settings) -> Estimator:
+    shared = {
+        "featuresCol": f"{feature_set}_input",
+        "labelCol": "soft_label",
+        "predictionCol": f"{name}_{feature_set}",
+        "seed": settings.seed,
+    }
+    if name == "forest":
+        return RandomForestRegressor(numTrees=settings.sizes.forest_regressor_trees, maxDepth=8, **shared)
+    trees = settings.sizes.boosted_regressor_trees
+    return GBTRegressor(maxIter=trees, maxDepth=BOOSTED_DEPTHS[name], stepSize=LEARNING_RATE, **shared)
+
+
+def _fit_and_score(
+    study: Study, devices: DataFrame, examples: DataFrame, feature_sets: Sequence[str], settings: Settings
+) -> DataFrame:
+    """Fit all models side by side on ``examples``; add to ``devices`` a ``<model>_<feature set>`` score in 0 to 1."""
+    training, fits = _training_rows(examples, feature_sets, settings), {}
+    for features in feature_sets:
+        fits |= {(name, features): partial(_regressor(name, features, settings).fit, training) for name in REGRESSORS}
+        fits["isolation", features] = partial(
+            IsolationForest.fit, study.vectors, "device_id", features, settings.sizes.isolation_trees, seed=settings.seed
+        )
+    scored, scores = devices.withColumns({f"{name}_input": array_to_vector(name) for name in feature_sets}), []
+    for (name, features), model in concurrently(devices.sparkSession, fits).items():
+        column = f"{name}_{features}"
+        scored = model.transform(scored) if isinstance(model, Model) else scored.withColumn(column, model.score(features))
+        scores.append(F.least(F.greatest(column, F.lit(0)), F.lit(1)).alias(column))
+    return materialize(scored.select(*devices.drop(*study.feature_sets).columns, *scores))

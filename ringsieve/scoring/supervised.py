@@ -15,131 +15,161 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringsieve.functions.expressions import flag, named
+from ringsieve.extracts.profile import screened_profile
 from ringsieve.models.common import ModelError
 from ringsieve.models.metrics import classification_report, ranking_metrics
-from ringsieve.operators.joins import join_all
 from ringsieve.operators.sampling import stable_layout, stratified_holdout
-from ringsieve.scoring.features import FeatureList
-from ringsieve.scoring.sizes import BOOSTED_DEPTHS, MIN_CLASSIFIER_GAIN, ModelSizes
-from ringsieve.session import concurrently, materialize
-from ringsieve.sources import folders
+from ringsieve.scoring.features import FeatureList, model_inputs
+from ringsieve.scoring.rules import assess
+from ringsieve.session import concurrently, materialize, together
+from ringsieve.settings import CURRENT, DEFAULTS, PREVIOUS, Settings
+from ringsieve.sources.store import MARK_SUCCESS, Store
 
 VOTERS = ("boost", "leaf", "forest")
 TEST_PERCENT = 20
+# MLlib grows trees level by level, so "about 31 leaves" is a depth of five.
+BOOSTED_DEPTHS = {"boost": 6, "leaf": 5}
 
 
-def label_split(devices: DataFrame, seed: int = 42, test_percent: int = TEST_PERCENT) -> DataFrame:
-    """The labelled devices, split class by class, with the weight that balances the training classes."""
-    labelled = materialize(devices.where("pseudo_label >= 0").select("device_id", "pseudo_label"))
-    split = materialize(stratified_holdout(labelled, "device_id", "pseudo_label", test_percent, seed))
-    trained_on = dict(split.where("NOT held_out").groupBy("pseudo_label").count().collect())
-    weight = trained_on.get(0, 0) / trained_on.get(1, 1)
+def stratified_label_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split the labelled devices into training and test sets, and give the weight that balances the classes."""
+    return label_split(assess(screened_profile(spark, data_dir, settings)), settings.seed)
+
+
+def label_split(devices: DataFrame, seed: int) -> DataFrame:
+    """The labelled devices, of which a fifth of each class is held out, with the ``positive_weight`` of the rest."""
+    labelled = materialize(devices.where(F.col("pseudo_label") >= 0).select("device_id", "pseudo_label"))
+    split = materialize(stratified_holdout(labelled, "device_id", "pseudo_label", TEST_PERCENT, seed))
+    trained_on = dict(split.where(~F.col("held_out")).groupBy("pseudo_label").count().collect())
     return split.select(
-        "device_id", "pseudo_label", *named(split_name="if(held_out, 'test', 'train')", positive_weight=f"{weight!r}D")
+        "device_id",
+        "pseudo_label",
+        F.when(F.col("held_out"), "test").otherwise("train").alias("split_name"),
+        F.lit(trained_on.get(0, 0) / trained_on.get(1, 1)).alias("positive_weight"),
     )
 
 
-def _estimator(name: str, sizes: ModelSizes, seed: int) -> Estimator:
-    shared = {"labelCol": "pseudo_label", "weightCol": "weight", "seed": seed + VOTERS.index(name) * 100_003}
-    if name == "forest":
-        return RandomForestClassifier(numTrees=sizes.forest_classifier_trees, maxDepth=10, **shared)
-    return GBTClassifier(
-        maxIter=sizes.boosted_classifier_trees,
-        maxDepth=BOOSTED_DEPTHS[name],
-        stepSize=0.05,
-        subsamplingRate=0.8,
-        featureSubsetStrategy="0.8",
-        minInfoGain=MIN_CLASSIFIER_GAIN,
-        **shared,
+def supervised_voter_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train and save three tree classifiers on the pseudo-labels, report on them, and score all devices.
+
+    Pseudo-labels are functions of the features, so the reports show that the rules were learnt, not that
+    fraud is found.
+    """
+    devices, features = model_inputs(screened_profile(spark, data_dir, settings), settings)
+    split = label_split(devices, settings.seed)
+    votes = materialize(
+        Voters.fit(devices, split, features, settings)
+        .score(devices)
+        .join(split.select("device_id", "split_name"), "device_id", "left")
+        .fillna("unlabelled", "split_name")
+        .select("device_id", "pseudo_label", "split_name", *(f"{n}_{kind}" for n in VOTERS for kind in ("prob", "pred")))
     )
 
+    test = votes.where(F.col("split_name") == "test")
+    reports = {
+        "voter_test_ranking": ranking_metrics(test, F.col("pseudo_label") == 1, [f"{name}_prob" for name in VOTERS]),
+        "voter_test_classes": classification_report(test, "pseudo_label", [f"{name}_pred" for name in VOTERS]),
+    }
+    Store(spark, settings.output_dir).report(settings.as_of, reports)
+    return votes
+
+
+def saved_model_rescoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Save the classifiers, then score both periods from the saved files alone, so that the scores compare."""
+    current, features = model_inputs(screened_profile(spark, data_dir, settings), settings)
+    saved, previous = together(
+        spark,
+        lambda: fitted_voters(current, features, settings),
+        lambda: materialize(assess(screened_profile(spark, data_dir, settings, PREVIOUS))),
+    )
+    voters, store = Voters.load(spark, saved.folder), Store(spark, settings.output_dir)
+
+    def rescore(period_name: str, devices: DataFrame) -> DataFrame:
+        scores = voters.score(devices).select(
+            F.lit(period_name).alias("period_name"), "device_id", "pseudo_label", *(f"{name}_prob" for name in VOTERS)
+        )
+        return store.snapshot("saved_model_rescoring", settings.snapshot_date(period_name)).write(scores)
+
+    return rescore(CURRENT, current).unionByName(rescore(PREVIOUS, previous))
+
+
+def fitted_voters(
+    devices: DataFrame, features: FeatureList, settings: Settings, names: Sequence[str] = VOTERS
+) -> Voters:
+    """The named voters for other jobs: fitted now, or under ``from_stored`` as the scoring run saved them."""
+    if settings.from_stored:
+        saved = Store(devices.sparkSession, settings.output_dir).snapshot(f"models/{'_'.join(VOTERS)}", settings.as_of)
+        return Voters.load(devices.sparkSession, saved.current_folder(), names)
+    return Voters.fit(devices, label_split(devices, settings.seed), features, settings, names)
+
 
 @dataclass(frozen=True)
 class Voters:
-    """Fitted classifiers by name, with the feature list that they were fitted on."""
+    """Fitted classifiers by name, the feature list that they were fitted on, and the folder that holds both.
+
+    A model lies in ``<folder>/_<name>``, where the underscore hides it from readers of the feature list beside it.
+    """
 
     features: FeatureList
     models: Mapping[str, Model]
+    folder: str
 
     @classmethod
     def fit(
-        cls,
-        devices: DataFrame,
-        split: DataFrame,
-        features: FeatureList,
-        sizes: ModelSizes = ModelSizes(),
-        seed: int = 42,
-        names: Sequence[str] = VOTERS,
+        cls, devices: DataFrame, split: DataFrame, features: FeatureList, settings: Settings, names: Sequence[str] = VOTERS
     ) -> Voters:
-        """Fit the named voters side by side on the training devices, with both classes weighing the same."""
-        train = features.with_vector(devices, "vector").join(split.drop("pseudo_label"), "device_id")
-        training = stable_layout(
-            train.where("split_name = 'train'").select(
-                "device_id",
-                "pseudo_label",
-                array_to_vector("vector").alias("features"),
-                *named(weight="if(pseudo_label = 1, positive_weight, 1)"),
-            ),
-            "device_id",
+        """Fit the named voters side by side on the training devices, both classes weighing the same, and save them."""
+        spark = devices.sparkSession
+        weight = F.when(F.col("pseudo_label") == 1, F.col("positive_weight")).otherwise(1.0)
+        examples = devices.join(split.where(F.col("split_name") == "train").drop("pseudo_label"), "device_id").select(
+            "device_id", "pseudo_label", array_to_vector(features.vector()).alias("features"), weight.alias("weight")
         )
+        training = stable_layout(examples, "device_id", settings.training_partitions)
         if training.select("pseudo_label").distinct().count() < 2:
             raise ModelError("the classifiers need training devices of both classes")
-        fits = {name: partial(_estimator(name, sizes, seed).fit, training) for name in names}
-        return cls(features, concurrently(devices.sparkSession, fits))
+        folder = Store(spark, settings.output_dir).snapshot(f"models/{'_'.join(names)}", settings.as_of).next_folder()
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Voters:
-        """The voters that :meth:`save` put into ``folder``."""
-        loads = {
-            name: partial(
-                (RandomForestClassificationModel if name == "forest" else GBTClassificationModel).load,
-                model_path(folder, name),
-            )
-            for name in VOTERS
-            if folders.exists(spark, model_path(folder, name))
-        }
-        return cls(FeatureList.from_frame(spark.read.parquet(folder)), concurrently(spark, loads))
+        def fit_and_save(name: str) -> Model:
+            model = _estimator(name, settings).fit(training)
+            model.save(f"{folder}/_{name}")
+            return model
+
+        models = concurrently(spark, {name: partial(fit_and_save, name) for name in names})
+        # The feature list goes last, and its commit marks the whole folder as complete.
+        features.to_frame(spark).write.mode("append").options(**MARK_SUCCESS).parquet(folder)
+        return cls(features, models, folder)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save to a new folder. The feature list goes last, and its commit marks the whole folder as complete."""
-        saves = {name: partial(model.save, model_path(folder, name)) for name, model in self.models.items()}
-        concurrently(spark, saves)
-        self.features.to_frame(spark).write.mode("append").options(**folders.MARK_SUCCESS).parquet(folder)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, names: Sequence[str] = VOTERS) -> Voters:
+        """The named voters that :meth:`fit` saved in ``folder``."""
+        kinds = {name: RandomForestClassificationModel if name == "forest" else GBTClassificationModel for name in names}
+        models = concurrently(spark, {name: partial(kind.load, f"{folder}/_{name}") for name, kind in kinds.items()})
+        return cls(FeatureList.from_frame(spark.read.parquet(folder)), models, folder)
 
     def score(self, devices: DataFrame) -> DataFrame:
         """Add each voter's ``_prob`` of label 1 and its ``_pred`` to rows that have the feature columns."""
-        scored = self.features.with_vector(devices, "features").withColumn("features", array_to_vector("features"))
+        scored = devices.withColumn("features", array_to_vector(self.features.vector()))
         for name, model in self.models.items():
             scored = (
                 model.transform(scored)
                 .select(*scored.columns, vector_to_array("probability")[1].alias(f"{name}_prob"))
-                .select("*", *named(name, _pred=flag(f"{name}_prob >= 0.5")))
+                .withColumn(f"{name}_pred", (F.col(f"{name}_prob") >= 0.5).cast("int"))
             )
         return scored.drop("features")
 
 
-def model_path(folder: str, name: str) -> str:
-    """Where a saved voter lies. The underscore hides it from readers of the feature list beside it."""
-    return f"{folder}/_{name}"
-
-
-def supervised_votes(devices: DataFrame, split: DataFrame, voters: Voters) -> DataFrame:
-    """Every device, labelled or not, with its part in the split and each voter's probability and vote."""
-    scored = join_all("device_id", voters.score(devices), split.select("device_id", "split_name"))
-    outputs = [f"{name}_{output}" for name in voters.models for output in ("prob", "pred")]
-    return scored.selectExpr("device_id", "pseudo_label", "coalesce(split_name, 'unlabelled') AS split_name", *outputs)
-
-
-def holdout_reports(votes: DataFrame) -> dict[str, DataFrame]:
-    """How well the voters rank and classify the test devices.
-
-    Pseudo-labels are functions of the features, so this shows that the rules were learnt, not that
-    fraud is found.
-    """
-    test = votes.where("split_name = 'test'")
-    return {
-        "voter_test_ranking": ranking_metrics(test, "pseudo_label = 1", [f"{name}_prob" for name in VOTERS]),
-        "voter_test_classes": classification_report(test, "pseudo_label", [f"{name}_pred" for name in VOTERS]),
-    }
+def _estimator(name: str, settings: Settings) -> Estimator:
+    shared = {"labelCol": "pseudo_label", "weightCol": "weight", "seed": settings.seed + VOTERS.index(name) * 100_003}
+    if name == "forest":
+        return RandomForestClassifier(numTrees=settings.sizes.forest_classifier_trees, maxDepth=10, **shared)
+    # MLlib draws the share of the features anew for each node; it has no draw per tree.
+    return GBTClassifier(
+        maxIter=settings.sizes.boosted_classifier_trees,
+        maxDepth=BOOSTED_DEPTHS[name],
+        stepSize=0.05,
+        subsamplingRate=0.8,
+        featureSubsetStrategy="0.8",
+        **shared,
+    )

@@ -71,14 +71,47 @@ def materialize(frame: DataFrame) -> DataFrame:
 def spool(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, whose true size the planner can see.
 
-    Loops use this for what they carry from step to step. A checkpoint inherits the planner's estimate of
-    its size, and these estimates multiply with every join until computing them takes longer than the job.
+    A checkpoint inherits the planner's estimate of its size, and its readers cannot skip columns.
     """
-    folder = scratch_folder(frame.sparkSession, "step")
+    folder = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class StepTables:
+    """The Parquet tables that an algorithm carries from step to step, deleted as soon as it is done with them.
+
+    Only folders that :meth:`write` made are ever deleted. Leaving the ``with`` block releases all that remain,
+    so the result must have been materialized by then.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> StepTables:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def write(self, frame: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write ``frame`` to a new folder and return it as read back; then release the table it is ``replacing``."""
+        folder = scratch_folder(self._spark, "step")
+        frame.write.parquet(folder)
+        table = self._spark.read.schema(frame.schema).parquet(folder)
+        self._folders[table] = folder
+        self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Delete those of ``tables`` that :meth:`write` returned."""
+        for table in tables:
+            if table in self._folders:
+                location = self._spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop(table))
+                location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of rows, such as model parameters, as a one-partition table that needs no Python worker."""
     declared = StructType.fromDDL(schema)

@@ -7,27 +7,46 @@ Superseded versions are left to the storage's own retention rules.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ringsieve.operators.joins import union_all
-from ringsieve.periods import ALL_DATES, Period
-from ringsieve.session import scratch_folder
-from ringsieve.sources import folders
-from ringsieve.sources.schemas import conform
+from ringsieve.session import concurrently, scratch_folder
+from ringsieve.settings import ALL_DATES, Period
+
+log = logging.getLogger(__name__)
+
+# Writer option that makes Spark leave its marker of success even where the cluster has turned that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _OPEN_END = "open"
+_LOGGED_ROWS = 100
 
 
 class MissingOutputError(LookupError):
     """A job needs a stored result that no earlier job has finished."""
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``, on whichever file system it lies; none if it does not exist."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def _labels(folder_name: str) -> list[str]:
     return folder_name.partition("=")[2].split("_")
 
@@ -41,25 +60,22 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._finished())
+        return any(self.finished_versions())
 
     def read(self) -> DataFrame:
         """The rows of the last finished write."""
         return self.spark.read.parquet(self.current_folder())
 
-    def read_as(self, schema: StructType) -> DataFrame:
-        """The rows of :meth:`read` in a declared schema, failing if they do not fit it."""
-        return conform(self.path, self.read(), schema)
-
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return the rows as read back from it."""
         folder = self.next_folder()
-        rows.write.options(**folders.MARK_SUCCESS).parquet(folder)
+        rows.write.options(**MARK_SUCCESS).parquet(folder)
+        log.info("stored %s", folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def current_folder(self) -> str:
         """Where the last finished write lies."""
-        for name in self._finished():
+        for name in self.finished_versions():
             return f"{self.path}/{name}"
         raise MissingOutputError(f"nothing has been stored at {self.path}")
 
@@ -69,11 +85,11 @@ class Table:
         return "_".join([f"{self.path}/version={number:08d}", *map(str, labels)])
 
     def _attempts(self) -> list[str]:
-        return [name for name in folders.list_names(self.spark, self.path) if name.startswith("version=")]
+        return [name for name in list_names(self.spark, self.path) if name.startswith("version=")]
 
-    def _finished(self) -> Iterator[str]:
+    def finished_versions(self) -> Iterator[str]:
         """Folder names of the finished writes, newest first."""
-        return (name for name in reversed(self._attempts()) if folders.is_complete(self.spark, f"{self.path}/{name}"))
+        return (name for name in reversed(self._attempts()) if exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
 
 
 @dataclass(frozen=True)
@@ -86,16 +102,16 @@ class DailyTable(Table):
         """Replace the days of ``period``, including those left without rows, and return them as read back."""
         folder = self.next_folder(period.first_day or _OPEN_END, period.last_day or _OPEN_END)
         by_day = rows.where(period.contains(self.date_column)).hint("rebalance", self.date_column)
-        by_day.write.options(**folders.MARK_SUCCESS).partitionBy(self.date_column).parquet(folder)
+        by_day.write.options(**MARK_SUCCESS).partitionBy(self.date_column).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
     def read(self) -> DataFrame:
         """Every day's rows, from the last write that covered that day."""
         parts, replaced = [], []
-        for name in self._finished():
+        for name in self.finished_versions():
             period = Period(*(None if day == _OPEN_END else date.fromisoformat(day) for day in _labels(name)[1:]))
             folder = f"{self.path}/{name}"
-            has_rows = any(entry.startswith(f"{self.date_column}=") for entry in folders.list_names(self.spark, folder))
+            has_rows = any(entry.startswith(f"{self.date_column}=") for entry in list_names(self.spark, folder))
             if has_rows and period not in replaced:
                 rows = self.spark.read.parquet(folder)
                 for later in replaced:
@@ -104,60 +120,69 @@ class DailyTable(Table):
             replaced.append(period)
         if not parts:
             raise MissingOutputError(f"no day has rows at {self.path}")
-        return union_all(*parts)
+        return reduce(DataFrame.unionByName, parts)
 
 
 @dataclass(frozen=True)
-class KeyedTable(Table):
+class KeyedTable:
     """A table maintained by upserts, each of which writes only the rows it changes.
 
-    Upserts carry a rising load number, and one that has already been applied is skipped. That makes
-    a replayed load or micro-batch harmless. Reads merge the changes, so after ``max_changes`` upserts
-    these are folded into one folder again.
+    Upserts carry a rising load number, and one that has already been applied is skipped. That makes a replayed
+    load or micro-batch harmless. Reads merge the changes, so a partition that has more than ``max_changes`` of them
+    is folded into one folder again. ``partition_key`` names an integer key; without it there is one partition.
     """
 
-    keys: Sequence[str] = ()
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    partition_key: str | None = None
     max_changes: int = 32
 
     def last_load(self) -> int:
         """Number of the last finished upsert, or -1."""
-        return next((int(_labels(name)[1]) for name in self._finished()), -1)
+        return next((int(_labels(name)[1]) for name in Table(self.spark, self.path).finished_versions()), -1)
 
     def upsert(self, rows: DataFrame, load: int) -> bool:
         """Insert ``rows``, one per key, in place of stored rows with the same keys. False if it was skipped."""
         if load <= self.last_load():
             return False
         self._append(rows, load, "changes")
-        if len(self._live_folders()) > self.max_changes:
-            self.write(self.read())
+        overgrown = {part for part, folders in self._live_folders().items() if len(folders) > self.max_changes}
+        if overgrown:
+            self._append(self.read(overgrown), load, "folded")
         return True
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows, keeping the record of the loads applied, and return them as read back."""
-        self._append(rows, self.last_load(), "all")
-        return self.read()
-
-    def read(self) -> DataFrame:
-        """The newest row of every key. Filters on key columns reach the files."""
-        live = self._live_folders() or [self.current_folder()]
-        stored = self.spark.read.parquet(*live)
-        columns = [name for name in stored.columns if name != "_load"]
-        if len(live) > 1:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The newest row of every key, in all partitions or only in the given ones."""
+        live = [folders for part, folders in self._live_folders().items() if partitions is None or part in partitions]
+        paths = [path for folders in live for path in folders]
+        stored = self.spark.read.schema(f"{self.schema}, _load long").parquet(*paths)
+        columns = stored.drop("_load").columns
+        if len(paths) > len(live):
             values = F.struct(*(name for name in columns if name not in self.keys))
             stored = stored.groupBy(*self.keys).agg(F.max_by(values, "_load").alias("row")).select(*self.keys, "row.*")
         return stored.select(*columns)
 
-    def _live_folders(self) -> list[str]:
-        live = []
-        for name in self._finished():
-            live.append(f"{self.path}/{name}")
-            if name.endswith("_all"):
+    def _live_folders(self) -> dict[int, list[str]]:
+        """Per partition, its folders back to the last fold."""
+        live, folded = {}, set()
+        for version in Table(self.spark, self.path).finished_versions():
+            for name in list_names(self.spark, f"{self.path}/{version}"):
+                if name.startswith("partition=") and name not in folded:
+                    live.setdefault(int(_labels(name)[0]), []).append(f"{self.path}/{version}/{name}")
+                    if version.endswith("_folded"):
+                        folded.add(name)
+            if folded and not self.partition_key:
                 break
         return live
 
-    def _append(self, rows: DataFrame, load: int, extent: str) -> None:
-        stamped = rows.withColumn("_load", F.lit(load).cast("long"))
-        stamped.write.options(**folders.MARK_SUCCESS).parquet(self.next_folder(load, extent))
+    def _append(self, rows: DataFrame, load: int, kind: str) -> None:
+        stamped = rows.withColumns({"_load": F.lit(load).cast("long"), "partition": F.lit(0)})
+        if self.partition_key:
+            stamped = stamped.withColumn("partition", F.col(self.partition_key)).hint("rebalance", "partition")
+        folder = Table(self.spark, self.path).next_folder(load, kind)
+        stamped.write.options(**MARK_SUCCESS).partitionBy("partition").parquet(folder)
 
 
 class Store:
@@ -179,17 +204,13 @@ class Store:
         """A table with one partition per day."""
         return DailyTable(self.spark, self.path(name), date_column)
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """A table with one row per key."""
-        return KeyedTable(self.spark, self.path(name), tuple(keys))
-
     def snapshot(self, name: str, day: date) -> Table:
         """One date of a dated table; writing it leaves the other dates alone."""
         return Table(self.spark, f"{self.path(name)}/snapshot_date={day}")
 
     def snapshot_dates(self, name: str) -> list[date]:
         """The dates under which ``name`` has been stored, oldest first."""
-        entries = folders.list_names(self.spark, self.path(name))
+        entries = list_names(self.spark, self.path(name))
         days = [date.fromisoformat(_labels(entry)[0]) for entry in entries if entry.startswith("snapshot_date=")]
         return [day for day in days if self.snapshot(name, day).exists()]
 
@@ -199,3 +220,10 @@ class Store:
         if not days:
             raise MissingOutputError(f"no snapshot of {name} under {self.folder}")
         return self.snapshot(name, days[-1])
+
+    def report(self, day: date, reports: Mapping[str, DataFrame]) -> None:
+        """Store, side by side, small tables that are meant for people, and log their rows."""
+        writes = {name: partial(self.snapshot(name, day).write, rows) for name, rows in reports.items()}
+        for name, rows in concurrently(self.spark, writes).items():
+            if log.isEnabledFor(logging.INFO):
+                log.info("%s:\n%s", name, rows.limit(_LOGGED_ROWS).toPandas().to_string(index=False))

@@ -1,6 +1 @@
-"""Structured Streaming jobs on arriving orders.
-
-Orders load weeks late and copies arrive at any time, so no job sets a watermark: every row counts once,
-whatever the arrival order or the batch boundaries. Each function starts a query and returns it. Starting
-it again on the same store resumes where it stopped.
-"""
+"""Structured Streaming jobs on arriving files."""

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from ringsieve.plans.analysis import Settings
-from ringsieve.scoring.sizes import ModelSizes
 from ringsieve.session import build_session
+from ringsieve.settings import ModelSizes, Settings
 from tests.support import roughen, write_warehouse
 
 
@@ -32,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A warehouse of about 7,000 orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,4 +57,4 @@ def settings(tmp_path):
 @pytest.fixture
 def quick_settings(tmp_path):
     """Settings with few trees, for tests of wiring rather than of model quality."""
-    return Settings(output_dir=str(tmp_path / "output"), sizes=ModelSizes(30, 30, 4, 8, 4, 8))
+    return Settings(output_dir=str(tmp_path / "output"), sizes=ModelSizes(30, 30, 4, 8, 4, 8, 4))

@@ -1,5 +1,6 @@
 """Helpers for building small warehouses and comparing results. Every row built here is made up for the tests."""
 
+import configparser
 import itertools
 import math
 from collections import defaultdict
@@ -14,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ringsieve.plans import sql
+from ringsieve.catalog import statement
 from ringsieve.session import small_frame
 from ringsieve.sources.schemas import INPUT_SCHEMAS
 
@@ -45,6 +47,28 @@ def ticket(of, **columns):
     return {"o_order_no": of["order_no"], "o_dom_inter": 2, "dt": of["dt"]} | columns
 
 
+def claim(number, amount, status="pay_success", snapshot=DAY):
+    """A compensation claim on the order ``number``."""
+    return {"order_no": number, "dt": snapshot, "compensation_status": status, "create_time": NOON, "total_amount": amount}
+
+
+def payment(number, amount, operation="扣款", day=DAY):
+    """A ledger row of the order ``number``; a charge by default."""
+    return {"orderid": number, "d": day, "opertype": operation, "amt": amount}
+
+
+def attempt(number, card=None, message=None):
+    """A payment attempt on the order ``number``."""
+    return {"orderid": number, "dt": DAY, "cardnumf6l4join": card, "pay_json": message}
+
+
+def ring_tables(cards_by_device, **columns):
+    """Tables in which each device passes the screen with six orders and holds the given passenger cards."""
+    orders = {device: [order(device, is_scalper="是", **columns) for _ in range(6)] for device in cards_by_device}
+    tickets = [ticket(orders[device][0], p_card_num=card) for device, cards in cards_by_device.items() for card in cards]
+    return {"raw_orders": [row for rows in orders.values() for row in rows], "tickets": tickets}
+
+
 def as_table(name, rows):
     """Rows in the declared schema of a table; amounts may be given as numbers."""
     schema = to_arrow_schema(INPUT_SCHEMAS[name])
@@ -103,13 +127,25 @@ def keyed(rows, key="device_id"):
     return by_key
 
 
+def declared(name, rows):
+    """The rows of the job ``name``, having checked their column names, types and key against the declared ones."""
+    declarations = configparser.ConfigParser()
+    declarations.read(Path(__file__).with_name("output_schemas.ini"))
+    listed = records(rows)
+    if name in declarations:
+        assert rows.schema.simpleString() == StructType.fromDDL(declarations[name]["columns"]).simpleString()
+        if key := declarations[name]["key"]:
+            assert len({tuple(row[column] for column in key.split(", ")) for row in listed}) == len(listed)
+    return listed
+
+
 def by_sql(folder, name, query="SELECT * FROM result"):
     """The rows of the plain-SQL statement ``name`` over a warehouse, or of a ``query`` on that result."""
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.sql(f"WITH result AS ({sql.statement(name)}) {query}").to_arrow_table().to_pylist()
+        return connection.sql(f"WITH result AS ({statement(name)}) {query}").to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual, expected):

@@ -8,35 +8,29 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ringsieve.extracts.account_bridge import BRIDGE_KEYS, merge_load
-from ringsieve.extracts.bookings import Bookings
-from ringsieve.extracts.profile import device_profile
-from ringsieve.functions import parsing, text
-from ringsieve.periods import Period
-from ringsieve.plans.extracts import jobs
-from ringsieve.plans.gangs.jobs import identity_gang_detection
+from ringsieve import columns
+from ringsieve.extracts import exchange, orders
+from ringsieve.extracts import profile as profile_jobs
+from ringsieve.gangs.identity import identity_gang_detection
+from ringsieve.session import spool
 from ringsieve.sources.schemas import PROFILE_SCHEMA
-from ringsieve.sources.store import Store
-from ringsieve.sources.warehouse import Warehouse
-from tests.support import DAY, NOON, as_table, deliver, frame, keyed, order, records, ticket, write_warehouse
-
-
-def claim(number, amount, status="pay_success", snapshot=DAY):
-    return {
-        "order_no": number,
-        "dt": snapshot,
-        "compensation_status": status,
-        "create_time": NOON,
-        "total_amount": amount,
-    }
-
-
-def payment(number, amount, operation="扣款", day=DAY):
-    return {"orderid": number, "d": day, "opertype": operation, "amt": amount}
-
-
-def attempt(number, card=None, message=None):
-    return {"orderid": number, "dt": DAY, "cardnumf6l4join": card, "pay_json": message}
+from ringsieve.sources.store import Store, Table
+from tests.support import (
+    DAY,
+    NOON,
+    as_table,
+    attempt,
+    claim,
+    deliver,
+    frame,
+    keyed,
+    order,
+    payment,
+    plan_of,
+    records,
+    ticket,
+    write_warehouse,
+)
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +66,7 @@ def profile(spark, tmp_path_factory):
         ],
     }
     folder = write_warehouse(tmp_path_factory.mktemp("profile"), **tables)
-    rows = records(device_profile(Bookings(Warehouse(spark, folder))))
+    rows = records(profile_jobs.device_profile(spark, folder))
     return keyed([{name.removeprefix("flight_"): value for name, value in row.items()} for row in rows])
 
 
@@ -108,15 +102,15 @@ def test_clock_boundaries_and_missing_values(profile):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.cleaned, {"　a b\t": "a b", " N/A ": None, "NaN": None, "": None, "nano": "nano", "\xa0": None}),
-        (text.valid_ip, {" 1.2.3.4": "1.2.3.4", "0": None, "NULL": None, "a.b": None, "::1f": "::1f"}),
-        (parsing.parse_whole_number, {"6.0": 6, "-07": -7, "6.5": None, "1e3": None, "６": None, "9" * 19: None}),
+        (columns.cleaned, {"　a b\t": "a b", " N/A ": None, "NaN": None, "": None, "nano": "nano", "\xa0": None}),
+        (columns.valid_ip, {" 1.2.3.4": "1.2.3.4", "0": None, "NULL": None, "a.b": None, "::1f": "::1f"}),
+        (exchange.parse_whole_number, {"6.0": 6, "-07": -7, "6.5": None, "1e3": None, "６": None, "9" * 19: None}),
         (
-            parsing.parse_amount,
+            exchange.parse_amount,
             {"1.005": Decimal("1.01"), "-1.0049": -1, "0." + "9" * 50: 1, "+1": None, "1.": None, "9" * 17: None},
         ),
         (
-            parsing.parse_timestamp,
+            exchange.parse_timestamp,
             {
                 "2026-07-01 12:00:00.0": NOON,
                 "2026-02-30 00:00:00": None,
@@ -124,9 +118,9 @@ def test_clock_boundaries_and_missing_values(profile):
                 "2026-07-01 24:00:00": None,
             },
         ),
-        (parsing.parse_prefix_date, {"26.07.01": DAY, "2026-07-01": DAY, "26.02.30": None, "": None}),
+        (exchange.parse_prefix_date, {"26.07.01": DAY, "2026-07-01": DAY, "26.02.30": None, "": None}),
         (
-            parsing.parse_string_list,
+            exchange.parse_string_list,
             {
                 """["a,b", ' c', "null", "c"]""": ["a,b", "c", "c"],
                 "[007, 1.0]": ["007", "1.0"],
@@ -146,12 +140,24 @@ def test_cells_are_cleaned_and_parsed(spark, function, cases):
     assert {row["cell"]: row["value"] for row in parsed} == cases | {None: None}
 
 
+def test_the_profile_scans_the_orders_twice_and_drops_quiet_devices_first(spark, warehouse, settings, monkeypatch):
+    folder = warehouse(raw_orders=[order(name, is_scalper="是") for name in ["busy"] * 6 + ["quiet"] * 5])
+    spooled = []
+    monkeypatch.setattr(profile_jobs, "spool", lambda rows: spooled.append(rows) or spool(rows))
+
+    exported = profile_jobs.screened_profile(spark, folder, settings)
+
+    scans = [sum("FileScan" in line and "uid#" in line for line in plan_of(rows).splitlines()) for rows in [*spooled, exported]]
+    assert scans == [2, 0] and "SortAggregate" not in plan_of(spooled[0])
+    assert {row.device_id for row in spooled[0].collect()} == {"busy"}
+
+
 def test_the_window_follows_the_settings_and_each_date_keeps_its_snapshot(spark, warehouse, settings):
     folder = warehouse(raw_orders=[order(dt=DAY + timedelta(days=day), is_scalper="是") for day in range(10)])
     short = replace(settings, as_of=DAY + timedelta(days=8), days=7, backfill=True)
 
-    assert jobs.device_profile_export(spark, folder, settings).first().flight_total_order_cnt == 10
-    assert jobs.device_profile_export(spark, folder, short).first().flight_total_order_cnt == 7
+    assert profile_jobs.device_profile_export(spark, folder, settings).first().flight_total_order_cnt == 10
+    assert profile_jobs.device_profile_export(spark, folder, short).first().flight_total_order_cnt == 7
     assert Store(spark, settings.output_dir).snapshot_dates("device_profile_export") == [short.as_of, settings.as_of]
 
 
@@ -167,7 +173,7 @@ def test_a_delivered_profile_is_cleaned_typed_and_usable_without_a_warehouse(spa
         writer.writeheader()
         writer.writerows(rows)
 
-    profile = records(jobs.profile_csv_import(spark, str(tmp_path), settings).orderBy("device_id"))
+    profile = records(exchange.profile_csv_import(spark, str(tmp_path), settings).orderBy("device_id"))
     gangs = identity_gang_detection(spark, str(tmp_path), replace(settings, from_stored=True))
 
     assert [{name: value for name, value in row.items() if value is not None} for row in profile] == [
@@ -189,7 +195,7 @@ def test_the_detail_catches_late_payments_and_honours_a_device_list(spark, wareh
         spark, [("listed", 3), ("listed", 4), ("loner", -1), ("unknown", None)], "device_id string, community_id long"
     )
 
-    detail = keyed(jobs.order_detail_export(spark, folder, settings, device_list=listed), "order_no")
+    detail = keyed(orders.order_detail_export(spark, folder, settings, device_list=listed), "order_no")
 
     shown = ("period_name", "pay_amount", "refund_amount", "card_nums")
     assert {number: [row[name] for name in shown] for number, row in detail.items()} == {
@@ -201,14 +207,29 @@ def test_the_detail_catches_late_payments_and_honours_a_device_list(spark, wareh
 def test_rerunning_some_days_of_events_keeps_the_others(spark, warehouse, settings):
     later = DAY + timedelta(days=1)
     folder = warehouse(raw_orders=[order(dt=day, pay_ok=1) for day in (DAY, later) for _ in range(6)])
-    jobs.order_event_export(spark, folder, settings)
+    orders.order_event_export(spark, folder, settings)
     deliver(folder, "raw_orders", as_table("raw_orders", [order(dt=DAY), order(dt=later)]))
-    jobs.order_event_export(spark, folder, settings, first_day=later, last_day=later)
+    orders.order_event_export(spark, folder, settings, first_day=later, last_day=later)
 
     stored = Store(spark, settings.output_dir).daily("order_event_export").read()
     assert dict(stored.groupBy("dt").count().collect()) == {DAY: 6, later: 7}
 
 
+def test_devices_are_judged_on_the_whole_period_whichever_days_are_exported(spark, warehouse, settings):
+    days = [date(2026, month, day) for month in (6, 7, 8) for day in (1, 20)]
+    folder = warehouse(raw_orders=[order(dt=day, pay_ok=1) for day in [*days, date(2026, 9, 1)]])
+    backfill = replace(settings, backfill=True)
+
+    def export(**limits):
+        return sorted(row.dt for row in orders.order_event_export(spark, folder, backfill, **limits).collect())
+
+    assert export(last_day=date(2026, 6, 30)) + export(first_day=date(2026, 7, 1)) == days
+    assert export(first_day=days[2], last_day=days[2]) == [days[2]]
+    assert sorted(row.dt for row in Store(spark, settings.output_dir).daily("order_event_export").read().collect()) == days
+    with pytest.raises(ValueError, match="current period"):
+        export(first_day=date(2026, 5, 28))
+
+
 def test_line_files_offer_two_snapshots_and_report_what_was_dropped(spark, warehouse, settings, caplog):
     cells = [
         ("26.08.27_hotel.csv", " a ", "1"),
@@ -221,7 +242,7 @@ def test_line_files_offer_two_snapshots_and_report_what_was_dropped(spark, wareh
     folder = warehouse(line_exports=[{"row_id": line, **dict(zip(names, row))} for line, row in enumerate(cells)])
 
     def ingest(skip):
-        rows = jobs.export_ingest(spark, folder, settings, skip_snapshots=skip)
+        rows = exchange.export_ingest(spark, folder, settings, skip_snapshots=skip)
         return dict(rows.select("biz_line", "total_order_cnt").collect())
 
     with caplog.at_level("INFO", "ringsieve"):
@@ -230,14 +251,26 @@ def test_line_files_offer_two_snapshots_and_report_what_was_dropped(spark, wareh
     assert ingest(1) == {"hotel": 3}
 
 
-def test_the_bridge_merges_each_load_once_and_picks_up_later_days(spark, warehouse, settings):
+def test_the_bridge_picks_up_later_days_and_further_files_of_a_merged_day(spark, warehouse, settings, caplog):
     folder = warehouse(raw_orders=[order(user_id="u", dt=date(2026, 6, 3)), order(user_id=" u"), order(user_id="N/A")])
-    jobs.device_account_bridge_upsert(spark, folder, settings)
+    orders.device_account_bridge_upsert(spark, folder, settings)
     late = order(user_id="u", dt=date(2026, 7, 20), create_time=datetime(2026, 1, 1))
-    deliver(folder, "raw_orders", as_table("raw_orders", [late, late]))
+    deliver(folder, "raw_orders", as_table("raw_orders", [late, late, order(user_id="u"), order(user_id="v")]))
+
+    expected = [("device", "u", 4, late["create_time"], NOON, late["dt"]), ("device", "v", 1, NOON, NOON, DAY)]
+    with caplog.at_level("INFO", "ringsieve.extracts"):
+        for _ in range(2):
+            assert sorted(orders.device_account_bridge_upsert(spark, folder, settings).collect()) == expected
+    assert [message for message in caplog.messages if "merged" in message] == ["merged the 6 order rows loaded in 2026-07"]
+
+
+def test_a_month_that_was_merged_but_not_recorded_counts_once(spark, warehouse, settings, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    folder = warehouse(raw_orders=[order(user_id="u")])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "write", stop)
+        orders.device_account_bridge_upsert(spark, folder, settings)
 
-    expected = [("device", "u", 3, late["create_time"], NOON, late["dt"])]
-    assert jobs.device_account_bridge_upsert(spark, folder, settings).collect() == expected
-    bridge = Store(spark, settings.output_dir).keyed("device_account_bridge", BRIDGE_KEYS)
-    assert not merge_load(Warehouse(spark, folder)["raw_orders"], bridge, Period(DAY, late["dt"]))
-    assert bridge.read().collect() == expected
+    assert orders.device_account_bridge_upsert(spark, folder, settings).collect() == [("device", "u", 1, NOON, NOON, DAY)]

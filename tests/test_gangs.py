@@ -3,13 +3,25 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 
-from ringsieve.investigation.devices import device_badges, merged_report, risky_devices, with_tiers
-from ringsieve.plans.gangs import jobs
-from ringsieve.plans.investigation import jobs as investigation
+from ringsieve.gangs import evolution, fingerprints, identity, routes, tags
+from ringsieve.investigation import devices, lookups
 from ringsieve.sources.store import Store
 from tests.graphs import all_simple_paths, assert_connected, greedy_modularity, modularity
-from tests.support import as_table, by_sql, deliver, frame, groups_of, keyed, order, partition_of, ticket
+from tests.support import (
+    NOON,
+    as_table,
+    by_sql,
+    declared,
+    deliver,
+    frame,
+    groups_of,
+    keyed,
+    partition_of,
+    ring_tables,
+    write_warehouse,
+)
 
 
 def with_connected_rest(edges, communities):
@@ -19,18 +31,9 @@ def with_connected_rest(edges, communities):
     return set(communities) | groups_of([edge for edge in edges if rest.issuperset(edge[:2])], rest)
 
 
-def ring_tables(cards_by_device):
-    """Tables in which each device passes the screen and holds the given passenger cards."""
-    orders = {device: [order(device, is_scalper="是") for _ in range(6)] for device in cards_by_device}
-    tickets = [
-        ticket(orders[device][0], p_card_num=card) for device, cards in cards_by_device.items() for card in cards
-    ]
-    return {"raw_orders": [row for rows in orders.values() for row in rows], "tickets": tickets}
-
-
 def test_identity_gangs_are_connected_numbered_and_of_high_modularity(spark, rough_dir, settings):
     edges = [(row["device_id"], row["entity_node"], row["weight"]) for row in by_sql(rough_dir, "identity_edges")]
-    nodes = keyed(jobs.identity_gang_detection(spark, rough_dir, settings), "node")
+    nodes = keyed(declared("identity_gang_detection", identity.identity_gang_detection(spark, rough_dir, settings)), "node")
     gangs = partition_of((node, row["community_id"]) for node, row in nodes.items() if row["community_id"] is not None)
     communities = with_connected_rest(edges, gangs)
 
@@ -44,16 +47,20 @@ def test_identity_gangs_are_connected_numbered_and_of_high_modularity(spark, rou
     assert Store(spark, settings.output_dir).latest("identity_gang_list").read().count() == len(gangs)
 
 
-def test_the_scope_chooses_the_devices_of_the_graph(spark, warehouse, settings):
-    folder = warehouse(**ring_tables({"a": "xy", "b": "xy", "c": "xy"}))
+def test_the_scope_chooses_the_devices_and_leaves_the_full_run_alone(spark, warehouse, settings):
+    folder, store = warehouse(**ring_tables({"a": "xy", "b": "xy", "c": "xy"})), Store(spark, settings.output_dir)
     tiers = frame(spark, [("a", "high"), ("b", "medium"), ("c", "normal")], "device_id string, risk_level string")
 
-    members = jobs.identity_gang_detection(spark, folder, settings, scope="high", tiers=tiers)
-    gang = Store(spark, settings.output_dir).latest("identity_gang_list").read().first()
+    identity.identity_gang_detection(spark, folder, settings)
+    full_list = store.latest("identity_gang_list").read().collect()
+    members = identity.identity_gang_detection(spark, folder, settings, scope="high", tiers=tiers)
+    gang = store.latest("identity_gang_list_high").read().first()
 
     assert sorted(row.node for row in members.collect()) == ["a", "card::x", "card::y"]
     assert (gang.device_cnt, gang.card_cnt, gang.risk_device_rate) == (1, 2, 1.0)
-    assert jobs.identity_gang_detection(spark, folder, settings, scope="medium_high", tiers=tiers.limit(0)).isEmpty()
+    assert identity.identity_gang_detection(spark, folder, settings, scope="medium_high", tiers=tiers.limit(0)).isEmpty()
+    assert [store.latest(name).read().count() for name in ("identity_edges", "identity_gang_detection")] == [6, 5]
+    assert store.latest("identity_gang_list").read().collect() == full_list
 
 
 def test_route_communities_are_confirmed_by_identities_and_tags(spark, rough_dir, settings):
@@ -61,7 +68,7 @@ def test_route_communities_are_confirmed_by_identities_and_tags(spark, rough_dir
     homes = {row["device_id"]: row["community"] for row in by_sql(rough_dir, "device_communities")}
     tagged = {row["device_id"] for row in by_sql(rough_dir, "arbitrage_device_tags") if row["tag_arbitrage"]}
 
-    rows = jobs.route_graph_fusion(spark, rough_dir, settings).collect()
+    rows = [Row(**row) for row in declared("route_graph_fusion", routes.route_graph_fusion(spark, rough_dir, settings))]
 
     communities = with_connected_rest(edges, [frozenset(row.devices + row.routes) for row in rows])
     assert_connected(edges, communities)
@@ -85,8 +92,9 @@ def test_habit_gangs_invent_no_link_and_miss_few_strong_ones(spark, rough_dir, s
     homes = {row["device_id"]: row["community"] for row in by_sql(rough_dir, "device_communities")}
     strong = [pair for pair, overlap in pairs.items() if overlap >= 0.6]
 
-    gangs = jobs.fingerprint_gangs(spark, rough_dir, settings).collect()
-    shortlist = {row[:2]: row.estimated_jaccard for row in jobs.fingerprint_candidate_pairs(spark, rough_dir).collect()}
+    gangs = [Row(**row) for row in declared("fingerprint_gangs", fingerprints.fingerprint_gangs(spark, rough_dir))]
+    candidates = declared("fingerprint_candidate_pairs", fingerprints.fingerprint_candidate_pairs(spark, rough_dir))
+    shortlist = {(row["device_a"], row["device_b"]): row["estimated_jaccard"] for row in candidates}
 
     for gang in gangs:
         assert groups_of([pair for pair in pairs if set(pair) <= set(gang.devices)]) == {frozenset(gang.devices)}
@@ -105,13 +113,23 @@ def test_tags_keep_the_analysts_notes_and_are_added_once(spark, warehouse, setti
     folder = warehouse(**tables, case_tags=[{"device_id": "a", "risk_tags": " manual |未命中|manual|"}])
 
     def merge():
-        return {row.community: row.risk_tags for row in jobs.community_tag_upsert(spark, folder, settings).collect()}
+        return {row.community: row.risk_tags for row in tags.community_tag_upsert(spark, folder, settings).collect()}
 
     assert merge() == {"a": ["auto_pay", "manual"], "other": []}
     deliver(folder, "case_tags", as_table("case_tags", [{"device_id": "other", "risk_tags": "later"}]))
     assert merge() == {"a": ["auto_pay", "manual"], "other": ["later"]}
 
 
+def test_tags_follow_a_ring_whose_name_changes_and_its_old_row_is_retired(spark, tmp_path, settings):
+    def merge(devices, notes=(), **columns):
+        tables = ring_tables(dict.fromkeys(devices, "xy"), **columns)
+        return tags.community_tag_upsert(spark, write_warehouse(tmp_path / devices, **tables, case_tags=notes), settings)
+
+    first = merge("bc", [{"device_id": "b", "risk_tags": "manual"}], pay_time=NOON)
+    assert first.collect() == [("b", 0, 0, 2, ["auto_pay", "manual"], 2)]
+    assert merge("ac").collect() == [("a", 0, 0, 0, ["auto_pay", "manual"], 2)]
+
+
 def test_paths_resolve_typed_values_and_explain_every_outcome(spark, warehouse):
     cards = {"a": "12h", "b": "23h", "c": "34h", "d": "41", "far": "xy", "tiny": "z"}
     asked = [("a", "c"), (" 4　", "card::2"), ("a", "a"), ("a", "far"), ("a", "tiny"), ("a", None), ("a", "c")]
@@ -126,8 +144,8 @@ def test_paths_resolve_typed_values_and_explain_every_outcome(spark, warehouse):
     folder = warehouse(**ring_tables(cards), lookup_requests=requests)
     edges = [(device, f"card::{card}") for device, held in cards.items() for card in held]
 
-    shortest = investigation.shortest_paths(spark, folder).orderBy("request_id").collect()
-    several = investigation.simple_paths(spark, folder).orderBy("path_no").collect()
+    shortest = lookups.shortest_paths(spark, folder).orderBy("request_id").collect()
+    several = [Row(**row) for row in declared("simple_paths", lookups.simple_paths(spark, folder).orderBy("path_no"))]
 
     outcomes = ["found", "found", "same_node", "different_community", "not_found", "unknown_node", "found"]
     assert [row.outcome for row in shortest] == outcomes
@@ -140,17 +158,20 @@ def test_paths_resolve_typed_values_and_explain_every_outcome(spark, warehouse):
 
 def test_options_outside_their_choices_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="continued"):
-        jobs.gang_transitions(spark, warehouse(), transition="vanished")
+        evolution.gang_transitions(spark, warehouse(), transition="vanished")
     with pytest.raises(ValueError, match="medium_high"):
-        jobs.identity_gang_detection(spark, warehouse(), scope="low")
+        identity.identity_gang_detection(spark, warehouse(), scope="low")
+
 
+def test_an_absent_script_detector_marks_no_device(spark, warehouse, tmp_path):
+    verdicts = [{"device_id": device, "is_machine": verdict} for device, verdict in [("a", 0), ("a", 1), ("a", 1), ("b", 0)]]
+    listed = frame(spark, zip("abc"), "device_id string")
 
-def test_an_absent_detector_awards_no_badge(spark):
-    profile = frame(spark, [("a", 5), ("b", None)], "device_id string, flight_min_refund_pay_interval_sec long")
-    verdicts = frame(spark, [("a", 0), ("a", 1), ("a", 1), ("b", 0)], "device_id string, is_machine int")
+    def scripted(folder):
+        return dict(devices.with_script_verdicts(spark, folder, listed).collect())
 
-    assert dict(device_badges(profile).collect()) == {"a": ["short_refund"], "b": []}
-    assert dict(device_badges(profile, machine_flags=verdicts).collect()) == {"a": ["short_refund", "machine"], "b": []}
+    assert scripted(str(tmp_path)) == {"a": False, "b": False, "c": False}
+    assert scripted(warehouse(machine_flags=verdicts)) == {"a": True, "b": False, "c": False}
 
 
 def test_the_merged_report_keeps_devices_without_gang_or_score(spark):
@@ -158,8 +179,16 @@ def test_the_merged_report_keeps_devices_without_gang_or_score(spark):
     members = frame(spark, [("device", "a", 0), ("card", "b", 0)], "node_type string, node string, community_id long")
     scores = frame(spark, [("a", "high", 3)], "device_id string, risk_level string, rule_hit_cnt int")
 
-    report = merged_report(profile, members, scores)
+    report = devices.merge_findings(profile, members, scores)
 
     assert sorted(report.collect()) == [("a", 0, 9, "high", 3), ("b", -1, 7, "unscored", 0)]
-    assert risky_devices(report).collect() == [("a", 0, "high")]
-    assert sorted(with_tiers(profile, scores).collect()) == [("a", 9, "high"), ("b", 7, "unscored")]
+
+
+def test_each_side_of_a_transition_gets_the_tier_of_its_own_period(spark, settings):
+    store, schema = Store(spark, settings.output_dir), "device_id string, risk_level string"
+    store.snapshot("device_risk_scoring", settings.as_of).write(frame(spark, [("a", "high")], schema))
+    store.snapshot("previous_period_tiers", settings.snapshot_date("prev")).write(frame(spark, [("a", "normal")], schema))
+    rows = frame(spark, [("a", "cur"), ("a", "prev"), ("b", "cur")], "device_id string, side string")
+
+    assert [row.risk_level for row in sorted(devices.with_stored_tiers(rows, settings).collect())] == ["high", "normal", "unscored"]
+    assert dict(devices.with_stored_tiers(rows.drop("side"), settings).collect()) == {"a": "high", "b": "unscored"}

@@ -7,15 +7,15 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from ringsieve.models import metrics
-from ringsieve.models.clustering import cluster_rows
 from ringsieve.models.common import ModelError
 from ringsieve.models.isolation import IsolationForest
 from ringsieve.models.neighbors import local_outlier_factor
 from ringsieve.models.one_class import OneClassBoundary
-from ringsieve.models.shapley import TreeExplainer
-from ringsieve.models.trees import read_leaves, read_nodes
+from ringsieve.models.shapley import TreeExplainer, read_leaves, read_nodes
+from ringsieve.scoring.anomaly import cluster_rows
 from tests.support import brute_force_lof, frame, keyed, partition_of
 
 
@@ -91,14 +91,13 @@ def test_outlier_factors_break_distance_ties_by_key(spark):
     assert scores == pytest.approx(brute_force_lof(grid, 10), rel=1e-9)
 
 
-def test_outlier_factors_stay_close_when_only_nearby_cells_are_searched(spark):
+@pytest.mark.parametrize(("dimensions", "cell_rows"), [(20, 100), (2, 15)])
+def test_outlier_factors_do_not_depend_on_the_cells(spark, dimensions, cell_rows):
     generator = np.random.default_rng(2)
-    centres = generator.normal(size=(6, 20)) * 2
-    matrix = centres[generator.integers(6, size=4000)] + generator.standard_t(5, size=(4000, 20))
-    scores = column(
-        local_outlier_factor(points_frame(spark, matrix), "id", "vector", k=20, exact_rows=800), "lof_score"
-    )
-    assert (np.abs(scores / brute_force_lof(matrix, 20) - 1) <= 0.1).mean() >= 0.9
+    centres = generator.normal(size=(6, dimensions)) * 2
+    matrix = centres[generator.integers(6, size=4000)] + generator.standard_t(5, size=(4000, dimensions))
+    scores = local_outlier_factor(points_frame(spark, matrix), "id", "vector", k=20, cell_rows=cell_rows)
+    assert column(scores, "lof_score") == pytest.approx(brute_force_lof(matrix, 20), rel=1e-9)
 
 
 def test_shapley_values_equal_the_sum_over_all_coalitions(spark, tmp_path):
@@ -156,15 +155,15 @@ def test_few_distinct_vectors_form_one_cluster(spark):
 def test_ranking_metrics_count_ties_half_and_do_not_interpolate(spark):
     rows = frame(spark, [(1, 0.9), (0, 0.9), (1, 0.5), (0, 0.1), (1, None), (0, 0.0)], "label int, score double")
     result = keyed(
-        metrics.ranking_metrics(rows.selectExpr("*", "score * 7 AS scaled"), "label = 1", ["score", "scaled"]),
+        metrics.ranking_metrics(rows.selectExpr("*", "score * 7 AS scaled"), F.col("label") == 1, ["score", "scaled"]),
         "score_name",
     )
 
     for row in result.values():
         assert row["roc_auc"] == pytest.approx((2.5 + 2 + 0.5) / 9)
         assert row["average_precision"] == pytest.approx((1 / 2 + 2 / 3 + 3 / 6) / 3)
-    assert metrics.ranking_metrics(rows, "true", ["score"]).collect() == [("score", 6, 0, None, None)]
-    assert metrics.ranking_metrics(rows.limit(0), "true", ["score"]).collect() == [("score", 0, 0, None, None)]
+    assert metrics.ranking_metrics(rows, F.lit(True), ["score"]).collect() == [("score", 6, 0, None, None)]
+    assert metrics.ranking_metrics(rows.limit(0), F.lit(True), ["score"]).collect() == [("score", 0, 0, None, None)]
 
 
 def test_a_predictor_that_never_fires_scores_zero_not_null(spark):

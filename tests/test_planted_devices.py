@@ -7,12 +7,20 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-
-from ringsieve.plans.investigation.jobs import merged_device_report
-from ringsieve.plans.scoring import jobs
-from ringsieve.scoring.tiers import VOTES
+from pyspark.sql import Row
+
+from ringsieve.behavior.arbitrage import arbitrage_device_tags
+from ringsieve.catalog import JOBS
+from ringsieve.extracts.orders import order_detail_export
+from ringsieve.gangs.identity import identity_components, identity_gang_detection
+from ringsieve.investigation import cases
+from ringsieve.scoring.tiers import VOTES, device_risk_scoring
 from ringsieve.sources.store import Store
-from tests.support import NOON, brute_force_lof, by_sql, keyed, order, records, ticket, write_warehouse
+from tests.support import NOON, brute_force_lof, by_sql, declared, keyed, order, ticket, write_warehouse
+
+
+def run(name, *arguments):
+    return declared(name, JOBS[name](*arguments))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +46,7 @@ def planted(tmp_path_factory):
 
 
 def test_the_freak_is_the_most_isolated_and_lies_outside_the_boundary(spark, planted):
-    isolation, boundary = keyed(jobs.isolation_scores(spark, planted)), keyed(jobs.one_class_scores(spark, planted))
+    isolation, boundary = keyed(run("isolation_scores", spark, planted)), keyed(run("one_class_scores", spark, planted))
 
     assert len(isolation) == len(boundary) == 122
     assert max(isolation, key=lambda device: isolation[device]["iforest_score"]) == "freak"
@@ -51,17 +59,17 @@ def test_outlier_scores_equal_brute_force_on_the_feature_matrix(spark, planted):
         vectors[cell["device_id"]].append(cell["z_score"])
     expected = dict(zip(vectors, brute_force_lof(np.array(list(vectors.values())), 50)))
 
-    rows = jobs.local_outlier_scores(spark, planted).collect()
+    rows = [Row(**row) for row in run("local_outlier_scores", spark, planted)]
 
     assert {row.device_id: row.lof_score for row in rows} == pytest.approx(expected, rel=1e-9)
     assert all(row.lof_anomaly == (row.lof_score > 1.5) for row in rows)
 
 
 def test_the_report_puts_rings_together_and_above_the_harmless(spark, planted, quick_settings):
-    report = merged_device_report(spark, planted, quick_settings)
+    report = JOBS["merged_device_report"](spark, planted, quick_settings)
     devices = keyed(report)
     Store(spark, quick_settings.output_dir).snapshot("device_risk_scoring", quick_settings.as_of).write(report)
-    agreement = jobs.model_agreement(spark, planted, replace(quick_settings, from_stored=True)).collect()
+    agreement = [Row(**row) for row in run("model_agreement", spark, planted, replace(quick_settings, from_stored=True))]
 
     assert all(devices[f"scalper{n}"]["risk_level"] in ("high", "medium") for n in range(60))
     assert all(
@@ -73,9 +81,39 @@ def test_the_report_puts_rings_together_and_above_the_harmless(spark, planted, q
         assert pair.flagged_both == sum(row[VOTES[pair.model_a]] * row[VOTES[pair.model_b]] for row in devices.values())
 
 
+def test_a_ring_is_followed_from_the_stored_report_to_its_case_file(spark, planted, quick_settings):
+    stored = spark, planted, replace(quick_settings, from_stored=True)
+    for job in (device_risk_scoring, identity_components, identity_gang_detection, order_detail_export, arbitrage_device_tags):
+        job(*stored)
+    report = keyed(run("merged_device_report", *stored))
+    ring, number = [f"scalper{n}" for n in range(5)], report["scalper0"]["community_id"]
+
+    gangs = keyed(run("gang_risk_summary", *stored), "community_id")
+    members = keyed(declared("gang_drilldown", cases.gang_drilldown(*stored, gangs=[number])))
+
+    gang = gangs[number]
+    assert sorted(row["comp_rank"] - row["community_id"] for row in gangs.values()) == [1] * 12
+    assert (gang["devices"], gang["is_high_risk_wide"], gang["risk_tags"]) == (ring, 1, ["amount_band"]) and "scalping" in gang["labels"]
+    assert gang["high_cnt"] == sum(report[name]["risk_level"] == "high" for name in ring) == 5 - gang["medium_cnt"]
+    for total in [*VOTES.values(), "vote_anomaly_cnt", "rule_hit_cnt", "flight_total_order_cnt", "flight_scalper_cnt"]:
+        assert gang[total] == sum(report[name][total] for name in ring)
+
+    # A member books one passenger a day, the same on each day as the others, and alternates two accounts.
+    days = {name: report[name]["flight_total_order_cnt"] for name in ring}
+    assert list(members) == ring
+    for rank, (name, row) in enumerate(members.items(), 1):
+        joint_days = min(days[name], sorted(days.values())[-2])
+        assert (row["device_rank"], row["risk_level"], row["badges"]) == (rank, report[name]["risk_level"], ["amount_band"])
+        assert (row["inner_degree"], row["active_day_cnt"], row["joint_day_cnt"]) == (days[name] + 2, days[name], joint_days)
+        assert row["shared_entities"] == sorted([f"card::card0-{day}" for day in range(joint_days)] + ["user::ring0-0", "user::ring0-1"])
+    store = Store(spark, quick_settings.output_dir)
+    assert store.latest("gang_drilldown_subgraphs_selected").read().count() == gang["community_size"] == max(days.values()) + 7
+    assert store.latest("gang_drilldown_activity_selected").read().count() == sum(days.values())
+
+
 def test_sequence_tiers_fuse_the_scores_and_their_top_is_enriched(spark, planted, quick_settings):
-    rows = records(jobs.sequence_model_tiers(spark, planted, quick_settings))
-    enrichment = {row[:2]: row for row in jobs.marker_enrichment(spark, planted, quick_settings).collect()}
+    rows = run("sequence_model_tiers", spark, planted, quick_settings)
+    enrichment = {row[:2]: row for row in [Row(**row) for row in run("marker_enrichment", spark, planted, quick_settings)]}
     isolation = np.array([row["iso_score"] for row in rows])
 
     for row, scaled in zip(rows, (isolation - isolation.min()) / np.ptp(isolation)):
@@ -90,8 +128,8 @@ def test_sequence_tiers_fuse_the_scores_and_their_top_is_enriched(spark, planted
 def test_features_that_do_not_leak_still_tell_the_classes_apart(spark, planted, quick_settings):
     kept = {row["feature"]: row["feature_group"] for row in by_sql(planted, "leaky_features") if not row["is_leaky"]}
 
-    comparison = jobs.feature_ablation(spark, planted, quick_settings).collect()
-    importance = jobs.sequence_feature_importance(spark, planted, quick_settings).collect()
+    comparison = [Row(**row) for row in run("feature_ablation", spark, planted, quick_settings)]
+    importance = [Row(**row) for row in run("sequence_feature_importance", spark, planted, quick_settings)]
 
     assert len(comparison) == 8
     for row in comparison:

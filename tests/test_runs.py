@@ -1,29 +1,32 @@
 """Whole runs: resuming, the publishing gate, and the command line."""
 
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from ringsieve import cli
-from ringsieve.plans.catalog import JOBS
-from ringsieve.plans.runs import jobs
+from ringsieve import cli, runs
+from ringsieve.catalog import JOBS
 from ringsieve.sources.schemas import SchemaError
 from ringsieve.sources.store import Store
-from tests.support import as_table, assert_same_rows, by_sql, deliver, order, records
+from tests.support import as_table, assert_same_rows, by_sql, declared, deliver, order, records
+
+PREVIOUS_DAY = date(2026, 5, 29)
 
 
 def stop(*_):
     raise RuntimeError("stopped")
 
 
-def test_a_stopped_run_resumes_is_held_back_and_feeds_the_evolution(spark, sample_dir, quick_settings, monkeypatch):
+def test_a_stopped_run_resumes_is_held_back_and_feeds_later_runs(spark, sample_dir, quick_settings, monkeypatch):
     store = Store(spark, quick_settings.output_dir)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(jobs, "store_sequence_features", stop)
-        jobs.current_period_run(spark, sample_dir, quick_settings)
-    monkeypatch.setattr(jobs, "store_scores", stop)
+        patch.setattr(runs, "sequence_features", stop)
+        runs.current_period_run(spark, sample_dir, quick_settings)
+    monkeypatch.setattr(runs, "device_risk_scoring", stop)
 
-    stages = jobs.current_period_run(spark, sample_dir, quick_settings).collect()
+    stages = runs.current_period_run(spark, sample_dir, quick_settings).collect()
 
     counts = {row.stage: row.row_cnt for row in stages}
     assert [row.stage_no for row in stages] == list(range(1, 13))
@@ -34,17 +37,31 @@ def test_a_stopped_run_resumes_is_held_back_and_feeds_the_evolution(spark, sampl
         assert_same_rows(records(store.latest(name).read()), by_sql(sample_dir, name))
 
     failed = [row.check_name for row in store.latest("data_quality_report").read().where("result = 'FAIL'").collect()]
-    jobs.current_period_run(spark, sample_dir, quick_settings, confirmed=failed[1:])
+    runs.current_period_run(spark, sample_dir, quick_settings, confirmed=failed[1:])
     assert store.snapshot_dates("published_outputs") == []
-    assert jobs.current_period_run(spark, sample_dir, quick_settings, confirmed=failed).collect() == stages
+    assert runs.current_period_run(spark, sample_dir, quick_settings, confirmed=failed).collect() == stages
     assert store.latest("published_outputs").read().count() == 12
 
-    monkeypatch.setattr(jobs.gangs, "store_identity_gangs", stop)
-    evolution = {
-        row.stage: row.row_cnt for row in jobs.period_evolution_run(spark, sample_dir, quick_settings).collect()
+    monkeypatch.setattr(runs, "identity_gang_detection", stop)
+    stages = declared("period_evolution_run", runs.period_evolution_run(spark, sample_dir, quick_settings))
+    earlier = {row["device_id"] for row in records(store.latest("risky_device_list", PREVIOUS_DAY).read())}
+    current = {row["device_id"] for row in by_sql(sample_dir, "timed_orders", "FROM result WHERE period_name = 'cur'")}
+    orders = by_sql(sample_dir, "device_orders", "FROM result WHERE period_name = 'prev'")
+    members = records(store.latest("previous_gang_members").read())
+    assert {row["stage"]: row["row_cnt"] for row in stages} == {
+        "previous_period_tiers": len(by_sql(sample_dir, "screened_profiles", "FROM result WHERE period_name = 'prev'")),
+        "risky_device_orders": sum(row["device_id"] in earlier for row in orders),
+        "gang_transitions": store.latest("gang_transitions").read().count(),
+        "escaped_gangs": len({row["gang"] for row in members if row["device_id"] not in current}),
     }
-    assert list(evolution) == ["previous_period_tiers", "risky_device_orders", "gang_transitions", "escaped_gangs"]
-    assert all(evolution.values())
+    assert all(row["row_cnt"] for row in stages) and {row["device_id"] for row in members} <= earlier
+
+    monkeypatch.undo()
+    later = replace(quick_settings, as_of=quick_settings.as_of + timedelta(days=30))
+    counts = {row["stage"]: row["row_cnt"] for row in declared("current_period_run", runs.current_period_run(spark, sample_dir, later))}
+    communities = store.latest("identity_components").read().select("community").dropna().distinct()
+    assert counts["community_tag_upsert"] == communities.count()
+    assert store.snapshot_dates("community_tag_upsert") == [quick_settings.as_of, later.as_of]
 
 
 def test_a_bad_input_stops_the_run_before_any_write(spark, tmp_path, settings):
@@ -53,7 +70,7 @@ def test_a_bad_input_stops_the_run_before_any_write(spark, tmp_path, settings):
     deliver(tmp_path, "settlements", as_table("settlements", []).drop_columns("expense"))
 
     with pytest.raises(SchemaError, match="expense"):
-        jobs.current_period_run(spark, str(tmp_path), settings)
+        runs.current_period_run(spark, str(tmp_path), settings)
     assert not Path(settings.output_dir).exists()
 
 

@@ -2,22 +2,25 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from ringsieve.extracts.profile import screened_profile
 from ringsieve.models.common import ModelError
 from ringsieve.models.metrics import ranking_metrics
-from ringsieve.plans.analysis import Analysis, Settings
-from ringsieve.plans.scoring import jobs
-from ringsieve.plans.scoring.steps import sequence_study
+from ringsieve.models.shapley import read_nodes
+from ringsieve.scoring import anomaly, explanations, monitoring, sequence_study, supervised
 from ringsieve.scoring.rules import assess
-from ringsieve.scoring.sequence_study import marker_enrichment
 from ringsieve.scoring.supervised import VOTERS, Voters
-from ringsieve.scoring.tiers import VOTES
+from ringsieve.scoring.tiers import VOTES, device_risk_scoring, previous_period_tiers
+from ringsieve.settings import Settings
 from ringsieve.sources.store import Store
-from tests.support import by_sql, frame, keyed, order, records
+from tests.support import by_sql, declared, frame, keyed, order, records
 
 PROBABILITIES = [f"{name}_prob" for name in VOTERS]
 
@@ -30,10 +33,10 @@ def tier(votes, hits, for_high, for_medium=2):
 
 @pytest.fixture(scope="module")
 def production(spark, sample_dir, tmp_path_factory):
-    """A scoring run with the default numbers of trees."""
+    """The outputs of a scoring run with the default numbers of trees."""
     settings = Settings(output_dir=str(tmp_path_factory.mktemp("production")))
-    jobs.device_risk_scoring(spark, sample_dir, settings)
-    return Analysis(spark, sample_dir, settings)
+    device_risk_scoring(spark, sample_dir, settings)
+    return Store(spark, settings.output_dir)
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +49,9 @@ def features(sample_dir):
 
 
 def test_tiers_follow_from_votes_and_rules(production, sample_dir):
-    scores = keyed(production.stored("device_risk_scoring"))
+    scores = keyed(declared("device_risk_scoring", production.latest("device_risk_scoring").read()))
     flags = keyed(by_sql(sample_dir, "device_rule_flags"))
-    distribution = production.stored("score_distribution").where("dimension = 'risk_level'")
+    distribution = production.latest("score_distribution").read().where("dimension = 'risk_level'")
 
     assert scores.keys() == flags.keys()
     for device, row in scores.items():
@@ -60,7 +63,7 @@ def test_tiers_follow_from_votes_and_rules(production, sample_dir):
 
 
 def test_the_anomaly_voters_flag_a_tenth_far_from_the_centre(production, features):
-    scores = records(production.stored("device_risk_scoring"))
+    scores = records(production.latest("device_risk_scoring").read())
     lengths = np.array(
         [math.hypot(*(cell["z_score"] for cell in features[row["device_id"]].values())) for row in scores]
     )
@@ -74,9 +77,9 @@ def test_the_anomaly_voters_flag_a_tenth_far_from_the_centre(production, feature
 
 
 def test_the_classifiers_rank_held_out_devices_well(spark, production, sample_dir):
-    split = jobs.stratified_label_split(spark, sample_dir)
-    sizes = Counter((row.split_name, row.pseudo_label) for row in split.collect())
-    held_out = production.stored("device_risk_scoring").join(
+    split = supervised.stratified_label_split(spark, sample_dir)
+    sizes = Counter((row["split_name"], row["pseudo_label"]) for row in declared("stratified_label_split", split))
+    held_out = production.latest("device_risk_scoring").read().join(
         split.where("split_name = 'test'"), "device_id", "left_semi"
     )
 
@@ -85,26 +88,30 @@ def test_the_classifiers_rank_held_out_devices_well(spark, production, sample_di
     )
     assert split.first().positive_weight == sizes["train", 0] / sizes["train", 1]
     assert min(
-        row.average_precision for row in ranking_metrics(held_out, "pseudo_label = 1", PROBABILITIES).collect()
+        row.average_precision for row in ranking_metrics(held_out, F.col("pseudo_label") == 1, PROBABILITIES).collect()
     ) >= 0.9
 
 
-def test_saved_classifiers_score_alike_and_carry_over_to_another_period(spark, production):
-    voters = Voters.load(spark, production.store.latest("models/boost_leaf_forest").current_folder())
-    rescored = voters.score(assess(production.use_stored_profile())).select("device_id", *PROBABILITIES)
-    earlier = voters.score(assess(production.previous_profile)).where("pseudo_label >= 0")
+def test_saved_classifiers_score_alike_and_carry_over_to_another_period(spark, production, sample_dir):
+    voters = Voters.load(spark, production.latest("models/boost_leaf_forest").current_folder())
+    rescored = voters.score(assess(production.latest("device_profile_export").read())).select("device_id", *PROBABILITIES)
+    earlier = voters.score(assess(screened_profile(spark, sample_dir, Settings(), "prev"))).where("pseudo_label >= 0")
 
-    assert keyed(rescored) == keyed(production.stored("device_risk_scoring").select(*rescored.columns))
+    assert keyed(rescored) == keyed(production.latest("device_risk_scoring").read().select(*rescored.columns))
     assert min(
-        row.average_precision for row in ranking_metrics(earlier, "pseudo_label = 1", PROBABILITIES).collect()
+        row.average_precision for row in ranking_metrics(earlier, F.col("pseudo_label") == 1, PROBABILITIES).collect()
     ) >= 0.85
 
 
 def test_separate_jobs_fit_the_same_classifiers(spark, sample_dir, quick_settings, features):
-    votes = keyed(jobs.supervised_voter_scores(spark, sample_dir, quick_settings))
-    rescored = records(jobs.saved_model_rescoring(spark, sample_dir, quick_settings))
-    explained = records(jobs.shapley_top_devices(spark, sample_dir, quick_settings))
-
+    arguments = spark, sample_dir, quick_settings
+    votes = keyed(declared("supervised_voter_scores", supervised.supervised_voter_scores(*arguments)))
+    rescored = declared("saved_model_rescoring", supervised.saved_model_rescoring(*arguments))
+    explained = declared("shapley_top_devices", explanations.shapley_top_devices(*arguments))
+    monitoring.feature_drift_report(*arguments)
+
+    drift = Store(spark, quick_settings.output_dir).latest("score_drift").read().collect()
+    assert {row.feature: row.prev_cnt + row.cur_cnt for row in drift} == dict.fromkeys(PROBABILITIES, len(rescored))
     assert {row["period_name"] for row in rescored} == {"cur", "prev"}
     for row in (row for row in rescored if row["period_name"] == "cur"):
         assert [row[name] for name in PROBABILITIES] == [votes[row["device_id"]][name] for name in PROBABILITIES]
@@ -119,8 +126,11 @@ def test_separate_jobs_fit_the_same_classifiers(spark, sample_dir, quick_setting
         )
 
 
-def test_only_features_with_splits_contribute(spark, sample_dir, quick_settings, features):
-    ranked = jobs.shapley_global_importance(spark, sample_dir, quick_settings).orderBy("importance_rank").collect()
+def test_only_features_with_splits_contribute(spark, sample_dir, production, features, monkeypatch):
+    monkeypatch.delattr(Voters, "fit")
+    saved = Settings(output_dir=production.folder, from_stored=True)
+    importance = explanations.shapley_global_importance(spark, sample_dir, saved).orderBy("importance_rank")
+    ranked = [Row(**row) for row in declared("shapley_global_importance", importance)]
 
     assert [row.importance_rank for row in ranked] == list(range(1, 55))
     assert ranked == sorted(ranked, key=lambda row: (-row.mean_abs_value, row.feature))
@@ -128,7 +138,9 @@ def test_only_features_with_splits_contribute(spark, sample_dir, quick_settings,
 
 
 def test_every_device_meets_exactly_one_surrogate_rule(spark, sample_dir, quick_settings, features):
-    rules = jobs.surrogate_rules(spark, sample_dir, quick_settings).collect()
+    leaves = explanations.surrogate_rules(spark, sample_dir, quick_settings)
+    declared("surrogate_rules", leaves)
+    rules = leaves.collect()
 
     def meets(cells, rule):
         return all((cells[name]["filled_value"] <= limit) == (op == "<=") for name, op, limit in rule.conditions)
@@ -145,12 +157,12 @@ def test_every_device_meets_exactly_one_surrogate_rule(spark, sample_dir, quick_
 def test_a_missing_class_stops_the_scoring(spark, warehouse, quick_settings):
     folder = warehouse(raw_orders=[order(device, is_scalper="是") for device in "abc" for _ in range(6)])
     with pytest.raises(ModelError, match="both classes"):
-        jobs.device_risk_scoring(spark, folder, quick_settings)
+        device_risk_scoring(spark, folder, quick_settings)
     assert Store(spark, quick_settings.output_dir).snapshot_dates("device_risk_scoring") == []
 
 
 def test_the_previous_period_is_tiered_under_its_own_date(spark, rough_dir, settings):
-    tiers = keyed(jobs.previous_period_tiers(spark, rough_dir, settings))
+    tiers = keyed(declared("previous_period_tiers", previous_period_tiers(spark, rough_dir, settings)))
     listed = Store(spark, settings.output_dir).snapshot("risky_device_list", date(2026, 5, 29)).read()
 
     assert tiers.keys() == keyed(
@@ -163,7 +175,7 @@ def test_the_previous_period_is_tiered_under_its_own_date(spark, rough_dir, sett
 
 
 def test_only_flagged_devices_get_a_risk_type(spark, sample_dir, features):
-    rows = jobs.risk_type_clusters(spark, sample_dir).collect()
+    rows = [Row(**row) for row in declared("risk_type_clusters", anomaly.risk_type_clusters(spark, sample_dir))]
     sizes = Counter(row.risk_type for row in rows if row.iforest_anomaly)
 
     assert len(rows) == len(features)
@@ -173,14 +185,16 @@ def test_only_flagged_devices_get_a_risk_type(spark, sample_dir, features):
     ] == sorted(sizes.values(), reverse=True)
 
 
-def test_the_sequence_study_sees_no_leaking_feature(spark, sample_dir, quick_settings, tmp_path):
+def test_the_sequence_study_sees_no_leaking_feature_and_every_tree_splits(spark, sample_dir, quick_settings):
     kept = {row["feature"]: row["feature_group"] for row in by_sql(sample_dir, "leaky_features") if not row["is_leaky"]}
     classes = Counter(row["soft_label"] > 0 for row in by_sql(sample_dir, "device_training_labels") if row["trainable"])
-    study = sequence_study(Analysis(spark, sample_dir, quick_settings))
+    sixty_trees = replace(quick_settings, sizes=replace(quick_settings.sizes, boosted_regressor_trees=60))
 
-    comparison = study.ablation().collect()
-    importance = study.importance(str(tmp_path / "model")).collect()
+    comparison = sequence_study.feature_ablation(spark, sample_dir, quick_settings).collect()
+    importance = sequence_study.sequence_feature_importance(spark, sample_dir, sixty_trees).collect()
 
+    nodes = read_nodes(spark, f"{quick_settings.output_dir}/models/soft_label_boost/*/*")
+    assert nodes.where((F.col("id") == 0) & (F.col("feature") >= 0)).count() == 60
     assert len(comparison) == 8
     for row in comparison:
         judged = classes if row.model == "isolation" else {key: (3 * size + 5) // 10 for key, size in classes.items()}
@@ -192,7 +206,7 @@ def test_the_sequence_study_sees_no_leaking_feature(spark, sample_dir, quick_set
 
 
 def test_tier_migration_compares_both_scorers(spark, sample_dir, quick_settings):
-    rows = jobs.tier_migration(spark, sample_dir, quick_settings).collect()
+    rows = [Row(**row) for row in declared("tier_migration", sequence_study.tier_migration(spark, sample_dir, quick_settings))]
     moves = Counter((row.old_risk_level, row.seq_risk_level) for row in rows)
     totals = Store(spark, quick_settings.output_dir).latest("tier_migration_totals").read().first()
 
@@ -211,7 +225,7 @@ def test_enrichment_compares_the_top_with_everyone(spark):
         "0 AS flight_scalper_cnt",
     )
     gang = frame(spark, [("000",), ("249",)], "device_id string")
-    rows = {row[:2]: row[2:] for row in marker_enrichment(devices, devices.drop("final_score"), gang).collect()}
+    rows = {row[:2]: row[2:] for row in sequence_study.enrichment(devices, devices.drop("final_score"), gang).collect()}
 
     assert rows["intercepted", 1] == (1, 0.1, 0, 0, 0)
     assert rows["intercepted", 10] == (2, 0.1, 1, 0.5, 5)

@@ -7,16 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ringsieve.plans.streams import jobs
 from ringsieve.sources.store import KeyedTable
-from tests.support import DAY, NOON, as_table, assert_same_rows, by_sql, configured, deliver, order, records
+from ringsieve.streaming import arrivals
+from tests.support import DAY, NOON, as_table, assert_same_rows, by_sql, configured, declared, deliver, order, payment, records
 
 STREAMS = [
-    jobs.stream_order_landing,
-    jobs.stream_device_rules,
-    jobs.stream_watchlist_alerts,
-    jobs.stream_shared_ip_bursts,
-    jobs.stream_refund_ledger_match,
+    arrivals.stream_order_landing,
+    arrivals.stream_device_rules,
+    arrivals.stream_watchlist_alerts,
+    arrivals.stream_shared_ip_bursts,
+    arrivals.stream_refund_ledger_match,
 ]
 
 
@@ -42,11 +42,12 @@ def test_a_restarted_stream_takes_up_only_the_new_files(spark, arrive, settings,
     arrive(1)
     folder = arrive(2)
 
-    assert_same_rows(records(stream(spark, folder, settings, files_per_batch=1)), by_sql(folder, stream.__name__))
+    rows = declared(stream.__name__, stream(spark, folder, settings, files_per_batch=1))
+    assert_same_rows(rows, by_sql(folder, stream.__name__))
 
 
 @pytest.mark.parametrize(
-    "stream", [jobs.stream_device_rules, jobs.stream_refund_ledger_match], ids=["rules", "refunds"]
+    "stream", [arrivals.stream_device_rules, arrivals.stream_refund_ledger_match], ids=["rules", "refunds"]
 )
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, arrive, settings, monkeypatch, stream):
     upsert = KeyedTable.upsert
@@ -71,14 +72,33 @@ def test_a_refund_is_matched_for_two_weeks_and_placeholder_dates_do_no_harm(spar
         {"orderid": "usual", "d": DAY + timedelta(days=lag), "opertype": "退款", "amt": -1} for lag in (-1, 0, 14, 15)
     ]
 
-    matches = jobs.stream_refund_ledger_match(spark, warehouse(raw_orders=requests, payments=ledger), settings)
+    matches = arrivals.stream_refund_ledger_match(spark, warehouse(raw_orders=requests, payments=ledger), settings)
 
     assert dict(matches.select("order_no", "ledger_row_cnt").collect()) == {"usual": 2, "never": 0, "always": 0}
 
 
+def test_a_batch_reads_only_the_weeks_near_its_own_dates(spark, warehouse, settings, monkeypatch):
+    requests = [order(order_no=str(week), refund_apply_time=NOON - timedelta(weeks=week)) for week in range(12)]
+    folder = warehouse(raw_orders=requests)
+    arrivals.stream_refund_ledger_match(spark, folder, settings)
+    deliver(folder, "payments", as_table("payments", [payment("0", -1, "退款"), payment("x", -1, "退款", datetime.max.date())]))
+    read, files = KeyedTable.read, []
+
+    def read_and_record(table, partitions=None):
+        rows = read(table, partitions)
+        files.extend(rows.inputFiles() if partitions and table.path.endswith("refund_matches") else [])
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", read_and_record)
+    matches = arrivals.stream_refund_ledger_match(spark, folder, settings).collect()
+
+    assert len(files) == 3 and len(matches) == 12
+    assert [row.order_no for row in matches if row.ledger_row_cnt] == ["0"]
+
+
 def test_landed_orders_are_unchanged_and_laid_out_by_date(spark, warehouse, settings):
     rows = [order("a", intercept_result=" padded "), order("NULL")]
-    jobs.stream_order_landing(spark, warehouse(raw_orders=rows * 2), settings)
+    arrivals.stream_order_landing(spark, warehouse(raw_orders=rows * 2), settings)
 
     for zone, row in zip(("landed", "quarantine"), rows):
         stored = pq.read_table(Path(settings.output_dir, "order_landing", f"zone={zone}", f"dt={row['dt']}"))

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ringsieve.operators.aggregates import distinct_counts, exact_quantile, first_per_key, summarize_columns
+from ringsieve.behavior.sequence import device_sample, summarize
 from ringsieve.operators.joins import lookup, tiled_join
-from ringsieve.operators.ordering import consecutive_values, number_rows, running_totals, top_rows
-from ringsieve.operators.sampling import draw_sample, stable_layout, stratified_holdout
-from tests.support import configured, frame, keyed, plan_of
+from ringsieve.operators.ordering import consecutive_values, exact_quantile, number_rows, running_totals, top_rows
+from ringsieve.operators.sampling import stable_layout, stratified_holdout
+from ringsieve.settings import Settings
+from tests.support import configured, frame, keyed, order, plan_of
 
 SKEWED = [("hot" if place % 3 else f"key{place % 7}", place, place % 5 + 1) for place in range(600)]
 
@@ -54,11 +55,11 @@ def test_lookup_keeps_facts_with_a_null_key_unmatched(spark):
     }
 
 
-def test_tiled_join_gives_every_match_once(skewed):
-    left, right = skewed.where("place < 90").selectExpr("key", "place AS a"), skewed.selectExpr("key", "weight AS b")
-    assert Counter(
-        tiled_join(left, right, ["key"], tile_rows=16).collect()
-    ) == Counter(left.join(right, "key").collect())
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_tiled_join_gives_every_match_once(spark, skewed, how):
+    strays = frame(spark, [(None, 1), (None, 2), ("unknown", 3)], "key string, place long")
+    left, right = skewed.where(F.col("place") < 90).drop("weight").union(strays), skewed.drop("place")
+    assert Counter(tiled_join(left, right, "key", how, 16).collect()) == Counter(left.join(right, "key", how).collect())
 
 
 @pytest.mark.parametrize("block", [None, "place DIV 25"])
@@ -112,36 +113,27 @@ def test_exact_quantile_interpolates_like_numpy(spark, share):
     assert dict(result.collect()) == pytest.approx({key: np.quantile(group, share) for key, group in values.items()})
 
 
-def test_distinct_counts_skip_nulls(spark):
-    rows = frame(
-        spark, [("a", "x", 1), ("a", "x", 2), ("a", None, 2), ("b", None, None)], "key string, s string, n int"
-    )
-    assert sorted(distinct_counts(rows, "key", texts="s", numbers="n").collect()) == [("a", 1, 2), ("b", 0, 0)]
-
-
 def test_summary_keeps_a_column_without_values(spark):
     rows = frame(spark, [(1, None), (2, None), (9, None), (None, None)], "some int, none double")
-    assert sorted(summarize_columns(rows, rows.columns).collect()) == [
+    assert sorted(summarize(rows).collect()) == [
         ("none", None, None, None, 0),
         ("some", 2, 4, 9, 3),
     ]
 
 
-def test_first_per_key_keeps_the_nulls_of_the_first_row(spark):
-    rows = frame(spark, [("a", 2, "late"), ("a", 1, None), ("b", 3, "only")], "key string, line int, text string")
-    assert sorted(first_per_key(rows, ["key"], "line", "rows").collect()) == [("a", 1, None, 2), ("b", 3, "only", 1)]
-
+def test_a_sample_is_exact_repeatable_and_nested(spark, warehouse):
+    folder = warehouse(raw_orders=[order(str(number)) for number in range(600)])
 
-def test_a_sample_is_exact_repeatable_and_nested(skewed):
-    def draw(rows, size, seed=42):
-        return [row.place for row in draw_sample(rows, "place", size, seed).orderBy("draw_no").collect()]
+    def draw(size, seed=42):
+        rows = device_sample(spark, folder, Settings(seed=seed), size=size).orderBy("draw_no").collect()
+        return [int(row.device_id) for row in rows]
 
-    sample = draw(skewed, 200)
+    sample = draw(200)
     assert len(set(sample)) == 200
     assert 250 < np.mean(sample) < 350
-    assert draw(skewed.repartition(5), 50) == sample[:50]
-    assert draw(skewed, 50, seed=1) != sample[:50]
-    assert len(draw(skewed, 10_000)) == len(SKEWED)
+    assert draw(50) == sample[:50]
+    assert draw(50, seed=1) != sample[:50]
+    assert len(draw(10_000)) == 600
 
 
 def test_a_holdout_takes_its_share_of_each_class_rounded_half_up(spark):
@@ -153,3 +145,8 @@ def test_a_holdout_takes_its_share_of_each_class_rounded_half_up(spark):
 
 def test_a_stable_layout_forgets_the_input_order(skewed):
     assert stable_layout(skewed, "place").collect() == stable_layout(skewed.repartition(5, "weight"), "place").collect()
+
+
+def test_training_tasks_follow_the_setting_or_grow_with_the_rows(spark):
+    layouts = stable_layout(spark.range(100), "id"), stable_layout(spark.range(200_000), "id"), stable_layout(spark.range(100), "id", 7)
+    assert [layout.rdd.getNumPartitions() for layout in layouts] == [4, 10, 7]
