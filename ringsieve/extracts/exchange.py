@@ -88,7 +88,9 @@ def profile_csv_import(spark: SparkSession, data_dir: str, settings: Settings =
     parsers = {LONG: parse_whole_number, MONEY: parse_amount, DOUBLE: parse_real_number, TEXTS: parse_string_list}
     metrics = PROFILE_SCHEMA[1:]
     profile = (
-        cells.select(*(cleaned(name).alias(name) for name in cells.columns), F.monotonically_increasing_id().alias("line"))
+        cells.select(
+            *(cleaned(name).alias(name) for name in cells.columns), F.monotonically_increasing_id().alias("line")
+        )
         .where(F.col("device_id").isNotNull())
         .groupBy("device_id")
         .agg(F.min_by(F.struct(metrics.names), "line").alias("row"))

@@ -90,7 +90,9 @@ def device_order_metrics(spark: SparkSession, data_dir: str, settings: Settings
     orders = rows.select(*_KEYS, *_OUTCOME_COLUMNS).distinct()
     orders = lookup(orders, claims, "order_key", spread_by="order_no")
     orders = lookup(orders, ledger, "user_order_no", spread_by="order_no")
-    return orders.groupBy("device_id").agg(*_outcome_totals()).join(_distinct_counts(rows, _INTERVAL_COUNT), "device_id")
+    return (
+        orders.groupBy("device_id").agg(*_outcome_totals()).join(_distinct_counts(rows, _INTERVAL_COUNT), "device_id")
+    )
 
 
 def device_booking_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -157,14 +159,15 @@ def device_profile(spark: SparkSession, data_dir: str, period: Period = ALL_DATE
 
     party_sizes = tickets.select(_PASSENGER).distinct().groupBy("order_key").agg(F.count("*").alias("passenger_cnt"))
     by_key = party_sizes.join(paid_compensations(compensations, period), "order_key", "full")
-    priced = lookup(lookup(orders, by_key, "order_key", spread_by="order_no"), ledger, "user_order_no", "left", "order_no")
-    identities = _identity_counts_and_lists(identity_values(orders, tickets, pay_tools(payment_accounts, period), ledger))
+    priced = lookup(orders, by_key, "order_key", spread_by="order_no")
+    priced = lookup(priced, ledger, "user_order_no", spread_by="order_no")
+    identities = identity_values(orders, tickets, pay_tools(payment_accounts, period), ledger)
     # Left joins on unique keys drop out of the plan when a job uses none of their columns.
     return (
         priced.groupBy("device_id")
         .agg(*_outcome_totals(), *_booking_totals(), *_passenger_totals())
         .where(F.col("flight_total_order_cnt") > order_floor)
-        .join(identities, "device_id", "left")
+        .join(_identity_counts_and_lists(identities), "device_id", "left")
         .join(_distinct_counts(orders, _INTERVAL_COUNT | _CITY_COUNTS | _CONTACT_COUNTS), "device_id", "left")
         .select(PROFILE_SCHEMA.names)
     )

@@ -55,7 +55,9 @@ class PeriodGangs:
         """Take the communities with at least three devices as the gangs."""
         large = communities.groupBy("community").count().where(F.col("count") >= MIN_GANG_DEVICES)
         members = lookup(communities, large, "community", "left_semi")
-        return cls(materialize(members.select(F.col("community").cast("string").alias("gang"), "device_id")), rows, tickets)
+        return cls(
+            materialize(members.select(F.col("community").cast("string").alias("gang"), "device_id")), rows, tickets
+        )
 
 
 def timed_bookings(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
@@ -117,7 +119,8 @@ def gang_transitions(
 
     def store_transitions() -> DataFrame:
         closest_first = F.desc("fp_similarity"), F.desc("entity_jaccard"), "prev_gang", "cur_gang"
-        return store.snapshot("gang_transitions", settings.as_of).write(match_gangs(previous, current).sort(*closest_first))
+        transitions = match_gangs(previous, current).orderBy(*closest_first)
+        return store.snapshot("gang_transitions", settings.as_of).write(transitions)
 
     stored, *_ = together(
         spark,
@@ -144,8 +147,12 @@ def match_gangs(previous: PeriodGangs, current: PeriodGangs) -> DataFrame:
     spark = previous.members.sparkSession
     earlier_sizes = previous.members.groupBy("gang").count().toDF("prev_gang", "prev_devs")
     later_sizes = current.members.groupBy("gang").count().toDF("cur_gang", "cur_devs")
-    in_both = previous.members.toDF("prev_gang", "device_id").join(current.members.toDF("cur_gang", "device_id"), "device_id")
-    survivors = in_both.groupBy("prev_gang", "cur_gang").agg(F.count("*").alias("dev_survive"))
+    survivors = (
+        previous.members.withColumnRenamed("gang", "prev_gang")
+        .join(current.members.withColumnRenamed("gang", "cur_gang"), "device_id")
+        .groupBy("prev_gang", "cur_gang")
+        .agg(F.count("*").alias("dev_survive"))
+    )
     survival = F.col("dev_survive") / F.col("prev_devs")
     by_devices = (
         lookup(survivors, earlier_sizes, "prev_gang")

@@ -163,7 +163,7 @@ def find_components(edges: DataFrame) -> DataFrame:
 
 
 def detect_gangs(edges: DataFrame, resolution: float = 1.0, seed: int = 42) -> DataFrame:
-    """Every node with its gang, numbered from 0 by size and then by smallest device; under three nodes there is none."""
+    """Every node with its gang, numbered from 0 by size and then by smallest device. A gang needs three nodes."""
     graph = edges.select(F.concat(F.lit("device::"), "device_id"), "entity_node", "weight").toDF("src", "dst", "weight")
     nodes = modularity_communities(graph, resolution, seed).select(
         F.substring_index("node", "::", 1).alias("node_type"),
@@ -178,7 +178,9 @@ def detect_gangs(edges: DataFrame, resolution: float = 1.0, seed: int = 42) -> D
     )
     numbered = number_rows(gangs, [F.desc("community_size"), "first_device"], "community_id", start=0)
     is_high_risk = F.when(F.col("community_size") >= HIGH_RISK_GANG_NODES, 1).otherwise(0).alias("is_high_risk_gang")
-    return lookup(nodes, numbered, "community").select("node_type", "node", "community_id", "community_size", is_high_risk)
+    return lookup(nodes, numbered, "community").select(
+        "node_type", "node", "community_id", "community_size", is_high_risk
+    )
 
 
 def make_up() -> list[Column]:

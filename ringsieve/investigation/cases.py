@@ -63,7 +63,9 @@ def gang_risk_summary(
     )
 
     members = gang_devices(membership).toDF("device_id", "community")
-    gangs = membership.select(F.col("community_id").alias("community"), "community_size", "is_high_risk_gang").distinct()
+    gangs = (
+        membership.select(F.col("community_id").alias("community"), "community_size", "is_high_risk_gang").distinct()
+    )
     verdicts = (
         with_script_verdicts(spark, data_dir, members)
         .join(scores, "device_id", "left")
@@ -141,7 +143,9 @@ def gang_drilldown(
     ranks = rank_within(members, ["community"], [F.desc("pay_tool_cnt"), "device_id"], "device_rank", "device_cnt")
 
     held = materialize(graph.edges.select("device_id", "entity_node").join(devices.where(in_gang), "device_id"))
-    homes = nodes.where(~is_device).select(F.col("node").alias("entity_node"), "community", F.lit(True).alias("is_inner"))
+    homes = nodes.where(~is_device).select(
+        F.col("node").alias("entity_node"), "community", F.lit(True).alias("is_inner")
+    )
     holdings = held.groupBy("entity_node", "community").count().join(homes, ["entity_node", "community"], "left")
     # The profile lists at most 100 identities of each kind, which bounds a device's array.
     shared = F.sort_array(F.collect_list(F.when(F.col("count") > 1, F.col("entity_node"))))

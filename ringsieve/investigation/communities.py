@@ -268,7 +268,7 @@ def activity_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def device_activity(raw_orders: DataFrame, communities: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The timed orders of the devices of ``communities``: per device and date, and per device with its usual address."""
+    """The timed orders of the given devices: per device and date, and per device with its usual address."""
     rows = order_rows(raw_orders).where(F.col("create_time").isNotNull())
     orders = rows.select(
         "order_no",

@@ -68,11 +68,14 @@ def simple_paths(
 
 def _with_paths(requests: DataFrame, graph: IdentityGraph, max_paths: int, max_hops: int) -> DataFrame:
     """The resolved requests, each with its paths. Requests with the same ends are searched once."""
-    resolved = _resolve_values(requests, graph.nodes).withColumns({"source": F.col("a.node"), "target": F.col("b.node")})
+    resolved = _resolve_values(requests, graph.nodes).withColumns(
+        {"source": F.col("a.node"), "target": F.col("b.node")}
+    )
     questions = resolved.where(F.col("a.component") == F.col("b.component")).select("a.component", "source", "target")
     homes = graph.nodes.where(F.col("node_type") == "device").select(F.col("node").alias("src"), "component")
     edges = graph.edges.select("device_id", "entity_node").toDF("src", "dst").join(homes, "src")
-    return lookup(resolved, best_paths(edges, questions, max_paths, max_hops), ["source", "target"], "left", "request_id")
+    paths = best_paths(edges, questions, max_paths, max_hops)
+    return lookup(resolved, paths, ["source", "target"], spread_by="request_id")
 
 
 def _resolve_values(requests: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -109,7 +112,13 @@ def node_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         .join(smallest_values(around, ["node"], "neighbor", LISTED_NEIGHBORS, "neighbors"), "node")
     )
     return lookup(resolved, surroundings, "node", spread_by="request_id").select(
-        "request_id", F.col("node").isNotNull().alias("is_found"), "node", "node_type", "community", "degree", "neighbors"
+        "request_id",
+        F.col("node").isNotNull().alias("is_found"),
+        "node",
+        "node_type",
+        "community",
+        "degree",
+        "neighbors",
     )
 
 

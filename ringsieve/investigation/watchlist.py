@@ -75,7 +75,9 @@ def watchlist_rollup(spark: SparkSession, data_dir: str, settings: Settings = DE
         .withColumns({"total": F.lit("all"), "device": F.col("device_id")})
         .unpivot(matches.drop("community").columns, ["total", "community", "device"], *group)
     )
-    names = smallest_values(rows.select(*group, "entry_name").distinct(), group, "entry_name", LISTED_NAMES, "entry_names")
+    names = smallest_values(
+        rows.select(*group, "entry_name").distinct(), group, "entry_name", LISTED_NAMES, "entry_names"
+    )
     return (
         rows.groupBy(group)
         .agg(

@@ -102,7 +102,9 @@ def current_period_run(
         log.warning("the outputs of %s are held back because of: %s", settings.as_of, ", ".join(obstacles))
     else:
         folders = [(name, store.snapshot(name, settings.as_of).current_folder()) for name in PERIOD_STAGES]
-        store.snapshot("published_outputs", settings.as_of).write(small_frame(spark, folders, "output string, folder string"))
+        store.snapshot("published_outputs", settings.as_of).write(
+            small_frame(spark, folders, "output string, folder string")
+        )
     return journal.entries()
 
 

@@ -81,7 +81,9 @@ def population_stability(previous: DataFrame, current: DataFrame, features: Sequ
 
     cuts_below = F.when(F.col("value").isNotNull(), F.size(F.filter("cuts", lambda cut: cut < F.col("value"))))
     all_bins = Window.partitionBy("feature")
-    p, q = (F.greatest(F.try_divide(side, F.sum(side).over(all_bins)), F.lit(MIN_BIN_SHARE)) for side in ("prev", "cur"))
+    p, q = (
+        F.greatest(F.try_divide(side, F.sum(side).over(all_bins)), F.lit(MIN_BIN_SHARE)) for side in ("prev", "cur")
+    )
     indexes = (
         counts.join(F.broadcast(binning), "feature")
         .groupBy("feature", cuts_below.alias("bin"))

@@ -123,7 +123,9 @@ def _prepare(spark: SparkSession, data_dir: str, profile: DataFrame) -> Study:
     }
     # Single precision hides the order of the floating-point sums behind the features.
     vectors = [features.vector().cast("array<float>").cast("array<double>").alias(n) for n, features in sets.items()]
-    return Study(leakage, sets, materialize(devices.select("device_id", "soft_label", "soft_rule_cnt", "trainable", *vectors)))
+    return Study(
+        leakage, sets, materialize(devices.select("device_id", "soft_label", "soft_rule_cnt", "trainable", *vectors))
+    )
 
 
 def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -141,7 +143,9 @@ def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DE
     scored = _fit_and_score(study, trainable, trainable.where(~F.col("held_out")), list(study.feature_sets), settings)
 
     def judge(rows: DataFrame, models: Sequence[str]) -> DataFrame:
-        return ranking_metrics(rows, is_positive, [f"{model}_{name}" for model in models for name in study.feature_sets])
+        return ranking_metrics(
+            rows, is_positive, [f"{model}_{name}" for model in models for name in study.feature_sets]
+        )
 
     base_cnt, sequence_cnt = (len(features.names) for features in study.feature_sets.values())
     feature_set = F.substring_index("score_name", "_", -1)
@@ -171,7 +175,8 @@ def sequence_model_tiers(spark: SparkSession, data_dir: str, settings: Settings
 
 def _tiers(study: Study, settings: Settings) -> DataFrame:
     """Every device's four scores on the full feature set, their votes, its tier and a fused ``final_score``."""
-    scored = _fit_and_score(study, study.vectors, study.vectors.where(F.col("trainable")), ["sequence"], settings).select(
+    trainable = study.vectors.where(F.col("trainable"))
+    scored = _fit_and_score(study, study.vectors, trainable, ["sequence"], settings).select(
         "device_id",
         "soft_label",
         "soft_rule_cnt",
@@ -184,7 +189,9 @@ def _tiers(study: Study, settings: Settings) -> DataFrame:
     return (
         scored.withColumn("seq_vote", sum(vote.cast("int") for vote in votes))
         .withColumn("seq_risk_level", risk_level(F.col("seq_vote"), F.col("soft_rule_cnt"), high=3, medium=2))
-        .withColumn("final_score", (F.col("boost_score") + (F.col("iso_score") - lowest) / (highest - lowest + 1e-12)) / 2)
+        .withColumn(
+            "final_score", (F.col("boost_score") + (F.col("iso_score") - lowest) / (highest - lowest + 1e-12)) / 2
+        )
     )
 
 
@@ -233,7 +240,9 @@ def tier_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         .withColumn("changed", old != new)
     )
     cells = compared.groupBy(old, new).agg(F.count("*").alias("cell_device_cnt"))
-    migration = lookup(compared, cells, ["old_risk_level", "seq_risk_level"]).select(*compared.columns, "cell_device_cnt")
+    migration = (
+        lookup(compared, cells, ["old_risk_level", "seq_risk_level"]).select(*compared.columns, "cell_device_cnt")
+    )
 
     store = Store(spark, settings.output_dir)
     stored = store.snapshot("tier_migration", settings.as_of).write(migration)
@@ -309,11 +318,19 @@ def _fit_and_score(
     for features in feature_sets:
         fits |= {(name, features): partial(_regressor(name, features, settings).fit, training) for name in REGRESSORS}
         fits["isolation", features] = partial(
-            IsolationForest.fit, study.vectors, "device_id", features, settings.sizes.isolation_trees, seed=settings.seed
+            IsolationForest.fit,
+            study.vectors,
+            "device_id",
+            features,
+            settings.sizes.isolation_trees,
+            seed=settings.seed,
         )
     scored, scores = devices.withColumns({f"{name}_input": array_to_vector(name) for name in feature_sets}), []
     for (name, features), model in concurrently(devices.sparkSession, fits).items():
         column = f"{name}_{features}"
-        scored = model.transform(scored) if isinstance(model, Model) else scored.withColumn(column, model.score(features))
+        if isinstance(model, Model):
+            scored = model.transform(scored)
+        else:
+            scored = scored.withColumn(column, model.score(features))
         scores.append(F.least(F.greatest(column, F.lit(0)), F.lit(1)).alias(column))
     return materialize(scored.select(*devices.drop(*study.feature_sets).columns, *scores))

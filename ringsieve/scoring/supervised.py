@@ -64,7 +64,9 @@ def supervised_voter_scores(spark: SparkSession, data_dir: str, settings: Settin
         .score(devices)
         .join(split.select("device_id", "split_name"), "device_id", "left")
         .fillna("unlabelled", "split_name")
-        .select("device_id", "pseudo_label", "split_name", *(f"{n}_{kind}" for n in VOTERS for kind in ("prob", "pred")))
+        .select(
+            "device_id", "pseudo_label", "split_name", *(f"{n}_{kind}" for n in VOTERS for kind in ("prob", "pred"))
+        )
     )
 
     test = votes.where(F.col("split_name") == "test")
@@ -118,7 +120,12 @@ class Voters:
 
     @classmethod
     def fit(
-        cls, devices: DataFrame, split: DataFrame, features: FeatureList, settings: Settings, names: Sequence[str] = VOTERS
+        cls,
+        devices: DataFrame,
+        split: DataFrame,
+        features: FeatureList,
+        settings: Settings,
+        names: Sequence[str] = VOTERS,
     ) -> Voters:
         """Fit the named voters side by side on the training devices, both classes weighing the same, and save them."""
         spark = devices.sparkSession
@@ -144,7 +151,9 @@ class Voters:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, names: Sequence[str] = VOTERS) -> Voters:
         """The named voters that :meth:`fit` saved in ``folder``."""
-        kinds = {name: RandomForestClassificationModel if name == "forest" else GBTClassificationModel for name in names}
+        kinds = {
+            name: RandomForestClassificationModel if name == "forest" else GBTClassificationModel for name in names
+        }
         models = concurrently(spark, {name: partial(kind.load, f"{folder}/_{name}") for name, kind in kinds.items()})
         return cls(FeatureList.from_frame(spark.read.parquet(folder)), models, folder)
 

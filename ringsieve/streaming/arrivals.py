@@ -30,7 +30,13 @@ BURST_DEVICES = 3
 BOOKING_DAYS = 14
 
 # The rules that need no table but the orders.
-ORDER_RULES = ["is_short_refund_strong", "is_short_refund_weak", "is_machine_refund", "is_night_heavy", "is_multi_account"]
+ORDER_RULES = [
+    "is_short_refund_strong",
+    "is_short_refund_weak",
+    "is_machine_refund",
+    "is_night_heavy",
+    "is_multi_account",
+]
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
@@ -119,7 +125,8 @@ def stream_device_rules(
     )
     store = Store(spark, settings.output_dir)
     table = KeyedTable(spark, store.path("live_device_rules"), rules.schema.toDDL(), ["device_id"])
-    _run(rules.writeStream.outputMode("update").foreachBatch(partial(_upsert, table)), store, "live_device_rules", every)
+    writer = rules.writeStream.outputMode("update").foreachBatch(partial(_upsert, table))
+    _run(writer, store, "live_device_rules", every)
     return table.read()
 
 
@@ -190,7 +197,8 @@ def stream_shared_ip_bursts(
     )
     store = Store(spark, settings.output_dir)
     table = KeyedTable(spark, store.path("shared_ip_bursts"), bursts.schema.toDDL(), day)
-    _run(bursts.writeStream.outputMode("update").foreachBatch(partial(_upsert, table)), store, "shared_ip_bursts", every)
+    writer = bursts.writeStream.outputMode("update").foreachBatch(partial(_upsert, table))
+    _run(writer, store, "shared_ip_bursts", every)
     return table.read()
 
 
@@ -270,7 +278,9 @@ def _arriving_files(spark: SparkSession, data_dir: str, table: str, files_per_ba
     require_columns(table, spark.read.parquet(f"{data_dir}/{name}").columns, schema.names)
     # The file source takes folders and patterns, so a lone file is named by a pattern of one choice.
     pattern = f"{{{name}}}" if list_names(spark, f"{data_dir}/{name}") == [name] else name
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{data_dir}/{pattern}")
+    return (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{data_dir}/{pattern}")
+    )
 
 
 def _run(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> None:

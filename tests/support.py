@@ -49,7 +49,13 @@ def ticket(of, **columns):
 
 def claim(number, amount, status="pay_success", snapshot=DAY):
     """A compensation claim on the order ``number``."""
-    return {"order_no": number, "dt": snapshot, "compensation_status": status, "create_time": NOON, "total_amount": amount}
+    return {
+        "order_no": number,
+        "dt": snapshot,
+        "compensation_status": status,
+        "create_time": NOON,
+        "total_amount": amount,
+    }
 
 
 def payment(number, amount, operation="扣款", day=DAY):
@@ -65,7 +71,9 @@ def attempt(number, card=None, message=None):
 def ring_tables(cards_by_device, **columns):
     """Tables in which each device passes the screen with six orders and holds the given passenger cards."""
     orders = {device: [order(device, is_scalper="是", **columns) for _ in range(6)] for device in cards_by_device}
-    tickets = [ticket(orders[device][0], p_card_num=card) for device, cards in cards_by_device.items() for card in cards]
+    tickets = [
+        ticket(orders[device][0], p_card_num=card) for device, cards in cards_by_device.items() for card in cards
+    ]
     return {"raw_orders": [row for rows in orders.values() for row in rows], "tickets": tickets}
 
 

@@ -147,7 +147,10 @@ def test_the_profile_scans_the_orders_twice_and_drops_quiet_devices_first(spark,
 
     exported = profile_jobs.screened_profile(spark, folder, settings)
 
-    scans = [sum("FileScan" in line and "uid#" in line for line in plan_of(rows).splitlines()) for rows in [*spooled, exported]]
+    scans = [
+        sum("FileScan" in line and "uid#" in line for line in plan_of(rows).splitlines())
+        for rows in [*spooled, exported]
+    ]
     assert scans == [2, 0] and "SortAggregate" not in plan_of(spooled[0])
     assert {row.device_id for row in spooled[0].collect()} == {"busy"}
 
@@ -225,7 +228,9 @@ def test_devices_are_judged_on_the_whole_period_whichever_days_are_exported(spar
 
     assert export(last_day=date(2026, 6, 30)) + export(first_day=date(2026, 7, 1)) == days
     assert export(first_day=days[2], last_day=days[2]) == [days[2]]
-    assert sorted(row.dt for row in Store(spark, settings.output_dir).daily("order_event_export").read().collect()) == days
+    assert sorted(
+        row.dt for row in Store(spark, settings.output_dir).daily("order_event_export").read().collect()
+    ) == days
     with pytest.raises(ValueError, match="current period"):
         export(first_day=date(2026, 5, 28))
 
@@ -261,7 +266,9 @@ def test_the_bridge_picks_up_later_days_and_further_files_of_a_merged_day(spark,
     with caplog.at_level("INFO", "ringsieve.extracts"):
         for _ in range(2):
             assert sorted(orders.device_account_bridge_upsert(spark, folder, settings).collect()) == expected
-    assert [message for message in caplog.messages if "merged" in message] == ["merged the 6 order rows loaded in 2026-07"]
+    assert [message for message in caplog.messages if "merged" in message] == [
+        "merged the 6 order rows loaded in 2026-07"
+    ]
 
 
 def test_a_month_that_was_merged_but_not_recorded_counts_once(spark, warehouse, settings, monkeypatch):
@@ -273,4 +280,6 @@ def test_a_month_that_was_merged_but_not_recorded_counts_once(spark, warehouse,
         patch.setattr(Table, "write", stop)
         orders.device_account_bridge_upsert(spark, folder, settings)
 
-    assert orders.device_account_bridge_upsert(spark, folder, settings).collect() == [("device", "u", 1, NOON, NOON, DAY)]
+    assert orders.device_account_bridge_upsert(spark, folder, settings).collect() == [
+        ("device", "u", 1, NOON, NOON, DAY)
+    ]

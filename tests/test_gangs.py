@@ -33,7 +33,9 @@ def with_connected_rest(edges, communities):
 
 def test_identity_gangs_are_connected_numbered_and_of_high_modularity(spark, rough_dir, settings):
     edges = [(row["device_id"], row["entity_node"], row["weight"]) for row in by_sql(rough_dir, "identity_edges")]
-    nodes = keyed(declared("identity_gang_detection", identity.identity_gang_detection(spark, rough_dir, settings)), "node")
+    nodes = keyed(
+        declared("identity_gang_detection", identity.identity_gang_detection(spark, rough_dir, settings)), "node"
+    )
     gangs = partition_of((node, row["community_id"]) for node, row in nodes.items() if row["community_id"] is not None)
     communities = with_connected_rest(edges, gangs)
 
@@ -58,7 +60,9 @@ def test_the_scope_chooses_the_devices_and_leaves_the_full_run_alone(spark, ware
 
     assert sorted(row.node for row in members.collect()) == ["a", "card::x", "card::y"]
     assert (gang.device_cnt, gang.card_cnt, gang.risk_device_rate) == (1, 2, 1.0)
-    assert identity.identity_gang_detection(spark, folder, settings, scope="medium_high", tiers=tiers.limit(0)).isEmpty()
+    assert identity.identity_gang_detection(
+        spark, folder, settings, scope="medium_high", tiers=tiers.limit(0)
+    ).isEmpty()
     assert [store.latest(name).read().count() for name in ("identity_edges", "identity_gang_detection")] == [6, 5]
     assert store.latest("identity_gang_list").read().collect() == full_list
 
@@ -123,7 +127,9 @@ def test_tags_keep_the_analysts_notes_and_are_added_once(spark, warehouse, setti
 def test_tags_follow_a_ring_whose_name_changes_and_its_old_row_is_retired(spark, tmp_path, settings):
     def merge(devices, notes=(), **columns):
         tables = ring_tables(dict.fromkeys(devices, "xy"), **columns)
-        return tags.community_tag_upsert(spark, write_warehouse(tmp_path / devices, **tables, case_tags=notes), settings)
+        return tags.community_tag_upsert(
+            spark, write_warehouse(tmp_path / devices, **tables, case_tags=notes), settings
+        )
 
     first = merge("bc", [{"device_id": "b", "risk_tags": "manual"}], pay_time=NOON)
     assert first.collect() == [("b", 0, 0, 2, ["auto_pay", "manual"], 2)]
@@ -164,7 +170,9 @@ def test_options_outside_their_choices_are_refused(spark, warehouse):
 
 
 def test_an_absent_script_detector_marks_no_device(spark, warehouse, tmp_path):
-    verdicts = [{"device_id": device, "is_machine": verdict} for device, verdict in [("a", 0), ("a", 1), ("a", 1), ("b", 0)]]
+    verdicts = [
+        {"device_id": device, "is_machine": verdict} for device, verdict in [("a", 0), ("a", 1), ("a", 1), ("b", 0)]
+    ]
     listed = frame(spark, zip("abc"), "device_id string")
 
     def scripted(folder):
@@ -187,8 +195,14 @@ def test_the_merged_report_keeps_devices_without_gang_or_score(spark):
 def test_each_side_of_a_transition_gets_the_tier_of_its_own_period(spark, settings):
     store, schema = Store(spark, settings.output_dir), "device_id string, risk_level string"
     store.snapshot("device_risk_scoring", settings.as_of).write(frame(spark, [("a", "high")], schema))
-    store.snapshot("previous_period_tiers", settings.snapshot_date("prev")).write(frame(spark, [("a", "normal")], schema))
+    store.snapshot("previous_period_tiers", settings.snapshot_date("prev")).write(
+        frame(spark, [("a", "normal")], schema)
+    )
     rows = frame(spark, [("a", "cur"), ("a", "prev"), ("b", "cur")], "device_id string, side string")
 
-    assert [row.risk_level for row in sorted(devices.with_stored_tiers(rows, settings).collect())] == ["high", "normal", "unscored"]
+    assert [row.risk_level for row in sorted(devices.with_stored_tiers(rows, settings).collect())] == [
+        "high",
+        "normal",
+        "unscored",
+    ]
     assert dict(devices.with_stored_tiers(rows.drop("side"), settings).collect()) == {"a": "high", "b": "unscored"}

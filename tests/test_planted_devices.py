@@ -69,7 +69,9 @@ def test_the_report_puts_rings_together_and_above_the_harmless(spark, planted, q
     report = JOBS["merged_device_report"](spark, planted, quick_settings)
     devices = keyed(report)
     Store(spark, quick_settings.output_dir).snapshot("device_risk_scoring", quick_settings.as_of).write(report)
-    agreement = [Row(**row) for row in run("model_agreement", spark, planted, replace(quick_settings, from_stored=True))]
+    agreement = [
+        Row(**row) for row in run("model_agreement", spark, planted, replace(quick_settings, from_stored=True))
+    ]
 
     assert all(devices[f"scalper{n}"]["risk_level"] in ("high", "medium") for n in range(60))
     assert all(
@@ -83,7 +85,13 @@ def test_the_report_puts_rings_together_and_above_the_harmless(spark, planted, q
 
 def test_a_ring_is_followed_from_the_stored_report_to_its_case_file(spark, planted, quick_settings):
     stored = spark, planted, replace(quick_settings, from_stored=True)
-    for job in (device_risk_scoring, identity_components, identity_gang_detection, order_detail_export, arbitrage_device_tags):
+    for job in (
+        device_risk_scoring,
+        identity_components,
+        identity_gang_detection,
+        order_detail_export,
+        arbitrage_device_tags,
+    ):
         job(*stored)
     report = keyed(run("merged_device_report", *stored))
     ring, number = [f"scalper{n}" for n in range(5)], report["scalper0"]["community_id"]
@@ -93,7 +101,11 @@ def test_a_ring_is_followed_from_the_stored_report_to_its_case_file(spark, plant
 
     gang = gangs[number]
     assert sorted(row["comp_rank"] - row["community_id"] for row in gangs.values()) == [1] * 12
-    assert (gang["devices"], gang["is_high_risk_wide"], gang["risk_tags"]) == (ring, 1, ["amount_band"]) and "scalping" in gang["labels"]
+    assert (gang["devices"], gang["is_high_risk_wide"], gang["risk_tags"]) == (
+        ring,
+        1,
+        ["amount_band"],
+    ) and "scalping" in gang["labels"]
     assert gang["high_cnt"] == sum(report[name]["risk_level"] == "high" for name in ring) == 5 - gang["medium_cnt"]
     for total in [*VOTES.values(), "vote_anomaly_cnt", "rule_hit_cnt", "flight_total_order_cnt", "flight_scalper_cnt"]:
         assert gang[total] == sum(report[name][total] for name in ring)
@@ -103,17 +115,31 @@ def test_a_ring_is_followed_from_the_stored_report_to_its_case_file(spark, plant
     assert list(members) == ring
     for rank, (name, row) in enumerate(members.items(), 1):
         joint_days = min(days[name], sorted(days.values())[-2])
-        assert (row["device_rank"], row["risk_level"], row["badges"]) == (rank, report[name]["risk_level"], ["amount_band"])
-        assert (row["inner_degree"], row["active_day_cnt"], row["joint_day_cnt"]) == (days[name] + 2, days[name], joint_days)
-        assert row["shared_entities"] == sorted([f"card::card0-{day}" for day in range(joint_days)] + ["user::ring0-0", "user::ring0-1"])
+        assert (row["device_rank"], row["risk_level"], row["badges"]) == (
+            rank,
+            report[name]["risk_level"],
+            ["amount_band"],
+        )
+        assert (row["inner_degree"], row["active_day_cnt"], row["joint_day_cnt"]) == (
+            days[name] + 2,
+            days[name],
+            joint_days,
+        )
+        assert row["shared_entities"] == sorted(
+            [f"card::card0-{day}" for day in range(joint_days)] + ["user::ring0-0", "user::ring0-1"]
+        )
     store = Store(spark, quick_settings.output_dir)
-    assert store.latest("gang_drilldown_subgraphs_selected").read().count() == gang["community_size"] == max(days.values()) + 7
+    assert store.latest(
+        "gang_drilldown_subgraphs_selected"
+    ).read().count() == gang["community_size"] == max(days.values()) + 7
     assert store.latest("gang_drilldown_activity_selected").read().count() == sum(days.values())
 
 
 def test_sequence_tiers_fuse_the_scores_and_their_top_is_enriched(spark, planted, quick_settings):
     rows = run("sequence_model_tiers", spark, planted, quick_settings)
-    enrichment = {row[:2]: row for row in [Row(**row) for row in run("marker_enrichment", spark, planted, quick_settings)]}
+    enrichment = {
+        row[:2]: row for row in [Row(**row) for row in run("marker_enrichment", spark, planted, quick_settings)]
+    }
     isolation = np.array([row["iso_score"] for row in rows])
 
     for row, scaled in zip(rows, (isolation - isolation.min()) / np.ptp(isolation)):

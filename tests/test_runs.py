@@ -58,7 +58,10 @@ def test_a_stopped_run_resumes_is_held_back_and_feeds_later_runs(spark, sample_d
 
     monkeypatch.undo()
     later = replace(quick_settings, as_of=quick_settings.as_of + timedelta(days=30))
-    counts = {row["stage"]: row["row_cnt"] for row in declared("current_period_run", runs.current_period_run(spark, sample_dir, later))}
+    counts = {
+        row["stage"]: row["row_cnt"]
+        for row in declared("current_period_run", runs.current_period_run(spark, sample_dir, later))
+    }
     communities = store.latest("identity_components").read().select("community").dropna().distinct()
     assert counts["community_tag_upsert"] == communities.count()
     assert store.snapshot_dates("community_tag_upsert") == [quick_settings.as_of, later.as_of]

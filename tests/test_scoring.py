@@ -94,7 +94,9 @@ def test_the_classifiers_rank_held_out_devices_well(spark, production, sample_di
 
 def test_saved_classifiers_score_alike_and_carry_over_to_another_period(spark, production, sample_dir):
     voters = Voters.load(spark, production.latest("models/boost_leaf_forest").current_folder())
-    rescored = voters.score(assess(production.latest("device_profile_export").read())).select("device_id", *PROBABILITIES)
+    rescored = (
+        voters.score(assess(production.latest("device_profile_export").read())).select("device_id", *PROBABILITIES)
+    )
     earlier = voters.score(assess(screened_profile(spark, sample_dir, Settings(), "prev"))).where("pseudo_label >= 0")
 
     assert keyed(rescored) == keyed(production.latest("device_risk_scoring").read().select(*rescored.columns))
@@ -206,7 +208,10 @@ def test_the_sequence_study_sees_no_leaking_feature_and_every_tree_splits(spark,
 
 
 def test_tier_migration_compares_both_scorers(spark, sample_dir, quick_settings):
-    rows = [Row(**row) for row in declared("tier_migration", sequence_study.tier_migration(spark, sample_dir, quick_settings))]
+    rows = [
+        Row(**row)
+        for row in declared("tier_migration", sequence_study.tier_migration(spark, sample_dir, quick_settings))
+    ]
     moves = Counter((row.old_risk_level, row.seq_risk_level) for row in rows)
     totals = Store(spark, quick_settings.output_dir).latest("tier_migration_totals").read().first()
 

@@ -9,7 +9,19 @@ from pyspark.errors import StreamingQueryException
 
 from ringsieve.sources.store import KeyedTable
 from ringsieve.streaming import arrivals
-from tests.support import DAY, NOON, as_table, assert_same_rows, by_sql, configured, declared, deliver, order, payment, records
+from tests.support import (
+    DAY,
+    NOON,
+    as_table,
+    assert_same_rows,
+    by_sql,
+    configured,
+    declared,
+    deliver,
+    order,
+    payment,
+    records,
+)
 
 STREAMS = [
     arrivals.stream_order_landing,
@@ -81,7 +93,9 @@ def test_a_batch_reads_only_the_weeks_near_its_own_dates(spark, warehouse, setti
     requests = [order(order_no=str(week), refund_apply_time=NOON - timedelta(weeks=week)) for week in range(12)]
     folder = warehouse(raw_orders=requests)
     arrivals.stream_refund_ledger_match(spark, folder, settings)
-    deliver(folder, "payments", as_table("payments", [payment("0", -1, "退款"), payment("x", -1, "退款", datetime.max.date())]))
+    deliver(
+        folder, "payments", as_table("payments", [payment("0", -1, "退款"), payment("x", -1, "退款", datetime.max.date())])
+    )
     read, files = KeyedTable.read, []
 
     def read_and_record(table, partitions=None):

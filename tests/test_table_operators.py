@@ -148,5 +148,9 @@ def test_a_stable_layout_forgets_the_input_order(skewed):
 
 
 def test_training_tasks_follow_the_setting_or_grow_with_the_rows(spark):
-    layouts = stable_layout(spark.range(100), "id"), stable_layout(spark.range(200_000), "id"), stable_layout(spark.range(100), "id", 7)
+    layouts = (
+        stable_layout(spark.range(100), "id"),
+        stable_layout(spark.range(200_000), "id"),
+        stable_layout(spark.range(100), "id", 7),
+    )
     assert [layout.rdd.getNumPartitions() for layout in layouts] == [4, 10, 7]

@@ -24,9 +24,13 @@ def profile_of(spark, cases):
     """One device per case, numbered from 0: a harmless one with 20 orders, but for the metrics that the case gives."""
     rows = []
     for number, metrics in enumerate(cases):
-        given = {f"flight_{name}": value for name, value in (HARMLESS | metrics).items()} | {"device_id": f"{number:02d}"}
+        given = (
+            {f"flight_{name}": value for name, value in (HARMLESS | metrics).items()} | {"device_id": f"{number:02d}"}
+        )
         values = [(field, given.get(field.name, 0 if field.dataType == LONG else None)) for field in PROFILE_SCHEMA]
-        rows.append([Decimal(str(value)) if field.dataType == MONEY and value is not None else value for field, value in values])
+        rows.append(
+            [Decimal(str(value)) if field.dataType == MONEY and value is not None else value for field, value in values]
+        )
     return frame(spark, rows, PROFILE_SCHEMA.toDDL())
 
 
@@ -47,7 +51,9 @@ def test_each_rule_starts_at_its_threshold(spark):
         ({"distinct_pay_tool_cnt": 3, "uid_distinct_card_num_cnt": 5}, ["is_multi_pay_tool", "is_multi_passenger"]),
     ]
     rows = sorted(assess(profile_of(spark, [metrics for metrics, _ in cases])).collect())
-    assert [([rule for rule in RULES if row[rule]], row.rule_hit_cnt) for row in rows] == [(hit, len(hit)) for _, hit in cases]
+    assert [([rule for rule in RULES if row[rule]], row.rule_hit_cnt) for row in rows] == [
+        (hit, len(hit)) for _, hit in cases
+    ]
 
 
 def test_pseudo_labels_are_given_only_where_little_doubt_is_left(spark):
@@ -77,9 +83,17 @@ def test_pseudo_labels_are_given_only_where_little_doubt_is_left(spark):
 
 
 def test_soft_labels_add_up_the_evidence(spark):
-    refund, cards, accounts = {"min_refund_pay_interval_sec": 1}, {"uid_distinct_card_num_cnt": 5}, {"distinct_user_id_cnt": 2}
+    refund, cards, accounts = (
+        {"min_refund_pay_interval_sec": 1}, {"uid_distinct_card_num_cnt": 5}, {"distinct_user_id_cnt": 2}
+    )
     tools, scalper = {"distinct_pay_tool_cnt": 3}, {"scalper_cnt": 1}
-    cases = [{}, refund, cards | accounts | tools, cards | accounts | scalper, refund | cards | accounts | tools | scalper]
+    cases = [
+        {},
+        refund,
+        cards | accounts | tools,
+        cards | accounts | scalper,
+        refund | cards | accounts | tools | scalper,
+    ]
     rows = sorted(assess(profile_of(spark, cases)).collect())
     assert [(row.soft_label, row.soft_rule_cnt, row.trainable) for row in rows] == [
         (0, 0, True),
@@ -91,8 +105,16 @@ def test_soft_labels_add_up_the_evidence(spark):
 
 
 def test_rates_divide_by_orders_or_by_the_money_paid(spark):
-    counts = ["refund_order", "cancel_order", "gq_order", "ticket_success_order", "voucher_order", "scalper", "intercept"]
-    counts += ["distinct_user_id", "distinct_pay_tool", "distinct_ip", "uid_distinct_card_num", "uid_distinct_passenger_mobile"]
+    counts = [
+        "refund_order", "cancel_order", "gq_order", "ticket_success_order", "voucher_order", "scalper", "intercept"
+    ]
+    counts += [
+        "distinct_user_id",
+        "distinct_pay_tool",
+        "distinct_ip",
+        "uid_distinct_card_num",
+        "uid_distinct_passenger_mobile",
+    ]
     money = {"refund_amount": -50, "comp_total_amount": 20, "pay_ok_order_amount": 200, "pay_ok_order_cnt": 8}
     unpaid = {"min_refund_pay_interval_sec": 5, "refund_amount": 1, "pay_ok_order_amount": 0}
     cases = [{f"{name}_cnt": number for number, name in enumerate(counts, 1)} | money, unpaid]
@@ -124,7 +146,11 @@ def test_the_screens_count_signals_from_their_thresholds(spark):
     # The metrics, whether the loose screen keeps the device, and the tight screen's core and total signals.
     cases = [
         ({"comp_total_amount": 0, "min_refund_pay_interval_sec": 3601, "uid_distinct_card_num_cnt": 4}, False, None),
-        ({"distinct_pay_tool_cnt": 2, "night_order_cnt": 5, "refund_order_cnt": 10, "cancel_order_cnt": 10}, False, None),
+        (
+            {"distinct_pay_tool_cnt": 2, "night_order_cnt": 5, "refund_order_cnt": 10, "cancel_order_cnt": 10},
+            False,
+            None,
+        ),
         ({"scalper_cnt": 1, "total_order_cnt": 5}, False, None),
         ({"scalper_cnt": 1, "total_order_cnt": 6}, True, (1, 1)),
         ({"comp_total_amount": 0.01}, True, (1, 1)),
@@ -157,9 +183,14 @@ def test_transitions_are_classed_on_scores_rounded_to_three_decimals(spark):
 
 
 def test_kinds_of_abuse_start_above_their_thresholds(spark):
-    usual = {"users": 100, "cards": 100, "multi": 0, "scalped": 0, "vouchers": 0, "paid": 1000, "comp": 0.0, "refund": 0.0}
+    usual = {
+        "users": 100, "cards": 100, "multi": 0, "scalped": 0, "vouchers": 0, "paid": 1000, "comp": 0.0, "refund": 0.0
+    }
     cases = [
-        ({"users": 300, "cards": 1000, "multi": 100, "scalped": 50, "vouchers": 50, "comp": 0.3, "refund": 0.3}, ["unclassified"]),
+        (
+            {"users": 300, "cards": 1000, "multi": 100, "scalped": 50, "vouchers": 50, "comp": 0.3, "refund": 0.3},
+            ["unclassified"],
+        ),
         ({"users": 301, "multi": 30, "comp": 0.1, "refund": 0.9, "vouchers": 9, "paid": 0}, ["unclassified"]),
         ({"users": 301, "multi": 31, "comp": 0.301}, ["identity_pool", "compensation_fraud"]),
         ({"cards": 1001, "multi": 31, "scalped": 51}, ["identity_pool", "scalping"]),
@@ -168,15 +199,22 @@ def test_kinds_of_abuse_start_above_their_thresholds(spark):
     schema = """community int, device_cnt long, flight_total_order_cnt long, flight_distinct_user_id_cnt long,
         flight_uid_distinct_card_num_cnt long, is_multi_account long, flight_scalper_cnt long, flight_voucher_sum long,
         flight_pay_ok_order_amount long, mean_comp_amount_rate double, mean_refund_rate double"""
-    totals = frame(spark, [(number, 100, 100, *(usual | case).values()) for number, (case, _) in enumerate(cases)], schema)
+    totals = frame(
+        spark, [(number, 100, 100, *(usual | case).values()) for number, (case, _) in enumerate(cases)], schema
+    )
     assert [row.labels for row in sorted(with_abuse_labels(totals).collect())] == [labels for _, labels in cases]
 
 
 def test_one_device_earns_the_arbitrage_tag_and_two_the_others(spark):
     rows = [("a", "one", True, True, True), ("b", "two", False, True, True), ("c", "two", False, True, True)]
-    devices = frame(spark, rows, "device_id string, community string, tag_arbitrage boolean, tag_amount_band boolean, tag_auto_pay boolean")
+    devices = frame(
+        spark,
+        rows,
+        "device_id string, community string, tag_arbitrage boolean, tag_amount_band boolean, tag_auto_pay boolean",
+    )
     known = frame(spark, [("two", "auto_pay"), ("two", None)], "community string, tag string")
-    assert sorted(community_tags(devices.select("device_id", "community"), devices.drop("community"), known).collect()) == [
+    tags = community_tags(devices.select("device_id", "community"), devices.drop("community"), known)
+    assert sorted(tags.collect()) == [
         ("one", 1, 1, 1, ["arbitrage"], 1),
         ("two", 0, 2, 2, ["amount_band", "auto_pay"], 2),
     ]
@@ -190,10 +228,18 @@ def test_every_quality_check_passes_at_its_limit_and_fails_beyond(spark, healthy
     nodes = [("device", name, "a" if name < "c" else "c") for name in detail_orders]
     nodes += [("device", f"loner{number}", None) for number in range(2 if healthy else 3)] + [("card", "card::x", None)]
     requests = {"a": 3, "c": int(healthy)}
-    detail = [(name, 39 if n else None, NOON if n < requests.get(name, 0) else None) for name, size in detail_orders.items() for n in range(size)]
+    detail = [
+        (name, 39 if n else None, NOON if n < requests.get(name, 0) else None)
+        for name, size in detail_orders.items()
+        for n in range(size)
+    ]
 
     report = quality_checks(
-        frame(spark, profile, "device_id string, flight_total_order_cnt long, flight_refund_order_cnt long, flight_refund_amount long"),
+        frame(
+            spark,
+            profile,
+            "device_id string, flight_total_order_cnt long, flight_refund_order_cnt long, flight_refund_amount long",
+        ),
         frame(spark, nodes, "node_type string, node string, community string"),
         frame(spark, [*detail, ("loner0", 1, NOON)], "device_id string, status int, refund_apply_time timestamp_ntz"),
         frame(spark, [("a", "x|短时批量退款"), ("d", "短时批量退款"), ("b", "other")], "device_id string, risk_tags string"),

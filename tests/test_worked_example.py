@@ -43,7 +43,9 @@ def town(spark, tmp_path_factory):
     Devices a, b and c hold ten nodes between them, d holds three and e two. All book P→Q six times for 100,
     except d and e, who book other routes. Device f is too quiet for the profile.
     """
-    tables = ring_tables({"a": ["1", " 1", "2", "3"], "b": "145", "c": "16", "d": "89", "e": "0"}, total_price=100, pay_ok=1)
+    tables = ring_tables(
+        {"a": ["1", " 1", "2", "3"], "b": "145", "c": "16", "d": "89", "e": "0"}, total_price=100, pay_ok=1
+    )
     orders = {name: tables["raw_orders"][6 * number : 6 * number + 6] for number, name in enumerate("abcde")}
     for name, rows in orders.items():
         for row in rows:
@@ -62,7 +64,10 @@ def town(spark, tmp_path_factory):
         payments=[payment(orders["a"][0]["order_no"], -40, "退款")],
         compensations=[claim(orders["c"][0]["order_no"], 30), claim(orders["d"][0]["order_no"], 300)],
         ip_watchlist=[{"entry_no": number, "entry_name": name, "ip": ip} for number, (name, ip) in enumerate(sheet)],
-        lookup_requests=[{"request_id": number, "request_kind": kind, "value_a": value, "page_no": page} for number, (kind, value, page) in enumerate(asked)],
+        lookup_requests=[
+            {"request_id": number, "request_kind": kind, "value_a": value, "page_no": page}
+            for number, (kind, value, page) in enumerate(asked)
+        ],
         machine_flags=[{"device_id": "b", "is_machine": 1}],
         case_tags=[{"device_id": "d", "risk_tags": "manual"}],
     )
@@ -100,11 +105,25 @@ def test_a_subgraph_ranks_nodes_by_degree(town):
 
 def test_community_totals_rankings_and_labels(town):
     ring, lone = keyed(JOBS["community_metrics"](*town).orderBy("community"), "community").values()
-    shown = ["comp_rank", "device_cnt", "flight_total_order_cnt", "flight_uid_distinct_card_num_cnt", "flight_refund_amount"]
-    shown += ["flight_comp_total_amount", "rule_hit_cnt", "mean_refund_rate", "mean_comp_amount_rate", "mean_refund_interval_sec"]
+    shown = [
+        "comp_rank",
+        "device_cnt",
+        "flight_total_order_cnt",
+        "flight_uid_distinct_card_num_cnt",
+        "flight_refund_amount",
+    ]
+    shown += [
+        "flight_comp_total_amount",
+        "rule_hit_cnt",
+        "mean_refund_rate",
+        "mean_comp_amount_rate",
+        "mean_refund_interval_sec",
+    ]
     assert [ring[name] for name in shown] == [2, 3, 18, 9, -40, 30, 1, pytest.approx(1 / 18), 0.05, 60]
     assert [lone[name] for name in shown] == [1, 1, 6, 2, 0, 300, 0, 0, 0.5, 0]
-    assert dict(JOBS["community_metrics"](*town, by="order").select("community", "order_rank").collect()) == {"a": 1, "d": 2}
+    assert dict(
+        JOBS["community_metrics"](*town, by="order").select("community", "order_rank").collect()
+    ) == {"a": 1, "d": 2}
     assert [(row[0], row[1], row[-2], row[-1]) for row in rows_of("community_behavior_analysis", *town)] == [
         ("a", ["scalping"], -40, ["amount_band"]),
         ("d", ["scalping", "compensation_fraud"], 0, ["manual"]),
@@ -113,7 +132,9 @@ def test_community_totals_rankings_and_labels(town):
 
 def test_leading_devices_put_missing_amounts_last_and_break_ties_by_id(town):
     leaders = [row for row in rows_of("community_top_devices", *town) if row[0] == "a"]
-    order_by = {key: "".join(row[3] for row in leaders if row[1] == key) for key in ("comp", "refund", "order", "pay_tool")}
+    order_by = {
+        key: "".join(row[3] for row in leaders if row[1] == key) for key in ("comp", "refund", "order", "pay_tool")
+    }
     assert order_by == {"comp": "cab", "refund": "bca", "order": "abc", "pay_tool": "abc"}
 
 
@@ -139,8 +160,13 @@ def test_lookups_answer_typed_values_and_devices(town):
 def test_a_page_holds_fifty_orders_of_one_period(spark, warehouse):
     rows = [order(order_no=f"{n:02d}", create_time=after(-n)) for n in range(52)] + [order(order_no="old", dt=EARLIER)]
     asked = [(None, 2), ("prev", None), ("cur", 3)]
-    requests = [{"request_id": n, "request_kind": "device", "value_a": "device", "period_name": period, "page_no": page} for n, (period, page) in enumerate(asked)]
-    folder = warehouse(raw_orders=rows, tickets=[ticket(rows[0], p_card_num=card) for card in "fedcba"], lookup_requests=requests)
+    requests = [
+        {"request_id": n, "request_kind": "device", "value_a": "device", "period_name": period, "page_no": page}
+        for n, (period, page) in enumerate(asked)
+    ]
+    folder = warehouse(
+        raw_orders=rows, tickets=[ticket(rows[0], p_card_num=card) for card in "fedcba"], lookup_requests=requests
+    )
     assert [(*row[:3], row[4], row[-2]) for row in rows_of("device_order_pages", spark, folder)] == [
         (0, 51, 52, "01", None),
         (0, 52, 52, "00", list("abcde")),
@@ -212,12 +238,21 @@ def test_a_missing_output_stays_missing_and_fails_the_checks_that_need_it(spark,
 
 def test_delays_keep_their_sign_except_for_refunds(spark, warehouse):
     times = [(10, 20, 610), (-4, None, 596.5), (30, 50, 29)]
-    rows = [order(pay_time=after(pay), ticket_time=issued and after(issued), refund_apply_time=after(asked)) for pay, issued, asked in times]
-    assert rows_of("lifecycle_intervals", spark, warehouse(raw_orders=rows)) == [("device", 10, -4, 15, 2, 600.25, 600, 1, 0.5)]
+    rows = [
+        order(pay_time=after(pay), ticket_time=issued and after(issued), refund_apply_time=after(asked))
+        for pay, issued, asked in times
+    ]
+    assert rows_of("lifecycle_intervals", spark, warehouse(raw_orders=rows)) == [
+        ("device", 10, -4, 15, 2, 600.25, 600, 1, 0.5)
+    ]
 
 
 def test_an_address_of_five_devices_is_a_gang_address(spark, warehouse):
-    rows = [order(name, ip="5.5.5.5") for name in "aabcde"] + [order(name, ip="4.4.4.4") for name in "abcz"] + [order("a", ip="-")]
+    rows = (
+        [order(name, ip="5.5.5.5") for name in "aabcde"]
+        + [order(name, ip="4.4.4.4") for name in "abcz"]
+        + [order("a", ip="-")]
+    )
     sharing = rows_of("ip_sharing", spark, warehouse(raw_orders=rows))
     assert (sharing[0], sharing[-1]) == (("a", 2, 0.5, 5, 14 / 3, 1, 0.5), ("z", 1, 1, 4, 4, None, None))
 
@@ -225,7 +260,10 @@ def test_an_address_of_five_devices_is_a_gang_address(spark, warehouse):
 def test_each_device_tag_starts_at_its_threshold(spark, warehouse, settings):
     def refunds(name, fast=0, slow=0, kept=0):
         delays = [60] * fast + [7200] * slow + [None] * kept
-        return [order(name, total_price=100, pay_time=after(9), refund_apply_time=delay and after(delay)) for delay in delays]
+        return [
+            order(name, total_price=100, pay_time=after(9), refund_apply_time=delay and after(delay))
+            for delay in delays
+        ]
 
     rows = refunds("two fast", fast=2, kept=9) + refunds("one fast", fast=1) + refunds("half of ten", slow=5, kept=5)
     rows += refunds("under half", slow=5, kept=6) + refunds("only four", slow=4)
@@ -233,7 +271,9 @@ def test_each_device_tag_starts_at_its_threshold(spark, warehouse, settings):
     rows += [order(name, pay_time=NOON, total_price=500) for name in ["thrice"] * 3 + ["twice"] * 2 + ["once"]]
     ring = frame(spark, [(name, 1) for name in ("thrice", "twice", "once")], "device_id string, community long")
 
-    tags = rows_of("arbitrage_device_tags", spark, warehouse(raw_orders=rows, payments=ledger), settings, communities=ring)
+    tags = rows_of(
+        "arbitrage_device_tags", spark, warehouse(raw_orders=rows, payments=ledger), settings, communities=ring
+    )
 
     assert {row[0]: row[-3:] for row in tags if any(row[-3:])} == {
         "two fast": (True, False, False),
@@ -282,7 +322,9 @@ def test_a_gang_that_swaps_devices_continues_and_one_that_vanishes_escapes(spark
     arguments = spark, warehouse(**{name: earlier[name] + later[name] for name in earlier}), settings
 
     assert rows_of("shared_entity_pairs", *arguments) == [(*pair, 2) for pair in ("ab", "ac", "bc", "pq", "pr", "qr")]
-    assert rows_of("gang_transitions", *arguments, transition="continued") == [("a", "a", 3, 3, 1, 1 / 3, 2 / 3, 0.4, "continued")]
+    assert rows_of("gang_transitions", *arguments, transition="continued") == [
+        ("a", "a", 3, 3, 1, 1 / 3, 2 / 3, 0.4, "continued")
+    ]
     assert [row[2:] for row in rows_of("transition_members", *arguments)] == [
         (side, name, name == "a", 6, 0, 0) for side, names in (("cur", "axy"), ("prev", "abc")) for name in names
     ]
@@ -293,13 +335,19 @@ def test_a_gang_that_swaps_devices_continues_and_one_that_vanishes_escapes(spark
 def test_earlier_tiers_are_judged_by_cases_and_later_compensation(spark, warehouse, settings):
     tiers = [("a", 2, 2, "high"), ("b", 2, 2, "high"), ("c", 1, 0, "suspected"), ("d", 0, 0, "normal")]
     schema = "device_id string, rule_hit_cnt int, vote_anomaly_cnt int, risk_level string"
-    Store(spark, settings.output_dir).snapshot("previous_period_tiers", date(2026, 5, 29)).write(frame(spark, tiers, schema))
+    Store(spark, settings.output_dir).snapshot("previous_period_tiers", date(2026, 5, 29)).write(
+        frame(spark, tiers, schema)
+    )
     folder = warehouse(
         raw_orders=[order("a", order_no="1", status=39), order("d", order_no="2")],
         compensations=[claim("1", 30), claim("2", 10)],
-        case_tags=[{"device_id": name, "risk_tags": note} for name, note in [("a", "x"), ("a", "y"), ("b", " 未命中|"), ("c", "x")]],
+        case_tags=[
+            {"device_id": name, "risk_tags": note}
+            for name, note in [("a", "x"), ("a", "y"), ("b", " 未命中|"), ("c", "x")]
+        ],
     )
-    assert [row[3:] for row in rows_of("tier_outcome_backtest", spark, folder, replace(settings, from_stored=True))] == [
+    judged = rows_of("tier_outcome_backtest", spark, folder, replace(settings, from_stored=True))
+    assert [row[3:] for row in judged] == [
         ("high", 1, 1, 30, True, 0.5, 0.5, 0.5, 0.75),
         ("high", 0, 0, 0, False, 0.5, 0.5, 0.5, 0.75),
         ("suspected", 0, 0, 0, True, 2 / 3, 1, 0.5, 0.75),
@@ -321,16 +369,33 @@ def test_devices_are_screened_and_totalled_across_business_lines(spark, warehous
     }
     cells = [("hotel", name, 100, {name: risky}) for name, (risky, _) in limits.items()]
     cells += [("hotel", "harmless", 100, {name: harmless for name, (_, harmless) in limits.items()})]
-    cells += [(line, "at the floors", floor, {"scalper_cnt": "1"}) for line, floor in (("hotel", 3), ("ticket", 3), ("travel", 2))]
-    cells += [(line, "device", floor + 1, {"user_ids": "[u,v]"}) for line, floor in (("hotel", 3), ("ticket", 3), ("travel", 2))]
+    cells += [
+        (line, "at the floors", floor, {"scalper_cnt": "1"})
+        for line, floor in (("hotel", 3), ("ticket", 3), ("travel", 2))
+    ]
+    cells += [
+        (line, "device", floor + 1, {"user_ids": "[u,v]"})
+        for line, floor in (("hotel", 3), ("ticket", 3), ("travel", 2))
+    ]
     files = [
-        {"row_id": number, "file_name": f"26.08.27_{line}.csv", "device_id": name, "total_order_cnt": str(orders), **more}
+        {
+            "row_id": number,
+            "file_name": f"26.08.27_{line}.csv",
+            "device_id": name,
+            "total_order_cnt": str(orders),
+            **more,
+        }
         for number, (line, name, orders, more) in enumerate(cells)
     ]
-    folder = warehouse(line_exports=files, raw_orders=[order(user_id="u", status=39 if n else 1, pay_ok=1, total_price=5) for n in range(6)])
+    folder = warehouse(
+        line_exports=files,
+        raw_orders=[order(user_id="u", status=39 if n else 1, pay_ok=1, total_price=5) for n in range(6)],
+    )
 
     assert rows_of("prescreen_cross_line", spark, folder, settings) == sorted(
-        [(name, ["hotel"], ["hotel"]) for name in limits] + [("device", ["flight", "hotel", "ticket", "travel"], ["flight"])]
+        [(name, ["hotel"], ["hotel"]) for name in limits] + [
+            ("device", ["flight", "hotel", "ticket", "travel"], ["flight"])
+        ]
     )
     assert rows_of("cross_line_risk", spark, folder)[-1] == ("device", 4, 17, 5, 30, 0, 5 / 17, 0, 2, 0)
 
