@@ -135,7 +135,9 @@ def group_near_copies(
     classes = spool(rows.groupBy("bits").agg(F.min("row.doc_id").alias("first_id")))
 
     links = link_fingerprints(classes.select("bits"), max_distance)
-    components = connected_components(links.select(*[F.printf(F.lit("%016x"), end).alias(end) for end in links.columns]))
+    components = connected_components(
+        links.select(*[F.printf(F.lit("%016x"), end).alias(end) for end in links.columns])
+    )
     members = (
         classes.withColumn("fingerprint", F.printf(F.lit("%016x"), "bits"))
         .join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -174,7 +176,9 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_BIT_DISTANCE, strip_rows: int = 1024) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int = MAX_BIT_DISTANCE, strip_rows: int = 1024
+) -> DataFrame:
     """``(src, dst)`` links that connect the distinct ``bits`` just as all pairs within ``max_distance`` bits would.
 
     Fingerprints that share one of their :func:`golay_keys` are brought together and verified. A crowded key is

@@ -72,7 +72,9 @@ def is_held_out(doc_id: Column) -> Column:
 def text_features(text: str | None) -> set[str]:
     """A whole text's lower-cased words (``word$``), their stems (``wor``), and stems of several words (``wor+``)."""
     words = set(_WORD.findall((text or "").lower()))
-    stems = Counter([word[:length] for word in words for length in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1))])
+    stems = Counter(
+        [word[:length] for word in words for length in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1))]
+    )
     return {*stems, *[stem + "+" for stem, count in stems.items() if count > 1], *[word + "$" for word in words]}
 
 

@@ -53,7 +53,11 @@ def test_the_counterfactual_penalty_clears_neutral_mentions_and_keeps_insults(sp
 
 def test_counterfactuals_swap_whole_terms_within_their_row():
     terms = [("some", "red", "blue"), ("person", "cook")]
-    assert counterfactuals("A RED, redder cook", terms) == ["a some redder cook", "a blue redder cook", "a red redder person"]
+    assert counterfactuals("A RED, redder cook", terms) == [
+        "a some redder cook",
+        "a blue redder cook",
+        "a red redder person",
+    ]
     assert counterfactuals("some person", terms) == []
 
 

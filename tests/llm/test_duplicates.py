@@ -96,14 +96,20 @@ def test_fingerprints_within_four_bits_always_share_a_key(errors):
 def test_a_crowd_is_linked_exactly_whether_or_not_it_is_tiled(spark, distance, strip_rows):
     draw = random.Random(4)
     centre = draw.getrandbits(64)
-    values = {(centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 6)))) - 2**63 for _ in range(500)}
-    links = link_fingerprints(spark.createDataFrame([(v,) for v in values], "bits long"), distance, strip_rows).collect()
+    values = {
+        (centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 6)))) - 2**63 for _ in range(500)
+    }
+    links = (
+        link_fingerprints(spark.createDataFrame([(v,) for v in values], "bits long"), distance, strip_rows).collect()
+    )
     assert groups_of(values, links) == groups_of(values, close_pairs(values, distance))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (None, "a b"), (2, "other"), (None, "lone"), (7, None), (8, "")]
-    documents = spark.createDataFrame([(*row, "x", "y") for row in rows], "doc_id long, text string, identity string, row string")
+    documents = spark.createDataFrame(
+        [(*row, "x", "y") for row in rows], "doc_id long, text string, identity string, row string"
+    )
     wanted = [(2, "A  b"), (2, "other"), (None, "lone"), (7, None)]
     assert Counter(map(tuple, drop_near_copies(documents).collect())) == Counter((*row, "x", "y") for row in wanted)
     with pytest.raises(ValueError, match="0 to 4 bits"):

@@ -60,7 +60,9 @@ def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir, corpus):
 def test_every_plan_is_exact_around_the_threshold(spark, threshold, plan):
     texts = mutated_texts(len(plan))
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert sorted(map(tuple, remove_repeated_lines(documents, threshold, **plan).collect())) == brute_force(texts, threshold)
+    assert sorted(
+        map(tuple, remove_repeated_lines(documents, threshold, **plan).collect())
+    ) == brute_force(texts, threshold)
 
 
 def test_boundaries_odd_ids_and_clashing_columns(spark):

@@ -54,7 +54,9 @@ def test_best_fit_takes_the_tightest_bin_not_the_first():
 
 
 def test_underfull_bins_of_identical_rows_merge_over_several_levels(spark):
-    pieces = spark.createDataFrame([(1, "a", "b", "c", "d")] * 90, "length int, bin string, row string, offset string, fill string")
+    pieces = spark.createDataFrame(
+        [(1, "a", "b", "c", "d")] * 90, "length int, bin string, row string, offset string, fill string"
+    )
     rows = pack_pieces(pieces, 100, partition_items=8, fan_in=2).collect()
     assert sequence_fills(rows, 100) == [90]
     assert {(row.bin, row.row, row.fill) for row in rows} == {("a", "b", "d")}
@@ -70,7 +72,9 @@ def test_small_partitions_cost_little_against_one_global_best_fit(spark):
 
 
 def test_sequences_hold_the_ids_and_only_overlong_documents_are_cut(spark):
-    documents = spark.createDataFrame([(1, "a b c", 0), (2, "a b c d", 0), (3, "a b", 0)], "doc_id int, text string, piece int")
+    documents = spark.createDataFrame(
+        [(1, "a b c", 0), (2, "a b c d", 0), (3, "a b", 0)], "doc_id int, text string, piece int"
+    )
     packed = pack_pieces(cut_into_pieces(documents, tokenizer_path(TOKENIZER_FILE), 4), 4)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert sorted(row.offsets for row in sequences.values()) == [[0], [0], [0, 3]]

@@ -37,7 +37,9 @@ def apply(spark, expression, *texts):
 
 def test_pattern_findings_equal_those_of_python(spark, sample_dir, corpus):
     draw = random.Random(5)
-    parts = ["token", "Api_Key", "paſſwd", "=", ": ", '"', " ", "\n", "😀", "AKIA", "ABCD1234", "0123456789ab", "f", "x.y"]
+    parts = [
+        "token", "Api_Key", "paſſwd", "=", ": ", '"', " ", "\n", "😀", "AKIA", "ABCD1234", "0123456789ab", "f", "x.y"
+    ]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(300)] + [row["text"] for row in sample_rows(sample_dir)]
     texts += [*ODD_TEXTS, "token=token = abcdefgh", "secret=12345 secret=123456", "😀 " + "passwd:abcdef " * 3000]
     texts += [f"AKIA{'A' * 15} AKIA{'A' * 16} {'f' * 23} {'f' * 24}"]
@@ -74,7 +76,12 @@ def test_random_strings_are_found_by_class_even_inside_dull_ones(spark):
 
 
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
-    harmless = ["9f3a07c1-e5b8-4d26-b0af-93c7e1d5284a", f"sha256-{RANDOM_KEY}", f"EXAMPLE{RANDOM_KEY}", "TheQuickBrownFoxJumpsOver"]
+    harmless = [
+        "9f3a07c1-e5b8-4d26-b0af-93c7e1d5284a",
+        f"sha256-{RANDOM_KEY}",
+        f"EXAMPLE{RANDOM_KEY}",
+        "TheQuickBrownFoxJumpsOver",
+    ]
     assert all(apply(spark, find_secrets(F.col("text"), allow_list=()), *harmless))
     assert apply(spark, find_secrets(F.col("text")), *harmless, "token=example") == [[]] * 4 + [[("assign", 0, 13)]]
 

@@ -9,7 +9,6 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ringsieve.llm.tokens import (
     SPLIT_PATTERN,
@@ -84,7 +83,9 @@ def test_null_ids_decode_to_nothing_and_unknown_ids_to_null(spark, ranks):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(TRICKY_TEXT, st.lists(st.tuples(st.integers(0, 60), st.integers(0, 12), TRICKY_TEXT), max_size=6), st.integers(1, 9))
+@given(
+    TRICKY_TEXT, st.lists(st.tuples(st.integers(0, 60), st.integers(0, 12), TRICKY_TEXT), max_size=6), st.integers(1, 9)
+)
 def test_a_tree_counts_like_a_fresh_encoding_after_every_edit(encode, text, edits, leaf_chars):
     tree = TokenTree(text, encode, leaf_chars)
     for start, length, replacement in [(0, 0, ""), *edits]:
@@ -95,7 +96,9 @@ def test_a_tree_counts_like_a_fresh_encoding_after_every_edit(encode, text, edit
 
 def test_stored_trees_take_edits_twice_and_reencode_little(spark, ranks, encode, tmp_path):
     text = "many short words follow " * 20_000
-    documents = spark.createDataFrame([(text, "clash", [(100_001, 100_003, "XY z")])], f"text string, n_tokens string, edits {EDIT_TYPE}")
+    documents = spark.createDataFrame(
+        [(text, "clash", [(100_001, 100_003, "XY z")])], f"text string, n_tokens string, edits {EDIT_TYPE}"
+    )
     build_token_trees(documents, ranks).write.parquet(str(tmp_path / "trees"))
     row = apply_edits(apply_edits(spark.read.parquet(str(tmp_path / "trees")), ranks), ranks).first()
     assert row.text == text[:100_001] + "XY z z" + text[100_003:]
