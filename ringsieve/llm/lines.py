@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringsieve.operators.joins import lookup
-from ringsieve.session import spool
+from ringsieve.session import StepTables, spool
 
 MIN_SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 20
@@ -69,26 +69,27 @@ def remove_repeated_lines(
     numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     is_marked = F.coalesce(F.array_contains("marked", F.col("line_no")), F.lit(False))
 
-    lines = texts.withColumn("version", F.xxhash64("text")).select("doc_id", "version", numbered_lines)
-    repeats = spool(_verbatim_repeats(lines))
-    distinct_lines = (
-        _with_marked_lines(texts, repeats, broadcast_lines)
-        .select("doc_id", "version", "marked", numbered_lines)
-        .where(~is_marked)
-        .select(*PLACE, "line")
-    )
+    with StepTables(documents.sparkSession) as steps:
+        lines = texts.withColumn("version", F.xxhash64("text")).select("doc_id", "version", numbered_lines)
+        repeats = _verbatim_repeats(steps, lines)
+        distinct_lines = (
+            _with_marked_lines(texts, repeats, broadcast_lines)
+            .select("doc_id", "version", "marked", numbered_lines)
+            .where(~is_marked)
+            .select(*PLACE, "line")
+        )
 
-    entries = _prefix_entries(distinct_lines, _rarity_table(distinct_lines, rarity_buckets), rarity_buckets, threshold)
-    other_line = _precedes("a", "b") | _precedes("b", "a")
-    candidates = spool(entries.alias("a").join(entries.alias("b"), _may_match(threshold) & other_line, "left_semi"))
-    words = spool(
-        _with_marked_lines(texts, spool(candidates.select(*PLACE).distinct()), broadcast_lines)
-        .where(F.col("marked").isNotNull())
-        .select("doc_id", "version", "marked", numbered_lines)
-        .where(is_marked)
-        .select(*PLACE, _word_set(F.col("line")).alias("words"))
-    )
-    removed = spool(_later_matches(candidates, words, threshold, crowd_lines).unionByName(repeats))
+        entries = _prefix_entries(distinct_lines, _rarity_table(distinct_lines, rarity_buckets), threshold)
+        is_candidate = _may_match(threshold) & (_precedes("a", "b") | _precedes("b", "a"))
+        candidates = steps.write(entries.alias("a").join(entries.alias("b").hint("merge"), is_candidate, "left_semi"))
+        words = steps.write(
+            _with_marked_lines(texts, candidates, broadcast_lines)
+            .where(F.col("marked").isNotNull())
+            .select("doc_id", "version", "marked", numbered_lines)
+            .where(is_marked)
+            .select(*PLACE, _word_set(F.col("line")).alias("words"))
+        )
+        removed = spool(_later_matches(steps, candidates, words, threshold, crowd_lines).unionByName(repeats))
 
     rows = documents.drop("n_lines", "n_removed")
     all_lines = F.split("text", "\n")
@@ -119,15 +120,19 @@ def _with_marked_lines(texts: DataFrame, places: DataFrame, broadcast_lines: int
     return texts.withColumn("version", F.xxhash64("text")).join(marks, ["doc_id", "version"], "left")
 
 
-def _verbatim_repeats(lines: DataFrame) -> DataFrame:
+def _verbatim_repeats(steps: StepTables, lines: DataFrame) -> DataFrame:
     """The places of all but the first of every set of identical lines that are not blank."""
-    digests = spool(lines.where(F.col("line").rlike(r"\S")).select(*PLACE, F.unhex(F.md5("line")).alias("digest")))
+    # Most lines show by their first character that they have a word, which spares the regular expression.
+    has_words = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
+    digest = {"digest": F.xxhash64("line"), "check": F.hash("line")}
+    digests = steps.write(lines.where(has_words).withColumns(digest).drop("line"))
     repeated = (
-        digests.groupBy("digest")
+        digests.groupBy(*digest)
         .agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return lookup(digests, repeated, "digest", "inner").where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+    later = lookup(digests, repeated, list(digest), "inner").where(F.struct(*PLACE) != F.col("first"))
+    return steps.write(later.select(*PLACE), replacing=digests)
 
 
 def _word_set(line: Column) -> Column:
@@ -147,46 +152,52 @@ def _rarity_table(lines: DataFrame, buckets: int) -> bytes:
         .groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"))
         .agg(F.least(F.floor(2 * F.log2(F.count("*"))), F.lit(127)).alias("level"))
         .groupBy("level", F.shiftright("bucket", 16))
-        .agg(F.collect_list("bucket").alias("buckets"))
+        .agg(F.array_join(F.collect_list("bucket"), " "))
     )
     table = bytearray(buckets)
-    for row in levels.collect():
-        level = row.level
-        for bucket in row.buckets:
-            table[bucket] = level
+    for level, _, listed in levels.collect():
+        for bucket in listed.split():
+            table[int(bucket)] = level
     return bytes(table)
 
 
-def _prefix_entries(lines: DataFrame, rarity: bytes, buckets: int, threshold: Fraction) -> DataFrame:
-    """One row per prefix word of a line: the ``word``, its ``position``, and the line's place, ``size`` and sketch.
+def _prefix_entries(lines: DataFrame, rarity: bytes, threshold: Fraction) -> DataFrame:
+    """One row per prefix ``word`` of a line, with the line's place, ``size`` and sketch.
 
-    Every word flips one of the sketch's 128 bits. ``sketch`` holds both halves folded into one, which is enough for
-    short lines; longer ones also carry ``upper_half``.
+    ``longest_partner`` holds the length and positional filters: it is the size of the longest line that can still
+    be similar if the two first meet at this word. Every word flips one of the sketch's 128 bits. ``sketch`` has
+    both halves folded into one, which is enough for short lines; longer ones also carry ``upper_half``.
     """
 
     def by_rarity(word: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), F.pmod(word, F.lit(buckets)).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 40) + F.shiftrightunsigned(word, 24)
+        bucket = F.pmod(word, F.lit(len(rarity))).cast("int")
+        level = F.ascii(F.substring(F.lit(rarity), bucket + 1, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), 40).bitwiseOR(F.shiftrightunsigned(word, 24))
 
+    def flip(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+
+    # Columns that could be null would make the planner test them below the join, by computing the words once more.
     def sketch(words: Column) -> Column:
-        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-        return F.aggregate(
-            words, none, lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int")))
-        )
+        return F.coalesce(F.aggregate(words, F.lit(0).cast("long"), flip), F.lit(0))
 
-    size = F.size("words").cast("long")
-    may_differ = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
+    size, (top, bottom) = F.col("size").cast("long"), threshold.as_integer_ratio()
+    prefix_size = F.floor(size * (bottom - top) / bottom) + _matches_needed(size, threshold)
+    most_shared = F.least(size, _matches_needed(size, threshold) + size - F.col("position") - 1)
+    keys = F.transform(_word_set(F.col("line")), lambda word: F.coalesce(by_rarity(word), F.lit(0)))
     return (
-        lines.select(*PLACE, F.sort_array(F.transform(_word_set(F.col("line")), by_rarity)).alias("words"))
+        lines.select(*PLACE, F.sort_array(keys).alias("words"))
+        .withColumn("size", F.coalesce(F.size("words"), F.lit(0)))
         .select(
             *PLACE,
-            size.alias("size"),
+            "size",
             sketch(F.col("words")).alias("sketch"),
             F.when(size > 64, sketch(F.filter("words", lambda word: word.bitwiseAND(64) != 0))).alias("upper_half"),
-            F.slice("words", 1, (may_differ + _matches_needed(size, threshold)).cast("int")).alias("prefix"),
+            F.slice("words", 1, prefix_size.cast("int")).alias("prefix"),
         )
         .select(*PLACE, "size", "sketch", "upper_half", F.posexplode_outer("prefix").alias("position", "word"))
-        .where(F.col("word").isNotNull() & F.col("position").isNotNull())
+        .withColumn("longest_partner", (F.floor(most_shared * (top + bottom) / top) - size).cast("int"))
+        .drop("position")
     )
 
 
@@ -213,26 +224,26 @@ def _is_enough(overlap: Column, threshold: Fraction) -> Column:
 def _may_match(threshold: Fraction) -> Column:
     """The prefix, length, positional and sketch filters between the entries ``a`` and ``b``."""
     a_size, b_size = F.col("a.size"), F.col("b.size")
-    shorter = F.least(a_size, b_size)
-    words_after = F.least(a_size - F.col("a.position"), b_size - F.col("b.position")) - 1
     upper = F.coalesce(F.col("a.upper_half").bitwiseXOR(F.col("b.upper_half")), F.lit(0))
     lower = F.col("a.sketch").bitwiseXOR(F.col("b.sketch")).bitwiseXOR(upper)
     return (
         (F.col("a.word") == F.col("b.word"))
-        & _is_enough(shorter, threshold)
-        & _is_enough(_matches_needed(shorter, threshold) + words_after, threshold)
+        & (a_size <= F.col("b.longest_partner"))
+        & (b_size <= F.col("a.longest_partner"))
         & _is_enough(F.shiftright(a_size + b_size - F.bit_count(upper) - F.bit_count(lower), 1), threshold)
     )
 
 
-def _later_matches(candidates: DataFrame, words: DataFrame, threshold: Fraction, crowd_lines: int) -> DataFrame:
+def _later_matches(
+    steps: StepTables, candidates: DataFrame, words: DataFrame, threshold: Fraction, crowd_lines: int
+) -> DataFrame:
     """The places of the lines that are verified to be similar to an earlier line.
 
     Under a word with at most ``crowd_lines`` candidates, pairs are listed and each is verified once. Under a more
     crowded word, the lines take their words into a semi-join, which stops at a line's first match.
     """
     crowds = candidates.groupBy("word").count().where(F.col("count") > crowd_lines)
-    sized = spool(lookup(candidates, crowds, "word"))
+    sized = steps.write(lookup(candidates, crowds, "word"), replacing=candidates)
     is_candidate = _may_match(threshold) & _precedes("b", "a")
     is_similar = _is_enough(F.size(F.array_intersect("a.words", "b.words")), threshold)
 
