@@ -16,10 +16,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from ringsieve.session import spool
 
@@ -27,9 +28,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
-SLICE_ROWS = 256
-MEMO_ENTRIES = 600_000
-MEMO_KEY_BYTES = 64
+PIECES_PER_BATCH = 256
+WORDS_PER_CALL = 256
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -71,43 +71,47 @@ def cut_into_pieces(
     A null or empty text is one piece that holds only ``end_id``. Rows with a null or repeated id are cut like
     any other. The tokenizer must drop white space, because each distinct word is encoded once and reused.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    probe = _WordEncoder(definition)
-    if probe[b"one two\nthree"] != probe[b"one"] + probe[b"two"] + probe[b"three"]:
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    if tokenizer.encode("one two\nthree").ids != tokenizer.encode(["one", "two", "three"], is_pretokenized=True).ids:
         raise ValueError(f"{tokenizer_file} encodes white space, so its words cannot be encoded separately")
-    shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
+    definition = documents.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, ending = _WordEncoder(shared_definition.value).__getitem__, struct.pack("<I", end_id)
+        tokenizer, ending = Tokenizer.from_str(definition.value), struct.pack("<I", end_id)
         for batch in batches:
-            for first in range(0, batch.num_rows, SLICE_ROWS):
-                pieces = []
-                for row in batch.slice(first, SLICE_ROWS).to_pylist():
-                    ids = b"".join(map(ids_of, (row["text"] or b"").split())) + ending
-                    for number, start in enumerate(range(0, len(ids) // 4, capacity)):
-                        piece = ids[4 * start : 4 * (start + capacity)]
-                        pieces.append((row["doc_id"], number, start, len(piece) // 4, piece))
-                yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECES)
-
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+            pieces = []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encode_by_word(batch["text"], tokenizer)):
+                ids += ending
+                for number, start in enumerate(range(0, len(ids) // 4, capacity)):
+                    piece = ids[4 * start : 4 * (start + capacity)]
+                    pieces.append(dict(zip(_PIECES.names, (doc_id, number, start, len(piece) // 4, piece))))
+                if len(pieces) >= PIECES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+                    pieces = []
+            yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-class _WordEncoder(dict):
-    """Maps a word to its packed ids, asking the tokenizer on first sight and remembering a bounded number."""
+def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[bytes]:
+    """The packed ids of each text. The tokenizer sees every distinct word once, and many words in each call.
 
-    def __init__(self, definition: str) -> None:
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= MEMO_KEY_BYTES:
-            if len(self) == MEMO_ENTRIES:
-                self.clear()
-            self[word] = packed
-        return packed
+    The words of a call are joined by line feeds, which get a token of their own to tell where each word ends.
+    """
+    tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+    words = pc.ascii_split_whitespace(texts)
+    offsets, words = words.offsets, words.flatten().dictionary_encode()
+
+    starts = [*range(0, len(words.dictionary), WORDS_PER_CALL), len(words.dictionary)]
+    calls = pc.binary_join(pa.ListArray.from_arrays(starts, words.dictionary), pa.scalar("\n", texts.type)).to_pylist()
+    encodings = (tokenizer.encode_batch_fast([call + "\n"], add_special_tokens=False)[0] for call in calls)
+    ids = np.concatenate([np.array(encoding.ids, "<u4") for encoding in encodings])
+    ends = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+    ids_of_word = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    for numbers in pa.ListArray.from_arrays(offsets, words.indices):
+        yield ids_of_word.take(numbers.values).values.to_numpy().tobytes()
 
 
 def pack_pieces(
