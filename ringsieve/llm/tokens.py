@@ -31,7 +31,7 @@ FIRM_BOUNDARY = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\S)(
 
 LEAF_CHARS = 256
 SLICE_ROWS = 256
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 1_000_000
 MEMO_KEY_CHARS = 64
 
 
@@ -102,10 +102,13 @@ def encode_texts(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str
     A null text has no ids, like an empty one, and special tokens are ordinary text. Every row is encoded
     independently and keeps its other columns; an existing ``ids`` column is replaced.
     """
-    shared_ranks = documents.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = documents.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, split = PreTokenEncoder(shared_ranks.value).__getitem__, regex.compile(pattern).findall
+        # A Python worker loads a broadcast once, so an encoder kept there serves all its tasks and is freed with it.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = PreTokenEncoder(shared.value["ranks"])
+        ids_of, split = shared.value["encoder"].__getitem__, regex.compile(pattern).findall
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(first, SLICE_ROWS)
