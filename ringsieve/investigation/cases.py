@@ -57,7 +57,7 @@ def gang_risk_summary(
     graph = identity_graph(spark, data_dir, settings, profile)
     scores, membership, device_tags = together(
         spark,
-        lambda: scored_devices(profile, settings),
+        lambda: scored_devices(spark, data_dir, settings, profile),
         lambda: gang_membership(spark, settings, graph.edges),
         lambda: materialize(tagged_devices(spark, data_dir, settings, graph.communities)),
     )
@@ -128,7 +128,7 @@ def gang_drilldown(
     graph = identity_graph(spark, data_dir, settings, profile)
     scores, membership, badges = together(
         spark,
-        lambda: scored_devices(profile, settings),
+        lambda: scored_devices(spark, data_dir, settings, profile),
         lambda: gang_membership(spark, settings, graph.edges),
         lambda: materialize(award_badges(spark, data_dir, settings, profile, graph.communities)),
     )
@@ -213,7 +213,7 @@ def lead_device_trace(spark: SparkSession, data_dir: str, settings: Settings = D
     profile = materialize(screened_profile(spark, data_dir, settings))
     scores, membership, route_gangs = together(
         spark,
-        lambda: scored_devices(profile, settings),
+        lambda: scored_devices(spark, data_dir, settings, profile),
         lambda: gang_membership(spark, settings, link_identities(profile)),
         lambda: materialize(route_gang_members(spark, data_dir)),
     )

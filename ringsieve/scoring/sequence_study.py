@@ -230,7 +230,9 @@ def tier_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Show which devices would change tier if the sequence models replaced the six-model vote."""
     profile = materialize(screened_profile(spark, data_dir, settings))
     voted, sequenced = together(
-        spark, lambda: scored_devices(profile, settings), lambda: _tiers(_prepare(spark, data_dir, profile), settings)
+        spark,
+        lambda: scored_devices(spark, data_dir, settings, profile),
+        lambda: _tiers(_prepare(spark, data_dir, profile), settings),
     )
 
     old, new = F.col("old_risk_level"), F.col("seq_risk_level")
