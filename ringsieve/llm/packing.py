@@ -30,6 +30,7 @@ END_OF_DOCUMENT = 0
 
 PIECES_PER_BATCH = 256
 WORDS_PER_CALL = 256
+KNOWN_WORD_BYTES = 32 << 20
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -74,13 +75,16 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     if tokenizer.encode("one two\nthree").ids != tokenizer.encode(["one", "two", "three"], is_pretokenized=True).ids:
         raise ValueError(f"{tokenizer_file} encodes white space, so its words cannot be encoded separately")
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, ending = Tokenizer.from_str(definition.value), struct.pack("<I", end_id)
+        # A Python worker loads a broadcast once, so an encoder kept there serves all its tasks and is freed with it.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _WordEncoder(shared.value["definition"])
+        encoder, ending = shared.value["encoder"], struct.pack("<I", end_id)
         for batch in batches:
             pieces = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encode_by_word(batch["text"], tokenizer)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids += ending
                 for number, start in enumerate(range(0, len(ids) // 4, capacity)):
                     piece = ids[4 * start : 4 * (start + capacity)]
@@ -94,24 +98,40 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[bytes]:
-    """The packed ids of each text. The tokenizer sees every distinct word once, and many words in each call.
+class _WordEncoder:
+    """Encodes texts word by word, and remembers the ids of about ``KNOWN_WORD_BYTES`` of words.
 
-    The words of a call are joined by line feeds, which get a token of their own to tell where each word ends.
+    New words go to the tokenizer many at a time, joined by line feeds, which get a token of their own to tell
+    where each word ends.
     """
-    tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-    words = pc.ascii_split_whitespace(texts)
-    offsets, words = words.offsets, words.flatten().dictionary_encode()
-
-    starts = [*range(0, len(words.dictionary), WORDS_PER_CALL), len(words.dictionary)]
-    calls = pc.binary_join(pa.ListArray.from_arrays(starts, words.dictionary), pa.scalar("\n", texts.type)).to_pylist()
-    encodings = (tokenizer.encode_batch_fast([call + "\n"], add_special_tokens=False)[0] for call in calls)
-    ids = np.concatenate([np.array(encoding.ids, "<u4") for encoding in encodings])
-    ends = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
-    ids_of_word = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-
-    for numbers in pa.ListArray.from_arrays(offsets, words.indices):
-        yield ids_of_word.take(numbers.values).values.to_numpy().tobytes()
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The packed ids of each text."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        offsets, split = split.offsets, split.flatten().dictionary_encode()
+        self._learn(split.dictionary)
+        numbers = pc.index_in(split.dictionary, self.words).take(split.indices)
+        for words in pa.ListArray.from_arrays(offsets, numbers):
+            yield self.ids.take(words.values).values.to_numpy().astype("<u4").tobytes()
+
+    def _learn(self, words: pa.Array) -> None:
+        if self.words.nbytes > KNOWN_WORD_BYTES:
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.ids) // 2]
+        new = words.filter(pc.invert(pc.is_in(words, self.words)))
+        if not len(new):
+            return
+        calls = pc.binary_join(pa.ListArray.from_arrays([*range(0, len(new), WORDS_PER_CALL), len(new)], new), "\n")
+        encodings = (self.tokenizer.encode_batch_fast([f"{call}\n"], add_special_tokens=False) for call in calls)
+        ids = np.concatenate([np.array(encoding.ids, np.uint32) for (encoding,) in encodings])
+        ends = np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
+        ids_of_new = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, ids_of_new])
 
 
 def pack_pieces(
