@@ -21,7 +21,7 @@ from ringsieve.operators.joins import lookup
 from ringsieve.session import StepTables, spool
 
 MIN_SIMILARITY = 0.8
-RARITY_BUCKETS = 1 << 20
+RARITY_BITS = 20
 # Sketches cannot tell long lines apart, so these must share one more prefix word for so many words that they have.
 WORDS_PER_EXTRA_MATCH = 100
 CROWD_LINES = 16
@@ -30,6 +30,9 @@ BROADCAST_LINES = 2_000_000
 # A line's place in the corpus. ``version`` is a hash of the text and tells apart rows that share an id.
 PLACE = ["doc_id", "version", "line_no"]
 
+_PAGE_BITS = 16
+_PAGE_BUCKETS = 1 << _PAGE_BITS
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Strip from every document the lines whose words are at least 80% those of an earlier line.
@@ -49,7 +52,7 @@ def remove_repeated_lines(
     min_similarity: float = MIN_SIMILARITY,
     *,
     crowd_lines: int = CROWD_LINES,
-    rarity_buckets: int = RARITY_BUCKETS,
+    rarity_bits: int = RARITY_BITS,
     broadcast_lines: int = BROADCAST_LINES,
 ) -> DataFrame:
     """Remove from ``text`` each line that has a Jaccard similarity of ``min_similarity`` or more to an earlier one.
@@ -79,7 +82,7 @@ def remove_repeated_lines(
             .select(*PLACE, "line")
         )
 
-        entries = _prefix_entries(distinct_lines, _rarity_table(distinct_lines, rarity_buckets), threshold)
+        entries = _prefix_entries(distinct_lines, _rarity_table(texts, 1 << rarity_bits), threshold)
         is_candidate = _may_match(threshold) & (_precedes("a", "b") | _precedes("b", "a"))
         candidates = steps.write(entries.alias("a").join(entries.alias("b").hint("merge"), is_candidate, "left_semi"))
         words = steps.write(
@@ -141,17 +144,17 @@ def _word_set(line: Column) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _rarity_table(lines: DataFrame, buckets: int) -> bytes:
-    """One byte per hash bucket of words, which grows with the logarithm of their frequency in all ``lines``.
+def _rarity_table(texts: DataFrame, buckets: int) -> bytes:
+    """One byte per hash bucket of words, which grows with the logarithm of their frequency in all ``texts``.
 
     Any fixed order of the words keeps the join exact. A table of fixed size can be a literal of the plan,
     so that lines are ordered where they are read and no word is shuffled to meet its count.
     """
     levels = (
-        lines.select(F.explode(F.split("line", r"\s")).alias("word"))
-        .groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"))
+        texts.select(F.explode(F.split("text", r"\s")).alias("word"))
+        .groupBy(F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket"))
         .agg(F.least(F.floor(2 * F.log2(F.count("*"))), F.lit(127)).alias("level"))
-        .groupBy("level", F.shiftright("bucket", 16))
+        .groupBy("level", F.shiftright("bucket", _PAGE_BITS))
         .agg(F.array_join(F.collect_list("bucket"), " "))
     )
     table = bytearray(buckets)
@@ -168,10 +171,13 @@ def _prefix_entries(lines: DataFrame, rarity: bytes, threshold: Fraction) -> Dat
     be similar if the two first meet at this word. Every word flips one of the sketch's 128 bits. ``sketch`` has
     both halves folded into one, which is enough for short lines; longer ones also carry ``upper_half``.
     """
+    # Spark spells out a binary literal in every description of the plan, but not an array of them.
+    pages = F.array(*(F.lit(rarity[start : start + _PAGE_BUCKETS]) for start in range(0, len(rarity), _PAGE_BUCKETS)))
 
     def by_rarity(word: Column) -> Column:
-        bucket = F.pmod(word, F.lit(len(rarity))).cast("int")
-        level = F.ascii(F.substring(F.lit(rarity), bucket + 1, 1).cast("string"))
+        bucket = word.bitwiseAND(len(rarity) - 1).cast("int")
+        page = F.get(pages, F.shiftright(bucket, _PAGE_BITS))
+        level = F.ascii(F.substring(page, bucket.bitwiseAND(_PAGE_BUCKETS - 1) + 1, 1).cast("string"))
         return F.shiftleft(level.cast("long"), 40).bitwiseOR(F.shiftrightunsigned(word, 24))
 
     def flip(bits: Column, word: Column) -> Column:

@@ -52,7 +52,7 @@ def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir, corpus):
     ("threshold", "plan"),
     [
         (0.8, {}),
-        (0.8, {"crowd_lines": 3, "rarity_buckets": 7, "broadcast_lines": 0}),
+        (0.8, {"crowd_lines": 3, "rarity_bits": 3, "broadcast_lines": 0}),
         (0.65, {"crowd_lines": 10_000}),
         (1.0, {"crowd_lines": 0}),
     ],
