@@ -88,14 +88,19 @@ def find_secrets(
 ) -> Column:
     """The secrets of a whole text as an array of ``(kind, start, end)``, in code points with ``end`` exclusive.
 
-    Spans are ordered by start, then by kind as listed above; those of different kinds may overlap. The
-    ``allow_list`` holds regular expressions that are searched in each candidate string. It suppresses entropy
-    findings only, never pattern matches. A null or empty text has no spans.
+    The span of an assignment is its value, without the name. Spans are ordered by start, then by kind as listed
+    above; those of different kinds may overlap. The ``allow_list`` holds regular expressions that are searched in
+    each candidate string. It suppresses entropy findings only. A null or empty text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
+
+    def assigned_value(match: Column) -> Column:
+        start = match["end"] - F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2))
+        return match.withField("start", start)
+
     assignments = F.filter(
-        _matches(text, ASSIGNMENT),
-        lambda match: F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS,
+        F.transform(_matches(text, ASSIGNMENT), assigned_value),
+        lambda value: value["end"] - value["start"] >= MIN_ASSIGNED_CHARS,
     )
     any_class = "".join(sorted({character for each in classes for character in each.alphabet}))
     candidates = F.filter(

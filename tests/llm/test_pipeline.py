@@ -36,7 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
         assert kept.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes
         ids -= dropped
         assert {row.doc_id for row in kept.collect()} == ids
-    changed = {300: prose(0), 301: prose(301), 304: f"{prose(304)} [REDACTED]", 305: None, None: prose(400)}
+    changed = {300: prose(0), 301: prose(301), 304: f"{prose(304)} password=[REDACTED]", 305: None, None: prose(400)}
     assert kept.count() == len(ids) and {row.doc_id: row.text for row in kept.collect()} == clean | changed
     assert all(row.n_chars == (row.text and len(row.text)) for row in kept.collect())
     assert {row.doc_id for row in plan.collect()} == ids

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ringsieve.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entropy, redact, secret_findings
 from tests.llm.corpus import ODD_TEXTS, sample_rows
 
-# Each pattern, the group whose length decides, and the least length.
+# Each pattern, the group that is the secret, and its least length.
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -23,7 +23,7 @@ RANDOM_KEY = "q7Zp2Lx9Vb4Nm1Kc8Rt5Hy3W"
 
 def pattern_spans(text):
     found = [
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -83,14 +83,14 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
         "TheQuickBrownFoxJumpsOver",
     ]
     assert all(apply(spark, find_secrets(F.col("text"), allow_list=()), *harmless))
-    assert apply(spark, find_secrets(F.col("text")), *harmless, "token=example") == [[]] * 4 + [[("assign", 0, 13)]]
+    assert apply(spark, find_secrets(F.col("text")), *harmless, "token=example") == [[]] * 4 + [[("assign", 6, 13)]]
 
 
 def test_redaction_merges_overlaps_and_leaves_clean_texts_alone(spark):
     leaky = f"😀 token={'ab12' * 8}.tail and {RANDOM_KEY}"
     clean = [None, "", "nothing to hide"]
     redacted = apply(spark, redact(F.col("text"), find_secrets(F.col("text"))), leaky, RANDOM_KEY, *clean)
-    assert redacted == ["😀 [REDACTED] and [REDACTED]", "[REDACTED]", *clean]
+    assert redacted == ["😀 token=[REDACTED] and [REDACTED]", "[REDACTED]", *clean]
 
 
 def test_the_scan_needs_no_python_worker_and_no_shuffle(spark, corpus, capsys):

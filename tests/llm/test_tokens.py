@@ -121,7 +121,7 @@ def test_odd_edits_have_their_stated_effect(spark, ranks, encode):
 def test_the_job_counts_before_and_after_redaction(spark, corpus, encode):
     # The credentials are made up for the test.
     leaky = "start password=hunter2hunter2 " + "middle " * 500 + "AKIA" + "Q7" * 9 + " end"
-    redacted = "start [REDACTED] " + "middle " * 500 + "[REDACTED] end"
+    redacted = "start password=[REDACTED] " + "middle " * 500 + "[REDACTED] end"
     documents = [(None, leaky), *enumerate(ODD_TEXTS), (0, None)]
     first, *others = token_counts(spark, corpus(documents=documents)).collect()
     assert tuple(first)[1:4] == (len(encode(leaky)), 2, len(encode(redacted))) and first.reencoded_chars < 800
