@@ -142,7 +142,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DE
     trainable = materialize(study.vectors.join(split, "device_id"))
     scored = _fit_and_score(study, trainable, trainable.where(~F.col("held_out")), list(study.feature_sets), settings)
 
-    def judge(rows: DataFrame, models: Sequence[str]) -> DataFrame:
+    def evaluate(rows: DataFrame, models: Sequence[str]) -> DataFrame:
         return ranking_metrics(
             rows, is_positive, [f"{model}_{name}" for model in models for name in study.feature_sets]
         )
@@ -150,8 +150,8 @@ def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DE
     base_cnt, sequence_cnt = (len(features.names) for features in study.feature_sets.values())
     feature_set = F.substring_index("score_name", "_", -1)
     comparison = materialize(
-        judge(scored.where(F.col("held_out")), REGRESSORS)
-        .unionByName(judge(scored, ["isolation"]))
+        evaluate(scored.where(F.col("held_out")), REGRESSORS)
+        .unionByName(evaluate(scored, ["isolation"]))
         .select(
             F.substring_index("score_name", "_", 1).alias("model"),
             feature_set.alias("feature_set"),
