@@ -29,8 +29,9 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
 PIECES_PER_BATCH = 256
+TEXTS_PER_SPLIT = 1024
 WORDS_PER_CALL = 256
-KNOWN_WORD_BYTES = 32 << 20
+KNOWN_WORD_BYTES = 24 << 20
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -112,20 +113,34 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each text."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        offsets, split = split.offsets, split.flatten().dictionary_encode()
-        self._learn(split.dictionary)
-        numbers = pc.index_in(split.dictionary, self.words).take(split.indices)
-        for words in pa.ListArray.from_arrays(offsets, numbers):
-            yield self.ids.take(words.values).values.to_numpy().astype("<u4").tobytes()
-
-    def _learn(self, words: pa.Array) -> None:
+        offsets, slices = [], []
+        for first in range(0, len(texts), TEXTS_PER_SPLIT):
+            split = pc.ascii_split_whitespace(texts.slice(first, TEXTS_PER_SPLIT).cast(pa.string()))
+            offsets.append(split.offsets)
+            slices.append(split.flatten().dictionary_encode())
+        slices = pa.chunked_array(slices).unify_dictionaries().chunks
+        numbers = self._number(slices[0].dictionary)
+        # Arrow would keep the freed hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        for starts, words in zip(offsets, slices):
+            for text in pa.ListArray.from_arrays(starts, numbers.take(words.indices)):
+                yield self.ids.take(text.values).values.to_numpy().astype("<u4").tobytes()
+
+    def _number(self, words: pa.Array) -> pa.Array:
+        """The place of each of the distinct ``words`` in ``self.ids``, once the new ones have been added."""
         if self.words.nbytes > KNOWN_WORD_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
             self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.ids) // 2]
-        new = words.filter(pc.invert(pc.is_in(words, self.words)))
-        if not len(new):
-            return
+        met = pc.index_in(self.words, words)
+        numbers = np.full(len(words), -1)
+        numbers[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.words) + np.arange(len(new))
+        if len(new):
+            self._learn(words.take(new))
+        return pa.array(numbers)
+
+    def _learn(self, new: pa.Array) -> None:
         calls = pc.binary_join(pa.ListArray.from_arrays([*range(0, len(new), WORDS_PER_CALL), len(new)], new), "\n")
         encodings = (self.tokenizer.encode_batch_fast([f"{call}\n"], add_special_tokens=False) for call in calls)
         ids = np.concatenate([np.array(encoding.ids, np.uint32) for (encoding,) in encodings])

@@ -15,7 +15,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +92,9 @@ class ToxicityModel:
     def score(self, text: Column) -> Column:
         """:meth:`probability` for a column of texts."""
 
-        @F.pandas_udf("double")
-        def toxicity(texts: pd.Series) -> pd.Series:
-            return texts.fillna("").map(self.probability)
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            return pa.array([self.probability(text.as_py()) for text in texts], pa.float64())
 
         return toxicity(text)
 
