@@ -20,12 +20,16 @@ from ringsieve.llm.secret_scan import find_secrets, redact
 from ringsieve.llm.toxicity import REJECT_SCORE, is_held_out, train_toxicity_model
 from ringsieve.session import build_session, scratch_folder
 
+# The stages share their Python workers, which keep as much memory as their largest batch of texts has taken.
+SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. It learns from the labelled documents in ``sf_dir``.
 
     Null and empty texts hold nothing toxic and are scored like any text without known features.
     """
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
     model = train_toxicity_model(labelled, labels)
@@ -51,6 +55,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group. Null and empty texts form one group."""
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     return drop_near_copies(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
@@ -64,6 +69,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in a 2,048-token sequence, and return one row per piece. A null text counts as empty."""
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     return plan_sequences(docs)
 
 
