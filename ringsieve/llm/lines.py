@@ -13,6 +13,8 @@ A line goes as soon as one earlier match is known, so the pairs within a crowd o
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +32,6 @@ BROADCAST_LINES = 2_000_000
 # A line's place in the corpus. ``version`` is a hash of the text and tells apart rows that share an id.
 PLACE = ["doc_id", "version", "line_no"]
 
-_PAGE_BITS = 16
-_PAGE_BUCKETS = 1 << _PAGE_BITS
-
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Strip from every document the lines whose words are at least 80% those of an earlier line.
@@ -82,7 +81,8 @@ def remove_repeated_lines(
             .select(*PLACE, "line")
         )
 
-        entries = _prefix_entries(distinct_lines, _rarity_table(texts, 1 << rarity_bits), threshold)
+        masks = steps.write(_rarity_masks(texts, rarity_bits))
+        entries = _prefix_entries(distinct_lines, masks, rarity_bits, threshold)
         is_candidate = _may_match(threshold) & (_precedes("a", "b") | _precedes("b", "a"))
         candidates = steps.write(entries.alias("a").join(entries.alias("b").hint("merge"), is_candidate, "left_semi"))
         words = steps.write(
@@ -138,47 +138,58 @@ def _verbatim_repeats(steps: StepTables, lines: DataFrame) -> DataFrame:
     return steps.write(later.select(*PLACE), replacing=digests)
 
 
+def _words(line: Column) -> Column:
+    """A line's words, with empty strings where separators adjoin. Splitting at spaces needs no regular expression."""
+    has_other_spaces = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
+    return F.when(has_other_spaces, F.split(line, r"\s")).otherwise(F.split(line, " "))
+
+
 def _word_set(line: Column) -> Column:
     """The hashes of a line's distinct words."""
-    hashes = F.transform(F.split(line, r"\s"), lambda word: F.xxhash64(word))
+    hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _rarity_table(texts: DataFrame, buckets: int) -> bytes:
-    """One byte per hash bucket of words, which grows with the logarithm of their frequency in all ``texts``.
+def _rarity_masks(texts: DataFrame, bits: int) -> DataFrame:
+    """One row with an array of ``2 ** bits`` masks that turn the hashes of words into keys ordered by rarity.
 
-    Any fixed order of the words keeps the join exact. A table of fixed size can be a literal of the plan,
-    so that lines are ordered where they are read and no word is shuffled to meet its count.
+    Words are counted in buckets, by the top ``bits`` of their hashes. XOR with its bucket's mask replaces those bits
+    of a hash by the bucket's rank, so different hashes keep different keys. Any fixed order keeps the join exact,
+    and a table of fixed size can go to every task, so that no word is shuffled to meet its count.
     """
-    levels = (
-        texts.select(F.explode(F.split("text", r"\s")).alias("word"))
-        .groupBy(F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket"))
-        .agg(F.least(F.floor(2 * F.log2(F.count("*"))), F.lit(127)).alias("level"))
-        .groupBy("level", F.shiftright("bucket", _PAGE_BITS))
-        .agg(F.array_join(F.collect_list("bucket"), " "))
+    buckets = 1 << bits
+    every_bucket = texts.sparkSession.range(buckets).toDF("bucket")
+    # Two numbers share each long, because arrays of plain numbers sort much faster than arrays of structs.
+    count_and_bucket = F.least(F.count("*"), F.lit((1 << (63 - bits)) - 1)) * buckets + F.col("bucket")
+    by_count = (
+        texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("line"))
+        .select(F.explode(_words(F.col("line"))).alias("word"))
+        .select(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("bucket"))
+        .union(every_bucket)
+        .groupBy("bucket")
+        .agg(count_and_bucket.alias("pair"))
+        .agg(F.sort_array(F.collect_list("pair")).alias("pairs"))
     )
-    table = bytearray(buckets)
-    for level, _, listed in levels.collect():
-        for bucket in listed.split():
-            table[int(bucket)] = level
-    return bytes(table)
+    bucket_and_rank = F.sort_array(F.transform("pairs", lambda pair, rank: pair % buckets * buckets + rank))
+
+    def mask(pair: Column, bucket: Column) -> Column:
+        signed_rank = pair % buckets - buckets // 2
+        return F.shiftleft(signed_rank.bitwiseXOR(bucket), 64 - bits)
+
+    return by_count.select(F.transform(bucket_and_rank, mask).alias("masks"))
 
 
-def _prefix_entries(lines: DataFrame, rarity: bytes, threshold: Fraction) -> DataFrame:
+def _prefix_entries(lines: DataFrame, masks: DataFrame, rarity_bits: int, threshold: Fraction) -> DataFrame:
     """One row per prefix ``word`` of a line, with the line's place, ``size`` and sketch.
 
     ``longest_partner`` holds the length and positional filters: it is the size of the longest line that can still
     be similar if the two first meet at this word. Every word flips one of the sketch's 128 bits. ``sketch`` has
     both halves folded into one, which is enough for short lines; longer ones also carry ``upper_half``.
     """
-    # Spark spells out a binary literal in every description of the plan, but not an array of them.
-    pages = F.array(*(F.lit(rarity[start : start + _PAGE_BUCKETS]) for start in range(0, len(rarity), _PAGE_BUCKETS)))
 
+    # Used just once, the column of masks is inlined by the optimizer instead of being copied into every row.
     def by_rarity(word: Column) -> Column:
-        bucket = word.bitwiseAND(len(rarity) - 1).cast("int")
-        page = F.get(pages, F.shiftright(bucket, _PAGE_BITS))
-        level = F.ascii(F.substring(page, bucket.bitwiseAND(_PAGE_BUCKETS - 1) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 40).bitwiseOR(F.shiftrightunsigned(word, 24))
+        return F.coalesce(word.bitwiseXOR(F.col("masks")[F.shiftrightunsigned(word, 64 - rarity_bits)]), F.lit(0))
 
     def flip(bits: Column, word: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
@@ -190,9 +201,10 @@ def _prefix_entries(lines: DataFrame, rarity: bytes, threshold: Fraction) -> Dat
     size, (top, bottom) = F.col("size").cast("long"), threshold.as_integer_ratio()
     prefix_size = F.floor(size * (bottom - top) / bottom) + _matches_needed(size, threshold)
     most_shared = F.least(size, _matches_needed(size, threshold) + size - F.col("position") - 1)
-    keys = F.transform(_word_set(F.col("line")), lambda word: F.coalesce(by_rarity(word), F.lit(0)))
+    hashes = F.transform(F.array_remove(_words(F.col("line")), ""), lambda word: F.xxhash64(word))
     return (
-        lines.select(*PLACE, F.sort_array(keys).alias("words"))
+        lines.withColumn("masks", masks.scalar())
+        .select(*PLACE, F.sort_array(F.array_distinct(F.transform(hashes, by_rarity))).alias("words"))
         .withColumn("size", F.coalesce(F.size("words"), F.lit(0)))
         .select(
             *PLACE,

@@ -6,8 +6,10 @@ from fractions import Fraction
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from ringsieve.llm.lines import deduplicated_lines, remove_repeated_lines
+from ringsieve.llm.lines import _prefix_entries, _rarity_masks, deduplicated_lines, remove_repeated_lines
+from ringsieve.session import spool
 from tests.llm.corpus import ODD_TEXTS, sample_rows
 
 
@@ -84,5 +86,24 @@ def test_boundaries_odd_ids_and_clashing_columns(spark):
     assert Counter(map(tuple, result.collect())) == Counter(wanted)
 
 
+def test_only_ascii_white_space_separates_words(spark, corpus):
+    texts = [space.join(["", "a", "b", "", "c", ""]) for space in " \t\v\f\r\u00a0\u3000"]
+    rows = deduplicated_lines(spark, corpus(documents=enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.n_removed for row in rows] == [0, 1, 1, 1, 1, 0, 0]
+
+
+def test_prefixes_hold_the_rarest_word_and_no_row_carries_the_masks(spark, capsys):
+    texts = spark.createDataFrame(
+        enumerate(["rare", "common usual rare", "usual", "usual common", "common common common"]),
+        "doc_id long, text string",
+    )
+    lines = texts.withColumns({"version": F.lit(0), "line_no": F.lit(0), "line": F.col("text")})
+    entries = _prefix_entries(lines, spool(_rarity_masks(texts, 10)), 10, Fraction(4, 5))
+    keys = [row.word for row in entries.orderBy("doc_id").collect()]
+    assert keys[0] == keys[1] < keys[2] == keys[3] < keys[4]
+    entries.explain()
+    assert "AS masks" not in capsys.readouterr().out
+
+
 def test_an_empty_table_gives_an_empty_result(spark, corpus):
     assert deduplicated_lines(spark, corpus()).collect() == []
