@@ -2,7 +2,7 @@
 
 Patterns catch the secrets that have a known shape. Keys of unknown shape give themselves away by randomness:
 a window slides over every long run of a character class, and the run is reported when the Shannon entropy of
-some window reaches the threshold of that class, unless an allow-list explains the string.
+some window reaches the threshold of that class. Characters that an allow-list explains are blanked out first.
 """
 
 from __future__ import annotations
@@ -42,14 +42,17 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.9),
 )
 
-# Harmless strings that look random: words, numbers, UUIDs, integrity hashes, paths and slugs, and placeholders.
+# Harmless strings that look random. The rules apply in order, and each blanks out only the characters it matches.
 ALLOW_LIST = (
-    r"^[^0-9]*$",
-    r"^[^A-Za-z]*$",
-    r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(1|256|384|512)-",
-    r"[a-z]{3}[/_-][a-z]{2,}[/_-][a-z]{3}",
-    r"(?i:example|placeholder|changeme|abcdefgh|01234567|12345678)",
+    # A UUID, and an integrity hash.
+    r"(?<!\p{Alnum})\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}(?!\p{Alnum})",
+    r"^sha(1|256|384|512)-[\p{Alnum}+/]+",
+    # A placeholder, up to the separators on either side of it.
+    r"(?<!\p{Alnum})\p{Alnum}*?(?i:example|placeholder|changeme|abcdefgh|01234567|12345678)\p{Alnum}*",
+    # Three or more parts of a path, slug or name in a row, each of them a whole word, version or number.
+    r"(?<![\p{Alnum}+])(?:(?:[A-Z]?[a-z]{2,16}[0-9]{0,2}|v?[0-9]{1,16})(?:[/_-]++|(?!\S))){3,}+",
+    # What is left, if it is only words or only numbers.
+    r"(?<!\S)(?:[^0-9\s]++|[^A-Za-z\s]++)(?!\S)",
 )
 
 
@@ -89,8 +92,9 @@ def find_secrets(
     """The secrets of a whole text as an array of ``(kind, start, end)``, in code points with ``end`` exclusive.
 
     The span of an assignment is its value, without the name. Spans are ordered by start, then by kind as listed
-    above; those of different kinds may overlap. The ``allow_list`` holds regular expressions that are searched in
-    each candidate string. It suppresses entropy findings only. A null or empty text has no spans.
+    above; those of different kinds may overlap. The ``allow_list`` holds regular expressions whose matches in a
+    candidate string are hidden from the entropy window only; the rest of the candidate is still scanned.
+    A null or empty text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -103,9 +107,9 @@ def find_secrets(
         lambda value: value["end"] - value["start"] >= MIN_ASSIGNED_CHARS,
     )
     any_class = "".join(sorted({character for each in classes for character in each.alphabet}))
-    candidates = F.filter(
+    candidates = F.transform(
         _matches(text, f"[{re.escape(any_class)}]{{{window},}}"),
-        lambda match: ~match["value"].rlike("|".join(allow_list)) if allow_list else F.lit(True),
+        lambda match: match.withField("value", _blank_out(match["value"], allow_list)),
     )
 
     def spans(matches: Column, kind_number: int, offset: Column | int = 0) -> Column:
@@ -222,6 +226,19 @@ def _matches(text: Column, pattern: str) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
+def _blank_out(text: Column, patterns: Sequence[str]) -> Column:
+    """``text`` with the matches of each pattern in turn overwritten by spaces, so that positions hold."""
+
+    def then_spaces(gap: Column, match: Column) -> Column:
+        return F.concat_ws("", gap, F.repeat(F.lit(" "), F.length(match)))
+
+    def blanked(rest: Column, pattern: Column) -> Column:
+        return F.array_join(F.zip_with(F.split(rest, pattern), F.regexp_extract_all(rest, pattern, 0), then_spaces), "")
+
+    # One fold, because Spark's planning time grows steeply with each level of nested array functions.
+    return F.aggregate(F.lit(list(patterns)).cast("array<string>"), text, blanked)
+
+
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of an array of non-negative integers, in log2(n) passes of doubling stride."""
 

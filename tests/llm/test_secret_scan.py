@@ -86,6 +86,30 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
     assert apply(spark, find_secrets(F.col("text")), *harmless, "token=example") == [[]] * 4 + [[("assign", 6, 13)]]
 
 
+def test_an_allowed_part_does_not_hide_the_key_beside_it(spark):
+    redacted = {
+        "https://host.com/api/webhooks/991/{}": "https://host.com/api/webhooks/991/[REDACTED]",
+        "https://shop.org/reset/password/{}": "https://shop.org/reset/password/[REDACTED]",
+        "😀 prod_api_key_{}": "😀 prod_api_key_[REDACTED]",
+        "{0}/and/then/also/{0}": "[REDACTED]and/then/also/[REDACTED]",
+        "example_{}": "example[REDACTED]",
+        "sha256-abc_{}": "sha256-abc[REDACTED]",
+        "very-long-slug-" * 5000 + "{}": "very-long-slug-" * 5000 + "[REDACTED]",
+    }
+    texts = [template.format(RANDOM_KEY) for template in redacted]
+    assert apply(spark, redact(F.col("text"), find_secrets(F.col("text"))), *texts) == list(redacted.values())
+
+
+def test_paths_without_a_key_are_harmless(spark):
+    paths = [
+        "https://host.com/blog/2024/05/why-quick-brown-foxes-jump",
+        "https://host.com/api/v2/users/9f3a07c1-e5b8-4d26-b0af-93c7e1d5284a/profile",
+        "/usr/lib/python3/TheQuickBrownFoxJumpsOver",
+    ]
+    assert all(apply(spark, find_secrets(F.col("text"), allow_list=()), *paths))
+    assert apply(spark, find_secrets(F.col("text")), *paths) == [[]] * len(paths)
+
+
 def test_redaction_merges_overlaps_and_leaves_clean_texts_alone(spark):
     leaky = f"😀 token={'ab12' * 8}.tail and {RANDOM_KEY}"
     clean = [None, "", "nothing to hide"]
