@@ -34,12 +34,14 @@ class CharacterClass(NamedTuple):
     min_entropy: float
 
 
-# Each threshold lies a little below the mean entropy of WINDOW_CHARS random characters of the alphabet.
+# Each threshold is the first percentile, rounded down, of the entropy of WINDOW_CHARS characters drawn at random from
+# 16, 36 or 62 symbols. So 99% of the shortest keys reach it, and longer keys have more windows in which to do so.
 WINDOW_CHARS = 20
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", string.hexdigits, 3.0),
-    CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 3.6),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.9),
+    CharacterClass("entropy_hex", string.hexdigits, 2.9),
+    CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 3.4),
+    CharacterClass("entropy_base36_lower", string.ascii_lowercase + string.digits, 3.4),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.6),
 )
 
 # Harmless strings that look random. The rules apply in order, and each blanks out only the characters it matches.
@@ -49,6 +51,8 @@ ALLOW_LIST = (
     r"^sha(1|256|384|512)-[\p{Alnum}+/]+",
     # A placeholder, up to the separators on either side of it.
     r"(?<!\p{Alnum})\p{Alnum}*?(?i:example|placeholder|changeme|abcdefgh|01234567|12345678)\p{Alnum}*",
+    # A snake_case name from end to end, each part of it a word in one case or a short number, or both.
+    r"^_*+(?:(?:[A-Z]{1,16}|[A-Z]?[a-z]{1,16}|[0-9])[0-9]{0,4}(?:_++|$)){2,}+$",
     # Three or more parts of a path, slug or name in a row, each of them a whole word, version or number.
     r"(?<![\p{Alnum}+])(?:(?:[A-Z]?[a-z]{2,16}[0-9]{0,2}|v?[0-9]{1,16})(?:[/_-]++|(?!\S))){3,}+",
     # What is left, if it is only words or only numbers.

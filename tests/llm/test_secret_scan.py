@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -75,6 +76,22 @@ def test_random_strings_are_found_by_class_even_inside_dull_ones(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "letters",
+    ["ABCDEF", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters, string.ascii_letters + "+/"],
+    ids=["hex", "upper case", "lower case", "mixed case", "base64"],
+)
+def test_nearly_all_random_keys_are_found_whole(spark, letters):
+    # About 3% of the shortest mixed-case keys have no digit, and pass for words.
+    least_recall = {20: 0.95, 24: 0.97, 32: 0.99, 40: 0.99}
+    draw, count = random.Random(7), 1000
+    keys = ["".join(draw.choices(letters + string.digits, k=length)) for length in least_recall for _ in range(count)]
+    redacted = apply(spark, redact(F.col("text"), find_secrets(F.col("text"))), *keys)
+    found = Counter(len(key) for key, text in zip(keys, redacted) if text == "[REDACTED]")
+    for length, least in least_recall.items():
+        assert found[length] / count >= least
+
+
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
     harmless = [
         "9f3a07c1-e5b8-4d26-b0af-93c7e1d5284a",
@@ -100,11 +117,12 @@ def test_an_allowed_part_does_not_hide_the_key_beside_it(spark):
     assert apply(spark, redact(F.col("text"), find_secrets(F.col("text"))), *texts) == list(redacted.values())
 
 
-def test_paths_without_a_key_are_harmless(spark):
+def test_paths_and_names_without_a_key_are_harmless(spark):
     paths = [
         "https://host.com/blog/2024/05/why-quick-brown-foxes-jump",
         "https://host.com/api/v2/users/9f3a07c1-e5b8-4d26-b0af-93c7e1d5284a/profile",
         "/usr/lib/python3/TheQuickBrownFoxJumpsOver",
+        "VERIFY_X509_PARTIAL_CHAIN",
     ]
     assert all(apply(spark, find_secrets(F.col("text"), allow_list=()), *paths))
     assert apply(spark, find_secrets(F.col("text")), *paths) == [[]] * len(paths)
