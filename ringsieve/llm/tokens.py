@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringsieve.llm.secret_scan import REDACTION_MARK, find_secrets, merge_spans
@@ -60,10 +60,16 @@ def token_round_trip(
 
 
 def token_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    further_edits: Column | None = None,
 ) -> DataFrame:
-    """Count every document's tokens as it is and once its secrets are redacted, without encoding it twice.
+    """Count every document's tokens as it is and once it is edited, without encoding it twice.
 
+    Secrets are redacted first. Then come the ``further_edits``, an expression over ``doc_id`` and the original
+    ``text`` that gives an array of edits as :func:`apply_edits` takes them.
     Returns ``doc_id``, ``n_tokens``, ``n_edits``, ``n_tokens_edited`` and ``reencoded_chars``.
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
@@ -75,7 +81,8 @@ def token_counts(
         F.reverse(merge_spans(find_secrets(F.col("text")))),
         lambda region: region.withField("replacement", F.lit(REDACTION_MARK)),
     )
-    trees = build_token_trees(documents, ranks).withColumns({"edits": redactions, "unedited": F.col("n_tokens")})
+    edits = redactions if further_edits is None else F.concat(redactions, F.coalesce(further_edits, F.array()))
+    trees = build_token_trees(documents, ranks).withColumns({"edits": edits, "unedited": F.col("n_tokens")})
     counts = apply_edits(trees, ranks).select(
         "doc_id",
         F.col("unedited").alias("n_tokens"),

@@ -9,6 +9,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ringsieve.llm.tokens import (
     SPLIT_PATTERN,
@@ -129,5 +130,14 @@ def test_the_job_counts_before_and_after_redaction(spark, corpus, encode):
     assert others == [(doc_id, count, 0, count, 0) for doc_id, count in counts]
 
 
+def test_further_edits_follow_the_redactions(spark, corpus, encode):
+    # The password is made up for the test.
+    documents = [(1, "the password=hunter2hunter2 leaked"), (2, "the clean text"), (3, "password=hunter2hunter2")]
+    edit = F.struct(F.lit(0).alias("start"), F.lit(3).alias("end"), F.lit("one more").alias("replacement"))
+    counts = token_counts(spark, corpus(documents=documents), further_edits=F.when(F.col("doc_id") < 3, F.array(edit)))
+    wanted = [(2, "one more password=[REDACTED] leaked"), (1, "one more clean text"), (1, "password=[REDACTED]")]
+    assert counts.select("n_edits", "n_tokens_edited").collect() == [(n, len(encode(text))) for n, text in wanted]
+
+
 def test_empty_tables_give_empty_results(spark, corpus):
     assert token_round_trip(spark, corpus()).collect() == token_counts(spark, corpus()).collect() == []
