@@ -1,4 +1,4 @@
-"""Turn raw documents into a plan of training sequences: filter, deduplicate, redact and pack.
+"""Turn raw documents into training sequences: filter, deduplicate, redact and pack.
 
 Every stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before it kept, and all but
 the last return the columns that they were given. ``n_chars`` is brought up to date wherever a text changes.
@@ -9,13 +9,15 @@ the last return the columns that they were given. ``n_chars`` is brought up to d
 from __future__ import annotations
 
 import argparse
+import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringsieve.llm.duplicates import MAX_BIT_DISTANCE, SHINGLE_WORDS, drop_near_copies
 from ringsieve.llm.lines import remove_repeated_lines
-from ringsieve.llm.packing import plan_sequences
+from ringsieve.llm.packing import TOKENIZER_FILE, cut_into_pieces, pack_pieces
 from ringsieve.llm.secret_scan import find_secrets, redact
 from ringsieve.llm.toxicity import REJECT_SCORE, is_held_out, train_toxicity_model
 from ringsieve.session import build_session, scratch_folder
@@ -68,9 +70,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in a 2,048-token sequence, and return one row per piece. A null text counts as empty."""
+    """Place every document in a 2,048-token sequence, and return one row per piece. A null text counts as empty.
+
+    Each piece has its token ``ids`` and their checksum; a sequence is the ids of its pieces in order of ``offset``.
+    """
     spark.conf.set(*SMALL_ARROW_BATCHES)
-    return plan_sequences(docs)
+    pieces = cut_into_pieces(docs, Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -83,7 +89,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the documents of ``sf_dir`` through all stages and return the packing plan.
+    """Take the documents of ``sf_dir`` through all stages and return the packed pieces with their token ids.
 
     Each stage is written to ``<output_dir>/<stage>`` and read back, by default under ``spark.checkpoint.dir``.
     """

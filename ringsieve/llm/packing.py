@@ -43,27 +43,20 @@ def packing_plan(
 ) -> DataFrame:
     """Give every document a place in as few 2,048-token training sequences as possible.
 
-    Returns the rows of :func:`plan_sequences`.
+    Per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
+    The plan carries a checksum in place of the ids, so that no token is shuffled. To get the sequences themselves,
+    pass the pieces with their ids to :func:`pack_pieces` and :func:`assemble_sequences`.
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    plan = plan_sequences(documents, tokenizer_dir)
+    pieces = cut_into_pieces(documents, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    plan = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     if output_dir is None:
         return plan
     plan.write.parquet(output_dir)
     return spark.read.parquet(output_dir)
 
 
-def plan_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
-
-    The plan carries a checksum in place of the ids, so that no token is shuffled. To get the sequences themselves,
-    pass the pieces with their ids to :func:`pack_pieces` and :func:`assemble_sequences`.
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    pieces = cut_into_pieces(documents, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def cut_into_pieces(
     documents: DataFrame, tokenizer_file: str | Path, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT
 ) -> DataFrame:
@@ -164,7 +157,9 @@ def pack_pieces(
     up its ``partition_items / fan_in`` emptiest bins and emits the fuller ones as they are. Best fit leaves at most
     one bin half empty, so those that are handed up offer more room than the next round can use.
     """
-    stored = spool(pieces.select(F.struct(pieces.drop("sequence_id", "offset").columns).alias("row"), "length"))
+    # Only numbers and lengths go through the rounds. The rows, which may hold the tokens, are joined back at the end.
+    row = F.struct(pieces.drop("sequence_id", "offset").columns)
+    stored = spool(pieces.select(row.alias("row"), "length", F.monotonically_increasing_id().alias("item")))
     partitions = max(math.ceil(stored.count() / partition_items), 1)
 
     def pack_partition(items: pa.Table) -> pa.Table:
@@ -179,9 +174,8 @@ def pack_pieces(
         packed = items.groupBy("partition").applyInArrow(pack_partition, schema)
         return spool(packed.withColumn("bin", F.shiftleft(F.col("partition") + first_partition, 32) + F.col("bin")))
 
-    # The row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
-    lot = F.xxhash64("row", "_metadata.row_index")
-    leaves = pack_round(stored.withColumns({"item": lot, "partition": F.pmod(lot, F.lit(partitions))}), 0)
+    lot = F.pmod(F.xxhash64("item"), F.lit(partitions))
+    leaves = pack_round(stored.select("item", "length", lot.alias("partition")), 0)
 
     # Where the bins that were handed up have got to: the bin of the latest round, and their offset in it.
     moves = pieces.sparkSession.range(0).select(*[F.col("id").alias(name) for name in ("bin", "target", "shift")])
@@ -211,11 +205,12 @@ def pack_pieces(
                 (F.col("shift") + F.coalesce("offset", F.lit(0))).alias("shift"),
             )
 
-    return leaves.join(moves, "bin", "left").select(
-        "row.*",
+    places = leaves.join(moves, "bin", "left").select(
+        "item",
         F.coalesce("target", "bin").alias("sequence_id"),
         (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
     )
+    return stored.join(places.hint("shuffle_hash"), "item").select("row.*", "sequence_id", "offset")
 
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

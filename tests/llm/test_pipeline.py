@@ -1,9 +1,13 @@
 """The corpus pipeline on documents planted for each of its stages."""
 
 import random
+import struct
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import SCHEMAS
+from ringsieve.llm.packing import TOKENIZER_FILE, assemble_sequences
+from tests.llm.corpus import SCHEMAS, tokenizer_path
 
 
 def prose(seed, words=30):
@@ -50,6 +54,15 @@ def test_extra_columns_with_clashing_names_pass_through(spark, corpus):
     assert corpus_pipeline.pack_sequences(spark, docs, corpus()).first().length == 3
 
 
+def test_the_last_stage_holds_the_tokens_of_its_sequences(spark, corpus):
+    texts = ["the longer of the two texts comes first", "a short one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(TOKENIZER_FILE)))
+    ids = [token for text in texts for token in [*tokenizer.encode(text, add_special_tokens=False).ids, 0]]
+    sequences = assemble_sequences(corpus_pipeline.pack_sequences(spark, docs, corpus())).collect()
+    assert [row.ids for row in sequences] == [struct.pack(f"<{len(ids)}I", *ids)]
+
+
 def test_an_empty_corpus_passes_every_stage(spark, corpus, tmp_path):
     assert corpus_pipeline.run(spark, corpus(), str(tmp_path / "stages")).collect() == []
     assert spark.read.parquet(str(tmp_path / "stages" / "secret_scan")).columns == SCHEMAS["documents"].names
