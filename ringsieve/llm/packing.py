@@ -153,9 +153,11 @@ def pack_pieces(
     """Add to each row the ``sequence_id`` and ``offset`` at which its ``length`` tokens go; offsets leave no gaps.
 
     Lengths run from 1 to ``capacity``. Other columns are kept, but for two with the new names. A bin filled to
-    the share ``nearly_full`` is final. No task packs more than about ``partition_items`` items: a partition hands
-    up its ``partition_items / fan_in`` emptiest bins and emits the fuller ones as they are. Best fit leaves at most
-    one bin half empty, so those that are handed up offer more room than the next round can use.
+    the share ``nearly_full`` is final, and every other bin stays open up to the last round.
+
+    A first-round task packs about ``partition_items`` items, and a later one at most ``fan_in`` bins of each fill.
+    That packs as well as merging them all: best fit leaves at most one bin per partition half empty, and fuller
+    bins cannot join each other, so at most ``fan_in`` equally full bins can change. The rest wait for the next round.
     """
     # Only numbers and lengths go through the rounds. The rows, which may hold the tokens, are joined back at the end.
     row = F.struct(pieces.drop("sequence_id", "offset").columns)
@@ -179,31 +181,25 @@ def pack_pieces(
 
     # Where the bins that were handed up have got to: the bin of the latest round, and their offset in it.
     moves = pieces.sparkSession.range(0).select(*[F.col("id").alias(name) for name in ("bin", "target", "shift")])
-    packed, numbered = leaves, partitions
+    is_underfull_bin = (F.col("offset") == 0) & (F.col("fill") < nearly_full * capacity)
+    as_item = [F.col("bin").alias("item"), F.col("fill").alias("length"), "partition"]
+    underfull, numbered = leaves.where(is_underfull_bin).select(as_item), partitions
     while partitions > 1:
-        emptiest_first = Window.partitionBy("partition").orderBy("fill", "bin")
-        underfull = (
-            packed.where((F.col("offset") == 0) & (F.col("fill") < nearly_full * capacity))
-            .withColumn("place", F.row_number().over(emptiest_first))
-            .where(F.col("place") <= max(partition_items // fan_in, 1))
-            .select(
-                F.col("bin").alias("item"),
-                F.col("fill").alias("length"),
-                F.floor(F.col("partition") / fan_in).alias("partition"),
-            )
-        )
-        is_first_merge = packed is leaves
-        packed, partitions = pack_round(underfull, numbered), math.ceil(partitions / fan_in)
+        underfull = underfull.withColumn("partition", F.floor(F.col("partition") / fan_in))
+        equally_full = Window.partitionBy("partition", "length").orderBy("item")
+        handed_up = underfull.withColumn("place", F.row_number().over(equally_full)).where(F.col("place") <= fan_in)
+        packed, partitions = pack_round(handed_up.drop("place"), numbered), math.ceil(partitions / fan_in)
         numbered += partitions
+        waiting = underfull.join(packed, "item", "left_anti")
+        underfull = waiting.unionByName(packed.where(is_underfull_bin).select(as_item))
+
         merged = packed.select(F.col("item").alias("target"), F.col("bin").alias("merged_into"), "offset")
-        if is_first_merge:
-            moves = merged.toDF("bin", "target", "shift")
-        else:
-            moves = moves.join(merged, "target", "left").select(
-                "bin",
-                F.coalesce("merged_into", "target").alias("target"),
-                (F.col("shift") + F.coalesce("offset", F.lit(0))).alias("shift"),
-            )
+        moved_on = moves.join(merged, "target", "left").select(
+            "bin",
+            F.coalesce("merged_into", "target").alias("target"),
+            (F.col("shift") + F.coalesce("offset", F.lit(0))).alias("shift"),
+        )
+        moves = moved_on.unionByName(merged.toDF("bin", "target", "shift"))
 
     places = leaves.join(moves, "bin", "left").select(
         "item",

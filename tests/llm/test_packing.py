@@ -71,6 +71,33 @@ def test_small_partitions_cost_little_against_one_global_best_fit(spark):
     assert len(sequence_fills(rows, 200)) <= 1.01 * len(best_fit_decreasing(lengths, 200)[2])
 
 
+@pytest.mark.parametrize("long_lengths", [range(51, 95), [60, 80]], ids=["many fills", "few fills"])
+def test_the_tree_packs_as_if_it_merged_all_underfull_bins(spark, long_lengths):
+    draw = random.Random(4)
+    lengths = draw.choices(long_lengths, k=90) + draw.choices(range(20, 50), k=38)
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long").coalesce(1)
+
+    # With every bin final, the result is that of the first round; a sequence's number starts with its partition.
+    first_round, groups = Counter(), defaultdict(list)
+    for row in pack_pieces(pieces, 100, partition_items=8, fan_in=16, nearly_full=0).collect():
+        first_round[row.sequence_id] += row.length
+    for sequence_id, fill in first_round.items():
+        groups[(sequence_id >> 32) // 4].append(fill)
+    second_round = [fill for fills in groups.values() for fill in best_fit_decreasing(fills, 100)[2]]
+
+    rows = pack_pieces(pieces, 100, partition_items=8, fan_in=4).collect()
+    assert sorted((row.doc_id, row.length) for row in rows) == list(enumerate(lengths))
+    assert sorted(sequence_fills(rows, 100)) == sorted(best_fit_decreasing(second_round, 100)[2].tolist())
+
+
+def test_a_wide_merge_is_offered_more_than_the_emptiest_bins(spark):
+    lengths = random.Random(4).choices(range(15, 90), k=128)
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long").coalesce(1)
+    unmerged = sequence_fills(pack_pieces(pieces, 100, partition_items=4, fan_in=32, nearly_full=0).collect(), 100)
+    merged = sequence_fills(pack_pieces(pieces, 100, partition_items=4, fan_in=32).collect(), 100)
+    assert sorted(merged) == sorted(best_fit_decreasing(unmerged, 100)[2].tolist())
+
+
 def test_sequences_hold_the_ids_and_only_overlong_documents_are_cut(spark):
     documents = spark.createDataFrame(
         [(1, "a b c", 0), (2, "a b c d", 0), (3, "a b", 0)], "doc_id int, text string, piece int"
