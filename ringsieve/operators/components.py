@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph with text nodes."""
+"""Connected components of an undirected graph whose nodes are texts or numbers."""
 
 from __future__ import annotations
 
@@ -16,8 +16,6 @@ from ringsieve.session import StepTables, materialize
 TASK_EDGES = 1_000_000
 MAX_CONTRACTIONS = 200
 
-_EDGE_SCHEMA = "src string, dst string"
-
 
 class ConvergenceError(RuntimeError):
     """An iterative job ran out of steps; its result would not have been the true one."""
@@ -36,7 +34,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     contraction (Bögeholz, Brand and Todor, 2020), which needs only aggregates and many-to-one joins and
     is not slowed by long chains or hubs. The last ``task_edges`` edges or fewer are merged in one task.
     """
-    remaining = materialize(edges.select("src", "dst").mapInArrow(_spanning_stars, _EDGE_SCHEMA))
+    schema = "src {0}, dst {0}".format(edges.schema["src"].dataType.simpleString())
+    remaining = materialize(edges.select("src", "dst").mapInArrow(_spanning_stars, schema))
     with StepTables(edges.sparkSession) as steps:
         contractions = []
         while remaining.count() > task_edges:
@@ -46,7 +45,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
             remaining = steps.write(relabel_edges(remaining, leaders).distinct(), replacing=remaining)
             contractions.append(leaders)
 
-        labels = remaining.coalesce(1).mapInArrow(_spanning_stars, _EDGE_SCHEMA).toDF("node", "leader")
+        labels = remaining.coalesce(1).mapInArrow(_spanning_stars, schema).toDF("node", "leader")
         if not contractions:
             return materialize(labels.toDF("node", "component"))
         for leaders in reversed(contractions):
@@ -76,6 +75,15 @@ def follow_leaders(leaders: DataFrame, superiors: DataFrame) -> DataFrame:
     return lookup(leaders, above, "leader").select("node", F.coalesce("superior", "leader").alias("leader"))
 
 
+def unite(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which every numbered node points straight at the smallest node that it reaches."""
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours draws the lowest hash."""
     ballots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("src", "dst")]
@@ -91,9 +99,4 @@ def _spanning_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     ends = pa.chunked_array([batch[end] for end in ("src", "dst") for batch in filled])
     nodes = pc.unique(ends).sort()
     src, dst = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch([nodes, nodes.take(root)], names=["src", "dst"])
+    yield pa.record_batch([nodes, nodes.take(unite(np.arange(len(nodes)), src, dst))], names=["src", "dst"])

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from ringsieve.session import spool
 
 TILE_ROWS = 1024
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast if it has at most ``max_rows`` rows.
+
+    A larger one is left to a shuffle join. This spares the other side, which may be all texts, its shuffle.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def lookup(
