@@ -43,7 +43,8 @@ def link_within_groups(
             return (_spanning_links(rows, judge) for rows in _whole_tiles(batches, 4 * strip_weight))
 
         rows = lookup(tiles.select("tile", "node", "label", "weight"), evidence, "node", "inner")
-        return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "src long, dst long")
+        by_tile = rows.repartition("tile").sortWithinPartitions("tile")
+        return by_tile.mapInArrow(compare, "src long, dst long").distinct()
 
     with StepTables(seats.sparkSession) as steps:
         groups = seats.groupBy("group").agg(
