@@ -1,64 +1,140 @@
 """The best simple paths between many pairs of nodes: shortest first, then node by node.
 
-Each path comes from a breadth-first search that grows from both ends and always extends the cheaper
-one, so two ends that meet at a hub never fan out of it. Further paths come from searches that leave
-an earlier path at each of its nodes (Yen, 1971; Lawler, 1972).
+A path comes from a breadth-first search that grows from both ends. An end that has reached a hub waits for the other,
+so two ends that meet there never fan out of it. Further paths come from *detours*: searches that leave a known path at
+one of its nodes (Yen, 1971; Lawler, 1972). A table of the distances to every target guides these. It drops each node
+from which no good enough path leads on, and ends a search as soon as the table's own way is open to it.
 
-One hop of all open searches is one join with the edges, so the graph is never copied per question.
+The arcs are partitioned and sorted by node once. A hop of all open searches then shuffles only their frontiers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringsieve.operators.components import both_directions
 from ringsieve.operators.joins import lookup
-from ringsieve.session import StepTables, materialize
+from ringsieve.operators.ordering import top_rows
+from ringsieve.session import SMALL_LOOP_ROWS, LoopTables
+
+# A frontier with more arcs than this is extended only if it must be. A hub's arcs are stored in slices of this size.
+WIDE_FRONTIER = 256
+
+_QUESTION = ["source", "target"]
+# A search asks for the best path of at most `most_nodes` that begins with `root` and does not go on to a `barred` node.
+# No node that the table of distances lacks is nearer to the target than `horizon`.
+_SEARCH = [*_QUESTION, "root", "barred", "most_nodes", "horizon"]
+
+# A search has two ends. Each keeps its frontier (`age` 0), with the smallest `path` to every node on it, and the layer
+# behind it (`age` 1); in an undirected graph no step leads further back. An answered search is one row of age -1.
+_ENDS = """
+SELECT *, 0 AS age, inline(array(named_struct('forward', true, 'node', element_at(root, -1), 'path', root),
+                                 named_struct('forward', false, 'node', target, 'path', array(target))))
+FROM {searches}
+"""
+
+# The searches that have an `answer` or may still get one, and which of their ends go on. No path beats the best guess
+# by the table of distances, so that is the answer unless it runs into its own root or a barred node.
+_STATUS = """
+WITH by_node AS (
+    SELECT {search},
+           min(path) FILTER (WHERE forward) AS head,
+           min(path) FILTER (WHERE NOT forward) AS tail,
+           concat(head, slice(tail, 2, array_size(tail))) AS meeting,
+           min(concat(path, way)) FILTER (WHERE forward AND age = 0) AS guess,
+           sum(degree) FILTER (WHERE forward AND age = 0) AS ahead,
+           sum(degree) FILTER (WHERE NOT forward AND age = 0) AS behind
+    FROM {layers} GROUP BY {search}, node
+), by_search AS (
+    SELECT {search},
+           min_by(meeting, (array_size(meeting), meeting)) FILTER (WHERE meeting IS NOT NULL) AS meeting,
+           min_by(guess, (array_size(guess), guess)) FILTER (WHERE guess IS NOT NULL) AS guess,
+           sum(ahead) AS ahead, sum(behind) AS behind, max(array_size(head)) + max(array_size(tail)) AS least_nodes
+    FROM by_node GROUP BY {search}
+), decided AS (
+    SELECT *, array_distinct(guess) = guess AND NOT array_contains(barred, get(guess, size(root))) AS is_allowed,
+           coalesce(meeting, if(is_allowed, guess, NULL)) AS answer
+    FROM by_search
+)
+SELECT {search}, answer,
+       answer IS NULL AND ahead <= greatest(behind, {wide}) AS go_forward,
+       answer IS NULL AND behind <= greatest(ahead - 1, {wide}) AS go_backward
+FROM decided
+WHERE answer IS NOT NULL OR (ahead + behind IS NOT NULL AND least_nodes <= most_nodes)
+"""
 
-# A search asks for the best path of a question that begins with `root` and does not go on to a `barred` node.
-_SEARCH = ["source", "target", "root", "barred"]
+_NEXT_LAYERS = """
+SELECT {search}, forward, node, degree, min(path) AS path, max(age) AS age
+FROM (SELECT {search}, forward OR answer IS NOT NULL AS forward,
+             if(answer IS NULL, coalesce(next, node), target) AS node,
+             if(answer IS NULL, coalesce(next_degree, degree), 0) AS degree,
+             CASE WHEN next IS NULL THEN coalesce(answer, path)
+                  WHEN forward THEN concat(path, array(next))
+                  ELSE concat(array(next), path) END AS path,
+             CASE WHEN answer IS NOT NULL THEN -1 WHEN next IS NULL THEN age + int(goes) ELSE 0 END AS age
+      FROM {stepped}
+      WHERE next IS NULL
+         OR NOT (if(next = element_at(root, -1), array_contains(barred, node), array_contains(root, next))
+                 OR node = element_at(root, -1) AND array_contains(barred, next)))
+GROUP BY {search}, forward, node, degree
+"""
 
 
-def best_paths(edges: DataFrame, questions: DataFrame, max_paths: int, max_hops: int) -> DataFrame:
+def best_paths(
+    edges: DataFrame,
+    questions: DataFrame,
+    max_paths: int,
+    max_hops: int,
+    *,
+    wide_frontier: int = WIDE_FRONTIER,
+    small_rows: int = SMALL_LOOP_ROWS,
+) -> DataFrame:
     """``source``, ``target``, ``path_no`` and ``path`` for up to ``max_paths`` paths of at most ``max_hops`` edges.
 
     ``edges`` has distinct ``src``, ``dst`` and ``component``; ``questions`` has ``source``, ``target``
-    and the ``component`` that holds both.
+    and the ``component`` that holds both. The keyword arguments change the plan, never the result.
     """
-    with StepTables(edges.sparkSession) as steps:
-        asked = steps.write(questions.select("component", "source", "target").distinct())
-        is_trivial = F.col("source") == F.col("target")
-        graph = steps.write(_usable_edges(edges, asked.where(~is_trivial)))
-        degrees = steps.write(both_directions(graph).groupBy("src").count().toDF("node", "degree"))
-        arcs = lookup(both_directions(graph).toDF("node", "next"), degrees.toDF("next", "next_degree"), "next", "inner")
-        arcs = steps.write(arcs, replacing=graph)
-
-        nothing = F.array().cast("array<string>")
-        answers = asked.where(is_trivial).select("source", "target", F.lit(1), F.array("source"))
-        searches = asked.where(~is_trivial).select("source", "target", F.array("source"), nothing).toDF(*_SEARCH)
-        runners_up = []
-        for path_no in range(1, max_paths + 1):
-            found = _run_searches(steps, arcs, degrees, searches, max_hops)
-            candidates = steps.write(reduce(DataFrame.unionByName, found + runners_up))
-            winners = steps.write(
-                candidates.groupBy("source", "target")
-                .agg(F.min(F.struct(F.size("path"), "path", "root", "barred")).alias("best"))
-                .select("source", "target", "best.path", "best.root", "best.barred")
-            )
-            answers = answers.union(winners.select("source", "target", F.lit(path_no), "path"))
-            runners_up = [candidates.join(winners, ["source", "target", "path"], "left_anti")]
-
-            kept = F.col("kept")
-            still_barred = F.when(kept == F.size("root"), F.col("barred")).otherwise(nothing)
-            searches = (
-                winners.withColumn("kept", F.explode(F.sequence(F.size("root"), F.size("path") - 1)))
-                .select("source", "target", F.slice("path", 1, kept), F.array_append(still_barred, F.get("path", kept)))
-                .toDF(*_SEARCH)
-            )
-        return materialize(answers.toDF("source", "target", "path_no", "path"))
+    nothing, kept, path_no = F.array().cast("array<string>"), F.col("kept"), F.col("path_no")
+    with LoopTables(edges.sparkSession, small_rows) as steps:
+        edges = steps.write(edges.select("component", "src", "dst"))
+        asked = steps.write(questions.select("component", *_QUESTION).distinct())
+        apart = asked.where(F.col("source") != F.col("target"))
+        with partitioned_graph(steps, steps.write(_usable_edges(edges, apart), edges), wide_frontier) as graph:
+            distances = graph.distances(steps, apart.select("target"), max_hops) if max_paths > 1 else None
+            searches = apart.withColumn("horizon", F.lit(0))
+            if distances is not None:
+                searches = lookup(apart, graph.horizons(distances), "target").fillna(max_hops + 1, "horizon")
+            searches = searches.select(*_QUESTION, F.array("source"), nothing, F.lit(max_hops + 1), "horizon")
+
+            # The n-th best path is a detour from a better one, so it is known after n generations at the latest.
+            earlier, is_forkable = [], F.col("is_new") & (path_no < max_paths)
+            while True:
+                with steps.nested() as hops:
+                    found = graph.search(hops, searches.toDF(*_SEARCH), distances).withColumn("is_new", F.lit(True))
+                    known = reduce(DataFrame.unionByName, earlier, found)
+                    ranked = top_rows(known, _QUESTION, [F.size("path"), "path"], max_paths, "path_no")
+                    best = steps.write(ranked, forkable=F.count_if(is_forkable))
+                if not steps.measures[best]["forkable"]:
+                    break
+                earlier = [best.drop("path_no").withColumn("is_new", F.lit(False))]
+                last_listed = F.max(F.when(path_no == max_paths, F.size("path"))).over(Window.partitionBy(*_QUESTION))
+                still_barred = F.when(kept == F.size("root"), F.col("barred")).otherwise(nothing)
+                barred = F.array_append(still_barred, F.get("path", kept))
+                searches = (
+                    best.withColumn("most_nodes", F.coalesce(last_listed, F.lit(max_hops + 1)))
+                    .where(is_forkable)
+                    .withColumn("kept", F.explode(F.sequence(F.size("root"), F.size("path") - 1)))
+                    .select(*_QUESTION, F.slice("path", 1, kept), barred, "most_nodes", "horizon")
+                )
+
+        trivial = asked.where(F.col("source") == F.col("target")).select(*_QUESTION, F.lit(1), F.array("source"))
+        return steps.result(best.select(*_QUESTION, "path_no", "path").union(trivial))
 
 
 def _usable_edges(edges: DataFrame, questions: DataFrame) -> DataFrame:
@@ -77,68 +153,91 @@ def _usable_edges(edges: DataFrame, questions: DataFrame) -> DataFrame:
     return relevant
 
 
-def _run_searches(
-    steps: StepTables, arcs: DataFrame, degrees: DataFrame, searches: DataFrame, max_hops: int
-) -> list[DataFrame]:
-    """The best path of every search that has one, in one table per number of hops.
-
-    Each end keeps its frontier (``age`` 0), with the smallest path to every node on it, and the layer
-    behind it (``age`` 1). In an undirected graph a step cannot lead further back than that.
-    """
-
-    def end(forward: bool, node: Column, path: Column) -> Column:
-        return F.struct(F.lit(forward).alias("forward"), node.alias("node"), path.alias("path"), F.lit(0).alias("age"))
-
-    ends = F.array(end(True, F.element_at("root", -1), F.col("root")), end(False, F.col("target"), F.array("target")))
-    layers = steps.write(lookup(searches.select(*_SEARCH, F.inline(ends)), degrees, "node", "inner"))
-    found = []
-    for hops in range(max_hops + 1):
-        status = steps.write(_inspect_frontiers(layers))
-        found.append(status.where(F.col("path").isNotNull()).select(*_SEARCH, "path"))
-        can_go_on = F.col("go_forward").isNotNull() & (F.size("root") + hops <= max_hops)
-        going_on = status.where(F.col("path").isNull() & can_go_on).drop("path")
-        if going_on.isEmpty():
-            break
-        layers = steps.write(_advance(lookup(layers, going_on, _SEARCH, "inner"), arcs), replacing=layers)
-    steps.release(layers)
-    return found
-
-
-def _inspect_frontiers(layers: DataFrame) -> DataFrame:
-    """Per search: the best path through a node on both frontiers, and which end is cheaper to extend."""
-    forward, head, tail, degree = F.col("forward"), F.col("head"), F.col("tail"), F.col("degree")
-    return (
-        layers.where(F.col("age") == 0)
-        .groupBy(*_SEARCH, "node", "degree")
-        .agg(F.min(F.when(forward, F.col("path"))).alias("head"), F.min(F.when(~forward, F.col("path"))).alias("tail"))
-        .groupBy(*_SEARCH)
-        .agg(
-            F.min(F.concat(head, F.slice(tail, 2, F.array_size(tail)))).alias("path"),
-            (F.sum(F.when(head.isNotNull(), degree)) <= F.sum(F.when(tail.isNotNull(), degree))).alias("go_forward"),
+@contextmanager
+def partitioned_graph(steps: LoopTables, edges: DataFrame, wide_frontier: int) -> Iterator[PartitionedGraph]:
+    """The graph of ``edges``, cached for the length of a block. A lost executor's part is rebuilt from its table."""
+    degrees = steps.write(both_directions(edges).groupBy("src").count().toDF("node", "degree"))
+    arcs = lookup(both_directions(edges).toDF("node", "next"), degrees.toDF("next", "next_degree"), "next", "inner")
+    own_slice = F.pmod(F.xxhash64("next"), F.ceil(F.col("degree") / wide_frontier)).alias("slice")
+    arcs = steps.write(lookup(arcs, degrees, "node", "inner").select("node", own_slice, "next", "next_degree"))
+
+    partitions = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arcs = arcs.repartition(partitions, "node", "slice").sortWithinPartitions("node", "slice").persist()
+    try:
+        # The planner sees the partitioning of a cache only once that has been filled.
+        arcs.count()
+        yield PartitionedGraph(arcs, degrees, wide_frontier)
+    finally:
+        arcs.unpersist()
+
+
+@dataclass(frozen=True)
+class PartitionedGraph:
+    """``arcs`` from a ``node`` to the ``next``, partitioned by node and ``slice``, and the ``degrees`` of the nodes."""
+
+    arcs: DataFrame
+    degrees: DataFrame
+    wide_frontier: int
+
+    def hop(self, layers: DataFrame, is_extended: Column) -> DataFrame:
+        """Every row of ``layers`` as it is, with ``next`` null, and where ``is_extended`` once more for each arc."""
+        slices = F.when(is_extended, F.ceil(F.col("degree") / self.wide_frontier)).otherwise(0)
+        return layers.withColumn("slice", F.explode(F.sequence(F.lit(-1), slices - 1))).join(
+            self.arcs, ["node", "slice"], "left"
         )
-    )
-
 
-def _advance(layers: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Extend the chosen end of every search by one hop."""
-    node, step, fork = F.col("node"), F.col("next"), F.element_at("root", -1)
-    is_extended = F.col("forward") == F.col("go_forward")
-    is_closed = (
-        ((step != fork) & F.array_contains("root", step))
-        | ((node == fork) & F.array_contains("barred", step))
-        | ((step == fork) & F.array_contains("barred", node))
-    )
-    longer = F.when(F.col("forward"), F.array_append("path", step)).otherwise(F.array_prepend("path", step))
-    stepped = (
-        lookup(layers.where(is_extended & (F.col("age") == 0)), arcs, "node", "inner")
-        .where(~is_closed)
-        .withColumns({"node": step, "degree": F.col("next_degree"), "path": longer})
-        .select(layers.columns)
-    )
-    return (
-        layers.withColumn("age", F.col("age") + is_extended.cast("int"))
-        .unionByName(stepped)
-        .groupBy(*_SEARCH, "forward", "node", "degree")
-        .agg(F.min("path").alias("path"), F.max("age").alias("age"))
-        .where(F.col("age") < 2)
-    )
+    def distances(self, steps: LoopTables, targets: DataFrame, max_hops: int) -> DataFrame:
+        """Per ``target`` and ``node`` near it, the best ``way`` on from that node. A wide layer is a target's last."""
+        with steps.nested() as hops:
+            starts = targets.distinct().select("target", F.col("target").alias("node"))
+            starts = starts.join(self.degrees, "node").withColumn("way", F.array().cast("array<string>"))
+            layers = [hops.write(starts.select("target", "node", "degree", "way"))]
+            for _ in range(max_hops):
+                widths = layers[-1].groupBy("target").agg(F.sum("degree").alias("width"))
+                narrow = lookup(layers[-1], widths.where(F.col("width") <= self.wide_frontier), "target", "left_semi")
+                layer = (
+                    self.hop(narrow, F.lit(True))
+                    .where(F.col("next").isNotNull())
+                    .groupBy("target", "next", "next_degree")
+                    .agg(F.min(F.array_prepend("way", F.col("node"))))
+                    .toDF(*layers[0].columns)
+                )
+                seen = reduce(DataFrame.union, layers[-2:])
+                layers.append(hops.write(layer.join(seen, ["target", "node"], "left_anti")))
+                if not hops.measures[layers[-1]]["rows"]:
+                    break
+            return steps.write(reduce(DataFrame.union, layers))
+
+    def horizons(self, distances: DataFrame) -> DataFrame:
+        """For the targets whose ``distances`` end at a wide layer, the least distance of the nodes beyond it."""
+        layers = distances.groupBy("target", (F.size("way") + 1).alias("horizon")).agg(F.sum("degree").alias("width"))
+        return layers.where(F.col("width") > self.wide_frontier).drop("width")
+
+    def search(self, steps: LoopTables, searches: DataFrame, distances: DataFrame | None) -> DataFrame:
+        """The best ``path`` of every search that has one. Each round writes one table."""
+        layers = lookup(steps.sql(_ENDS, searches=searches), self.degrees, "node", "inner")
+        answers = []
+        while True:
+            layers = steps.write(_guided(layers, distances), open=F.expr("count_if(age >= 0)"))
+            answers.append(layers.where("age < 0"))
+            if not steps.measures[layers]["open"]:
+                return reduce(DataFrame.unionByName, reversed(answers)).select(*_SEARCH, "path")
+            layers = layers.where("age >= 0")
+            status = steps.sql(_with_search_key(_STATUS), layers=layers, wide=self.wide_frontier)
+            layers = lookup(layers, status, _SEARCH, "inner")
+            layers = layers.withColumn("goes", F.expr("if(forward, go_forward, go_backward)"))
+            stepped = self.hop(layers, F.expr("goes AND age = 0"))
+            layers = steps.sql(_with_search_key(_NEXT_LAYERS), stepped=stepped).where("age < 2")
+
+
+def _with_search_key(query: str) -> str:
+    return query.replace("{search}", ", ".join(_SEARCH))
+
+
+def _guided(layers: DataFrame, distances: DataFrame | None) -> DataFrame:
+    """Give the nodes their best ``way`` to the target, and drop those from which even that is too long."""
+    if distances is None:
+        layers = layers.selectExpr("*", "CAST(NULL AS array<string>) AS way")
+    else:
+        layers = lookup(layers, distances.drop("degree"), ["node", "target"])
+    return layers.where("size(path) + if(forward, coalesce(array_size(way), horizon), 0) <= most_nodes")

@@ -6,11 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +36,20 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SMALL_LOOP_ROWS = 200_000
+
+# With these, a query over tables of one partition needs no shuffle, and no time goes into replanning or compiling it.
+_ONE_STAGE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.ui.explainMode": "simple",
+}
+_one_stage_sessions: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "ringsieve", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -112,6 +128,79 @@ class StepTables:
                 location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
+class LoopTables(StepTables):
+    """Step tables for a loop of many short queries that read nothing but these tables.
+
+    Every write counts its rows, and takes any further measures, on the way. While no table has more than
+    ``small_rows`` rows, planning scans and shuffles would take longer than the work. The tables then are checkpoints of
+    one partition, in a session that plans no shuffles. The queries and their results are the same at every size.
+    """
+
+    def __init__(self, spark: SparkSession, small_rows: int = SMALL_LOOP_ROWS) -> None:
+        super().__init__(spark)
+        self._small_rows = small_rows
+        self.measures: dict[DataFrame, dict[str, Any]] = {}
+
+    def nested(self) -> LoopTables:
+        """Tables for an inner loop, which are sized and released on their own."""
+        return LoopTables(self._spark, self._small_rows)
+
+    def write(self, frame: DataFrame, replacing: DataFrame | None = None, **aggregates: Column) -> DataFrame:
+        """As for step tables; ``measures[table]`` then holds the table's ``rows`` and the named ``aggregates``."""
+        named = [aggregate.alias(name) for name, aggregate in {"rows": F.count("*"), **aggregates}.items()]
+        observation, one_stage = Observation(), _one_stage_session(self._spark)
+        if frame.sparkSession is one_stage:
+            stored = materialize(frame.coalesce(1).observe(observation, *named))
+        else:
+            stored = super().write(frame.observe(observation, *named))
+        self.release(replacing)
+
+        measured = observation.get
+        if max(each["rows"] for each in (measured, *self.measures.values())) > self._small_rows:
+            table = super().write(stored) if stored.sparkSession is one_stage else stored
+        else:
+            if stored in self._folders:
+                written, stored = stored, one_stage.read.schema(frame.schema).parquet(self._folders[stored])
+                stored = materialize(stored.coalesce(1))
+                self.release(written)
+            # This drops no row. A checkpoint inherits an estimated size, which would multiply from step to step.
+            table = stored.limit(max(measured["rows"], 1))
+        self.measures[table] = measured
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """As for step tables. Checkpoints are left to Spark's cleaner."""
+        super().release(*tables)
+        for table in tables:
+            self.measures.pop(table, None)
+
+    def sql(self, text: str, **inputs: object) -> DataFrame:
+        """``spark.sql`` over frames of the loop and plain values. One large frame puts all in the ordinary session."""
+        frames = {name: value for name, value in inputs.items() if isinstance(value, DataFrame)}
+        small = [name for name, frame in frames.items() if frame.sparkSession is _one_stage_session(self._spark)]
+        if len(small) == len(frames):
+            return _one_stage_session(self._spark).sql(text, **inputs)
+        for name in small:
+            inputs[name] = small_frame(self._spark, [], frames[name].schema.toDDL()).union(frames[name])
+        return self._spark.sql(text, **inputs)
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """Write the outcome of the loop to a table that outlives it, in the caller's own session."""
+        folder = scratch_folder(self._spark, "table")
+        frame.write.parquet(folder)
+        return self._spark.read.schema(frame.schema).parquet(folder)
+
+
+def _one_stage_session(spark: SparkSession) -> SparkSession:
+    """The companion of ``spark`` for small loops. Threads that ask at the same time all get the first one made."""
+    if spark not in _one_stage_sessions:
+        session = spark.newSession()
+        for name, value in _ONE_STAGE_SETTINGS.items():
+            session.conf.set(name, value)
+        _one_stage_sessions.setdefault(spark, session)
+    return _one_stage_sessions[spark]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of rows, such as model parameters, as a one-partition table that needs no Python worker."""
     declared = StructType.fromDDL(schema)

@@ -60,3 +60,23 @@ def all_simple_paths(edges, source, target, max_hops):
         found += sorted(path for path in paths if path[-1] == target)
         paths = [[*path, node] for path in paths if path[-1] != target for node in neighbors[path[-1]] - set(path)]
     return found
+
+
+def best_open_gain(edges, communities):
+    """The most that the modularity gains by merging two communities, or by moving one node, even into a new one."""
+    home = {node: number for number, community in enumerate(communities) for node in community}
+    total, strength, load = 2 * sum(weight for *_, weight in edges), Counter(), Counter()
+    pull, between = defaultdict(Counter), Counter()
+    for one, other, weight in edges:
+        for a, b in ((one, other), (other, one)):
+            strength[a] += weight
+            load[home[a]] += weight
+            pull[a][home[b]] += weight
+            between[home[a], home[b]] += weight
+
+    def worth(node, option):
+        return pull[node][option] - strength[node] * (load[option] - strength[node] * (option == home[node])) / total
+
+    moves = [worth(node, option) - worth(node, home[node]) for node in home for option in [None, *pull[node]]]
+    mergers = [weight - load[a] * load[b] / total for (a, b), weight in between.items() if a != b]
+    return 2 * max(moves + mergers) / total
