@@ -35,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--days", type=int, default=DEFAULTS.days, help="length of a period")
     shared.add_argument("--seed", type=int, default=DEFAULTS.seed)
     shared.add_argument("--training-partitions", type=int, help="the tasks in which models are fitted")
+    shared.add_argument("--features-per-tree", action="store_true", help="boost with one draw of features per tree")
     shared.add_argument("--backfill", action="store_true", help="end the current period before the as-of date")
     shared.add_argument("--from-stored", action="store_true", help="build on the outputs of a finished run")
     shared.add_argument("--with-tiers", action="store_true", help="add each returned device's stored risk tier")

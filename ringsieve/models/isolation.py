@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringsieve.models.common import ModelError, apply_to_vectors, as_lists, as_matrix
+from ringsieve.models.shapley import Leaf, Test, TreeExplainer
 
-_TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, leaf_depth array<double>"
+_TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, leaf_depth array<double>, node_rows array<int>"
 
 
 @dataclass(frozen=True)
@@ -20,12 +22,14 @@ class IsolationForest:
     """One matrix row per tree, with the children of node ``i`` at ``2i + 1`` and ``2i + 2``.
 
     The size of the model follows from its parameters alone: about 1 MB for 200 trees of 256 rows.
-    ``leaf_depth`` is relative to the depth expected in a tree of that many rows.
+    ``leaf_depth`` is relative to the depth expected in a tree of that many rows. ``node_rows`` counts the rows
+    of the tree's sample that reached each node.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     leaf_depth: np.ndarray
+    node_rows: np.ndarray
 
     @classmethod
     def fit(
@@ -70,6 +74,24 @@ class IsolationForest:
         """The anomaly score, between 0 and 1; higher is more unusual."""
         return apply_to_vectors(self._score, vectors, "double", rows=1024)
 
+    def explainer(self, dimensions: int) -> TreeExplainer:
+        """Explains the binary logarithm of the score, which is minus the mean of the leaves' depths."""
+        trees, inner_nodes = self.feature.shape
+
+        def leaves(tree: int, node: int, tests: tuple[Test, ...]) -> Iterator[Leaf]:
+            if node >= inner_nodes:
+                yield Leaf(tree, self.leaf_depth[tree, node - inner_nodes], tests)
+            elif np.isinf(self.threshold[tree, node]):
+                yield from leaves(tree, 2 * node + 1, tests)
+            else:
+                for child, at_most in ((2 * node + 1, True), (2 * node + 2, False)):
+                    share = self.node_rows[tree, child] / self.node_rows[tree, node]
+                    test = Test(self.feature[tree, node], self.threshold[tree, node], at_most, share)
+                    yield from leaves(tree, child, (*tests, test))
+
+        every_leaf = [leaf for tree in range(trees) for leaf in leaves(tree, 0, ())]
+        return TreeExplainer(every_leaf, [-1 / trees] * trees, dimensions)
+
     def _score(self, matrix: np.ndarray) -> np.ndarray:
         trees, inner_nodes = self.feature.shape
         tree = np.arange(trees)
@@ -85,15 +107,16 @@ def _expected_depth(rows: int) -> float:
     return rows - 1.0 if rows <= 2 else 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-def _grow_tree(sample: np.ndarray, generator: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _grow_tree(sample: np.ndarray, generator: np.random.Generator) -> tuple[np.ndarray, ...]:
     """Below a node that is not split, infinite thresholds lead every row to its leftmost leaf."""
     height = max(1, (len(sample) - 1).bit_length())
     inner_nodes = 2**height - 1
     feature, threshold = np.zeros(inner_nodes, dtype=np.int32), np.full(inner_nodes, np.inf)
-    leaf_depth = np.ones(inner_nodes + 1)
+    leaf_depth, node_rows = np.ones(inner_nodes + 1), np.zeros(2 * inner_nodes + 1, dtype=np.int32)
     pending = [(0, 0, sample)] if len(sample) > 1 else []
     while pending:
         node, depth, points = pending.pop()
+        node_rows[node] = len(points)
         varying = np.flatnonzero((points != points[0]).any(axis=0)) if depth < height and len(points) > 1 else ()
         if len(varying) == 0:
             leftmost = (node + 1) * 2 ** (height - depth) - 1
@@ -105,4 +128,4 @@ def _grow_tree(sample: np.ndarray, generator: np.random.Generator) -> tuple[np.n
         threshold[node] = min(generator.uniform(low, high), np.nextafter(high, low))
         right = values > threshold[node]
         pending += [(2 * node + 1, depth + 1, points[~right]), (2 * node + 2, depth + 1, points[right])]
-    return feature, threshold, leaf_depth
+    return feature, threshold, leaf_depth, node_rows

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringsieve.extracts.profile import screened_profile
+from ringsieve.models.boosting import boost_with_feature_draws
 from ringsieve.models.common import ModelError
 from ringsieve.models.metrics import classification_report, ranking_metrics
 from ringsieve.operators.sampling import stable_layout, stratified_holdout
@@ -31,6 +32,8 @@ VOTERS = ("boost", "leaf", "forest")
 TEST_PERCENT = 20
 # MLlib grows trees level by level, so "about 31 leaves" is a depth of five.
 BOOSTED_DEPTHS = {"boost": 6, "leaf": 5}
+BOOSTING_RATE = 0.05
+DRAWN_SHARE = 0.8
 
 
 def stratified_label_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -139,7 +142,7 @@ class Voters:
         folder = Store(spark, settings.output_dir).snapshot(f"models/{'_'.join(names)}", settings.as_of).next_folder()
 
         def fit_and_save(name: str) -> Model:
-            model = _estimator(name, settings).fit(training)
+            model = _fit_voter(name, training, settings)
             model.save(f"{folder}/_{name}")
             return model
 
@@ -169,16 +172,20 @@ class Voters:
         return scored.drop("features")
 
 
-def _estimator(name: str, settings: Settings) -> Estimator:
-    shared = {"labelCol": "pseudo_label", "weightCol": "weight", "seed": settings.seed + VOTERS.index(name) * 100_003}
+def _fit_voter(name: str, training: DataFrame, settings: Settings) -> Model:
+    seed, trees = settings.seed + VOTERS.index(name) * 100_003, settings.sizes.boosted_classifier_trees
+    shared = {"labelCol": "pseudo_label", "weightCol": "weight", "seed": seed}
     if name == "forest":
-        return RandomForestClassifier(numTrees=settings.sizes.forest_classifier_trees, maxDepth=10, **shared)
-    # MLlib draws the share of the features anew for each node; it has no draw per tree.
+        forest = RandomForestClassifier(numTrees=settings.sizes.forest_classifier_trees, maxDepth=10, **shared)
+        return forest.fit(training)
+    if settings.features_per_tree:
+        shape = trees, BOOSTED_DEPTHS[name], BOOSTING_RATE, DRAWN_SHARE
+        return boost_with_feature_draws(training, "device_id", "pseudo_label", *shape, seed)
     return GBTClassifier(
-        maxIter=settings.sizes.boosted_classifier_trees,
+        maxIter=trees,
         maxDepth=BOOSTED_DEPTHS[name],
-        stepSize=0.05,
-        subsamplingRate=0.8,
-        featureSubsetStrategy="0.8",
+        stepSize=BOOSTING_RATE,
+        subsamplingRate=DRAWN_SHARE,
+        featureSubsetStrategy=str(DRAWN_SHARE),
         **shared,
-    )
+    ).fit(training)

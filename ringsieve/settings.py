@@ -33,6 +33,18 @@ class Period:
         """The same start without an end, for tables whose rows trail their order."""
         return Period(self.first_day)
 
+    def shifted(self, days: int) -> Period:
+        """The same length of time, ``days`` later."""
+        return Period(*(day and day + timedelta(days=days) for day in (self.first_day, self.last_day)))
+
+    def holds(self, day: date) -> bool:
+        """Whether ``day`` is one of its days."""
+        return (self.first_day or date.min) <= day <= (self.last_day or date.max)
+
+    def overlaps(self, other: Period) -> bool:
+        """Whether the two have a day in common."""
+        return self.holds(other.first_day or date.min) or other.holds(self.first_day or date.min)
+
     def contains(self, column: str) -> Column:
         """Test a date or timestamp column against literals, which reach the scan and prune partitions."""
         inside = F.lit(True)
@@ -71,6 +83,8 @@ class Settings:
         sizes: The numbers of trees of the models.
         training_partitions: The tasks in which models are fitted; set it to the cluster's cores for large runs.
             By default there is one per 20,000 training rows, and four at least. Like the seed, it decides the draws.
+        features_per_tree: Let the boosted voters draw their 80% of the features once per tree instead of once per node.
+            That takes a Spark fit per tree and is several times slower.
         from_stored: Build on the profile, graph, gangs, tags and scores stored for ``as_of`` by earlier jobs.
         backfill: End the current period before ``as_of``. Otherwise it takes in all that was loaded since.
     """
@@ -81,6 +95,7 @@ class Settings:
     seed: int = 42
     sizes: ModelSizes = ModelSizes()
     training_partitions: int | None = None
+    features_per_tree: bool = False
     from_stored: bool = False
     backfill: bool = False
 

@@ -5,14 +5,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from ringsieve.models import metrics
+from ringsieve.models.boosting import boost_with_feature_draws
 from ringsieve.models.common import ModelError
 from ringsieve.models.isolation import IsolationForest
-from ringsieve.models.neighbors import local_outlier_factor
+from ringsieve.models.neighbors import local_outlier_factor, nearest_neighbors
 from ringsieve.models.one_class import OneClassBoundary
 from ringsieve.models.shapley import TreeExplainer, read_leaves, read_nodes
 from ringsieve.scoring.anomaly import cluster_rows
@@ -79,6 +80,30 @@ def test_the_boundary_leaves_out_a_tenth_from_the_thin_regions(spark, cloud):
     assert (column(rows, OneClassBoundary.from_frame(boundary.to_frame(spark)).score("vector")) == margins).all()
 
 
+def exact_support_shares(matrix, nu):
+    """Each row's share of its greatest weight in the exact kernel solution, by exchanges between two rows at a time."""
+    kernel = np.exp(-((matrix[:, None] - matrix) ** 2).sum(axis=2) / (matrix.shape[1] * matrix.var()))
+    shares = np.full(len(matrix), nu)
+    while True:
+        heights = kernel @ shares
+        taker, giver = np.where(shares < 1, heights, np.inf).argmin(), np.where(shares > 0, heights, -np.inf).argmax()
+        if (gap := heights[giver] - heights[taker]) < 1e-6:
+            return shares
+        moved = min(1 - shares[taker], shares[giver], gap / (2 - 2 * kernel[taker, giver]))
+        shares[[taker, giver]] += moved, -moved
+
+
+def test_the_boundary_flags_the_support_vectors_of_the_exact_kernel_solution(spark, cloud):
+    rows, shares = points_frame(spark, cloud), exact_support_shares(cloud, 0.1)
+    boundary = OneClassBoundary.fit(rows, "id", "vector")
+    outside = column(rows, boundary.score("vector")) < 0
+
+    assert outside[shares > 0.999].mean() >= 0.95 and (shares[outside] > 0).mean() >= 0.95
+    assert OneClassBoundary.fit(points_frame(spark, cloud, partitions=7), "id", "vector") == boundary
+    with pytest.raises(ModelError, match="did not converge"):
+        OneClassBoundary.fit(rows, "id", "vector", max_steps=1)
+
+
 @pytest.mark.parametrize("rows", [7, 470])
 def test_outlier_factors_equal_brute_force(spark, cloud, rows):
     scores = column(local_outlier_factor(points_frame(spark, cloud[:rows]), "id", "vector"), "lof_score")
@@ -100,6 +125,45 @@ def test_outlier_factors_do_not_depend_on_the_cells(spark, dimensions, cell_rows
     assert column(scores, "lof_score") == pytest.approx(brute_force_lof(matrix, 20), rel=1e-9)
 
 
+def test_the_bounds_rule_out_more_of_a_larger_table(spark):
+    generator, shares = np.random.default_rng(5), []
+    for rows in (1500, 12_000):
+        matrix = np.hstack([generator.normal(size=(rows, 3)), 3 * generator.integers(2, size=(rows, 3))])
+        points = frame(spark, enumerate(matrix.tolist()), "id long, vector array<double>")
+        nearest, share = nearest_neighbors(points, k=10)
+        shares.append(share)
+        for row in nearest.where("id % 50 = 0").collect():
+            assert row.neighbors == np.argsort(np.linalg.norm(matrix - matrix[row.id], axis=1))[1:11].tolist()
+    assert shares[1] < shares[0] / 2 < 0.07
+
+
+def test_every_boosted_tree_keeps_to_its_own_features_and_the_model_is_explained_like_any(spark, tmp_path):
+    rows = points_frame(spark, np.random.default_rng(6).normal(size=(900, 5)))
+    rows = rows.selectExpr("*", "int(aggregate(vector, 0D, (sum, x) -> sum + x) > 0) AS label", "1D AS weight")
+    rows, path = rows.withColumn("features", array_to_vector("vector")), str(tmp_path / "model")
+    boost_with_feature_draws(rows.where("id < 'p00700'"), "id", "label", 12, 5, 0.3, 0.8, seed=1).save(path)
+    model = GBTClassificationModel.load(path)
+
+    splits = read_nodes(spark, path).where("feature >= 0").groupBy("tree").agg(F.sort_array(F.collect_set("feature")))
+    used = {tuple(features) for _, features in splits.collect()}
+    assert max(map(len, used)) == 4 and len(used) >= 3
+    margins = np.array([raw[1] for raw in column(model.transform(rows), "rawPrediction")])
+    hits = column(rows, "label")[700:][np.argsort(-margins[700:])]
+    assert (hits.cumsum() / np.arange(1, 201))[hits == 1].mean() >= 0.9
+    explainer = TreeExplainer(read_leaves(spark, path), model.treeWeights, 5)
+    assert column(rows, explainer.contributions("vector")).sum(axis=1) + explainer.base_value == pytest.approx(margins)
+
+
+def test_isolation_is_explained_by_the_feature_that_stands_out(spark, cloud):
+    rows = points_frame(spark, np.vstack([[0, 0, 40, 0, 0, 1], cloud[10:]]))
+    forest = IsolationForest.fit(rows, "id", "vector", trees=40)
+    explainer = forest.explainer(6)
+    parts = column(rows, explainer.contributions("vector"))
+
+    assert parts.sum(axis=1) + explainer.base_value == pytest.approx(np.log2(column(rows, forest.score("vector"))))
+    assert parts[0].argmax() == 2 and (parts[:, 5] == 0).all()
+
+
 def test_shapley_values_equal_the_sum_over_all_coalitions(spark, tmp_path):
     matrix = np.random.default_rng(3).normal(size=(300, 5)) * [1, 1, 1, 1, 0]
     rows = points_frame(spark, matrix).selectExpr("*", "int(vector[0] * vector[1] + vector[2] > 0.2) AS label")
