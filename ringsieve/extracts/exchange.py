@@ -7,22 +7,23 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ringsieve.columns import WHITE_SPACE, cleaned
 from ringsieve.extracts.orders import order_detail
 from ringsieve.extracts.profile import IDENTITY_LISTS, device_profile
 from ringsieve.operators.joins import lookup
 from ringsieve.operators.ordering import top_rows
-from ringsieve.session import materialize, together
+from ringsieve.session import concurrently, materialize, small_frame, together
 from ringsieve.settings import CURRENT, DEFAULTS, PREVIOUS, Settings
+from ringsieve.sources.csv_files import read_csv, read_csv_table, typed_cells, write_csv
 from ringsieve.sources.schemas import DOUBLE, LONG, MONEY, ORDER_DETAIL_SCHEMA, PROFILE_SCHEMA, TEXTS, require_columns
 from ringsieve.sources.store import MissingOutputError, Store, list_names
 
@@ -34,13 +35,20 @@ ORDER_FLOORS = {"flight": 5, "hotel": 3, "ticket": 3, "travel": 2}
 # Headers under which earlier exports carried a column of the order detail.
 OLDER_NAMES = {"total_amount": "compensation_amount"}
 
-CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# What is asked of a delivery of orders, and the two columns without which it is of no use.
+DELIVERED_ORDER_COLUMNS = (
+    "order_no",
+    "device_id",
+    "create_time",
+    "pay_time",
+    "refund_apply_time",
+    "ip",
+    "order_amount",
+    "status",
+    "dep_city",
+    "arr_city",
+)
+ORDER_IDENTIFIERS = ("order_no", "device_id")
 
 # A date as it starts the name of a delivered file: YY.MM.DD or YYYY-MM-DD.
 _DATE_PREFIX = r"[0-9]{2}\.[0-9]{2}\.[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -48,7 +56,8 @@ _LINE_FILE = rf"(?s)\A({_DATE_PREFIX})_(.+)\.csv\z"
 _TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
 _QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _QUOTED_LIST = rf"(?s)\A\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?\]\z"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+_HEADER_REPORT = "delivery_date date, absent_columns array<string>, ignored_columns array<string>"
 
 _LINE_COUNTS = (
     "total_order_cnt",
@@ -82,15 +91,16 @@ def profile_csv_import(spark: SparkSession, data_dir: str, settings: Settings =
     Here ``data_dir`` is not the warehouse but the folder of the ``<date>_base.csv`` deliveries; the latest counts.
     The file may have passed through a spreadsheet, so ``6.0`` is 6. Of a repeated device the first row counts.
     """
-    as_text = StructType.fromDDL(", ".join(f"{name} string" for name in PROFILE_SCHEMA.names))
-    cells = read_csv(spark, latest_delivery(spark, data_dir, "base"), as_text)
+    path = latest_delivery(spark, data_dir, "base")
+    cells = read_csv_table(spark, path, PROFILE_SCHEMA.names)
+    require_columns(path, cells.columns, PROFILE_SCHEMA.names)
+    # Spark may take the parts of a file in any order, so a row's place is its part's and then its own.
+    line = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
 
     parsers = {LONG: parse_whole_number, MONEY: parse_amount, DOUBLE: parse_real_number, TEXTS: parse_string_list}
     metrics = PROFILE_SCHEMA[1:]
     profile = (
-        cells.select(
-            *(cleaned(name).alias(name) for name in cells.columns), F.monotonically_increasing_id().alias("line")
-        )
+        cells.select(*(cleaned(name).alias(name) for name in cells.columns), line.alias("line"))
         .where(F.col("device_id").isNotNull())
         .groupBy("device_id")
         .agg(F.min_by(F.struct(metrics.names), "line").alias("row"))
@@ -99,6 +109,43 @@ def profile_csv_import(spark: SparkSession, data_dir: str, settings: Settings =
     return Store(spark, settings.output_dir).snapshot("device_profile_export", settings.as_of).write(profile)
 
 
+def order_delivery_import(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    columns: Sequence[str] = DELIVERED_ORDER_COLUMNS,
+) -> DataFrame:
+    """Load CSV deliveries of orders whose columns differ into one typed table, and tell what each of them lacked.
+
+    Here ``data_dir`` is the folder of the ``<date>_orders`` deliveries, and ``columns`` are any of the order detail.
+    Only its header tells what a delivery has. A lacking column is null and is named in ``absent_columns``, but without
+    order numbers or devices the load fails. Each delivery's rows, absent and ignored columns are reported.
+    """
+    require_columns("the order detail", ORDER_DETAIL_SCHEMA.names, columns)
+    schema = StructType([ORDER_DETAIL_SCHEMA[name] for name in columns])
+    paths = dated_deliveries(spark, data_dir, "orders")
+    deliveries = concurrently(spark, {day: partial(read_csv_table, spark, path) for day, path in paths.items()})
+
+    def loaded(cells: DataFrame, day: date | None, absent: list[str]) -> DataFrame:
+        marks = {"delivery_date": F.lit(day).cast("date"), "absent_columns": F.lit(absent).cast(TEXTS)}
+        return typed_cells(cells, schema).withColumns(marks)
+
+    parts, headers = [loaded(spark.range(0), None, [])], []
+    for day, cells in deliveries.items():
+        require_columns(paths[day], cells.columns, ORDER_IDENTIFIERS)
+        absent, ignored = sorted(set(columns) - set(cells.columns)), sorted(set(cells.columns) - set(columns))
+        parts.append(loaded(cells, day, absent))
+        headers.append((day, absent, ignored))
+
+    store = Store(spark, settings.output_dir)
+    orders = store.snapshot("order_delivery_import", settings.as_of).write(reduce(DataFrame.unionByName, parts))
+    report = small_frame(spark, headers, _HEADER_REPORT)
+    row_counts = orders.groupBy("delivery_date").agg(F.count("*").alias("row_cnt"))
+    store.report(settings.as_of, {"order_deliveries": report.join(row_counts, "delivery_date", "left").fillna(0)})
+    return orders.select(*columns, F.trunc("delivery_date", "month").alias("delivery_month"), "absent_columns")
+
+
 def export_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, skip_snapshots: int = 0
 ) -> DataFrame:
@@ -106,7 +153,7 @@ def export_ingest(
 
     ``skip_snapshots=1`` takes each line's file before its latest instead.
     """
-    devices = materialize(_ingest_line_files(spark.read.parquet(f"{data_dir}/line_exports.parquet"), skip_snapshots))
+    devices = materialize(ingest_line_files(spark.read.parquet(f"{data_dir}/line_exports.parquet"), skip_snapshots))
 
     files = sorted(devices.groupBy("biz_line", "snapshot_date").agg(F.count("*"), F.sum("row_cnt")).collect())
     for line, day, device_cnt, row_cnt in files:
@@ -176,7 +223,7 @@ def cross_line_risk(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
-def _ingest_line_files(cells: DataFrame, skip_snapshots: int = 0) -> DataFrame:
+def ingest_line_files(cells: DataFrame, skip_snapshots: int = 0) -> DataFrame:
     """One typed row per line and device from each line's latest file, or the one ``skip_snapshots`` before it.
 
     Files are called ``<date>_<line>.csv``; others are ignored. Of a repeated device the first row
@@ -210,7 +257,7 @@ def _ingest_line_files(cells: DataFrame, skip_snapshots: int = 0) -> DataFrame:
 
 def _line_profiles(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The unscreened flight profile and the other lines' latest files, with a row per line and device."""
-    delivered = _ingest_line_files(spark.read.parquet(f"{data_dir}/line_exports.parquet"))
+    delivered = ingest_line_files(spark.read.parquet(f"{data_dir}/line_exports.parquet"))
     flight = (
         device_profile(spark, data_dir, settings.period(CURRENT))
         .withColumnRenamed("flight_uid_distinct_card_num_cnt", "flight_distinct_traveler_cnt")
@@ -227,10 +274,15 @@ def _line_profiles(spark: SparkSession, data_dir: str, settings: Settings) -> Da
 
 
 def latest_delivery(spark: SparkSession, folder: str, name: str, skip: int = 0) -> str:
-    """The delivery of ``name`` with the latest date, or the one ``skip`` dates before it.
+    """The delivery of ``name`` with the latest date, or the one ``skip`` dates before it."""
+    deliveries = dated_deliveries(spark, folder, name)
+    if skip >= len(deliveries):
+        raise MissingOutputError(f"{folder} holds {len(deliveries)} dated deliveries of {name}")
+    return deliveries[sorted(deliveries, reverse=True)[skip]]
 
-    Names without a real date, and folders that are still being written, are ignored.
-    """
+
+def dated_deliveries(spark: SparkSession, folder: str, name: str) -> dict[date, str]:
+    """The deliveries of ``name`` by date. Names without a real date, and folders still being written, are ignored."""
     deliveries = {}
     for entry in list_names(spark, folder):
         match = re.fullmatch(rf"({_DATE_PREFIX})_{re.escape(name)}(?:\.csv)?", entry)
@@ -241,38 +293,7 @@ def latest_delivery(spark: SparkSession, folder: str, name: str, skip: int = 0)
         except ValueError:
             continue
         deliveries[day] = f"{folder}/{entry}"
-    if skip >= len(deliveries):
-        raise MissingOutputError(f"{folder} holds {len(deliveries)} dated deliveries of {name}")
-    return deliveries[sorted(deliveries, reverse=True)[skip]]
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new CSV folder from which :func:`read_csv` gets the same rows, except that ``''`` becomes null."""
-    cells = {
-        field.name: F.to_json(field.name) if isinstance(field.dataType, ArrayType) else F.col(field.name).cast("string")
-        for field in rows.schema
-    }
-    rows.withColumns(cells).write.csv(path, quoteAll=True, **CSV_DIALECT)
-
-
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, older_names: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Headered CSV in a declared schema. ``older_names`` maps a column to the header it had in earlier files.
-
-    Cells may hold line breaks, so each file is read by one task; a large delivery should consist of many files.
-    """
-    cells = spark.read.csv(path, multiLine=True, **CSV_DIALECT)
-    cells = cells.toDF(*(name.lstrip(_BYTE_ORDER_MARK).strip('"') for name in cells.columns))
-    cells = cells.withColumnsRenamed({old: new for new, old in (older_names or {}).items() if new not in cells.columns})
-    require_columns(path, cells.columns, schema.names)
-
-    def typed(field: StructField) -> Column:
-        if isinstance(field.dataType, ArrayType):
-            return F.from_json(field.name, field.dataType)
-        return F.col(field.name).try_cast(field.dataType)
-
-    return cells.select(*(typed(field).alias(field.name) for field in schema))
+    return deliveries
 
 
 def parse_whole_number(text: Column) -> Column:

@@ -127,6 +127,12 @@ def passenger_entities(tickets: DataFrame) -> DataFrame:
     )
 
 
+def payment_entities(payment_accounts: DataFrame) -> DataFrame:
+    """The distinct clean pay tools of each ``user_order_no``."""
+    tools = pay_tools(payment_accounts).select("user_order_no", F.lit("pay"), cleaned("pay_tool_id"))
+    return tools.toDF("user_order_no", *ENTITY).dropna().distinct()
+
+
 def order_entities(orders: DataFrame, tickets: DataFrame, *carried: str) -> DataFrame:
     """The ``carried`` columns of every order with each valid address, clean account, card and mobile behind it."""
     own = (

@@ -11,12 +11,12 @@ import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringsieve.session import concurrently, scratch_folder
+from ringsieve.session import concurrently, scratch_folder, small_frame
 from ringsieve.settings import ALL_DATES, Period
 
 log = logging.getLogger(__name__)
@@ -101,26 +101,42 @@ class DailyTable(Table):
     def write(self, rows: DataFrame, period: Period = ALL_DATES) -> DataFrame:
         """Replace the days of ``period``, including those left without rows, and return them as read back."""
         folder = self.next_folder(period.first_day or _OPEN_END, period.last_day or _OPEN_END)
+        if not self._layout.exists() or self._layout.read().dtypes != rows.dtypes:
+            self._layout.write(small_frame(self.spark, [], rows.schema.toDDL()))
         by_day = rows.where(period.contains(self.date_column)).hint("rebalance", self.date_column)
         by_day.write.options(**MARK_SUCCESS).partitionBy(self.date_column).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
-    def read(self) -> DataFrame:
-        """Every day's rows, from the last write that covered that day."""
-        parts, replaced = [], []
+    def read(self, period: Period = ALL_DATES) -> DataFrame:
+        """The rows of every day of ``period``, from the last write that covered it. However many, it takes one scan."""
+        folders, later = [], []
+        for name, written in self._writes():
+            if written.overlaps(period) and written not in later:
+                for entry in list_names(self.spark, f"{self.path}/{name}"):
+                    day = date.fromisoformat(_labels(entry)[0]) if entry.startswith(f"{self.date_column}=") else None
+                    if day and period.holds(day) and not any(other.holds(day) for other in later):
+                        folders.append(f"{self.path}/{name}/{entry}")
+                later.append(written)
+        schema = self._layout.read().schema
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
+
+    def span(self) -> Period | None:
+        """From the first to the last day that any write has covered; ``None`` before the first write."""
+        periods = [period for _, period in self._writes()]
+        if not periods:
+            return None
+        firsts, lasts = [period.first_day for period in periods], [period.last_day for period in periods]
+        return Period(min(firsts) if all(firsts) else None, max(lasts) if all(lasts) else None)
+
+    @property
+    def _layout(self) -> Table:
+        """An empty table with the columns, which days without rows cannot tell."""
+        return Table(self.spark, f"{self.path}/_layout")
+
+    def _writes(self) -> Iterator[tuple[str, Period]]:
+        """The finished writes, newest first, with the days that each covered."""
         for name in self.finished_versions():
-            period = Period(*(None if day == _OPEN_END else date.fromisoformat(day) for day in _labels(name)[1:]))
-            folder = f"{self.path}/{name}"
-            has_rows = any(entry.startswith(f"{self.date_column}=") for entry in list_names(self.spark, folder))
-            if has_rows and period not in replaced:
-                rows = self.spark.read.parquet(folder)
-                for later in replaced:
-                    rows = rows.where(~later.contains(self.date_column))
-                parts.append(rows)
-            replaced.append(period)
-        if not parts:
-            raise MissingOutputError(f"no day has rows at {self.path}")
-        return reduce(DataFrame.unionByName, parts)
+            yield name, Period(*(None if day == _OPEN_END else date.fromisoformat(day) for day in _labels(name)[1:]))
 
 
 @dataclass(frozen=True)
