@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringsieve.columns import CANCELLED_STATUSES, REFUNDED_STATUSES, SCALPER_MARK, cleaned
+from ringsieve.columns import CANCELLED_STATUSES, REFUNDED_STATUSES, SCALPER_MARK, cleaned, epoch_micros
 from ringsieve.extracts.profile import ORDER_FLOOR
 from ringsieve.operators.joins import lookup, tiled_join
 from ringsieve.session import small_frame, spool, together
@@ -239,19 +239,22 @@ def device_account_bridge_upsert(spark: SparkSession, data_dir: str, settings: S
     """Merge new or changed months of orders into the table of which device used which account.
 
     Every pair remembers the share that each month has in its totals, and a merge replaces that month's share.
-    So merging a month again is harmless, and a month is merged whenever its number of rows is not the recorded one.
+    So merging a month again is harmless, and a month is merged whenever its row count or checksum has changed.
     """
     rows = order_rows(spark.read.parquet(f"{data_dir}/raw_orders.parquet"))
     store = Store(spark, settings.output_dir)
     bridge = KeyedTable(spark, store.path("device_account_bridge"), _BRIDGE_SCHEMA, _BRIDGE_KEYS)
     loads = store.table("device_account_loads")
 
-    merged = dict(loads.read().collect()) if loads.exists() else {}
-    for month, row_cnt in sorted(rows.groupBy(F.trunc("dt", "month")).count().collect()):
-        if merged.get(month) != row_cnt:
+    row_hash = F.xxhash64(F.to_json(F.struct("order_no", *_BRIDGE_KEYS, epoch_micros("create_time"), "dt")))
+    months = rows.groupBy(F.trunc("dt", "month")).agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
+    merged = {month: tuple(state) for month, *state in loads.read().collect()} if loads.exists() else {}
+    for month, row_cnt, checksum in sorted(months.collect()):
+        if merged.get(month) != (row_cnt, checksum):
             bridge.upsert(_merge_month(rows, bridge.read(), month), bridge.last_load() + 1)
-            merged[month] = row_cnt
-            loads.write(small_frame(spark, merged.items(), "month date, row_cnt bigint"))
+            merged[month] = row_cnt, checksum
+            records = [(month, *state) for month, state in merged.items()]
+            loads.write(small_frame(spark, records, "month date, row_cnt bigint, checksum decimal(38,0)"))
             log.info("merged the %d order rows loaded in %s", row_cnt, f"{month:%Y-%m}")
     return bridge.read().where(F.col("order_cnt") > 0).drop("shares")
 

@@ -30,6 +30,7 @@ from tests.support import (
     records,
     ticket,
     write_warehouse,
+    write_warehouse,
 )
 
 
@@ -283,3 +284,9 @@ def test_a_month_that_was_merged_but_not_recorded_counts_once(spark, warehouse,
     assert orders.device_account_bridge_upsert(spark, folder, settings).collect() == [
         ("device", "u", 1, NOON, NOON, DAY)
     ]
+
+
+def test_the_bridge_follows_a_month_that_was_corrected_in_place(spark, tmp_path, settings):
+    for account in ("mistyped", "corrected"):
+        folder = write_warehouse(tmp_path / account, raw_orders=[order(order_no="1", user_id=account)])
+        assert orders.device_account_bridge_upsert(spark, folder, settings).select("user_id").collect() == [(account,)]
