@@ -51,6 +51,11 @@ def valid_ip(ip: Column | str) -> Column:
     return F.when(F.length(F.btrim(ip, F.lit(WHITE_SPACE))) > _LONGEST_JUNK_ADDRESS, cleaned(ip))
 
 
+def risk_band(score: Column) -> Column:
+    """The band of a score from 0 to 100."""
+    return F.when(score < 30, "low").when(score < 70, "medium").otherwise("high")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """``end - start`` in seconds, fractions included, whatever the session's time zone."""
     return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")

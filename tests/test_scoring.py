@@ -14,7 +14,7 @@ from ringsieve.extracts.profile import screened_profile
 from ringsieve.models.common import ModelError
 from ringsieve.models.metrics import ranking_metrics
 from ringsieve.models.shapley import read_nodes
-from ringsieve.scoring import anomaly, explanations, monitoring, sequence_study, supervised
+from ringsieve.scoring import anomaly, explanations, monitoring, reasons, sequence_study, supervised
 from ringsieve.scoring.rules import assess
 from ringsieve.scoring.supervised import VOTERS, Voters
 from ringsieve.scoring.tiers import VOTES, device_risk_scoring, previous_period_tiers
@@ -187,6 +187,39 @@ def test_only_flagged_devices_get_a_risk_type(spark, sample_dir, features):
     ] == sorted(sizes.values(), reverse=True)
 
 
+def test_the_label_free_score_and_its_reasons_add_up(spark, sample_dir, settings, features, production):
+    rows = declared("explained_anomaly_scoring", reasons.explained_anomaly_scoring(spark, sample_dir, settings))
+    voted, store = keyed(production.latest("device_risk_scoring").read()), Store(spark, settings.output_dir)
+    points = {device: [cells[name]["z_score"] for name in sorted(cells)] for device, cells in features.items()}
+    members = defaultdict(list)
+    for row in (row for row in rows if row["iforest_anomaly"]):
+        members[row["risk_type"]].append(points[row["device_id"]])
+    lowest, highest = np.quantile([row["iforest_score"] for row in rows], [0, 1])
+
+    assert len(rows) == len(features)
+    for row in rows:
+        apart = {kind: math.dist(points[row["device_id"]], np.mean(own, axis=0)) for kind, own in members.items()}
+        score = 50 * (row["iforest_score"] - lowest) / (highest - lowest) + 20 * row["rule_hit_cnt"] / 7
+        if row["iforest_anomaly"]:
+            own, other = apart.pop(row["risk_type"]), min(apart.values())
+            assert row["silhouette"] == pytest.approx((other - own) / max(own, other))
+            score += 30 * (1 - max(row["silhouette"], 0))
+        else:
+            assert row["risk_type"] is row["silhouette"] is None
+        assert row["risk_score"] == pytest.approx(score)
+        assert row["risk_band"] == ["low", "medium", "high"][int(score >= 30) + int(score >= 70)]
+        parts = [reason["contribution"] for reason in row["reasons"]]
+        assert len(parts) == 3 and parts == sorted(parts, reverse=True)
+        explained = row["base_value"] + sum(parts) + row["other_contribution"]
+        assert explained == pytest.approx(math.log2(voted[row["device_id"]]["iforest_score"]), abs=1e-9)
+
+    sizes = store.latest("risk_type_profiles").read().select("risk_type", "device_cnt")
+    assert dict(sizes.collect()) == {kind: len(own) for kind, own in members.items()}
+    rules = store.latest("anomaly_rules").read().collect()
+    assert all(rule.precision > 0.5 and len(rule.conditions) <= 4 for rule in rules)
+    assert 0.5 < sum(rule.coverage for rule in rules) <= 1
+
+
 def test_the_sequence_study_sees_no_leaking_feature_and_every_tree_splits(spark, sample_dir, quick_settings):
     kept = {row["feature"]: row["feature_group"] for row in by_sql(sample_dir, "leaky_features") if not row["is_leaky"]}
     classes = Counter(row["soft_label"] > 0 for row in by_sql(sample_dir, "device_training_labels") if row["trainable"])
