@@ -14,10 +14,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from ringsieve import runs
-from ringsieve.behavior import accounts, addresses, arbitrage, sequence
+from ringsieve import account_run, runs
+from ringsieve.behavior import account_days, accounts, addresses, arbitrage, claims, sequence
 from ringsieve.extracts import exchange, orders, profile
-from ringsieve.gangs import evolution, fingerprints, identity, routes, tags
+from ringsieve.gangs import account_links, cross_line, evolution, fingerprints, identity, routes, tags
 from ringsieve.investigation import cases, communities, devices, lookups, quality, watchlist
 from ringsieve.scoring import (
     anomaly,
@@ -25,6 +25,7 @@ from ringsieve.scoring import (
     features,
     forecast,
     monitoring,
+    reasons,
     rules,
     sequence_study,
     supervised,
@@ -34,11 +35,12 @@ from ringsieve.settings import DEFAULTS
 from ringsieve.streaming import arrivals
 
 AREAS = {
-    "Whole runs": [runs],
+    "Whole runs": [runs, account_run],
     "Extracts": [profile, orders, exchange],
-    "Behaviour": [sequence, addresses, arbitrage, accounts],
-    "Scoring": [rules, features, anomaly, supervised, tiers, explanations, sequence_study, forecast, monitoring],
-    "Gangs": [identity, tags, routes, fingerprints, evolution],
+    "Behaviour": [sequence, addresses, arbitrage, claims, accounts, account_days],
+    "Scoring": [rules, features, anomaly, supervised, tiers, sequence_study, forecast, monitoring],
+    "Explanations": [explanations, reasons],
+    "Gangs": [identity, tags, routes, fingerprints, evolution, cross_line, account_links],
     "Investigation": [lookups, communities, devices, cases, watchlist, quality],
     "Streams": [arrivals],
 }

@@ -145,11 +145,16 @@ def period_evolution_run(
 
 
 class Journal:
-    """Which of its ``stages`` the run called ``name`` has finished for its as-of date. ``restart`` forgets them."""
+    """Which of its ``stages`` the run called ``name`` has finished for its as-of date. ``restart`` forgets them.
 
-    def __init__(self, store: Store, settings: Settings, name: str, stages: Sequence[str], restart: bool) -> None:
-        self._as_of, self._stages, self._lock = settings.as_of, stages, Lock()
-        self._table = store.snapshot(name, settings.as_of)
+    A stage gets so many ``attempts``, and every failed one is recorded in the table ``<name>_failures``.
+    """
+
+    def __init__(
+        self, store: Store, settings: Settings, name: str, stages: Sequence[str], restart: bool, attempts: int = 1
+    ) -> None:
+        self._as_of, self._stages, self._attempts, self._lock = settings.as_of, stages, attempts, Lock()
+        self._table, self._failures = (store.snapshot(each, settings.as_of) for each in (name, f"{name}_failures"))
         resumed = self._table.read().collect() if self._table.exists() and not restart else []
         self._row_counts = {row.stage: row.row_cnt for row in resumed}
 
@@ -158,11 +163,25 @@ class Journal:
         if name in self._row_counts:
             log.info("stage %s had finished and is skipped", name)
             return
-        row_cnt = produce().count()
+        for attempt in range(1, self._attempts + 1):
+            try:
+                row_cnt = produce().count()
+                break
+            except Exception as error:
+                self._report_failure(name, attempt, error)
+                if attempt == self._attempts:
+                    raise
         with self._lock:
             self._row_counts[name] = row_cnt
             self._table.write(self.entries())
 
+    def _report_failure(self, stage: str, attempt: int, error: Exception) -> None:
+        log.error("attempt %d at stage %s of %s failed: %r", attempt, stage, self._as_of, error)
+        row, schema = (stage, attempt, str(error)), "stage string, attempt int, error string"
+        failure = small_frame(self._table.spark, [row], schema)
+        with self._lock:
+            self._failures.write(self._failures.read().union(failure) if self._failures.exists() else failure)
+
     def entries(self) -> DataFrame:
         """One row per finished stage, with the number of rows in its output."""
         rows = [
