@@ -5,8 +5,8 @@ Nearly all phrases of a corpus are rare, so they are found by partitioning (Sava
 1. The texts are cut, where they are read, into *shards* of one language, and their words are numbered.
 2. Each shard is mined completely, at a support lowered in proportion to its share of the language's words. A phrase
    that is frequent overall must be frequent in some shard.
-3. The locally frequent phrases are united. They travel as five bytes each, a fingerprint and a count, and the counts
-   bound each total from above. That keeps the union small even when shards are so many that the local support is 1.
+3. The locally frequent phrases are united. Each travels as a fingerprint and a count, packed into about two bytes. The
+   counts bound every total from above, which keeps the union small even where many shards lower the support to 1.
 4. Every shard counts the candidates again, now by their words, and the counts are added up exactly.
 
 Fingerprints that collide can only add candidates. Candidates go to their shards by a shuffle, never by a broadcast.
@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -26,6 +27,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from ringsieve.operators.joins import lookup
@@ -51,6 +53,9 @@ _NORMALIZE = bytes.maketrans(
     f"{ascii_uppercase}\t{PHRASE_BREAKS}".encode(), f"{ascii_lowercase} ".encode() + _BREAK * len(PHRASE_BREAKS)
 )
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# Twice as many fingerprints as a bucket has phrases, so that few of them collide.
+_FINGERPRINTS = 2 * BUCKET_PHRASES
+_RECOUNTS = pa.schema({"lang": pa.string(), "bucket": pa.int64(), "phrases": pa.binary(), "counts": pa.binary()})
 
 TOP_COLLOCATIONS_SQL = rf"""
 WITH pieces AS (
@@ -139,19 +144,12 @@ def count_frequent_phrases(
         recounts = (
             shards.groupBy("shard")
             .cogroup(candidates.groupBy("receiver"))
-            .applyInArrow(
-                lambda shard, wanted: _count_candidates(shard, wanted, max_words),
-                "lang string, bucket long, phrases binary, counts array<int>",
-            )
+            .applyInArrow(lambda own, wanted: _count_candidates(own, wanted, max_words), from_arrow_schema(_RECOUNTS))
         )
-        phrases = F.split(F.col("phrases").cast("string"), _BREAK.decode())
-        counts = (
-            recounts.repartition("lang", "bucket")
-            .select("lang", "bucket", F.inline(F.arrays_zip(phrases, "counts")).alias("phrase", "count"))
-            .groupBy("lang", "bucket", "phrase")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") >= min_count)
+        counts = recounts.groupBy("lang", "bucket").applyInArrow(
+            lambda bucket: _add_recounts(bucket, min_count), "lang string, phrase binary, count long"
         )
+        counts = counts.withColumn("phrase", F.col("phrase").cast("string"))
         return spool(lookup(counts, languages, "lang", "inner").select("lang", "phrase", "count", "lang_words"))
 
 
@@ -219,15 +217,10 @@ def _encode_shard(lang: str, text: bytearray) -> Iterator[pa.RecordBatch]:
     spaced = bytes(text).translate(_NORMALIZE).replace(_BREAK, b" " + _BREAK + b" ")
     words = pc.split_pattern(pa.array([spaced], pa.large_binary()), " ").flatten()
     encoded = words.filter(pc.not_equal(pc.binary_length(words), 0)).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype("<u4")
-    if n_words := int(np.count_nonzero(numbers)):
-        # The high bytes of the numbers are mostly zero, so they compress best when laid out side by side.
-        shard = {
-            "lang": lang,
-            "n_words": n_words,
-            "vocabulary": zstandard.compress(b" ".join(encoded.dictionary.to_numpy(False)), 1),
-            "words": zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1),
-        }
+    numbers = encoded.indices.to_numpy()
+    if n_words := np.count_nonzero(numbers):
+        vocabulary = zstandard.compress(b" ".join(encoded.dictionary.to_numpy(False)), 1)
+        shard = {"lang": lang, "n_words": n_words, "vocabulary": vocabulary, "words": _pack(numbers)}
         yield pa.RecordBatch.from_pylist([shard])
 
 
@@ -236,8 +229,7 @@ class _Shard:
 
     def __init__(self, row: dict) -> None:
         self.vocabulary = zstandard.decompress(row["vocabulary"]).split(b" ")
-        planes = np.frombuffer(zstandard.decompress(row["words"]), np.uint8).reshape(4, -1)
-        self.words = np.ascontiguousarray(planes.T).view("<u4").ravel()
+        self.words = _unpack(row["words"])
         self.buckets = np.uint64(row["buckets"])
 
     def phrases(self, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -249,7 +241,7 @@ class _Shard:
             following = words[starts + np.uint32(skip)]
             goes_on = following != 0
             starts, hashes = starts[goes_on], hashes[goes_on] * _GOLDEN_RATIO + word_hashes[following[goes_on]]
-            yield starts, (hashes >> 32) * self.buckets >> 32 << 32 | hashes & 0xFFFFFFFF
+            yield starts, (hashes >> 32) * self.buckets >> 32 << 32 | hashes & _FINGERPRINTS - 1
 
 
 def _mine_shards(batches: Iterator[pa.RecordBatch], min_count: int, max_words: int) -> Iterator[pa.RecordBatch]:
@@ -258,36 +250,36 @@ def _mine_shards(batches: Iterator[pa.RecordBatch], min_count: int, max_words: i
         support = -(-min_count * row["n_words"] // row["lang_words"])
         keys = np.concatenate([keys for _, keys in _Shard(row).phrases(max_words)])
         keys, counts = np.unique(keys, return_counts=True)
-        keys, counts = keys[counts >= support], counts[counts >= support]
+        keys, counts = keys[counts >= support], np.minimum(counts[counts >= support], min_count)
         # A shard that keeps rarer phrases to itself must be known in every bucket, even where it reports nothing.
         buckets = np.arange(row["buckets"], dtype=np.uint64) if support > 1 else pc.unique(keys >> 32).to_numpy()
-        cuts = np.append(np.searchsorted(keys, buckets << 32), len(keys))
+        runs = list(pairwise([*np.searchsorted(keys, buckets << 32), len(keys)]))
         yield pa.record_batch(
             {
                 "language": pa.repeat(row["lang"], len(buckets)),
                 "bucket": buckets.view(np.int64),
                 "sender": pa.repeat(row["shard"], len(buckets)),
                 "support": pa.repeat(support, len(buckets)),
-                "fingerprints": _pack(keys.astype("<u4"), cuts),
-                "counts": _pack(np.minimum(counts, min_count).astype(np.min_scalar_type(min_count)), cuts),
+                "fingerprints": [_pack_ascending(keys[start:end].astype(np.uint32)) for start, end in runs],
+                "counts": [_pack(counts[start:end]) for start, end in runs],
             }
         )
 
 
 def _unite_reports(reports: pa.Table, min_count: int) -> pa.Table:
     """The phrases of a bucket that can still reach ``min_count``, addressed to every shard that may hold them."""
-    fingerprints, sizes = _unpack(reports["fingerprints"], np.dtype("<u4"))
-    counts, _ = _unpack(reports["counts"], np.min_scalar_type(min_count))
+    reported = [_unpack(packed).cumsum(dtype=np.int64) for packed in reports["fingerprints"].to_pylist()]
     unreported = reports["support"].to_numpy() - 1
-    united = pa.array(fingerprints).dictionary_encode()
-    places, distinct = united.indices.to_numpy(), united.dictionary.to_numpy()
-    is_candidate = np.bincount(places, counts - np.repeat(unreported, sizes)) + unreported.sum() >= min_count
+    most_possible = np.full(_FINGERPRINTS, unreported.sum())
+    for fingerprints, counts, hidden in zip(reported, reports["counts"].to_pylist(), unreported):
+        most_possible[fingerprints] += _unpack(counts) - hidden
 
-    own_places = np.split(places, sizes.cumsum()[:-1])
-    replies = [is_candidate if hides else own[is_candidate[own]] for own, hides in zip(own_places, unreported)]
-    packed = pa.array([distinct[reply].tobytes() for reply in replies], pa.binary())
-    addressed = pa.table({"receiver": reports["sender"], "bucket": reports["bucket"], "fingerprints": packed})
-    return addressed.filter(pc.not_equal(pc.binary_length(packed), 0))
+    is_candidate = most_possible >= min_count
+    replies = [
+        _pack_ascending(np.flatnonzero(is_candidate) if hidden else own[is_candidate[own]])
+        for own, hidden in zip(reported, unreported)
+    ]
+    return pa.table({"receiver": reports["sender"], "bucket": reports["bucket"], "fingerprints": replies})
 
 
 def _count_candidates(shards: pa.Table, candidates: pa.Table, max_words: int) -> pa.Table:
@@ -295,8 +287,8 @@ def _count_candidates(shards: pa.Table, candidates: pa.Table, max_words: int) ->
     (row,) = shards.to_pylist()
     shard = _Shard(row)
     vocabulary = pa.array(shard.vocabulary, pa.binary())
-    fingerprints, sizes = _unpack(candidates["fingerprints"], np.dtype("<u4"))
-    wanted = pa.array(np.repeat(candidates["bucket"].to_numpy().astype(np.uint64), sizes) << 32 | fingerprints)
+    replies = candidates.to_pylist()
+    wanted = pa.chunked_array([reply["bucket"] << 32 | _unpack(reply["fingerprints"]).cumsum() for reply in replies])
 
     found = []
     for length, (starts, keys) in enumerate(shard.phrases(max_words), 1):
@@ -307,25 +299,39 @@ def _count_candidates(shards: pa.Table, candidates: pa.Table, max_words: int) ->
         phrases = pc.binary_join_element_wise(*(vocabulary.take(counted[name]) for name in words), b" ")
         found.append(pa.table({"bucket": counted["bucket"], "phrase": phrases, "count": counted["count_all"]}))
 
-    buckets, phrases, counts = (column.combine_chunks() for column in pa.concat_tables(found).sort_by("bucket"))
-    buckets, cuts = np.unique(buckets, return_index=True)
-    cuts = np.append(cuts, len(phrases))
-    return pa.table(
-        {
-            "lang": pa.repeat(row["lang"], len(buckets)),
-            "bucket": buckets,
-            "phrases": pc.binary_join(pa.ListArray.from_arrays(cuts, phrases), _BREAK),
-            "counts": pa.ListArray.from_arrays(cuts, counts.cast(pa.int32())),
-        }
-    )
+    in_order = pa.concat_tables(found).sort_by([("bucket", "ascending"), ("phrase", "ascending")])
+    buckets, cuts = np.unique(in_order["bucket"], return_index=True)
+    phrases = pa.ListArray.from_arrays(np.append(cuts, len(in_order)), in_order["phrase"].combine_chunks())
+    counts = in_order["count"].to_numpy()
+    recounts = {
+        "lang": pa.repeat(row["lang"], len(buckets)),
+        "bucket": buckets,
+        "phrases": [zstandard.compress(joined) for joined in pc.binary_join(phrases, _BREAK).to_pylist()],
+        "counts": [_pack(counts[start:end]) for start, end in pairwise([*cuts, len(counts)])],
+    }
+    return pa.table(recounts, _RECOUNTS)
+
+
+def _add_recounts(recounts: pa.Table, min_count: int) -> pa.Table:
+    """The phrases of a bucket whose counts add up to ``min_count``."""
+    joined = pa.array(map(zstandard.decompress, recounts["phrases"].to_pylist()), pa.binary())
+    counts = np.concatenate([_unpack(packed) for packed in recounts["counts"].to_pylist()], dtype=np.int64)
+    parts = pa.table({"phrase": pc.split_pattern(joined, _BREAK).flatten(), "count": counts})
+    totals = parts.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+    frequent = totals.filter(pc.greater_equal(totals["count_sum"], min_count))
+    lang = pa.repeat(recounts["lang"][0], len(frequent))
+    return pa.table({"lang": lang, "phrase": frequent["phrase"], "count": frequent["count_sum"]})
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers. Their high bytes are mostly zero, so bytes of like weight are laid side by side."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _pack(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The runs of ``numbers`` between ``cuts`` as one binary value each."""
-    offsets = (cuts * numbers.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+def _pack_ascending(numbers: np.ndarray) -> bytes:
+    """Pack the gaps between ascending numbers; their running sum gives the numbers back."""
+    return _pack(np.diff(numbers, prepend=0))
 
 
-def _unpack(runs: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all packed ``runs``, and how many each run holds."""
-    return np.frombuffer(b"".join(runs.to_pylist()), kind), pc.binary_length(runs).to_numpy() // kind.itemsize
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view("<u4")

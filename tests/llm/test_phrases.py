@@ -12,6 +12,7 @@ from ringsieve.llm.phrases import (
     TOP_COLLOCATIONS_SQL,
     _encode_shard,
     _mine_shards,
+    _unpack,
     count_frequent_phrases,
     rank_collocations,
     score_collocations,
@@ -70,7 +71,7 @@ def test_a_shard_reports_only_what_reaches_its_share_of_the_support():
     def reported_counts(lang_words):
         row = shard.to_pylist()[0] | {"shard": 0, "lang_words": lang_words, "buckets": 1}
         (report,) = _mine_shards([pa.RecordBatch.from_pylist([row])], min_count=10, max_words=2)
-        return sorted(report["counts"][0].as_py())
+        return sorted(_unpack(report["counts"][0].as_py()))
 
     assert reported_counts(10) == []
     assert reported_counts(25) == [4]
