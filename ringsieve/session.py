@@ -131,7 +131,7 @@ class StepTables:
 class LoopTables(StepTables):
     """Step tables for a loop of many short queries that read nothing but these tables.
 
-    Every write counts its rows, and takes any further measures, on the way. While no table has more than
+    Every write also counts its rows and takes any further measures. While no table has more than
     ``small_rows`` rows, planning scans and shuffles would take longer than the work. The tables then are checkpoints of
     one partition, in a session that plans no shuffles. The queries and their results are the same at every size.
     """
@@ -148,14 +148,18 @@ class LoopTables(StepTables):
     def write(self, frame: DataFrame, replacing: DataFrame | None = None, **aggregates: Column) -> DataFrame:
         """As for step tables; ``measures[table]`` then holds the table's ``rows`` and the named ``aggregates``."""
         named = [aggregate.alias(name) for name, aggregate in {"rows": F.count("*"), **aggregates}.items()]
-        observation, one_stage = Observation(), _one_stage_session(self._spark)
+        one_stage = _one_stage_session(self._spark)
+        # In Spark 4.1 an observation makes its session unserializable, and with it every MLlib model that has a
+        # training summary. The caller's session must therefore never take one.
         if frame.sparkSession is one_stage:
+            observation = Observation()
             stored = materialize(frame.coalesce(1).observe(observation, *named))
+            measured = observation.get
         else:
-            stored = super().write(frame.observe(observation, *named))
+            stored = super().write(frame)
+            measured = stored.agg(*named).first().asDict()
         self.release(replacing)
 
-        measured = observation.get
         if max(each["rows"] for each in (measured, *self.measures.values())) > self._small_rows:
             table = super().write(stored) if stored.sparkSession is one_stage else stored
         else:
