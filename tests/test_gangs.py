@@ -1,6 +1,7 @@
 """The gang jobs whose result no SQL can state, and the stored side of the others."""
 
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Row
@@ -18,8 +19,11 @@ from tests.support import (
     frame,
     groups_of,
     keyed,
+    order,
     partition_of,
+    payment,
     ring_tables,
+    ticket,
     write_warehouse,
 )
 
@@ -206,3 +210,45 @@ def test_each_side_of_a_transition_gets_the_tier_of_its_own_period(spark, settin
         "unscored",
     ]
     assert dict(devices.with_stored_tiers(rows.drop("side"), settings).collect()) == {"a": "high", "b": "unscored"}
+
+
+def test_fingerprints_pair_successive_routes_and_round_bands_half_to_even(spark, warehouse):
+    trips = [("2", 0, "B", "A", 25), ("1", 0, "A", "B", 75), ("3", 1, "B", "A", 125), ("4", 2, None, "C", 175)]
+    rows = [
+        order(order_no=number, create_time=NOON + timedelta(hours=hour), dep_city=dep, arr_city=arr, total_price=price)
+        for number, hour, dep, arr, price in trips
+    ]
+    earlier = date(2026, 5, 28)
+    rows += [order(dt=earlier, dep_city="X"), order(create_time=None, dep_city="untimed", total_price=999)]
+    tickets = [ticket(rows[0], s_flight_num=flight) for flight in ("Z9", "A1", "A1", None)]
+    folder = warehouse(raw_orders=rows * 2, tickets=[*tickets, ticket(rows[1], s_flight_num="old", dt=earlier)])
+
+    assert sorted(fingerprints.device_fingerprints(spark, folder).collect()) == [
+        ("cur", "device", 4, ["?>C", "A>B", "B>A"], ["A>B|B>A", "B>A|?>C", "B>A|B>A"], [0, 2, 4], ["A1", "Z9"]),
+        ("prev", "device", 1, ["X>?"], [], [], []),
+    ]
+
+
+def test_one_device_earns_all_seven_badges_in_order_and_one_earns_none(spark, warehouse):
+    habit = {"dep_city": "A", "arr_city": "B", "total_price": 500, "is_scalper": "是"}
+    hasty = {"pay_time": NOON + timedelta(seconds=2), "refund_apply_time": NOON + timedelta(minutes=5), "pay_ok": 1}
+    cast = {"all": ("ring", hasty), "mate": ("ring", hasty), "calm": ("ring", {}), "twin": ("apart", {})}
+    rows = {name: [order(name, **habit, **manner) for _ in range(6)] for name, (_, manner) in cast.items()}
+    folder = warehouse(
+        raw_orders=[*sum(rows.values(), []), *(order("none", is_scalper="是") for _ in range(6))],
+        tickets=[
+            ticket(row, p_card_num=identity, p_mobile=identity, s_flight_num="F1", s_cabin="Y")
+            for name, (identity, _) in cast.items()
+            for row in rows[name]
+        ],
+        payments=[payment(row["order_no"], -500, "退款") for row in rows["all"]],
+        machine_flags=[{"device_id": "all", "is_machine": 1}, {"device_id": "none", "is_machine": 0}],
+    )
+
+    assert dict(devices.device_badges(spark, folder).collect()) == {
+        "all": "short_refund arbitrage amount_band auto_pay machine cross_fingerprint cabin_arbitrage".split(),
+        "mate": ["short_refund", "amount_band", "auto_pay", "cross_fingerprint", "cabin_arbitrage"],
+        "calm": ["amount_band", "cross_fingerprint", "cabin_arbitrage"],
+        "twin": ["cross_fingerprint", "cabin_arbitrage"],
+        "none": [],
+    }
