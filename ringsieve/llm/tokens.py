@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 from heapq import heappop, heappush
 from pathlib import Path
 
@@ -27,12 +30,14 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pre-token pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Places at which that pattern ends a pre-token whatever stands further left or right.
-FIRM_BOUNDARY = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\S)(?=\s)")
+FIRM_BOUNDARY = r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\S)(?=\s)"
 
 LEAF_CHARS = 256
 SLICE_ROWS = 256
 MEMO_ENTRIES = 1_000_000
 MEMO_KEY_CHARS = 64
+# Beyond this length a single pre-token can exhaust tiktoken's backtracking stack.
+LONGEST_LIBRARY_LEAF = 10_000
 
 
 def token_round_trip(
@@ -103,11 +108,42 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def _disputed_characters(category: str) -> str:
+    """The ranges of characters of which only one of ``regex`` and tiktoken says that they are of a Unicode category."""
+    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    pattern, single_bytes = rf"\p{{{category}}}", {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    disputed = set(probe.decode(probe.encode_ordinary(everything))) ^ set(regex.findall(pattern, everything))
+    codes = np.array(sorted(map(ord, disputed)))
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1) if disputed else []
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+
+@cache
+def as_tiktoken_reads(pattern: str) -> regex.Pattern:
+    """``pattern`` with the letters and numbers of tiktoken, whose version of Unicode need not be that of ``regex``."""
+    for category in filter(_disputed_characters, "LN"):
+        pattern = re.sub(rf"\\[pP]\{{{category}\}}", rf"[\g<0>~~[{_disputed_characters(category)}]]", pattern)
+    return regex.compile(pattern, regex.VERSION1)
+
+
+@cache
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Splits texts into pre-tokens as tiktoken does. Those without a disputed character take the quicker pattern."""
+    plain, pinned = regex.compile(pattern), as_tiktoken_reads(pattern)
+    if not (disputed := _disputed_characters("L") + _disputed_characters("N")):
+        return plain.findall
+    has_disputed = re.compile(f"[{min(disputed.replace('-', ''))}-{max(disputed)}](?<=[{disputed}])").search
+    return lambda text: (plain if text.isascii() or not has_disputed(text) else pinned).findall(text)
+
+
 def encode_texts(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Replace ``text`` by its token ``ids``; each match of ``pattern`` is encoded on its own.
 
     A null text has no ids, like an empty one, and special tokens are ordinary text. Every row is encoded
-    independently and keeps its other columns; an existing ``ids`` column is replaced.
+    independently and whole, however long, and keeps its other columns; an existing ``ids`` column is replaced.
+    An empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
 
@@ -115,7 +151,7 @@ def encode_texts(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str
         # A Python worker loads a broadcast once, so an encoder kept there serves all its tasks and is freed with it.
         if "encoder" not in shared.value:
             shared.value["encoder"] = PreTokenEncoder(shared.value["ranks"])
-        ids_of, split = shared.value["encoder"].__getitem__, regex.compile(pattern).findall
+        ids_of, split = shared.value["encoder"].__getitem__, splitter(pattern)
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(first, SLICE_ROWS)
@@ -222,20 +258,33 @@ class PreTokenEncoder(dict):
         return ids
 
 
+def _leaf_encoder(ranks: Mapping[bytes, int]) -> Callable[[str], Sequence[int]]:
+    """Encodes with tiktoken, but gives the same ids by the rank queue where a leaf holds a very long pre-token."""
+    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(leaf: str) -> Sequence[int]:
+        if len(leaf) <= LONGEST_LIBRARY_LEAF:
+            return library.encode_ordinary(leaf)
+        return np.frombuffer(b"".join(map(PreTokenEncoder(ranks).__getitem__, splitter(SPLIT_PATTERN)(leaf))), "<u4")
+
+    return encode
+
+
 def build_token_trees(documents: DataFrame, ranks: Mapping[bytes, int], leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """Add ``n_tokens`` and the segment tree (``char_sums``, ``token_sums``) with which edits are counted.
 
     The result can be stored and passed to :func:`apply_edits` at any later time. A null ``text`` counts
     as empty. Rows are independent and keep their other columns; columns with the new names are replaced.
+    Texts of any length are counted whole, and an empty table gives an empty result.
     """
     shared_ranks = documents.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared_ranks.value, special_tokens={})
+        encode = _leaf_encoder(shared_ranks.value)
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(first, SLICE_ROWS)
-                trees = [TokenTree(text or "", bpe.encode_ordinary, leaf_chars) for text in part["text"].to_pylist()]
+                trees = [TokenTree(text or "", encode, leaf_chars) for text in part["text"].to_pylist()]
                 yield _with_trees(part, trees)
 
     sums = F.lit(None).cast("array<int>")
@@ -253,13 +302,13 @@ def apply_edits(trees: DataFrame, ranks: Mapping[bytes, int], leaf_chars: int =
     shared_ranks = trees.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared_ranks.value, special_tokens={})
+        encode = _leaf_encoder(shared_ranks.value)
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part, edited = batch.slice(first, SLICE_ROWS), []
                 for row in part.select(["text", "char_sums", "token_sums", "edits"]).to_pylist():
                     sums = row["char_sums"], row["token_sums"]
-                    tree = TokenTree(row["text"] or "", bpe.encode_ordinary, leaf_chars, sums)
+                    tree = TokenTree(row["text"] or "", encode, leaf_chars, sums)
                     for change in row["edits"] or ():
                         if change and change["start"] is not None and change["end"] is not None:
                             tree.replace(change["start"], change["end"], change["replacement"] or "")
@@ -289,7 +338,7 @@ class TokenTree:
     def __init__(
         self,
         text: str,
-        encode: Callable[[str], list[int]],
+        encode: Callable[[str], Sequence[int]],
         leaf_chars: int = LEAF_CHARS,
         sums: tuple[list[int], list[int]] | None = None,
     ) -> None:
@@ -338,7 +387,7 @@ class TokenTree:
         """Cut ``region`` into leaves and count the characters and tokens of each; a short rest joins the last."""
         leaves, start = [], 0
         while start < len(region):
-            boundary = FIRM_BOUNDARY.search(region, start + self.leaf_chars)
+            boundary = as_tiktoken_reads(FIRM_BOUNDARY).search(region, start + self.leaf_chars)
             end = boundary.start() if boundary else len(region)
             if len(region) - end < self.leaf_chars // 2:
                 end = len(region)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+import sys
 
 import pytest
 import regex
@@ -19,6 +20,7 @@ from ringsieve.llm.tokens import (
     build_token_trees,
     decode_ids,
     encode_texts,
+    splitter,
     token_counts,
     token_round_trip,
 )
@@ -72,6 +74,25 @@ def test_any_text_is_split_and_merged_as_by_tiktoken(ranks, encode):
     check()
 
 
+def test_every_code_point_is_split_as_by_tiktoken():
+    # With these ranks, the ids show whether a character shares a pre-token with the letter, digit or mark before it.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = {token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + pairs)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    by_line = tiktoken.Encoding("test", pat_str="[^\0]+", mergeable_ranks=ranks, special_tokens={})
+    characters = map(chr, [*range(1, 0xD800), *range(0xE000, sys.maxunicode + 1)])
+    text = "".join(f"a{character} 1{character} !{character} " for character in characters)
+    are_equal = by_line.encode_ordinary("\0".join(splitter(SPLIT_PATTERN)(text))) == library.encode_ordinary(text)
+    assert are_equal
+
+
+def test_the_newest_letters_and_an_endless_blank_are_counted(spark, corpus, encode, ranks):
+    documents = [(1, "\U000323b0's " * 200), (2, " " * 1_200_000 + "x")]
+    wanted = [len(encode(documents[0][1])), len(PreTokenEncoder(ranks)[" " * 1_199_999]) // 4 + len(encode(" x"))]
+    for job in (token_round_trip, token_counts):
+        assert [row.n_tokens for row in job(spark, corpus(documents=documents)).collect()] == wanted
+
+
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark, ranks, encode):
     rows = spark.createDataFrame([(1, "héllo", 2, "web")], "ids int, text string, decoded int, source string")
     row = decode_ids(encode_texts(rows, ranks), ranks).first()
