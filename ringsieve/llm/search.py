@@ -67,7 +67,9 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and an integer array ``vector``. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
     and ``score``; ties go to the smaller id. Rows with a null id, vector or component take no part. Rows that
-    share an id count once, with their greatest vector. Shorter vectors are padded with zeros.
+    share an id count once, with their greatest vector. Shorter vectors are padded with zeros, other columns are
+    ignored, and an empty table gives no rows. Components may be large; only a leading score that does not fit in
+    64 bits raises ``OverflowError``.
     """
 
     def deal(table: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
@@ -116,6 +118,7 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray, levels: int = IMPACT_LEVELS) -> None:
         self.vectors = vectors
         self.postings_read = 0
+        self.extents = np.abs(vectors.astype(float)).max(axis=0)
         step = max(math.ceil(np.abs(vectors).max(initial=0) / levels), 1)
         quantised = np.rint(vectors / step).astype(np.int64)
         self.rounding = np.abs(vectors - quantised * step).max(axis=0)
@@ -135,16 +138,19 @@ class ImpactIndex:
         ``k`` leaders, they are proven to be out; reading stops, and the possible members are rescored exactly.
         """
         k = min(k, len(self.vectors))
+        if np.abs(query.astype(float)) @ self.extents >= 2**60:
+            # The same steps in Python's unbounded integers, since sums on the way could pass 64 bits.
+            query = query.astype(object)
         unread = query[self.dimensions] * self.impacts
         rounding = np.abs(query) @ self.rounding
-        totals = np.zeros(len(self.vectors), np.int64)
+        totals = np.zeros(len(self.vectors), query.dtype)
         for segments in np.array_split(np.argsort(-np.abs(unread)), PROOF_ATTEMPTS):
             rows = self.postings.take(segments).values.to_numpy()
             np.add.at(totals, rows, np.repeat(unread[segments], self.sizes[segments]))
             self.postings_read += len(rows)
             unread[segments] = 0
 
-            best_unread = np.zeros(len(query), np.int64)
+            best_unread = np.zeros_like(query)
             np.maximum.at(best_unread, self.dimensions, unread)
             score_to_reach = (self.vectors[np.argpartition(totals, -k)[-k:]] @ query).min()
             possible = np.flatnonzero(totals >= score_to_reach - best_unread.sum() - rounding)
@@ -157,10 +163,8 @@ class ImpactIndex:
 
 
 def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as the rows of a matrix. Components so large that a score could overflow are refused."""
+    """The vectors as the rows of a matrix."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    if np.abs(matrix.astype(float)).max(initial=0) ** 2 * lengths.max() >= 2**61:
-        raise OverflowError("inner products of these vectors do not fit in 64 bits; scale them down")
     return matrix

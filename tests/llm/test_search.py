@@ -59,3 +59,10 @@ def test_few_ragged_and_repeated_vectors(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
 def test_no_rows_without_a_query_and_a_candidate(spark, corpus, rows):
     assert nearest_vectors(spark, corpus(embeddings=rows)).collect() == []
+
+
+def test_one_huge_component_takes_part_like_any_other(spark, corpus):
+    rows = [(0, [1e9, 1.0]), (1, [1.0, 0.5]), (50, [0.0, 2.0]), (51, [-1.0, 1.0])]
+    found = nearest_vectors(spark, corpus(embeddings=rows)).orderBy("query_id", "rank").collect()
+    wanted = [(1, 1e9 + 0.5), (50, 2), (51, 1 - 1e9), (0, 2), (51, 2), (1, 1)]
+    assert [(row.vec_id, row.score / 256**2) for row in found] == wanted
