@@ -3,7 +3,8 @@
 Abuse often names a group, so a plain classifier learns to flag the name and then rejects neutral mentions.
 This one is trained with counterfactual logit pairing (Garg et al., 2019): the identity terms of labelled
 sentences are swapped, and the squared change in log-odds is added to the loss of a logistic regression.
-Its features say which words and word stems occur, so an insult weighs as much in a book as in a comment.
+Its features say which words and word stems occur. A long text is judged by its worst passage, or the faint signs that
+any book holds somewhere would add up to an insult.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from ringsieve.session import spool
 
 REJECT_SCORE = 0.3
+PASSAGE_CHARS = 8_000
 SHORTEST_STEM = 3
 LONGEST_STEM = 12
 # The likelihood-ratio statistic that a feature unrelated to the label exceeds once in a thousand times.
@@ -41,6 +43,7 @@ IDENTITY_TERMS = (
 )
 
 _WORD = re.compile(r"\w+")
+_PASSAGE = re.compile(rf".{{1,{PASSAGE_CHARS}}}\w*", re.DOTALL)
 _SENTENCE_END = r"[.!?\n]"
 
 
@@ -85,8 +88,15 @@ class ToxicityModel:
     weights: Mapping[str, float]
 
     def probability(self, text: str | None) -> float:
-        """How likely ``text`` is toxic. Null and empty texts get the probability of the intercept."""
-        log_odds = self.intercept + math.fsum(self.weights[name] for name in text_features(text) & self.weights.keys())
+        """How likely ``text`` is toxic. Null and empty texts get the probability of the intercept.
+
+        Passages cover the whole text. The odds of the worst are divided by their number, since among many one is
+        bound to look bad by chance.
+        """
+        passages = _PASSAGE.findall(text or "") or [""]
+        signs = (text_features(passage) & self.weights.keys() for passage in passages)
+        worst = max(math.fsum(map(self.weights.get, found)) for found in signs)
+        log_odds = self.intercept + worst - math.log(len(passages))
         return 0.5 + 0.5 * math.tanh(log_odds / 2)
 
     def score(self, text: Column) -> Column:

@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ringsieve.llm.language import document_languages, identify_languages, infer_mixture, train_language_model
+from ringsieve.llm.language import (
+    PENALTY_PER_LOG,
+    PENALTY_PER_NGRAM,
+    document_languages,
+    identify_languages,
+    infer_mixture,
+    train_language_model,
+)
 from ringsieve.llm.toxicity import REJECT_SCORE, counterfactuals, toxicity_scores, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, sample_rows
 
@@ -42,6 +49,32 @@ def test_toxic_documents_of_the_held_out_quarter_are_found(spark, sample_dir):
     assert found / (found + missed) > 0.95 and found / (found + false_alarms) > 0.95
 
 
+def test_a_clean_book_passes_and_one_toxic_page_in_it_does_not(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    model = train_toxicity_model(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels")))
+    labels = {row["doc_id"]: row["toxic"] for row in sample_rows(folder, "labels")}
+    clean, toxic = ([row["text"] for row in sample_rows(folder) if labels.get(row["doc_id"]) == own] for own in (0, 1))
+    pages = [text for text in clean[:1800] if model.probability(text) < REJECT_SCORE]
+    insult = next(text for text in toxic if model.probability(text) > 0.99)
+
+    for book in (pages[start::6] for start in range(6)):
+        assert len("".join(book)) > 500_000 and model.probability("\n".join(book)) < REJECT_SCORE
+        assert model.probability("\n".join([*book[:100], insult, *book[100:]])) > REJECT_SCORE
+
+
+def test_the_mixture_is_the_best_on_a_grid_of_all_proportions():
+    generator = np.random.default_rng(7)
+    likelihoods = generator.dirichlet(np.full(40, 0.5), 3).T.astype(np.float32)
+    grid = np.array([(a, b, 100 - a - b) for a in range(101) for b in range(101 - a)]) / 100
+    for truth in ([1, 0, 0], [0.3, 0, 0.7], [0.5, 0.3, 0.2]):
+        counts = np.bincount(generator.choice(40, 5000, p=likelihoods @ np.float32(truth)), minlength=40)
+        penalty = PENALTY_PER_LOG * np.log(5001) + PENALTY_PER_NGRAM * 5000
+        best = grid[(np.log(grid @ likelihoods.T) @ counts - penalty * np.count_nonzero(grid, axis=1)).argmax()]
+        languages, proportions = infer_mixture(likelihoods, counts)
+        assert sorted(languages) == np.flatnonzero(best).tolist()
+        assert proportions == pytest.approx(best[languages], abs=0.012)
+
+
 def test_the_counterfactual_penalty_clears_neutral_mentions_and_keeps_insults(spark):
     examples = spark.createDataFrame(biased_examples(), "doc_id long, text string, toxic int")
     plain, paired = train_toxicity_model(examples, examples, pairing_weight=0), train_toxicity_model(examples, examples)

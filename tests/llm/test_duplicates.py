@@ -44,7 +44,7 @@ def close_pairs(values, distance):
     return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
-def test_exact_duplicates_match_their_sql(spark, sample_dir, corpus):
+def test_exact_duplicates_match_their_sql_and_the_comparison_of_all_pairs(spark, sample_dir, corpus):
     same_start = ["p" * 500 + ending for ending in ("a", "b", "a", "A", "a ")]
     texts = [row["text"] for row in sample_rows(sample_dir)] + ODD_TEXTS * 2 + same_start + ["hot"] * 600
     repeats = [(9000, "hot"), (9000, "hot"), (9000, "same id"), (None, "hot"), (None, "no id"), (None, "no id")]
@@ -55,6 +55,12 @@ def test_exact_duplicates_match_their_sql(spark, sample_dir, corpus):
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "bigint", "boolean", "string"]
     assert Counter(map(tuple, result.collect())) == Counter(database.sql(EXACT_DUPLICATES_SQL).fetchall())
 
+    documents, wanted = [*enumerate(texts), *repeats], []
+    for doc_id, text in documents:
+        copies = [other_id for other_id, other in documents if (other or "") == (text or "")]
+        wanted.append((doc_id, max((each for each in copies if each is not None), default=None), len(copies)))
+    assert Counter(row[:3] for row in result.collect()) == Counter(wanted)
+
 
 def test_a_saturated_filter_and_clashing_columns_change_nothing(spark):
     rows = [(number, f"text {number % 150}", "a", "b", "c") for number in range(200)]
