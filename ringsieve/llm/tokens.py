@@ -12,7 +12,6 @@ import re
 import struct
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
 from heapq import heappop, heappush
 from pathlib import Path
 
@@ -108,7 +107,6 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-@cache
 def _disputed_characters(category: str) -> str:
     """The ranges of characters of which only one of ``regex`` and tiktoken says that they are of a Unicode category."""
     everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
@@ -120,19 +118,23 @@ def _disputed_characters(category: str) -> str:
     return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
 
 
-@cache
+_DISPUTED = {category: _disputed_characters(category) for category in "LN"}
+
+
 def as_tiktoken_reads(pattern: str) -> regex.Pattern:
     """``pattern`` with the letters and numbers of tiktoken, whose version of Unicode need not be that of ``regex``."""
-    for category in filter(_disputed_characters, "LN"):
-        pattern = re.sub(rf"\\[pP]\{{{category}\}}", rf"[\g<0>~~[{_disputed_characters(category)}]]", pattern)
+    for category in filter(_DISPUTED.get, _DISPUTED):
+        pattern = re.sub(rf"\\[pP]\{{{category}\}}", rf"[\g<0>~~[{_DISPUTED[category]}]]", pattern)
     return regex.compile(pattern, regex.VERSION1)
 
 
-@cache
+_NEXT_FIRM_BOUNDARY = as_tiktoken_reads(FIRM_BOUNDARY)
+
+
 def splitter(pattern: str) -> Callable[[str], list[str]]:
     """Splits texts into pre-tokens as tiktoken does. Those without a disputed character take the quicker pattern."""
     plain, pinned = regex.compile(pattern), as_tiktoken_reads(pattern)
-    if not (disputed := _disputed_characters("L") + _disputed_characters("N")):
+    if not (disputed := "".join(_DISPUTED.values())):
         return plain.findall
     has_disputed = re.compile(f"[{min(disputed.replace('-', ''))}-{max(disputed)}](?<=[{disputed}])").search
     return lambda text: (plain if text.isascii() or not has_disputed(text) else pinned).findall(text)
@@ -387,7 +389,7 @@ class TokenTree:
         """Cut ``region`` into leaves and count the characters and tokens of each; a short rest joins the last."""
         leaves, start = [], 0
         while start < len(region):
-            boundary = as_tiktoken_reads(FIRM_BOUNDARY).search(region, start + self.leaf_chars)
+            boundary = _NEXT_FIRM_BOUNDARY.search(region, start + self.leaf_chars)
             end = boundary.start() if boundary else len(region)
             if len(region) - end < self.leaf_chars // 2:
                 end = len(region)
