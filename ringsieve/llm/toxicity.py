@@ -90,13 +90,13 @@ class ToxicityModel:
     def probability(self, text: str | None) -> float:
         """How likely ``text`` is toxic. Null and empty texts get the probability of the intercept.
 
-        Passages cover the whole text. The odds of the worst are divided by their number, since among many one is
-        bound to look bad by chance.
+        Passages cover the whole text. Among many, one is bound to look bad by chance, so the odds of the worst are
+        divided by their number. Passages with the same features had no separate chance and count as one.
         """
         passages = _PASSAGE.findall(text or "") or [""]
-        signs = (text_features(passage) & self.weights.keys() for passage in passages)
+        signs = {frozenset(text_features(passage) & self.weights.keys()) for passage in passages}
         worst = max(math.fsum(map(self.weights.get, found)) for found in signs)
-        log_odds = self.intercept + worst - math.log(len(passages))
+        log_odds = self.intercept + worst - math.log(len(signs))
         return 0.5 + 0.5 * math.tanh(log_odds / 2)
 
     def score(self, text: Column) -> Column:
