@@ -3,7 +3,8 @@
 Lines are compared as sets of words, by an exact similarity join after PPJoin (Xiao et al., 2008):
 
 1. Verbatim repeats are found by grouping, so that boilerplate enters the join once.
-2. Each line's words are ordered by rarity. Similar lines must share a word of their short, rare prefixes.
+2. Each line's words are ordered by rarity. Similar lines must share a word of their short, rare prefixes. Where even
+   that word is a common one, as in logs and tables, short lines meet under two prefix words (Wang et al., 2012).
 3. Lines that do so are tested by length, by the position of that word, and by a bit sketch (Sandes et al., 2020).
 4. The Jaccard similarity of what is left is verified on the words themselves.
 
@@ -27,6 +28,10 @@ RARITY_BITS = 20
 # Sketches cannot tell long lines apart, so these must share one more prefix word for so many words that they have.
 WORDS_PER_EXTRA_MATCH = 100
 CROWD_LINES = 16
+# A word is common if its bucket has this many times the mean count, and more than a crowd's.
+COMMON_FACTOR = 64
+# Lines that may lack more words than this would have too many pairs of prefix words.
+PAIRED_SLACK = 8
 BROADCAST_LINES = 2_000_000
 
 # A line's place in the corpus. ``version`` is a hash of the text and tells apart rows that share an id.
@@ -62,7 +67,8 @@ def remove_repeated_lines(
 
     Blank lines stay, and a null text stays null with no lines. Rows without an id have no place in the order and
     pass unchanged. Rows with the same id and text are one document and get the same result; different texts under
-    one id are ordered by their hashes. The keyword arguments change the plan, never the result.
+    one id are ordered by their hashes. Texts and lines of any length are compared whole, and an empty table gives
+    no rows. The keyword arguments change the plan, never the result.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -81,7 +87,7 @@ def remove_repeated_lines(
             .select(*PLACE, "line")
         )
 
-        masks = steps.write(_rarity_masks(texts, rarity_bits))
+        masks = steps.write(_rarity_masks(distinct_lines, rarity_bits, crowd_lines))
         entries = _prefix_entries(distinct_lines, masks, rarity_bits, threshold)
         is_candidate = _may_match(threshold) & (_precedes("a", "b") | _precedes("b", "a"))
         candidates = steps.write(entries.alias("a").join(entries.alias("b").hint("merge"), is_candidate, "left_semi"))
@@ -95,16 +101,18 @@ def remove_repeated_lines(
         removed = spool(_later_matches(steps, candidates, words, threshold, crowd_lines).unionByName(repeats))
 
     rows = documents.drop("n_lines", "n_removed")
-    all_lines = F.split("text", "\n")
-    kept_lines = F.filter(all_lines, lambda _, line_no: ~F.array_contains("marked", line_no))
+    n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
+    kept_numbers = F.array_except(F.sequence(F.lit(0), n_lines - 1), "marked")
+    kept_lines = F.transform(kept_numbers, lambda line_no: F.col("lines")[line_no])
     text = F.when(F.col("marked").isNull(), F.col("text")).otherwise(F.array_join(kept_lines, "\n"))
     return (
         _with_marked_lines(
             rows.select("doc_id", "text", F.struct(rows.drop("text").columns).alias("row")), removed, broadcast_lines
         )
+        .withColumn("lines", F.split("text", "\n"))
         .select(
             text.alias("text"),
-            F.coalesce(F.array_size(all_lines), F.lit(0)).alias("n_lines"),
+            n_lines.alias("n_lines"),
             F.coalesce(F.array_size("marked"), F.lit(0)).alias("n_removed"),
             "row.*",
         )
@@ -150,42 +158,49 @@ def _word_set(line: Column) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _rarity_masks(texts: DataFrame, bits: int) -> DataFrame:
-    """One row with an array of ``2 ** bits`` masks that turn the hashes of words into keys ordered by rarity.
+def _rarity_masks(lines: DataFrame, bits: int, crowd_lines: int = CROWD_LINES) -> DataFrame:
+    """One row with an array of ``2 ** bits`` ``masks`` that turn the hashes of words into keys ordered by rarity.
 
     Words are counted in buckets, by the top ``bits`` of their hashes. XOR with its bucket's mask replaces those bits
     of a hash by the bucket's rank, so different hashes keep different keys. Any fixed order keeps the join exact,
     and a table of fixed size can go to every task, so that no word is shuffled to meet its count.
+    ``rare_buckets`` tells how many buckets come before those of the common words.
     """
     buckets = 1 << bits
-    every_bucket = texts.sparkSession.range(buckets).toDF("bucket")
+    counts = (
+        lines.select(F.explode(_words(F.col("line"))).alias("word"))
+        .groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("bucket"))
+        .count()
+    )
     # Two numbers share each long, because arrays of plain numbers sort much faster than arrays of structs.
-    count_and_bucket = F.least(F.count("*"), F.lit((1 << (63 - bits)) - 1)) * buckets + F.col("bucket")
-    by_count = (
-        texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("line"))
-        .select(F.explode(_words(F.col("line"))).alias("word"))
-        .select(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("bucket"))
-        .union(every_bucket)
-        .groupBy("bucket")
-        .agg(count_and_bucket.alias("pair"))
-        .agg(F.sort_array(F.collect_list("pair")).alias("pairs"))
+    count_and_bucket = F.least("count", F.lit((1 << (63 - bits)) - 1)) * buckets + F.col("bucket")
+    # A constant range would be folded into the plan, and travel with every task.
+    every_bucket = F.sequence(F.count("*") * 0, F.lit(buckets - 1))
+    unused = F.array_except(every_bucket, F.collect_list("bucket"))
+    by_count = counts.agg(
+        F.sort_array(F.concat(unused, F.collect_list(count_and_bucket))).alias("pairs"),
+        F.greatest(F.sum("count") / buckets * COMMON_FACTOR, F.lit(crowd_lines)).alias("rare_count"),
     )
     bucket_and_rank = F.sort_array(F.transform("pairs", lambda pair, rank: pair % buckets * buckets + rank))
+    rare_pairs = F.filter("pairs", lambda pair: F.shiftright(pair, bits) <= F.col("rare_count"))
 
     def mask(pair: Column, bucket: Column) -> Column:
         signed_rank = pair % buckets - buckets // 2
         return F.shiftleft(signed_rank.bitwiseXOR(bucket), 64 - bits)
 
-    return by_count.select(F.transform(bucket_and_rank, mask).alias("masks"))
+    return by_count.select(F.transform(bucket_and_rank, mask).alias("masks"), F.size(rare_pairs).alias("rare_buckets"))
 
 
 def _prefix_entries(lines: DataFrame, masks: DataFrame, rarity_bits: int, threshold: Fraction) -> DataFrame:
-    """One row per prefix ``word`` of a line, with the line's place, ``size`` and sketch.
+    """One row per prefix ``word`` of a line, or pair of them, with the line's place, ``size`` and sketch.
 
     ``longest_partner`` holds the length and positional filters: it is the size of the longest line that can still
-    be similar if the two first meet at this word. Every word flips one of the sketch's 128 bits. ``sketch`` has
-    both halves folded into one, which is enough for short lines; longer ones also carry ``upper_half``.
+    be similar if the two first meet at this word. Every word flips one of the sketch's 128 bits, common words those
+    of the upper half. ``sketch`` has both halves folded into one, which is enough for short lines; longer ones also
+    carry ``upper_half``.
     """
+    rare_buckets = masks.select("rare_buckets").first()[0]
+    last_rare = F.lit((rare_buckets << (64 - rarity_bits)) - (1 << 63) - 1).cast("long")
 
     # Used just once, the column of masks is inlined by the optimizer instead of being copied into every row.
     def by_rarity(word: Column) -> Column:
@@ -199,26 +214,68 @@ def _prefix_entries(lines: DataFrame, masks: DataFrame, rarity_bits: int, thresh
         return F.coalesce(F.aggregate(words, F.lit(0).cast("long"), flip), F.lit(0))
 
     size, (top, bottom) = F.col("size").cast("long"), threshold.as_integer_ratio()
-    prefix_size = F.floor(size * (bottom - top) / bottom) + _matches_needed(size, threshold)
+    prefix_size = (F.floor(size * (bottom - top) / bottom) + _matches_needed(size, threshold)).cast("int")
     most_shared = F.least(size, _matches_needed(size, threshold) + size - F.col("position") - 1)
-    hashes = F.transform(F.array_remove(_words(F.col("line")), ""), lambda word: F.xxhash64(word))
-    return (
-        lines.withColumn("masks", masks.scalar())
-        .select(*PLACE, F.sort_array(F.array_distinct(F.transform(hashes, by_rarity))).alias("words"))
-        .withColumn("size", F.coalesce(F.size("words"), F.lit(0)))
+    # A marker is sorted in between the rare and the common words, which parts them without a function per word.
+    ordered = F.sort_array(F.concat(F.transform("hashes", by_rarity), F.array(last_rare)))
+    marker_at = F.array_position("ordered", last_rare).cast("int")
+    single_words = (
+        lines.select(*PLACE, _word_set(F.col("line")).alias("hashes"))
+        .withColumn("size", F.coalesce(F.size("hashes"), F.lit(0)))
+        .withColumn("masks", masks.select("masks").scalar())
+        .select(*PLACE, "size", ordered.alias("ordered"))
+        .select(
+            *PLACE,
+            "size",
+            F.slice("ordered", 1, marker_at - 1).alias("rare"),
+            F.slice("ordered", marker_at + 1, F.col("size")).alias("common"),
+        )
+        .select(
+            *PLACE,
+            "size",
+            sketch(F.col("rare")).alias("lower_half"),
+            sketch(F.col("common")).alias("upper_half"),
+            F.slice(F.concat("rare", "common"), 1, prefix_size + 1).alias("prefix"),
+        )
         .select(
             *PLACE,
             "size",
-            sketch(F.col("words")).alias("sketch"),
-            F.when(size > 64, sketch(F.filter("words", lambda word: word.bitwiseAND(64) != 0))).alias("upper_half"),
-            F.slice("words", 1, prefix_size.cast("int")).alias("prefix"),
+            F.col("lower_half").bitwiseXOR(F.col("upper_half")).alias("sketch"),
+            F.when(size > 64, F.col("upper_half")).alias("upper_half"),
+            "prefix",
+            F.posexplode_outer(F.slice("prefix", 1, prefix_size)).alias("position", "word"),
         )
-        .select(*PLACE, "size", "sketch", "upper_half", F.posexplode_outer("prefix").alias("position", "word"))
+    )
+    return (
+        _pair_common_words(single_words, F.col("word") > last_rare, threshold)
         .withColumn("longest_partner", (F.floor(most_shared * (top + bottom) / top) - size).cast("int"))
         .drop("position")
     )
 
 
+def _pair_common_words(entries: DataFrame, is_common: Column, threshold: Fraction) -> DataFrame:
+    """Replace the common ``word`` of a short line's entry by its pairs with each later word of the ``prefix``.
+
+    That prefix is one word longer, so it holds the second word that two similar lines share. The single word stays
+    as well where a partner could be too long to be paired, or where one shared word is enough.
+    """
+    size, (top, bottom), step = F.col("size").cast("long"), threshold.as_integer_ratio(), F.col("step")
+    longest_paired = min(PAIRED_SLACK * bottom // max(bottom - top, 1), WORDS_PER_EXTRA_MATCH - 1)
+    from_word_on = F.when(is_common & (size <= longest_paired), F.slice("prefix", F.col("position") + 1, F.col("size")))
+    needs_single = (size > longest_paired * top // bottom) | (size * top <= bottom)
+    return (
+        entries.select("*", F.posexplode_outer(from_word_on).alias("step", "second"))
+        .where(~step.eqNullSafe(0) | needs_single)
+        .withColumns(
+            {
+                "word": F.when(step > 0, F.xxhash64("word", "second")).otherwise(F.col("word")),
+                "position": F.col("position") + F.greatest(step - 1, F.lit(0)),
+            }
+        )
+        .drop("prefix", "step", "second")
+    )
+
+
 def _matches_needed(size: Column, threshold: Fraction) -> Column:
     """How many prefix words two similar lines share at least, if the shorter has ``size`` words."""
     return 1 + (size / max(WORDS_PER_EXTRA_MATCH, 2 / float(threshold))).cast("long")

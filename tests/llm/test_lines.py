@@ -44,6 +44,12 @@ def mutated_texts(seed):
     return ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
 
 
+def log_lines(count, sizes, values):
+    """Templated lines, whose every field takes one of a few values."""
+    draw = random.Random(count)
+    return [" ".join(f"f{field}={draw.randrange(values)}" for field in range(draw.choice(sizes))) for _ in range(count)]
+
+
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir, corpus):
     texts = [row["text"] for row in sample_rows(Path(sample_dir).with_name("sf0.001"))] + ODD_TEXTS * 2
     rows = deduplicated_lines(spark, corpus(documents=enumerate(texts))).collect()
@@ -67,6 +73,26 @@ def test_every_plan_is_exact_around_the_threshold(spark, threshold, plan):
     ) == brute_force(texts, threshold)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_pairs_of_common_words_lose_no_match(spark, threshold):
+    texts = log_lines(900, range(1, 19), 3) + [" ".join(map(str, range(size))) for size in (32, 40, 51, 41, 33, 26)]
+    texts += mutated_texts(9)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = remove_repeated_lines(documents, threshold, crowd_lines=0)
+    assert sorted(map(tuple, cleaned.collect())) == brute_force(texts, threshold)
+
+
+def test_templated_lines_meet_in_small_groups(spark):
+    lines = spark.createDataFrame(enumerate(log_lines(5000, [8], 10)), "doc_id long, line string")
+    lines = lines.withColumns({"version": F.lit(0), "line_no": F.lit(0)})
+
+    def comparisons(crowd_lines):
+        entries = _prefix_entries(lines, spool(_rarity_masks(lines, 16, crowd_lines)), 16, Fraction(4, 5))
+        return sum(count**2 for _, count in entries.groupBy("word").count().collect())
+
+    assert comparisons(crowd_lines=16) < comparisons(crowd_lines=5000) / 5
+
+
 def test_boundaries_odd_ids_and_clashing_columns(spark):
     cases = [
         (1, "a b c d\n\n \np q r", "a b c d\n\n \np q r", 4, 0),
@@ -98,7 +124,7 @@ def test_prefixes_hold_the_rarest_word_and_no_row_carries_the_masks(spark, capsy
         "doc_id long, text string",
     )
     lines = texts.withColumns({"version": F.lit(0), "line_no": F.lit(0), "line": F.col("text")})
-    entries = _prefix_entries(lines, spool(_rarity_masks(texts, 10)), 10, Fraction(4, 5))
+    entries = _prefix_entries(lines, spool(_rarity_masks(lines, 10)), 10, Fraction(4, 5))
     keys = [row.word for row in entries.orderBy("doc_id").collect()]
     assert keys[0] == keys[1] < keys[2] == keys[3] < keys[4]
     entries.explain()
