@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -49,6 +51,7 @@ _ONE_STAGE_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 _one_stage_sessions: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+_spool_owner: ContextVar[StepTables | None] = ContextVar("spool_owner", default=None)
 
 
 def build_session(
@@ -89,11 +92,24 @@ def spool(frame: DataFrame) -> DataFrame:
 
     A checkpoint inherits the planner's estimate of its size, and its readers cannot skip columns.
     """
+    if owner := _spool_owner.get():
+        return owner.write(frame)
     folder = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_spools(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that this thread spools inside the block when it ends. Results must be written by then."""
+    with StepTables(spark) as owner:
+        token = _spool_owner.set(owner)
+        try:
+            yield
+        finally:
+            _spool_owner.reset(token)
+
+
 class StepTables:
     """The Parquet tables that an algorithm carries from step to step, deleted as soon as it is done with them.
 

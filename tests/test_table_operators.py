@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from ringsieve.behavior.sequence import device_sample, summarize
 from ringsieve.operators.joins import lookup, tiled_join
 from ringsieve.operators.ordering import consecutive_values, exact_quantile, number_rows, running_totals, top_rows
 from ringsieve.operators.sampling import stable_layout, stratified_holdout
+from ringsieve.session import spool, temporary_spools
 from ringsieve.settings import Settings
 from tests.support import configured, frame, keyed, order, plan_of
 
@@ -154,3 +157,13 @@ def test_training_tasks_follow_the_setting_or_grow_with_the_rows(spark):
         stable_layout(spark.range(100), "id", 7),
     )
     assert [layout.rdd.getNumPartitions() for layout in layouts] == [4, 10, 7]
+
+
+def test_temporary_spools_remove_only_their_own_tables(spark):
+    before = spool(spark.range(3))
+    with temporary_spools(spark):
+        inside = spool(before.where("id > 0"))
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert inside.count() == 2 and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    assert spool(before).count() == 3
