@@ -27,7 +27,6 @@ SMOOTHING = 0.02
 # One more language must gain this much log-likelihood per log of the n-gram count, and this much per n-gram.
 PENALTY_PER_LOG = 4.0
 PENALTY_PER_NGRAM = 0.01
-MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 
 _PREDICTIONS = pa.schema(
@@ -107,6 +106,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Those two are ``lang_pred`` and ``score``. A text that is null or has no letter, and every text if the model
     knows no language, gets ``und``, 0 and empty lists. Of equally likely languages the first by name is taken.
+    All n-grams of a long text count. Repeated rows are each answered, other columns are ignored, and an empty
+    table gives no rows.
     """
     languages = model.languages
     likelihoods = documents.sparkSession.sparkContext.broadcast(model.likelihoods)
@@ -148,6 +149,7 @@ def infer_mixture(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[list[int
 
     ``likelihoods`` has a row per distinct n-gram and a column per language. Starting from the best single
     language, every set with one language more is fitted, and the best is kept while it beats the penalty.
+    Each fit runs until it is within the tolerance: every larger step raises the likelihood, which is bounded.
     """
     by_language = np.ascontiguousarray(likelihoods.T)
     total = int(counts.sum())
@@ -158,12 +160,9 @@ def infer_mixture(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[list[int
     fits = np.log(by_language) @ frequencies
     mixture, fit = single[fits.argmax()], fits.max()
     while not mixture.all():
-        trials = 0.9 * mixture + 0.1 * single[mixture == 0]
-        for _ in range(MAX_ITERATIONS):
-            previous = trials
-            trials = trials * ((frequencies / (trials @ by_language)) @ likelihoods)
-            if np.abs(trials - previous).max() < TOLERANCE:
-                break
+        previous, trials = mixture, 0.9 * mixture + 0.1 * single[mixture == 0]
+        while np.abs(trials - previous).max() >= TOLERANCE:
+            previous, trials = trials, trials * ((frequencies / (trials @ by_language)) @ likelihoods)
         fits = np.log(trials @ by_language) @ frequencies
         if fits.max() - fit <= penalty:
             break

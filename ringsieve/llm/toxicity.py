@@ -14,12 +14,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringsieve.operators.components import ConvergenceError
 from ringsieve.session import spool
 
 REJECT_SCORE = 0.3
@@ -30,6 +32,7 @@ LONGEST_STEM = 12
 MIN_ASSOCIATION = 10.83
 # A slight L2 penalty shares the weight among insults that mostly occur together, so that each counts alone too.
 RIDGE = 0.01
+TOLERANCE = 1e-3
 
 # Terms that can stand in for each other. The first of each row names no group and anchors the others.
 IDENTITY_TERMS = (
@@ -51,6 +54,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Score every document for toxicity with a classifier that has not seen the labels of the held-out quarter.
 
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` for each row, repeated ones included.
+    Other columns are ignored, and an empty table gives no rows.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -117,17 +121,18 @@ def train_toxicity_model(
     sparsity: float = 20.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_training_rows: int = 20_000,
-    max_features: int = 2048,
+    max_sweeps: int = 50_000,
 ) -> ToxicityModel:
     """Fit the classifier to ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_training_rows`` labelled documents are used, drawn by a hash of their id. Spark extracts their
-    features and counterfactuals and picks the ``max_features`` most telling features; the driver receives only
+    features and counterfactuals and keeps every feature that is significant; the driver receives only
     which examples have them. ``pairing_weight`` scales the counterfactual penalty. A feature's L1 penalty is
     ``sparsity`` over its association with the label, so chance finds get little weight and sure signs much (Zou, 2006).
 
     Labels with a null id or value are ignored, and a document with conflicting labels is toxic. Of rows that
     share an id, the greatest text is used. Without any labelled document, every text scores next to 0.
+    A fit that has not settled after ``max_sweeps`` raises :class:`ConvergenceError`.
     """
     sample = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -157,21 +162,19 @@ def train_toxicity_model(
     occurrences = examples.mapInArrow(list_features, "doc_id long, toxic int, features array<string>").select(
         "doc_id", "toxic", F.explode("features").alias("feature")
     )
-    associations = _telling_features(occurrences, len(toxic), int(toxic.sum()), max_features)
-    vocabulary, penalties = list(associations), [sparsity / association for association in associations.values()]
     postings = (
-        occurrences.where(F.col("feature").isin(vocabulary))
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+        occurrences.join(spool(_telling_features(occurrences, len(toxic), int(toxic.sum()))), "feature")
+        .groupBy("feature", "association")
+        .agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"), F.length("feature").alias("length"))
         .toArrow()
+        .sort_by([("association", "descending"), ("length", "descending"), ("feature", "ascending")])
     )
-    rows_with = {
-        feature: np.searchsorted(doc_ids, ids.values.to_numpy())
-        for feature, ids in zip(postings["feature"].to_pylist(), postings["doc_ids"])
-    }
-    pairing = pairing_weight * _pairing_matrix(examples, vocabulary, identity_terms)
-    pairing[np.diag_indices(len(vocabulary))] += RIDGE
-    intercept, weights = _coordinate_descent([rows_with[name] for name in vocabulary], toxic, pairing, penalties)
+    vocabulary, penalties = postings["feature"].to_pylist(), sparsity / postings["association"].to_numpy()
+    rows_with = [np.searchsorted(doc_ids, ids.values.to_numpy()) for ids in postings["doc_ids"]]
+    pairing = [
+        (partners, pairing_weight * values) for partners, values in _pairing_rows(examples, vocabulary, identity_terms)
+    ]
+    intercept, weights = _coordinate_descent(rows_with, toxic, pairing, penalties, max_sweeps)
     return ToxicityModel(intercept, {name: weight for name, weight in zip(vocabulary, weights) if weight})
 
 
@@ -189,8 +192,8 @@ def counterfactuals(sentence: str, identity_terms: Sequence[Sequence[str]] = IDE
     ]
 
 
-def _telling_features(occurrences: DataFrame, examples: int, toxic_examples: int, limit: int) -> dict[str, float]:
-    """The features that are significantly more frequent in toxic examples, strongest first, with their G statistic."""
+def _telling_features(occurrences: DataFrame, examples: int, toxic_examples: int) -> DataFrame:
+    """Every ``feature`` that is significantly more frequent in toxic examples; ``association`` is its G statistic."""
     counts = occurrences.groupBy("feature").agg(F.count("*").alias("rows"), F.sum("toxic").alias("toxic_rows"))
     rows, toxic_rows = F.col("rows"), F.col("toxic_rows")
     base_rate = toxic_examples / examples
@@ -201,33 +204,35 @@ def _telling_features(occurrences: DataFrame, examples: int, toxic_examples: int
         (examples - toxic_examples - rows + toxic_rows, (examples - rows) * (1 - base_rate)),
     ]
     association = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
-    strongest = (
+    return (
         counts.where(toxic_rows > rows * base_rate)
         .select("feature", association.alias("association"))
         .where(F.col("association") >= MIN_ASSOCIATION)
-        .orderBy(F.desc("association"), F.length("feature").desc(), "feature")
-        .limit(limit)
     )
-    return dict(strongest.collect())
 
 
-def _pairing_matrix(examples: DataFrame, vocabulary: list[str], identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
-    """The matrix ``M`` for which ``w @ M @ w`` sums, over all sentences, the mean squared change under a swap."""
+def _pairing_rows(
+    examples: DataFrame, vocabulary: list[str], identity_terms: Sequence[Sequence[str]]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The matrix ``M`` for which ``w @ M @ w`` sums, over all sentences, the mean squared change under a swap.
+
+    A swap changes only the features of identity terms, so each row is given as its few columns and their values.
+    """
     number = {name: position for position, name in enumerate(vocabulary)}
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = np.zeros((len(number), len(number)))
+        matrix = Counter()
         for batch in batches:
             for sentence in batch["sentence"].to_pylist():
                 before = text_features(sentence) & number.keys()
                 variants = counterfactuals(sentence, identity_terms)
                 for variant in variants:
-                    changed = list(before ^ (text_features(variant) & number.keys()))
-                    signs = [1 if name in before else -1 for name in changed]
-                    positions = [number[name] for name in changed]
-                    matrix[np.ix_(positions, positions)] += np.outer(signs, signs) / len(variants)
-        row, column = np.nonzero(matrix)
-        yield pa.record_batch({"row": row, "column": column, "value": matrix[row, column]})
+                    changed = before ^ (text_features(variant) & number.keys())
+                    for one, other in product(changed, repeat=2):
+                        sign = 1 if (one in before) == (other in before) else -1
+                        matrix[number[one], number[other]] += sign / len(variants)
+        row, column = np.array(list(matrix), np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"row": row, "column": column, "value": np.fromiter(matrix.values(), float)})
 
     mention = "|".join(re.escape(term) for terms in identity_terms for term in terms[1:])
     cells = (
@@ -237,18 +242,24 @@ def _pairing_matrix(examples: DataFrame, vocabulary: list[str], identity_terms:
         .groupBy("row", "column")
         .agg(F.round(F.sum("value"), 9).alias("value"))
         .toArrow()
+        .sort_by([("row", "ascending"), ("column", "ascending")])
     )
-    pairing = np.zeros((len(number), len(number)))
-    pairing[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["value"].to_numpy()
-    return pairing
+    rows, columns, values = (column.to_numpy() for column in cells.columns)
+    bounds = np.searchsorted(rows, np.arange(len(vocabulary) + 1))
+    return [(columns[start:end], values[start:end]) for start, end in pairwise(bounds)]
 
 
 def _coordinate_descent(
-    rows_with: list[np.ndarray], toxic: np.ndarray, pairing: np.ndarray, penalties: list[float], sweeps: int = 200
+    rows_with: list[np.ndarray],
+    toxic: np.ndarray,
+    pairing: list[tuple[np.ndarray, np.ndarray]],
+    penalties: np.ndarray,
+    max_sweeps: int,
 ) -> tuple[float, list[float]]:
     """Minimise log loss + ``penalties @ w`` + ``w @ pairing @ w`` over weights ``w >= 0`` by damped Newton steps.
 
-    No weight is negative, so harmless words around an insult cannot outweigh it.
+    No weight is negative, so harmless words around an insult cannot outweigh it. Most sweeps visit only the features
+    that have weight; the fit ends when a sweep over all of them moves nothing by as much as the tolerance.
     """
     weights = np.zeros(len(rows_with))
     intercept = math.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
@@ -258,12 +269,14 @@ def _coordinate_descent(
         probability = 0.5 + 0.5 * np.tanh(log_odds[rows] / 2)
         return (probability - toxic[rows]).sum(), probability @ (1 - probability) + 0.1
 
-    for _ in range(sweeps):
+    visits_all = True
+    for _ in range(max_sweeps):
         previous = weights.copy()
-        for feature, rows in enumerate(rows_with):
+        for feature in range(len(weights)) if visits_all else np.flatnonzero(weights):
+            rows, (partners, values) = rows_with[feature], pairing[feature]
             slope, curvature = slope_and_curvature(rows)
-            slope += penalties[feature] + 2 * pairing[feature] @ weights
-            curvature += 2 * pairing[feature, feature]
+            slope += penalties[feature] + 2 * (RIDGE * weights[feature] + values @ weights[partners])
+            curvature += 2 * (RIDGE + values @ (partners == feature))
             step = max(min(-slope / curvature, 1.0), -1.0, -weights[feature])
             weights[feature] += step
             log_odds[rows] += step
@@ -271,6 +284,8 @@ def _coordinate_descent(
         step = max(min(-slope / curvature, 1.0), -1.0)
         intercept += step
         log_odds += step
-        if np.abs(weights - previous).max(initial=abs(step)) < 1e-3:
-            break
-    return float(intercept), weights.tolist()
+        is_settled = np.abs(weights - previous).max(initial=abs(step)) < TOLERANCE
+        if is_settled and visits_all:
+            return float(intercept), weights.tolist()
+        visits_all = is_settled
+    raise ConvergenceError(f"the toxicity weights were still moving after {max_sweeps} sweeps")

@@ -16,7 +16,16 @@ from ringsieve.llm.language import (
     infer_mixture,
     train_language_model,
 )
-from ringsieve.llm.toxicity import REJECT_SCORE, counterfactuals, toxicity_scores, train_toxicity_model
+from ringsieve.llm.toxicity import (
+    MIN_ASSOCIATION,
+    REJECT_SCORE,
+    RIDGE,
+    counterfactuals,
+    text_features,
+    toxicity_scores,
+    train_toxicity_model,
+)
+from ringsieve.operators.components import ConvergenceError
 from tests.llm.corpus import ODD_TEXTS, sample_rows
 
 FILLER = "the cook walked home past a garden and read one long letter before dinner".split()
@@ -84,6 +93,48 @@ def test_the_counterfactual_penalty_clears_neutral_mentions_and_keeps_insults(sp
     assert paired.probability("the cook walked home " * 20_000 + "idiots") > 0.8
 
 
+def test_the_fit_is_the_minimum_of_the_loss_written_out_in_full(spark):
+    rows = list(biased_examples())
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity_model(examples, examples, pairing_weight=2, sparsity=20)
+    names = sorted(set().union(*(text_features(text) for _, text, _ in rows)))
+
+    def vector(text):
+        return np.isin(names, list(text_features(text))).astype(float)
+
+    def association(column):
+        seen = np.array([[np.sum((column == has) & (toxic == label)) for label in (0, 1)] for has in (0, 1)])
+        expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / len(toxic)
+        return 2 * seen[seen > 0] @ np.log(seen[seen > 0] / expected[seen > 0]) * (seen[1, 1] > expected[1, 1])
+
+    present, toxic = np.array([vector(text) for _, text, _ in rows]), np.array([row[2] for row in rows])
+    associations = np.array([association(column) for column in present.T])
+    sentences = [(sentence, counterfactuals(sentence)) for _, text, _ in rows for sentence in text.split(".")]
+    swaps = np.array(
+        [(vector(own) - vector(other)) / len(others) ** 0.5 for own, others in sentences for other in others]
+    )
+
+    def loss(weights):
+        log_odds = model.intercept + present @ weights
+        penalty = weights @ (20 / np.maximum(associations, 1) + RIDGE * weights) + 2 * np.sum((swaps @ weights) ** 2)
+        return np.sum(np.logaddexp(0, log_odds) - toxic * log_odds) + penalty
+
+    fitted = np.array([model.weights.get(name, 0) for name in names])
+    assert fitted.any() and not fitted[associations < MIN_ASSOCIATION].any()
+    for direction in np.eye(len(names))[associations >= MIN_ASSOCIATION]:
+        assert all(loss(np.maximum(fitted + step * direction, 0)) > loss(fitted) - 1e-3 for step in (-0.05, 0.05))
+
+
+def test_no_significant_feature_is_left_out_and_an_unsettled_fit_is_an_error(spark):
+    insults = [chr(0x4E00 + number) for number in range(2100)]
+    rows = [(text, 1) for text in insults * 4] + [("fine", 0)] * 30_000
+    examples = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = train_toxicity_model(examples, examples, max_training_rows=len(rows))
+    assert min(map(model.probability, insults)) > REJECT_SCORE > model.probability("fine")
+    with pytest.raises(ConvergenceError):
+        train_toxicity_model(examples, examples, max_training_rows=len(rows), max_sweeps=1)
+
+
 def test_counterfactuals_swap_whole_terms_within_their_row():
     terms = [("some", "red", "blue"), ("person", "cook")]
     assert counterfactuals("A RED, redder cook", terms) == [
