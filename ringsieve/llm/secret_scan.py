@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+REDACTION_BLOCK_CHARS = 256
 REDACTION_MARK = "[REDACTED]"
 
 # An assignment to a telling name, a cloud access key id, and a long lower-case hexadecimal string.
@@ -65,6 +66,7 @@ def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns, for each row: ``doc_id``; the pattern matches ``n_assign``, ``n_access`` and ``n_hex``; ``base_sha256``,
     a digest of those matches; and ``spans``, which lists them and the entropy findings as ``kind:start:end``.
+    Repeated rows are each reported, other columns are ignored, and an empty table gives no rows.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
 
@@ -98,7 +100,7 @@ def find_secrets(
     The span of an assignment is its value, without the name. Spans are ordered by start, then by kind as listed
     above; those of different kinds may overlap. The ``allow_list`` holds regular expressions whose matches in a
     candidate string are hidden from the entropy window only; the rest of the candidate is still scanned.
-    A null or empty text has no spans.
+    A null or empty text has no spans, and a long one is scanned to its end.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -203,11 +205,23 @@ def merge_spans(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = REDACTION_MARK) -> Column:
-    """``text`` with every region that ``spans`` cover replaced by ``mark``. A null text stays null."""
+    """``text`` with every region that ``spans`` cover replaced by ``mark``. A null text stays null.
+
+    A substring is found by walking from the start, so the kept parts are cut from blocks into which the text is
+    split once. The cost is that of the length plus the spans, not of their product.
+    """
+    size = REDACTION_BLOCK_CHARS
+    all_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0)
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (start / size).cast("int"), (end / size).cast("int")
+        covering = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(covering, start % size + 1, end - start)
 
     def kept_parts(regions: Column) -> Column:
         starts, ends = F.array_prepend(regions["end"], 0), F.array_append(regions["start"], F.length(text))
-        return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+        parts = _let(all_blocks, lambda blocks: F.zip_with(starts, ends, lambda start, end: cut(blocks, start, end)))
+        return F.when(F.size(regions) == 0, F.array(text)).otherwise(parts)
 
     return F.when(text.isNotNull(), F.array_join(_let(merge_spans(spans), kept_parts), mark))
 

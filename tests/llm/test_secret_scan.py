@@ -140,3 +140,15 @@ def test_the_scan_needs_no_python_worker_and_no_shuffle(spark, corpus, capsys):
     findings.explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
     assert findings.collect() == []
+
+
+def test_redaction_cuts_a_long_text_at_code_points_across_blocks(spark):
+    draw = random.Random(3)
+    text = "".join(draw.choices("ab \né\U0001f600", k=256 * 1200))
+    cuts = [0, *sorted(draw.sample(range(1, len(text) - 5000), 19_998)), len(text)]
+    spans = list(zip(cuts[::2], cuts[1::2]))
+    rows = [(text, spans), (text, spans[1:-1]), (text, [])]
+    texts = spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
+    for (_, own), (found,) in zip(rows, texts.select(redact(F.col("text"), F.col("spans"), "#")).collect()):
+        edges = [0, *(edge for span in own for edge in span), len(text)]
+        assert found == "#".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
