@@ -2,6 +2,8 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before it kept, and all but
 the last return the columns that they were given. ``n_chars`` is brought up to date wherever a text changes.
+Every stage reads texts of any length whole and turns an empty table into an empty one. Further columns, whatever
+their names, pass through all stages but the last, which ignores them.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -20,7 +22,7 @@ from ringsieve.llm.lines import remove_repeated_lines
 from ringsieve.llm.packing import TOKENIZER_FILE, cut_into_pieces, pack_pieces
 from ringsieve.llm.secret_scan import find_secrets, redact
 from ringsieve.llm.toxicity import REJECT_SCORE, is_held_out, train_toxicity_model
-from ringsieve.session import build_session, scratch_folder
+from ringsieve.session import build_session, scratch_folder, temporary_spools
 
 # The stages share their Python workers, which keep as much memory as their largest batch of texts has taken.
 SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
@@ -30,6 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. It learns from the labelled documents in ``sf_dir``.
 
     Null and empty texts hold nothing toxic and are scored like any text without known features.
+    A long text is judged by its worst passage. Repeated rows get the same decision.
     """
     spark.conf.set(*SMALL_ARROW_BATCHES)
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -41,7 +44,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that nearly repeat an earlier one, and the documents that had nothing else.
 
-    Documents that lose no line stay as they are, null and empty ones included.
+    Documents that lose no line stay as they are, null and empty ones included. Of two similar lines the one
+    with the smaller ``doc_id`` stays. Repeated rows are one document and get the same result.
     """
     rows = docs.select("doc_id", "text", F.struct(docs.drop("doc_id", "text").columns).alias("rest"))
     is_intact = F.col("n_removed") == 0
@@ -56,13 +60,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Null and empty texts form one group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and empty texts form one group, and of repeated rows only one stays.
+    """
     spark.conf.set(*SMALL_ARROW_BATCHES)
     return drop_near_copies(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark. No document is dropped, and those without a secret stay as they are."""
+    """Replace every secret by a mark.
+
+    No row is dropped, not even a repeated one. Null texts and those without a secret stay as they are.
+    """
     scanned = docs.select(F.struct("*").alias("row"), redact(F.col("text"), find_secrets(F.col("text"))).alias("clean"))
     n_chars = F.when(F.col("clean") != F.col("row.text"), F.length("clean")).otherwise(F.col("row.n_chars"))
     redacted = F.col("row").withField("text", F.col("clean")).withField("n_chars", n_chars)
@@ -92,12 +102,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Take the documents of ``sf_dir`` through all stages and return the packed pieces with their token ids.
 
     Each stage is written to ``<output_dir>/<stage>`` and read back, by default under ``spark.checkpoint.dir``.
+    Its working tables are deleted once it is written, and the session's settings are left as they were.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+    setting, _ = SMALL_ARROW_BATCHES
+    batch_bytes = spark.conf.get(setting)
+    try:
+        for name, stage in STAGES:
+            with temporary_spools(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+            docs = spark.read.parquet(f"{output_dir}/{name}")
+    finally:
+        spark.conf.set(setting, batch_bytes)
     return docs
 
 
