@@ -2,11 +2,14 @@
 
 import random
 import struct
+from pathlib import Path
+from urllib.parse import urlparse
 
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ringsieve.llm.packing import TOKENIZER_FILE, assemble_sequences
+from ringsieve.session import shared_folder
 from tests.llm.corpus import SCHEMAS, tokenizer_path
 
 
@@ -17,7 +20,7 @@ def prose(seed, words=30):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     toxic = {doc_id: f"{prose(doc_id)} you idiot" for doc_id in range(20)}
-    clean = {doc_id: prose(doc_id) for doc_id in range(20, 200)} | {200: prose(200, 5000)}
+    clean = {doc_id: prose(doc_id) for doc_id in range(20, 200)} | {200: prose(200, 220_000)}
     # The password is made up for the test.
     planted = {
         300: prose(0),
@@ -32,7 +35,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     documents = [(doc_id, text, "en", None, None if text is None else len(text)) for doc_id, text in rows]
     folder = corpus(documents=documents, labels=[(doc_id, int(doc_id in toxic)) for doc_id in range(200)])
 
+    def traces():
+        scratch, (setting, _) = Path(urlparse(shared_folder(spark)).path), corpus_pipeline.SMALL_ARROW_BATCHES
+        return {*scratch.glob("table-*"), *scratch.glob("step-*")}, spark.conf.get(setting)
+
+    before = traces()
     plan = corpus_pipeline.run(spark, folder, str(tmp_path / "stages"))
+    assert traces() == before
 
     ids = {doc_id for doc_id, _ in rows}
     for (name, _), dropped in zip(corpus_pipeline.STAGES, [set(toxic), {302}, {303, 306}, set()]):
