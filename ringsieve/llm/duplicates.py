@@ -7,12 +7,12 @@ from itertools import combinations, permutations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ringsieve.operators.components import connected_components
-from ringsieve.operators.joins import lookup
+from ringsieve.operators.joins import broadcast_if_small, lookup
 from ringsieve.session import spool
 
 SHINGLE_WORDS = 4
@@ -69,34 +69,25 @@ def near_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None =
 def group_exact_copies(documents: DataFrame, prefix_bytes: int = 64, filter_words: int = 1 << 20) -> DataFrame:
     """Replace ``text`` by ``keep_id``, ``group_size`` and ``kept``; of equal texts the largest ``doc_id`` stays.
 
-    Groups are refined progressively: by length, then by a hash of the first ``prefix_bytes``, and only the texts
-    of groups that still have several rows are hashed in full. The surviving groups reach the texts as a broadcast
-    bitmap of at most ``filter_words`` 64-bit words. A text that hits it by chance is hashed needlessly, no more.
+    Groups are refined progressively. Only texts that share their length get a hash of their first ``prefix_bytes``,
+    and only those that share this too are hashed in full, however long they are. The surviving groups reach the texts
+    as broadcast bitmaps of at most ``filter_words`` 64-bit words. A text that hits one by chance is hashed needlessly.
 
     A null text equals an empty one, and a null id is smaller than any other. Exactly one row of each group is
     ``kept``, even among repeated rows. Other columns are carried along, unless they have one of the new names.
+    An empty table gives no rows.
     """
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    length, prefix_hash = F.length(content), F.xxhash64(F.substring(content, 1, prefix_bytes))
-
-    outlines = spool(documents.groupBy(length.alias("length"), prefix_hash.alias("prefix_hash")).count())
-    shared_lengths = outlines.groupBy("length").agg(F.sum("count").alias("rows")).where(F.col("rows") > 1)
-    shared_prefixes = lookup(outlines, shared_lengths, "length", "left_semi").where(F.col("count") > 1)
-
-    slot = F.xxhash64("length", "prefix_hash")
-    word, bit = F.pmod(F.shiftright(slot, 6), F.lit(filter_words)), slot.bitwiseAND(63).cast("int")
-    bitmap = shared_prefixes.groupBy(word.alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
-    )
     carried = F.struct(documents.drop("text", "keep_id", "group_size", "kept").columns).alias("row")
+    content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
+    texts = documents.select(carried, content, F.lit(True).alias("survives"))
+    length, prefix = F.length("content"), F.substring("content", 1, prefix_bytes)
+    for outline in (F.xxhash64(length), F.xxhash64(length, prefix)):
+        texts = _refine_survivors(texts, outline, filter_words)
     hashed = spool(
-        documents.select(carried, content.alias("content"), length.alias("length"), prefix_hash.alias("prefix_hash"))
-        .withColumn("word", word)
-        .join(F.broadcast(bitmap), "word", "left")
-        .select(
+        texts.select(
             "row",
             F.struct("row.doc_id", F.monotonically_increasing_id().alias("row_number")).alias("precedence"),
-            F.when(F.bit_get("bits", bit) == 1, F.unhex(F.sha2("content", 256))).alias("digest"),
+            F.when(F.col("survives"), F.unhex(F.sha2("content", 256))).alias("digest"),
         )
     )
 
@@ -115,6 +106,22 @@ def group_exact_copies(documents: DataFrame, prefix_bytes: int = 64, filter_word
     )
 
 
+def _refine_survivors(texts: DataFrame, outline: Column, filter_words: int) -> DataFrame:
+    """Clear ``survives`` where no other survivor has the same ``outline``, a hash that only survivors are given."""
+    word = F.pmod(F.shiftright("outline", 6), F.lit(filter_words))
+    bit = F.col("outline").bitwiseAND(63).cast("int")
+    shared = texts.where("survives").groupBy(outline.alias("outline")).count().where(F.col("count") > 1)
+    bitmap = shared.groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    )
+    return (
+        texts.withColumn("outline", F.when(F.col("survives"), outline))
+        .withColumn("word", word)
+        .join(F.broadcast(spool(bitmap)), "word", "left")
+        .select("row", "content", F.bit_get("bits", bit).eqNullSafe(1).alias("survives"))
+    )
+
+
 def group_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_BIT_DISTANCE
 ) -> DataFrame:
@@ -123,7 +130,8 @@ def group_near_copies(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that links reach.
     ``component_id`` is its smallest ``doc_id`` (null if it has none), ``component`` its smallest fingerprint.
     Null and wordless texts have the fingerprint 0. Every row is returned, repeated ones too, and other columns
-    are carried along unless they have one of the new names.
+    are carried along unless they have one of the new names. All shingles of a long text vote, and an empty table
+    gives no rows.
     """
 
     @F.arrow_udf("long")
@@ -154,14 +162,21 @@ def drop_near_copies(
     """Keep, with all its columns, exactly one row of each group of :func:`group_near_copies`.
 
     It is the row with the smallest ``doc_id``; one without an id stays only if none in its group has any.
-    Unlike the grouping, this moves each text through one shuffle.
+    While the rows to drop are few enough to broadcast, only the texts of repeated rows are shuffled.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64("text").alias("version"))
     identified = documents.select("doc_id", "text", identity.alias("identity"))
-    groups = group_near_copies(identified, shingle_words, max_distance)
-    keepers = groups.groupBy("component").agg(F.min("identity").alias("identity"))
-    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(keepers, "identity", "left_semi").select("row.*")
+    members = spool(group_near_copies(identified, shingle_words, max_distance).groupBy("component", "identity").count())
+    keepers = members.groupBy("component").agg(F.min("identity").alias("keeper"), F.sum("count").alias("rows"))
+    surplus = spool(
+        lookup(members, keepers.where(F.col("rows") > 1), "component", "inner")
+        .select("identity", "count", (F.col("identity") == F.col("keeper")).alias("is_keeper"))
+        .where(~F.col("is_keeper") | (F.col("count") > 1))
+    )
+    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
+    single = rows.join(broadcast_if_small(surplus), "identity", "left_anti")
+    repeated = rows.join(broadcast_if_small(surplus.where("is_keeper")), "identity", "left_semi")
+    return single.union(repeated.dropDuplicates(["identity"])).select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -9,9 +9,11 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ringsieve.llm.duplicates import (
     EXACT_DUPLICATES_SQL,
+    _refine_survivors,
     drop_near_copies,
     exact_duplicates,
     golay_keys,
@@ -124,3 +126,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_empty_tables_give_empty_results(spark, corpus):
     assert exact_duplicates(spark, corpus()).collect() == near_duplicates(spark, corpus()).collect() == []
+
+
+def test_a_text_of_unique_length_is_not_looked_at_again(spark):
+    rows = [(number, text, True) for number, text in enumerate(["same", "same", "also", "of its own length"])]
+    texts = spark.createDataFrame(rows, "row int, content string, survives boolean")
+    by_length = _refine_survivors(texts, F.xxhash64(F.length("content")), 1 << 20)
+    by_prefix = _refine_survivors(by_length, F.xxhash64(F.substring("content", 1, 2)), 1 << 20)
+    all_alike = _refine_survivors(by_length, F.xxhash64(F.substring("content", 1, 0)), 1 << 20)
+    survivors = [{row.row for row in step.collect() if row.survives} for step in (by_length, by_prefix, all_alike)]
+    assert survivors == [{0, 1, 2}, {0, 1}, {0, 1, 2}]
