@@ -1,12 +1,15 @@
 """Exact top-k search by inner product over an impact-ordered index, read score-at-a-time (Anh and Moffat, 2006).
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size. One task indexes a shard and
-answers a block from it, and Spark merges the shards' answers.
+The vectors are dealt into shards of bounded size. One task indexes a shard once and streams the queries past it in
+blocks, and Spark merges the shards' answers.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -72,46 +75,59 @@ def top_inner_products(
     64 bits raises ``OverflowError``.
     """
 
-    def deal(table: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
-        usable = spool(
+    def usable(table: DataFrame) -> DataFrame:
+        return spool(
             table.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
             .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
             .agg(F.max("vector").alias("vector"))
         )
-        return usable, max(math.ceil(usable.count() / part_rows), 1)
-
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = []
-        if block.num_rows and shard.num_rows:
-            shard = shard.sort_by("vec_id")
-            ids = shard["vec_id"].to_numpy()
-            matrix = _padded(pa.chunked_array(shard["vector"].chunks + block["vector"].chunks))
-            index = ImpactIndex(matrix[: len(ids)])
-            for query_id, query in zip(block["vec_id"].to_pylist(), matrix[len(ids) :]):
-                rows, scores = index.search(query, k + 1)
-                found += [(query_id, vec_id, score) for vec_id, score in zip(ids[rows], scores) if vec_id != query_id]
-        return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), names=["query_id", "vec_id", "score"])
-
-    (queries, blocks), (vectors, shards) = deal(queries, block_rows), deal(vectors, shard_rows)
-    query_tiles = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks))).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    )
-    vector_tiles = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    )
-    # A tile is few bytes and much work, so adaptive execution must not merge the partitions.
+
+    def answer(block: pa.RecordBatch, ids: np.ndarray, index: ImpactIndex) -> pa.RecordBatch:
+        found, width = [], index.vectors.shape[1]
+        for query_id, query in zip(block["vec_id"].to_pylist(), _padded(block["vector"], width)):
+            rows, scores = index.search(query[:width], k + 1)
+            found += [(query_id, vec_id, score) for vec_id, score in zip(ids[rows], scores) if vec_id != query_id]
+        return pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_by_shard(batches), itemgetter(0)):
+            members, index = [], None
+            for _, part in parts:
+                if index is None:
+                    members.append(part.filter(pc.invert(part["is_query"])))
+                asking = part.filter(part["is_query"])
+                if not asking.num_rows or not members[0].num_rows:
+                    continue
+                if index is None:
+                    shard = pa.Table.from_batches(members).sort_by("vec_id")
+                    ids, index = shard["vec_id"].to_numpy(), ImpactIndex(_padded(shard["vector"]))
+                for start in range(0, asking.num_rows, block_rows):
+                    yield answer(asking.slice(start, block_rows), ids, index)
+
+    queries, vectors = usable(queries), usable(vectors)
+    shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    dealt = vectors.withColumns({"is_query": F.lit(False), "shard": F.pmod(F.hash("vec_id"), F.lit(shards))})
+    asked = queries.select("*", F.lit(True), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # A shard is few bytes and much work, so adaptive execution must not merge the partitions.
     partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        query_tiles.repartition(partitions, "block", "shard")
-        .groupBy("block", "shard")
-        .cogroup(vector_tiles.repartition(partitions, "block", "shard").groupBy("block", "shard"))
-        .applyInArrow(search_tile, "query_id long, vec_id long, score long")
+        dealt.union(asked)
+        .repartition(max(partitions, shards), "shard")
+        .sortWithinPartitions("shard", "is_query")
+        .mapInArrow(search_shards, "query_id long, vec_id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches that are sorted by ``shard``, cut wherever it changes."""
+    for batch in batches:
+        for shard, start, rows in zip(*np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)):
+            yield shard, batch.slice(start, rows)
+
+
 class ImpactIndex:
     """An inverted index of integer vectors with one segment of postings per dimension and quantised impact."""
 
@@ -162,9 +178,9 @@ class ImpactIndex:
         return possible[best], scores[best]
 
 
-def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as the rows of a matrix."""
+def _padded(vectors: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
+    """The vectors as the rows of a matrix with ``min_width`` columns or more."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=min_width)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix

@@ -6,6 +6,7 @@ import pytest
 
 from ringsieve.llm.search import NEAREST_VECTORS_SQL, ImpactIndex, nearest_vectors, top_inner_products
 from tests.llm.corpus import sample_rows
+from tests.support import configured
 
 
 def test_nearest_vectors_match_their_sql(spark, sample_dir, corpus):
@@ -29,7 +30,10 @@ def test_shards_and_blocks_merge_to_the_exact_result_despite_ties(spark):
         for query in range(150)
         for rank, other in enumerate([n for n in np.argsort(-scores[query], kind="stable") if n != query][:3], 1)
     ]
-    assert sorted(map(tuple, top_inner_products(vectors, vectors, 3, shard_rows=20, block_rows=40).collect())) == wanted
+    for batch_rows in ("7", "10000"):
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            found = top_inner_products(vectors, vectors, 3, shard_rows=20, block_rows=40).collect()
+        assert sorted(map(tuple, found)) == wanted
 
 
 @pytest.mark.parametrize("spread", [1, 30, 5000])
