@@ -1,9 +1,9 @@
 """The best simple paths between many pairs of nodes: shortest first, then node by node.
 
-A path comes from a breadth-first search that grows from both ends. An end that has reached a hub waits for the other,
-so two ends that meet there never fan out of it. Further paths come from *detours*: searches that leave a known path at
-one of its nodes (Yen, 1971; Lawler, 1972). A table of the distances to every target guides these. It drops each node
-from which no good enough path leads on, and ends a search as soon as the table's own way is open to it.
+A path comes from a breadth-first search that grows from both ends at once. An end that has reached a hub waits for the
+other, so two ends that meet there never fan out of it. Further paths come from *detours*: searches that leave a known
+path at one of its nodes (Yen, 1971; Lawler, 1972). A table of the distances to every target guides these. It drops each
+node from which no good enough path leads on, and ends a search as soon as the table's own way is open to it.
 
 The arcs are partitioned and sorted by node once. A hop of all open searches then shuffles only their frontiers.
 """
@@ -23,8 +23,11 @@ from ringsieve.operators.joins import lookup
 from ringsieve.operators.ordering import top_rows
 from ringsieve.session import SMALL_LOOP_ROWS, LoopTables
 
-# A frontier with more arcs than this is extended only if it must be. A hub's arcs are stored in slices of this size.
+# A frontier of up to this many arcs is always extended. A hub's arcs are stored in slices of this size.
 WIDE_FRONTIER = 256
+# A wider frontier waits if it has over this many times the arcs of the other end. Ends that are about as wide as each
+# other, as along a chain of dense rings, both go on: that halves the rounds for little more work.
+LOPSIDED = 4
 
 _QUESTION = ["source", "target"]
 # A search asks for the best path of at most `most_nodes` that begins with `root` and does not go on to a `barred` node.
@@ -63,8 +66,8 @@ WITH by_node AS (
     FROM by_search
 )
 SELECT {search}, answer,
-       answer IS NULL AND ahead <= greatest(behind, {wide}) AS go_forward,
-       answer IS NULL AND behind <= greatest(ahead - 1, {wide}) AS go_backward
+       answer IS NULL AND ahead <= greatest({lopsided} * behind, {wide}) AS go_forward,
+       answer IS NULL AND behind <= greatest({lopsided} * ahead, {wide}) AS go_backward
 FROM decided
 WHERE answer IS NOT NULL OR (ahead + behind IS NOT NULL AND least_nodes <= most_nodes)
 """
@@ -223,7 +226,7 @@ class PartitionedGraph:
             if not steps.measures[layers]["open"]:
                 return reduce(DataFrame.unionByName, reversed(answers)).select(*_SEARCH, "path")
             layers = layers.where("age >= 0")
-            status = steps.sql(_with_search_key(_STATUS), layers=layers, wide=self.wide_frontier)
+            status = steps.sql(_with_search_key(_STATUS), layers=layers, wide=self.wide_frontier, lopsided=LOPSIDED)
             layers = lookup(layers, status, _SEARCH, "inner")
             layers = layers.withColumn("goes", F.expr("if(forward, go_forward, go_backward)"))
             stepped = self.hop(layers, F.expr("goes AND age = 0"))
