@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringsieve.operators.joins import lookup
+from ringsieve.operators.ordering import rank_within
 from ringsieve.session import StepTables, spool
 
 SHARD_TURNS = 500_000
@@ -72,12 +73,28 @@ class PrefixTrie:
         )
         return self.nodes.join(digests, NODE, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
+    def node_turns(self, turns: DataFrame) -> DataFrame:
+        """``conv_id``, ``depth``, ``role`` and ``text`` of every node but the root, from the trie's own ``turns``.
+
+        This holds each shared turn once. With ``nodes`` and ``endings`` it gives back every conversation, a null role
+        or text as an empty one. Turns are numbered by their ids in a distributed sort, so a text is shuffled once.
+        """
+        identified = _identified(turns)
+        places = rank_within(identified.select("conv_id", "turn", "id"), ["conv_id"], ["turn", "id"], "depth", "turns")
+        texts = identified.drop("turn").dropDuplicates(["conv_id", "id"])
+        return places.join(self.nodes, NODE, "left_semi").join(texts, ["conv_id", "id"]).select(*NODE, "role", "text")
+
 
 def conversation_trie(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe every distinct opening of the conversations. With ``output_dir``, store ``nodes`` and ``endings``."""
-    trie = build_prefix_trie(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    """Describe every distinct opening of the conversations.
+
+    With ``output_dir``, store ``nodes``, ``endings`` and ``turns``: all conversations, with each shared turn once.
+    """
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    trie = build_prefix_trie(turns)
     if output_dir is None:
         return trie.nodes
+    trie.node_turns(turns).write.parquet(f"{output_dir}/turns")
     trie.endings.write.parquet(f"{output_dir}/endings")
     trie.nodes.write.parquet(f"{output_dir}/nodes")
     return spark.read.parquet(f"{output_dir}/nodes")
@@ -113,12 +130,18 @@ def build_prefix_trie(
         return _recombine(spool(by_shard.applyInArrow(_shard_fragments, _FRAGMENT_SCHEMA)))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Per conversation, the ids of its turns back to back as ``path``, and the ``sizes`` of their texts."""
+def _identified(turns: DataFrame) -> DataFrame:
+    """The turns that have a conversation, without null roles or texts, and with the ``id`` of role and text."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turn_id = F.substring(F.sha2(F.concat(F.octet_length(role), F.lit(":"), role, text), 256), 1, 2 * _ID_BYTES)
-    step = F.struct("turn", turn_id.alias("id"), F.octet_length(text).alias("size"))
-    steps = turns.select("conv_id", step.alias("step"))
+    owned = turns.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), "turn", role, text, turn_id)
+    return owned.toDF("conv_id", "turn", "role", "text", "id")
+
+
+def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Per conversation, the ids of its turns back to back as ``path``, and the ``sizes`` of their texts."""
+    step = F.struct("turn", "id", F.octet_length("text").alias("size"))
+    steps = _identified(turns).select("conv_id", step.alias("step"))
     if conversations is not None:
         steps = steps.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
     return (

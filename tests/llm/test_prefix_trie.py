@@ -23,6 +23,19 @@ def node_rows(trie):
     return sorted(map(tuple, trie.with_ending_digests().collect()))
 
 
+def restored(nodes, endings, turns):
+    """Every conversation, read from the node where it ends up to the root."""
+    parents = {(row.conv_id, row.depth): row.parent_conv_id for row in nodes.collect()}
+    rows = turns.collect()
+    assert len(rows) == len(parents) - 1
+    said = {(row.conv_id, row.depth): (row.role, row.text) for row in rows}
+
+    def up_to(name, depth):
+        return [*up_to(parents[name, depth], depth - 1), said[name, depth]] if depth else []
+
+    return {conv_id: up_to(row.conv_id, row.depth) for row in endings.collect() for conv_id in row.ended}
+
+
 def branching_conversations():
     """Conversations of 0 to 70 turns that fork at all depths. A third of them are copies of one."""
     draw, conversations = random.Random(3), [[]]
@@ -62,6 +75,8 @@ def test_the_job_stores_the_trie_of_the_sample(spark, sample_dir, tmp_path):
     nodes = conversation_trie(spark, sample_dir, str(tmp_path / "trie"))
     assert sorted(map(tuple, nodes.collect())) == [row[:-1] for row in plain_trie(conversations)]
     assert spark.read.parquet(str(tmp_path / "trie/endings")).select(F.explode("ended")).count() == len(conversations)
+    stored = (spark.read.parquet(str(tmp_path / "trie" / name)) for name in ("nodes", "endings", "turns"))
+    assert restored(*stored) == conversations
 
 
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
@@ -73,17 +88,23 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
         (5, 0, "user", "tie"), (5, 0, "bot", "tie"), (6, 7, "bot", "tie"), (6, 7, "user", "tie"),
         (None, 0, "user", "nobody's"),
     ]
-    clashing = {name: F.lit("x") for name in ("path", "depth", "shard", "step")}
-    nodes = node_rows(build_prefix_trie(frame(spark, rows, TURNS).withColumns(clashing)))
+    clashing = {name: F.lit("x") for name in ("path", "depth", "shard", "step", "id")}
+    turns = frame(spark, rows, TURNS).withColumns(clashing)
+    trie = build_prefix_trie(turns)
+    nodes = node_rows(trie)
 
     blank, reading, tied = ("", ""), ("user", book), [("user", "tie"), ("bot", "tie")]
     paths = [[blank, reading], [blank, reading, reading], [("ab", "c")], [("a", "bc")], tied, tied]
     assert nodes == plain_trie(dict(enumerate(paths, 1)))
     assert nodes[0][:-1] == (1, 0, None, 6, 4, 4, len(book) + 6)
+    assert restored(trie.nodes, trie.endings, trie.node_turns(turns)) in (
+        dict(enumerate([*paths[:4], order, order], 1)) for order in (tied, tied[::-1])
+    )
 
 
 def test_without_turns_there_is_at_most_a_root(spark):
     nothing = frame(spark, [], TURNS)
-    assert node_rows(build_prefix_trie(nothing)) == []
+    empty = build_prefix_trie(nothing)
+    assert node_rows(empty) == empty.node_turns(nothing).collect() == []
     lone_root = node_rows(build_prefix_trie(nothing, frame(spark, [(10,), (9,), (9,)], "conv_id long")))
     assert lone_root == [(9, 0, None, 2, 0, 1, 0, hashlib.sha256(b"9,10").hexdigest())]
