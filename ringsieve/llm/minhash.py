@@ -196,6 +196,19 @@ def group_similar_documents(
     )
 
 
+def drop_similar_documents(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+    """The rows that :func:`group_similar_documents` keeps, with their texts and all other columns, whatever the names.
+
+    Null and wordless texts all stay, and repeated rows stay or go together. An empty table gives an empty result.
+    While the rows to drop are few enough to broadcast, the texts that stay are filtered where they are read.
+    """
+    identity = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("identity")
+    groups = group_similar_documents(documents.select("doc_id", "text", identity), resemblance)
+    surplus = spool(groups.where(~F.col("kept")).select("identity").distinct())
+    rows = documents.select(identity, F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(surplus), "identity", "left_anti").select("row.*")
+
+
 def _groups_to_confirm(suspects: DataFrame, seats: DataFrame, strip_weight: int) -> DataFrame:
     """Where the full sets meet: in their cluster, so that a text travels once and not once per band.
 

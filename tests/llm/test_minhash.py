@@ -12,7 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringsieve.llm.linking import link_within_groups
-from ringsieve.llm.minhash import SAMPLES, SKETCH_BITS, Resemblance, group_similar_documents, shingle_duplicates
+from ringsieve.llm.minhash import (
+    SAMPLES,
+    SKETCH_BITS,
+    Resemblance,
+    drop_similar_documents,
+    group_similar_documents,
+    shingle_duplicates,
+)
 from tests.llm.corpus import ODD_TEXTS, sample_rows
 from tests.support import frame, groups_of, partition_of
 
@@ -95,8 +102,20 @@ def test_the_threshold_odd_ids_repeats_and_clashing_columns(spark):
     assert Counter(map(tuple, result.collect())) == Counter(("n", case[0], "r", *case[2:]) for case in cases)
 
 
+def test_dropping_leaves_the_first_of_each_group_with_all_its_columns(spark):
+    story = " ".join(f"w{number}" for number in range(100))
+    staying = [(2, story), (2, story), (7, "other words"), (8, None), (9, None), (10, ""), (None, "unnamed")]
+    going = [(5, f"{story} end"), (5, f"{story} end"), (7, story.upper()), (None, story)]
+    rows = [(*row, "i", "r", "k") for row in staying + going]
+    documents = frame(spark, rows, "doc_id long, text string, identity string, row string, kept string")
+    result = drop_similar_documents(documents)
+    assert result.columns == documents.columns
+    assert Counter(map(tuple, result.collect())) == Counter(rows[: len(staying)])
+
+
 def test_an_empty_table_gives_an_empty_result(spark, corpus):
     assert shingle_duplicates(spark, corpus()).collect() == []
+    assert drop_similar_documents(frame(spark, [], "doc_id long, text string")).collect() == []
 
 
 @pytest.mark.parametrize(("shared", "passing"), [(190, 1.0), (170, 1.0), (120, 0.0)])
