@@ -64,7 +64,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (four little-endian bytes each).
     A null or empty text is one piece that holds only ``end_id``. Rows with a null or repeated id are cut like
-    any other. The tokenizer must drop white space, because each distinct word is encoded once and reused.
+    any other. Other columns are ignored, whatever their names, and an empty table gives no pieces.
+    The tokenizer must drop white space, because each distinct word is encoded once and reused.
     """
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     if tokenizer.encode("one two\nthree").ids != tokenizer.encode(["one", "two", "three"], is_pretokenized=True).ids:

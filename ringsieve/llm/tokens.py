@@ -44,7 +44,8 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, to audit a tokenizer before a corpus is stored as ids.
 
-    Returns ``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded bytes.
+    Returns ``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded bytes, for every row, repeated or
+    not. A null text counts as empty, a long one is encoded whole, and an empty table gives no rows.
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
@@ -300,6 +301,7 @@ def apply_edits(trees: DataFrame, ranks: Mapping[bytes, int], leaf_chars: int =
     ``edits`` is an array of ``(start, end, replacement)`` in code points, ``end`` exclusive; each refers to the
     text that the one before left. Positions are clamped to the text, and an ``end`` before ``start`` inserts.
     A null replacement deletes. A null array, edit or position changes nothing. A null text comes back empty.
+    Rows are independent and keep their other columns. Texts may have any length, and an empty table gives no rows.
     """
     shared_ranks = trees.sparkSession.sparkContext.broadcast(dict(ranks))
 
