@@ -66,6 +66,7 @@ def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns, for each row: ``doc_id``; the pattern matches ``n_assign``, ``n_access`` and ``n_hex``; ``base_sha256``,
     a digest of those matches; and ``spans``, which lists them and the entropy findings as ``kind:start:end``.
+    The span of a pattern is its whole match, so that of an assignment begins at the name.
     Repeated rows are each reported, other columns are ignored, and an empty table gives no rows.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -76,7 +77,7 @@ def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None =
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    findings = documents.select("doc_id", find_secrets(F.col("text")).alias("secrets")).select(
+    findings = documents.select("doc_id", find_secrets(F.col("text"), with_names=True).alias("secrets")).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -94,24 +95,25 @@ def find_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
     window: int = WINDOW_CHARS,
+    *,
+    with_names: bool = False,
 ) -> Column:
     """The secrets of a whole text as an array of ``(kind, start, end)``, in code points with ``end`` exclusive.
 
-    The span of an assignment is its value, without the name. Spans are ordered by start, then by kind as listed
-    above; those of different kinds may overlap. The ``allow_list`` holds regular expressions whose matches in a
-    candidate string are hidden from the entropy window only; the rest of the candidate is still scanned.
+    The span of an assignment is its value, which is all that needs redacting, or ``with_names`` its whole match.
+    Spans are ordered by start, then by kind as listed above; those of different kinds may overlap.
+    The ``allow_list`` holds regular expressions whose matches in a candidate string are hidden from the entropy
+    window only; the rest of the candidate is still scanned.
     A null or empty text has no spans, and a long one is scanned to its end.
     """
     text = F.coalesce(text, F.lit(""))
 
-    def assigned_value(match: Column) -> Column:
-        start = match["end"] - F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2))
-        return match.withField("start", start)
+    def assigned_chars(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2))
 
-    assignments = F.filter(
-        F.transform(_matches(text, ASSIGNMENT), assigned_value),
-        lambda value: value["end"] - value["start"] >= MIN_ASSIGNED_CHARS,
-    )
+    assignments = F.filter(_matches(text, ASSIGNMENT), lambda match: assigned_chars(match) >= MIN_ASSIGNED_CHARS)
+    if not with_names:
+        assignments = F.transform(assignments, lambda own: own.withField("start", own["end"] - assigned_chars(own)))
     any_class = "".join(sorted({character for each in classes for character in each.alphabet}))
     candidates = F.transform(
         _matches(text, f"[{re.escape(any_class)}]{{{window},}}"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ringsieve.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entropy, redact, secret_findings
 from tests.llm.corpus import ODD_TEXTS, sample_rows
 
-# Each pattern, the group that is the secret, and its least length.
+# Each pattern, the group that must be long enough, and its least length.
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -24,7 +24,7 @@ RANDOM_KEY = "q7Zp2Lx9Vb4Nm1Kc8Rt5Hy3W"
 
 def pattern_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,16 @@ def test_pattern_findings_equal_those_of_python(spark, sample_dir, corpus):
         assert [span for span in row.spans.split(",") if span.split(":")[0] in PATTERNS] == spans
 
 
+def test_a_reported_assignment_begins_at_its_name_and_redaction_keeps_the_name(spark, corpus):
+    text = f"😀 Token = '{'a' * 24}' secret=short"
+    (row,) = secret_findings(spark, corpus(documents=[(1, text)])).collect()
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert apply(spark, redact(F.col("text"), find_secrets(F.col("text"))), text) == [
+        "😀 Token = '[REDACTED]' secret=short"
+    ]
+
+
 @pytest.mark.parametrize("character_class", CHARACTER_CLASSES, ids=lambda each: each.kind)
 def test_incremental_entropy_equals_that_of_recounted_windows(spark, character_class):
     draw, alphabet = random.Random(2), character_class.alphabet
