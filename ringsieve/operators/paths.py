@@ -6,6 +6,9 @@ path at one of its nodes (Yen, 1971; Lawler, 1972). A table of the distances to
 node from which no good enough path leads on, and ends a search as soon as the table's own way is open to it.
 
 The arcs are partitioned and sorted by node once. A hop of all open searches then shuffles only their frontiers.
+
+Even so, every hop of every detour is a shuffle. No path leaves its component, so only components that are too large for
+a task are searched this way. The others are dealt into *blocks* with their questions, which takes a single shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ringsieve.operators.components import both_directions
 from ringsieve.operators.joins import lookup
+from ringsieve.operators.local_paths import block_paths
 from ringsieve.operators.ordering import top_rows
 from ringsieve.session import SMALL_LOOP_ROWS, LoopTables
 
@@ -28,6 +32,13 @@ WIDE_FRONTIER = 256
 # A wider frontier waits if it has over this many times the arcs of the other end. Ends that are about as wide as each
 # other, as along a chain of dense rings, both go on: that halves the rounds for little more work.
 LOPSIDED = 4
+# The most edges of a component that is searched inside a task.
+TASK_EDGES = 1_000_000
+
+_BLOCK_EDGES = 50_000
+_BLOCK_QUESTIONS = 256
+# The questions about one component are shared among at most this many blocks, so its copies grow only with its size.
+_MAX_COPIES = 16
 
 _QUESTION = ["source", "target"]
 # A search asks for the best path of at most `most_nodes` that begins with `root` and does not go on to a `barred` node.
@@ -97,55 +108,93 @@ def best_paths(
     *,
     wide_frontier: int = WIDE_FRONTIER,
     small_rows: int = SMALL_LOOP_ROWS,
+    task_edges: int = TASK_EDGES,
 ) -> DataFrame:
     """``source``, ``target``, ``path_no`` and ``path`` for up to ``max_paths`` paths of at most ``max_hops`` edges.
 
     ``edges`` has distinct ``src``, ``dst`` and ``component``; ``questions`` has ``source``, ``target``
     and the ``component`` that holds both. The keyword arguments change the plan, never the result.
     """
-    nothing, kept, path_no = F.array().cast("array<string>"), F.col("kept"), F.col("path_no")
     with LoopTables(edges.sparkSession, small_rows) as steps:
         edges = steps.write(edges.select("component", "src", "dst"))
         asked = steps.write(questions.select("component", *_QUESTION).distinct())
         apart = asked.where(F.col("source") != F.col("target"))
-        with partitioned_graph(steps, steps.write(_usable_edges(edges, apart), edges), wide_frontier) as graph:
-            distances = graph.distances(steps, apart.select("target"), max_hops) if max_paths > 1 else None
-            searches = apart.withColumn("horizon", F.lit(0))
-            if distances is not None:
-                searches = lookup(apart, graph.horizons(distances), "target").fillna(max_hops + 1, "horizon")
-            searches = searches.select(*_QUESTION, F.array("source"), nothing, F.lit(max_hops + 1), "horizon")
-
-            # The n-th best path is a detour from a better one, so it is known after n generations at the latest.
-            earlier, is_forkable = [], F.col("is_new") & (path_no < max_paths)
-            while True:
-                with steps.nested() as hops:
-                    found = graph.search(hops, searches.toDF(*_SEARCH), distances).withColumn("is_new", F.lit(True))
-                    known = reduce(DataFrame.unionByName, earlier, found)
-                    ranked = top_rows(known, _QUESTION, [F.size("path"), "path"], max_paths, "path_no")
-                    best = steps.write(ranked, forkable=F.count_if(is_forkable))
-                if not steps.measures[best]["forkable"]:
-                    break
-                earlier = [best.drop("path_no").withColumn("is_new", F.lit(False))]
-                last_listed = F.max(F.when(path_no == max_paths, F.size("path"))).over(Window.partitionBy(*_QUESTION))
-                still_barred = F.when(kept == F.size("root"), F.col("barred")).otherwise(nothing)
-                barred = F.array_append(still_barred, F.get("path", kept))
-                searches = (
-                    best.withColumn("most_nodes", F.coalesce(last_listed, F.lit(max_hops + 1)))
-                    .where(is_forkable)
-                    .withColumn("kept", F.explode(F.sequence(F.size("root"), F.size("path") - 1)))
-                    .select(*_QUESTION, F.slice("path", 1, kept), barred, "most_nodes", "horizon")
-                )
+        usable = steps.write(_usable_edges(edges, apart), edges)
+        rows = usable.withColumn("is_question", F.lit(False)).union(apart.withColumn("is_question", F.lit(True)))
+
+        # Only the components that are too large for a task, or much asked about, need a row here.
+        is_large = F.count_if(~F.col("is_question")) > task_edges
+        copies = F.least(F.ceil(F.count_if("is_question") / _BLOCK_QUESTIONS), F.lit(_MAX_COPIES))
+        special = rows.groupBy("component").agg(is_large.alias("is_large"), copies.alias("copies"))
+        special = steps.write(special.where("is_large OR copies > 1"), large=F.count_if("is_large"))
+        rows = lookup(rows, special, "component").fillna({"is_large": False, "copies": 1})
+
+        blocks = steps.measures[usable]["rows"] // _BLOCK_EDGES + steps.measures[asked]["rows"] // _BLOCK_QUESTIONS + 1
+        paths = steps.write(_paths_by_block(rows.where("NOT is_large"), blocks, max_paths, max_hops))
+        if steps.measures[special]["large"]:
+            edges = steps.write(rows.where("is_large AND NOT is_question").select("src", "dst"))
+            apart = steps.write(rows.where("is_large AND is_question").select("src", "dst").toDF(*_QUESTION), usable)
+            paths = paths.union(_paths_by_hop(steps, edges, apart, max_paths, max_hops, wide_frontier))
 
         trivial = asked.where(F.col("source") == F.col("target")).select(*_QUESTION, F.lit(1), F.array("source"))
-        return steps.result(best.select(*_QUESTION, "path_no", "path").union(trivial))
+        return steps.result(paths.union(trivial))
+
+
+def _paths_by_block(rows: DataFrame, blocks: int, max_paths: int, max_hops: int) -> DataFrame:
+    """Deal the components into blocks. The ``copies`` of one go to different blocks and share its questions."""
+    own_copy, every_copy = F.array(F.pmod(F.xxhash64("src", "dst"), "copies")), F.expr("sequence(0, copies - 1)")
+    block = F.pmod(F.hash("component") + F.col("copy"), F.lit(blocks)).alias("block")
+    return (
+        rows.withColumn("copy", F.explode(F.when(F.col("is_question"), own_copy).otherwise(every_copy)))
+        .select(block, "src", "dst", "is_question")
+        .repartition(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda held: block_paths(held, max_paths, max_hops), "path_no int, path array<string>")
+        .selectExpr("path[0] AS source", "element_at(path, -1) AS target", "path_no", "path")
+    )
+
+
+def _paths_by_hop(
+    steps: LoopTables, edges: DataFrame, questions: DataFrame, max_paths: int, max_hops: int, wide_frontier: int
+) -> DataFrame:
+    """Search a graph that no task holds, with one round of joins for each hop."""
+    nothing, kept, path_no = F.array().cast("array<string>"), F.col("kept"), F.col("path_no")
+    with partitioned_graph(steps, edges, wide_frontier) as graph:
+        distances = graph.distances(steps, questions.select("target"), max_hops) if max_paths > 1 else None
+        searches = questions.withColumn("horizon", F.lit(0))
+        if distances is not None:
+            searches = lookup(questions, graph.horizons(distances), "target").fillna(max_hops + 1, "horizon")
+        searches = searches.select(*_QUESTION, F.array("source"), nothing, F.lit(max_hops + 1), "horizon")
+
+        # The n-th best path is a detour from a better one, so it is known after n generations at the latest.
+        earlier, is_forkable = [], F.col("is_new") & (path_no < max_paths)
+        while True:
+            with steps.nested() as hops:
+                found = graph.search(hops, searches.toDF(*_SEARCH), distances).withColumn("is_new", F.lit(True))
+                known = reduce(DataFrame.unionByName, earlier, found)
+                ranked = top_rows(known, _QUESTION, [F.size("path"), "path"], max_paths, "path_no")
+                best = steps.write(ranked, forkable=F.count_if(is_forkable))
+            if not steps.measures[best]["forkable"]:
+                return best.select(*_QUESTION, "path_no", "path")
+            earlier = [best.drop("path_no").withColumn("is_new", F.lit(False))]
+            last_listed = F.max(F.when(path_no == max_paths, F.size("path"))).over(Window.partitionBy(*_QUESTION))
+            still_barred = F.when(kept == F.size("root"), F.col("barred")).otherwise(nothing)
+            barred = F.array_append(still_barred, F.get("path", kept))
+            searches = (
+                best.withColumn("most_nodes", F.coalesce(last_listed, F.lit(max_hops + 1)))
+                .where(is_forkable)
+                .withColumn("kept", F.explode(F.sequence(F.size("root"), F.size("path") - 1)))
+                .select(*_QUESTION, F.slice("path", 1, kept), barred, "most_nodes", "horizon")
+            )
 
 
 def _usable_edges(edges: DataFrame, questions: DataFrame) -> DataFrame:
     """Drop components that nobody asks about, and dead ends at which no question starts or stops."""
     asked_about = questions.select("component").distinct()
-    relevant = lookup(edges, asked_about, "component", "left_semi").select("src", "dst")
+    relevant = lookup(edges, asked_about, "component", "left_semi")
     passable = (
-        relevant.union(questions.select("source", "target"))
+        relevant.select("src", "dst")
+        .union(questions.select("source", "target"))
         .select(F.explode(F.array("src", "dst")).alias("node"))
         .groupBy("node")
         .count()
@@ -153,7 +202,7 @@ def _usable_edges(edges: DataFrame, questions: DataFrame) -> DataFrame:
     )
     for end in ("src", "dst"):
         relevant = lookup(relevant, passable.select(F.col("node").alias(end)), end, "left_semi")
-    return relevant
+    return relevant.select("component", "src", "dst")
 
 
 @contextmanager
