@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringsieve.catalog import JOBS
+from ringsieve.extracts.orders import order_detail
 from ringsieve.extracts.profile import ORDER_FLOOR, device_profile
 from ringsieve.operators import crowds as crowds_module
 from ringsieve.operators.crowds import Crowds
 from ringsieve.operators.joins import sieve
+from ringsieve.settings import CURRENT, DEFAULTS
 from tests.support import assert_same_rows, by_sql, configured, declared, frame, keyed, order, ticket
 
 QUIET_DEVICES = 100
@@ -97,3 +99,19 @@ def test_the_profile_joins_move_no_order_amounts(spark, shuffling, town):
 
 def test_the_profile_of_crowded_keys_equals_its_statement(spark, rough_dir, many_crowds):
     assert_equals_statement(spark, rough_dir, "device_profile_export")
+
+
+def test_the_order_detail_shuffles_its_orders_twice_and_its_lists_never(spark, shuffling, town):
+    detail = order_detail(spark, town, DEFAULTS.period(CURRENT), CURRENT)
+    assert (shuffles_with(detail, "ip_city"), shuffles_with(detail, "card_nums")) == (2, 0)
+
+
+def test_the_detail_of_one_device_leaves_the_other_orders_in_place(spark, shuffling, town):
+    listed = frame(spark, [("busy",)], "device_id string", 1)
+    detail = order_detail(spark, town, DEFAULTS.period(CURRENT), CURRENT, listed)
+    assert shuffled_rows(detail) < QUIET_DEVICES
+    assert len(keyed(detail, "order_no")) == 8
+
+
+def test_the_detail_of_crowded_keys_equals_its_statement(spark, rough_dir, many_crowds):
+    assert_equals_statement(spark, rough_dir, "order_detail_export")
