@@ -85,7 +85,8 @@ def leaky_features(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def _study_devices(spark: SparkSession, data_dir: str, profile: DataFrame) -> DataFrame:
-    assessed, sequence = together(spark, lambda: materialize(assess(profile)), lambda: all_features(spark, data_dir))
+    assessed = materialize(assess(profile))
+    sequence = all_features(spark, data_dir, assessed.select("device_id"))
     # The corrected refund rate draws on a label input, so the study uses the plain one.
     return materialize(
         assessed.withColumn("refund_rate", F.try_divide("flight_refund_order_cnt", "flight_total_order_cnt"))

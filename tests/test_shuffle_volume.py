@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from ringsieve.behavior.sequence import all_features, lifecycle_intervals
 from ringsieve.catalog import JOBS
 from ringsieve.extracts.orders import order_detail
 from ringsieve.extracts.profile import ORDER_FLOOR, device_profile
@@ -15,7 +16,7 @@ from ringsieve.operators import crowds as crowds_module
 from ringsieve.operators.crowds import Crowds
 from ringsieve.operators.joins import sieve
 from ringsieve.settings import CURRENT, DEFAULTS
-from tests.support import assert_same_rows, by_sql, configured, declared, frame, keyed, order, ticket
+from tests.support import assert_same_rows, by_sql, configured, declared, frame, keyed, order, plan_of, ticket
 
 QUIET_DEVICES = 100
 
@@ -115,3 +116,19 @@ def test_the_detail_of_one_device_leaves_the_other_orders_in_place(spark, shuffl
 
 def test_the_detail_of_crowded_keys_equals_its_statement(spark, rough_dir, many_crowds):
     assert_equals_statement(spark, rough_dir, "order_detail_export")
+
+
+def test_the_medians_of_ordinary_devices_are_not_ranked_in_blocks(spark, town):
+    assert "Window" not in plan_of(lifecycle_intervals(spark, town))
+
+
+def test_the_features_of_given_devices_count_all_users_of_an_address(spark, town):
+    features = keyed(all_features(spark, town, frame(spark, [("busy",)], "device_id string")))
+    assert list(features) == ["busy"]
+    assert features["busy"]["detail_ip_neighbor_cnt"] == QUIET_DEVICES
+    assert features["busy"]["detail_ip_max_share"] == QUIET_DEVICES + 1
+    assert (features["busy"]["detail_order_cnt"], features["busy"]["detail_unique_card_cnt"]) == (8, 8)
+
+
+def test_the_features_of_crowded_keys_equal_their_statement(spark, rough_dir, many_crowds):
+    assert_equals_statement(spark, rough_dir, "sequence_features")
