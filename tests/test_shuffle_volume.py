@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from ringsieve.behavior import arbitrage
 from ringsieve.behavior.sequence import all_features, lifecycle_intervals
 from ringsieve.catalog import JOBS
 from ringsieve.extracts.orders import order_detail
@@ -132,3 +133,18 @@ def test_the_features_of_given_devices_count_all_users_of_an_address(spark, town
 
 def test_the_features_of_crowded_keys_equal_their_statement(spark, rough_dir, many_crowds):
     assert_equals_statement(spark, rough_dir, "sequence_features")
+
+
+def test_tags_are_derived_for_the_given_devices_only(spark, town):
+    communities = frame(spark, [("busy", "busy")], "device_id string, community string")
+    tags = keyed(arbitrage.tagged_devices(spark, town, DEFAULTS, communities, communities))
+    assert {device: row["detail_total_orders"] for device, row in tags.items()} == {"busy": 8}
+
+
+def test_the_cabins_of_crowded_keys_equal_their_statement(spark, rough_dir, monkeypatch):
+    monkeypatch.setattr(arbitrage, "TILE_ROWS", 5)
+    assert_equals_statement(spark, rough_dir, "flight_cabin_clusters")
+
+
+def test_the_habits_of_crowded_keys_equal_their_statement(spark, rough_dir, many_crowds):
+    assert_equals_statement(spark, rough_dir, "device_fingerprints")
