@@ -13,6 +13,7 @@ from ringsieve.behavior.sequence import all_features, lifecycle_intervals
 from ringsieve.catalog import JOBS
 from ringsieve.extracts.orders import order_detail
 from ringsieve.extracts.profile import ORDER_FLOOR, device_profile
+from ringsieve.gangs.evolution import PeriodGangs, timed_bookings
 from ringsieve.operators import crowds as crowds_module
 from ringsieve.operators.crowds import Crowds
 from ringsieve.operators.joins import sieve
@@ -148,3 +149,9 @@ def test_the_cabins_of_crowded_keys_equal_their_statement(spark, rough_dir, monk
 
 def test_the_habits_of_crowded_keys_equal_their_statement(spark, rough_dir, many_crowds):
     assert_equals_statement(spark, rough_dir, "device_fingerprints")
+
+
+def test_the_bookings_of_gang_members_are_picked_without_a_shuffle(spark, shuffling, town):
+    members = frame(spark, [("gang", "busy")], "gang string, device_id string")
+    gangs = PeriodGangs(members, *timed_bookings(spark, town, DEFAULTS.period(CURRENT)))
+    assert [(table.count(), shuffled_rows(table)) for table in gangs.member_bookings()] == [(8, 0), (8, 0)]
