@@ -4,6 +4,7 @@ import io
 import re
 from collections import Counter
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ringsieve.behavior.sequence import all_features, lifecycle_intervals
 from ringsieve.catalog import JOBS
 from ringsieve.extracts.orders import order_detail
 from ringsieve.extracts.profile import ORDER_FLOOR, device_profile
+from ringsieve.gangs import evolution
 from ringsieve.gangs.evolution import PeriodGangs, timed_bookings
 from ringsieve.operators import crowds as crowds_module
 from ringsieve.operators.crowds import Crowds
@@ -155,3 +157,15 @@ def test_the_bookings_of_gang_members_are_picked_without_a_shuffle(spark, shuffl
     members = frame(spark, [("gang", "busy")], "gang string, device_id string")
     gangs = PeriodGangs(members, *timed_bookings(spark, town, DEFAULTS.period(CURRENT)))
     assert [(table.count(), shuffled_rows(table)) for table in gangs.member_bookings()] == [(8, 0), (8, 0)]
+
+
+def test_an_escape_looks_only_for_the_entities_of_vanished_devices(spark, warehouse, settings, monkeypatch):
+    earlier = order("gone", dt=date(2026, 4, 1), ip="10.0.0.0")
+    folder = warehouse(raw_orders=[earlier, *(order(f"new{n}", ip=f"10.0.0.{n}") for n in range(50))])
+    members = frame(spark, [("gang", "gone")], "gang string, device_id string")
+    previous = PeriodGangs(members, *timed_bookings(spark, folder, settings.period("prev")))
+    tables, lookup = [], evolution.lookup
+    monkeypatch.setattr(evolution, "lookup", lambda rows, table, *on: tables.append(table) or lookup(rows, table, *on))
+    [escape] = evolution.escaped_gangs(spark, folder, settings, previous=previous).collect()
+    assert (escape.escaped_devs, escape.entities_still_alive) == (1, True)
+    assert tables[-1].collect() == [("ip", "10.0.0.0")]
